@@ -1,0 +1,207 @@
+"""From cleaned lines to the player table: join the kinds, roll up across clubs, add market values."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from touchline.functions.entries import DESCRIPTIVE_COLUMNS, is_starter, metric_names
+from touchline.functions.fields import integer, number
+from touchline.functions.literals import looked_up, quoted
+from touchline.operators.joins import lookup, natural_outer_join
+from touchline.plans.stat_lines import IDENTITY, PLAYER_SEASON, joined_metrics, shared_metrics
+from touchline.plans.totals import to_hundredths, with_rates
+from touchline.session import materialise
+from touchline.sources.lookups import RateRule, StatLayout
+from touchline.sources.stored_table import StoredTable
+
+# Metrics that are averaged across clubs, each with the total without which it is 0.
+AVERAGED_METRICS = {"dist": "sh"}
+
+# Cells have at most six decimals. In millionths they are whole numbers, which doubles add exactly.
+MILLIONTHS = "1e6"
+
+MARKET_KEY = ["season", "player", "born"]
+ID_BUCKETS = 2**16
+
+
+def typed_identities(cleaned: DataFrame) -> DataFrame:
+    return cleaned.withColumns({"age": integer(F.col("age")), "born": integer(F.col("born"))})
+
+
+def wide_table(cleaned: DataFrame, layout: StatLayout) -> DataFrame:
+    """All metrics of a player at a club side by side: the natural full outer join of the kinds.
+
+    Shared metrics are part of the join key, so files that disagree leave the player on two rows. Rows
+    that repeated lines would multiply are kept once, with their number as `copies`.
+    """
+    lines = _numeric_lines(cleaned).groupBy("identity", "kind", "values").agg(F.expr("double(count(*)) AS n"))
+    joined, places = _join_kinds(lines, layout)
+    metrics = [f"{_first_of(places[name], '{values}[{place}]')} AS {quoted(name)}" for name in layout.metrics()]
+    return joined.selectExpr("identity.*", "copies", *metrics)
+
+
+def season_totals(cleaned: DataFrame, layout: StatLayout, rules: Sequence[RateRule]) -> DataFrame:
+    """The wide table rolled up to one row per player and season, with rates worked out again.
+
+    The wide rows are never spelt out. Lines that would join alike are summed beforehand, and each sum
+    is weighted by the number of rows that the other kinds would multiply it into.
+    """
+    attributed = _numeric_lines(cleaned).where("identity.nation IS NOT NULL AND identity.age IS NOT NULL")
+    joined, places = _join_kinds(_summed_lines(attributed, layout), layout)
+    width = max(map(len, layout.metrics_of.values()))
+
+    def weighted_sum(metric: str, shift: int = 0) -> str:
+        return f"sum({_first_of(places[metric], f'{{values}}[{{place}} + {shift}] * (copies / {{n}})')})"
+
+    def total(metric: str) -> str:
+        if metric not in AVERAGED_METRICS:
+            return f"nvl({weighted_sum(metric)} / {MILLIONTHS}, 0D)"
+        mean = f"try_divide({weighted_sum(metric)} / {MILLIONTHS}, {weighted_sum(metric, width)})"
+        return f"if({total(AVERAGED_METRICS[metric])} = 0, 0D, {mean})"
+
+    rates = {rule.metric for rule in rules}
+    sums = ", ".join(f"{total(name)} AS {quoted(name)}" for name in layout.metrics() if name not in rates)
+    totals = (
+        joined.select("identity.*", "*")
+        .groupBy(*PLAYER_SEASON)
+        .agg(first_birth_year(), F.expr(f"struct({sums}) AS totals"))
+        .select(*PLAYER_SEASON, "born", "totals.*")
+    )
+    return with_rates(totals, rules).selectExpr(*PLAYER_SEASON, "born", *map(to_hundredths, layout.metrics()))
+
+
+def first_birth_year() -> Column:
+    """The aggregate `born`: the first one known, taking a player's rows by position, club and league."""
+    return F.expr("min(struct(pos IS NULL, pos, squad, comp, born)) FILTER (WHERE born IS NOT NULL).born AS born")
+
+
+def _numeric_lines(cleaned: DataFrame) -> DataFrame:
+    values = F.transform("cells", lambda cell: number(cell))
+    return typed_identities(cleaned).select(F.struct(*IDENTITY).alias("identity"), "kind", values.alias("values"))
+
+
+def _summed_lines(lines: DataFrame, layout: StatLayout) -> DataFrame:
+    """One row for the `n` lines of an identity and kind that agree on the shared metrics.
+
+    `values` holds each cell's sum in millionths, followed by each cell's count of numbers.
+    """
+    shared = shared_metrics(layout)
+    is_key = {
+        kind: [metric in shared and metric in contributed for metric in layout.metrics_of[kind]]
+        for kind, contributed in joined_metrics(layout).items()
+    }
+    keys = F.zip_with(looked_up(is_key, "kind", "array<boolean>"), "values", F.when)
+    places = range(max(map(len, layout.metrics_of.values())))
+    sums = [f"sum(rint(get(values, {place}) * {MILLIONTHS}))" for place in places]
+    counts = [f"count(get(values, {place}))" for place in places]
+    return lines.groupBy("identity", "kind", keys.alias("keys")).agg(
+        F.expr("double(count(*)) AS n"), F.expr(f"array({', '.join(sums + counts)}) AS values")
+    )
+
+
+def _join_kinds(lines: DataFrame, layout: StatLayout) -> tuple[DataFrame, dict[str, list[dict]]]:
+    """Join the kinds in the order of their names, each keeping its `values` as a single array column.
+
+    Returns the joined rows with `copies`, the product of their lines' `n`, and where each metric is.
+    """
+    keys = "keys" if "keys" in lines.columns else "values"
+    lines, shared = materialise(lines), shared_metrics(layout)
+    sides, places = [], {}
+    for kind_no, (kind, metrics) in enumerate(joined_metrics(layout).items()):
+        columns = ["identity", f"values AS values_{kind_no}", f"n AS n_{kind_no}"]
+        for metric in metrics:
+            place = layout.metrics_of[kind].index(metric)
+            places.setdefault(metric, []).append({"values": f"values_{kind_no}", "n": f"n_{kind_no}", "place": place})
+            if metric in shared:
+                columns.append(f"{keys}[{place}] AS {quoted(metric)}")
+        sides.append(lines.where(F.col("kind") == kind).selectExpr(*columns))
+    copies = " * ".join(f"nvl(n_{kind_no}, 1)" for kind_no in range(len(sides)))
+    return reduce(natural_outer_join, sides).drop(*shared).withColumn("copies", F.expr(copies)), places
+
+
+def _first_of(places: list[dict], template: str) -> str:
+    """SQL that reads a metric from the first kind that has it; joined kinds agree on it."""
+    return f"coalesce({', '.join(template.format(**place) for place in places)})"
+
+
+def with_market_values(totals: DataFrame, last_clubs: DataFrame) -> DataFrame:
+    """The player table: season totals with club, league, nation, position and value from the market.
+
+    A player unknown to the market has nulls there. One with a namesake of the same birth year appears
+    once for each, since the statistics cannot tell which is meant.
+    """
+    from_market = last_clubs.select(*MARKET_KEY, "nation", "pos", "squad", "comp", "market_value", "market_id")
+    joined = lookup(totals.withColumnRenamed("nation", "stat_nation"), from_market, MARKET_KEY, nulls_match=True)
+    numbered = joined.withColumn("entry_id", _entry_id(["player", "stat_nation", "age", "market_id"]))
+    return numbered.selectExpr("entry_id", *DESCRIPTIVE_COLUMNS, *map(quoted, metric_names(totals)))
+
+
+def _entry_id(key: list[str]) -> Column:
+    """A unique id that the same input gives again: the season's year, a hash bucket, a number in it."""
+    year = F.expr("nvl(try_cast(regexp_extract(season, '[0-9]{4}', 0) AS bigint), 0)")
+    bucket = year * ID_BUCKETS + F.pmod(F.xxhash64(*key), F.lit(ID_BUCKETS))
+    return F.shiftleft(bucket, 32) + F.row_number().over(Window.partitionBy(bucket).orderBy("season", *key))
+
+
+def match_audit(identities: DataFrame, last_clubs: DataFrame) -> DataFrame:
+    """Per season, how the rolled-up players and the market's players meet in `with_market_values`.
+
+    Only the number of players on either side of each key matters, so nothing is joined.
+    """
+    players = (
+        typed_identities(identities)
+        .where("nation IS NOT NULL AND age IS NOT NULL")
+        .groupBy(*PLAYER_SEASON)
+        .agg(first_birth_year())
+        .selectExpr(*MARKET_KEY, "true AS in_stats")
+    )
+    listed = last_clubs.selectExpr(*MARKET_KEY, "false AS in_stats", "market_value IS NULL AS is_unvalued")
+    per_key = (
+        players.unionByName(listed, allowMissingColumns=True)
+        .groupBy(MARKET_KEY)
+        .agg(
+            F.expr("count_if(in_stats) AS players"),
+            F.expr("count_if(NOT in_stats) AS listed"),
+            F.expr("count_if(is_unvalued) AS unvalued"),
+        )
+    )
+    return per_key.groupBy("season").agg(
+        F.expr("sum(players) AS players"),
+        F.expr("sum(if(listed = 0, players, 0)) AS unmatched"),
+        F.expr("sum(if(listed = 1, players, 0)) AS matched_once"),
+        F.expr("sum(if(listed > 1, players, 0)) AS multiplied"),
+        F.expr("sum(players * greatest(listed, 1)) AS final_rows"),
+        F.expr("sum(players * unvalued) AS unvalued"),
+        F.expr("sum(if(players = 0, listed, 0)) AS market_only"),
+    )
+
+
+def publish_seasons(built: DataFrame, archive: DataFrame, output_dir: str) -> DataFrame:
+    """Merge built seasons into the table `players`, which starts out as the archive, and return it.
+
+    Each built season replaces the stored one in a single commit. `origin` tells the two apart.
+    """
+    differences = set(built.dtypes) ^ set(archive.dtypes)
+    if differences:
+        raise ValueError(f"built seasons and the stored table differ in the columns {sorted(differences)}")
+    players = StoredTable(built.sparkSession, f"{output_dir}/players", ["season"])
+    if not players.exists:
+        players.append(archive.withColumn("origin", F.lit("archive")))
+    players.replace_partitions(built.withColumn("origin", F.lit("built")))
+    return players.read()
+
+
+def league_summary(players: DataFrame) -> DataFrame:
+    """The size and worth of each league and season of the published table."""
+    return players.groupBy("season", "comp", "origin").agg(
+        F.count("*").alias("entries"),
+        F.count_distinct("player").alias("players"),
+        F.count_distinct("squad").alias("squads"),
+        F.count("market_value").alias("valued"),
+        F.sum("market_value").alias("total_value"),
+        F.count_if(is_starter()).alias("starters"),
+    )

@@ -1,0 +1,192 @@
+"""Training, storing and choosing Spark ML models of log market value."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field
+from functools import partial
+
+import pyarrow as pa
+from pyspark.ml import Model, regression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from touchline.functions.entries import metric_array, metric_names, role_flags
+from touchline.functions.scores import error_measures
+from touchline.operators.frames import spread
+from touchline.plans.valuation import PriceModel, WeightedTerms, flags_for, require_inputs, with_valuation
+from touchline.session import concurrently, materialise
+from touchline.sources.folders import CommitLog
+from touchline.sources.stored_table import StoredTable
+from touchline.sources.tables import SCHEMAS
+
+# The largest leagues get a flag each; the others share one baseline, which keeps the model's size fixed.
+FLAGGED_LEAGUES = 128
+
+# Values rise and fall with age, so the squared distance from this age is an input too.
+PEAK_AGE = 26
+
+# Predictions are held between 1 euro and about 10^13, so that they are finite for any input.
+LOG_VALUE_RANGE = (0, 30)
+
+FAMILIES = {
+    "ridge": (regression.LinearRegression, regression.LinearRegressionModel),
+    "random_forest": (regression.RandomForestRegressor, regression.RandomForestRegressionModel),
+    "boosted_trees": (regression.GBTRegressor, regression.GBTRegressionModel),
+}
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """One of the `FAMILIES`, with settings for its estimator."""
+
+    family: str
+    settings: dict = field(default_factory=dict)
+
+    def fit(self, examples: DataFrame) -> Model:
+        return FAMILIES[self.family][0](predictionCol="log_value", **self.settings).fit(examples)
+
+
+RIDGE = Recipe("ridge", {"regParam": 0.005, "solver": "normal"})
+
+# Each family's first recipe stands for it in the comparison; the others are tried if it wins.
+SEARCH_SPACE = (
+    *(Recipe("ridge", {"regParam": penalty, "solver": "normal"}) for penalty in (0.005, 0.0005, 0.05)),
+    *(Recipe("random_forest", {"numTrees": 16, "maxDepth": depth, "seed": 1}) for depth in (5, 8)),
+    *(
+        Recipe("boosted_trees", {"maxIter": trees, "stepSize": step, "maxDepth": 2, "seed": 1})
+        for trees, step in ((8, 0.4), (40, 0.2))
+    ),
+)
+
+
+@dataclass(frozen=True)
+class InputEncoding:
+    """How an entry becomes a model's input: age, metrics (missing as 0), role flags and league flags."""
+
+    metrics: list[str]
+    leagues: list[str]
+
+    @classmethod
+    def of(cls, training: DataFrame) -> InputEncoding:
+        sizes = training.where("market_value > 0 AND comp IS NOT NULL").groupBy("comp").count()
+        largest = sizes.orderBy(F.desc("count"), "comp").limit(FLAGGED_LEAGUES).collect()
+        return cls(metric_names(training), sorted(row["comp"] for row in largest))
+
+    def with_features(self, entries: DataFrame) -> DataFrame:
+        numeric = ["age", *self.metrics]
+        require_inputs(entries, numeric)
+        observed = F.transform(metric_array(numeric), lambda x: F.when(F.abs(x) < float("inf"), x).otherwise(0.0))
+        derived = F.array(F.pow(F.col("age") - PEAK_AGE, 2), *role_flags())
+        inputs = F.concat(observed, derived, flags_for(F.col("comp"), self.leagues))
+        return entries.withColumn("features", array_to_vector(inputs))
+
+    def examples(self, entries: DataFrame) -> DataFrame:
+        """The priced entries as `season`, `features` and `label`, stored for the estimators' passes."""
+        priced = self.with_features(entries.where("market_value > 0"))
+        return materialise(spread(priced.select("season", "features", F.ln("market_value").alias("label"))))
+
+
+@dataclass(frozen=True)
+class TrainedModel:
+    """A fitted regressor with the encoding that it was trained on."""
+
+    recipe: Recipe
+    encoding: InputEncoding
+    regressor: Model
+
+    @classmethod
+    def train(cls, entries: DataFrame, recipe: Recipe = RIDGE) -> TrainedModel:
+        encoding = InputEncoding.of(entries)
+        return cls(recipe, encoding, recipe.fit(_at_least_one(encoding.examples(entries))))
+
+    def with_log_value(self, entries: DataFrame) -> DataFrame:
+        """Predictions are rounded to a millionth, well above the noise between two equal trainings."""
+        lowest, highest = LOG_VALUE_RANGE
+        scored = self.regressor.transform(self.encoding.with_features(entries)).drop("features")
+        return scored.withColumn("log_value", F.expr(f"round(least(greatest(log_value, {lowest}), {highest}), 6)"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Add a version under `path`. It becomes the current one only once it is complete."""
+        log, version = CommitLog(spark, path), f"model-{uuid.uuid4().hex}"
+        self.regressor.save(f"{path}/{version}")
+        log.commit({"regressor": version, "recipe": asdict(self.recipe), "encoding": asdict(self.encoding)})
+
+
+def load_price_model(spark: SparkSession, path: str) -> PriceModel:
+    """The model at `path`: one that was trained or refitted here, or a Parquet table of weighted terms."""
+    note = CommitLog(spark, path).latest
+    if note is None:
+        return WeightedTerms.of(spark.read.schema(SCHEMAS["value_model"]).parquet(path))
+    if "regressor" not in note:
+        return WeightedTerms.of(StoredTable(spark, path).read())
+    recipe = Recipe(**note["recipe"])
+    regressor = FAMILIES[recipe.family][1].load(f"{path}/{note['regressor']}")
+    return TrainedModel(recipe, InputEncoding(**note["encoding"]), regressor)
+
+
+def train_and_store(entries: DataFrame, output_dir: str, recipe: Recipe = RIDGE) -> PriceModel:
+    """Train on the priced entries, store the model as `price_model`, and return it as loaded from there."""
+    spark, path = entries.sparkSession, f"{output_dir}/price_model"
+    TrainedModel.train(entries, recipe).save(spark, path)
+    return load_price_model(spark, path)
+
+
+def predict_latest_season(entries: DataFrame, output_dir: str, recipe: Recipe = RIDGE) -> DataFrame:
+    """Train on the earlier seasons and predict the latest; its errors go to `price_model_errors`."""
+    is_latest = F.col("season") == latest_season(entries)
+    model = train_and_store(entries.where(~is_latest), output_dir, recipe)
+    scored = with_valuation(entries.where(is_latest), model)
+    predictions = materialise(scored.select("entry_id", "season", "market_value", "predicted_value"))
+    errors = error_measures(F.ln("predicted_value") - F.ln("market_value"))
+    report = predictions.where("market_value > 0").groupBy("season").agg(F.count("*").alias("entries"), *errors)
+    StoredTable(entries.sparkSession, f"{output_dir}/price_model_errors").replace(report)
+    return predictions.drop("season")
+
+
+def search_families(entries: DataFrame, output_dir: str, space: Sequence[Recipe] = SEARCH_SPACE) -> DataFrame:
+    """Compare the families on the latest priced season, tune the best, and store it as `price_model`.
+
+    The stored model is trained on all seasons. Returns the trials, also stored as `price_model_trials`.
+    """
+    spark, encoding = entries.sparkSession, InputEncoding.of(entries)
+    examples = encoding.examples(entries)
+    is_latest = F.col("season") == latest_season(examples)
+    training = _at_least_one(examples.where(~is_latest))
+
+    def attempt(stage: str, recipe: Recipe) -> dict:
+        scored = recipe.fit(training).transform(examples.where(is_latest))
+        errors = scored.agg(*error_measures(F.col("log_value") - F.col("label"))).first()
+        return {"stage": stage, "recipe": recipe, **errors.asDict()}
+
+    def best_of(trials: list[dict]) -> Recipe:
+        return min(trials, key=lambda trial: trial["rmse"])["recipe"]
+
+    firsts = list({recipe.family: recipe for recipe in reversed(space)}.values())
+    trials = concurrently(spark, *[partial(attempt, "compare", recipe) for recipe in firsts])
+    variants = [recipe for recipe in space if recipe.family == best_of(trials).family and recipe not in firsts]
+    trials += concurrently(spark, *[partial(attempt, "tune", recipe) for recipe in variants])
+
+    best = best_of(trials)
+    TrainedModel(best, encoding, best.fit(examples)).save(spark, f"{output_dir}/price_model")
+    table = StoredTable(spark, f"{output_dir}/price_model_trials")
+    rows = [_trial_row(best, **trial) for trial in trials]
+    table.replace(spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1))
+    return table.read()
+
+
+def latest_season(entries: DataFrame) -> str | None:
+    return entries.agg(F.max("season")).first()[0]
+
+
+def _trial_row(best: Recipe, stage: str, recipe: Recipe, **errors: float) -> dict:
+    settings = ", ".join(f"{name}={value}" for name, value in recipe.settings.items())
+    return {"stage": stage, "family": recipe.family, "settings": settings, **errors, "chosen": recipe == best}
+
+
+def _at_least_one(examples: DataFrame) -> DataFrame:
+    if examples.isEmpty():
+        raise ValueError("there are no entries with a market value to train on")
+    return examples

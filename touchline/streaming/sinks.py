@@ -1,0 +1,71 @@
+"""Writing a stream's batches to stored tables exactly once.
+
+After a restart Spark delivers the unfinished batch again under the same number. Every write carries
+that number as its label, so tables that already have the batch skip it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from touchline.operators.frames import distinct_values
+from touchline.operators.joins import lookup
+from touchline.session import materialise
+from touchline.sources.stored_table import StoredTable
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream, what to do with each of its batches and its label, and the table that this keeps."""
+
+    stream: DataFrame
+    handle: Callable[[DataFrame, str], None]
+    table: StoredTable
+    output_mode: str = "append"
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Look for new rows `every` so often (`"30 seconds"`), or else stop once those present are done."""
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
+        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        return writer.option("checkpointLocation", f"{self.table.path}/_stream").start()
+
+    def catch_up(self) -> DataFrame:
+        """Process everything that has arrived, and return the table."""
+        self.start().awaitTermination()
+        return self.table.read()
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        """Compute the batch once, and hand it over in the job's own session.
+
+        The stream's private session has adaptive execution, and with it skew handling, switched off. A
+        union takes the session of its first part.
+        """
+        nothing = self.stream.sparkSession.createDataFrame([], batch.schema).limit(0)
+        self.handle(nothing.union(materialise(batch)), f"batch-{number}")
+
+
+def merge_into(
+    table: StoredTable, changes: DataFrame, label: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Replace the partitions that `changes` touch by `merge(their stored rows, changes)`."""
+    if table.has(label):
+        return
+    if table.exists:
+        changes, partition = materialise(changes), table.partition_by[0]
+        touched = table.read().where(F.col(partition).isin(distinct_values(changes, partition)))
+        changes = merge(touched, changes)
+    table.replace_partitions(changes, label)
+
+
+def upsert(table: StoredTable, changes: DataFrame, label: str, key: Sequence[str]) -> None:
+    """Put `changes` in the place of the stored rows with the same key; null equals null."""
+
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return new.unionByName(lookup(stored, new.select(*key), key, "anti", nulls_match=True))
+
+    merge_into(table, changes, label, merge)
