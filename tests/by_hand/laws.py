@@ -6,9 +6,23 @@ import numpy as np
 from numpy.testing import assert_allclose
 
 from tests.by_hand import Data, grouped
+from tests.by_hand.names import sound_lines
 from tests.by_hand.players import ROLES, cosines, metric_names, predicted_values, priced, role_of, seasons_of
 
 
+def approx_distinct_players(data: Data, rows: list[dict]) -> None:
+    unmapped = Data(data.folder)
+    unmapped["code_maps"] = []
+    totals = ({}, {"season": None}, {"comp": None}, {"season": None, "comp": None})
+    groups = grouped((line | total for line in sound_lines(unmapped) for total in totals), "season", "comp")
+    assert len(rows) == len(groups)
+    for row in rows:
+        lines = groups[row["season"], row["comp"]]
+        true = len(grouped(lines, "player", "nation", "born"))
+        assert row["stat_lines"] == len(lines)
+        assert abs(row["players"] - true) <= max(3, 0.05 * true)
+
+
 def approx_metric_quantiles(data: Data, rows: list[dict]) -> None:
     found = {(row["season"], row["role"], row["metric"]): row for row in rows}
     placed = [entry | {"role": role_of(entry)} for entry in data["player_seasons"] if entry["pos"] is not None]

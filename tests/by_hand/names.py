@@ -39,7 +39,7 @@ def as_integer(text):
     return int(text) if text and re.fullmatch("[0-9]{1,9}", text) else None
 
 
-def _lines(data: Data):
+def sound_lines(data: Data):
     widths = {kind: len(cells) for (kind,), cells in grouped(data["stat_columns"], "kind").items()}
     nations, positions = data.code_list("nation_code"), data.code_list("stat_pos")
     for row in data["stat_rows"]:
@@ -57,7 +57,7 @@ def _market(data: Data):
 
 def _leagues(data: Data):
     market = grouped(_market(data), "season", "comp")
-    for key, lines in grouped(_lines(data), "season", "comp").items():
+    for key, lines in grouped(sound_lines(data), "season", "comp").items():
         listed = list(dict.fromkeys(row["squad"] for row in market[key] if row["squad"] is not None))
         yield only(lines[0], "season comp"), {line["squad"] for line in lines}, listed
 
@@ -104,7 +104,7 @@ def club_one_to_one_matching(data: Data):
 def _lines_at_market_clubs(data: Data):
     clubs = grouped(club_name_resolution(data), "season", "comp", "squad")
     return [
-        line | {"squad": clubs[line["season"], line["comp"], line["squad"]][0]["market_squad"]} for line in _lines(data)
+        line | {"squad": clubs[line["season"], line["comp"], line["squad"]][0]["market_squad"]} for line in sound_lines(data)
     ]
 
 
@@ -173,7 +173,7 @@ def resolution_collisions(data: Data):
 
 def approx_name_matches(data: Data):
     market = grouped(data["market_rows"], "season")
-    for season, lines in grouped(_lines(data), "season").items():
+    for season, lines in grouped(sound_lines(data), "season").items():
         listed = {row["player"] for row in market[season]} - {None}
         for name in {line["player"] for line in lines} - listed:
             for other in listed:

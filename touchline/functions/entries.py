@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.literals import quoted
 
 DESCRIPTIVE_COLUMNS = ("season", "player", "nation", "pos", "squad", "comp", "age", "born", "market_value")
-BOOKKEEPING_COLUMNS = ("entry_id", "origin")
+ADDED_COLUMNS = ("entry_id", "origin", "role", "predicted_value", "valuation")
 ROLES = ("GK", "DF", "MF", "FW")
 
 # A regular starter has played more than this many full matches.
@@ -19,7 +19,7 @@ STARTER_MATCHES = 15
 
 def metric_names(entries: DataFrame) -> list[str]:
     """The metric columns of a player table, in column order."""
-    return [name for name in entries.columns if name not in DESCRIPTIVE_COLUMNS + BOOKKEEPING_COLUMNS]
+    return [name for name in entries.columns if name not in DESCRIPTIVE_COLUMNS + ADDED_COLUMNS]
 
 
 def metric_array(metrics: Iterable[str]) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,20 +33,22 @@ BROADCAST_CELLS = 16_384
 
 # Similarities this close to a floor may tie with it once they are rounded for ranking.
 FLOOR_MARGIN = 1e-7
+TIE_MARGIN = 1e-14
 
 
 class Cells:
     """The vectors (`id`, `vector`) of each group, each put in the cell whose centre is most alike.
 
     `members` holds them with their cell, and `on` is the key of a cell: the group's key and one more
-    column. Cells are deterministic, as their centres are trained on a sample chosen by id.
+    column. Cells are deterministic, as their centres are trained on a sample chosen by id. `thin_out`
+    may drop vectors that no search will need before the members are stored.
     """
 
-    def __init__(self, vectors: DataFrame, on: Sequence[str], cell_rows: int):
+    def __init__(self, vectors: DataFrame, on: Sequence[str], cell_rows: int, thin_out: Callable[[DataFrame], DataFrame] | None = None):
         self._cell = f"_cell_{len(on)}"
         self.on = [*on, self._cell]
         self._centres = Summaries(_train_centres(vectors, on, self._cell, cell_rows), on, BROADCAST_CELLS)
-        self.members = materialise(self.home(vectors))
+        self.members = materialise(self.home(thin_out(vectors) if thin_out else vectors))
 
         def box(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
             members = to_matrix(rows["vector"])
@@ -68,14 +70,13 @@ class Cells:
 
         return self._centres.apply(queries, route, schema_of(queries, kept, f"{cell} int"))
 
-    def within_reach(self, queries: DataFrame, effort: float | None = None) -> DataFrame:
+    def within_reach(self, queries: DataFrame, effort: float | None = None, skip_home: bool = False) -> DataFrame:
         """One row per query and cell that may hold a vector at least as similar as the query's `floor`.
 
-        Queries that come from `home` skip that cell. With an `effort`, a query is sent to no more than
-        about `effort` times the square root of the number of cells, nearest centres first.
+        With an `effort`, a query is sent to no more than about `effort` times the square root of the
+        number of cells, nearest centres first.
         """
-        cell = self._cell
-        kept = [name for name in queries.columns if name != cell]
+        cell, kept = self._cell, queries.columns
 
         def route(rows: pa.RecordBatch, outlines: pa.RecordBatch) -> Iterator[Columns]:
             outlines = outlines.sort_by(cell)
@@ -87,15 +88,18 @@ class Cells:
             if effort is not None:
                 probes = min(len(centres), 1 + int(np.ceil(effort * np.sqrt(len(centres)))))
                 wanted &= closeness >= np.partition(closeness, -probes, axis=1)[:, [-probes]]
-            if cell in rows.column_names:
-                wanted &= to_values(rows[cell])[:, None] != to_values(outlines[cell])
+            if skip_home:
+                wanted[np.arange(len(wanted)), _first_best(closeness)] = False
             for index in range(len(centres)):
                 near = np.flatnonzero(wanted[:, index])
                 gaps = vectors[near] - np.clip(vectors[near], lowest[index], highest[index])
-                near = near[np.einsum("ij,ij->i", gaps, gaps) <= squared_reach[near]]
-                yield columns_of(rows, kept, near) | columns_of(outlines, [cell], np.full(len(near), index))
+                wanted[near, index] = np.einsum("ij,ij->i", gaps, gaps) <= squared_reach[near]
+            offsets = np.append(0, np.cumsum(wanted.sum(axis=1)))
+            cells = pa.ListArray.from_arrays(offsets, outlines[cell].take(np.nonzero(wanted)[1]))
+            yield columns_of(rows, kept) | {cell: cells}
 
-        return self._outlines.apply(queries, route, schema_of(queries, kept, f"{cell} int"))
+        routes = materialise(self._outlines.apply(queries, route, schema_of(queries, kept, f"{cell} array<int>")))
+        return routes.withColumn(cell, F.explode(cell))
 
 
 def _border_distances(closeness: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -108,9 +112,14 @@ def _border_distances(closeness: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (closeness.max(axis=1, keepdims=True) - closeness) / apart[nearest]
 
 
+def _first_best(closeness: np.ndarray) -> np.ndarray:
+    """Each row's closest centre. Near ties go to the first, so that noise cannot move a vector's home."""
+    return (closeness >= closeness.max(axis=1, keepdims=True) - TIE_MARGIN).argmax(axis=1)
+
+
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     chunks = (vectors[start : start + CHUNK_ROWS] for start in range(0, len(vectors), CHUNK_ROWS))
-    return np.concatenate([(chunk @ centres.T).argmax(axis=1) for chunk in chunks])
+    return np.concatenate([_first_best(chunk @ centres.T) for chunk in chunks])
 
 
 def _train_centres(vectors: DataFrame, on: Sequence[str], cell: str, cell_rows: int) -> DataFrame:

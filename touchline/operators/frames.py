@@ -33,12 +33,13 @@ def is_small_scan(scan: DataFrame) -> bool:
     return scan.rdd.getNumPartitions() <= cores_of(scan)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of a small input before costly work on each row.
 
     A large table is never shuffled for this. A stream's batches are usually a few files, so they are.
+    With a `key` to deal the rows by, Spark need not sort them to deal them repeatably.
     """
-    return scan.repartition(cores_of(scan)) if scan.isStreaming or is_small_scan(scan) else scan
+    return scan.repartition(cores_of(scan), *key) if scan.isStreaming or is_small_scan(scan) else scan
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.literals import quoted
+from touchline.session import materialise
+
+BROADCAST_ROWS = 500_000
 
 
 def lookup(
@@ -40,6 +43,15 @@ def never_broadcast(frame: DataFrame) -> DataFrame:
     return frame.hint("merge")
 
 
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """Store and count a narrow join input, and have it broadcast if it is small.
+
+    Otherwise the join is a merge join. Either way, its other side is never broadcast.
+    """
+    stored = materialise(narrow)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else never_broadcast(stored)
+
+
 def _aliases(on: Sequence[str]) -> dict[str, str]:
     return {name: f"_key_{place}" for place, name in enumerate(on)}
 

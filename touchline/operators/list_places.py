@@ -18,12 +18,15 @@ from touchline.operators.batches import Columns, schema_of, to_values
 from touchline.operators.joins import lookup, never_broadcast
 from touchline.operators.sampling import lot
 from touchline.operators.tiles import TileGrid
-from touchline.operators.vector_search import Sizes, order_keys, positions_in, similarity_chunks
+from touchline.operators.vector_search import Sizes, similarity_chunks
 from touchline.session import materialise
 
 TARGETS_PER_ROW = 256
 SLICE_GROWTH = 16
 
+# From this many targets on, sorting a query's similarities once is cheaper than counting for each.
+SORTED_FROM = 32
+
 
 def list_places(
     pairs: DataFrame, vectors: DataFrame, on: Sequence[str], limit: int | None = None, sizes: Sizes = Sizes()
@@ -77,17 +80,31 @@ def _with_targets(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _count_ahead(queries: pa.RecordBatch, rivals: pa.RecordBatch) -> Iterator[Columns]:
     rivals = rivals.sort_by("id")
-    rival_ids, width = to_values(rivals["id"]), rivals.num_rows
+    rival_ids = to_values(rivals["id"])
     for chunk, similarities in similarity_chunks(queries, rivals):
         counts = to_values(chunk["targets"].value_lengths())
-        owners = np.repeat(np.arange(chunk.num_rows), counts)
         ids, target_similarities = map(to_values, chunk["targets"].flatten().flatten())
-        keys = order_keys(similarities)
-        # A target from another tile falls between two columns; one from this tile has its own key.
-        bars = np.rint(target_similarities * RANKING_SCALE) - (np.searchsorted(rival_ids, ids) - 0.5) / width
-        present, columns = positions_in(rival_ids, ids)
-        bars[present] = keys[owners[present], columns]
-        keys.sort(axis=1)
-        per_query = zip(keys, np.split(bars, np.cumsum(counts)[:-1]))
-        behind = np.concatenate([row.searchsorted(own_bars, side="right") for row, own_bars in per_query])
-        yield {"query_id": chunk["query_id"].take(owners), "id": ids, "ahead": width - behind}
+        levels = np.rint(target_similarities * RANKING_SCALE)
+        before, after = (rival_ids.searchsorted(ids, side) for side in ("left", "right"))
+        ahead = [
+            _ahead_of(row, levels[start:end], before[start:end], after[start:end])
+            for row, start, end in zip(similarities, np.cumsum(counts) - counts, np.cumsum(counts))
+        ]
+        yield {"query_id": np.repeat(to_values(chunk["query_id"]), counts), "id": ids, "ahead": np.concatenate(ahead)}
+
+
+def _ahead_of(similarities: np.ndarray, levels: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """For each target, the rivals in the columns up to `before` that reach its level and from `after` on
+    that exceed it. The target's own column, if it is in this tile, lies between the two."""
+    rounded = np.rint(similarities * RANKING_SCALE)
+    if len(levels) < SORTED_FROM:
+        return np.array(
+            [
+                np.count_nonzero(rounded[:lower] >= level) + np.count_nonzero(rounded[higher:] > level)
+                for level, lower, higher in zip(levels, before, after)
+            ]
+        )
+    width = len(rounded)
+    keys, bars = rounded * width - np.arange(width), levels * width - before
+    counts_itself = (after > before) & (keys[after - 1] > bars)
+    return width - np.sort(keys).searchsorted(bars, "right") - counts_itself

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import heapq
 from bisect import insort
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -15,14 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.literals import constant
 from touchline.functions.spelling import BLOCK_RATIO, REVERSED_BLOCK_RATIO, Measure, NameList, block_ratio_of
-from touchline.operators.batches import Columns, columns_of, schema_of
-from touchline.operators.frames import stack
+from touchline.operators.batches import Columns, columns_of, schema_of, split_by_key, to_lists
+from touchline.operators.frames import cores_of, stack
 from touchline.operators.joins import never_broadcast
 from touchline.operators.ranking import top_per_group
 from touchline.operators.tiles import TileGrid
-from touchline.session import materialise, materialise_as_table
+from touchline.session import materialise_all, materialise_as_table
 
 SOURCE_BLOCK_ROWS = 512
 TARGET_BLOCK_ROWS = 4096
@@ -30,6 +29,9 @@ TARGET_BLOCK_ROWS = 4096
 # With at most this many targets, scoring them all is cheaper than working out ceilings.
 FEW_TARGETS = 6
 
+# Any large odd number will do; hashes wrap around at 64 bits.
+HASH_BASE = 1_000_000_007
+
 
 def best_matches(
     sources: DataFrame, targets: DataFrame, on: Sequence[str], measure: Measure = BLOCK_RATIO, top: int = 1
@@ -44,27 +46,31 @@ def best_matches(
     source_columns = sources.columns
     target_columns = [name for name in targets.columns if name not in on]
 
-    def search(left: pa.RecordBatch, right: pa.RecordBatch) -> Iterator[Columns]:
-        right = right.sort_by("rank") if right.num_rows > 1 else right
-        names = right["match"].to_pylist()
-        name_list = NameList(names) if len(names) > FEW_TARGETS else None
+    def search(batch: pa.RecordBatch, tiles: list[tuple[range, range]]) -> Iterator[Columns]:
+        texts, matches, ranks = (batch[name].to_pylist() for name in ("text", "match", "rank"))
         found = []
-        for row, text in enumerate(left["text"].to_pylist()):
-            ceilings = name_list.ceilings(text, measure) if name_list else np.ones(len(names))
-            leaders = _leaders(text, names, ceilings, measure, top) or [(None, None)]
-            found += [(row, target, score, place) for place, (score, target) in enumerate(leaders, 1)]
-        rows, picks, scores, places = zip(*found)
-        yield (
-            columns_of(left, source_columns, None if top == 1 else np.array(rows))
-            | columns_of(right, target_columns, pa.array(picks, pa.int64()))
-            | {"score": scores, "place": places, "choices": [len(names)] * len(rows)}
-        )
+        for left, right in tiles:
+            by_rank = sorted(right, key=ranks.__getitem__) if left else []
+            names = [matches[row] for row in by_rank]
+            name_list = NameList(names) if len(names) > FEW_TARGETS else None
+            for row in left:
+                ceilings = name_list.ceilings(texts[row], measure) if name_list else np.ones(len(names))
+                leaders = _leaders(texts[row], names, ceilings, measure, top)
+                picks = [(by_rank[index], score) for score, index in leaders] or [(None, None)]
+                found += [(row, *pick, place, len(names)) for place, pick in enumerate(picks, 1)]
+        if found:
+            rows, picked, scores, places, choices = zip(*found)
+            yield (
+                columns_of(batch, source_columns, np.array(rows))
+                | columns_of(batch, target_columns, pa.array(picked, pa.int64()))
+                | {"score": scores, "place": places, "choices": choices}
+            )
 
     schema = schema_of(sources, source_columns, "score double, place int, choices long")
     for name in target_columns:
         schema.add(name, targets.schema[name].dataType)
     grid = TileGrid(sources, targets, on, SOURCE_BLOCK_ROWS, TARGET_BLOCK_ROWS)
-    matches = grid.map(search, schema, keep_left=True)
+    matches = grid.map_in_bulk(search, schema)
     if not grid.splits_right:
         return matches
     choices = F.sum(F.expr("if(place = 1, choices, 0)")).over(Window.partitionBy(source_columns))
@@ -156,8 +162,10 @@ def close_matches(sources: DataFrame, targets: DataFrame, on: Sequence[str], thr
 
     length = F.length("text")
     budgets = F.sequence(budget(F.ceil(length / stretch)), budget(F.floor(length * stretch)))
-    left = _readings(sources.withColumn("budget", F.explode(budgets)), on, "text")
-    right = _readings(targets.withColumn("budget", budget(F.length("match"))), on, "match")
+    left, right = materialise_all(
+        _readings(sources.withColumn("budget", F.explode(budgets)), on, "text"),
+        _readings(targets.withColumn("budget", budget(F.length("match"))), on, "match"),
+    )
     grid = TileGrid(left, never_broadcast(right), [*on, "reading"], SOURCE_BLOCK_ROWS, TARGET_BLOCK_ROWS)
     near = F.call_function("levenshtein", F.col("text"), F.col("match"), budget(F.length("match"))) >= 0
     pairs = grid.join().where(near).select(*on, "text", "match").distinct()
@@ -167,18 +175,35 @@ def close_matches(sources: DataFrame, targets: DataFrame, on: Sequence[str], thr
 def _readings(names: DataFrame, on: Sequence[str], column: str) -> DataFrame:
     """One row per name, edit `budget` and choice of kept classes, with the reading's hash.
 
+    A few names become many rows, so they are shared out first.
+    """
+    kept = [*on, column]
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (budget,), rows in (part for batch in batches for part in split_by_key(batch, ["budget"])):
+            hashes = to_lists(_reading_hashes(rows[column].to_pylist(), budget))
+            yield rows.select(kept).append_column("readings", hashes)
+
+    hashed = names.repartition(cores_of(names), column).mapInArrow(read, schema_of(names, kept, "readings array<long>"))
+    return hashed.select(*kept, F.explode("readings").alias("reading"))
+
+
+def _reading_hashes(names: list[str], budget: int) -> np.ndarray:
+    """A polynomial hash of each name (row) under each choice of kept classes (column).
+
     Short names keep three classes at a time, longer ones two, very long ones one. That holds the
     number of readings near 30 while each stays long enough to be rare.
     """
-    kept_counts = [3] * 5 + [2] * 4
-    listed = [list(combinations(range(budget + kept), kept)) for budget, kept in enumerate(kept_counts)]
-    choices = F.coalesce(
-        F.get(constant(listed, "array<array<array<int>>>"), "budget"),
-        F.expr("transform(sequence(0, budget), kept -> array(kept))"),
-    )
-    reading = "filter(codes, code -> array_contains(kept, code % (budget + size(kept))))"
-    return materialise(
-        names.withColumn("codes", F.expr(f"transform(split({column}, ''), letter -> ascii(letter))"))
-        .withColumn("kept", F.explode(choices))
-        .select(*on, column, F.expr(f"xxhash64(budget, kept, {reading}) AS reading"))
-    )
+    keeping = 3 if budget <= 4 else 2 if budget <= 8 else 1
+    lengths = np.array([len(name) for name in names])
+    bounds = np.append(0, np.cumsum(lengths))
+    letters = np.frombuffer("".join(names).encode("utf-32-le"), np.int32).astype(np.int64)
+    powers = np.cumprod(np.full(lengths.max() + 1, HASH_BASE))
+    hashes = []
+    for choice_no, choice in enumerate(combinations(range(budget + keeping), keeping)):
+        is_kept = np.isin(letters % (budget + keeping), choice)
+        kept_before = np.append(0, np.cumsum(is_kept))
+        places = kept_before[1:] - np.repeat(kept_before[bounds[:-1]], lengths)
+        sums = np.append(0, np.cumsum(is_kept * letters * powers[places]))
+        hashes.append(np.diff(sums[bounds]) + (budget << 32 | choice_no))
+    return np.column_stack(hashes)

@@ -11,7 +11,7 @@ from touchline.operators.joins import lookup
 from touchline.session import materialise
 
 
-def top_per_group(frame: DataFrame, on: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_per_group(frame: DataFrame, on: Sequence[Column | str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first `k` rows of each group, with their `place` from 1.
 
     Spark applies a constant limit of up to 1,000 before the shuffle as well, so a group arrives with

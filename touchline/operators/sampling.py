@@ -23,4 +23,6 @@ def sample_groups(frame: DataFrame, on: Sequence[str], key: str, size: int | Col
     `size` may itself depend on `group_rows`.
     """
     sizes = frame.groupBy(*on).agg(F.count("*").alias("group_rows"))
-    return lookup(frame, sizes, on, nulls_match=True).where(lot(key, purpose) * F.col("group_rows") < size)
+    # A filter that lets nulls pass keeps the join an outer one, in which `frame` is never broadcast.
+    is_drawn = F.coalesce(lot(key, purpose) * F.col("group_rows") < size, F.lit(True))
+    return lookup(frame, sizes, on, nulls_match=True).where(is_drawn)

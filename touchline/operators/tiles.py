@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +19,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from touchline.functions.literals import quoted
-from touchline.operators.batches import Columns, to_batches
+from touchline.operators.batches import Columns, to_batches, to_values
 from touchline.operators.joins import lookup
 from touchline.session import materialise_as_table
 
 Kernel = Callable[[pa.RecordBatch, pa.RecordBatch], Iterable[Columns]]
+BulkKernel = Callable[[pa.RecordBatch, list[tuple[range, range]]], Iterable[Columns]]
 
 # Up to this many oversized groups, at three numbers each, are broadcast; more are joined by shuffle.
 BROADCAST_GROUPS = 200_000
@@ -53,7 +52,7 @@ class TileGrid:
             known = self._oversized.agg(*peaks, F.sum("load").alias("load")).collect()
         elif any(row["_group"] is not None for row in known):
             table = pa.Table.from_pylist([row.asDict() for row in known])
-            self._oversized = F.broadcast(left.sparkSession.createDataFrame(table))
+            self._oversized = F.broadcast(left.sparkSession.createDataFrame(table).coalesce(1))
         else:
             self._oversized = None
         self.splits_right = any(row["_right_blocks"] > 1 for row in known)
@@ -64,25 +63,35 @@ class TileGrid:
     def is_split(self) -> bool:
         return self._oversized is not None
 
-    def map(self, kernel: Kernel, schema: StructType, keep_left: bool = False) -> DataFrame:
-        """Run `kernel(left rows, right rows)` on every tile; with `keep_left`, also without right rows."""
+    def map(self, kernel: Kernel, schema: StructType) -> DataFrame:
+        """Run `kernel(left rows, right rows)` on every tile that has both."""
         left_columns, right_columns = self._left.columns, self._right.columns
-        tile_key = ["_tile", *self._on]
-        arrow_schema = to_arrow_schema(schema)
+
+        def each_tile(rows: pa.RecordBatch, tiles: list[tuple[range, range]]) -> Iterator[Columns]:
+            lefts, rights = rows.select(left_columns), rows.select(right_columns)
+            for left, right in tiles:
+                if left and right:
+                    yield from kernel(lefts.slice(left.start, len(left)), rights.slice(right.start, len(right)))
+
+        return self.map_in_bulk(each_tile, schema)
+
+    def map_in_bulk(self, kernel: BulkKernel, schema: StructType) -> DataFrame:
+        """Run `kernel(rows, tiles)` on batches of whole tiles, given as ranges of left and right rows.
+
+        Where most groups are tiny, this is many times faster than a cogroup, which pays for each one.
+        """
+        on, arrow_schema = self._on, to_arrow_schema(schema)
 
         def outputs(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-            for tile in _runs(batches, tile_key):
-                left_count = tile["_is_right"].false_count
-                if left_count and (keep_left or left_count < tile.num_rows):
-                    left, right = tile.slice(0, left_count), tile.slice(left_count)
-                    yield from kernel(left.select(left_columns), right.select(right_columns))
+            for rows in _whole_tiles(batches):
+                yield from kernel(rows, _tile_ranges(rows, on))
 
         left, right = self._tiled_sides()
         return (
             left.withColumn("_is_right", F.lit(False))
             .unionByName(right.withColumn("_is_right", F.lit(True)), allowMissingColumns=True)
             .repartitionById(self._tasks, F.expr(f"int(pmod(_tile, {self._tasks}))"))
-            .sortWithinPartitions(*tile_key, "_is_right")
+            .sortWithinPartitions("_tile", *on, "_is_right")
             .mapInArrow(lambda batches: to_batches(outputs(batches), arrow_schema), schema)
         )
 
@@ -144,23 +153,27 @@ class TileGrid:
         )
 
 
-def _runs(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Recut sorted batches into one per key.
-
-    Unlike a cogroup, this moves thousands of tiny groups to Python in a single batch.
-    """
-    pieces = (piece for batch in batches for piece in _pieces(batch, key))
-    for _, same_key in groupby(pieces, itemgetter(0)):
-        parts = [part for _, part in same_key]
-        yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
-
-
-def _pieces(batch: pa.RecordBatch, key: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    is_start = np.arange(batch.num_rows) == 0
-    for name in key:
-        codes = batch[name].dictionary_encode(null_encoding="encode").indices.to_numpy()
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by tile so that no tile straddles two."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in batches:
+        numbers = batch["_tile"].to_numpy()
+        last_start = np.searchsorted(numbers, numbers[-1])
+        if last_start or (unfinished and unfinished[-1]["_tile"][-1].as_py() != numbers[0]):
+            yield pa.concat_batches([*unfinished, batch.slice(0, last_start)])
+            unfinished = []
+        unfinished.append(batch.slice(last_start))
+    if unfinished:
+        yield pa.concat_batches(unfinished)
+
+
+def _tile_ranges(rows: pa.RecordBatch, on: Sequence[str]) -> list[tuple[range, range]]:
+    """Tile numbers are hashes, so the keys themselves are compared as well."""
+    is_start = np.arange(rows.num_rows) == 0
+    for name in ["_tile", *on]:
+        codes = rows[name].dictionary_encode(null_encoding="encode").indices.to_numpy()
         is_start[1:] |= codes[1:] != codes[:-1]
     starts = np.flatnonzero(is_start)
-    values = zip(*(batch[name].take(starts).to_pylist() for name in key))
-    for value, start, end in zip(values, starts, [*starts[1:], batch.num_rows]):
-        yield value, batch.slice(start, end - start)
+    ends = np.append(starts[1:], rows.num_rows)
+    middles = ends - np.add.reduceat(to_values(rows["_is_right"]), starts)
+    return [(range(start, middle), range(middle, end)) for start, middle, end in zip(starts, middles, ends)]

@@ -23,20 +23,21 @@ from pyspark.sql.types import StructType
 from touchline.functions.scores import RANKING_SCALE, ranking_key
 from touchline.operators.batches import Columns, columns_of, schema_of, to_matrix, to_values
 from touchline.operators.cells import Cells
-from touchline.operators.joins import never_broadcast
+from touchline.operators.joins import broadcast_if_small
 from touchline.operators.ranking import top_per_group
 from touchline.operators.tiles import Kernel, TileGrid
 from touchline.session import materialise
 
-# Queries meet a tile's candidates this many at a time, so that their similarities stay in the cache.
-CHUNK_ROWS = 128
+# A matrix product wants many rows at once, whereas passes over its result want to stay in the cache.
+PRODUCT_ROWS = 512
+CACHED_VALUES = 32_768
 
 
 @dataclass(frozen=True)
 class Sizes:
     """How a search is cut up. None of this changes an exact result."""
 
-    query_block: int = 2048
+    query_block: int = 4096
     candidate_block: int = 8192
     cell_rows: int = 2048
     index_from: int = 20_000
@@ -57,18 +58,29 @@ class Preference:
     barred: Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray] | None = None
     columns: tuple[str, ...] = ()
 
+    def scores(self, similarities: np.ndarray, queries: pa.RecordBatch, candidates: pa.RecordBatch) -> np.ndarray:
+        if self == Preference():
+            return similarities
+        scores = self.weight * similarities
+        if self.bonus_limit:
+            scores += to_values(candidates["bonus"])
+        if self.barred:
+            np.putmask(scores, self.barred(queries, candidates), -np.inf)
+        return scores
+
 
 def similarity_chunks(
     queries: pa.RecordBatch, candidates: pa.RecordBatch
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """A few queries at a time with their similarities to `candidates`, which must be sorted by id.
 
-    A query's similarity to itself is minus infinity.
+    A query's similarity to itself is minus infinity. Each chunk's matrix overwrites the one before.
     """
     ids, vectors = to_values(candidates["id"]), to_matrix(candidates["vector"])
-    for start in range(0, queries.num_rows, CHUNK_ROWS):
-        chunk = queries.slice(start, CHUNK_ROWS)
-        similarities = to_matrix(chunk["vector"]) @ vectors.T
+    space = np.empty((min(PRODUCT_ROWS, queries.num_rows), len(ids)))
+    for start in range(0, queries.num_rows, PRODUCT_ROWS):
+        chunk = queries.slice(start, PRODUCT_ROWS)
+        similarities = np.matmul(to_matrix(chunk["vector"]), vectors.T, out=space[: chunk.num_rows])
         rows, columns = positions_in(ids, to_values(chunk["query_id"]))
         similarities[rows, columns] = -np.inf
         yield chunk, similarities
@@ -88,7 +100,7 @@ def order_keys(scores: np.ndarray) -> np.ndarray:
     """
     keys = scores * RANKING_SCALE
     np.rint(keys, out=keys)
-    keys -= np.arange(scores.shape[1]) / scores.shape[1]
+    keys -= np.arange(scores.shape[1], dtype=np.float64) * (1 / scores.shape[1])
     return keys
 
 
@@ -136,70 +148,79 @@ class TopK:
         """One row per query and listed candidate, ties to the lower id.
 
         It has the query's `query_id` and `keep`, the candidate's columns, `similarity`, `score` and `place`.
+        Queries that want a shorter list than the others can say so in a column `k`.
         """
+        if "k" not in queries.columns:
+            queries = queries.withColumn("k", F.lit(self._k))
         unbarred = queries.withColumn("bar", F.lit(float("-inf")))
-        return self._ranked(self._contenders(unbarred, ["query_id", *keep]))
-
-    def _ranked(self, contenders: DataFrame) -> DataFrame:
-        return top_per_group(contenders, ["query_id"], [ranking_key("score").desc(), "id"], self._k)
+        contenders, is_final = self._contenders(unbarred, ["query_id", "k", *keep])
+        if not is_final:
+            merged = top_per_group(contenders, ["query_id"], [ranking_key("score").desc(), "id"], self._k)
+            contenders = merged.where("place <= k")
+        return contenders.drop("k")
 
-    def _contenders(self, queries: DataFrame, kept: list[str]) -> DataFrame:
-        """A superset of each query's best candidates among those whose score reaches its `bar`.
+    def _contenders(self, queries: DataFrame, kept: list[str]) -> tuple[DataFrame, bool]:
+        """Each tile's best candidates that reach their query's `bar`, and whether a query had one tile only.
 
         In an index, the query's own cell is searched first. The k-th score there becomes the bar,
         which rules out most other cells.
         """
-        sizes = self._sizes
+        sizes, preference = self._sizes, self._preference
         grid = TileGrid(queries, self._candidates, self._on, sizes.query_block, sizes.candidate_block)
         if grid.depth < sizes.index_from or self._level >= sizes.index_levels:
-            found = schema_of(self._candidates, self._listed, "similarity double, score double")
+            found = schema_of(self._candidates, self._listed, "similarity double, score double, place int")
             schema = StructType([queries.schema[name] for name in kept] + found.fields)
-            return grid.map(_best_in_tile(self._k, self._preference, kept, self._listed), schema)
-        queries = materialise(self._cells.home(queries))
-        at_home = materialise(self._within_cells._contenders(queries, kept))
-        last = self._ranked(at_home.select("query_id", "id", "score")).where(F.col("place") == self._k)
+            return grid.map(_best_in_tile(preference, kept, self._listed), schema), not grid.splits_right
+        at_home = materialise(self._within_cells._contenders(self._cells.home(queries), kept)[0])
+        last = at_home.where("place = k").groupBy("query_id").agg(F.max("score").alias("last"))
         raised = (
-            queries.join(never_broadcast(last.select("query_id", "score")), "query_id", "left")
-            .withColumn("bar", F.greatest("bar", "score"))
-            .withColumn("floor", (F.col("bar") - self._preference.bonus_limit) / self._preference.weight)
-            .drop("score")
+            queries.join(broadcast_if_small(last), "query_id", "left")
+            .withColumn("bar", F.greatest("bar", "last"))
+            .withColumn("floor", (F.col("bar") - preference.bonus_limit) / preference.weight)
         )
-        visits = materialise(self._cells.within_reach(raised, self._effort).drop("floor"))
-        return at_home.unionByName(self._within_cells._contenders(visits, kept))
+        visits = self._cells.within_reach(raised.drop("last"), self._effort, skip_home=True).drop("floor")
+        return at_home.unionByName(self._within_cells._contenders(visits, kept)[0]), False
 
     @cached_property
     def _cells(self) -> Cells:
-        """Of candidates that are alike in every way, only the first k + 1 can ever be listed."""
-        alike = [*self._on, *self._preference.columns, "vector"]
-        needed = top_per_group(self._candidates, alike, ["id"], self._k + 1).drop("place")
-        return Cells(materialise(needed), self._on, self._sizes.cell_rows)
+        def thin_out(candidates: DataFrame) -> DataFrame:
+            """Of candidates that are alike in every way, only the first k + 1 can ever be listed."""
+            alike = [F.xxhash64("vector"), *self._on, *self._preference.columns, "vector"]
+            return top_per_group(candidates, alike, ["id"], self._k + 1).drop("place")
+
+        return Cells(self._candidates, self._on, self._sizes.cell_rows, thin_out)
 
     @cached_property
     def _within_cells(self) -> TopK:
         return TopK(self._cells.members, self._cells.on, self._k, self._preference, self._effort, self._sizes)
 
 
-def _best_in_tile(k: int, preference: Preference, kept: Sequence[str], listed: Sequence[str]) -> Kernel:
+def _best_in_tile(preference: Preference, kept: Sequence[str], listed: Sequence[str]) -> Kernel:
     def kernel(queries: pa.RecordBatch, candidates: pa.RecordBatch) -> Iterator[Columns]:
         candidates = candidates.sort_by("id")
-        width = candidates.num_rows
-        cut = max(0, width - k)
         for chunk, similarities in similarity_chunks(queries, candidates):
-            scores = similarities
-            if preference.bonus_limit or preference.weight != 1:
-                scores = preference.weight * similarities + to_values(candidates["bonus"])
-            keys = order_keys(scores)
-            if preference.barred:
-                np.putmask(keys, preference.barred(chunk, candidates), -np.inf)
-            keys.partition(cut, axis=1)
-            best = np.sort(keys[:, cut:], axis=1)[:, ::-1]
-            rows, places = np.nonzero(best > np.rint(to_values(chunk["bar"]) * RANKING_SCALE)[:, None] - 1)
+            scores = preference.scores(similarities, chunk, candidates)
+            wanted, bars = to_values(chunk["k"]), np.rint(to_values(chunk["bar"]) * RANKING_SCALE)
+            best = _greatest_keys(scores, wanted.max())
+            rows, places = np.nonzero((best > bars[:, None] - 1) & (np.arange(best.shape[1]) < wanted[:, None]))
             chosen = best[rows, places]
-            columns = np.rint((np.ceil(chosen) - chosen) * width).astype(np.int64)
+            columns = np.rint((np.ceil(chosen) - chosen) * candidates.num_rows).astype(np.int64)
             yield (
                 columns_of(chunk, kept, rows)
                 | columns_of(candidates, listed, columns)
-                | {"similarity": similarities[rows, columns], "score": scores[rows, columns]}
+                | {"similarity": similarities[rows, columns], "score": scores[rows, columns], "place": places + 1}
             )
 
     return kernel
+
+
+def _greatest_keys(scores: np.ndarray, k: int) -> np.ndarray:
+    """Each row's `k` greatest `order_keys`, in descending order."""
+    rows, width = scores.shape
+    cut, step = max(0, width - k), max(1, CACHED_VALUES // width)
+    greatest = np.empty((rows, width - cut))
+    for start in range(0, rows, step):
+        keys = order_keys(scores[start : start + step])
+        keys.partition(cut, axis=1)
+        greatest[start : start + step] = keys[:, cut:]
+    return np.sort(greatest, axis=1)[:, ::-1]

@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 from touchline.functions.entries import STARTER_MATCHES, is_starter, role
 from touchline.functions.scores import RELEVANCE_THRESHOLD, Blend
 from touchline.operators.frames import distinct_values
-from touchline.operators.joins import lookup, never_broadcast
+from touchline.operators.joins import broadcast_if_small, lookup, never_broadcast
 from touchline.operators.list_places import list_places
-from touchline.operators.ranking import top_per_group
 from touchline.operators.tiles import TileGrid
 from touchline.plans import signing_search
 from touchline.plans.features import FeatureSpace
 from touchline.plans.transfers import BUYER, coverage, with_season
 from touchline.plans.valuation import PriceModel, with_valuation
-from touchline.session import concurrently, materialise, materialise_as_table
+from touchline.session import concurrently, materialise
 from touchline.sources.folders import CommitLog
 from touchline.sources.stored_table import StoredTable
 
@@ -107,24 +106,23 @@ class Backtest:
         spark, rules = transfers.sparkSession, self._rules
         sold = transfers.withColumn("seller", F.when(F.lit(rules.prefer_seller), F.col("squad_out")))
         seats = signing_search.seats(sold, self._starters, self._entries.where("market_value IS NOT NULL"))
-        seats, space = concurrently(spark, lambda: materialise_as_table(seats), lambda: self._space)
-        seated = materialise(space.unit_vectors(self._rated.join(seats, "entry_id"), signing_search.SEAT_COLUMNS))
+        seats, space = concurrently(spark, lambda: broadcast_if_small(seats), lambda: self._space)
+        seated = materialise(space.unit_vectors(space.rows.join(seats, "entry_id")))
         contenders = signing_search.contenders(seated, rules.blend, for_cut_lists=rules.list_length is not None)
         if rules.list_length is not None:
             contenders, vectors = concurrently(spark, partial(materialise, contenders), lambda: self._vectors)
             listed = list_places(contenders, vectors, ["season"], rules.list_length)
             places = listed.selectExpr("query_id", "id", "int(place) AS signing_place")
-            contenders = lookup(contenders, never_broadcast(places), ["query_id", "id"], "inner")
-        best = top_per_group(contenders, ["transfer_id", "query_id"], [F.desc("merit"), "id"], 1)
-        return best.drop("place", "merit").withColumnsRenamed({"query_id": "starter_id", "id": "signing_id"})
+            contenders = signing_search.best_of(lookup(contenders, never_broadcast(places), ["query_id", "id"], "inner"))
+        return contenders.drop("merit").withColumnsRenamed({"query_id": "starter_id", "id": "signing_id"})
 
     @cached_property
     def _space(self) -> FeatureSpace:
-        return FeatureSpace(self._entries)
+        return FeatureSpace(self._rated, ["squad", "valuation"])
 
     @cached_property
     def _vectors(self) -> DataFrame:
-        return materialise(self._space.unit_vectors(self._entries))
+        return materialise(self._space.unit_vectors().drop("squad", "valuation"))
 
 
 def run_backtest(

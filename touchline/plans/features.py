@@ -24,7 +24,7 @@ from touchline.operators.batches import (
 )
 from touchline.operators.frames import cores_of, is_small_scan
 from touchline.operators.summaries import Summaries, summarise_groups
-from touchline.session import concurrently
+from touchline.session import concurrently, materialise
 from touchline.sources.stored_table import StoredTable
 
 RANGE_MERGE = {"lowest": np.minimum, "highest": np.maximum, "missing": np.add}
@@ -44,39 +44,43 @@ class FeatureSpace:
     A vector holds the metrics, missing ones as 0, and then a flag for each position of the season
     (null first). Every component is scaled to [0, 1] over the season and is 0 if it is constant.
 
-    To compare within other groups than seasons, or on other `inputs` than all metrics, say so here.
+    `rows` holds the entries with their `inputs` (by default all metrics) packed into one array, and
+    with the columns `keep`. Filter or join those to get the vectors of some entries only.
     """
 
     def __init__(
         self,
         entries: DataFrame,
+        keep: Sequence[Column | str] = (),
         by: Sequence[str] = ("season",),
         inputs: Column | None = None,
         position_flags: bool = True,
     ):
         self.by = list(by)
         self._metrics = metric_names(entries)
-        self._inputs = (metric_array(self._metrics) if inputs is None else inputs).alias("inputs")
-        self._keys = [*by, "pos"] if position_flags else self.by
-        self._is_small = is_small_scan(entries.select(self.by))
-        ranges = summarise_groups(entries.select(*self._keys, self._inputs), self._keys, RANGE_MERGE, _ranges)
+        keys = [*by, "pos"] if position_flags else self.by
+        packed = metric_array(self._metrics) if inputs is None else inputs
+        self.rows = entries.select("entry_id", *keys, *keep, packed.alias("inputs"))
+        if is_small_scan(entries.select("entry_id")):
+            self.rows = materialise(self.rows.repartition(cores_of(entries), "entry_id"))
+        ranges = summarise_groups(self.rows.select(*keys, "inputs"), keys, RANGE_MERGE, _ranges)
         self._ranges = Summaries(ranges, by, BROADCAST_RANGES)
 
-    def unit_vectors(self, entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """`id`, the group, `keep` and a `vector` of length 1, so that a dot product is a cosine."""
-        return self._scaled(entries, keep, "vector binary", lambda rows: {"vector": to_vectors(unit_rows(rows))})
+    def unit_vectors(self, rows: DataFrame | None = None) -> DataFrame:
+        """The rows with their `id` and a `vector` of length 1, so that a dot product is a cosine."""
+        return self._scaled(rows, "vector binary", lambda scaled: {"vector": to_vectors(unit_rows(scaled))})
 
-    def vectors(self, entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """`id`, the group, `keep` and the scaled `vector`."""
-        return self._scaled(entries, keep, "vector binary", lambda rows: {"vector": to_vectors(rows)})
+    def vectors(self) -> DataFrame:
+        """The rows with their `id` and scaled `vector`."""
+        return self._scaled(None, "vector binary", lambda scaled: {"vector": to_vectors(scaled)})
 
-    def features(self, entries: DataFrame) -> DataFrame:
+    def features(self) -> DataFrame:
         """The scaled vectors as plain arrays with their length, for use outside this library."""
 
-        def as_arrays(rows: np.ndarray) -> Columns:
-            return {"features": to_lists(rows), "norm": np.linalg.norm(rows, axis=1)}
+        def as_arrays(scaled: np.ndarray) -> Columns:
+            return {"features": to_lists(scaled), "norm": np.linalg.norm(scaled, axis=1)}
 
-        arrays = self._scaled(entries, (), "features array<double>, norm double", as_arrays)
+        arrays = self._scaled(None, "features array<double>, norm double", as_arrays)
         return arrays.withColumnRenamed("id", "entry_id")
 
     def metric_ranges(self) -> DataFrame:
@@ -106,17 +110,14 @@ class FeatureSpace:
         )
         return metrics.unionByName(flags)
 
-    def _scaled(
-        self, entries: DataFrame, keep: Sequence[str], added: str, finish: Callable[[np.ndarray], Columns]
-    ) -> DataFrame:
-        kept = ["id", *self.by, *keep]
-        rows = entries.select(F.col("entry_id").alias("id"), *dict.fromkeys([*self._keys, *keep]), self._inputs)
+    def _scaled(self, rows: DataFrame | None, added: str, finish: Callable[[np.ndarray], Columns]) -> DataFrame:
+        rows = (self.rows if rows is None else rows).withColumnRenamed("entry_id", "id")
+        kept = [name for name in rows.columns if name not in ("inputs", "pos")]
 
         def scale(part: pa.RecordBatch, ranges: pa.RecordBatch) -> Iterator[Columns]:
             yield columns_of(part, kept) | finish(_scale(part, ranges))
 
-        shared_out = rows.repartition(cores_of(rows), "id") if self._is_small else rows
-        return self._ranges.apply(shared_out, scale, schema_of(rows, kept, added))
+        return self._ranges.apply(rows, scale, schema_of(rows, kept, added))
 
 
 def _ranges(entries: pa.RecordBatch) -> dict[str, np.ndarray]:
@@ -144,7 +145,7 @@ def store_features(entries: DataFrame, output_dir: str) -> DataFrame:
     components = StoredTable(spark, f"{output_dir}/feature_components", ["season"])
     concurrently(
         spark,
-        lambda: features.replace_partitions(space.features(entries)),
+        lambda: features.replace_partitions(space.features()),
         lambda: components.replace_partitions(space.components()),
     )
     return features.read()

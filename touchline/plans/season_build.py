@@ -52,15 +52,15 @@ def season_totals(cleaned: DataFrame, layout: StatLayout, rules: Sequence[RateRu
     """
     attributed = _numeric_lines(cleaned).where("identity.nation IS NOT NULL AND identity.age IS NOT NULL")
     joined, places = _join_kinds(_summed_lines(attributed, layout), layout)
-    width = max(map(len, layout.metrics_of.values()))
 
-    def weighted_sum(metric: str, shift: int = 0) -> str:
-        return f"sum({_first_of(places[metric], f'{{values}}[{{place}} + {shift}] * (copies / {{n}})')})"
+    def weighted_sum(metric: str, place: str = "{place}") -> str:
+        return f"sum({_first_of(places[metric], '{values}[' + place + '] * (copies / {n})')})"
 
     def total(metric: str) -> str:
         if metric not in AVERAGED_METRICS:
             return f"nvl({weighted_sum(metric)} / {MILLIONTHS}, 0D)"
-        mean = f"try_divide({weighted_sum(metric)} / {MILLIONTHS}, {weighted_sum(metric, width)})"
+        measured = weighted_sum(metric, str(layout.widest + list(AVERAGED_METRICS).index(metric)))
+        mean = f"try_divide({weighted_sum(metric)} / {MILLIONTHS}, {measured})"
         return f"if({total(AVERAGED_METRICS[metric])} = 0, 0D, {mean})"
 
     rates = {rule.metric for rule in rules}
@@ -87,7 +87,7 @@ def _numeric_lines(cleaned: DataFrame) -> DataFrame:
 def _summed_lines(lines: DataFrame, layout: StatLayout) -> DataFrame:
     """One row for the `n` lines of an identity and kind that agree on the shared metrics.
 
-    `values` holds each cell's sum in millionths, followed by each cell's count of numbers.
+    `values` holds each cell's sum in millionths, followed by each averaged metric's count of numbers.
     """
     shared = shared_metrics(layout)
     is_key = {
@@ -95,9 +95,8 @@ def _summed_lines(lines: DataFrame, layout: StatLayout) -> DataFrame:
         for kind, contributed in joined_metrics(layout).items()
     }
     keys = F.zip_with(looked_up(is_key, "kind", "array<boolean>"), "values", F.when)
-    places = range(max(map(len, layout.metrics_of.values())))
-    sums = [f"sum(rint(get(values, {place}) * {MILLIONTHS}))" for place in places]
-    counts = [f"count(get(values, {place}))" for place in places]
+    sums = [f"sum(rint(get(values, {place}) * {MILLIONTHS}))" for place in range(layout.widest)]
+    counts = [f"count(get(values, {layout.first_place_of(metric)}))" for metric in AVERAGED_METRICS]
     return lines.groupBy("identity", "kind", keys.alias("keys")).agg(
         F.expr("double(count(*)) AS n"), F.expr(f"array({', '.join(sums + counts)}) AS values")
     )

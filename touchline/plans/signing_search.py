@@ -12,18 +12,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.scores import Blend
-from touchline.operators.batches import Columns, columns_of, schema_of, split_by_key, to_values
+from touchline.operators.batches import Columns, schema_of, to_matrix, to_values
 from touchline.operators.joins import lookup
+from touchline.operators.ranking import top_per_group
 from touchline.operators.tiles import TileGrid
-from touchline.operators.vector_search import order_keys, similarity_chunks
+from touchline.operators.vector_search import order_keys
 
 CLUB, NAME = "club ", "name "
-SEAT_COLUMNS = ["host", "transfer_id", "seller", "squad", "valuation"]
 GUEST_BLOCK_ROWS = 512
 HOST_BLOCK_ROWS = 2048
 
@@ -56,37 +55,54 @@ def seats(transfers: DataFrame, starters: DataFrame, candidates: DataFrame) -> D
 
 
 def contenders(seated: DataFrame, blend: Blend, for_cut_lists: bool) -> DataFrame:
-    """From the unit vectors of the `seats`, the candidates (`id`) that a starter (`query_id`) may get.
+    """From the unit vectors of the `seats`, the candidate (`id`) for each transfer and starter (`query_id`).
 
-    The one with the highest `merit`, ties to the lower id, is the signing: at the seller if any is, and
-    then the most successful. If lists are cut, the cut may remove it, so every candidate is kept that
-    beats all those more similar to the starter.
+    It is the one with the highest `merit`: at the seller if any is, and then the most successful. If lists
+    are cut, the cut may remove it, so every candidate is kept that beats all those more similar.
     """
     seller_bonus = 4 * (abs(blend.similarity) + abs(blend.valuation)) + 1
 
-    def compare(transfer_id: int, seller: str | None, starters: pa.RecordBatch, named: pa.RecordBatch):
-        named = named.sort_by("id") if named.num_rows > 1 else named
-        at_seller = to_values(pc.equal(named["squad"], pa.scalar(seller, pa.string())).fill_null(False))
-        for chunk, similarities in similarity_chunks(starters.rename_columns({"id": "query_id"}), named):
-            is_other = np.isfinite(similarities)
-            success = blend.success(np.where(is_other, similarities, 0), to_values(named["valuation"]))
-            merits = np.where(is_other, order_keys(success + seller_bonus * at_seller), -np.inf)
-            rows, columns = np.nonzero(is_other & _leading(merits, similarities, for_cut_lists))
-            yield (
-                {"transfer_id": np.full(len(rows), transfer_id)}
-                | columns_of(chunk, ["query_id"], rows)
-                | columns_of(named, ["id", "valuation"], columns)
-                | {"similarity": similarities[rows, columns], "merit": np.ceil(merits[rows, columns])}
-            )
-
-    def kernel(guests: pa.RecordBatch, members: pa.RecordBatch) -> Iterator[Columns]:
-        at_club = members["host"][0].as_py().startswith(CLUB)
-        for transfer, visiting in split_by_key(guests, ["transfer_id", "seller"]):
-            yield from compare(*transfer, *((members, visiting) if at_club else (visiting, members)))
+    def compare(rows: pa.RecordBatch, tiles: list[tuple[range, range]]) -> Iterator[Columns]:
+        ids, squads, sellers, valuations = (to_values(rows[name]) for name in ("id", "squad", "seller", "valuation"))
+        vectors = to_matrix(rows["vector"])
+        for transfer_id, guest, starters, named in _meetings(rows, tiles):
+            named = named[np.argsort(ids[named])]
+            similarities = vectors[starters] @ vectors[named].T
+            at_seller = (squads[named] == sellers[guest]) & (sellers[guest] is not None)
+            is_other = ids[starters, None] != ids[named]
+            merits = order_keys(blend.success(similarities, valuations[named]) + seller_bonus * at_seller)
+            merits[~is_other] = -np.inf
+            kept = np.nonzero(is_other & _leading(merits, similarities, for_cut_lists))
+            yield {
+                "transfer_id": np.full(len(kept[0]), transfer_id),
+                "query_id": ids[starters[kept[0]]],
+                "id": ids[named[kept[1]]],
+                "valuation": valuations[named[kept[1]]],
+                "similarity": similarities[kept],
+                "merit": np.ceil(merits[kept]),
+            }
 
     guests, members = seated.where("transfer_id IS NOT NULL"), seated.where("transfer_id IS NULL")
     schema = schema_of(seated, ["transfer_id", "id", "valuation"], "query_id long, similarity double, merit double")
-    return TileGrid(guests, members, ["season", "host"], GUEST_BLOCK_ROWS, HOST_BLOCK_ROWS).map(kernel, schema)
+    grid = TileGrid(guests, members, ["season", "host"], GUEST_BLOCK_ROWS, HOST_BLOCK_ROWS)
+    found = grid.map_in_bulk(compare, schema)
+    return best_of(found) if grid.is_split and not for_cut_lists else found
+
+
+def best_of(found: DataFrame) -> DataFrame:
+    """The contender with the highest merit for each transfer and starter, ties to the lower id."""
+    return top_per_group(found, ["transfer_id", "query_id"], [F.desc("merit"), "id"], 1).drop("place")
+
+
+def _meetings(rows: pa.RecordBatch, tiles: list[tuple[range, range]]) -> Iterator[tuple]:
+    """For each transfer in each tile: its id, one of its guest rows, its starters' and its candidates' rows."""
+    hosts, transfer_ids = to_values(rows["host"]), to_values(rows["transfer_id"].fill_null(0))
+    for guests, members in tiles:
+        at_home, visiting_for = np.array(members), transfer_ids[guests]
+        for transfer_id in np.unique(visiting_for) if members else ():
+            visiting = guests.start + np.flatnonzero(visiting_for == transfer_id)
+            sides = (at_home, visiting) if hosts[guests.start].startswith(CLUB) else (visiting, at_home)
+            yield transfer_id, visiting[0], *sides
 
 
 def _leading(merits: np.ndarray, similarities: np.ndarray, at_any_cut: bool) -> np.ndarray:

@@ -35,7 +35,7 @@ SAMPLED_CANDIDATES = 12_000
 
 def season_vectors(entries: DataFrame) -> DataFrame:
     """Every entry's unit vector, computed once."""
-    return materialise(FeatureSpace(entries).unit_vectors(entries))
+    return materialise(FeatureSpace(entries).unit_vectors())
 
 
 def as_queries(vectors: DataFrame) -> DataFrame:
@@ -78,20 +78,23 @@ def lookalike_pools(entries: DataFrame, k: int = MUTUAL_NEIGHBOURS) -> DataFrame
 
 def count_lookalikes(entries: DataFrame, at_least: float = LOOKALIKE_SIMILARITY, sizes: Sizes = Sizes()) -> DataFrame:
     """For each regular starter: how many starters of the season play almost alike, and the cheapest."""
-    starters = materialise(FeatureSpace(entries).unit_vectors(entries.where(is_starter()), ["market_value"]))
+    space = FeatureSpace(entries, ["market_value", "min_90"])
+    starters = materialise(space.unit_vectors(space.rows.where(is_starter()).drop("min_90")))
     cutoff = at_least - 0.5 / RANKING_SCALE
 
     def count(queries: pa.RecordBatch, others: pa.RecordBatch) -> Iterator[Columns]:
         others = others.sort_by("id")
         values = to_values(others["market_value"].fill_null(0))
         cheap_first = np.lexsort((values, values <= 0))
+        price_rank, priced = np.argsort(cheap_first), np.count_nonzero(values > 0)
         for chunk, similarities in similarity_chunks(queries, others):
-            alike = similarities >= cutoff
-            first = cheap_first[alike[:, cheap_first].argmax(axis=1)]
-            cheapest = pa.array(first, mask=~alike[np.arange(len(first)), first] | (values[first] <= 0))
+            rows, columns = np.divmod(np.flatnonzero(similarities >= cutoff), others.num_rows)
+            lowest_rank = np.full(chunk.num_rows, priced)
+            np.minimum.at(lowest_rank, rows, price_rank[columns])
+            cheapest = pa.array(cheap_first.take(lowest_rank, mode="clip"), mask=lowest_rank >= priced)
             yield {
                 "entry_id": chunk["query_id"],
-                "lookalikes": np.count_nonzero(alike, axis=1),
+                "lookalikes": np.bincount(rows, minlength=chunk.num_rows),
                 "id": others["id"].take(cheapest),
                 "market_value": others["market_value"].take(cheapest),
             }
@@ -122,11 +125,9 @@ def cheaper_shortlists(
     entries: DataFrame, model: PriceModel, blend: Blend = Blend(), k: int = SHORTLIST_LENGTH, sizes: Sizes = Sizes()
 ) -> DataFrame:
     """For each regular starter, the `k` most successful replacements who play elsewhere and cost less."""
-    priced = with_valuation(entries.where("squad IS NOT NULL AND market_value > 0"), model).withColumns(
-        {"bonus": blend.valuation * F.col("valuation"), "is_starter": is_starter()}
-    )
-    columns = ("squad", "market_value", "bonus")
-    vectors = materialise(FeatureSpace(entries).unit_vectors(priced, [*columns, "is_starter"]))
+    bonus = (blend.valuation * F.col("valuation")).alias("bonus")
+    space = FeatureSpace(with_valuation(entries, model), ["squad", "market_value", "min_90", bonus])
+    vectors = materialise(space.unit_vectors(space.rows.where("squad IS NOT NULL AND market_value > 0")))
 
     def barred(starters: pa.RecordBatch, others: pa.RecordBatch) -> np.ndarray:
         squads = starters["squad"].dictionary_encode()
@@ -134,11 +135,11 @@ def cheaper_shortlists(
         is_teammate = to_values(their_squads) == to_values(squads.indices)[:, None]
         return is_teammate | (to_values(others["market_value"]) >= to_values(starters["own_value"])[:, None])
 
-    preference = Preference(blend.similarity, abs(blend.valuation), barred, columns)
-    starters = vectors.where("is_starter").selectExpr(
+    preference = Preference(blend.similarity, abs(blend.valuation), barred, ("squad", "market_value", "bonus"))
+    starters = vectors.where(is_starter()).selectExpr(
         "id AS query_id", "season", "squad", "market_value AS own_value", "vector"
     )
-    found = TopK(vectors.drop("is_starter"), SEASON, k, preference, sizes=sizes).search(starters, ["own_value"])
+    found = TopK(vectors.drop("min_90"), SEASON, k, preference, sizes=sizes).search(starters, ["own_value"])
     return found.selectExpr(
         "query_id AS starter_id",
         "place",
@@ -161,9 +162,9 @@ def replaceability(
     Every starter is compared with the same fixed-size sample of the season, so the work grows in step
     with the number of starters. A season no larger than the sample is counted exactly.
     """
-    space, sizes = FeatureSpace(entries), Sizes()
-    valued, starters = entries.where("market_value IS NOT NULL"), entries.where(is_starter())
-    sample = sample_groups(with_valuation(valued, model), SEASON, "entry_id", sampled, "replaceability")
+    space = FeatureSpace(with_valuation(entries, model), ["valuation", "min_90"])
+    sample = sample_groups(space.rows.where("valuation IS NOT NULL"), SEASON, "entry_id", sampled, "replaceability")
+    sides = [as_queries(space.unit_vectors(space.rows.where(is_starter()))), space.unit_vectors(sample)]
 
     def count(queries: pa.RecordBatch, others: pa.RecordBatch) -> Iterator[Columns]:
         others = others.sort_by("id")
@@ -175,15 +176,15 @@ def replaceability(
                 "relevant": np.count_nonzero(is_relevant, axis=1),
             }
 
-    sides = [as_queries(space.unit_vectors(starters)), space.unit_vectors(sample, ["valuation"])]
-    grid = TileGrid(*materialise_all(*sides), SEASON, sizes.query_block, sizes.candidate_block)
+    grid = TileGrid(*materialise_all(*sides), SEASON, Sizes.query_block, Sizes.candidate_block)
     shares = (
         grid.map(count, schema_of(entries, ["entry_id"], "tried long, relevant long"))
         .groupBy("entry_id")
         .agg(F.expr("try_divide(sum(relevant), sum(tried)) AS relevant_share"))
     )
+    valued = entries.where("market_value IS NOT NULL").groupBy(SEASON).count()
     return (
-        lookup(starters, valued.groupBy(SEASON).count(), SEASON)
+        lookup(entries.where(is_starter()), valued, SEASON)
         .join(never_broadcast(shares), "entry_id", "left")
         .selectExpr(
             "entry_id", "season", "squad", "nvl(count, 0) - nvl2(market_value, 1, 0) AS candidates", "relevant_share"
@@ -194,8 +195,8 @@ def replaceability(
 def change_between_seasons(entries: DataFrame) -> DataFrame:
     """How each player's metrics, club and market value changed from one season to the next."""
     person = ["player", "born", "nation"]
-    space = FeatureSpace(entries, position_flags=False)
-    vectors = space.unit_vectors(entries.dropna(subset=person), [*person, "squad", "market_value"])
+    space = FeatureSpace(entries, [*person, "squad", "market_value"], position_flags=False)
+    vectors = space.unit_vectors(space.rows.dropna(subset=person))
     firsts = materialise(top_per_group(vectors, [*person, "season"], ["id"], 1))
 
     def side(name: str, year_no: int) -> DataFrame:

@@ -21,7 +21,7 @@ def metric_profile(lines: DataFrame, layout: StatLayout) -> DataFrame:
     Equal cells are counted first, so each distinct text is parsed only once.
     """
     texts = (
-        spread(lines.select("season", "kind", "cells"))
+        spread(lines, "stat_id")
         .selectExpr("season", "kind", "posexplode(cells) AS (place, cell)")
         .groupBy("season", "kind", "place", "cell")
         .agg(F.count("*").alias("n"))
@@ -51,7 +51,7 @@ def metric_conflicts(lines: DataFrame, layout: StatLayout) -> DataFrame:
     }
     cells = looked_up(shared_cells, "kind", "array<struct<kind_no: int, metric: string, place: int>>")
     return (
-        spread(lines.select(*IDENTITY, "kind", "cells"))
+        spread(lines, *IDENTITY)
         .select("*", F.inline(cells))
         .groupBy(*IDENTITY, "metric", number(F.get("cells", "place"), EXACT_NUMBER).alias("value"))
         .agg(F.min("kind_no").alias("first_kind"), F.max("kind_no").alias("last_kind"))

@@ -35,7 +35,7 @@ def playing_styles(entries: DataFrame, output_dir: str, styles: int = STYLES) ->
     The search starts from the roles, so the styles never fit a season worse than the roles do.
     """
     role_no = F.coalesce(F.array_position(F.lit(list(ROLES)), role()), F.lit(0)) % styles
-    vectors = materialise(FeatureSpace(entries).vectors(entries.withColumn("start", role_no), ["start"]))
+    vectors = materialise(FeatureSpace(entries, [role_no.alias("start")]).vectors())
     members, means = cluster_groups(vectors, SEASON, styles)
     StoredTable(entries.sparkSession, f"{output_dir}/style_means", SEASON).replace_partitions(means)
     return members.withColumnRenamed("id", "entry_id")
@@ -46,7 +46,7 @@ def principal_components(entries: DataFrame, output_dir: str, components: int =
 
     The seasons' means and directions are stored as `principal_components`.
     """
-    vectors = materialise(FeatureSpace(entries).vectors(entries))
+    vectors = materialise(FeatureSpace(entries).vectors())
     model_schema = "season string, mean array<double>, variances array<double>, directions array<array<double>>"
 
     def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.entries import metric_array, metric_names, role_flags
+from touchline.functions.entries import metric_array, metric_names, observed_sql, role_flags
 from touchline.functions.scores import error_measures
 from touchline.operators.frames import spread
 from touchline.plans.valuation import PriceModel, WeightedTerms, flags_for, require_inputs, with_valuation
@@ -76,17 +76,24 @@ class InputEncoding:
         return cls(metric_names(training), sorted(row["comp"] for row in largest))
 
     def with_features(self, entries: DataFrame) -> DataFrame:
+        return self._encoded(self._packed(entries))
+
+    def examples(self, entries: DataFrame) -> DataFrame:
+        """The priced entries as `season`, `features` and `label`, stored for the estimators' passes."""
+        packed = self._packed(entries.where("market_value > 0"))
+        priced = self._encoded(spread(packed, "entry_id"))
+        return materialise(priced.select("season", "features", F.ln("market_value").alias("label")))
+
+    def _packed(self, entries: DataFrame) -> DataFrame:
         numeric = ["age", *self.metrics]
         require_inputs(entries, numeric)
-        observed = F.transform(metric_array(numeric), lambda x: F.when(F.abs(x) < float("inf"), x).otherwise(0.0))
+        return entries.withColumn("features", metric_array(numeric))
+
+    def _encoded(self, packed: DataFrame) -> DataFrame:
+        observed = F.expr(f"transform(features, x -> {observed_sql('x')})")
         derived = F.array(F.pow(F.col("age") - PEAK_AGE, 2), *role_flags())
         inputs = F.concat(observed, derived, flags_for(F.col("comp"), self.leagues))
-        return entries.withColumn("features", array_to_vector(inputs))
-
-    def examples(self, entries: DataFrame) -> DataFrame:
-        """The priced entries as `season`, `features` and `label`, stored for the estimators' passes."""
-        priced = self.with_features(entries.where("market_value > 0"))
-        return materialise(spread(priced.select("season", "features", F.ln("market_value").alias("label"))))
+        return packed.withColumn("features", array_to_vector(inputs))
 
 
 @dataclass(frozen=True)

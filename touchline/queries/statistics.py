@@ -120,7 +120,7 @@ def _names(tables: Tables) -> MarketNames:
 
 
 def _cleaned(tables: Tables) -> DataFrame:
-    return _names(tables).clean(_sound(tables))
+    return _names(tables).clean(_sound(tables), spread_by=["stat_id"])
 
 
 def _season_totals(tables: Tables) -> DataFrame:

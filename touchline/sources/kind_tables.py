@@ -27,7 +27,7 @@ class KindTables:
         concurrently(self._spark, *[partial(self._replace, kind, lines, seasons) for kind in self.tables])
 
     def read(self) -> DataFrame:
-        return stack(self._read(kind) for kind in self.tables)
+        return stack(concurrently(self._spark, *[partial(self._read, kind) for kind in self.tables]))
 
     def _replace(self, kind: str, lines: DataFrame, seasons: Iterable[str]) -> None:
         fields = [quoted(name) for name in lines.columns if name not in ("kind", "cells")]

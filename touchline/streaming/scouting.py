@@ -43,7 +43,7 @@ def follow_backtest(transfers: DataFrame, backtest: Backtest, output_dir: str) -
         scored = backtest.results(recorded).groupBy("transfer_year").agg(*outcomes)
         merge_into(table, _added_up(seen, scored), label, _added_up)
 
-    return StreamJob(transfers, handle, table)
+    return StreamJob(transfers, handle, table, has_state=False)
 
 
 def _added_up(some: DataFrame, others: DataFrame) -> DataFrame:

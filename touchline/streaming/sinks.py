@@ -27,6 +27,7 @@ class StreamJob:
     handle: Callable[[DataFrame, str], None]
     table: StoredTable
     output_mode: str = "append"
+    has_state: bool = True
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new rows `every` so often (`"30 seconds"`), or else stop once those present are done."""
@@ -40,13 +41,13 @@ class StreamJob:
         return self.table.read()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        """Compute the batch once, and hand it over in the job's own session.
+        """Hand the batch over in the job's own session, computed just once if that updates state.
 
-        The stream's private session has adaptive execution, and with it skew handling, switched off. A
-        union takes the session of its first part.
+        The stream's private session may have adaptive execution, and with it skew handling, switched
+        off. A union takes the session of its first part.
         """
         nothing = self.stream.sparkSession.createDataFrame([], batch.schema).limit(0)
-        self.handle(nothing.union(materialise(batch)), f"batch-{number}")
+        self.handle(nothing.union(materialise(batch) if self.has_state else batch), f"batch-{number}")
 
 
 def merge_into(

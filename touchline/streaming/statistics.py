@@ -26,11 +26,11 @@ def follow_stat_lines(stat_rows: DataFrame, layout: StatLayout, names: MarketNam
     def handle(lines: DataFrame, label: str) -> None:
         concurrently(
             spark,
-            lambda: table.append(names.clean(sound_lines(lines, layout)), label),
+            lambda: table.append(names.clean(sound_lines(lines, layout), table.partition_by), label),
             lambda: quarantine.append(rejected_lines(lines, layout), label),
         )
 
-    return StreamJob(stat_rows, handle, table)
+    return StreamJob(stat_rows, handle, table, has_state=False)
 
 
 def follow_player_totals(stat_rows: DataFrame, layout: StatLayout, codes: CodeLists, output_dir: str) -> StreamJob:
