@@ -63,12 +63,9 @@ def contenders(seated: DataFrame, blend: Blend, for_cut_lists: bool) -> DataFram
     seller_bonus = 4 * (abs(blend.similarity) + abs(blend.valuation)) + 1
 
     def compare(rows: pa.RecordBatch, tiles: list[tuple[range, range]]) -> Iterator[Columns]:
-        ids, squads, sellers, valuations = (to_values(rows[name]) for name in ("id", "squad", "seller", "valuation"))
-        vectors = to_matrix(rows["vector"])
-        for transfer_id, guest, starters, named in _meetings(rows, tiles):
-            named = named[np.argsort(ids[named])]
-            similarities = vectors[starters] @ vectors[named].T
-            at_seller = (squads[named] == sellers[guest]) & (sellers[guest] is not None)
+        ids, squads, valuations = (to_values(rows[name]) for name in ("id", "squad", "valuation"))
+        for transfer_id, seller, starters, named, similarities in _meetings(rows, tiles):
+            at_seller = (squads[named] == seller) & (seller is not None)
             is_other = ids[starters, None] != ids[named]
             merits = order_keys(blend.success(similarities, valuations[named]) + seller_bonus * at_seller)
             merits[~is_other] = -np.inf
@@ -95,14 +92,18 @@ def best_of(found: DataFrame) -> DataFrame:
 
 
 def _meetings(rows: pa.RecordBatch, tiles: list[tuple[range, range]]) -> Iterator[tuple]:
-    """For each transfer in each tile: its id, one of its guest rows, its starters' and its candidates' rows."""
-    hosts, transfer_ids = to_values(rows["host"]), to_values(rows["transfer_id"].fill_null(0))
-    for guests, members in tiles:
-        at_home, visiting_for = np.array(members), transfer_ids[guests]
-        for transfer_id in np.unique(visiting_for) if members else ():
-            visiting = guests.start + np.flatnonzero(visiting_for == transfer_id)
-            sides = (at_home, visiting) if hosts[guests.start].startswith(CLUB) else (visiting, at_home)
-            yield transfer_id, visiting[0], *sides
+    """For each transfer in each tile: its id and seller, the rows of its starters, those of its
+    candidates in the order of their ids, and the similarities between the two."""
+    ids, hosts, sellers = (to_values(rows[name]) for name in ("id", "host", "seller"))
+    transfer_ids, vectors = to_values(rows["transfer_id"].fill_null(0)), rows["vector"]
+    for guests, members in filter(all, tiles):
+        first, at_home, visiting_for = guests.start, np.array(members), transfer_ids[guests]
+        matrix = to_matrix(vectors[first : members.stop])
+        for transfer_id in np.unique(visiting_for):
+            visiting = first + np.flatnonzero(visiting_for == transfer_id)
+            starters, named = (at_home, visiting) if hosts[first].startswith(CLUB) else (visiting, at_home)
+            named = named[np.argsort(ids[named])]
+            yield transfer_id, sellers[visiting[0]], starters, named, matrix[starters - first] @ matrix[named - first].T
 
 
 def _leading(merits: np.ndarray, similarities: np.ndarray, at_any_cut: bool) -> np.ndarray:
