@@ -16,6 +16,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -72,27 +73,21 @@ class Preference:
 def similarity_chunks(
     queries: pa.RecordBatch, candidates: pa.RecordBatch
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """A few queries at a time with their similarities to `candidates`, which must be sorted by id.
+    """A few queries at a time with their similarities to all `candidates`.
 
     A query's similarity to itself is minus infinity. Each chunk's matrix overwrites the one before.
     """
-    ids, vectors = to_values(candidates["id"]), to_matrix(candidates["vector"])
-    space = np.empty((min(PRODUCT_ROWS, queries.num_rows), len(ids)))
+    vectors = to_matrix(candidates["vector"])
+    own_columns = to_values(pc.index_in(queries["query_id"], candidates["id"]).fill_null(-1))
+    space = np.empty((min(PRODUCT_ROWS, queries.num_rows), len(vectors)))
     for start in range(0, queries.num_rows, PRODUCT_ROWS):
         chunk = queries.slice(start, PRODUCT_ROWS)
         similarities = np.matmul(to_matrix(chunk["vector"]), vectors.T, out=space[: chunk.num_rows])
-        rows, columns = positions_in(ids, to_values(chunk["query_id"]))
-        similarities[rows, columns] = -np.inf
+        rows = np.flatnonzero(own_columns[start : start + PRODUCT_ROWS] >= 0)
+        similarities[rows, own_columns[start + rows]] = -np.inf
         yield chunk, similarities
 
 
-def positions_in(sorted_ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the `wanted` ids occur in `sorted_ids`, and where."""
-    positions = np.minimum(np.searchsorted(sorted_ids, wanted), len(sorted_ids) - 1)
-    found = np.flatnonzero(sorted_ids[positions] == wanted)
-    return found, positions[found]
-
-
 def order_keys(scores: np.ndarray) -> np.ndarray:
     """Numbers that order each row by score at ranking precision, ties to the earlier column.
 

@@ -83,21 +83,14 @@ def count_lookalikes(entries: DataFrame, at_least: float = LOOKALIKE_SIMILARITY,
     cutoff = at_least - 0.5 / RANKING_SCALE
 
     def count(queries: pa.RecordBatch, others: pa.RecordBatch) -> Iterator[Columns]:
-        others = others.sort_by("id")
         values = to_values(others["market_value"].fill_null(0))
-        cheap_first = np.lexsort((values, values <= 0))
-        price_rank, priced = np.argsort(cheap_first), np.count_nonzero(values > 0)
+        others = others.take(np.lexsort((to_values(others["id"]), values, values <= 0)))
         for chunk, similarities in similarity_chunks(queries, others):
-            rows, columns = np.divmod(np.flatnonzero(similarities >= cutoff), others.num_rows)
-            lowest_rank = np.full(chunk.num_rows, priced)
-            np.minimum.at(lowest_rank, rows, price_rank[columns])
-            cheapest = pa.array(cheap_first.take(lowest_rank, mode="clip"), mask=lowest_rank >= priced)
-            yield {
-                "entry_id": chunk["query_id"],
-                "lookalikes": np.bincount(rows, minlength=chunk.num_rows),
-                "id": others["id"].take(cheapest),
-                "market_value": others["market_value"].take(cheapest),
-            }
+            is_alike = similarities >= cutoff
+            counts, first = np.count_nonzero(is_alike, axis=1), is_alike.argmax(axis=1)
+            cheapest = pa.array(first, mask=(counts == 0) | (first >= np.count_nonzero(values > 0)))
+            found = columns_of(others, ["id", "market_value"], cheapest)
+            yield {"entry_id": chunk["query_id"], "lookalikes": counts} | found
 
     schema = schema_of(starters, ["id", "market_value"], "entry_id long, lookalikes long")
     counts = (
