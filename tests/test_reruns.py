@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.by_hand import crawl as crawl_by_hand
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 from tests.stopping import stopped_at
+from touchline.plans import backtest
 from touchline.plans.page_loading import CurrentSquads
 from touchline.plans.season_build import publish_seasons
 from touchline.plans.stat_loading import SeasonStore
@@ -78,10 +79,11 @@ def test_publishing_is_checked_whole_and_repeatable(spark, tmp_path):
         assert sorted(publish_seasons(built, archive, tmp_path).collect()) == [("new", 3, "built"), ("old", 1, "archive")]
 
 
-def test_a_stopped_backtest_keeps_its_finished_years_and_a_rerun_replaces_them(spark, rough, tmp_path):
+def test_a_stopped_backtest_keeps_its_finished_years_and_a_rerun_replaces_them(spark, rough, tmp_path, monkeypatch):
     def folders() -> set[str]:
         return set(StoredTable(spark, tmp_path / "backtest_results").folders)
 
+    monkeypatch.setattr(backtest, "TRANSFERS_PER_PASS", sum(row["transfer_year"] < 2019 for row in rough["transfers"]))
     expected = sql_rows(statement("transfer_backtest_job"), rough.folder)
     with stopped_at("backtest_results", holding="transfer_year=2019"):
         backtests.transfer_backtest_job(spark, rough.folder, tmp_path)

@@ -12,11 +12,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.spelling import BLOCK_RATIO, REVERSED_BLOCK_RATIO, Measure, NameList, block_ratio_of
-from touchline.operators.batches import Columns, columns_of, schema_of, split_by_key, to_lists
+from touchline.operators.batches import Columns, columns_of, schema_of, split_by_key, to_lists, to_values
 from touchline.operators.frames import cores_of, stack
 from touchline.operators.joins import never_broadcast
 from touchline.operators.ranking import top_per_group
@@ -47,10 +48,10 @@ def best_matches(
     target_columns = [name for name in targets.columns if name not in on]
 
     def search(batch: pa.RecordBatch, tiles: list[tuple[range, range]]) -> Iterator[Columns]:
-        texts, matches, ranks = (batch[name].to_pylist() for name in ("text", "match", "rank"))
+        texts, matches, ranks = map(to_values, (batch["text"], batch["match"], pc.rank(batch["rank"])))
         found = []
         for left, right in tiles:
-            by_rank = sorted(right, key=ranks.__getitem__) if left else []
+            by_rank = sorted(right, key=ranks.__getitem__)
             names = [matches[row] for row in by_rank]
             name_list = NameList(names) if len(names) > FEW_TARGETS else None
             for row in left:

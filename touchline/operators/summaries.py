@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from touchline.operators.batches import Columns, schema_of, split_by_key, to_batches, to_lists, to_matrix
+from touchline.operators.frames import cores_of
 from touchline.operators.tiles import WHOLE, Kernel, TileGrid
 from touchline.session import materialise
 
@@ -55,9 +56,10 @@ def summarise_groups(
         return rows.mapInArrow(lambda batches: to_batches(outputs(batches), arrow_schema), schema)
 
     partial = per_task(frame, summarise or merged)
-    branches = frame.sparkSession.sparkContext.defaultParallelism // CORES_PER_MERGE_TASK
+    branches = cores_of(frame) // CORES_PER_MERGE_TASK
     if branches > 1:
-        partial = per_task(partial.repartition(*on, F.pmod(F.xxhash64(*merge), F.lit(branches))), merged)
+        branched = partial.withColumn("_branch", F.spark_partition_id() % branches)
+        partial = per_task(branched.repartition(*on, "_branch"), merged)
     return per_task(partial.repartition(*on), merged)
 
 

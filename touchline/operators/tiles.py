@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from touchline.functions.literals import quoted
 from touchline.operators.batches import Columns, to_batches, to_values
+from touchline.operators.frames import cores_of
 from touchline.operators.joins import lookup
 from touchline.session import materialise_as_table
 
@@ -127,7 +128,7 @@ class TileGrid:
         )
 
     def _task_count(self, load: float) -> int:
-        cores = self._left.sparkSession.sparkContext.defaultParallelism
+        cores = cores_of(self._left)
         waves = math.ceil(load / MAX_BLOCKS_PER_TASK / cores)
         return max(1, min(waves * cores, math.ceil(load / MIN_BLOCKS_PER_TASK), MAX_TASKS))
 
@@ -168,7 +169,7 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _tile_ranges(rows: pa.RecordBatch, on: Sequence[str]) -> list[tuple[range, range]]:
-    """Tile numbers are hashes, so the keys themselves are compared as well."""
+    """The tiles that have left rows. Tile numbers are hashes, so the keys themselves are compared too."""
     is_start = np.arange(rows.num_rows) == 0
     for name in ["_tile", *on]:
         codes = rows[name].dictionary_encode(null_encoding="encode").indices.to_numpy()
@@ -176,4 +177,5 @@ def _tile_ranges(rows: pa.RecordBatch, on: Sequence[str]) -> list[tuple[range, r
     starts = np.flatnonzero(is_start)
     ends = np.append(starts[1:], rows.num_rows)
     middles = ends - np.add.reduceat(to_values(rows["_is_right"]), starts)
-    return [(range(start, middle), range(middle, end)) for start, middle, end in zip(starts, middles, ends)]
+    bounds = np.column_stack([starts, middles, ends])[starts < middles]
+    return [(range(start, middle), range(middle, end)) for start, middle, end in bounds.tolist()]

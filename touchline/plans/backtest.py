@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.entries import STARTER_MATCHES, is_starter, role
 from touchline.functions.scores import RELEVANCE_THRESHOLD, Blend
-from touchline.operators.frames import distinct_values
+from touchline.operators.frames import collect_small
 from touchline.operators.joins import broadcast_if_small, lookup, never_broadcast
 from touchline.operators.list_places import list_places
 from touchline.operators.tiles import TileGrid
@@ -35,6 +35,9 @@ TRANSFER_COLUMNS = (
 PAIR = ["transfer_id", "starter_id"]
 PAIR_BLOCK_ROWS = 1024
 
+# Years share a pass, and with it a commit, as long as they have no more transfers than this together.
+TRANSFERS_PER_PASS = 50_000
+
 # The length of recommendation lists where they are cut.
 EVALUATION_LIST_LENGTH = 3000
 
@@ -135,12 +138,13 @@ def run_backtest(
 ) -> DataFrame:
     """Evaluate some years, by default all, into the table `backtest_results`, and return it.
 
-    Transfers that cannot be scored are listed in `backtest_unscored`. Each year is committed on its own.
-    A run that finds the last one unfinished, with the same years and rules, keeps that run's finished
-    years; any other run replaces them.
+    Transfers that cannot be scored are listed in `backtest_unscored`. Years are evaluated and committed
+    one after another, small ones together. A run that finds the last one unfinished, with the same years
+    and rules, keeps that run's finished years; any other run replaces them.
     """
-    spark = transfers.sparkSession
-    years = distinct_values(transfers, "transfer_year") if years is None else sorted(years)
+    spark, transfers = transfers.sparkSession, transfers.select(*TRANSFER_COLUMNS)
+    sizes = dict(collect_small(transfers.groupBy("transfer_year").count(), "the list of transfer years"))
+    years = sorted(sizes if years is None else years)
     results = StoredTable(spark, f"{output_dir}/backtest_results", ["transfer_year"])
     unscored = StoredTable(spark, f"{output_dir}/backtest_unscored", ["transfer_year"])
 
@@ -148,23 +152,30 @@ def run_backtest(
     task = {"years": years, "rules": repr(rules), "finished": False}
     if runs.latest is None or runs.latest != runs.latest | task:
         runs.commit(task | {"run": uuid.uuid4().hex})
-    labels = {year: f"{runs.latest['run']}-{year}" for year in years}
-    pending = [year for year in years if not results.has(labels[year])]
+
+    def of_years(chosen: list[int]) -> DataFrame:
+        return transfers.where(F.col("transfer_year").isin(chosen))
 
     def evaluate() -> None:
-        due = transfers.where(F.col("transfer_year").isin(pending)).select(*TRANSFER_COLUMNS)
-        scored = materialise(Backtest.for_years(pending, entries, model, rules).results(due))
-        if not results.exists and not pending:
-            results.append(scored)
-        of_year = {year: scored.where(F.col("transfer_year") == year) for year in pending}
-        concurrently(
-            spark, *[partial(results.replace_partitions, of_year[year], labels[year], [year]) for year in pending]
-        )
+        for batch in _passes(years, sizes):
+            label = f"{runs.latest['run']}-{batch}"
+            if not results.has(label):
+                backtest = Backtest.for_years(batch, entries, model, rules)
+                results.replace_partitions(backtest.results(of_years(batch)), label, covering=batch)
 
     def report() -> None:
-        checked = coverage(transfers.where(F.col("transfer_year").isin(years)), entries, rules.starter_matches)
+        checked = coverage(of_years(years), entries, rules.starter_matches)
         unscored.replace_partitions(checked.where("outcome != 'scored'"), covering=years)
 
     concurrently(spark, evaluate, report)
     runs.commit(runs.latest | {"finished": True})
     return results.read()
+
+
+def _passes(years: list[int], sizes: dict[int, int]) -> list[list[int]]:
+    passes: list[list[int]] = [[]]
+    for year in years:
+        if passes[-1] and sum(sizes.get(other, 0) for other in [*passes[-1], year]) > TRANSFERS_PER_PASS:
+            passes.append([])
+        passes[-1].append(year)
+    return passes

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchline.functions.calendar import utc_day_start
 from touchline.functions.fields import birth_age, birth_year, euros, is_last_club, is_malformed_money
 from touchline.operators.joins import lookup
-from touchline.plans.transfers import with_eligibility
+from touchline.plans.transfers import KnownPlayers
 from touchline.sources.lookups import CodeLists
 
 MARKET_ROW_COLUMNS = (
@@ -130,9 +130,9 @@ def arrivals(transfer_pages: DataFrame, codes: CodeLists) -> DataFrame:
     )
 
 
-def checked_arrivals(transfer_pages: DataFrame, entries: DataFrame, codes: CodeLists) -> DataFrame:
+def checked_arrivals(transfer_pages: DataFrame, known: KnownPlayers, codes: CodeLists) -> DataFrame:
     """The arrivals with the `reason` for which they are dropped, which is null for accepted signings."""
-    checked = with_eligibility(arrivals(transfer_pages, codes), entries, codes)
+    checked = known.check(arrivals(transfer_pages, codes))
     reason = "CASE WHEN outcome != 'ok' THEN outcome WHEN NOT eligible THEN verdict END AS reason"
     return checked.selectExpr("url", "fetched_at", *SIGNING_COLUMNS, reason)
 

@@ -83,23 +83,9 @@ class FeatureSpace:
         arrays = self._scaled(None, "features array<double>, norm double", as_arrays)
         return arrays.withColumnRenamed("id", "entry_id")
 
-    def metric_ranges(self) -> DataFrame:
-        """Per group and metric: its `place` in the vector from 0, its range, and how often it is missing."""
-        return (
-            self._ranges.frame.selectExpr(*self.by, "posexplode(arrays_zip(lowest, highest, missing)) AS (place, r)")
-            .groupBy(*self.by, "place")
-            .agg(
-                F.expr("min(r.lowest) AS lowest"),
-                F.expr("max(r.highest) AS highest"),
-                F.expr("min(r.lowest) = max(r.highest) AS is_constant"),
-                F.expr("bigint(sum(r.missing)) AS missing"),
-            )
-            .withColumn("metric", F.get(constant(self._metrics, "array<string>"), "place"))
-        )
-
     def components(self) -> DataFrame:
         """Per group, the `name` and unscaled range of the vector's component at each `place`."""
-        metrics = self.metric_ranges().selectExpr(*self.by, "place", "metric AS name", "lowest", "highest")
+        metrics = _per_metric(self._ranges.frame, self.by, self._metrics).selectExpr(*self.by, "place", "metric AS name", "lowest", "highest")
         positions = self._ranges.frame.groupBy(self.by).agg(F.expr("sort_array(collect_list(struct(pos))) AS seen"))
         flags = positions.selectExpr("*", "posexplode(seen) AS (flag, position)").selectExpr(
             *self.by,
@@ -120,6 +106,28 @@ class FeatureSpace:
         return self._ranges.apply(rows, scale, schema_of(rows, kept, added))
 
 
+def metric_ranges(entries: DataFrame) -> DataFrame:
+    """Per season and metric: its range with missing values as 0, and how often it is missing."""
+    metrics = metric_names(entries)
+    rows = entries.select("season", metric_array(metrics).alias("inputs"))
+    ranges = _per_metric(summarise_groups(rows, ["season"], RANGE_MERGE, _ranges), ["season"], metrics)
+    return ranges.selectExpr("season", "metric", "lowest", "highest", "lowest = highest AS is_constant", "missing")
+
+
+def _per_metric(ranges: DataFrame, by: Sequence[str], metrics: list[str]) -> DataFrame:
+    """Arrays of ranges as one row per group and metric, with the metric's `place` from 0."""
+    return (
+        ranges.selectExpr(*by, "posexplode(arrays_zip(lowest, highest, missing)) AS (place, range)")
+        .groupBy(*by, "place")
+        .agg(
+            F.expr("min(range.lowest) AS lowest"),
+            F.expr("max(range.highest) AS highest"),
+            F.expr("bigint(sum(range.missing)) AS missing"),
+        )
+        .withColumn("metric", F.get(constant(metrics, "array<string>"), "place"))
+    )
+
+
 def _ranges(entries: pa.RecordBatch) -> dict[str, np.ndarray]:
     raw = to_matrix(entries["inputs"])
     values = finite_or_zero(raw)

@@ -8,9 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.frames import distinct_values
 from touchline.operators.joins import lookup
 from touchline.plans import crawl
+from touchline.plans.transfers import KnownPlayers
 from touchline.session import concurrently, materialise
 from touchline.sources.lookups import CodeLists
 from touchline.sources.pages import read_club_pages, read_transfer_pages
@@ -39,8 +39,12 @@ def load_signings(
     Only signings whose buyer and player are known from the season before are kept.
     """
     ledger = _PageLedger(pages.sparkSession, output_dir, "transfers", "transfer_year")
-    parsed = materialise(read_transfer_pages(ledger.new_pages(_chosen(pages, transfer_year=years))))
-    checked = materialise(crawl.checked_arrivals(parsed, entries, codes))
+    parsed, known = concurrently(
+        pages.sparkSession,
+        lambda: materialise(read_transfer_pages(ledger.new_pages(_chosen(pages, transfer_year=years)))),
+        lambda: KnownPlayers(entries, codes),
+    )
+    checked = materialise(crawl.checked_arrivals(parsed, known, codes))
     faults = crawl.transfer_page_faults(parsed)
     dropped = checked.where("reason IS NOT NULL").select(faults.columns)
     signings = checked.where("reason IS NULL").select(*crawl.SIGNING_COLUMNS)
@@ -103,8 +107,7 @@ class CurrentSquads:
         bucket = F.pmod(F.xxhash64("url"), F.lit(self._buckets))
         rows = materialise(fetched.withColumn(self._bucket, bucket)).withColumn("is_new", F.lit(True))
         if self.table.exists:
-            touched = F.col(self._bucket).isin(distinct_values(rows, self._bucket))
-            rows = rows.unionByName(self.table.read().where(touched).withColumn("is_new", F.lit(False)))
+            rows = rows.unionByName(self.table.read_touched_by(rows).withColumn("is_new", F.lit(False)))
         newest_first = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("page_id"), "is_new")
         current = rows.withColumn("age_rank", F.rank().over(newest_first)).where("age_rank = 1")
         self.table.replace_partitions(current.drop("age_rank", "is_new").hint("rebalance", self._bucket))

@@ -9,12 +9,14 @@ from touchline.functions.calendar import season_ending
 from touchline.functions.entries import STARTER_MATCHES, is_starter
 from touchline.operators.chains import follow_chains
 from touchline.operators.joins import lookup
+from touchline.session import materialise_as_table
 from touchline.sources.csv_files import read_transfer_files
 from touchline.sources.lookups import CodeLists
 from touchline.sources.stored_table import StoredTable
 
 BUYER = ["season", "squad_in"]
 SIGNED_NAME = ["season", "player_in"]
+NAMESAKE = ["season", "name", "nation_in"]
 
 
 def with_season(transfers: DataFrame) -> DataFrame:
@@ -39,36 +41,41 @@ def buyer_totals(transfers: DataFrame) -> DataFrame:
     )
 
 
-def with_eligibility(transfers: DataFrame, entries: DataFrame, codes: CodeLists) -> DataFrame:
-    """Add whether buyer and player can be identified among last season's entries, and the `verdict`.
+class KnownPlayers:
+    """How many entries of each folded name and nation every club had, by which transfers are checked.
 
-    Namesakes share the signing's folded name and nation. The player is identified if exactly one of them
-    was at the seller or, allowing for loans, exactly one was anywhere but at the buyer. Entries are
-    counted before they are joined, so a common name multiplies nothing.
+    Entries are counted before they are joined, so a common name multiplies nothing.
     """
-    person = ["season", "name", "nation_in"]
-    named = entries.select("season", codes.folded("player").alias("name"), F.expr("nation AS nation_in"), "squad")
-    per_club = named.groupBy(*person, "squad").count()
-    clubs = entries.selectExpr("season", "squad AS squad_in", "true AS known_buyer").distinct()
-
-    rows = with_season(transfers).withColumn("name", codes.folded("player_in"))
-    rows = lookup(rows, clubs, BUYER)
-    rows = lookup(rows, per_club.groupBy(person).agg(F.sum("count").alias("namesakes")), person)
-    for squad, count in {"squad_out": "at_seller", "squad_in": "at_buyer"}.items():
-        rows = lookup(rows, per_club.withColumnsRenamed({"squad": squad, "count": count}), [*person, squad])
-    verdict = """
-        CASE WHEN known_buyer IS NULL THEN 'unknown_buyer'
-             WHEN at_seller = 1 THEN 'at_seller'
-             WHEN elsewhere = 1 THEN 'elsewhere'
-             WHEN namesakes = 0 THEN 'unknown_player'
-             WHEN elsewhere = 0 THEN 'already_at_buyer'
-             ELSE 'ambiguous' END AS verdict"""
-    return (
-        rows.fillna(0, ["namesakes", "at_seller", "at_buyer"])
-        .selectExpr("*", "namesakes - at_buyer AS elsewhere")
-        .selectExpr(*transfers.columns, "namesakes", "at_seller", "elsewhere", verdict)
-        .selectExpr("*", "verdict IN ('at_seller', 'elsewhere') AS eligible")
-    )
+
+    def __init__(self, entries: DataFrame, codes: CodeLists):
+        self._codes = codes
+        named = entries.select("season", codes.folded("player").alias("name"), F.expr("nation AS nation_in"), "squad")
+        self._per_club = materialise_as_table(named.groupBy(*NAMESAKE, "squad").count())
+
+    def check(self, transfers: DataFrame) -> DataFrame:
+        """Add the `verdict`, and whether the transfer is `eligible`: its buyer and player can be identified.
+
+        A player is identified if exactly one namesake was at the seller last season or, allowing for
+        loans, exactly one was anywhere but at the buyer.
+        """
+        clubs = self._per_club.selectExpr("season", "squad AS squad_in", "true AS known_buyer").distinct()
+        rows = lookup(with_season(transfers).withColumn("name", self._codes.folded("player_in")), clubs, BUYER)
+        rows = lookup(rows, self._per_club.groupBy(NAMESAKE).agg(F.sum("count").alias("namesakes")), NAMESAKE)
+        for squad, count in {"squad_out": "at_seller", "squad_in": "at_buyer"}.items():
+            rows = lookup(rows, self._per_club.toDF(*NAMESAKE, squad, count), [*NAMESAKE, squad])
+        verdict = """
+            CASE WHEN known_buyer IS NULL THEN 'unknown_buyer'
+                 WHEN at_seller = 1 THEN 'at_seller'
+                 WHEN elsewhere = 1 THEN 'elsewhere'
+                 WHEN namesakes = 0 THEN 'unknown_player'
+                 WHEN elsewhere = 0 THEN 'already_at_buyer'
+                 ELSE 'ambiguous' END AS verdict"""
+        return (
+            rows.fillna(0, ["namesakes", "at_seller", "at_buyer"])
+            .selectExpr("*", "namesakes - at_buyer AS elsewhere")
+            .selectExpr(*transfers.columns, "namesakes", "at_seller", "elsewhere", verdict)
+            .selectExpr("*", "verdict IN ('at_seller', 'elsewhere') AS eligible")
+        )
 
 
 def coverage(transfers: DataFrame, entries: DataFrame, starter_matches: float = STARTER_MATCHES) -> DataFrame:

@@ -37,7 +37,7 @@ def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recheck recorded transfers against last season's players, and say why each can be used or not."""
     tables = Tables(spark, data_dir)
-    checked = transfers.with_eligibility(tables["transfers"], tables["player_seasons"], tables.codes)
+    checked = transfers.KnownPlayers(tables["player_seasons"], tables.codes).check(tables["transfers"])
     return checked.select("transfer_id", "namesakes", "at_seller", "elsewhere", "verdict", "eligible")
 
 

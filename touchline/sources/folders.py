@@ -13,7 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self, relative: str = "") -> list[str]:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.operators.frames import distinct_values
 from touchline.sources.folders import CommitLog
 
 
@@ -33,7 +34,6 @@ class StoredTable:
         self._spark, self.partition_by = spark, list(partition_by)
         self._format, self._options = file_format, dict(options or {})
         self._log = CommitLog(spark, self.path)
-        self._committing = threading.Lock()
 
     @property
     def exists(self) -> bool:
@@ -58,6 +58,11 @@ class StoredTable:
         reader = self._spark.read.format(note["format"]).options(**note["options"], basePath=self.path)
         return reader.schema(schema).load([f"{self.path}/{name}" for name in self.folders]).to(schema)
 
+    def read_touched_by(self, rows: DataFrame) -> DataFrame:
+        """Only the partitions, by the first partition column, for which `rows` has rows."""
+        column = self.partition_by[0]
+        return self.read().where(F.col(column).isin(distinct_values(rows, column)))
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, creating the table if it is missing."""
         self._write(rows, label, stays=lambda old, new: True)
@@ -77,15 +82,14 @@ class StoredTable:
         schema = rows.schema.toNullable()
         root = f"write=w{uuid.uuid4().hex}"
         writer = rows.write.format(self._format).options(**self._options).partitionBy(*self.partition_by)
-        writer.save(f"{self.path}/{root}")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(f"{self.path}/{root}")
         written = self._partitions_in(root) if self.partition_by else [root]
-        with self._committing:
-            kept = [name for name in self.folders if stays(name, written)]
-            if kept:
-                schema = self._matching_schema(schema)
-            labels = (self._log.latest["labels"] if self.exists else []) + ([label] if label else [])
-            layout = {"format": self._format, "options": self._options, "schema": schema.jsonValue()}
-            self._log.commit(layout | {"folders": kept + written, "labels": labels})
+        kept = [name for name in self.folders if stays(name, written)]
+        if kept:
+            schema = self._matching_schema(schema)
+        labels = (self._log.latest["labels"] if self.exists else []) + ([label] if label else [])
+        layout = {"format": self._format, "options": self._options, "schema": schema.jsonValue()}
+        self._log.commit(layout | {"folders": kept + written, "labels": labels})
 
     def _partitions_in(self, root: str) -> list[str]:
         return [f"{root}/{name}" for name in self._log.folder.names(root) if "=" in name]

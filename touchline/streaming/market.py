@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.plans import crawl
 from touchline.plans.market import MARKET_PLAYER, last_clubs
+from touchline.plans.transfers import KnownPlayers
 from touchline.session import concurrently
 from touchline.sources.lookups import CodeLists
 from touchline.sources.pages import read_club_pages, read_transfer_pages
@@ -52,9 +53,10 @@ def follow_transfer_pages(pages: DataFrame, entries: DataFrame, codes: CodeLists
     The table also notes that sighting's `page_id` and `row_no`, which decide between equally late ones.
     """
     table = StoredTable(pages.sparkSession, f"{output_dir}/signings", ["transfer_year"])
+    known = KnownPlayers(entries, codes)
 
     def handle(parsed: DataFrame, label: str) -> None:
-        accepted = crawl.checked_arrivals(parsed, entries, codes).where("reason IS NULL")
+        accepted = crawl.checked_arrivals(parsed, known, codes).where("reason IS NULL")
         seen = accepted.selectExpr("*", "fetched_at AS first_seen", "fetched_at AS last_seen")
         fresh = _latest_sightings(seen, "count(DISTINCT page_id)")
         merge_into(table, fresh, label, lambda old, new: _latest_sightings(old.unionByName(new), "sum(sightings)"))

@@ -10,10 +10,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.operators.frames import distinct_values
 from touchline.operators.joins import lookup
 from touchline.session import materialise
 from touchline.sources.stored_table import StoredTable
@@ -57,9 +55,8 @@ def merge_into(
     if table.has(label):
         return
     if table.exists:
-        changes, partition = materialise(changes), table.partition_by[0]
-        touched = table.read().where(F.col(partition).isin(distinct_values(changes, partition)))
-        changes = merge(touched, changes)
+        changes = materialise(changes)
+        changes = merge(table.read_touched_by(changes), changes)
     table.replace_partitions(changes, label)
 
 

@@ -53,7 +53,7 @@ def follow_player_totals(stat_rows: DataFrame, layout: StatLayout, codes: CodeLi
     def handle(changed: DataFrame, label: str) -> None:
         upsert(club_lines, changed, label, [*player, "squad"])
         sums = [exact_total(F.col(metric)).alias(metric) for metric in RUNNING_TOTALS]
-        affected = club_lines.read().join(changed.select(player).distinct(), player, "semi")
+        affected = club_lines.read_touched_by(changed).join(changed.select(player).distinct(), player, "semi")
         totals = affected.groupBy(player).agg(F.expr("int(count(*)) AS clubs"), *sums)
         upsert(table, with_rates(totals, RUNNING_RATES), label, player)
 
