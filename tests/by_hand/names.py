@@ -103,9 +103,8 @@ def club_one_to_one_matching(data: Data):
 
 def _lines_at_market_clubs(data: Data):
     clubs = grouped(club_name_resolution(data), "season", "comp", "squad")
-    return [
-        line | {"squad": clubs[line["season"], line["comp"], line["squad"]][0]["market_squad"]} for line in sound_lines(data)
-    ]
+    for line in sound_lines(data):
+        yield line | {"squad": clubs[line["season"], line["comp"], line["squad"]][0]["market_squad"]}
 
 
 def _resolver(data: Data):
@@ -190,7 +189,7 @@ def fuzzy_player_lookup(data: Data):
                 typed, known = request[field], [entry[field] for entry in entries if entry[field] is not None]
                 found[f"best_{field}"] = best = typed if typed in known else _best(typed, known) if known else None
                 found[f"{field}_ratio"] = ratio(typed, best) if known else None
-            at_club = [entry for entry in entries if entry["squad"] is not None and entry["squad"] == found["best_squad"]]
+            at_club = [entry for entry in entries if found["best_squad"] == entry["squad"] is not None]
             ids = [entry["entry_id"] for entry in at_club if entry["player"] == found["best_player"]]
             yield found | {"entry_id": min(ids, default=None)}
 

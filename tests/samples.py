@@ -26,7 +26,7 @@ TABLES = (*NULLABLE, "stat_columns", "rate_rules", "code_maps", "value_model")
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 
 
-def player_row(name="Ana Tor", position="Left-Back", birth="Jun 8, 1997 (27)", value="€1.25m", flag="Balbaria", note=None):
+def player_row(name="Ana", position="Left-Back", birth="Jun 8, 1997 (27)", value="€1.25m", flag="Balbaria", note=None):
     return (
         '<tr class="odd"><td><div>7</div></td><td>'
         + (f'<a class="hide-for-small" title="{note}"></a>' if note else "")
@@ -109,7 +109,8 @@ def _roughen_transfers(data: Data, dice: random.Random) -> None:
     for _ in range(60):
         signed, other = dice.choices(entries, k=2)
         deal = {"transfer_year": int(signed["season"][5:]), "player_in": signed["player"], "squad_in": other["squad"]}
-        terms = {"nation_in": signed["nation"], "pos_in": dice.choice(["DF", "MF"]), "fee": dice.choice([0, 10**6, 10**8])}
+        terms = {"nation_in": signed["nation"], "pos_in": dice.choice(["DF", "MF"])}
+        terms["fee"] = dice.choice([0, 10**6, 10**8])
         transfers.append(transfers[0] | deal | terms | {"squad_out": dice.choice([signed, signed, other])["squad"]})
     transfers += [dict(transfers[-1]) for _ in range(20)]
 
@@ -135,7 +136,8 @@ def _roughen_names(data: Data, dice: random.Random) -> None:
         cells[dice.randrange(len(cells))] = dice.choice(["3", "0.50", "-0", "", None, "NaN", "1,204", " 2", "7\n"])
         lines += [line | {"cells": cells, "loaded_at": NEW_YEAR - timedelta(hours=dice.choice([0, 1]))}, dict(line)]
     lines += [dict(lines[0]) for _ in range(40)]
-    for change in ({"squad": "Zovmuquay"}, {"squad": ""}, {"comp": "xx No Market"}, {"comp": "Comp"}, {"kind": "Other"}):
+    changes = [{"squad": "Zovmuquay"}, {"squad": ""}, {"comp": "xx No Market"}, {"comp": "Comp"}, {"kind": "Other"}]
+    for change in changes:
         lines += [line | change for line in lines[:3]]
     lines += [lines[1] | {"cells": []}, lines[1] | {"age": "25-114"}, lines[1] | {"nation": " a  b c"}]
 
@@ -148,9 +150,10 @@ def _roughen_pages(data: Data, dice: random.Random) -> None:
         player_row(birth="- (-)", value="-", note="Joined as a winter arrival from X"),
         *(player_row(**fault) for fault in ({"birth": ""}, {"value": None}, {"value": "€1,50m"}, {"flag": None})),
     ]
-    htmls = [club_page(*rows), club_page(rows[0]), club_page(rows[3]), club_page(), club_page(rows[-1]), "<p>404</p>", None]
-    for hours, html in zip((-1, 0, 0, 1, 2, 3, 4), htmls):
-        data["club_pages"].append(data["club_pages"][0] | {"html": html, "fetched_at": NEW_YEAR + timedelta(hours=hours)})
+    htmls = [club_page(*rows), club_page(rows[0]), club_page(rows[3]), club_page(), club_page(rows[-1])]
+    for hours, html in zip((-1, 0, 0, 1, 2, 3, 4), [*htmls, "<p>404</p>", None]):
+        fetch = {"html": html, "fetched_at": NEW_YEAR + timedelta(hours=hours)}
+        data["club_pages"].append(data["club_pages"][0] | fetch)
     arrivals = [
         arrival_row("Zoe Solberg", "Old FC", short=" ", fee="free transfer"),
         arrival_row("Zoe Solberg", "Old FC"),

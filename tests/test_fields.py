@@ -45,7 +45,8 @@ def test_birth_texts(check):
 
 
 def test_valuation_jumps_where_a_player_is_worth_the_price(check):
-    check(lambda price: valuation(F.lit(75.0), price), {75: 1.0, 100: -0.25, 10: 1.0, 0: 1.0, -1: -1.0, None: None}, "long")
+    by_price = {75: 1.0, 100: -0.25, 10: 1.0, 0: 1.0, -1: -1.0, None: None}
+    check(lambda price: valuation(F.lit(75.0), price), by_price, "long")
 
 
 def test_folding_keeps_case_and_spaces(check):

@@ -87,6 +87,7 @@ def test_a_misspelt_country_gets_its_code_and_an_unknown_one_keeps_its_name(spar
     assert (found["Balbarria"]["nation"], found["Balbarria"]["matched_text"]) == ("BAL", "Balbaria")
     assert (found["Nowhere"]["nation"], found["Nowhere"]["accepted"]) == ("Nowhere", False)
     known, fold = rough.code_list("nation_code") | rough.code_list("nation_name"), rough.folder_of_names()
+    spellings = [fold(other).lower() for other in [*known, *known.values()]]
     for text, row in found.items():
         assert text not in known
-        assert row["ratio"] == max(ratio(fold(text).lower(), fold(other).lower()) for other in [*known, *known.values()])
+        assert row["ratio"] == max(ratio(fold(text).lower(), other) for other in spellings)

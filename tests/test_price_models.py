@@ -31,7 +31,8 @@ def test_a_refitted_model_can_be_loaded_again(spark, rough, tmp_path):
     moved = prices.value_model_refit(spark, rough.folder, tmp_path)
     model = load_price_model(spark, f"{tmp_path}/refitted_model")
     scored = with_valuation(Tables(spark, rough.folder)["player_seasons"].where("market_value > 0"), model)
-    assert_same_rows(scored.selectExpr("entry_id", "predicted_value AS new_value"), moved.select("entry_id", "new_value"))
+    again = scored.selectExpr("entry_id", "predicted_value AS new_value")
+    assert_same_rows(again, moved.select("entry_id", "new_value"))
 
 
 def test_the_family_search_stores_its_best_trial(spark, given, tmp_path):

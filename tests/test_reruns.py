@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tests.by_hand import crawl as crawl_by_hand
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 from tests.stopping import stopped_at
-from touchline.plans import backtest
+from touchline.plans import backtest_runs
 from touchline.plans.page_loading import CurrentSquads
-from touchline.plans.season_build import publish_seasons
+from touchline.plans.player_table import open_player_table, publish_seasons
 from touchline.plans.stat_loading import SeasonStore
 from touchline.queries import backtests, crawl, market
 from touchline.queries.sql import statement
@@ -74,16 +74,18 @@ def test_publishing_is_checked_whole_and_repeatable(spark, tmp_path):
     archive = spark.createDataFrame([("old", 1.0), ("new", 2.0)], "season string, gls double")
     built = spark.createDataFrame([(3.0, "new")], "gls double, season string")
     with pytest.raises(ValueError, match="gls"):
-        publish_seasons(built.drop("gls"), archive, tmp_path)
+        publish_seasons(built.drop("gls"), open_player_table(archive, tmp_path))
     for _ in range(2):
-        assert sorted(publish_seasons(built, archive, tmp_path).collect()) == [("new", 3, "built"), ("old", 1, "archive")]
+        players = publish_seasons(built, open_player_table(archive, tmp_path))
+        assert sorted(players.collect()) == [("new", 3, "built"), ("old", 1, "archive")]
 
 
 def test_a_stopped_backtest_keeps_its_finished_years_and_a_rerun_replaces_them(spark, rough, tmp_path, monkeypatch):
     def folders() -> set[str]:
         return set(StoredTable(spark, tmp_path / "backtest_results").folders)
 
-    monkeypatch.setattr(backtest, "TRANSFERS_PER_PASS", sum(row["transfer_year"] < 2019 for row in rough["transfers"]))
+    early_transfers = sum(row["transfer_year"] < 2019 for row in rough["transfers"])
+    monkeypatch.setattr(backtest_runs, "TRANSFERS_PER_PASS", early_transfers)
     expected = sql_rows(statement("transfer_backtest_job"), rough.folder)
     with stopped_at("backtest_results", holding="transfer_year=2019"):
         backtests.transfer_backtest_job(spark, rough.folder, tmp_path)

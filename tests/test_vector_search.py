@@ -20,8 +20,9 @@ from touchline.queries.sql import statement
 from touchline.sources.stored_table import StoredTable
 from touchline.sources.tables import Tables
 
-TILED = Sizes(query_block=70, candidate_block=50)
-INDEXED = Sizes(query_block=70, candidate_block=50, cell_rows=20, index_from=40, index_levels=1)
+BROADCAST = Sizes(candidate_block=50)
+TILED = Sizes(query_block=70, candidate_block=50, broadcast_queries=0)
+INDEXED = Sizes(query_block=70, candidate_block=50, broadcast_queries=0, cell_rows=20, index_from=40, index_levels=1)
 NESTED = Sizes(cell_rows=100, index_from=40, index_levels=2)
 
 
@@ -40,7 +41,7 @@ def vectors(spark, points):
     return spark.createDataFrame(pa.table({"id": np.arange(400), "scope": ["g"] * 400, "vector": to_vectors(points)}))
 
 
-@pytest.mark.parametrize("sizes", [TILED, INDEXED, NESTED], ids=["tiled", "indexed", "nested"])
+@pytest.mark.parametrize("sizes", [BROADCAST, TILED, INDEXED, NESTED], ids=["broadcast", "tiled", "indexed", "nested"])
 def test_top_k_is_exact(vectors, points, sizes):
     found = TopK(vectors, ["scope"], 5, sizes=sizes).search(vectors.withColumnRenamed("id", "query_id"))
     cosines = points @ points.T
@@ -100,4 +101,5 @@ def test_clusters_from_a_poor_sample_still_settle_and_beat_their_start(vectors,
     assert np.allclose(means["mean"].to_pylist(), true_means)
     assert np.allclose(members["distance"], distances[np.arange(len(points)), labels])
     assert (distances.argmin(axis=1) == labels).mean() >= 0.99
-    assert (members["distance"].to_numpy() ** 2).sum() <= sum(points[start::2].var(axis=0).sum() * 200 for start in (0, 1))
+    at_start = sum(points[start::2].var(axis=0).sum() * 200 for start in (0, 1))
+    assert (members["distance"].to_numpy() ** 2).sum() <= at_start

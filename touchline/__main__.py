@@ -40,6 +40,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _reading(hint: type) -> dict:
     """How argparse should read a value of a type such as `float`, `str | None` or `list[int] | None`."""
+    if hint is bool:
+        return {"action": argparse.BooleanOptionalAction}
     if typing.get_origin(hint) is list:
         return {"type": typing.get_args(hint)[0], "nargs": "+"}
     return _reading(typing.get_args(hint)[0]) if typing.get_args(hint) else {"type": hint}

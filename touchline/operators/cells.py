@@ -44,7 +44,13 @@ class Cells:
     may drop vectors that no search will need before the members are stored.
     """
 
-    def __init__(self, vectors: DataFrame, on: Sequence[str], cell_rows: int, thin_out: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(
+        self,
+        vectors: DataFrame,
+        on: Sequence[str],
+        cell_rows: int,
+        thin_out: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self._cell = f"_cell_{len(on)}"
         self.on = [*on, self._cell]
         self._centres = Summaries(_train_centres(vectors, on, self._cell, cell_rows), on, BROADCAST_CELLS)

@@ -39,7 +39,9 @@ class TileGrid:
     """How many blocks each group needs on either side, measured by one count over the keys.
 
     Rows are dealt to blocks by a hash of their columns other than vectors, so the rows of a side must
-    differ in those. Null keys are equal to each other.
+    differ in those. Null keys are equal to each other. The count also tells a caller how many rows are on
+    the left (`left_count`), the largest size that both sides of one group reach (`depth`), and whether
+    any left row meets more than one tile (`splits_right`).
     """
 
     def __init__(self, left: DataFrame, right: DataFrame, on: Sequence[str], left_rows: int, right_rows: int):
@@ -50,13 +52,15 @@ class TileGrid:
         if len(known) > BROADCAST_GROUPS:
             self._oversized = materialise_as_table(sizes)
             peaks = [F.max(name).alias(name) for name in ("_left_blocks", "_right_blocks", "depth")]
-            known = self._oversized.agg(*peaks, F.sum("load").alias("load")).collect()
+            sums = [F.sum(name).alias(name) for name in ("left_count", "load")]
+            known = self._oversized.agg(*peaks, *sums).collect()
         elif any(row["_group"] is not None for row in known):
             table = pa.Table.from_pylist([row.asDict() for row in known])
             self._oversized = F.broadcast(left.sparkSession.createDataFrame(table).coalesce(1))
         else:
             self._oversized = None
         self.splits_right = any(row["_right_blocks"] > 1 for row in known)
+        self.left_count = sum(row["left_count"] for row in known)
         self.depth = max((row["depth"] for row in known), default=0)
         self._tasks = self._task_count(sum(row["load"] for row in known))
 
@@ -107,7 +111,7 @@ class TileGrid:
     def _measure(self, left_rows: int, right_rows: int) -> DataFrame:
         """One row per oversized group, and one with a null `_group` for all the others together.
 
-        `depth` is the size of a group's smaller side, and `load` the number of blocks it ships.
+        `load` is the number of blocks that are shipped.
         """
         return (
             self._left.selectExpr(self._group, "1 AS l", "0 AS r")
@@ -122,6 +126,7 @@ class TileGrid:
             .withColumn("_group", F.expr("if(_left_blocks * _right_blocks > 1, _group, NULL)"))
             .groupBy("_group", "_left_blocks", "_right_blocks")
             .agg(
+                F.expr("sum(l) AS left_count"),
                 F.expr("max(least(l, r)) AS depth"),
                 F.expr(f"sum(l / {left_rows} * _right_blocks + r / {right_rows} * _left_blocks) AS load"),
             )

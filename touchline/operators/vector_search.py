@@ -26,6 +26,7 @@ from touchline.operators.batches import Columns, columns_of, schema_of, to_matri
 from touchline.operators.cells import Cells
 from touchline.operators.joins import broadcast_if_small
 from touchline.operators.ranking import top_per_group
+from touchline.operators.summaries import Summaries
 from touchline.operators.tiles import Kernel, TileGrid
 from touchline.session import materialise
 
@@ -40,6 +41,7 @@ class Sizes:
 
     query_block: int = 4096
     candidate_block: int = 8192
+    broadcast_queries: int = 512
     cell_rows: int = 2048
     index_from: int = 20_000
     index_levels: int = 3
@@ -157,15 +159,23 @@ class TopK:
     def _contenders(self, queries: DataFrame, kept: list[str]) -> tuple[DataFrame, bool]:
         """Each tile's best candidates that reach their query's `bar`, and whether a query had one tile only.
 
-        In an index, the query's own cell is searched first. The k-th score there becomes the bar,
-        which rules out most other cells.
+        A few queries against large groups are broadcast, so that the candidates need not move at all.
         """
         sizes, preference = self._sizes, self._preference
         grid = TileGrid(queries, self._candidates, self._on, sizes.query_block, sizes.candidate_block)
+        found = schema_of(self._candidates, self._listed, "similarity double, score double, place int")
+        schema = StructType([queries.schema[name] for name in kept] + found.fields)
+        kernel = _best_in_tile(preference, kept, self._listed)
+        if grid.splits_right and grid.left_count <= sizes.broadcast_queries:
+            few = Summaries(queries, self._on, sizes.broadcast_queries)
+            return few.apply(self._candidates, lambda candidates, asked: kernel(asked, candidates), schema), False
         if grid.depth < sizes.index_from or self._level >= sizes.index_levels:
-            found = schema_of(self._candidates, self._listed, "similarity double, score double, place int")
-            schema = StructType([queries.schema[name] for name in kept] + found.fields)
-            return grid.map(_best_in_tile(preference, kept, self._listed), schema), not grid.splits_right
+            return grid.map(kernel, schema), not grid.splits_right
+        return self._through_index(queries, kept), False
+
+    def _through_index(self, queries: DataFrame, kept: list[str]) -> DataFrame:
+        """A query's own cell is searched first. The k-th score there is the bar that rules out most others."""
+        preference = self._preference
         at_home = materialise(self._within_cells._contenders(self._cells.home(queries), kept)[0])
         last = at_home.where("place = k").groupBy("query_id").agg(F.max("score").alias("last"))
         raised = (
@@ -174,7 +184,7 @@ class TopK:
             .withColumn("floor", (F.col("bar") - preference.bonus_limit) / preference.weight)
         )
         visits = self._cells.within_reach(raised.drop("last"), self._effort, skip_home=True).drop("floor")
-        return at_home.unionByName(self._within_cells._contenders(visits, kept)[0]), False
+        return at_home.unionByName(self._within_cells._contenders(visits, kept)[0])
 
     @cached_property
     def _cells(self) -> Cells:

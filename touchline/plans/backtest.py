@@ -6,7 +6,6 @@ starter's replacement? It should have been if the two play the same role.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -16,28 +15,18 @@ from pyspark.sql import functions as F
 
 from touchline.functions.entries import STARTER_MATCHES, is_starter, role
 from touchline.functions.scores import RELEVANCE_THRESHOLD, Blend
-from touchline.operators.frames import collect_small
 from touchline.operators.joins import broadcast_if_small, lookup, never_broadcast
 from touchline.operators.list_places import list_places
 from touchline.operators.tiles import TileGrid
 from touchline.plans import signing_search
 from touchline.plans.features import FeatureSpace
-from touchline.plans.transfers import BUYER, coverage, with_season
+from touchline.plans.transfers import BUYER, with_season
 from touchline.plans.valuation import PriceModel, with_valuation
 from touchline.session import concurrently, materialise
-from touchline.sources.folders import CommitLog
-from touchline.sources.stored_table import StoredTable
 
-TRANSFER_COLUMNS = (
-    *("transfer_id", "transfer_year", "squad_in", "player_in", "nation_in"),
-    *("pos_in", "market_value", "squad_out", "fee"),
-)
 PAIR = ["transfer_id", "starter_id"]
 PAIR_BLOCK_ROWS = 1024
 
-# Years share a pass, and with it a commit, as long as they have no more transfers than this together.
-TRANSFERS_PER_PASS = 50_000
-
 # The length of recommendation lists where they are cut.
 EVALUATION_LIST_LENGTH = 3000
 
@@ -113,12 +102,17 @@ class Backtest:
         seated = materialise(space.unit_vectors(space.rows.join(seats, "entry_id")))
         contenders = signing_search.contenders(seated, rules.blend, for_cut_lists=rules.list_length is not None)
         if rules.list_length is not None:
-            contenders, vectors = concurrently(spark, partial(materialise, contenders), lambda: self._vectors)
-            listed = list_places(contenders, vectors, ["season"], rules.list_length)
-            places = listed.selectExpr("query_id", "id", "int(place) AS signing_place")
-            contenders = signing_search.best_of(lookup(contenders, never_broadcast(places), ["query_id", "id"], "inner"))
+            contenders = signing_search.best_of(self._on_their_lists(contenders))
         return contenders.drop("merit").withColumnsRenamed({"query_id": "starter_id", "id": "signing_id"})
 
+    def _on_their_lists(self, contenders: DataFrame) -> DataFrame:
+        """The contenders that make the cut of their starter's list, with their `signing_place` there."""
+        spark = contenders.sparkSession
+        contenders, vectors = concurrently(spark, partial(materialise, contenders), lambda: self._vectors)
+        listed = list_places(contenders, vectors, ["season"], self._rules.list_length)
+        places = listed.selectExpr("query_id", "id", "int(place) AS signing_place")
+        return lookup(contenders, never_broadcast(places), ["query_id", "id"], "inner")
+
     @cached_property
     def _space(self) -> FeatureSpace:
         return FeatureSpace(self._rated, ["squad", "valuation"])
@@ -126,56 +120,3 @@ class Backtest:
     @cached_property
     def _vectors(self) -> DataFrame:
         return materialise(self._space.unit_vectors().drop("squad", "valuation"))
-
-
-def run_backtest(
-    transfers: DataFrame,
-    entries: DataFrame,
-    model: PriceModel,
-    output_dir: str,
-    years: Sequence[int] | None = None,
-    rules: Rules = Rules(),
-) -> DataFrame:
-    """Evaluate some years, by default all, into the table `backtest_results`, and return it.
-
-    Transfers that cannot be scored are listed in `backtest_unscored`. Years are evaluated and committed
-    one after another, small ones together. A run that finds the last one unfinished, with the same years
-    and rules, keeps that run's finished years; any other run replaces them.
-    """
-    spark, transfers = transfers.sparkSession, transfers.select(*TRANSFER_COLUMNS)
-    sizes = dict(collect_small(transfers.groupBy("transfer_year").count(), "the list of transfer years"))
-    years = sorted(sizes if years is None else years)
-    results = StoredTable(spark, f"{output_dir}/backtest_results", ["transfer_year"])
-    unscored = StoredTable(spark, f"{output_dir}/backtest_unscored", ["transfer_year"])
-
-    runs = CommitLog(spark, f"{output_dir}/backtest_runs")
-    task = {"years": years, "rules": repr(rules), "finished": False}
-    if runs.latest is None or runs.latest != runs.latest | task:
-        runs.commit(task | {"run": uuid.uuid4().hex})
-
-    def of_years(chosen: list[int]) -> DataFrame:
-        return transfers.where(F.col("transfer_year").isin(chosen))
-
-    def evaluate() -> None:
-        for batch in _passes(years, sizes):
-            label = f"{runs.latest['run']}-{batch}"
-            if not results.has(label):
-                backtest = Backtest.for_years(batch, entries, model, rules)
-                results.replace_partitions(backtest.results(of_years(batch)), label, covering=batch)
-
-    def report() -> None:
-        checked = coverage(of_years(years), entries, rules.starter_matches)
-        unscored.replace_partitions(checked.where("outcome != 'scored'"), covering=years)
-
-    concurrently(spark, evaluate, report)
-    runs.commit(runs.latest | {"finished": True})
-    return results.read()
-
-
-def _passes(years: list[int], sizes: dict[int, int]) -> list[list[int]]:
-    passes: list[list[int]] = [[]]
-    for year in years:
-        if passes[-1] and sum(sizes.get(other, 0) for other in [*passes[-1], year]) > TRANSFERS_PER_PASS:
-            passes.append([])
-        passes[-1].append(year)
-    return passes

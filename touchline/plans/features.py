@@ -85,7 +85,7 @@ class FeatureSpace:
 
     def components(self) -> DataFrame:
         """Per group, the `name` and unscaled range of the vector's component at each `place`."""
-        metrics = _per_metric(self._ranges.frame, self.by, self._metrics).selectExpr(*self.by, "place", "metric AS name", "lowest", "highest")
+        metrics = _per_metric(self._ranges.frame, self.by, self._metrics).drop("missing")
         positions = self._ranges.frame.groupBy(self.by).agg(F.expr("sort_array(collect_list(struct(pos))) AS seen"))
         flags = positions.selectExpr("*", "posexplode(seen) AS (flag, position)").selectExpr(
             *self.by,
@@ -94,7 +94,7 @@ class FeatureSpace:
             "if(size(seen) = 1, 1D, 0D) AS lowest",
             "1D AS highest",
         )
-        return metrics.unionByName(flags)
+        return metrics.withColumnRenamed("metric", "name").unionByName(flags)
 
     def _scaled(self, rows: DataFrame | None, added: str, finish: Callable[[np.ndarray], Columns]) -> DataFrame:
         rows = (self.rows if rows is None else rows).withColumnRenamed("entry_id", "id")
@@ -147,10 +147,10 @@ def _scale(entries: pa.RecordBatch, ranges: pa.RecordBatch) -> np.ndarray:
 
 
 def store_features(entries: DataFrame, output_dir: str) -> DataFrame:
-    """Write the tables `features` and `feature_components` by season, and return the first."""
+    """Write the tables `features` and `feature_layout` by season, and return the first."""
     spark, space = entries.sparkSession, FeatureSpace(entries)
     features = StoredTable(spark, f"{output_dir}/features", ["season"])
-    components = StoredTable(spark, f"{output_dir}/feature_components", ["season"])
+    components = StoredTable(spark, f"{output_dir}/feature_layout", ["season"])
     concurrently(
         spark,
         lambda: features.replace_partitions(space.features()),

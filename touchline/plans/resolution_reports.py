@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.spelling import block_ratio_of
@@ -11,9 +11,9 @@ from touchline.plans.resolution import SIMILAR_NAME_RATIO, TIERS
 
 def tier_report(players: DataFrame) -> DataFrame:
     """Per season and tier, empty ones included: how many names it settled and how far it changed them."""
-    figures = (
+    found = (
         players.withColumn("ratio", block_ratio_of("player", "market_player"))
-        .groupBy("season", "tier")
+        .groupBy("season", F.col("tier").alias("found_by"))
         .agg(
             F.count("*").alias("names"),
             F.expr("count_if(player != market_player) AS renamed"),
@@ -22,14 +22,15 @@ def tier_report(players: DataFrame) -> DataFrame:
         )
     )
     return (
-        figures.groupBy("season")
-        .agg(F.expr("map_from_entries(collect_list((tier, (names, renamed, doubtful, mean_ratio)))) AS by_tier"))
-        .select("*", F.explode(F.lit(list(TIERS))).alias("tier"))
-        .selectExpr("season", "tier", "by_tier[tier] AS found")
-        .select("season", "tier", "found.*")
-        .fillna(0, ["names", "renamed", "doubtful"])
-        .withColumn("share", F.col("names") / F.sum("names").over(Window.partitionBy("season")))
-        .select("season", "tier", "names", "share", "renamed", "doubtful", "mean_ratio")
+        found.withColumn("tier", F.explode(F.lit(list(TIERS))))
+        .groupBy("season", "tier")
+        .agg(
+            F.expr("sum(if(found_by = tier, names, 0)) AS names"),
+            F.expr("sum(if(found_by = tier, names, 0)) / sum(names) AS share"),
+            F.expr("sum(if(found_by = tier, renamed, 0)) AS renamed"),
+            F.expr("sum(if(found_by = tier, doubtful, 0)) AS doubtful"),
+            F.expr("max(if(found_by = tier, mean_ratio, NULL)) AS mean_ratio"),
+        )
     )
 
 

@@ -54,7 +54,8 @@ class WeightedTerms:
 
     def categories(self, prefix: str) -> dict[str, float]:
         """The weights of the roles or leagues, in the order of their names."""
-        return {term.removeprefix(prefix): self.weights[term] for term in sorted(self.weights) if term.startswith(prefix)}
+        terms = sorted(term for term in self.weights if term.startswith(prefix))
+        return {term.removeprefix(prefix): self.weights[term] for term in terms}
 
     def with_log_value(self, entries: DataFrame) -> DataFrame:
         require_inputs(entries, self.columns)

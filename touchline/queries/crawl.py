@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.plans import crawl
 from touchline.plans.page_loading import CurrentSquads, load_market_rows, load_signings
 from touchline.queries import output_folder
 from touchline.session import materialise
+from touchline.sources.deliveries import in_halves
 from touchline.sources.pages import read_club_pages, read_league_pages, read_transfer_pages
 from touchline.sources.stored_table import StoredTable
 from touchline.sources.tables import Tables
 
 
 def league_club_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the club links on the league pages; those without a stored page go to `links_to_fetch`."""
+    """List the club links on the league pages; each season's and league's missing ones go to `links_to_fetch`."""
     tables = Tables(spark, data_dir)
     links = materialise(crawl.club_links(read_league_pages(tables["league_pages"]), tables["club_pages"]))
     to_fetch = StoredTable(spark, f"{output_folder(spark, output_dir)}/links_to_fetch", ["season"])
@@ -57,9 +57,7 @@ def transfer_page_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_refetch_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the club pages, the older half first, into `current_squads`: each club's latest squad list."""
     tables = Tables(spark, data_dir)
-    pages, fetched = tables["club_pages"], F.unix_seconds("fetched_at")
     squads = CurrentSquads(spark, f"{output_folder(spark, output_dir)}/current_squads", tables.codes)
-    is_older = fetched <= pages.agg(F.percentile_approx(fetched, 0.5)).first()[0]
-    for batch in (pages.where(is_older), pages.where(~is_older)):
+    for batch in in_halves(tables["club_pages"], "fetched_at"):
         squads.merge(batch)
     return squads.read()

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.functions.calendar import utc_year
-from touchline.operators.frames import distinct_values
 from touchline.plans import market, transfers
 from touchline.plans.valuation import WeightedTerms, with_valuation
 from touchline.queries import output_folder
 from touchline.sources.csv_files import MarketFiles
+from touchline.sources.deliveries import by_year
 from touchline.sources.tables import Tables
 
 
@@ -20,10 +19,9 @@ def market_last_club(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_files_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the squad lists to per-season CSV, one delivery per year scraped, and total what is there."""
-    rows, year = Tables(spark, data_dir)["market_rows"], utc_year("scraped_at")
     files = MarketFiles(spark, f"{output_folder(spark, output_dir)}/market_files")
-    for delivery in distinct_values(rows, year) or [0]:
-        files.append(rows.where(year == delivery), f"scraped-{delivery}")
+    for year, delivery in by_year(Tables(spark, data_dir)["market_rows"], "scraped_at"):
+        files.append(delivery, f"scraped-{year}")
     return market.squad_totals(files.read())
 
 

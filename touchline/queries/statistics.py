@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.functions.calendar import utc_year
-from touchline.operators.frames import distinct_values
-from touchline.plans import season_build, stat_quality, totals
+from touchline.plans import player_table, stat_quality, totals, wide_stats
 from touchline.plans.market import last_clubs
 from touchline.plans.resolution import MarketNames
 from touchline.plans.stat_lines import rejected_lines, sound_lines
 from touchline.plans.stat_loading import SeasonStore, clean_stats
 from touchline.queries import output_folder
+from touchline.session import concurrently
+from touchline.sources.deliveries import by_year
 from touchline.sources.stored_table import StoredTable
 from touchline.sources.tables import Tables
 
@@ -68,10 +68,9 @@ def goalkeeper_season_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the lines as one delivery per year of loading, rebuilding only the seasons that each touches."""
     tables = Tables(spark, data_dir)
-    stat_rows, year = tables["stat_rows"], utc_year("loaded_at")
     store = SeasonStore(spark, f"{output_folder(spark, output_dir)}/seasons", tables.layout)
-    for delivery in distinct_values(stat_rows, year) or [0]:
-        store.apply(stat_rows.where(year == delivery), delivery)
+    for year, delivery in by_year(tables["stat_rows"], "loaded_at"):
+        store.apply(delivery, year)
     return store.summary()
 
 
@@ -81,34 +80,46 @@ def clean_stats_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     return clean_stats(tables["stat_rows"], tables.layout, _names(tables), output_folder(spark, output_dir))
 
 
-def wide_stats_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def wide_stats_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, natural_join: bool = True
+) -> DataFrame:
     """Join the cleaned kinds into `wide_stats`, with all metrics of a player at a club side by side."""
     tables = Tables(spark, data_dir)
-    return _stored(season_build.wide_table(_cleaned(tables), tables.layout), output_dir, "wide_stats")
+    return _stored(wide_stats.wide_table(_cleaned(tables), tables.layout, natural_join), output_dir, "wide_stats")
 
 
-def season_rollup_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def season_rollup_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, natural_join: bool = True
+) -> DataFrame:
     """Roll the joined statistics up into `season_totals`, with one row per player and season."""
-    return _stored(_season_totals(Tables(spark, data_dir)), output_dir, "season_totals")
+    return _stored(_season_totals(Tables(spark, data_dir), natural_join), output_dir, "season_totals")
 
 
-def player_season_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def player_season_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, natural_join: bool = True
+) -> DataFrame:
     """Build `built_seasons`, the recommender's player table, from raw statistics and squad lists."""
-    return _stored(_built_seasons(Tables(spark, data_dir)), output_dir, "built_seasons")
+    return _stored(_built_seasons(Tables(spark, data_dir), natural_join), output_dir, "built_seasons")
 
 
-def player_season_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def player_season_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, natural_join: bool = True
+) -> DataFrame:
     """Merge newly built seasons into the table `players` beside the closed ones, and summarise it."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
-    players = season_build.publish_seasons(_built_seasons(tables), tables["player_seasons"], output)
-    return season_build.league_summary(players)
+    built, players = concurrently(
+        spark,
+        lambda: _built_seasons(tables, natural_join),
+        lambda: player_table.open_player_table(tables["player_seasons"], output),
+    )
+    return player_table.league_summary(player_table.publish_seasons(built, players))
 
 
 def market_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per season how well the rolled-up players and the market's players meet."""
     tables = Tables(spark, data_dir)
     identities = _names(tables).identities_of(_sound(tables))
-    return season_build.match_audit(identities, last_clubs(tables["market_rows"]))
+    return player_table.match_audit(identities, last_clubs(tables["market_rows"]))
 
 
 def _sound(tables: Tables) -> DataFrame:
@@ -123,12 +134,12 @@ def _cleaned(tables: Tables) -> DataFrame:
     return _names(tables).clean(_sound(tables), spread_by=["stat_id"])
 
 
-def _season_totals(tables: Tables) -> DataFrame:
-    return season_build.season_totals(_cleaned(tables), tables.layout, tables.rate_rules)
+def _season_totals(tables: Tables, natural_join: bool) -> DataFrame:
+    return wide_stats.season_totals(_cleaned(tables), tables.layout, tables.rate_rules, natural_join)
 
 
-def _built_seasons(tables: Tables) -> DataFrame:
-    return season_build.with_market_values(_season_totals(tables), last_clubs(tables["market_rows"]))
+def _built_seasons(tables: Tables, natural_join: bool) -> DataFrame:
+    return player_table.with_market_values(_season_totals(tables, natural_join), last_clubs(tables["market_rows"]))
 
 
 def _stored(seasons: DataFrame, output_dir: str | None, name: str) -> DataFrame:

@@ -42,10 +42,6 @@ class StatLayout:
     def widest(self) -> int:
         return max(map(len, self.metrics_of.values()))
 
-    def first_place_of(self, metric: str) -> int:
-        """Where a metric stands in the cells of the first kind that has it."""
-        return next(self.metrics_of[kind].index(metric) for kind in self.kinds if metric in self.metrics_of[kind])
-
     def width(self) -> Column:
         """How many cells a line of its `kind` should have; null for an unknown kind."""
         return looked_up({kind: len(metrics) for kind, metrics in self.metrics_of.items()}, "kind", "int")

@@ -1,57 +1,84 @@
-"""Stored HTML as an element tree that paths such as `td/img[@class='x']` can be asked of."""
+"""Stored HTML as an element tree that paths such as `td/img[@class='x']` can be asked of.
+
+A site's pages repeat the same few tags over and over. So a page is only cut into tags and texts, and
+the standard library's parser, which is what takes the time, reads each distinct tag once.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from html import unescape
 from html.parser import HTMLParser
 from xml.etree.ElementTree import Element, TreeBuilder
 
-# The HTML elements that have no end tag, and those whose content is not page text.
+# The HTML elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-CODE_TAGS = frozenset({"script", "style"})
+
+MARKUP = re.compile(
+    r"""( <!-- .*? (?:-->|\Z)
+        | <script\b .*? (?:</script\s*>|\Z)
+        | <style\b .*? (?:</style\s*>|\Z)
+        | <[a-z/!?] (?: [^>=]++ | =\s*"[^"]*" | =\s*'[^']*' | = )*+ >? )""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+HIDDEN = re.compile(r"<(?:[!?]|script\b|style\b)", re.IGNORECASE)
+REMEMBERED_TAGS = 20_000
+REMEMBERED_TAG_LENGTH = 300
 
 
-class _TreeReader(HTMLParser):
+class TreeReader(HTMLParser):
+    """Reads one page after another. Comments, scripts and styles become elements without content."""
+
     def __init__(self) -> None:
         super().__init__()
-        self._tree = TreeBuilder()
-        self._open = [""]
-        self._tree.start("", {})
+        self._known: dict[str, tuple[str | None, dict, str | None]] = {}
+
+    def read(self, html: str | None) -> Element:
+        """The page's tree, with entities decoded. A page that cannot be decoded gives an empty one."""
+        try:
+            return self._build(html or "")
+        except (AssertionError, ValueError):
+            return Element("page")
+
+    def _build(self, html: str) -> Element:
+        """Stray end tags are ignored, and an end tag closes all that is open inside its element."""
+        tree, open_tags = TreeBuilder(), []
+        root = tree.start("page", {})
+        pieces = MARKUP.split(html)
+        for text, markup in zip(pieces[::2], [*pieces[1::2], "<!---->"]):
+            if text:
+                tree.data(unescape(text))
+            opened, attributes, closed = self._known.get(markup) or self._interpret(markup)
+            if opened:
+                tree.start(opened, attributes)
+                open_tags.append(opened)
+            if closed and closed in open_tags:
+                while open_tags[-1] != closed:
+                    tree.end(open_tags.pop())
+                tree.end(open_tags.pop())
+        return root
+
+    def _interpret(self, markup: str) -> tuple[str | None, dict, str | None]:
+        """The element that a piece of markup opens, its attributes, and the element that it closes."""
+        self._meaning = ("hidden", {}, "hidden")
+        if not HIDDEN.match(markup):
+            self.reset()
+            self.feed(markup)
+        if len(self._known) >= REMEMBERED_TAGS:
+            self._known.clear()
+        if len(markup) <= REMEMBERED_TAG_LENGTH:
+            self._known[markup] = self._meaning
+        return self._meaning
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        self._tree.start(tag, dict(attrs))
-        if tag in VOID_TAGS:
-            self._tree.end(tag)
-        else:
-            self._open.append(tag)
+        self._meaning = (tag, dict(attrs), tag if tag in VOID_TAGS else None)
+
+    def handle_startendtag(self, tag: str, attrs: list) -> None:
+        self._meaning = (tag, dict(attrs), tag)
 
     def handle_endtag(self, tag: str) -> None:
-        closed = None
-        while closed != tag and tag in self._open:
-            closed = self._open.pop()
-            self._tree.end(closed)
-
-    def handle_data(self, data: str) -> None:
-        if self._open[-1] not in CODE_TAGS:
-            self._tree.data(data)
-
-    def handle_comment(self, data: str) -> None:
-        """A comment has no text, but it does part the texts on either side of it."""
-        self.handle_startendtag("comment", [])
-
-    def read(self, html: str) -> Element:
-        self.feed(html)
-        self.close()
-        self.handle_endtag("")
-        return self._tree.close()
-
-
-def parse(html: str | None) -> Element:
-    """The page's tree, with entities decoded. A page that cannot be read gives an empty one."""
-    try:
-        return _TreeReader().read(html or "")
-    except (AssertionError, ValueError):
-        return Element("")
+        self._meaning = (None, {}, tag)
 
 
 def text_of(element: Element | None) -> str | None:

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.operators.batches import Columns, columns_of, schema_of, to_batches, to_values
 from touchline.operators.frames import spread
-from touchline.sources.markup import attribute_of, lines_of, parse, text_of
+from touchline.sources.markup import TreeReader, attribute_of, lines_of, text_of
 
 # Where the market site's markup keeps each item.
 LIST = ".//div[@id='yw1']"
@@ -68,9 +68,10 @@ def _read(pages: DataFrame, pick: Callable[[Element], tuple], picked: str) -> Da
     arrow_schema, names = to_arrow_schema(schema), schema.names[len(kept) + 1 :]
 
     def outputs(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        reader = TreeReader()
         for batch in batches:
             batch = batch.take(np.unique(to_values(batch["page_id"]), return_index=True)[1])
-            findings = zip(*(pick(parse(html.as_py())) for html in batch["html"]))
+            findings = zip(*(pick(reader.read(html.as_py())) for html in batch["html"]))
             yield columns_of(batch, kept) | {"has_html": batch["html"].is_valid()} | dict(zip(names, findings))
 
     parsed = spread(pages).mapInArrow(lambda batches: to_batches(outputs(batches), arrow_schema), schema)

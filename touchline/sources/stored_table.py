@@ -19,7 +19,8 @@ class StoredTable:
 
     Every write goes to a new subfolder, `write=<id>/season=.../`, and counts only once it is committed,
     so readers always see the last complete table. A write may carry a `label`, such as a delivery or
-    batch name; repeating a label does nothing. Superseded files stay until someone removes them.
+    batch name; repeating a label does nothing. Superseded files stay until someone removes them, and
+    `table.replace(table.read())` compacts a table that many small appends have built.
     """
 
     def __init__(
@@ -47,12 +48,12 @@ class StoredTable:
     def has(self, label: str | None) -> bool:
         return self.exists and label in self._log.latest["labels"]
 
-    def read(self) -> DataFrame:
-        """The table as last committed, read with the schema that it was written with."""
+    def read(self, declared: str | None = None) -> DataFrame:
+        """The table as last committed, read with a `declared` schema or else the one it was written with."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
         note = self._log.latest
-        schema = StructType.fromJson(note["schema"])
+        schema = StructType.fromDDL(declared) if declared else StructType.fromJson(note["schema"])
         if not self.folders:
             return self._spark.createDataFrame([], schema).limit(0)
         reader = self._spark.read.format(note["format"]).options(**note["options"], basePath=self.path)
