@@ -28,18 +28,17 @@ def cores_of(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
-def is_small_scan(scan: DataFrame) -> bool:
-    """Whether a scan has no more splits than there are cores, and so may leave most of them idle."""
-    return scan.rdd.getNumPartitions() <= cores_of(scan)
+def splits_per_core(scan: DataFrame) -> float:
+    return scan.rdd.getNumPartitions() / cores_of(scan)
 
 
 def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Give every core a share of a small input before costly work on each row.
+    """Give every core a share of an input with too few splits, before costly work on each row.
 
     A large table is never shuffled for this. A stream's batches are usually a few files, so they are.
     With a `key` to deal the rows by, Spark need not sort them to deal them repeatably.
     """
-    return scan.repartition(cores_of(scan), *key) if scan.isStreaming or is_small_scan(scan) else scan
+    return scan.repartition(cores_of(scan), *key) if scan.isStreaming or splits_per_core(scan) < 1 else scan
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -34,6 +34,9 @@ from touchline.session import materialise
 PRODUCT_ROWS = 512
 CACHED_VALUES = 32_768
 
+# Taken off the order key of a barred pair, which is several times faster than masking it.
+BARRED_PENALTY = 1e15
+
 
 @dataclass(frozen=True)
 class Sizes:
@@ -49,27 +52,17 @@ class Sizes:
 
 @dataclass(frozen=True)
 class Preference:
-    """What a top-k search ranks by besides similarity.
+    """Ranks a top-k search by more than similarity.
 
-    With a `bonus_limit`, a pair's score is the positive `weight` times its similarity plus the
-    candidate's column `bonus`, which must not exceed the limit. `barred(queries, candidates)` marks
-    pairs that may not be listed. `columns` names the candidates' columns that these two read.
+    A pair's score is the positive `weight` times its similarity plus the candidate's column `bonus`,
+    which must not exceed `bonus_limit`. `barred(queries, candidates)` marks the pairs that may not be
+    listed. `columns` names the candidates' columns that all this reads.
     """
 
-    weight: float = 1.0
-    bonus_limit: float = 0.0
-    barred: Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray] | None = None
-    columns: tuple[str, ...] = ()
-
-    def scores(self, similarities: np.ndarray, queries: pa.RecordBatch, candidates: pa.RecordBatch) -> np.ndarray:
-        if self == Preference():
-            return similarities
-        scores = self.weight * similarities
-        if self.bonus_limit:
-            scores += to_values(candidates["bonus"])
-        if self.barred:
-            np.putmask(scores, self.barred(queries, candidates), -np.inf)
-        return scores
+    weight: float
+    bonus_limit: float
+    barred: Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
+    columns: tuple[str, ...]
 
 
 def similarity_chunks(
@@ -132,7 +125,7 @@ class TopK:
         candidates: DataFrame,
         on: Sequence[str],
         k: int,
-        preference: Preference = Preference(),
+        preference: Preference | None = None,
         effort: float | None = None,
         sizes: Sizes = Sizes(),
     ):
@@ -175,13 +168,13 @@ class TopK:
 
     def _through_index(self, queries: DataFrame, kept: list[str]) -> DataFrame:
         """A query's own cell is searched first. The k-th score there is the bar that rules out most others."""
-        preference = self._preference
+        preference, bar = self._preference, F.col("bar")
         at_home = materialise(self._within_cells._contenders(self._cells.home(queries), kept)[0])
         last = at_home.where("place = k").groupBy("query_id").agg(F.max("score").alias("last"))
         raised = (
             queries.join(broadcast_if_small(last), "query_id", "left")
             .withColumn("bar", F.greatest("bar", "last"))
-            .withColumn("floor", (F.col("bar") - preference.bonus_limit) / preference.weight)
+            .withColumn("floor", (bar - preference.bonus_limit) / preference.weight if preference else bar)
         )
         visits = self._cells.within_reach(raised.drop("last"), self._effort, skip_home=True).drop("floor")
         return at_home.unionByName(self._within_cells._contenders(visits, kept)[0])
@@ -190,7 +183,8 @@ class TopK:
     def _cells(self) -> Cells:
         def thin_out(candidates: DataFrame) -> DataFrame:
             """Of candidates that are alike in every way, only the first k + 1 can ever be listed."""
-            alike = [F.xxhash64("vector"), *self._on, *self._preference.columns, "vector"]
+            ranked_by = self._preference.columns if self._preference else ()
+            alike = [F.xxhash64("vector"), *self._on, *ranked_by, "vector"]
             return top_per_group(candidates, alike, ["id"], self._k + 1).drop("place")
 
         return Cells(self._candidates, self._on, self._sizes.cell_rows, thin_out)
@@ -200,32 +194,44 @@ class TopK:
         return TopK(self._cells.members, self._cells.on, self._k, self._preference, self._effort, self._sizes)
 
 
-def _best_in_tile(preference: Preference, kept: Sequence[str], listed: Sequence[str]) -> Kernel:
+def _best_in_tile(preference: Preference | None, kept: Sequence[str], listed: Sequence[str]) -> Kernel:
     def kernel(queries: pa.RecordBatch, candidates: pa.RecordBatch) -> Iterator[Columns]:
         candidates = candidates.sort_by("id")
+        bonuses = to_values(candidates["bonus"]) if preference else None
+
+        def score(similarities: np.ndarray, columns: np.ndarray | slice = slice(None)) -> np.ndarray:
+            return preference.weight * similarities + bonuses[columns] if preference else similarities
+
         for chunk, similarities in similarity_chunks(queries, candidates):
-            scores = preference.scores(similarities, chunk, candidates)
+            barred = preference.barred(chunk, candidates) if preference else None
             wanted, bars = to_values(chunk["k"]), np.rint(to_values(chunk["bar"]) * RANKING_SCALE)
-            best = _greatest_keys(scores, wanted.max())
-            rows, places = np.nonzero((best > bars[:, None] - 1) & (np.arange(best.shape[1]) < wanted[:, None]))
+            best = _greatest_keys(similarities, score, barred, wanted.max())
+            is_listed = best > np.maximum(bars - 1, -BARRED_PENALTY / 2)[:, None]
+            rows, places = np.nonzero(is_listed & (np.arange(best.shape[1]) < wanted[:, None]))
             chosen = best[rows, places]
             columns = np.rint((np.ceil(chosen) - chosen) * candidates.num_rows).astype(np.int64)
+            found = similarities[rows, columns]
             yield (
                 columns_of(chunk, kept, rows)
                 | columns_of(candidates, listed, columns)
-                | {"similarity": similarities[rows, columns], "score": scores[rows, columns], "place": places + 1}
+                | {"similarity": found, "score": score(found, columns), "place": places + 1}
             )
 
     return kernel
 
 
-def _greatest_keys(scores: np.ndarray, k: int) -> np.ndarray:
-    """Each row's `k` greatest `order_keys`, in descending order."""
-    rows, width = scores.shape
+def _greatest_keys(
+    similarities: np.ndarray, score: Callable[[np.ndarray], np.ndarray], barred: np.ndarray | None, k: int
+) -> np.ndarray:
+    """The `k` greatest `order_keys` of each row's scores, in descending order."""
+    height, width = similarities.shape
     cut, step = max(0, width - k), max(1, CACHED_VALUES // width)
-    greatest = np.empty((rows, width - cut))
-    for start in range(0, rows, step):
-        keys = order_keys(scores[start : start + step])
+    greatest = np.empty((height, width - cut))
+    for start in range(0, height, step):
+        rows = slice(start, start + step)
+        keys = order_keys(score(similarities[rows]))
+        if barred is not None:
+            keys -= BARRED_PENALTY * barred[rows]
         keys.partition(cut, axis=1)
-        greatest[start : start + step] = keys[:, cut:]
+        greatest[rows] = keys[:, cut:]
     return np.sort(greatest, axis=1)[:, ::-1]

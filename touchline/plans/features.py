@@ -22,7 +22,7 @@ from touchline.operators.batches import (
     to_vectors,
     unit_rows,
 )
-from touchline.operators.frames import cores_of, is_small_scan
+from touchline.operators.frames import cores_of, splits_per_core
 from touchline.operators.summaries import Summaries, summarise_groups
 from touchline.session import concurrently, materialise
 from touchline.sources.stored_table import StoredTable
@@ -61,7 +61,8 @@ class FeatureSpace:
         keys = [*by, "pos"] if position_flags else self.by
         packed = metric_array(self._metrics) if inputs is None else inputs
         self.rows = entries.select("entry_id", *keys, *keep, packed.alias("inputs"))
-        if is_small_scan(entries.select("entry_id")):
+        if splits_per_core(entries.select("entry_id")) <= 1:
+            # A table this small may be a single row group, which one core would decode for every pass.
             self.rows = materialise(self.rows.repartition(cores_of(entries), "entry_id"))
         ranges = summarise_groups(self.rows.select(*keys, "inputs"), keys, RANGE_MERGE, _ranges)
         self._ranges = Summaries(ranges, by, BROADCAST_RANGES)

@@ -55,11 +55,9 @@ class Tables:
         reader = self._spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self._spark.read
         return reader.parquet(self.path(name))
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The table's files as they appear. The braces make a pattern, which may match a single file."""
-        reader = self._spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self._spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(f"{self._data_dir}/{{{name}.parquet}}")
 
     @cached_property
