@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.by_hand.players import priced
 from tests.comparing import assert_same_rows, rows_of
-from touchline.plans.trained_prices import load_price_model, predict_latest_season
+from touchline.plans.linear_prices import predict_latest_season
+from touchline.plans.model_search import load_price_model
 from touchline.plans.valuation import WeightedTerms, with_log_error, with_valuation
 from touchline.queries import prices
 from touchline.sources.stored_table import StoredTable
@@ -23,7 +24,7 @@ def test_held_out_values_do_not_influence_predictions(spark, given, tmp_path):
     altered = entries.withColumn("market_value", F.expr("if(season = '2019_2020', 1, market_value)"))
     first, second = predict_latest_season(entries, tmp_path / "a"), predict_latest_season(altered, tmp_path / "b")
     assert_same_rows(first.drop("market_value"), second.drop("market_value"), tolerance=1e-5)
-    [errors] = rows_of(StoredTable(spark, tmp_path / "a/price_model_errors").read())
+    [errors] = rows_of(StoredTable(spark, tmp_path / "a/trained_model_errors").read())
     assert errors["season"] == "2019_2020" and 0 < errors["mae"] < errors["rmse"]
 
 
@@ -44,5 +45,5 @@ def test_the_family_search_stores_its_best_trial(spark, given, tmp_path):
     assert chosen["rmse"] == min(trial["rmse"] for trial in trials) < 0.8 * spread
     model = load_price_model(spark, f"{tmp_path}/price_model")
     errors = with_log_error(Tables(spark, given.folder)["player_seasons"], model)
-    assert model.recipe.family == chosen["family"]
+    assert model.model.recipe.family == chosen["family"]
     assert errors.selectExpr("sqrt(avg(error * error))").first()[0] < 0.8 * spread

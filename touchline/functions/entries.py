@@ -22,6 +22,11 @@ def metric_names(entries: DataFrame) -> list[str]:
     return [name for name in entries.columns if name not in DESCRIPTIVE_COLUMNS + ADDED_COLUMNS]
 
 
+def latest_season(entries: DataFrame) -> str | None:
+    """The season that models are tested on."""
+    return entries.agg(F.max("season")).first()[0]
+
+
 def metric_array(metrics: Iterable[str]) -> Column:
     """The metrics as one array column, with missing values left as they are."""
     return F.expr(f"array({', '.join(map(quoted, metrics))})").cast("array<double>")

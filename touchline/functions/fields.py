@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER = r"\A[0-9]{1,9}\z"
-NUMBER = r"\A[+-]?[0-9]{1,12}(\.[0-9]{1,6})?\z"
+DECIMAL = r"[+-]?[0-9]{1,12}(?:\.[0-9]{1,6})?"
+NUMBER = rf"\A{DECIMAL}\z"
 EXACT_NUMBER = "decimal(18,6)"
 
 # The market site's money endings and what they multiply by.
@@ -46,9 +50,8 @@ def euros(money: Column) -> Column:
 
     The double product is cut, not rounded, so that values agree with the stored market tables.
     """
-    amount = _amount(money)
     products = [
-        F.when(amount.endswith(ending), number(F.left(amount, F.length(amount) - len(ending))) * factor)
+        F.regexp_extract(money, _money_pattern(DECIMAL, [ending]), 1).try_cast("double") * factor
         for ending, factor in MONEY_ENDINGS.items()
     ]
     return F.coalesce(*products).cast("bigint")
@@ -56,13 +59,12 @@ def euros(money: Column) -> Column:
 
 def is_malformed_money(money: Column) -> Column:
     """Whether a money ending follows something other than a number, as in `€1,50m`."""
-    amount = _amount(money)
-    return F.greatest(*[amount.endswith(ending) for ending in MONEY_ENDINGS]) & euros(money).isNull()
+    return money.rlike(_money_pattern(".*", MONEY_ENDINGS)) & ~money.rlike(_money_pattern(DECIMAL, MONEY_ENDINGS))
 
 
-def _amount(money: Column) -> Column:
-    """A money text without its currency sign and outer white space."""
-    return F.regexp_replace(money, r"(?Us)\A.\s*|\s+\z", "")
+def _money_pattern(amount: str, endings: Iterable[str]) -> str:
+    """Any first character as the currency sign, then the amount and one of the endings."""
+    return rf"(?Us)\A.\s*({amount})(?:{'|'.join(map(re.escape, endings))})\s*\z"
 
 
 def euro_text(amount: Column) -> Column:

@@ -47,7 +47,7 @@ class Backtest:
 
     def __init__(self, entries: DataFrame, model: PriceModel, rules: Rules = Rules()):
         self._entries, self._rules = entries, rules
-        self._rated = with_valuation(entries, model)
+        self._space = FeatureSpace(with_valuation(entries, model), ["squad", "valuation"])
         self._starters = entries.where(is_starter(rules.starter_matches) & F.isnotnull("squad"))
 
     @classmethod
@@ -95,10 +95,10 @@ class Backtest:
         return lookup(pairs, never_broadcast(places), ["starter_id", "signing_id"])
 
     def _signings(self, transfers: DataFrame) -> DataFrame:
-        spark, rules = transfers.sparkSession, self._rules
+        spark, rules, space = transfers.sparkSession, self._rules, self._space
         sold = transfers.withColumn("seller", F.when(F.lit(rules.prefer_seller), F.col("squad_out")))
         seats = signing_search.seats(sold, self._starters, self._entries.where("market_value IS NOT NULL"))
-        seats, space = concurrently(spark, lambda: broadcast_if_small(seats), lambda: self._space)
+        seats, _ = concurrently(spark, lambda: broadcast_if_small(seats), lambda: space.ranges)
         seated = materialise(space.unit_vectors(space.rows.join(seats, "entry_id")))
         contenders = signing_search.contenders(seated, rules.blend, for_cut_lists=rules.list_length is not None)
         if rules.list_length is not None:
@@ -113,10 +113,6 @@ class Backtest:
         places = listed.selectExpr("query_id", "id", "int(place) AS signing_place")
         return lookup(contenders, never_broadcast(places), ["query_id", "id"], "inner")
 
-    @cached_property
-    def _space(self) -> FeatureSpace:
-        return FeatureSpace(self._rated, ["squad", "valuation"])
-
     @cached_property
     def _vectors(self) -> DataFrame:
         return materialise(self._space.unit_vectors().drop("squad", "valuation"))

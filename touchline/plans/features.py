@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +45,8 @@ class FeatureSpace:
     A vector holds the metrics, missing ones as 0, and then a flag for each position of the season
     (null first). Every component is scaled to [0, 1] over the season and is 0 if it is constant.
 
-    `rows` holds the entries with their `inputs` (by default all metrics) packed into one array, and
-    with the columns `keep`. Filter or join those to get the vectors of some entries only.
+    Vectors come with the entries' columns `keep`. They may be scaled `by` other groups than seasons, or
+    built from other `inputs` than all metrics. The ranges are computed when they are first needed.
     """
 
     def __init__(
@@ -58,14 +59,26 @@ class FeatureSpace:
     ):
         self.by = list(by)
         self._metrics = metric_names(entries)
-        keys = [*by, "pos"] if position_flags else self.by
-        packed = metric_array(self._metrics) if inputs is None else inputs
-        self.rows = entries.select("entry_id", *keys, *keep, packed.alias("inputs"))
-        if splits_per_core(entries.select("entry_id")) <= 1:
-            # A table this small may be a single row group, which one core would decode for every pass.
-            self.rows = materialise(self.rows.repartition(cores_of(entries), "entry_id"))
-        ranges = summarise_groups(self.rows.select(*keys, "inputs"), keys, RANGE_MERGE, _ranges)
-        self._ranges = Summaries(ranges, by, BROADCAST_RANGES)
+        self._keys = [*by, "pos"] if position_flags else self.by
+        inputs = metric_array(self._metrics) if inputs is None else inputs
+        self._packed = entries.select("entry_id", *self._keys, *keep, inputs.alias("inputs"))
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The entries with their inputs as one array. Filter or join these to get only some vectors.
+
+        A small table may be a single row group, which one core would have to decode for every pass. It is
+        decoded once and shared out.
+        """
+        if splits_per_core(self._packed.select("entry_id")) > 1:
+            return self._packed
+        return materialise(self._packed.repartition(cores_of(self._packed), "entry_id"))
+
+    @cached_property
+    def ranges(self) -> Summaries:
+        """The lowest and highest inputs of each group and position."""
+        ranges = summarise_groups(self.rows.select(*self._keys, "inputs"), self._keys, RANGE_MERGE, _ranges)
+        return Summaries(ranges, self.by, BROADCAST_RANGES)
 
     def unit_vectors(self, rows: DataFrame | None = None) -> DataFrame:
         """The rows with their `id` and a `vector` of length 1, so that a dot product is a cosine."""
@@ -86,8 +99,8 @@ class FeatureSpace:
 
     def components(self) -> DataFrame:
         """Per group, the `name` and unscaled range of the vector's component at each `place`."""
-        metrics = _per_metric(self._ranges.frame, self.by, self._metrics).drop("missing")
-        positions = self._ranges.frame.groupBy(self.by).agg(F.expr("sort_array(collect_list(struct(pos))) AS seen"))
+        metrics = _per_metric(self.ranges.frame, self.by, self._metrics).drop("missing")
+        positions = self.ranges.frame.groupBy(self.by).agg(F.expr("sort_array(collect_list(struct(pos))) AS seen"))
         flags = positions.selectExpr("*", "posexplode(seen) AS (flag, position)").selectExpr(
             *self.by,
             f"{len(self._metrics)} + flag AS place",
@@ -104,7 +117,7 @@ class FeatureSpace:
         def scale(part: pa.RecordBatch, ranges: pa.RecordBatch) -> Iterator[Columns]:
             yield columns_of(part, kept) | finish(_scale(part, ranges))
 
-        return self._ranges.apply(rows, scale, schema_of(rows, kept, added))
+        return self.ranges.apply(rows, scale, schema_of(rows, kept, added))
 
 
 def metric_ranges(entries: DataFrame) -> DataFrame:
@@ -152,11 +165,8 @@ def store_features(entries: DataFrame, output_dir: str) -> DataFrame:
     spark, space = entries.sparkSession, FeatureSpace(entries)
     features = StoredTable(spark, f"{output_dir}/features", ["season"])
     components = StoredTable(spark, f"{output_dir}/feature_layout", ["season"])
-    concurrently(
-        spark,
-        lambda: features.replace_partitions(space.features()),
-        lambda: components.replace_partitions(space.components()),
-    )
+    vectors, layout = space.features(), space.components()
+    concurrently(spark, lambda: features.replace_partitions(vectors), lambda: components.replace_partitions(layout))
     return features.read()
 
 

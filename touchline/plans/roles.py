@@ -13,11 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.entries import ROLES, metric_array, metric_names, role
+from touchline.functions.entries import ROLES, latest_season, metric_array, metric_names, role
 from touchline.operators.batches import columns_of, finite_or_zero, schema_of, to_lists, to_matrix
 from touchline.operators.frames import collect_small
 from touchline.operators.moments import collect_moments, group_moments
-from touchline.plans.trained_prices import latest_season
 from touchline.sources.stored_table import StoredTable
 
 # Added to the diagonal of the standardised covariance, since many metrics are sums of others.

@@ -5,21 +5,32 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from touchline.functions.entries import ROLES, is_starter, observed_sql, role, role_flags
-from touchline.functions.literals import constant, looked_up
+from touchline.functions.literals import constant, looked_up, quoted
 from touchline.functions.scores import error_measures, ranking_key, valuation
 from touchline.operators.frames import collect_small
 from touchline.operators.ranking import top_per_group
+from touchline.sources.stored_table import StoredTable
 
 INTERCEPT = "intercept"
 ROLE_TERM = "role="
 LEAGUE_TERM = "comp="
 BARGAINS_PER_LEAGUE = 10
 
+# Further leagues share one baseline, which keeps a model's size independent of the data's.
+FLAGGED_LEAGUES = 128
+
+# A sum of more terms than this is taken over arrays, as compiling it would cost more than it saves.
+SPELT_OUT_TERMS = 50
+
+# About 10^13 euros.
+MAX_LOG_VALUE = 30
+
 
 class PriceModel(Protocol):
     def with_log_value(self, entries: DataFrame) -> DataFrame:
@@ -48,6 +59,10 @@ class WeightedTerms:
     def of(cls, value_model: DataFrame) -> WeightedTerms:
         return cls(dict(sorted(collect_small(value_model.select("term", "weight"), "value_model"))))
 
+    def store(self, spark: SparkSession, path: str) -> None:
+        terms = pa.table({"term": list(self.weights), "weight": list(self.weights.values())})
+        StoredTable(spark, path).replace(spark.createDataFrame(terms).coalesce(1))
+
     @property
     def columns(self) -> list[str]:
         return [term for term in self.weights if term != INTERCEPT and not term.startswith((ROLE_TERM, LEAGUE_TERM))]
@@ -59,12 +74,38 @@ class WeightedTerms:
 
     def with_log_value(self, entries: DataFrame) -> DataFrame:
         require_inputs(entries, self.columns)
-        products = [f"{self.weights[name]!r}D * {observed_sql(name)}" for name in self.columns]
-        total = F.expr(" + ".join([f"{self.weights.get(INTERCEPT, 0.0)!r}D", *products]))
+        total = self.weights.get(INTERCEPT, 0.0) + self._weighted_columns()
         for prefix, category in {ROLE_TERM: role(), LEAGUE_TERM: F.col("comp")}.items():
             total += F.zeroifnull(looked_up(self.categories(prefix), category, "double"))
         return entries.withColumn("log_value", total)
 
+    def _weighted_columns(self) -> Column:
+        weights = {name: f"{self.weights[name]!r}D" for name in self.columns}
+        if len(weights) <= SPELT_OUT_TERMS:
+            return F.expr(" + ".join(f"{weight} * {observed_sql(name)}" for name, weight in weights.items()) or "0D")
+        arrays = f"array({', '.join(map(quoted, weights))}), array({', '.join(weights.values())})"
+        return F.expr(f"aggregate(zip_with({arrays}, (x, w) -> w * {observed_sql('x')}), 0D, (a, b) -> a + b)")
+
+
+@dataclass(frozen=True)
+class Bounded:
+    """A learnt model whose predictions are finite for any input, and the same from one training to the next.
+
+    They are rounded to a millionth, far above the noise that the order of summation leaves in a fit.
+    """
+
+    model: PriceModel
+
+    def with_log_value(self, entries: DataFrame) -> DataFrame:
+        bounded = F.expr(f"round(least(greatest(log_value, 0), {MAX_LOG_VALUE}), 6)")
+        return self.model.with_log_value(entries).withColumn("log_value", bounded)
+
+
+def largest_leagues(entries: DataFrame) -> list[str]:
+    """The leagues that get an input of their own in a learnt model."""
+    sizes = entries.where("market_value > 0 AND comp IS NOT NULL").groupBy("comp").count()
+    return sorted(row["comp"] for row in sizes.orderBy(F.desc("count"), "comp").limit(FLAGGED_LEAGUES).collect())
+
 
 def flags_for(category: Column, names: list[str]) -> Column:
     """An array with a 0/1 flag per name; all are 0 for a null or unlisted category."""

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.scores import Blend
 from touchline.plans import catalogue, recommend
+from touchline.plans.linear_prices import train_and_store
+from touchline.plans.model_search import load_price_model
 from touchline.plans.recommend import Recommender
-from touchline.plans.trained_prices import load_price_model, train_and_store
 from touchline.queries import output_folder
 from touchline.sources.tables import Tables
 
