@@ -45,9 +45,10 @@ def test_a_folder_without_stat_files_is_refused(spark, tmp_path):
         ingest_stat_files(spark, tmp_path, LAYOUT, tmp_path / "out")
 
 
-def test_transfer_files_take_their_year_from_the_name(spark, tmp_path):
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_transfer_files_take_their_year_from_the_name(spark, tmp_path, line_breaks):
     header = "SquadIn,PlayerIn,NationIn,PosIn,Value,SquadOut,Fee\r\n"
     (tmp_path / "transfers_2018.csv").write_text(header + '"Tor, FC",A,BAL,DF,5,X,NA\r\n"Tor, FC",B,BAL,DF,7,Y,2\r\n')
     (tmp_path / "market_transfers_2019.csv").write_text(header + "NA,C,BAL,GK,,NA,NA\r\n")
-    totals = load_transfer_files(spark, tmp_path, tmp_path / "out")
+    totals = load_transfer_files(spark, tmp_path, tmp_path / "out", line_breaks)
     assert sorted(totals.collect()) == [(2018, "Tor, FC", 2, 1, 2, 12, 2), (2019, None, 1, 0, None, None, 0)]

@@ -13,7 +13,7 @@ from touchline.operators.batches import to_vectors, unit_rows
 from touchline.operators.kmeans import cluster_groups
 from touchline.operators.list_places import list_places
 from touchline.operators.vector_search import Sizes, TopK
-from touchline.plans import similarity
+from touchline.plans import lookalikes, replacements
 from touchline.plans.neighbour_tables import store_approximate_neighbours
 from touchline.plans.valuation import WeightedTerms
 from touchline.queries.sql import statement
@@ -67,9 +67,9 @@ def test_places_equal_positions_in_the_sorted_lists(spark, vectors, points, limi
 def test_lookalikes_and_shortlists_are_the_same_through_an_index(spark, rough):
     tables = Tables(spark, rough.folder)
     entries, model = tables["player_seasons"], WeightedTerms.of(tables["value_model"])
-    counted = similarity.count_lookalikes(entries, sizes=INDEXED)
+    counted = lookalikes.count_lookalikes(entries, sizes=INDEXED)
     assert_same_rows(counted, sql_rows(statement("starter_lookalikes"), rough.folder))
-    shortlists = similarity.cheaper_shortlists(entries, model, sizes=INDEXED)
+    shortlists = replacements.cheaper_shortlists(entries, model, sizes=INDEXED)
     assert_same_rows(shortlists, sql_rows(statement("cheaper_replacements"), rough.folder))
 
 
@@ -85,7 +85,7 @@ def test_replaceability_from_a_sample_is_within_sampling_error(spark, given):
     tables = Tables(spark, given.folder)
     entries, model = tables["player_seasons"], WeightedTerms.of(tables["value_model"])
     exact, sampled = (
-        similarity.replaceability(entries, model, sampled=size).toArrow().sort_by("entry_id") for size in (10**6, 200)
+        replacements.replaceability(entries, model, sampled=size).toArrow().sort_by("entry_id") for size in (10**6, 200)
     )
     errors = abs(exact["relevant_share"].to_numpy() - sampled["relevant_share"].to_numpy())
     assert exact["candidates"] == sampled["candidates"]

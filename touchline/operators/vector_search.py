@@ -30,6 +30,8 @@ from touchline.operators.summaries import Summaries
 from touchline.operators.tiles import Kernel, TileGrid
 from touchline.session import materialise
 
+Chunk = tuple[pa.RecordBatch, np.ndarray]
+
 # A matrix product wants many rows at once, whereas passes over its result want to stay in the cache.
 PRODUCT_ROWS = 512
 CACHED_VALUES = 32_768
@@ -65,21 +67,25 @@ class Preference:
     columns: tuple[str, ...]
 
 
-def similarity_chunks(
-    queries: pa.RecordBatch, candidates: pa.RecordBatch
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """A few queries at a time with their similarities to all `candidates`.
-
-    A query's similarity to itself is minus infinity. Each chunk's matrix overwrites the one before.
-    """
+def products(queries: pa.RecordBatch, candidates: pa.RecordBatch) -> Iterator[Chunk]:
+    """A few queries at a time with their similarities to all `candidates`; each matrix overwrites the last."""
     vectors = to_matrix(candidates["vector"])
-    own_columns = to_values(pc.index_in(queries["query_id"], candidates["id"]).fill_null(-1))
     space = np.empty((min(PRODUCT_ROWS, queries.num_rows), len(vectors)))
     for start in range(0, queries.num_rows, PRODUCT_ROWS):
         chunk = queries.slice(start, PRODUCT_ROWS)
-        similarities = np.matmul(to_matrix(chunk["vector"]), vectors.T, out=space[: chunk.num_rows])
-        rows = np.flatnonzero(own_columns[start : start + PRODUCT_ROWS] >= 0)
-        similarities[rows, own_columns[start + rows]] = -np.inf
+        yield chunk, np.matmul(to_matrix(chunk["vector"]), vectors.T, out=space[: chunk.num_rows])
+
+
+def own_places(queries: pa.RecordBatch, candidates: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns at which a query meets itself."""
+    columns = pc.index_in(queries["query_id"], candidates["id"])
+    return np.flatnonzero(to_values(columns.is_valid())), to_values(columns.drop_null())
+
+
+def similarity_chunks(queries: pa.RecordBatch, candidates: pa.RecordBatch) -> Iterator[Chunk]:
+    """The `products`, with minus infinity for a query's similarity to itself."""
+    for chunk, similarities in products(queries, candidates):
+        similarities[own_places(chunk, candidates)] = -np.inf
         yield chunk, similarities
 
 
@@ -102,11 +108,15 @@ def scan_above(
     kernel: Kernel,
     schema: StructType,
     sizes: Sizes = Sizes(),
+    thin_out: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Run `kernel` on tiles that hold, exactly once, every pair whose similarity reaches `floor`."""
+    """Run `kernel` on tiles that hold, exactly once, every pair whose similarity reaches `floor`.
+
+    Where the groups are large enough for an index, `thin_out` may first merge copies among the candidates.
+    """
     grid = TileGrid(queries, candidates, on, sizes.query_block, sizes.candidate_block)
     if grid.depth >= sizes.index_from:
-        cells = Cells(candidates, on, sizes.cell_rows)
+        cells = Cells(candidates, on, sizes.cell_rows, thin_out)
         visits = cells.within_reach(queries.withColumn("floor", F.lit(floor)))
         grid = TileGrid(visits, cells.members, cells.on, sizes.query_block, sizes.candidate_block)
     return grid.map(kernel, schema)

@@ -2,35 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.entries import is_starter
-from touchline.functions.scores import RANKING_SCALE, RELEVANCE_THRESHOLD, Blend
-from touchline.operators.batches import Columns, columns_of, schema_of, to_matrix, to_values
-from touchline.operators.components import connected_components
-from touchline.operators.joins import lookup, never_broadcast
+from touchline.operators.batches import to_matrix
+from touchline.operators.joins import never_broadcast
 from touchline.operators.ranking import top_per_group
-from touchline.operators.sampling import sample_groups
-from touchline.operators.tiles import TileGrid
-from touchline.operators.vector_search import Preference, Sizes, TopK, scan_above, similarity_chunks
+from touchline.operators.vector_search import Sizes, TopK
 from touchline.plans.features import FeatureSpace
-from touchline.plans.valuation import PriceModel, with_valuation
-from touchline.session import materialise, materialise_all, materialise_as_table
+from touchline.session import materialise
 
 SEASON = ["season"]
 NEIGHBOURS = 50
-LOOKALIKE_SIMILARITY = 0.95
-MUTUAL_NEIGHBOURS = 3
-SHORTLIST_LENGTH = 5
-
-# A share estimated from this many candidates has a standard error below 0.005.
-SAMPLED_CANDIDATES = 12_000
 
 
 def season_vectors(entries: DataFrame) -> DataFrame:
@@ -50,141 +35,6 @@ def neighbours(
     return found.selectExpr("query_id AS entry_id", "season", "place", "id AS neighbour_id", "similarity")
 
 
-def lookalike_pools(entries: DataFrame, k: int = MUTUAL_NEIGHBOURS) -> DataFrame:
-    """Groups of entries chained together by being among each other's first `k` neighbours."""
-    vectors = season_vectors(entries)
-    links = materialise_as_table(
-        neighbours(vectors, vectors, k)
-        .groupBy(F.expr("least(entry_id, neighbour_id) AS a"), F.expr("greatest(entry_id, neighbour_id) AS b"))
-        .count()
-        .where("count = 2")
-        .drop("count")
-    )
-    degrees = links.selectExpr("explode(array(a, b)) AS entry_id").groupBy("entry_id").count()
-    members = connected_components(links).toDF("entry_id", "group_id")
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return (
-        entries.join(lookup(members, sizes, ["group_id"]), "entry_id", "left")
-        .join(degrees, "entry_id", "left")
-        .selectExpr(
-            "entry_id",
-            "season",
-            "int(nvl(count, 0)) AS links",
-            "nvl(group_id, entry_id) AS group_id",
-            "nvl(group_size, 1) AS group_size",
-        )
-    )
-
-
-def count_lookalikes(entries: DataFrame, at_least: float = LOOKALIKE_SIMILARITY, sizes: Sizes = Sizes()) -> DataFrame:
-    """For each regular starter: how many starters of the season play almost alike, and the cheapest."""
-    space = FeatureSpace(entries, ["market_value", "min_90"])
-    starters = materialise(space.unit_vectors(space.rows.where(is_starter()).drop("min_90")))
-    cutoff = at_least - 0.5 / RANKING_SCALE
-
-    def count(queries: pa.RecordBatch, others: pa.RecordBatch) -> Iterator[Columns]:
-        values = to_values(others["market_value"].fill_null(0))
-        others = others.take(np.lexsort((to_values(others["id"]), values, values <= 0)))
-        for chunk, similarities in similarity_chunks(queries, others):
-            is_alike = similarities >= cutoff
-            counts, first = np.count_nonzero(is_alike, axis=1), is_alike.argmax(axis=1)
-            cheapest = pa.array(first, mask=(counts == 0) | (first >= np.count_nonzero(values > 0)))
-            found = columns_of(others, ["id", "market_value"], cheapest)
-            yield {"entry_id": chunk["query_id"], "lookalikes": counts} | found
-
-    schema = schema_of(starters, ["id", "market_value"], "entry_id long, lookalikes long")
-    counts = (
-        scan_above(as_queries(starters), starters, SEASON, cutoff, count, schema, sizes)
-        .groupBy("entry_id")
-        .agg(
-            F.expr("sum(lookalikes) AS lookalikes"),
-            F.expr("min(struct(market_value, id)) FILTER (WHERE id IS NOT NULL) AS cheapest"),
-        )
-    )
-    return (
-        entries.where(is_starter())
-        .join(never_broadcast(counts), "entry_id", "left")
-        .selectExpr(
-            "entry_id",
-            "season",
-            "nvl(lookalikes, 0) AS lookalikes",
-            "cheapest.id AS cheapest_id",
-            "cheapest.market_value AS cheapest_value",
-        )
-    )
-
-
-def cheaper_shortlists(
-    entries: DataFrame, model: PriceModel, blend: Blend = Blend(), k: int = SHORTLIST_LENGTH, sizes: Sizes = Sizes()
-) -> DataFrame:
-    """For each regular starter, the `k` most successful replacements who play elsewhere and cost less."""
-    bonus = (blend.valuation * F.col("valuation")).alias("bonus")
-    space = FeatureSpace(with_valuation(entries, model), ["squad", "market_value", "min_90", bonus])
-    vectors = materialise(space.unit_vectors(space.rows.where("squad IS NOT NULL AND market_value > 0")))
-
-    def barred(starters: pa.RecordBatch, others: pa.RecordBatch) -> np.ndarray:
-        squads = starters["squad"].dictionary_encode()
-        their_squads = pc.index_in(others["squad"], squads.dictionary).fill_null(-1)
-        is_teammate = to_values(their_squads) == to_values(squads.indices)[:, None]
-        return is_teammate | (to_values(others["market_value"]) >= to_values(starters["own_value"])[:, None])
-
-    preference = Preference(blend.similarity, abs(blend.valuation), barred, ("squad", "market_value", "bonus"))
-    starters = vectors.where(is_starter()).selectExpr(
-        "id AS query_id", "season", "squad", "market_value AS own_value", "vector"
-    )
-    found = TopK(vectors.drop("min_90"), SEASON, k, preference, sizes=sizes).search(starters, ["own_value"])
-    return found.selectExpr(
-        "query_id AS starter_id",
-        "place",
-        "id AS entry_id",
-        "similarity",
-        "score AS success",
-        "own_value - market_value AS saving",
-    )
-
-
-def replaceability(
-    entries: DataFrame,
-    model: PriceModel,
-    blend: Blend = Blend(),
-    threshold: float = RELEVANCE_THRESHOLD,
-    sampled: int = SAMPLED_CANDIDATES,
-) -> DataFrame:
-    """For each regular starter, about what share of the season's valued players are relevant replacements.
-
-    Every starter is compared with the same fixed-size sample of the season, so the work grows in step
-    with the number of starters. A season no larger than the sample is counted exactly.
-    """
-    space = FeatureSpace(with_valuation(entries, model), ["valuation", "min_90"])
-    sample = sample_groups(space.rows.where("valuation IS NOT NULL"), SEASON, "entry_id", sampled, "replaceability")
-    sides = [as_queries(space.unit_vectors(space.rows.where(is_starter()))), space.unit_vectors(sample)]
-
-    def count(queries: pa.RecordBatch, others: pa.RecordBatch) -> Iterator[Columns]:
-        others = others.sort_by("id")
-        for chunk, similarities in similarity_chunks(queries, others):
-            is_relevant = blend.success(similarities, to_values(others["valuation"])) > threshold
-            yield {
-                "entry_id": chunk["query_id"],
-                "tried": np.count_nonzero(np.isfinite(similarities), axis=1),
-                "relevant": np.count_nonzero(is_relevant, axis=1),
-            }
-
-    grid = TileGrid(*materialise_all(*sides), SEASON, Sizes.query_block, Sizes.candidate_block)
-    shares = (
-        grid.map(count, schema_of(entries, ["entry_id"], "tried long, relevant long"))
-        .groupBy("entry_id")
-        .agg(F.expr("try_divide(sum(relevant), sum(tried)) AS relevant_share"))
-    )
-    valued = entries.where("market_value IS NOT NULL").groupBy(SEASON).count()
-    return (
-        lookup(entries.where(is_starter()), valued, SEASON)
-        .join(never_broadcast(shares), "entry_id", "left")
-        .selectExpr(
-            "entry_id", "season", "squad", "nvl(count, 0) - nvl2(market_value, 1, 0) AS candidates", "relevant_share"
-        )
-    )
-
-
 def change_between_seasons(entries: DataFrame) -> DataFrame:
     """How each player's metrics, club and market value changed from one season to the next."""
     person = ["player", "born", "nation"]

@@ -23,10 +23,10 @@ def with_season(transfers: DataFrame) -> DataFrame:
     return transfers.withColumn("season", season_ending(F.col("transfer_year")))
 
 
-def ingest_transfer_files(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+def ingest_transfer_files(spark: SparkSession, folder: str, output_dir: str, line_breaks: bool = True) -> DataFrame:
     """Load yearly transfer files into the table `transfers`, replacing their years, and return it."""
     table = StoredTable(spark, f"{output_dir}/transfers", ["transfer_year"])
-    table.replace_partitions(read_transfer_files(spark, folder))
+    table.replace_partitions(read_transfer_files(spark, folder, line_breaks))
     return table.read()
 
 

@@ -1,4 +1,7 @@
-"""Loading CSV files. For these jobs the data folder is the folder that holds the files."""
+"""Loading CSV files. For these jobs the data folder is the folder that holds the files.
+
+If no field holds `line_breaks`, say so, and large single files are split among tasks.
+"""
 
 from __future__ import annotations
 
@@ -11,13 +14,19 @@ from touchline.sources.tables import Tables
 
 
 def load_stat_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    layout_dir: str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Load `<season>/<season>_<kind>.csv` and account for every line; `layout_dir` has `stat_columns`."""
     layout = Tables(spark, layout_dir or data_dir).layout
-    return ingest_stat_files(spark, data_dir, layout, output_folder(spark, output_dir))
+    return ingest_stat_files(spark, data_dir, layout, output_folder(spark, output_dir), line_breaks)
 
 
-def load_transfer_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_transfer_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Load `transfers_<year>.csv` into a table split by year, and total each buyer's business."""
-    return buyer_totals(ingest_transfer_files(spark, data_dir, output_folder(spark, output_dir)))
+    return buyer_totals(ingest_transfer_files(spark, data_dir, output_folder(spark, output_dir), line_breaks))
