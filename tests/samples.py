@@ -122,6 +122,7 @@ def _roughen_requests(data: Data, dice: random.Random) -> None:
         requests.append(asked | {"top_k": dice.choice([None, -1, 0, 1, 3, 60, 100, 101])})
         if dice.random() < 0.3:
             requests.append(asked | {"player": entry["player"][1:].lower(), "squad": dice.choice(["", "Hot", "FC"])})
+            requests.append(asked | {"player": entry["player"] + "s"})
 
 
 def _roughen_names(data: Data, dice: random.Random) -> None:

@@ -12,7 +12,8 @@ from tests.comparing import assert_same_rows, rows_of
 from touchline.functions.spelling import BLOCK_RATIO, EDIT_RATIO, NameList
 from touchline.operators import name_search
 from touchline.operators.name_search import best_matches, close_matches, match_one_to_one
-from touchline.queries import names
+from touchline.plans import catalogue
+from touchline.queries import names, scouting
 
 TEXTS = st.text("ab cé😀", max_size=14)
 
@@ -41,6 +42,11 @@ def test_measures_equal_their_definitions_and_stay_below_their_ceilings(text, ot
             assert measure.score(text, other) == definition(text, other) <= ceiling
 
 
+def test_short_club_names_score_low_against_their_full_names():
+    pairs = {("Betis", "Real Betis Balompié"): 0.417, ("Lyon", "Olympique Lyon"): 0.444}
+    assert {pair: round(BLOCK_RATIO.score(*pair), 3) for pair in pairs} == pairs
+
+
 def test_best_matches_of_a_group_that_spans_many_tiles(spark, tiny_blocks):
     texts, targets = made_up_names(1, 40), made_up_names(2, 60)
     sources = in_one_group(spark, texts, "text").union(spark.createDataFrame([("empty", "alone")]))
@@ -82,6 +88,13 @@ def test_the_player_cascade_is_the_same_when_clubs_span_tiles(spark, rough, monk
     assert_same_rows(names.player_name_resolution(spark, rough.folder), by_hand.player_name_resolution(rough))
 
 
+def test_guesses_are_the_same_when_near_spellings_are_joined_first(spark, rough, monkeypatch):
+    monkeypatch.setattr(catalogue, "MANY_MISSPELLINGS", 0)
+    expected = list(by_hand.fuzzy_player_lookup(rough))
+    assert any(0.9 < row["player_ratio"] < 1 for row in expected)
+    assert_same_rows(scouting.fuzzy_player_lookup(spark, rough.folder), expected)
+
+
 def test_a_misspelt_country_gets_its_code_and_an_unknown_one_keeps_its_name(spark, rough):
     found = {row["raw_text"]: row for row in rows_of(names.nation_fuzzy_search(spark, rough.folder))}
     assert (found["Balbarria"]["nation"], found["Balbarria"]["matched_text"]) == ("BAL", "Balbaria")

@@ -29,6 +29,7 @@ TARGET_BLOCK_ROWS = 4096
 
 # With at most this many targets, scoring them all is cheaper than working out ceilings.
 FEW_TARGETS = 6
+FIRST_LOOK = 16
 
 # Any large odd number will do; hashes wrap around at 64 bits.
 HASH_BASE = 1_000_000_007
@@ -85,7 +86,7 @@ def _leaders(
 ) -> list[tuple[float, int]]:
     """The best (score, index) pairs, ties to the lower index. Names with a negative ceiling are out."""
     best: list[tuple[float, int]] = []
-    for index in np.argsort(-ceilings, kind="stable"):
+    for index in _highest_first(ceilings):
         if ceilings[index] < 0 or (len(best) == top and (-ceilings[index], index) > best[-1]):
             break
         insort(best, (-measure.score(text, names[index]), int(index)))
@@ -93,6 +94,16 @@ def _leaders(
     return [(-score, index) for score, index in best]
 
 
+def _highest_first(values: np.ndarray) -> Iterator[int]:
+    """Indexes by descending value, ties to the lower. Most searches end early, so most are never sorted."""
+    if len(values) <= 2 * FIRST_LOOK:
+        yield from np.argsort(-values, kind="stable")
+        return
+    is_high = values >= np.partition(values, -FIRST_LOOK)[-FIRST_LOOK]
+    for part in (np.flatnonzero(is_high), np.flatnonzero(~is_high)):
+        yield from part[np.argsort(-values[part], kind="stable")]
+
+
 def match_one_to_one(sources: DataFrame, targets: DataFrame, on: Sequence[str]) -> DataFrame:
     """Pair sources and targets greedily, most alike first, until one side of a group is used up.
 
