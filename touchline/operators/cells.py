@@ -53,8 +53,8 @@ class Cells:
     ):
         self._cell = f"_cell_{len(on)}"
         self.on = [*on, self._cell]
-        self._centres = Summaries(_train_centres(vectors, on, self._cell, cell_rows), on, BROADCAST_CELLS)
-        self.members = materialise(self.home(thin_out(vectors) if thin_out else vectors))
+        centres = Summaries(_train_centres(vectors, on, self._cell, cell_rows), on, BROADCAST_CELLS)
+        self.members = materialise(self._at_nearest(centres, thin_out(vectors) if thin_out else vectors))
 
         def box(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
             members = to_matrix(rows["vector"])
@@ -62,11 +62,14 @@ class Cells:
 
         located = self.members.select(*self.on, "vector")
         boxes = summarise_groups(located, self.on, {"lowest": np.minimum, "highest": np.maximum}, box)
-        outlines = lookup(boxes, self._centres.frame, self.on, nulls_match=True)
+        outlines = lookup(boxes, centres.frame, self.on, nulls_match=True)
         self._outlines = Summaries(outlines, on, BROADCAST_CELLS)
 
     def home(self, queries: DataFrame) -> DataFrame:
-        """Each query with the cell that it would be a member of."""
+        """Each query with the nearest cell that has members."""
+        return self._at_nearest(self._outlines, queries)
+
+    def _at_nearest(self, cells: Summaries, queries: DataFrame) -> DataFrame:
         cell, kept = self._cell, queries.columns
 
         def route(rows: pa.RecordBatch, centres: pa.RecordBatch) -> Iterator[Columns]:
@@ -74,13 +77,13 @@ class Cells:
             nearest = _nearest(to_matrix(rows["vector"]), to_matrix(centres["centre"]))
             yield columns_of(rows, kept) | columns_of(centres, [cell], nearest)
 
-        return self._centres.apply(queries, route, schema_of(queries, kept, f"{cell} int"))
+        return cells.apply(queries, route, schema_of(queries, kept, f"{cell} int"))
 
     def within_reach(self, queries: DataFrame, effort: float | None = None, skip_home: bool = False) -> DataFrame:
         """One row per query and cell that may hold a vector at least as similar as the query's `floor`.
 
         With an `effort`, a query is sent to no more than about `effort` times the square root of the
-        number of cells, nearest centres first.
+        number of cells, nearest centres first. With `skip_home`, it is not sent to its `home` again.
         """
         cell, kept = self._cell, queries.columns
 

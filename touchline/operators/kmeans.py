@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.operators.batches import Columns, columns_of, schema_of, to_lists, to_matrix, to_values
 from touchline.operators.joins import lookup
@@ -20,16 +22,40 @@ MAX_PASSES = 100
 
 # Clusters have settled once at most this share of each group has another cluster's mean nearer.
 SETTLED_SHARE = 0.01
+
+# A group's state is three vectors per cluster, some tens of kilobytes.
 BROADCAST_GROUPS = 1000
 
 # A pass yields the centres that it assigned by, and the totals of those clusters and of the given start.
-PASS_MERGE = {
-    "centres": np.fmax,
-    "sums": np.add,
-    "counts": np.add,
-    "start_sums": np.add,
-    "start_counts": np.add,
-}
+PASS_MERGE = {"centres": np.fmax, "sums": np.add, "counts": np.add, "start_sums": np.add, "start_counts": np.add}
+
+
+class Totals(NamedTuple):
+    """The sum of each cluster's vectors, and their number."""
+
+    sums: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, points: np.ndarray, labels: np.ndarray, k: int) -> Totals:
+        membership = np.eye(k)[labels]
+        return cls(membership.T @ points, membership.sum(axis=0))
+
+    @classmethod
+    def read(cls, state: pa.RecordBatch, prefix: str = "") -> Totals:
+        counts = to_matrix(state[f"{prefix}counts"])[0]
+        return cls(to_matrix(state[f"{prefix}sums"]).reshape(len(counts), -1), counts)
+
+    def as_columns(self, prefix: str = "") -> dict[str, pa.Array]:
+        return {prefix + name: to_lists(values.reshape(1, -1)) for name, values in self._asdict().items()}
+
+    def means(self) -> np.ndarray:
+        """An empty cluster's mean is NaN."""
+        return self.sums / np.where(self.counts > 0, self.counts, np.nan)[:, None]
+
+    def explained(self) -> float:
+        """The part of the vectors' sum of squares that the means account for; more is a better fit."""
+        return float(np.nansum(self.sums * self.means()))
 
 
 def cluster_groups(
@@ -47,52 +73,55 @@ def cluster_groups(
     for _ in range(MAX_PASSES):
         state = Summaries(_reassign(vectors, state, on, k), on, BROADCAST_GROUPS)
         members = materialise(_members(vectors, state, on, k))
-        if members.groupBy(*on).agg({"misplaced": "avg"}).where(f"`avg(misplaced)` > {SETTLED_SHARE}").isEmpty():
+        misplaced = members.groupBy(*on).agg(F.expr("avg(int(misplaced)) AS share"))
+        if misplaced.where(F.col("share") > SETTLED_SHARE).isEmpty():
             break
-    firsts = members.groupBy(*on, "cluster").min("id")
-    numbers = top_per_group(firsts, on, ["min(id)"], k).selectExpr(*on, "cluster", "place - 1 AS cluster_no")
-    means = lookup(numbers, state.frame, on, nulls_match=True).selectExpr(
-        *on,
-        "cluster_no",
-        "bigint(counts[cluster]) AS members",
-        f"transform(slice(sums, int(cluster * size(sums) / {k}) + 1, int(size(sums) / {k})),"
-        " total -> total / counts[cluster]) AS mean",
+
+    firsts = members.groupBy(*on, "cluster").agg(F.min("id").alias("first_id"))
+    numbers = top_per_group(firsts, on, ["first_id"], k).selectExpr(*on, "cluster", "place - 1 AS cluster_no")
+    totals = lookup(numbers, state.frame.selectExpr("*", f"int(size(sums) / {k}) AS width"), on, nulls_match=True)
+    mean = "transform(slice(sums, cluster * width + 1, width), total -> total / counts[cluster]) AS mean"
+    return (
+        lookup(members, numbers, [*on, "cluster"], nulls_match=True).select("id", *on, "cluster_no", "distance"),
+        totals.selectExpr(*on, "cluster_no", "bigint(counts[cluster]) AS members", mean),
     )
-    numbered = lookup(members, numbers, [*on, "cluster"], nulls_match=True)
-    return numbered.select("id", *on, "cluster_no", "distance"), means
 
 
 def _warm_start(vectors: DataFrame, on: Sequence[str], k: int, rows: int) -> DataFrame:
-    """The totals of clusters found on a sample, by splitting the start's loosest cluster until there are k."""
+    """Cluster a sample, after splitting the start's loosest cluster along its widest axis until there are k."""
 
     def train(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by("id")
         points, labels = to_matrix(sample["vector"].combine_chunks()), sample["start"].to_numpy().copy()
-        for unused in np.setdiff1d(np.arange(k), labels):
-            offsets = points - _means(*_totals(points, labels, k))[labels]
+        start = Totals.of(points, labels, k)
+        for unused in np.flatnonzero(start.counts == 0):
+            offsets = points - Totals.of(points, labels, k).means()[labels]
             loosest = np.flatnonzero(labels == np.bincount(labels, (offsets**2).sum(axis=1)).argmax())
-            widest = np.linalg.eigh(offsets[loosest].T @ offsets[loosest])[1][:, -1]
+            widest = np.linalg.eigh(offsets[loosest].T @ offsets[loosest]).eigenvectors[:, -1]
             labels[loosest[offsets[loosest] @ widest > 0]] = unused
         for _ in range(MAX_PASSES):
-            labels, before = _nearest(points, _means(*_totals(points, labels, k))), labels
+            labels, before = _nearest(points, Totals.of(points, labels, k).means()), labels
             if np.array_equal(labels, before):
                 break
-        sums, counts = _totals(points, labels, k)
-        return pa.table(columns_of(sample.slice(0, 1), on) | _as_row(sums=sums, counts=counts))
+        found = Totals.of(points, labels, k).as_columns() | start.as_columns("start_")
+        return pa.table(columns_of(sample.slice(0, 1), on) | found)
 
-    schema = schema_of(vectors, on, "sums array<double>, counts array<double>")
+    schema = schema_of(vectors, on, ", ".join(f"{name} array<double>" for name in PASS_MERGE if name != "centres"))
     return sample_groups(vectors, on, "id", rows, "warm start").groupBy(*on).applyInArrow(train, schema)
 
 
 def _reassign(vectors: DataFrame, state: Summaries, on: Sequence[str], k: int) -> DataFrame:
+    """One pass, from the means of the last clusters or, if that fits better, of the start."""
+
     def assign(rows: pa.RecordBatch, last: pa.RecordBatch) -> Iterator[Columns]:
-        groupings = [_stored_totals(last, prefix) for prefix in ("", "start_") if f"{prefix}sums" in last.schema.names]
-        centres = _means(*max(groupings, key=_explained))
+        centres = max(Totals.read(last), Totals.read(last, "start_"), key=Totals.explained).means()
         points = to_matrix(rows["vector"])
-        sums, counts = _totals(points, _nearest(points, centres), k)
-        start_sums, start_counts = _totals(points, to_values(rows["start"]), k)
-        totals = _as_row(centres=centres, sums=sums, counts=counts, start_sums=start_sums, start_counts=start_counts)
-        yield columns_of(rows.slice(0, 1), on) | totals
+        yield (
+            columns_of(rows.slice(0, 1), on)
+            | {"centres": to_lists(centres.reshape(1, -1))}
+            | Totals.of(points, _nearest(points, centres), k).as_columns()
+            | Totals.of(points, to_values(rows["start"]), k).as_columns("start_")
+        )
 
     schema = schema_of(vectors, on, ", ".join(f"{name} array<double>" for name in PASS_MERGE))
     return summarise_groups(state.apply(vectors, assign, schema), on, PASS_MERGE)
@@ -102,40 +131,17 @@ def _members(vectors: DataFrame, state: Summaries, on: Sequence[str], k: int) ->
     """Each row's cluster in the last pass. While the start still fits better, all count as `misplaced`."""
 
     def place(rows: pa.RecordBatch, last: pa.RecordBatch) -> Iterator[Columns]:
-        points, totals = to_matrix(rows["vector"]), _stored_totals(last, "")
-        labels, means = _nearest(points, to_matrix(last["centres"]).reshape(k, -1)), _means(*totals)
-        is_behind = _explained(totals) < _explained(_stored_totals(last, "start_")) * (1 - 1e-12)
+        points, totals = to_matrix(rows["vector"]), Totals.read(last)
+        labels = _nearest(points, to_matrix(last["centres"]).reshape(k, -1))
+        is_behind = totals.explained() < Totals.read(last, "start_").explained() * (1 - 1e-12)
         yield columns_of(rows, ["id", *on]) | {
             "cluster": labels,
-            "distance": np.linalg.norm(points - means[labels], axis=1),
-            "misplaced": ((_nearest(points, means) != labels) | is_behind).astype(np.int32),
+            "distance": np.linalg.norm(points - totals.means()[labels], axis=1),
+            "misplaced": (_nearest(points, totals.means()) != labels) | is_behind,
         }
 
-    return state.apply(vectors, place, schema_of(vectors, ["id", *on], "cluster int, distance double, misplaced int"))
-
-
-def _totals(points: np.ndarray, labels: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    membership = np.eye(k)[labels]
-    return membership.T @ points, membership.sum(axis=0)
-
-
-def _stored_totals(row: pa.RecordBatch, prefix: str) -> tuple[np.ndarray, np.ndarray]:
-    counts = to_matrix(row[f"{prefix}counts"])[0]
-    return to_matrix(row[f"{prefix}sums"]).reshape(len(counts), -1), counts
-
-
-def _as_row(**arrays: np.ndarray) -> Columns:
-    return {name: to_lists(values.reshape(1, -1)) for name, values in arrays.items()}
-
-
-def _means(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """An empty cluster's mean is NaN."""
-    return sums / np.where(counts > 0, counts, np.nan)[:, None]
-
-
-def _explained(totals: tuple[np.ndarray, np.ndarray]) -> float:
-    """The part of the vectors' sum of squares that their means account for; more is a better fit."""
-    return float(np.nansum(totals[0] * _means(*totals)))
+    schema = schema_of(vectors, ["id", *on], "cluster int, distance double, misplaced boolean")
+    return state.apply(vectors, place, schema)
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

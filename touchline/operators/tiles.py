@@ -29,19 +29,25 @@ BulkKernel = Callable[[pa.RecordBatch, list[tuple[range, range]]], Iterable[Colu
 
 # Up to this many oversized groups, at three numbers each, are broadcast; more are joined by shuffle.
 BROADCAST_GROUPS = 200_000
+
+# The number of tasks follows from the measured work; adaptive execution would only see its bytes.
 MIN_BLOCKS_PER_TASK = 0.25
 MAX_BLOCKS_PER_TASK = 64
 MAX_TASKS = 200_000
+
+# The block size for a side that must never be cut.
 WHOLE = 2**62
 
 
 class TileGrid:
     """How many blocks each group needs on either side, measured by one count over the keys.
 
-    Rows are dealt to blocks by a hash of their columns other than vectors, so the rows of a side must
-    differ in those. Null keys are equal to each other. The count also tells a caller how many rows are on
-    the left (`left_count`), the largest size that both sides of one group reach (`depth`), and whether
-    any left row meets more than one tile (`splits_right`).
+    Rows are dealt to blocks by a hash of their columns, in which the rows of a side must differ. Vectors
+    and doubles are left out of it, as a retried task might not reproduce their last bits. Null keys are
+    equal to each other.
+
+    The count also tells a caller how many rows are on the left (`left_count`), the largest size that both
+    sides of one group reach (`depth`), and whether any left row meets several tiles (`splits_right`).
     """
 
     def __init__(self, left: DataFrame, right: DataFrame, on: Sequence[str], left_rows: int, right_rows: int):
@@ -149,7 +155,7 @@ class TileGrid:
         grouped = side.selectExpr("*", self._group)
         if not self.is_split:
             return grouped.withColumnRenamed("_group", "_tile")
-        hashed = ", ".join(quoted(name) for name, data_type in side.dtypes if data_type != "binary")
+        hashed = ", ".join(quoted(name) for name, data_type in side.dtypes if data_type not in ("binary", "double"))
         return (
             lookup(grouped, self._oversized.select("_group", "_left_blocks", "_right_blocks"), ["_group"])
             .fillna(1, ["_left_blocks", "_right_blocks"])

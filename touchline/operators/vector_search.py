@@ -11,7 +11,7 @@ cells that provably may hold an answer, so results stay exact.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -42,7 +42,11 @@ BARRED_PENALTY = 1e15
 
 @dataclass(frozen=True)
 class Sizes:
-    """How a search is cut up. None of this changes an exact result."""
+    """How a search is cut up. None of this changes an exact result.
+
+    A tile is a `query_block` by a `candidate_block` of rows. A group is split into cells of about
+    `cell_rows` once both its sides reach `index_from`, and such cells again, up to `index_levels` deep.
+    """
 
     query_block: int = 4096
     candidate_block: int = 8192
@@ -141,8 +145,7 @@ class TopK:
     ):
         self._candidates, self._on, self._k = candidates, list(on), k
         self._preference, self._effort, self._sizes = preference, effort, sizes
-        self._level = sum(name.startswith("_cell") for name in on)
-        self._listed = [name for name in candidates.columns if name != "vector" and not name.startswith("_cell")]
+        self._listed = [name for name in candidates.columns if name != "vector"]
 
     def search(self, queries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """One row per query and listed candidate, ties to the lower id.
@@ -172,7 +175,7 @@ class TopK:
         if grid.splits_right and grid.left_count <= sizes.broadcast_queries:
             few = Summaries(queries, self._on, sizes.broadcast_queries)
             return few.apply(self._candidates, lambda candidates, asked: kernel(asked, candidates), schema), False
-        if grid.depth < sizes.index_from or self._level >= sizes.index_levels:
+        if grid.depth < sizes.index_from or not sizes.index_levels:
             return grid.map(kernel, schema), not grid.splits_right
         return self._through_index(queries, kept), False
 
@@ -187,7 +190,8 @@ class TopK:
             .withColumn("floor", (bar - preference.bonus_limit) / preference.weight if preference else bar)
         )
         visits = self._cells.within_reach(raised.drop("last"), self._effort, skip_home=True).drop("floor")
-        return at_home.unionByName(self._within_cells._contenders(visits, kept)[0])
+        away, _ = self._within_cells._contenders(visits, kept)
+        return at_home.unionByName(away).drop(self._cells.on[-1])
 
     @cached_property
     def _cells(self) -> Cells:
@@ -201,7 +205,8 @@ class TopK:
 
     @cached_property
     def _within_cells(self) -> TopK:
-        return TopK(self._cells.members, self._cells.on, self._k, self._preference, self._effort, self._sizes)
+        sizes = replace(self._sizes, index_levels=self._sizes.index_levels - 1)
+        return TopK(self._cells.members, self._cells.on, self._k, self._preference, self._effort, sizes)
 
 
 def _best_in_tile(preference: Preference | None, kept: Sequence[str], listed: Sequence[str]) -> Kernel:

@@ -83,8 +83,8 @@ def _player_rows(club_pages: DataFrame) -> DataFrame:
 def daily_progress(club_pages: DataFrame) -> DataFrame:
     """Pages, distinct urls, failures and player rows per UTC day and league.
 
-    A stream cannot count distinct values, so each url's first page of the day is added as a row of its
-    own, and these rows are counted.
+    A stream cannot count distinct values. So each page, copies included, leaves one mark for its id and
+    one for its url, and the distinct marks are counted.
     """
     day = ["day_start", "season", "comp"]
     pages = club_pages.withColumn("day_start", utc_day_start("fetched_at"))

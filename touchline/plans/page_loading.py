@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import lookup
+from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.plans import crawl
 from touchline.plans.transfers import KnownPlayers
 from touchline.session import concurrently, materialise
@@ -72,7 +72,11 @@ class _PageLedger:
         self._loaded = StoredTable(spark, f"{folder}/{name}_loaded_pages")
 
     def new_pages(self, pages: DataFrame) -> DataFrame:
-        return self._absent_from(self._loaded, pages)
+        """The ids are compared first, so that the markup of loaded pages is not shuffled for a few new ones."""
+        if not self._loaded.exists:
+            return pages
+        new_ids = self._absent_from(self._loaded, pages.select("page_id").distinct())
+        return pages.join(broadcast_if_small(new_ids), "page_id", "semi")
 
     def record(self, pages: DataFrame, rows: DataFrame, faults: DataFrame) -> DataFrame:
         concurrently(self._spark, partial(self._add, self._rows, rows), partial(self._add, self._quarantine, faults))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.spelling import block_ratio_of
-from touchline.plans.resolution import SIMILAR_NAME_RATIO, TIERS
+from touchline.plans.player_names import SIMILAR_NAME_RATIO, TIERS
 
 
 def tier_report(players: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.operators.frames import spread
 from touchline.plans import crawl
 from touchline.plans.page_loading import CurrentSquads, load_market_rows, load_signings
 from touchline.queries import output_folder
@@ -17,7 +18,7 @@ from touchline.sources.tables import Tables
 def league_club_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the club links on the league pages; each season's and league's missing ones go to `links_to_fetch`."""
     tables = Tables(spark, data_dir)
-    links = materialise(crawl.club_links(read_league_pages(tables["league_pages"]), tables["club_pages"]))
+    links = materialise(crawl.club_links(read_league_pages(spread(tables["league_pages"])), tables["club_pages"]))
     to_fetch = StoredTable(spark, f"{output_folder(spark, output_dir)}/links_to_fetch", ["season"])
     to_fetch.replace(links.where("NOT is_stored").drop("is_stored").sortWithinPartitions("season", "comp"))
     return links.select("season", "comp", "club_url", "times_listed", "first_seen", "is_stored")
@@ -31,8 +32,8 @@ def market_rows_job(
     seasons: list[str] | None = None,
 ) -> DataFrame:
     """Turn club pages into typed squad-list rows and append them to the market table."""
-    tables = Tables(spark, data_dir)
-    return load_market_rows(tables["club_pages"], tables.codes, output_folder(spark, output_dir), leagues, seasons)
+    tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
+    return load_market_rows(spread(tables["club_pages"]), tables.codes, output, leagues, seasons)
 
 
 def transfer_rows_job(
@@ -40,18 +41,19 @@ def transfer_rows_job(
 ) -> DataFrame:
     """Turn transfer pages into signings and append those whose buyer and player are known."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
-    return load_signings(tables["transfer_pages"], tables["player_seasons"], tables.codes, output, years)
+    return load_signings(spread(tables["transfer_pages"]), tables["player_seasons"], tables.codes, output, years)
 
 
 def club_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the club pages and player rows that cannot be parsed, to be fetched again or repaired."""
-    return crawl.club_page_faults(read_club_pages(Tables(spark, data_dir)["club_pages"]))
+    return crawl.club_page_faults(read_club_pages(spread(Tables(spark, data_dir)["club_pages"])))
 
 
 def transfer_page_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every arrival on the transfer pages, unreadable ones included, with the fee as printed."""
     tables = Tables(spark, data_dir)
-    return crawl.arrivals(read_transfer_pages(tables["transfer_pages"]), tables.codes).drop("url", "fetched_at")
+    pages = read_transfer_pages(spread(tables["transfer_pages"]))
+    return crawl.arrivals(pages, tables.codes).drop("url", "fetched_at")
 
 
 def market_refetch_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,5 +61,5 @@ def market_refetch_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     tables = Tables(spark, data_dir)
     squads = CurrentSquads(spark, f"{output_folder(spark, output_dir)}/current_squads", tables.codes)
     for batch in in_halves(tables["club_pages"], "fetched_at"):
-        squads.merge(batch)
+        squads.merge(spread(batch))
     return squads.read()

@@ -2,37 +2,41 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import nations, resolution_reports
-from touchline.plans.resolution import MarketNames, spelling_suggestions, stat_clubs
+from touchline.plans import club_names, nations, resolution_reports
+from touchline.plans.player_names import spelling_suggestions
+from touchline.plans.resolution import MarketNames
 from touchline.plans.stat_lines import sound_lines
-from touchline.session import concurrently
+from touchline.session import concurrently, materialise_all
 from touchline.sources.tables import Tables
 
 
 def club_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each short club name to the market site's full name within its league and season."""
-    lines, names = _lines_and_names(spark, data_dir)
-    return names.resolve_clubs(stat_clubs(lines))
+    tables = Tables(spark, data_dir)
+    return club_names.resolve_clubs(*_both_sites_clubs(tables), tables.codes)
 
 
 def club_match_edit_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-check the club matches by edit distance, and flag where the two measures disagree."""
-    lines, names = _lines_and_names(spark, data_dir)
-    return names.cross_check_clubs(stat_clubs(lines))
+    tables = Tables(spark, data_dir)
+    clubs, listed = _both_sites_clubs(tables)
+    return club_names.cross_check_clubs(club_names.resolve_clubs(clubs, listed, tables.codes), listed)
 
 
 def club_one_to_one_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match clubs so that no market club is given to two statistics clubs."""
-    lines, names = _lines_and_names(spark, data_dir)
-    return names.pair_clubs(stat_clubs(lines))
+    tables = Tables(spark, data_dir)
+    return club_names.pair_clubs(*_both_sites_clubs(tables), tables.codes)
 
 
 def player_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each player to the market site's spelling by name, birth year and nation within the club."""
-    lines, names = _lines_and_names(spark, data_dir)
-    return names.players_of(lines)
+    tables = Tables(spark, data_dir)
+    return MarketNames(tables["market_rows"], tables.codes).players_of(_sound(tables))
 
 
 def resolution_tier_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,22 +46,20 @@ def resolution_tier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolution_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find market names that several statistics names went to, which merges different clubs or players."""
-    lines, names = _lines_and_names(spark, data_dir)
-    resolved = concurrently(spark, lambda: names.resolve_clubs(stat_clubs(lines)), lambda: names.players_of(lines))
-    return resolution_reports.collisions(*resolved)
+    resolutions = [partial(resolve, spark, data_dir) for resolve in (club_name_resolution, player_name_resolution)]
+    return resolution_reports.collisions(*concurrently(spark, *resolutions))
 
 
 def approx_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest market spellings for unmatched names across a whole season, for when the club is wrong."""
     tables = Tables(spark, data_dir)
-    return spelling_suggestions(sound_lines(tables["stat_rows"], tables.layout), tables["market_rows"])
+    return spelling_suggestions(_sound(tables), tables["market_rows"])
 
 
 def nation_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each nation token is standardised, and which ones the list or the market site lacks."""
     tables = Tables(spark, data_dir)
-    lines = sound_lines(tables["stat_rows"], tables.layout)
-    return nations.code_coverage(lines, tables["market_rows"], tables.codes)
+    return nations.code_coverage(_sound(tables), tables["market_rows"], tables.codes)
 
 
 def nation_fuzzy_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +68,9 @@ def nation_fuzzy_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return nations.suggest_codes(tables["stat_rows"], tables["market_rows"], tables.codes)
 
 
-def _lines_and_names(spark: SparkSession, data_dir: str) -> tuple[DataFrame, MarketNames]:
-    tables = Tables(spark, data_dir)
-    return sound_lines(tables["stat_rows"], tables.layout), MarketNames(tables["market_rows"], tables.codes)
+def _sound(tables: Tables) -> DataFrame:
+    return sound_lines(tables["stat_rows"], tables.layout)
+
+
+def _both_sites_clubs(tables: Tables) -> list[DataFrame]:
+    return materialise_all(club_names.stat_clubs(_sound(tables)), club_names.listed_clubs(tables["market_rows"]))

@@ -45,7 +45,7 @@ def stream_market_last_club(spark: SparkSession, data_dir: str, output_dir: str
 def stream_clean_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean statistics lines and resolve their names as they arrive."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
-    names = MarketNames(tables["market_rows"], tables.codes, many_batches=True)
+    names = MarketNames(tables["market_rows"], tables.codes, small_batches=True)
     return statistics.follow_stat_lines(tables.stream("stat_rows"), tables.layout, names, output).catch_up()
 
 

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.operators.batches import Columns, columns_of, schema_of, to_batches, to_values
-from touchline.operators.frames import spread
 from touchline.sources.markup import TreeReader, attribute_of, lines_of, text_of
 
+PAGE = ["page_id"]
+
 # Where the market site's markup keeps each item.
 LIST = ".//div[@id='yw1']"
 TABLE_ROWS = "table/tbody/tr"
@@ -41,27 +42,33 @@ ARRIVAL_FEE_CLASSES = ("rechts ", "rechts bg_blau_20")
 
 def read_league_pages(pages: DataFrame) -> DataFrame:
     """Each distinct page with the `links` in its list of clubs."""
-    return _read(pages, _league_page, "links array<string>")
+    return _parse(pages, _league_page, "links array<string>").dropDuplicates(PAGE)
 
 
 def read_club_pages(pages: DataFrame) -> DataFrame:
     """Each distinct page with its `squad` and `players`; both are null if the page lacks either."""
+    return parse_club_pages(pages).dropDuplicates(PAGE)
+
+
+def parse_club_pages(pages: DataFrame) -> DataFrame:
+    """Like `read_club_pages`, for a caller that drops copies itself."""
     player = "lines: array<string>, value: string, flag: string, note: string"
-    return _read(pages, _club_page, f"squad string, players array<struct<{player}>>")
+    return _parse(pages, _club_page, f"squad string, players array<struct<{player}>>")
 
 
 def read_transfer_pages(pages: DataFrame) -> DataFrame:
     """Each distinct page with its `arrivals`, and what is wrong with each box that could not be read."""
     texts = ("buyer", "name", "flag", "position", "value", "seller", "fee")
     arrival = ", ".join(f"{name}: string" for name in texts)
-    return _read(pages, _transfer_page, f"arrivals array<struct<{arrival}>>, box_faults array<string>")
+    findings = f"arrivals array<struct<{arrival}>>, box_faults array<string>"
+    return _parse(pages, _transfer_page, findings).dropDuplicates(PAGE)
 
 
-def _read(pages: DataFrame, pick: Callable[[Element], tuple], picked: str) -> DataFrame:
-    """Replace `html` by `has_html` and what `pick` finds, once per `page_id`.
+def _parse(pages: DataFrame, pick: Callable[[Element], tuple], picked: str) -> DataFrame:
+    """Replace `html` by `has_html` and what `pick` finds. This works on streams as well.
 
-    Copies of a page are thinned out within each batch before it is parsed, and the rest afterwards,
-    when only the small findings have to be shuffled. This works on streams as well.
+    Copies of a page within a batch are parsed once. The others are best dropped afterwards, when only
+    the small findings have to be shuffled and not the markup.
     """
     kept = [name for name in pages.columns if name != "html"]
     schema = schema_of(pages, kept, f"has_html boolean, {picked}")
@@ -74,8 +81,7 @@ def _read(pages: DataFrame, pick: Callable[[Element], tuple], picked: str) -> Da
             findings = zip(*(pick(reader.read(html.as_py())) for html in batch["html"]))
             yield columns_of(batch, kept) | {"has_html": batch["html"].is_valid()} | dict(zip(names, findings))
 
-    parsed = spread(pages).mapInArrow(lambda batches: to_batches(outputs(batches), arrow_schema), schema)
-    return parsed.dropDuplicates(["page_id"])
+    return pages.mapInArrow(lambda batches: to_batches(outputs(batches), arrow_schema), schema)
 
 
 def _league_page(page: Element) -> tuple[list[str]]:

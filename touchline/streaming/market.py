@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.frames import spread
 from touchline.plans import crawl
 from touchline.plans.market import MARKET_PLAYER, last_clubs
 from touchline.plans.transfers import KnownPlayers
 from touchline.session import concurrently
 from touchline.sources.lookups import CodeLists
-from touchline.sources.pages import read_club_pages, read_transfer_pages
+from touchline.sources.pages import parse_club_pages, read_club_pages, read_transfer_pages
 from touchline.sources.stored_table import StoredTable
 from touchline.streaming.sinks import StreamJob, merge_into, upsert
 
@@ -31,13 +32,13 @@ def follow_club_pages(pages: DataFrame, codes: CodeLists, output_dir: str) -> St
         faults = crawl.club_page_faults(parsed)
         concurrently(spark, partial(table.append, rows, label), partial(quarantine.append, faults, label))
 
-    return StreamJob(read_club_pages(pages), handle, table)
+    return StreamJob(read_club_pages(spread(pages)), handle, table)
 
 
 def follow_crawl_progress(pages: DataFrame, output_dir: str) -> StreamJob:
     """Keep the crawl's daily figures in `crawl_progress`. A late page corrects the day it belongs to."""
     table = StoredTable(pages.sparkSession, f"{output_dir}/crawl_progress", ["season"])
-    days = crawl.daily_progress(read_club_pages(pages))
+    days = crawl.daily_progress(parse_club_pages(spread(pages)))
     return StreamJob(days, partial(upsert, table, key=["day_start", "season", "comp"]), table, "update")
 
 
@@ -61,7 +62,7 @@ def follow_transfer_pages(pages: DataFrame, entries: DataFrame, codes: CodeLists
         fresh = _latest_sightings(seen, "count(DISTINCT page_id)")
         merge_into(table, fresh, label, lambda old, new: _latest_sightings(old.unionByName(new), "sum(sightings)"))
 
-    return StreamJob(read_transfer_pages(pages), handle, table)
+    return StreamJob(read_transfer_pages(spread(pages)), handle, table)
 
 
 def _latest_sightings(seen: DataFrame, sightings: str) -> DataFrame:
