@@ -35,7 +35,7 @@ def test_stat_files_are_read_by_position_and_every_line_is_accounted_for(spark,
         ]
     [first] = rows_of(StoredTable(spark, tmp_path / "out/loaded/Goal_keeping").read().where("rk = '1'"))
     assert (first["player"], first["save_pct"], first["pk_pct"]) == (' Zoë, "Z"\nJr.\\', "71.5", "NaN")
-    rejected = rows_of(StoredTable(spark, tmp_path / "out/quarantine").read())
+    rejected = rows_of(StoredTable(spark, tmp_path / "out/loaded_quarantine").read())
     assert sorted(row["reason"] for row in rejected) == ["unknown_kind", "wrong_width", "wrong_width"]
     assert all(str(season) in row["path"] for row in rejected)
 

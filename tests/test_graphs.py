@@ -17,12 +17,13 @@ def test_components_of_a_long_path_a_hub_and_scattered_pairs(spark, finishing_ed
     edges = [*pairwise(path), *((2000, spoke) for spoke in range(1000, 1300)), (5000, 5000), (-1, 3000)]
     edges += [(dice.randrange(3000, 3200), dice.randrange(3000, 3200)) for _ in range(80)]
     expected = components({node for a, b in edges if a != b for node in (a, b)}, edges)
-    found = connected_components(spark.createDataFrame(edges, "a long, b long"), finishing_edges)
+    graph = spark.createDataFrame(edges, "a long, b long").selectExpr("*", "b >= 3000 AS scope")
+    found = connected_components(graph, ["scope"], finishing_edges)
     assert sorted(found.collect()) == sorted(expected.items())
 
 
 def test_a_graph_without_edges_has_no_components(spark):
-    assert connected_components(spark.createDataFrame([(1, 1)], "a long, b long")).isEmpty()
+    assert connected_components(spark.createDataFrame([(1, 1, "g")], ["a", "b", "scope"]), ["scope"]).isEmpty()
 
 
 @pytest.mark.parametrize("walked_nodes", [10**6, 0], ids=["walked", "by pointer jumping"])

@@ -13,7 +13,9 @@ from touchline.functions.spelling import BLOCK_RATIO, EDIT_RATIO, NameList
 from touchline.operators import name_search
 from touchline.operators.name_search import best_matches, close_matches, match_one_to_one
 from touchline.plans import catalogue
+from touchline.plans.nations import suggest_codes
 from touchline.queries import names, scouting
+from touchline.sources.lookups import CodeLists
 
 TEXTS = st.text("ab cé😀", max_size=14)
 
@@ -95,12 +97,20 @@ def test_guesses_are_the_same_when_near_spellings_are_joined_first(spark, rough,
     assert_same_rows(scouting.fuzzy_player_lookup(spark, rough.folder), expected)
 
 
+def test_a_token_that_opens_one_countrys_name_gets_that_code(spark):
+    codes = CodeLists({"nation_name": {"Germany": "DEU", "Peru": "PER", "Chile": "CHL", "China": "CHN"}})
+    lines = spark.createDataFrame([(text, "or North") for text in ("de GER", "CHI", "PER", None)], ["nation", "comp"])
+    found = suggest_codes(lines, lines.limit(0), codes).select("raw_text", "suggested_code", "nation")
+    assert sorted(found.collect()) == [("CHI", "CHL", "CHI"), ("GER", "DEU", "DEU")]
+
+
 def test_a_misspelt_country_gets_its_code_and_an_unknown_one_keeps_its_name(spark, rough):
     found = {row["raw_text"]: row for row in rows_of(names.nation_fuzzy_search(spark, rough.folder))}
     assert (found["Balbarria"]["nation"], found["Balbarria"]["matched_text"]) == ("BAL", "Balbaria")
     assert (found["Nowhere"]["nation"], found["Nowhere"]["accepted"]) == ("Nowhere", False)
     known, fold = rough.code_list("nation_code") | rough.code_list("nation_name"), rough.folder_of_names()
-    spellings = [fold(other).lower() for other in [*known, *known.values()]]
+    openings = [name[:3] for name in rough.code_list("nation_name")]
+    spellings = [fold(other).lower() for other in [*known, *known.values(), *openings]]
     for text, row in found.items():
         assert text not in known
         assert row["ratio"] == max(ratio(fold(text).lower(), other) for other in spellings)

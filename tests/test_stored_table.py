@@ -34,6 +34,14 @@ def test_replacing_leaves_other_partitions_and_can_empty_one(spark, table, rows)
     assert content(spark, table) == [] and table.read().columns == ["season", "n"]
 
 
+def test_a_table_opened_by_its_path_keeps_its_partitions(spark, table, rows):
+    table.append(rows(("a", 1), ("b", 2)))
+    reopened = StoredTable(spark, table.path)
+    reopened.replace(reopened.read())
+    reopened.replace_partitions(rows(("a", 3)))
+    assert content(spark, table) == [("a", 3), ("b", 2)]
+
+
 def test_files_that_were_never_committed_stay_invisible(spark, table, rows):
     table.append(rows(("a", 1)))
     rows(("a", 2)).write.partitionBy("season").parquet(f"{table.path}/write=stopped")

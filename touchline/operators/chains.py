@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.frames import stack
+from touchline.operators.frames import largest_group, stack
 from touchline.operators.joins import lookup
 from touchline.session import materialise_as_table
 
@@ -25,7 +25,7 @@ def follow_chains(nodes: DataFrame, on: Sequence[str], walked_nodes: int = WALKE
     distance covered with every join.
     """
     nodes = materialise_as_table(nodes)
-    if nodes.groupBy(*on).count().where(F.col("count") > walked_nodes).isEmpty():
+    if largest_group(nodes, on) <= walked_nodes:
         schema = "id long, length long, last_id long, closed boolean, weight long"
         return nodes.groupBy(*on).applyInArrow(_walk, schema)
     loops = materialise_as_table(_loops(nodes))

@@ -2,38 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.frames import largest_group
 from touchline.operators.joins import lookup
 from touchline.session import materialise_as_table
 
-# A graph with at most this many edges (16 MB) is finished in a single task.
-FINISHING_EDGES = 1_000_000
+# A group with at most this many edges (8 MB) needs no further shrinking.
+FINISHING_EDGES = 500_000
 
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, on: Sequence[str], finishing_edges: int = FINISHING_EDGES) -> DataFrame:
     """Each `node` that has an edge (`a`, `b`) to another, with its `component`: the lowest node in it.
 
-    In each pass every node merges into the neighbour with the lowest hash, or stays if its own is
-    lower. That shrinks the graph by a constant factor however long its chains are, and hubs are
-    handled by partial aggregation (after Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Once the graph is small it is finished at once, and the merges are undone.
+    No component may span two groups of `on`. In each pass every node merges into the neighbour with the
+    lowest hash, or stays if its own is lower. That shrinks the graph by a constant factor however long
+    its chains are, and hubs are handled by partial aggregation (after Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020). Once every group is small, each is finished by
+    one task, and the merges are undone.
     """
-    edges = _distinct_edges(edges)
+    edges = _distinct_edges(edges, on)
     merges: list[DataFrame] = []
-    while edges.count() > finishing_edges:
+    while largest_group(edges, on) > finishing_edges:
         merges.append(materialise_as_table(_leaders(edges, seed=len(merges))))
         for end in ("a", "b"):
             edges = lookup(edges, merges[-1].withColumnRenamed("node", end), [end])
             edges = edges.drop(end).withColumnRenamed("leader", end)
-        edges = _distinct_edges(edges)
+        edges = _distinct_edges(edges, on)
 
-    labels = materialise_as_table(edges.coalesce(1).mapInArrow(_label_all, "node long, component long"))
+    labels = materialise_as_table(edges.groupBy(*on).applyInArrow(_finish, "node long, component long"))
     if not merges:
         return labels
     for leaders in reversed(merges):
@@ -43,8 +45,8 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
     return lookup(labels, lowest, ["component"]).selectExpr("node", "lowest AS component")
 
 
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+def _distinct_edges(edges: DataFrame, on: Sequence[str]) -> DataFrame:
+    ordered = edges.where("a != b").selectExpr(*on, "least(a, b) AS a", "greatest(a, b) AS b")
     return materialise_as_table(ordered.distinct())
 
 
@@ -59,12 +61,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _label_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _finish(edges: pa.Table) -> pa.Table:
     """Hook each tree under the lowest tree it touches, flatten, and repeat until no edge joins two."""
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, numbered = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+    nodes, numbered = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
     a, b = numbered.reshape(2, -1)
     parent = np.arange(len(nodes))
     while np.any(a != b):
@@ -72,4 +71,4 @@ def _label_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while np.any(parent[parent] != parent):
             parent = parent[parent]
         a, b = parent[a], parent[b]
-    yield pa.record_batch({"node": nodes, "component": nodes[parent]})
+    return pa.table({"node": nodes, "component": nodes[parent]})

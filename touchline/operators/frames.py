@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 SMALL_TABLE_ROWS = 100_000
 
@@ -24,6 +25,11 @@ def distinct_values(frame: DataFrame, column: Column | str) -> list:
     return sorted(value for (value,) in collect_small(values, f"the list of {values.columns[0]} values"))
 
 
+def largest_group(frame: DataFrame, on: Sequence[str]) -> int:
+    """The number of rows in the largest group; 0 if there are none."""
+    return frame.groupBy(*on).count().agg(F.max("count")).first()[0] or 0
+
+
 def cores_of(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 

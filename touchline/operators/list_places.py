@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.scores import RANKING_SCALE
 from touchline.operators.batches import Columns, schema_of, to_values
+from touchline.operators.frames import largest_group
 from touchline.operators.joins import lookup, never_broadcast
 from touchline.operators.sampling import lot
 from touchline.operators.tiles import TileGrid
@@ -59,9 +60,8 @@ def _slices(vectors: DataFrame, on: Sequence[str], limit: int | None) -> Iterato
     if limit is None:
         yield vectors
         return
-    largest = vectors.groupBy(*on).count().agg(F.max("count")).first()[0] or 1
     draw = lot("id", "list places")
-    start, end = 0.0, SLICE_GROWTH * max(limit, 1) / largest
+    start, end = 0.0, SLICE_GROWTH * max(limit, 1) / max(largest_group(vectors, on), 1)
     while start < 1:
         yield vectors.where((draw >= start) & (draw < end))
         start, end = end, end * SLICE_GROWTH

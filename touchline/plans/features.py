@@ -35,8 +35,8 @@ BROADCAST_RANGES = 10_000
 
 BENCHMARK_QUANTILES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
 
-# A quantile sketch of this size is off by about 0.15% of the ranks.
-QUANTILE_SKETCH_SIZE = 2000
+# A quantile sketch of this size is about 25 kB, and rarely off by more than 0.25% of the ranks.
+QUANTILE_SKETCH_SIZE = 1024
 
 
 class FeatureSpace:

@@ -29,13 +29,14 @@ def lookalike_pools(entries: DataFrame, k: int = MUTUAL_NEIGHBOURS) -> DataFrame
     vectors = season_vectors(entries)
     links = materialise_as_table(
         neighbours(vectors, vectors, k)
-        .groupBy(F.expr("least(entry_id, neighbour_id) AS a"), F.expr("greatest(entry_id, neighbour_id) AS b"))
+        .selectExpr("season", "least(entry_id, neighbour_id) AS a", "greatest(entry_id, neighbour_id) AS b")
+        .groupBy("season", "a", "b")
         .count()
         .where("count = 2")
         .drop("count")
     )
     degrees = links.selectExpr("explode(array(a, b)) AS entry_id").groupBy("entry_id").count()
-    members = connected_components(links).toDF("entry_id", "group_id")
+    members = connected_components(links, SEASON).toDF("entry_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return (
         entries.join(lookup(members, sizes, ["group_id"]), "entry_id", "left")

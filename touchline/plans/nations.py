@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.fields import nation_token, player_name
+from touchline.functions.literals import constant
 from touchline.operators.joins import lookup
 from touchline.operators.name_search import best_matches
 from touchline.session import materialise
 from touchline.sources.lookups import CodeLists
 
-NATION_LISTS = ("nation_code", "nation_name")
+# Many tokens are simply the opening of the country's name, as GER is for Germany.
+TOKEN_LENGTH = 3
 
 # A suggestion is accepted if it is at least this alike and leads every other country by the margin.
 ACCEPTED_RATIO = 0.85
@@ -42,49 +46,44 @@ def code_coverage(lines: DataFrame, market_rows: DataFrame, codes: CodeLists) ->
 def suggest_codes(stat_rows: DataFrame, market_rows: DataFrame, codes: CodeLists) -> DataFrame:
     """A standard code for each nation text that no list has, from the most alike known spelling.
 
-    Known spellings are the lists' tokens, country names and codes, compared without case or accents.
-    A country that is in no list still resembles some other, so `nation` takes the suggestion only if it
-    is `accepted`, and otherwise keeps the text.
+    Case and accents play no part. A country that is in no list still resembles some other, so `nation`
+    takes the suggestion only if it is `accepted`, and otherwise keeps the text.
     """
-    known = {text: code for name in NATION_LISTS for text, code in codes[name].items()}
-    known = {code: code for code in known.values()} | known
-    table = pa.table({"rank": pa.array(known, pa.string()), "code": pa.array(known.values(), pa.string())})
-    spellings = stat_rows.sparkSession.createDataFrame(table).withColumn("match", F.lower(codes.folded("rank")))
+    spellings = _known_spellings(codes)
+
+    def comparable(frame: DataFrame, text: str, name: str) -> DataFrame:
+        return frame.withColumns({"scope": F.lit("world"), name: F.lower(F.trim(codes.folded(text)))})
 
     # Stray header lines are the ones whose league has no space.
-    tokens = stat_rows.where("contains(comp, ' ')").select(nation_token("nation").alias("raw_text"))
-    texts = tokens.selectExpr("'statistics' AS source", "raw_text").unionByName(
-        market_rows.selectExpr("'market' AS source", "nation AS raw_text")
-    )
-    unknown = materialise(
-        texts.groupBy("source", "raw_text")
-        .agg(F.count("*").alias("lines"))
-        .where(F.col("raw_text").isNotNull() & ~F.col("raw_text").isin(list(known)))
-        .withColumn("text", F.lower(F.trim(codes.folded("raw_text"))))
-    )
+    tokens = stat_rows.where("contains(comp, ' ')").select(F.lit("statistics"), nation_token("nation"))
+    texts = tokens.union(market_rows.select(F.lit("market"), "nation")).toDF("source", "raw_text")
+    is_listed = F.array_contains(constant(spellings["rank"].to_pylist(), "array<string>"), F.col("raw_text"))
+    unlisted = materialise(texts.groupBy("source", "raw_text").agg(F.count("*").alias("lines")).where(~is_listed))
 
     # Enough runners-up that one of them belongs to another country.
-    top = 1 + max((list(known.values()).count(code) for code in known.values()), default=0)
-    everywhere = F.lit(0)
-    matches = best_matches(
-        unknown.withColumn("scope", everywhere), spellings.withColumn("scope", everywhere), ["scope"], top=top
-    )
+    top = 1 + max(Counter(spellings["code"].to_pylist()).values(), default=0)
+    targets = comparable(stat_rows.sparkSession.createDataFrame(spellings), "match", "match")
+    accepted = f"ratio >= {ACCEPTED_RATIO} AND ratio - nvl(runner_up_ratio, 0) >= {ACCEPTED_MARGIN}"
     return (
-        matches.groupBy("source", "raw_text", "lines")
+        best_matches(comparable(unlisted, "raw_text", "text"), targets, ["scope"], top=top)
+        .groupBy("source", "raw_text", "lines")
         .agg(F.expr("sort_array(collect_list(struct(place, code, rank, score))) AS found"))
         .selectExpr(
-            "source",
-            "raw_text",
-            "lines",
+            "* EXCEPT (found)",
             "found[0].code AS suggested_code",
             "found[0].rank AS matched_text",
             "found[0].score AS ratio",
             "get(filter(found, other -> other.code != found[0].code), 0).score AS runner_up_ratio",
         )
-        .selectExpr(
-            "*",
-            f"(ratio >= {ACCEPTED_RATIO} AND ratio - nvl(runner_up_ratio, 0) >= {ACCEPTED_MARGIN}) IS TRUE"
-            " AS accepted",
-        )
-        .selectExpr("*", "if(accepted, suggested_code, raw_text) AS nation")
+        .withColumn("accepted", F.expr(f"({accepted}) IS TRUE"))
+        .withColumn("nation", F.expr("if(accepted, suggested_code, raw_text)"))
     )
+
+
+def _known_spellings(codes: CodeLists) -> pa.Table:
+    """The lists' tokens, country names and codes, and the names' openings. `rank` is the full text."""
+    listed = codes["nation_code"] | codes["nation_name"]
+    rows = {(text, text, code) for listed_text, code in listed.items() for text in (listed_text, code)}
+    rows |= {(name[:TOKEN_LENGTH], name, code) for name, code in codes["nation_name"].items()}
+    schema = pa.schema(dict.fromkeys(["match", "rank", "code"], pa.string()))
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in sorted(rows)], schema)

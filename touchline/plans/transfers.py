@@ -24,8 +24,8 @@ def with_season(transfers: DataFrame) -> DataFrame:
 
 
 def ingest_transfer_files(spark: SparkSession, folder: str, output_dir: str, line_breaks: bool = True) -> DataFrame:
-    """Load yearly transfer files into the table `transfers`, replacing their years, and return it."""
-    table = StoredTable(spark, f"{output_dir}/transfers", ["transfer_year"])
+    """Load yearly transfer files into the table `loaded_transfers`, replacing their years, and return it."""
+    table = StoredTable(spark, f"{output_dir}/loaded_transfers", ["transfer_year"])
     table.replace_partitions(read_transfer_files(spark, folder, line_breaks))
     return table.read()
 

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from touchline.operators.frames import distinct_values
 from touchline.sources.folders import CommitLog
 
+WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class StoredTable:
     """A folder of partitioned files, plus a commit log that says which of them are current.
@@ -20,7 +22,8 @@ class StoredTable:
     Every write goes to a new subfolder, `write=<id>/season=.../`, and counts only once it is committed,
     so readers always see the last complete table. A write may carry a `label`, such as a delivery or
     batch name; repeating a label does nothing. Superseded files stay until someone removes them, and
-    `table.replace(table.read())` compacts a table that many small appends have built.
+    `table.replace(table.read())` compacts a table that many small appends have built. The partition columns
+    and file format are fixed by the first write, so a table can be opened by its path alone.
     """
 
     def __init__(
@@ -32,9 +35,9 @@ class StoredTable:
         options: Mapping[str, str] | None = None,
     ):
         self.path = str(path).rstrip("/")
-        self._spark, self.partition_by = spark, list(partition_by)
-        self._format, self._options = file_format, dict(options or {})
-        self._log = CommitLog(spark, self.path)
+        self._spark, self._log = spark, CommitLog(spark, self.path)
+        wanted = {"partition_by": list(partition_by), "format": file_format, "options": dict(options or {})}
+        self._layout = self._log.latest["layout"] if self.exists else wanted
 
     @property
     def exists(self) -> bool:
@@ -52,55 +55,65 @@ class StoredTable:
         """The table as last committed, read with a `declared` schema or else the one it was written with."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
-        note = self._log.latest
-        schema = StructType.fromDDL(declared) if declared else StructType.fromJson(note["schema"])
+        schema = StructType.fromDDL(declared) if declared else self._schema
         if not self.folders:
             return self._spark.createDataFrame([], schema).limit(0)
-        reader = self._spark.read.format(note["format"]).options(**note["options"], basePath=self.path)
+        reader = self._spark.read.format(self._layout["format"]).options(**self._layout["options"], basePath=self.path)
         return reader.schema(schema).load([f"{self.path}/{name}" for name in self.folders]).to(schema)
 
     def read_touched_by(self, rows: DataFrame) -> DataFrame:
         """Only the partitions, by the first partition column, for which `rows` has rows."""
-        column = self.partition_by[0]
+        column = self._layout["partition_by"][0]
         return self.read().where(F.col(column).isin(distinct_values(rows, column)))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, creating the table if it is missing."""
-        self._write(rows, label, stays=lambda old, new: True)
+        self._write(self._fitted(rows), label, keep=lambda written: self.folders)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, label, stays=lambda old, new: False)
+        self._write(rows, label, keep=lambda written: [])
 
     def replace_partitions(self, rows: DataFrame, label: str | None = None, covering: Iterable = ()) -> None:
         """Replace the values of the first partition column that occur in `rows` or in `covering`."""
-        covered = {str(value) for value in covering}
-        self._write(rows, label, stays=lambda old, new: _value(old) not in covered | set(map(_value, new)))
 
-    def _write(self, rows: DataFrame, label: str | None, stays: Callable[[str, list[str]], bool]) -> None:
+        def untouched(written: list[str]) -> list[str]:
+            replaced = {*map(str, covering), *map(_value, written)}
+            return [name for name in self.folders if _value(name) not in replaced]
+
+        self._write(self._fitted(rows), label, keep=untouched)
+
+    @property
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._log.latest["schema"])
+
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        """The rows with their columns in the table's order. Rows of another shape are refused."""
+        if not self.exists:
+            return rows
+        ours, theirs = ({field.simpleString() for field in schema} for schema in (self._schema, rows.schema))
+        if ours != theirs:
+            raise ValueError(f"the rows do not fit the table at {self.path}: {sorted(ours ^ theirs)}")
+        return rows.to(self._schema)
+
+    def _write(self, rows: DataFrame, label: str | None, keep: Callable[[list[str]], list[str]]) -> None:
+        """Write the rows, then commit them together with the current folders that `keep` picks."""
         if self.has(label):
             return
-        schema = rows.schema.toNullable()
-        root = f"write=w{uuid.uuid4().hex}"
-        writer = rows.write.format(self._format).options(**self._options).partitionBy(*self.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(f"{self.path}/{root}")
-        written = self._partitions_in(root) if self.partition_by else [root]
-        kept = [name for name in self.folders if stays(name, written)]
-        if kept:
-            schema = self._matching_schema(schema)
-        labels = (self._log.latest["labels"] if self.exists else []) + ([label] if label else [])
-        layout = {"format": self._format, "options": self._options, "schema": schema.jsonValue()}
-        self._log.commit(layout | {"folders": kept + written, "labels": labels})
-
-    def _partitions_in(self, root: str) -> list[str]:
-        return [f"{root}/{name}" for name in self._log.folder.names(root) if "=" in name]
-
-    def _matching_schema(self, schema: StructType) -> StructType:
-        stored = StructType.fromJson(self._log.latest["schema"])
-        differences = {field.simpleString() for field in stored} ^ {field.simpleString() for field in schema}
-        if differences:
-            raise ValueError(f"the rows do not fit the table at {self.path}: {sorted(differences)}")
-        return stored
+        root, layout = f"write=w{uuid.uuid4().hex}", self._layout
+        options = layout["options"] | WITHOUT_SUCCESS_FILE
+        rows.write.save(f"{self.path}/{root}", layout["format"], partitionBy=layout["partition_by"], **options)
+        written = [root]
+        if layout["partition_by"]:
+            written = [f"{root}/{name}" for name in self._log.folder.names(root) if "=" in name]
+        self._log.commit(
+            {
+                "layout": layout,
+                "schema": rows.schema.toNullable().jsonValue(),
+                "folders": keep(written) + written,
+                "labels": (self._log.latest["labels"] if self.exists else []) + ([label] if label else []),
+            }
+        )
 
 
 def _value(partition_folder: str) -> str:

@@ -19,14 +19,14 @@ RUNNING_RATES = (RateRule("gls_90", ["gls"], [], ["min_90"], 1), RateRule("ast_9
 
 def follow_stat_lines(stat_rows: DataFrame, layout: StatLayout, names: MarketNames, output_dir: str) -> StreamJob:
     """Append cleaned lines to `live_stats`, and unsound ones to its quarantine. This needs no state."""
-    spark = stat_rows.sparkSession
-    table = StoredTable(spark, f"{output_dir}/live_stats", ["season", "kind"])
+    spark, partitions = stat_rows.sparkSession, ["season", "kind"]
+    table = StoredTable(spark, f"{output_dir}/live_stats", partitions)
     quarantine = StoredTable(spark, f"{output_dir}/live_stats_quarantine", ["season"])
 
     def handle(lines: DataFrame, label: str) -> None:
         concurrently(
             spark,
-            lambda: table.append(names.clean(sound_lines(lines, layout), table.partition_by), label),
+            lambda: table.append(names.clean(sound_lines(lines, layout), spread_by=partitions), label),
             lambda: quarantine.append(rejected_lines(lines, layout), label),
         )
 
