@@ -1,8 +1,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from touchline.sources import upserted_table
 from touchline.sources.stored_table import StoredTable
+from touchline.sources.upserted_table import UpsertedTable
 
 
 @pytest.fixture
@@ -63,6 +66,18 @@ def test_a_second_writer_cannot_undo_the_first(spark, table, rows):
     assert content(spark, table) == [("a", 1)]
 
 
+@pytest.mark.parametrize("adding_up", [False, True])
+def test_upserts_read_the_same_before_and_after_compaction(spark, tmp_path, rows, monkeypatch, adding_up):
+    monkeypatch.setattr(upserted_table, "WRITES_PER_COMPACTION", 3)
+    combine = (lambda parts: parts.groupBy("season").agg(F.expr("int(sum(n)) AS n"))) if adding_up else None
+    table = UpsertedTable(spark, tmp_path, ["season"], "season", combine)
+    table.upsert(rows(("a", 10), ("b", 7)), "first")
+    for n, total in ((1, 11), (2, 13), (2, 13), (3, 16)):
+        table.upsert(rows(("a", n)), f"change {n}")
+        assert sorted(table.read().collect()) == [("a", total if adding_up else n), ("b", 7)]
+    assert StoredTable(spark, tmp_path).writes_per_partition == {"a": 2, "b": 1}
+
+
 def test_reading_a_missing_table_says_so(table):
     with pytest.raises(FileNotFoundError):
         table.read()

@@ -19,6 +19,7 @@ SIGNING_COLUMNS = (
     *("page_id", "row_no", "transfer_year", "squad_in", "player_in"),
     *("nation_in", "pos_in", "market_value", "squad_out", "fee"),
 )
+CRAWL_DAY = ["day_start", "season", "comp"]
 
 # A player row's lines are shirt, name, position and birth.
 PLAYER_LINES = 4
@@ -86,14 +87,13 @@ def daily_progress(club_pages: DataFrame) -> DataFrame:
     A stream cannot count distinct values. So each page, copies included, leaves one mark for its id and
     one for its url, and the distinct marks are counted.
     """
-    day = ["day_start", "season", "comp"]
     pages = club_pages.withColumn("day_start", utc_day_start("fetched_at"))
     marks = pages.selectExpr(
-        *day, "inline(array((page_id, string(NULL) AS url), (NULL AS page_id, url)))", "array_size(players) AS rows"
+        *CRAWL_DAY, "stack(2, page_id, NULL, NULL, url) AS (page_id, url)", "array_size(players) AS rows"
     )
     return (
-        marks.dropDuplicates([*day, "page_id", "url"])
-        .groupBy(day)
+        marks.dropDuplicates([*CRAWL_DAY, "page_id", "url"])
+        .groupBy(CRAWL_DAY)
         .agg(
             F.count("page_id").alias("fetches"),
             F.count("url").alias("urls"),

@@ -19,8 +19,9 @@ from touchline.sources.lookups import CodeLists
 TOKEN_LENGTH = 3
 
 # A suggestion is accepted if it is at least this alike and leads every other country by the margin.
+# The margin matters for long names, which resemble each other in words such as "Republic of".
 ACCEPTED_RATIO = 0.85
-ACCEPTED_MARGIN = 0.05
+ACCEPTED_MARGIN = 0.10
 
 
 def code_coverage(lines: DataFrame, market_rows: DataFrame, codes: CodeLists) -> DataFrame:

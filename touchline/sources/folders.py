@@ -51,11 +51,11 @@ class CommitLog:
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
         notes = [name for name in self.folder.names("_commits") if name.endswith(".json")]
-        self._number = int(notes[-1].removesuffix(".json")) if notes else 0
+        self.number = int(notes[-1].removesuffix(".json")) if notes else 0
         self.latest = json.loads(self.folder.read_text(f"_commits/{notes[-1]}")) if notes else None
 
     def commit(self, note: dict) -> None:
         """Add a note. This fails if another job has added one since the log was opened."""
-        self.folder.publish_text(f"_commits/{self._number + 1:010d}.json", json.dumps(note))
-        self._number += 1
+        self.folder.publish_text(f"_commits/{self.number + 1:010d}.json", json.dumps(note))
+        self.number += 1
         self.latest = note

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
@@ -48,6 +49,15 @@ class StoredTable:
         """The subfolders that hold the current rows. Any other one may be removed."""
         return self._log.latest["folders"] if self.exists else []
 
+    @property
+    def writes_per_partition(self) -> Counter[str]:
+        return Counter(map(_value, self.folders))
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._log.number
+
     def has(self, label: str | None) -> bool:
         return self.exists and label in self._log.latest["labels"]
 

@@ -1,0 +1,61 @@
+"""Tables with one current row per key that take many small changes."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from touchline.operators.joins import lookup
+from touchline.operators.ranking import top_per_group
+from touchline.sources.stored_table import StoredTable
+
+# A partition is rewritten once this many writes have piled up in it.
+WRITES_PER_COMPACTION = 32
+
+
+class UpsertedTable:
+    """An upsert writes only its changes, so its cost does not depend on the size of the table.
+
+    Rows of the same key are merged when the table is read, and now and then for good. The latest one
+    wins, unless a function is given that should `combine` them, for instance by adding them up.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        partition: str,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        self._table = StoredTable(spark, path, [partition])
+        self._key, self._partition, self._combine = list(key), partition, combine
+        self.path = self._table.path
+
+    def upsert(self, changes: DataFrame, label: str) -> None:
+        """Apply changes that have one row per key, unless their label has been applied before."""
+        self._table.append(self._versioned(changes), label)
+        writes = self._table.writes_per_partition
+        if crowded := [value for value in writes if writes[value] >= WRITES_PER_COMPACTION]:
+            rows = self._table.read().where(F.col(self._partition).cast("string").isin(crowded))
+            self._table.replace_partitions(self._versioned(self._merged(rows)))
+
+    def read(self) -> DataFrame:
+        return self._merged(self._table.read())
+
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with a row of `wanted`, whose columns are the partition and some more of the key."""
+        rows = self._table.read_touched_by(wanted)
+        return self._merged(lookup(rows, wanted.distinct(), wanted.columns, "semi", nulls_match=True))
+
+    def _versioned(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_version", F.lit(self._table.version + 1))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        if max(self._table.writes_per_partition.values(), default=0) <= 1:
+            return rows.drop("_version")
+        if self._combine:
+            return self._combine(rows.drop("_version"))
+        return top_per_group(rows, self._key, [F.desc("_version")], 1).drop("place", "_version")

@@ -6,15 +6,15 @@ that number as its label, so tables that already have the batch skip it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.operators.joins import lookup
 from touchline.session import materialise
 from touchline.sources.stored_table import StoredTable
+from touchline.sources.upserted_table import UpsertedTable
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,7 @@ class StreamJob:
 
     stream: DataFrame
     handle: Callable[[DataFrame, str], None]
-    table: StoredTable
+    table: StoredTable | UpsertedTable
     output_mode: str = "append"
     has_state: bool = True
 
@@ -46,24 +46,3 @@ class StreamJob:
         """
         nothing = self.stream.sparkSession.createDataFrame([], batch.schema).limit(0)
         self.handle(nothing.union(materialise(batch) if self.has_state else batch), f"batch-{number}")
-
-
-def merge_into(
-    table: StoredTable, changes: DataFrame, label: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
-) -> None:
-    """Replace the partitions that `changes` touch by `merge(their stored rows, changes)`."""
-    if table.has(label):
-        return
-    if table.exists:
-        changes = materialise(changes)
-        changes = merge(table.read_touched_by(changes), changes)
-    table.replace_partitions(changes, label)
-
-
-def upsert(table: StoredTable, changes: DataFrame, label: str, key: Sequence[str]) -> None:
-    """Put `changes` in the place of the stored rows with the same key; null equals null."""
-
-    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return new.unionByName(lookup(stored, new.select(*key), key, "anti", nulls_match=True))
-
-    merge_into(table, changes, label, merge)

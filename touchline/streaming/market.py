@@ -15,7 +15,8 @@ from touchline.session import concurrently
 from touchline.sources.lookups import CodeLists
 from touchline.sources.pages import parse_club_pages, read_club_pages, read_transfer_pages
 from touchline.sources.stored_table import StoredTable
-from touchline.streaming.sinks import StreamJob, merge_into, upsert
+from touchline.sources.upserted_table import UpsertedTable
+from touchline.streaming.job import StreamJob
 
 SIGNING = ["transfer_year", "squad_in", "player_in", "nation_in", "squad_out"]
 SIGNING_TERMS = ["pos_in", "market_value", "fee"]
@@ -37,15 +38,15 @@ def follow_club_pages(pages: DataFrame, codes: CodeLists, output_dir: str) -> St
 
 def follow_crawl_progress(pages: DataFrame, output_dir: str) -> StreamJob:
     """Keep the crawl's daily figures in `crawl_progress`. A late page corrects the day it belongs to."""
-    table = StoredTable(pages.sparkSession, f"{output_dir}/crawl_progress", ["season"])
+    table = UpsertedTable(pages.sparkSession, f"{output_dir}/crawl_progress", crawl.CRAWL_DAY, "season")
     days = crawl.daily_progress(parse_club_pages(spread(pages)))
-    return StreamJob(days, partial(upsert, table, key=["day_start", "season", "comp"]), table, "update")
+    return StreamJob(days, table.upsert, table, "update")
 
 
 def follow_last_clubs(market_rows: DataFrame, output_dir: str) -> StreamJob:
     """Keep each player's owning club and value in `last_clubs`."""
-    table = StoredTable(market_rows.sparkSession, f"{output_dir}/last_clubs", ["season"])
-    return StreamJob(last_clubs(market_rows), partial(upsert, table, key=MARKET_PLAYER), table, "update")
+    table = UpsertedTable(market_rows.sparkSession, f"{output_dir}/last_clubs", MARKET_PLAYER, "season")
+    return StreamJob(last_clubs(market_rows), table.upsert, table, "update")
 
 
 def follow_transfer_pages(pages: DataFrame, entries: DataFrame, codes: CodeLists, output_dir: str) -> StreamJob:
@@ -53,14 +54,14 @@ def follow_transfer_pages(pages: DataFrame, entries: DataFrame, codes: CodeLists
 
     The table also notes that sighting's `page_id` and `row_no`, which decide between equally late ones.
     """
-    table = StoredTable(pages.sparkSession, f"{output_dir}/signings", ["transfer_year"])
+    across_batches = partial(_latest_sightings, sightings="sum(sightings)")
+    table = UpsertedTable(pages.sparkSession, f"{output_dir}/signings", SIGNING, "transfer_year", across_batches)
     known = KnownPlayers(entries, codes)
 
     def handle(parsed: DataFrame, label: str) -> None:
         accepted = crawl.checked_arrivals(parsed, known, codes).where("reason IS NULL")
         seen = accepted.selectExpr("*", "fetched_at AS first_seen", "fetched_at AS last_seen")
-        fresh = _latest_sightings(seen, "count(DISTINCT page_id)")
-        merge_into(table, fresh, label, lambda old, new: _latest_sightings(old.unionByName(new), "sum(sightings)"))
+        table.upsert(_latest_sightings(seen, sightings="count(DISTINCT page_id)"), label)
 
     return StreamJob(read_transfer_pages(spread(pages)), handle, table)
 

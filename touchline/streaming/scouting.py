@@ -10,7 +10,8 @@ from touchline.plans.backtest_reports import CELLS, cell_counts
 from touchline.plans.recommend import Recommender
 from touchline.session import concurrently
 from touchline.sources.stored_table import StoredTable
-from touchline.streaming.sinks import StreamJob, merge_into
+from touchline.sources.upserted_table import UpsertedTable
+from touchline.streaming.job import StreamJob
 
 RUNNING_COUNTS = ["signings", "without_starters", *CELLS]
 
@@ -33,7 +34,8 @@ def follow_requests(requests: DataFrame, recommender: Recommender, output_dir: s
 
 def follow_backtest(transfers: DataFrame, backtest: Backtest, output_dir: str) -> StreamJob:
     """Keep a confusion matrix per year in `running_confusion`, by adding each batch's counts to it."""
-    table = StoredTable(transfers.sparkSession, f"{output_dir}/running_confusion", ["transfer_year"])
+    path = f"{output_dir}/running_confusion"
+    table = UpsertedTable(transfers.sparkSession, path, ["transfer_year"], "transfer_year", combine=_added_up)
 
     def handle(recorded: DataFrame, label: str) -> None:
         seen = recorded.groupBy("transfer_year").agg(
@@ -41,12 +43,11 @@ def follow_backtest(transfers: DataFrame, backtest: Backtest, output_dir: str) -
         )
         outcomes = [F.expr("count_if(starter_id IS NULL) AS without_starters"), *cell_counts()]
         scored = backtest.results(recorded).groupBy("transfer_year").agg(*outcomes)
-        merge_into(table, _added_up(seen, scored), label, _added_up)
+        table.upsert(_added_up(seen.unionByName(scored, allowMissingColumns=True)), label)
 
     return StreamJob(transfers, handle, table, has_state=False)
 
 
-def _added_up(some: DataFrame, others: DataFrame) -> DataFrame:
+def _added_up(parts: DataFrame) -> DataFrame:
     counts = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in RUNNING_COUNTS]
-    years = some.unionByName(others, allowMissingColumns=True).groupBy("transfer_year")
-    return years.agg(*counts, F.max("last_scraped").alias("last_scraped"))
+    return parts.groupBy("transfer_year").agg(*counts, F.max("last_scraped").alias("last_scraped"))

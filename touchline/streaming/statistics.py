@@ -11,7 +11,8 @@ from touchline.plans.totals import exact_total, with_rates
 from touchline.session import concurrently
 from touchline.sources.lookups import CodeLists, RateRule, StatLayout
 from touchline.sources.stored_table import StoredTable
-from touchline.streaming.sinks import StreamJob, upsert
+from touchline.sources.upserted_table import UpsertedTable
+from touchline.streaming.job import StreamJob
 
 RUNNING_TOTALS = ("mins", "min_90", "gls", "ast")
 RUNNING_RATES = (RateRule("gls_90", ["gls"], [], ["min_90"], 1), RateRule("ast_90", ["ast"], [], ["min_90"], 1))
@@ -40,8 +41,8 @@ def follow_player_totals(stat_rows: DataFrame, layout: StatLayout, codes: CodeLi
     which the totals of the players in a batch are worked out again.
     """
     spark, player = stat_rows.sparkSession, list(PLAYER_SEASON)
-    club_lines = StoredTable(spark, f"{output_dir}/player_club_lines", ["season"])
-    table = StoredTable(spark, f"{output_dir}/player_totals", ["season"])
+    club_lines = UpsertedTable(spark, f"{output_dir}/player_club_lines", [*player, "squad"], "season")
+    table = UpsertedTable(spark, f"{output_dir}/player_totals", player, "season")
     cells = F.struct(*[layout.cell(STANDARD_KIND, metric).alias(metric) for metric in RUNNING_TOTALS])
     latest = (
         player_lines(stat_rows, layout, codes, STANDARD_KIND)
@@ -51,10 +52,10 @@ def follow_player_totals(stat_rows: DataFrame, layout: StatLayout, codes: CodeLi
     )
 
     def handle(changed: DataFrame, label: str) -> None:
-        upsert(club_lines, changed, label, [*player, "squad"])
+        club_lines.upsert(changed, label)
         sums = [exact_total(F.col(metric)).alias(metric) for metric in RUNNING_TOTALS]
-        affected = club_lines.read_touched_by(changed).join(changed.select(player).distinct(), player, "semi")
+        affected = club_lines.read_for(changed.select(player))
         totals = affected.groupBy(player).agg(F.expr("int(count(*)) AS clubs"), *sums)
-        upsert(table, with_rates(totals, RUNNING_RATES), label, player)
+        table.upsert(with_rates(totals, RUNNING_RATES), label)
 
     return StreamJob(latest, handle, table, "update")
