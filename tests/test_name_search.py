@@ -11,7 +11,8 @@ from tests.by_hand.names import edit_score, greedy_pairs, ratio
 from tests.comparing import assert_same_rows, rows_of
 from touchline.functions.spelling import BLOCK_RATIO, EDIT_RATIO, NameList
 from touchline.operators import name_search
-from touchline.operators.name_search import best_matches, close_matches, match_one_to_one
+from touchline.operators.close_names import close_matches
+from touchline.operators.name_search import best_matches, match_one_to_one
 from touchline.plans import catalogue
 from touchline.plans.nations import suggest_codes
 from touchline.queries import names, scouting
@@ -69,7 +70,8 @@ def test_matching_across_tiles_follows_the_greedy_order(spark, tiny_blocks):
 
 
 def test_close_matches_miss_no_pair_at_any_length(spark):
-    dice, targets = random.Random(5), made_up_names(6, 90, "abcdefghijklmnoПé ", 70)
+    dice = random.Random(5)
+    targets = made_up_names(6, 90, "abcdefghijklmnoПé ", 70) + made_up_names(7, 9, longest=200)
 
     def misspelt(name: str) -> str:
         for _ in range(dice.randint(0, 1 + len(name) // 7)):

@@ -7,32 +7,29 @@ from __future__ import annotations
 
 import heapq
 from bisect import insort
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.spelling import BLOCK_RATIO, REVERSED_BLOCK_RATIO, Measure, NameList, block_ratio_of
-from touchline.operators.batches import Columns, columns_of, schema_of, split_by_key, to_lists, to_values
-from touchline.operators.frames import cores_of, stack
-from touchline.operators.joins import never_broadcast
+from touchline.functions.spelling import BLOCK_RATIO, REVERSED_BLOCK_RATIO, Measure, NameList
+from touchline.operators.batches import Columns, columns_of, schema_of, to_values
+from touchline.operators.frames import stack
 from touchline.operators.ranking import top_per_group
 from touchline.operators.tiles import TileGrid
-from touchline.session import materialise_all, materialise_as_table
+from touchline.session import materialise_as_table
 
 SOURCE_BLOCK_ROWS = 512
 TARGET_BLOCK_ROWS = 4096
 
 # With at most this many targets, scoring them all is cheaper than working out ceilings.
 FEW_TARGETS = 6
-FIRST_LOOK = 16
 
-# Any large odd number will do; hashes wrap around at 64 bits.
-HASH_BASE = 1_000_000_007
+# Most searches end within this many of the highest ceilings.
+FIRST_LOOK = 16
 
 
 def best_matches(
@@ -95,7 +92,7 @@ def _leaders(
 
 
 def _highest_first(values: np.ndarray) -> Iterator[int]:
-    """Indexes by descending value, ties to the lower. Most searches end early, so most are never sorted."""
+    """Indexes by descending value, ties to the lower. The low ones are sorted only if they are asked for."""
     if len(values) <= 2 * FIRST_LOOK:
         yield from np.argsort(-values, kind="stable")
         return
@@ -157,65 +154,3 @@ def _greedy_pairs(texts: list[str], names: list[str]) -> Iterator[tuple[str, str
             yield text, names[index], -score
         else:
             heapq.heappush(queue, offer(text))
-
-
-def close_matches(sources: DataFrame, targets: DataFrame, on: Sequence[str], threshold: float) -> DataFrame:
-    """All pairs of a group whose block ratio (`score`) is above a high `threshold`, by an equi-join.
-
-    Such a pair differs by at most d inserted or deleted characters, where d follows from the target's
-    length. Split the alphabet into d + r classes: at least r are untouched, so both names read the
-    same once all other classes are struck out. Those readings are the join keys, and no pair is missed
-    (after Arasu, Ganti and Kaushik, "Efficient exact set-similarity joins", 2006).
-    """
-    stretch = (2 - threshold) / threshold
-
-    def budget(length: Column) -> Column:
-        return F.greatest(F.lit(0), F.ceil(length * (stretch - 1) - 1e-9) - 1).cast("int")
-
-    length = F.length("text")
-    budgets = F.sequence(budget(F.ceil(length / stretch)), budget(F.floor(length * stretch)))
-    left, right = materialise_all(
-        _readings(sources.withColumn("budget", F.explode(budgets)), on, "text"),
-        _readings(targets.withColumn("budget", budget(F.length("match"))), on, "match"),
-    )
-    grid = TileGrid(left, never_broadcast(right), [*on, "reading"], SOURCE_BLOCK_ROWS, TARGET_BLOCK_ROWS)
-    near = F.call_function("levenshtein", F.col("text"), F.col("match"), budget(F.length("match"))) >= 0
-    pairs = grid.join().where(near).select(*on, "text", "match").distinct()
-    return pairs.withColumn("score", block_ratio_of("text", "match")).where(F.col("score") > threshold)
-
-
-def _readings(names: DataFrame, on: Sequence[str], column: str) -> DataFrame:
-    """One row per name, edit `budget` and choice of kept classes, with the reading's hash.
-
-    A few names become many rows, so they are shared out first.
-    """
-    kept = [*on, column]
-
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (budget,), rows in (part for batch in batches for part in split_by_key(batch, ["budget"])):
-            hashes = to_lists(_reading_hashes(rows[column].to_pylist(), budget))
-            yield rows.select(kept).append_column("readings", hashes)
-
-    hashed = names.repartition(cores_of(names), column).mapInArrow(read, schema_of(names, kept, "readings array<long>"))
-    return hashed.select(*kept, F.explode("readings").alias("reading"))
-
-
-def _reading_hashes(names: list[str], budget: int) -> np.ndarray:
-    """A polynomial hash of each name (row) under each choice of kept classes (column).
-
-    Short names keep three classes at a time, longer ones two, very long ones one. That holds the
-    number of readings near 30 while each stays long enough to be rare.
-    """
-    keeping = 3 if budget <= 4 else 2 if budget <= 8 else 1
-    lengths = np.array([len(name) for name in names])
-    bounds = np.append(0, np.cumsum(lengths))
-    letters = np.frombuffer("".join(names).encode("utf-32-le"), np.int32).astype(np.int64)
-    powers = np.cumprod(np.full(lengths.max() + 1, HASH_BASE))
-    hashes = []
-    for choice_no, choice in enumerate(combinations(range(budget + keeping), keeping)):
-        is_kept = np.isin(letters % (budget + keeping), choice)
-        kept_before = np.append(0, np.cumsum(is_kept))
-        places = kept_before[1:] - np.repeat(kept_before[bounds[:-1]], lengths)
-        sums = np.append(0, np.cumsum(is_kept * letters * powers[places]))
-        hashes.append(np.diff(sums[bounds]) + (budget << 32 | choice_no))
-    return np.column_stack(hashes)

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,7 +27,7 @@ from touchline.session import materialise_as_table
 Kernel = Callable[[pa.RecordBatch, pa.RecordBatch], Iterable[Columns]]
 BulkKernel = Callable[[pa.RecordBatch, list[tuple[range, range]]], Iterable[Columns]]
 
-# Up to this many oversized groups, at three numbers each, are broadcast; more are joined by shuffle.
+# Up to this many oversized groups, at four numbers each, are broadcast; more are joined by shuffle.
 BROADCAST_GROUPS = 200_000
 
 # The number of tasks follows from the measured work; adaptive execution would only see its bytes.
@@ -55,16 +55,13 @@ class TileGrid:
         self._group = f"shiftright(xxhash64({', '.join(map(quoted, on))}), 2) AS _group"
         sizes = self._measure(left_rows, right_rows)
         known = sizes.limit(BROADCAST_GROUPS + 1).collect()
-        if len(known) > BROADCAST_GROUPS:
-            self._oversized = materialise_as_table(sizes)
-            peaks = [F.max(name).alias(name) for name in ("_left_blocks", "_right_blocks", "depth")]
-            sums = [F.sum(name).alias(name) for name in ("left_count", "load")]
-            known = self._oversized.agg(*peaks, *sums).collect()
-        elif any(row["_group"] is not None for row in known):
-            table = pa.Table.from_pylist([row.asDict() for row in known])
-            self._oversized = F.broadcast(left.sparkSession.createDataFrame(table).coalesce(1))
+        if len(known) <= BROADCAST_GROUPS:
+            self._oversized = self._broadcast([row for row in known if row["_group"] is not None])
         else:
-            self._oversized = None
+            sizes = materialise_as_table(sizes)
+            self._oversized = sizes.selectExpr("_group", "_left_blocks", "_right_blocks", "_group AS _first_tile")
+            peaks = [F.max(name).alias(name) for name in ("_right_blocks", "depth")]
+            known = sizes.agg(*peaks, *[F.sum(name).alias(name) for name in ("left_count", "load")]).collect()
         self.splits_right = any(row["_right_blocks"] > 1 for row in known)
         self.left_count = sum(row["left_count"] for row in known)
         self.depth = max((row["depth"] for row in known), default=0)
@@ -138,6 +135,16 @@ class TileGrid:
             )
         )
 
+    def _broadcast(self, oversized: list[Row]) -> DataFrame | None:
+        """The oversized groups, with their tiles numbered through so that tasks get equally many."""
+        if not oversized:
+            return None
+        names = ("_group", "_left_blocks", "_right_blocks")
+        table = {name: np.array([row[name] for row in oversized]) for name in names}
+        tiles = table["_left_blocks"] * table["_right_blocks"]
+        numbered = pa.table(table | {"_first_tile": np.cumsum(tiles) - tiles})
+        return F.broadcast(self._left.sparkSession.createDataFrame(numbered).coalesce(1))
+
     def _task_count(self, load: float) -> int:
         cores = cores_of(self._left)
         waves = math.ceil(load / MAX_BLOCKS_PER_TASK / cores)
@@ -157,11 +164,11 @@ class TileGrid:
             return grouped.withColumnRenamed("_group", "_tile")
         hashed = ", ".join(quoted(name) for name, data_type in side.dtypes if data_type not in ("binary", "double"))
         return (
-            lookup(grouped, self._oversized.select("_group", "_left_blocks", "_right_blocks"), ["_group"])
+            lookup(grouped, self._oversized, ["_group"])
             .fillna(1, ["_left_blocks", "_right_blocks"])
             .selectExpr("*", f"pmod(xxhash64({hashed}), {own_blocks}) AS _own")
             .selectExpr("*", f"explode(sequence(0, {other_blocks} - 1)) AS _other")
-            .selectExpr(*columns, f"_group + {tile_no} AS _tile")
+            .selectExpr(*columns, f"nvl(_first_tile, _group) + {tile_no} AS _tile")
         )
 
 

@@ -48,8 +48,8 @@ class Sizes:
     `cell_rows` once both its sides reach `index_from`, and such cells again, up to `index_levels` deep.
     """
 
-    query_block: int = 4096
-    candidate_block: int = 8192
+    query_block: int = 8192
+    candidate_block: int = 16_384
     broadcast_queries: int = 512
     cell_rows: int = 2048
     index_from: int = 20_000

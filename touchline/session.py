@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any
@@ -66,13 +66,14 @@ def materialise_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(frames[0].sparkSession, *[partial(materialise, frame) for frame in frames])
 
 
-def materialise_as_table(frame: DataFrame) -> DataFrame:
+def materialise_as_table(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `materialise`, but as Parquet, so later plans see a measured size instead of an estimate.
 
-    Loops need this: a checkpoint inherits its plan's size estimate, which each join multiplies.
+    Loops need this: a checkpoint inherits its plan's size estimate, which each join multiplies. A table
+    can also be split, so that readers of one part do not scan the others.
     """
     path = scratch_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by))
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
