@@ -14,10 +14,12 @@ def season_ending(year: Column) -> Column:
 
 
 def utc_day_start(moment: Column | str) -> Column:
+    """The UTC midnight at which the moment's day began."""
     return F.timestamp_seconds(_utc_day_number(moment) * SECONDS_PER_DAY)
 
 
 def utc_year(moment: Column | str) -> Column:
+    """The moment's calendar year in UTC."""
     return F.year(F.date_from_unix_date(_utc_day_number(moment).cast("int")))
 
 

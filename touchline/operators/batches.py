@@ -44,10 +44,12 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 
 
 def to_values(column: pa.Array) -> np.ndarray:
+    """A column as a NumPy array, copied only where Arrow's layout requires it."""
     return column.to_numpy(zero_copy_only=False)
 
 
 def finite_or_zero(matrix: np.ndarray) -> np.ndarray:
+    """NaN and infinities as 0. Adding zero also turns -0.0 into 0.0, so equal vectors have equal bytes."""
     return np.where(np.isfinite(matrix), matrix, 0.0) + 0.0
 
 

@@ -31,10 +31,12 @@ def largest_group(frame: DataFrame, on: Sequence[str]) -> int:
 
 
 def cores_of(frame: DataFrame) -> int:
+    """How many tasks can run at once."""
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
 def splits_per_core(scan: DataFrame) -> float:
+    """Below 1, the scan leaves cores idle. Ask this of scans only: any shuffle in the plan would be run."""
     return scan.rdd.getNumPartitions() / cores_of(scan)
 
 

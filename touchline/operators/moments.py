@@ -50,6 +50,8 @@ def collect_moments(moments: DataFrame, key: str) -> dict[str, Moments]:
 
 @dataclass(frozen=True)
 class Moments:
+    """One group's row count, sums, flattened sums of products, and ranges."""
+
     rows: np.ndarray
     sums: np.ndarray
     products: np.ndarray

@@ -24,6 +24,7 @@ def season_vectors(entries: DataFrame) -> DataFrame:
 
 
 def as_queries(vectors: DataFrame) -> DataFrame:
+    """Vectors as the asking side of a search."""
     return vectors.withColumnRenamed("id", "query_id")
 
 

@@ -20,6 +20,7 @@ NAMESAKE = ["season", "name", "nation_in"]
 
 
 def with_season(transfers: DataFrame) -> DataFrame:
+    """Add the `season` that ended in the summer of the transfer."""
     return transfers.withColumn("season", season_ending(F.col("transfer_year")))
 
 

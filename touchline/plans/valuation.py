@@ -33,6 +33,8 @@ MAX_LOG_VALUE = 30
 
 
 class PriceModel(Protocol):
+    """Anything that the recommender and the back-test can price players with."""
+
     def with_log_value(self, entries: DataFrame) -> DataFrame:
         """Add `log_value`, the predicted logarithm of the market value. Fails if an input is absent."""
 

@@ -12,4 +12,5 @@ from touchline.session import scratch_folder
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The given output folder, or else a new one."""
     return str(output_dir) if output_dir else scratch_folder(spark, "output")

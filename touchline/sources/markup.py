@@ -87,6 +87,7 @@ def text_of(element: Element | None) -> str | None:
 
 
 def attribute_of(element: Element | None, name: str) -> str | None:
+    """An attribute, trimmed; None if it or the element is absent."""
     value = None if element is None else element.get(name)
     return value and value.strip()
 
