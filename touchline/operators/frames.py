@@ -52,3 +52,11 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns aligned by name."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """`name`, changed if need be so that a working column cannot clash with one of the frame's own."""
+    taken = {column.lower() for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name

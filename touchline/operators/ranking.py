@@ -22,18 +22,26 @@ def top_per_group(frame: DataFrame, on: Sequence[Column | str], order: Sequence[
 
 
 def numbered(frame: DataFrame, on: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """All rows, numbered from 1 within each group.
+    """All rows, numbered from 1 within each group."""
+    return running_total(frame, on, order, F.lit(1), name)
 
-    The rows are cut into sorted ranges that are numbered separately; only the ranges' sizes meet in
+
+def running_total(
+    frame: DataFrame, on: Sequence[str], order: Sequence[str], amount: Column | str, name: str
+) -> DataFrame:
+    """All rows, each with the sum of `amount` over its group up to and including itself.
+
+    The rows are cut into sorted ranges that are summed separately; only the ranges' totals meet in
     one place. The ranges are stored, since cutting them again after a failure would cut differently.
     """
     ranges = frame.repartitionByRange(*on, *order).withColumn("_range", F.spark_partition_id())
     ranges = materialise(ranges)
-    so_far = F.sum("count").over(Window.partitionBy(*on).orderBy("_range"))
-    offsets = ranges.groupBy(*on, "_range").count().withColumn("_offset", so_far - F.col("count"))
-    in_range = F.row_number().over(Window.partitionBy(*on, "_range").orderBy(*order))
+    totals = ranges.groupBy(*on, "_range").agg(F.sum(amount).alias("_total"))
+    so_far = F.sum("_total").over(Window.partitionBy(*on).orderBy("_range"))
+    offsets = totals.select(*on, "_range", (so_far - F.col("_total")).alias("_offset"))
+    in_range = Window.partitionBy(*on, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        lookup(ranges, offsets.drop("count"), [*on, "_range"], nulls_match=True)
-        .withColumn(name, F.col("_offset") + in_range)
+        lookup(ranges, offsets, [*on, "_range"], nulls_match=True)
+        .withColumn(name, F.col("_offset") + F.sum(amount).over(in_range))
         .drop("_range", "_offset")
     )
