@@ -62,13 +62,19 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _finish(edges: pa.Table) -> pa.Table:
-    """Hook each tree under the lowest tree it touches, flatten, and repeat until no edge joins two."""
     nodes, numbered = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
-    a, b = numbered.reshape(2, -1)
-    parent = np.arange(len(nodes))
-    while np.any(a != b):
-        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
-        while np.any(parent[parent] != parent):
-            parent = parent[parent]
-        a, b = parent[a], parent[b]
-    return pa.table({"node": nodes, "component": nodes[parent]})
+    return pa.table({"node": nodes, "component": nodes[united(np.arange(len(nodes)), *numbered.reshape(2, -1))]})
+
+
+def united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inside a task: the lowest node of each node's component, after adding edges to the components in `roots`.
+
+    Each tree is hooked under the lowest tree it touches and flattened, until no edge joins two.
+    """
+    roots = roots.copy()
+    while np.any(joins := roots[a] != roots[b]):
+        a, b = roots[a[joins]], roots[b[joins]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while np.any(roots[roots] != roots):
+            roots = roots[roots]
+    return roots
