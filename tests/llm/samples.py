@@ -18,6 +18,8 @@ EMBEDDINGS = pa.schema([("vec_id", pa.int64()), ("embedding", pa.list_(pa.float3
 PAGES = pa.schema([("page_id", pa.int64()), ("url", pa.string())])
 
 SYLLABLES = ("ka", "lo", "mi", "ne", "ru", "sa", "ti", "vo", "é", "ßu", "Qu", "中")
+# Made-up insults.
+INSULTS = ("grumph", "zog", "blarghard", "kalox")
 
 
 def words(rng: random.Random, count: int) -> list[str]:
@@ -37,6 +39,18 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
     return " ".join(changed)
 
 
+def rude(rng: random.Random, count: int) -> str:
+    """Prose in which every twentieth word is an insult."""
+    return " ".join(word if place % 20 else rng.choice(INSULTS) for place, word in enumerate(words(rng, count)))
+
+
+def labelled_corpus() -> tuple[list[tuple], list[tuple]]:
+    """Three hundred documents, of which every fifth is toxic, and their labels."""
+    rng = random.Random(0)
+    docs = [(doc_id, (prose if doc_id % 5 else rude)(rng, rng.randint(30, 300))) for doc_id in range(300)]
+    return docs, [(doc_id, 1, int(doc_id % 5 == 0)) for doc_id, _ in docs]
+
+
 def odd_documents() -> list[tuple]:
     """Nulls, empty, blank and very long texts, unusual characters, repeated rows and repeated ids."""
     rng = random.Random(1)

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from touchline.llm.bpe import Vocabulary
+from touchline.llm.labels import in_fold
 from touchline.operators.frames import spread
 from touchline.sources.tables import Tables
 
@@ -17,6 +18,16 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(Tables(spark, data_dir)["documents"], "doc_id")
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels no classifier learns from."""
+    return in_fold(5, 0)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the table `labels` that are not held out."""
+    return Tables(spark, data_dir)["labels"].where(~is_held_out())
+
+
 def default_vocabulary() -> Vocabulary:
     """The byte-level BPE vocabulary in the folder that `TOKENIZER_DIR` names."""
     if "TOKENIZER_DIR" not in os.environ:

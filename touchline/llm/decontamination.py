@@ -102,7 +102,7 @@ class _Benchmark:
 
     def __init__(self, items: pa.Table, window: int):
         self._ids = items["item_id"].combine_chunks()
-        words = Words.split(Words.split(Texts.of(items["text"]).lowered(), WORD_BYTES).joined())
+        words = Words.split(Texts.of(items["text"]).lowered(), WORD_BYTES).single_spaced()
         hashes, widths = words.hashes(), np.minimum(words.counts, window)
         self._searches = [
             _WuManber(words, hashes, np.flatnonzero(widths == width), width)

@@ -8,9 +8,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, decontamination, quality, secret_scan, url_filter
-from touchline.llm.corpus import default_vocabulary, documents
+from touchline.llm import (
+    bpe,
+    decontamination,
+    embedding_dedup,
+    jaccard_join,
+    quality,
+    secret_scan,
+    substring_dedup,
+    toxicity,
+    url_filter,
+)
+from touchline.llm.context_mixing import ContextMixingModel
+from touchline.llm.corpus import default_vocabulary, documents, is_held_out, training_labels
 from touchline.llm.labels import in_fold
+from touchline.llm.unigrams import UnigramModel
 from touchline.sources.tables import Tables
 
 # Verdict, host and path.
@@ -53,6 +65,13 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copy_groups(
+    spark: SparkSession, data_dir: str, width: int = jaccard_join.SHINGLE_WORDS, percent: int = jaccard_join.PERCENT
+) -> DataFrame:
+    """Per document, its group of near copies by the Jaccard similarity of word shingles, and its number of links."""
+    return jaccard_join.jaccard_components(documents(spark, data_dir), width, percent).drop("digest")
+
+
 def benchmark_contamination(
     spark: SparkSession, data_dir: str, window: int = decontamination.WINDOW_WORDS
 ) -> DataFrame:
@@ -69,6 +88,17 @@ def benchmark_contamination(
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str, window: int = substring_dedup.WINDOW_WORDS) -> DataFrame:
+    """Per document, how many of its words repeat an earlier passage, and a digest of the words that are kept."""
+    cut = substring_dedup.remove_repeats(documents(spark, data_dir), window)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str, threshold: float = embedding_dedup.THRESHOLD) -> DataFrame:
+    """Per vector, its group of near duplicates within its label, its number of links and whether it is kept."""
+    return embedding_dedup.embedding_components(Tables(spark, data_dir)["embeddings"], threshold)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str, rules_path: str | None = None) -> DataFrame:
     """Per page, the rule that decides on its URL and the verdict; own rules come as a Parquet table."""
     if rules_path:
@@ -85,13 +115,28 @@ def quality_resampling(spark: SparkSession, data_dir: str, share: float | None =
 
     A fifth of the labels is held out. Without `share`, the share of good documents among the others is drawn.
     """
-    docs, held_out = documents(spark, data_dir), in_fold(5, 0)
-    labels = Tables(spark, data_dir)["labels"].where(~held_out)
+    docs, labels = documents(spark, data_dir), training_labels(spark, data_dir)
     if share is None:
         share = labels.agg(F.expr("coalesce(avg(int(quality = 1)), 1)")).first()[0]
     weighed = quality.ImportanceModel.fit(docs, labels).weigh(docs)
-    return quality.resample(
-        weighed.select("doc_id", held_out.alias("held_out"), "n_features", "log_weight"), share, seed
+    report = weighed.select("doc_id", is_held_out().alias("held_out"), "n_features", "log_weight")
+    return quality.resample(report, share, seed)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, max_labels: int = toxicity.MAX_LABELS) -> DataFrame:
+    """Per document, the probability that it is toxic, learnt with a fifth of the labels held out."""
+    docs = documents(spark, data_dir)
+    scored = toxicity.ToxicityModel.fit(docs, training_labels(spark, data_dir), max_labels).score(docs)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log probability by context mixing and by word counts, with a seventh of them held out."""
+    docs = documents(spark, data_dir).select("doc_id", in_fold(7, 2).alias("held_out"), "text")
+    training = docs.where("NOT held_out")
+    scored = UnigramModel.fit(training).score(ContextMixingModel.fit(training).score(docs))
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
 
 

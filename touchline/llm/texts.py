@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from touchline.llm.arrays import GOLDEN, lists, offsets_of, portions, ranges, rolling_hash, scramble
 
 BLOCK_BYTES = 1 << 20
+# What a row counts for besides its text, so that a block of tiny texts is bounded too.
+ROW_BYTES = 128
 
 _PADDING = bytes(16)
 _LOW_BYTES = np.array([256**size - 1 for size in range(9)], np.uint64)
@@ -164,6 +166,13 @@ class Words:
         """New sequences, of the given lengths, made of the chosen words."""
         return Words(self.texts, self.starts[words], self.ends[words], offsets_of(counts))
 
+    def single_spaced(self) -> Words:
+        """The same words, located in their `joined` texts."""
+        texts, sizes = self.joined(), self.ends - self.starts
+        spaced = offsets_of(sizes + 1)
+        starts = spaced[:-1] + np.repeat(texts.offsets[:-1] - spaced[self.offsets[:-1]], self.counts)
+        return Words(texts, starts, starts + sizes, self.offsets)
+
     def joined(self) -> Texts:
         """Each sequence as a text with one space between words."""
         words = lists(self.offsets, self.texts.slices(self.starts, self.ends))
@@ -172,7 +181,7 @@ class Words:
 
 def row_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Slices of a text column that hold at most `block_bytes`, or a single text."""
-    return portions(pc.binary_length(column).fill_null(0).to_numpy() + 1, block_bytes)
+    return portions(pc.binary_length(column).fill_null(0).to_numpy() + np.int64(ROW_BYTES), block_bytes)
 
 
 def text_blocks(
