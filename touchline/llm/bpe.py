@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +23,7 @@ from touchline.llm.pretokens import PreTokenizer
 from touchline.llm.texts import BLOCK_BYTES, Texts, per_text
 
 # Larger blocks share more fragments.
-ENCODING_BLOCK_BYTES = 4 << 20
+ENCODING_BLOCK_BYTES = 2 << 20
 
 # The bytes that a vocabulary file writes as themselves; the others are numbered from U+0100.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -45,11 +44,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives an empty text, null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
     """
 
-    def spell(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            counts = pc.list_value_length(column).fill_null(0).to_numpy()
-            for rows in portions(counts + 1, BLOCK_BYTES // 4):
-                yield vocabulary.decode(column[rows].flatten(), counts[rows])
+    # Unlike an iterator function, this one can share its Python worker with other functions of the ids.
+    def spell(column: pa.Array) -> pa.Array:
+        counts = pc.list_value_length(column).fill_null(0).to_numpy()
+        blocks = portions(counts + 1, BLOCK_BYTES // 4)
+        return pa.concat_arrays([vocabulary.decode(column[rows].flatten(), counts[rows]) for rows in blocks])
 
     return encoded.withColumn("text", F.arrow_udf(spell, "string")("token_ids"))
 
