@@ -1,25 +1,36 @@
-"""Stopping a job at a chosen commit, as a lost machine would."""
+"""Stopping a job at a chosen point, as a lost machine would, and seeing which files it has left."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
-from touchline.sources.folders import CommitLog
+from touchline.sources.folders import OutputFolder
 
 
 @contextmanager
 def stopped_at(table: str, holding: str = "") -> Iterator[None]:
-    """The enclosed job must fail, because no commit to `table` that mentions `holding` gets through."""
-    commit = CommitLog.commit
+    """The enclosed job must fail, because no write to `table` that mentions `holding` is published."""
+    publish = OutputFolder.publish
 
-    def unreliable(log: CommitLog, note: dict) -> None:
-        if log.folder.path.endswith(f"/{table}") and holding in str(note):
+    def unreliable(folder: OutputFolder, staged: str, replaced=(), label=None) -> None:
+        if folder.path.endswith(f"/{table}") and holding in f"{label} {folder.names(staged)}":
             raise RuntimeError("stopped by the test")
-        commit(log, note)
+        publish(folder, staged, replaced, label)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(CommitLog, "commit", unreliable)
+        patch.setattr(OutputFolder, "publish", unreliable)
         yield
+
+
+def visible_files(table: Path) -> set[Path]:
+    """The data files that a reader of the folder sees."""
+    files = (path.relative_to(table) for path in table.rglob("part-*"))
+    return {path for path in files if not any(part.startswith("_") for part in path.parts)}
+
+
+def partitions_of(files: set[Path]) -> set[str]:
+    return {path.parts[0].partition("=")[2] for path in files}

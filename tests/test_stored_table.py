@@ -3,9 +3,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.sources import upserted_table
+from tests.stopping import stopped_at, visible_files
+from touchline.sources.folders import Folder, Progress
 from touchline.sources.stored_table import StoredTable
-from touchline.sources.upserted_table import UpsertedTable
 
 
 @pytest.fixture
@@ -15,16 +15,19 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, tmp_path, ["season"])
+    return StoredTable(spark, tmp_path / "table", ["season"])
 
 
 def content(spark, table) -> list:
-    """What another job would read."""
-    return sorted(map(tuple, StoredTable(spark, table.path).read().collect()))
+    """What another job would read, which must be what a plain Parquet reader sees."""
+    found = sorted(map(tuple, StoredTable(spark, table.path).read().collect()))
+    plain = spark.read.schema("season string, n int").parquet(table.path).select("season", "n")
+    assert sorted(map(tuple, plain.collect())) == found
+    return found
 
 
 def test_a_label_is_written_once(spark, table, rows):
-    for label in ("first", "first", "second"):
+    for label in ("first", "first", "second/half"):
         table.append(rows(("007", 1)), label)
     assert content(spark, table) == [("007", 1), ("007", 1)]
 
@@ -45,12 +48,29 @@ def test_a_table_opened_by_its_path_keeps_its_partitions(spark, table, rows):
     assert content(spark, table) == [("a", 3), ("b", 2)]
 
 
-def test_files_that_were_never_committed_stay_invisible(spark, table, rows):
+def test_files_that_were_never_published_stay_invisible(spark, table, rows):
     table.append(rows(("a", 1)))
-    rows(("a", 2)).write.partitionBy("season").parquet(f"{table.path}/write=stopped")
+    with stopped_at("table"):
+        table.replace_partitions(rows(("a", 2)))
     assert content(spark, table) == [("a", 1)]
 
 
+@pytest.mark.parametrize("renames", range(1, 6))
+def test_a_stop_between_renames_is_made_good_by_the_next_job(spark, table, rows, renames):
+    table.append(rows(("a", 1), ("b", 1)))
+    move, allowed = Folder.move, iter(range(renames))
+
+    def unreliable(folder: Folder, source: str, target: str) -> None:
+        if next(allowed, None) is None:
+            raise RuntimeError("stopped by the test")
+        move(folder, source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(Folder, "move", unreliable)
+        table.replace_partitions(rows(("a", 2), ("b", 2)), "second")
+    assert content(spark, table) == [("a", 2), ("b", 2)] and table.has("second")
+
+
 def test_rows_of_another_shape_are_refused(spark, table, rows):
     table.append(rows(("a", 1)))
     with pytest.raises(ValueError, match="do not fit"):
@@ -58,7 +78,7 @@ def test_rows_of_another_shape_are_refused(spark, table, rows):
     assert content(spark, table) == [("a", 1)]
 
 
-def test_a_second_writer_cannot_undo_the_first(spark, table, rows):
+def test_a_second_creator_cannot_undo_the_first(spark, table, rows):
     rival = StoredTable(spark, table.path, ["season"])
     table.append(rows(("a", 1)))
     with pytest.raises(FileExistsError):
@@ -67,17 +87,38 @@ def test_a_second_writer_cannot_undo_the_first(spark, table, rows):
 
 
 @pytest.mark.parametrize("adding_up", [False, True])
-def test_upserts_read_the_same_before_and_after_compaction(spark, tmp_path, rows, monkeypatch, adding_up):
-    monkeypatch.setattr(upserted_table, "WRITES_PER_COMPACTION", 3)
-    combine = (lambda parts: parts.groupBy("season").agg(F.expr("int(sum(n)) AS n"))) if adding_up else None
-    table = UpsertedTable(spark, tmp_path, ["season"], "season", combine)
-    table.upsert(rows(("a", 10), ("b", 7)), "first")
+def test_upserts_leave_one_row_per_key(spark, table, rows, adding_up):
+    def added(stored, changes):
+        return stored.union(changes).groupBy("season").agg(F.expr("int(sum(n)) AS n"))
+
+    table.upsert(rows(("a %/+", 10), ("b", 7)), ["season"], "first")
     for n, total in ((1, 11), (2, 13), (2, 13), (3, 16)):
-        table.upsert(rows(("a", n)), f"change {n}")
-        assert sorted(table.read().collect()) == [("a", total if adding_up else n), ("b", 7)]
-    assert StoredTable(spark, tmp_path).writes_per_partition == {"a": 2, "b": 1}
+        table.upsert(rows(("a %/+", n)), ["season"], f"change {n}", added if adding_up else None)
+        assert content(spark, table) == [("a %/+", total if adding_up else n), ("b", 7)]
+
+
+def test_an_upsert_rewrites_only_the_files_of_its_keys_and_its_marker_does_not_grow(spark, table, rows, tmp_path):
+    everything = [("a", n) for n in range(100)]
+    table.upsert(rows(*everything), ["n"], file_rows=10)
+    for n in range(0, 40, 10):
+        before = visible_files(tmp_path / "table")
+        table.upsert(rows(("a", n)), ["n"], f"batch-{n:02d}", file_rows=10)
+        assert len(before) == 10 and len(before - visible_files(tmp_path / "table")) == 1
+    assert content(spark, table) == everything
+    assert len({path.stat().st_size for path in (tmp_path / "table/_published").glob("batch-*")}) == 1
 
 
 def test_reading_a_missing_table_says_so(table):
     with pytest.raises(FileNotFoundError):
         table.read()
+
+
+def test_steps_left_by_a_stopped_task_stay_unfinished_through_another(spark, tmp_path):
+    progress = Progress(spark, tmp_path)
+    assert progress.begin("all", [1, 2, 3]) == [1, 2, 3]
+    progress.finish(2)
+    assert Progress(spark, tmp_path).begin("all", [1, 2, 3]) == [1, 3]
+    assert progress.begin("some", [2, 3]) == [2, 3]
+    for step in (2, 3):
+        progress.finish(step)
+    assert Progress(spark, tmp_path).unfinished == [1]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.calendar import utc_day_start
@@ -24,6 +24,14 @@ CRAWL_DAY = ["day_start", "season", "comp"]
 # A player row's lines are shirt, name, position and birth.
 PLAYER_LINES = 4
 
+IDS_PER_PAGE = 1_000_000
+
+
+def row_id() -> Column:
+    """An id that depends only on a row's page and place, and follows their order unless they are too large for that."""
+    ordered = f"if(row_no < {IDS_PER_PAGE}, try_add(try_multiply(page_id, {IDS_PER_PAGE}), row_no), NULL)"
+    return F.expr(f"coalesce({ordered}, xxhash64(page_id, row_no))")
+
 
 def club_links(league_pages: DataFrame, stored_club_pages: DataFrame) -> DataFrame:
     """Each league's club links per season, and whether a page has been stored for them."""
@@ -126,7 +134,7 @@ def arrivals(transfer_pages: DataFrame, codes: CodeLists) -> DataFrame:
         transfer_pages.selectExpr("*", "posexplode(arrivals) AS (place, row)")
         .withColumns({"row_no": F.col("place") + 1, "squad_in": F.col("row.buyer"), "outcome": outcome})
         .withColumns({name: F.when(is_ok, field) for name, field in fields.items()})
-        .select("url", "fetched_at", "page_id", "row_no", "transfer_year", "squad_in", "outcome", *fields)
+        .select("url", "fetched_at", "comp", "page_id", "row_no", "transfer_year", "squad_in", "outcome", *fields)
     )
 
 
@@ -134,7 +142,7 @@ def checked_arrivals(transfer_pages: DataFrame, known: KnownPlayers, codes: Code
     """The arrivals with the `reason` for which they are dropped, which is null for accepted signings."""
     checked = known.check(arrivals(transfer_pages, codes))
     reason = "CASE WHEN outcome != 'ok' THEN outcome WHEN NOT eligible THEN verdict END AS reason"
-    return checked.selectExpr("url", "fetched_at", *SIGNING_COLUMNS, reason)
+    return checked.selectExpr("url", "fetched_at", "comp", *SIGNING_COLUMNS, reason)
 
 
 def transfer_page_faults(transfer_pages: DataFrame) -> DataFrame:

@@ -8,13 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.frames import stack
 from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.plans import crawl
 from touchline.plans.transfers import KnownPlayers
 from touchline.session import concurrently, materialise
 from touchline.sources.lookups import CodeLists
 from touchline.sources.pages import read_club_pages, read_transfer_pages
-from touchline.sources.stored_table import StoredTable
+from touchline.sources.stored_table import UPSERTED_FILE_ROWS, StoredTable
 
 
 def load_market_rows(
@@ -24,10 +25,14 @@ def load_market_rows(
     leagues: Sequence[str] | None = None,
     seasons: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Append the rows of club pages not loaded yet to the table `market_rows`, and return that table."""
+    """Append the rows of club pages not loaded yet to the table `market_rows`, and return that table.
+
+    It has all columns of the input table of that name, so later jobs can take it in its place.
+    """
     ledger = _PageLedger(pages.sparkSession, output_dir, "market_rows", "season")
     parsed = materialise(read_club_pages(ledger.new_pages(_chosen(pages, comp=leagues, season=seasons))))
-    rows = crawl.market_rows(parsed, codes).select(*crawl.MARKET_ROW_COLUMNS)
+    as_input = crawl.row_id().alias("market_id"), F.expr("fetched_at AS scraped_at")
+    rows = crawl.market_rows(parsed, codes).select(*crawl.MARKET_ROW_COLUMNS, *as_input)
     return ledger.record(parsed, rows, crawl.club_page_faults(parsed))
 
 
@@ -36,7 +41,8 @@ def load_signings(
 ) -> DataFrame:
     """Append the signings of transfer pages not loaded yet to the table `transfers`, and return it.
 
-    Only signings whose buyer and player are known from the season before are kept.
+    Only signings whose buyer and player are known from the season before are kept. The table has all columns of
+    the input table of that name, and the page's `comp`.
     """
     ledger = _PageLedger(pages.sparkSession, output_dir, "transfers", "transfer_year")
     parsed, known = concurrently(
@@ -47,7 +53,8 @@ def load_signings(
     checked = materialise(crawl.checked_arrivals(parsed, known, codes))
     faults = crawl.transfer_page_faults(parsed)
     dropped = checked.where("reason IS NOT NULL").select(faults.columns)
-    signings = checked.where("reason IS NULL").select(*crawl.SIGNING_COLUMNS)
+    as_input = crawl.row_id().alias("transfer_id"), F.expr("fetched_at AS scraped_at")
+    signings = checked.where("reason IS NULL").select(*crawl.SIGNING_COLUMNS, "comp", *as_input)
     return ledger.record(parsed, signings, faults.unionByName(dropped))
 
 
@@ -94,27 +101,27 @@ class _PageLedger:
 
 
 class CurrentSquads:
-    """The rows of each club url's latest usable fetch, stored in `buckets` parts by a hash of the url."""
+    """The rows of each club url's latest usable fetch, stored by season in files that are sorted by url."""
 
-    def __init__(self, spark: SparkSession, path: str, codes: CodeLists, buckets: int = 16):
-        self._codes, self._buckets = codes, buckets
-        self._bucket = f"bucket_of_{buckets}"
-        self.table = StoredTable(spark, path, [self._bucket])
+    def __init__(self, spark: SparkSession, path: str, codes: CodeLists, file_rows: int = UPSERTED_FILE_ROWS):
+        self._codes, self._file_rows = codes, file_rows
+        self.table = StoredTable(spark, path, ["season"])
 
     def merge(self, pages: DataFrame) -> None:
-        """Apply a batch of pages, rewriting only the buckets that it has rows for.
+        """Apply a batch of pages, rewriting only the files that hold one of its urls.
 
         A failed or empty fetch has no rows and so displaces nothing. The outcome does not depend on
         the order of batches, and a page that is stored already wins against its own copy.
         """
-        fetched = crawl.market_rows(read_club_pages(pages), self._codes)
-        bucket = F.pmod(F.xxhash64("url"), F.lit(self._buckets))
-        rows = materialise(fetched.withColumn(self._bucket, bucket)).withColumn("is_new", F.lit(True))
-        if self.table.exists:
-            rows = rows.unionByName(self.table.read_touched_by(rows).withColumn("is_new", F.lit(False)))
-        newest_first = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("page_id"), "is_new")
-        current = rows.withColumn("age_rank", F.rank().over(newest_first)).where("age_rank = 1")
-        self.table.replace_partitions(current.drop("age_rank", "is_new").hint("rebalance", self._bucket))
+        fetched = materialise(_latest_fetches(crawl.market_rows(read_club_pages(pages), self._codes)))
+        self.table.upsert(fetched, ["url"], combine=_latest_fetches, file_rows=self._file_rows)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(self._bucket)
+        return self.table.read()
+
+
+def _latest_fetches(*sources: DataFrame) -> DataFrame:
+    """The rows of each url's latest page. Of copies of that page, the first source's is taken."""
+    rows = stack(source.withColumn("source", F.lit(place)) for place, source in enumerate(sources))
+    newest_first = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("page_id"), "source")
+    return rows.withColumn("age_rank", F.rank().over(newest_first)).where("age_rank = 1").drop("age_rank", "source")

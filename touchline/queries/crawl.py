@@ -33,7 +33,8 @@ def market_rows_job(
 ) -> DataFrame:
     """Turn club pages into typed squad-list rows and append them to the market table."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
-    return load_market_rows(spread(tables["club_pages"]), tables.codes, output, leagues, seasons)
+    stored = load_market_rows(spread(tables["club_pages"]), tables.codes, output, leagues, seasons)
+    return stored.select(*crawl.MARKET_ROW_COLUMNS)
 
 
 def transfer_rows_job(
@@ -41,7 +42,8 @@ def transfer_rows_job(
 ) -> DataFrame:
     """Turn transfer pages into signings and append those whose buyer and player are known."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
-    return load_signings(spread(tables["transfer_pages"]), tables["player_seasons"], tables.codes, output, years)
+    stored = load_signings(spread(tables["transfer_pages"]), tables["player_seasons"], tables.codes, output, years)
+    return stored.select(*crawl.SIGNING_COLUMNS)
 
 
 def club_page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def transfer_page_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every arrival on the transfer pages, unreadable ones included, with the fee as printed."""
     tables = Tables(spark, data_dir)
     pages = read_transfer_pages(spread(tables["transfer_pages"]))
-    return crawl.arrivals(pages, tables.codes).drop("url", "fetched_at")
+    return crawl.arrivals(pages, tables.codes).drop("url", "fetched_at", "comp")
 
 
 def market_refetch_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

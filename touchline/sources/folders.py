@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+import threading
 import uuid
+from collections.abc import Callable, Iterable, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -16,46 +19,123 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, relative: str) -> bool:
+        return self._file_system.exists(self._at(relative))
+
     def names(self, relative: str = "") -> list[str]:
-        """The sorted names in a subfolder; none if it does not exist."""
-        folder = self._at(relative)
-        if not self._file_system.exists(folder):
-            return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(folder))
+        """The sorted names in a subfolder, without those that Spark treats as hidden; none if it does not exist."""
+        listed = self._file_system.listStatus(self._at(relative)) if self.exists(relative) else []
+        return sorted(name for status in listed if not (name := status.getPath().getName()).startswith(("_", ".")))
 
-    def read_text(self, relative: str) -> str:
+    def read_json(self, relative: str):
         stream = self._file_system.open(self._at(relative))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def publish_text(self, relative: str, text: str) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft, final = self._at(f"{relative}.{uuid.uuid4().hex}.draft"), self._at(relative)
-        stream = self._file_system.create(draft, False)
+    def write_json(self, relative: str, value: object) -> None:
+        """Create a file that appears whole or not at all."""
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        stream = self._file_system.create(self._at(draft), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(json.dumps(value).encode()))
         finally:
             stream.close()
-        if self._file_system.exists(final) or not self._file_system.rename(draft, final):
-            raise FileExistsError(f"{self.path}/{relative} was written by another job")
+        self.move(draft, relative)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or subfolder. An existing target is never replaced."""
+        destination = self._at(target)
+        if self._file_system.exists(destination):
+            raise FileExistsError(f"{self.path}/{target} was written by another job")
+        if not self._file_system.exists(parent := destination.getParent()):
+            self._file_system.mkdirs(parent)
+        if not self._file_system.rename(self._at(source), destination):
+            raise OSError(f"cannot move {source} to {target} in {self.path}")
 
     def _at(self, relative: str):
         return self._to_path(f"{self.path}/{relative}")
 
 
-class CommitLog:
-    """Numbered JSON notes under `_commits`, of which the last says what a folder's current content is."""
+class OutputFolder(Folder):
+    """A folder whose visible content is always finished output, so that any reader can be pointed at it.
+
+    New files are written under `_staged` and then renamed into place. What they replace is kept under `_replaced`.
+    A small marker stands while the renaming lasts; if a job stops there, the next one to open the folder finishes it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.folder = Folder(spark, path)
-        notes = [name for name in self.folder.names("_commits") if name.endswith(".json")]
-        self.number = int(notes[-1].removesuffix(".json")) if notes else 0
-        self.latest = json.loads(self.folder.read_text(f"_commits/{notes[-1]}")) if notes else None
-
-    def commit(self, note: dict) -> None:
-        """Add a note. This fails if another job has added one since the log was opened."""
-        self.folder.publish_text(f"_commits/{self.number + 1:010d}.json", json.dumps(note))
-        self.number += 1
-        self.latest = note
+        super().__init__(spark, path)
+        for write in self.names("_pending"):
+            self._finish(write, **self.read_json(f"_pending/{write}"))
+
+    def has(self, label: str) -> bool:
+        """Whether a write with this label has been published."""
+        return self.exists(f"_published/{quote(label, safe='')}")
+
+    def stage(self, write: Callable[[str], None]) -> str:
+        """Have `write` fill a new hidden subfolder, given by its full path, and return its relative one."""
+        staged = f"_staged/{uuid.uuid4().hex}"
+        write(f"{self.path}/{staged}")
+        return staged
+
+    def publish(self, staged: str, replaced: Iterable[str] = (), label: str | None = None) -> None:
+        """Put the content of a staged subfolder in place of the `replaced` files and subfolders."""
+        write = staged.removeprefix("_staged/")
+        marker = {"replaced": list(replaced), "label": label or write}
+        self.write_json(f"_pending/{write}", marker)
+        self._finish(write, **marker)
+
+    def _finish(self, write: str, replaced: list[str], label: str) -> None:
+        for name in replaced:
+            if not self.exists(kept := f"_replaced/{write}/{name}"):
+                self.move(name, kept)
+        self._merge(f"_staged/{write}", "")
+        self.move(f"_pending/{write}", f"_published/{quote(label, safe='')}")
+
+    def _merge(self, source: str, target: str) -> None:
+        for name in self.names(source):
+            (self._merge if self.exists(f"{target}/{name}") else self.move)(f"{source}/{name}", f"{target}/{name}")
+
+
+class Notes:
+    """A small JSON value, kept as numbered files of which the last one counts."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        names = self._folder.names()
+        self._number = int(names[-1].removesuffix(".json")) if names else 0
+        self.latest = self._folder.read_json(names[-1]) if names else None
+
+    def add(self, value: dict) -> None:
+        """This fails if another job has added a note since these were opened."""
+        self._folder.write_json(f"{self._number + 1:010d}.json", value)
+        self._number, self.latest = self._number + 1, value
+
+
+class Progress:
+    """Which steps of a long job have been begun and not finished, so that a restart can skip the others."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._notes, self._lock = Notes(spark, path), threading.Lock()
+
+    @property
+    def is_begun(self) -> bool:
+        return self._notes.latest is not None
+
+    @property
+    def unfinished(self) -> list:
+        return self._notes.latest["unfinished"] if self.is_begun else []
+
+    def begin(self, task: str, steps: Sequence) -> list:
+        """The steps to do: the unfinished ones of a stopped run of the same task, and otherwise all."""
+        left = [step for step in steps if step in self.unfinished]
+        if left and self._notes.latest["task"] == task:
+            return left
+        self._notes.add({"task": task, "unfinished": list(dict.fromkeys([*self.unfinished, *steps]))})
+        return list(steps)
+
+    def finish(self, step: object) -> None:
+        with self._lock:
+            self._notes.add(self._notes.latest | {"unfinished": [other for other in self.unfinished if other != step]})

@@ -1,9 +1,8 @@
-"""Output tables that a stopped job cannot leave half-written or doubled."""
+"""Output tables that a stopped or repeated job cannot leave half-written or doubled."""
 
 from __future__ import annotations
 
-import uuid
-from collections import Counter
+import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
@@ -12,19 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.frames import distinct_values
-from touchline.sources.folders import CommitLog
+from touchline.operators.joins import lookup
+from touchline.sources.folders import Notes, OutputFolder
 
 WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# An upsert rewrites the files that hold a changed key, so their size bounds the cost of a change.
+UPSERTED_FILE_ROWS = 100_000
+
 
 class StoredTable:
-    """A folder of partitioned files, plus a commit log that says which of them are current.
+    """An ordinary folder of partitioned files, which `spark.read.parquet(path)` reads as well as `read()` does.
 
-    Every write goes to a new subfolder, `write=<id>/season=.../`, and counts only once it is committed,
-    so readers always see the last complete table. A write may carry a `label`, such as a delivery or
-    batch name; repeating a label does nothing. Superseded files stay until someone removes them, and
-    `table.replace(table.read())` compacts a table that many small appends have built. The partition columns
-    and file format are fixed by the first write, so a table can be opened by its path alone.
+    A write may carry a `label`, such as a delivery or batch name; repeating a label does nothing. The partition
+    columns and file format are fixed by the first write, so a table can be opened by its path alone.
     """
 
     def __init__(
@@ -35,67 +35,87 @@ class StoredTable:
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
     ):
-        self.path = str(path).rstrip("/")
-        self._spark, self._log = spark, CommitLog(spark, self.path)
-        wanted = {"partition_by": list(partition_by), "format": file_format, "options": dict(options or {})}
-        self._layout = self._log.latest["layout"] if self.exists else wanted
+        self._spark, self._folder, self._lock = spark, OutputFolder(spark, path), threading.Lock()
+        self.path = self._folder.path
+        self._notes = Notes(spark, f"{self.path}/_schema")
+        wanted = {"partitionBy": list(partition_by), "format": file_format, "options": dict(options or {})}
+        self._layout = self._notes.latest["layout"] if self.exists else wanted
 
     @property
     def exists(self) -> bool:
-        return self._log.latest is not None
-
-    @property
-    def folders(self) -> list[str]:
-        """The subfolders that hold the current rows. Any other one may be removed."""
-        return self._log.latest["folders"] if self.exists else []
-
-    @property
-    def writes_per_partition(self) -> Counter[str]:
-        return Counter(map(_value, self.folders))
-
-    @property
-    def version(self) -> int:
-        """The number of commits so far."""
-        return self._log.number
+        return self._notes.latest is not None
 
     def has(self, label: str | None) -> bool:
-        return self.exists and label in self._log.latest["labels"]
+        return label is not None and self._folder.has(label)
 
     def read(self, declared: str | None = None) -> DataFrame:
-        """The table as last committed, read with a `declared` schema or else the one it was written with."""
+        """The table with a `declared` schema, or else with the columns and types that it was written with."""
         if not self.exists:
-            raise FileNotFoundError(f"no table has been committed at {self.path}")
+            raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = StructType.fromDDL(declared) if declared else self._schema
-        if not self.folders:
-            return self._spark.createDataFrame([], schema).limit(0)
-        reader = self._spark.read.format(self._layout["format"]).options(**self._layout["options"], basePath=self.path)
-        return reader.schema(schema).load([f"{self.path}/{name}" for name in self.folders]).to(schema)
+        return self._load(schema, [self.path])
 
     def read_touched_by(self, rows: DataFrame) -> DataFrame:
         """Only the partitions, by the first partition column, for which `rows` has rows."""
-        column = self._layout["partition_by"][0]
+        column = self._layout["partitionBy"][0]
         return self.read().where(F.col(column).isin(distinct_values(rows, column)))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, creating the table if it is missing."""
-        self._write(self._fitted(rows), label, keep=lambda written: self.folders)
+        self._write(self._fitted(rows), label, replaced=lambda written: [])
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, label, keep=lambda written: [])
+        self._write(rows, label, replaced=lambda written: self._folder.names())
 
     def replace_partitions(self, rows: DataFrame, label: str | None = None, covering: Iterable = ()) -> None:
         """Replace the values of the first partition column that occur in `rows` or in `covering`."""
 
-        def untouched(written: list[str]) -> list[str]:
-            replaced = {*map(str, covering), *map(_value, written)}
-            return [name for name in self.folders if _value(name) not in replaced]
+        def partitions(written: list[str]) -> list[str]:
+            values = {*map(str, covering), *map(_value, written)}
+            return [name for name in self._folder.names() if _value(name) in values]
 
-        self._write(self._fitted(rows), label, keep=untouched)
+        self._write(self._fitted(rows), label, replaced=partitions)
+
+    def upsert(
+        self,
+        changes: DataFrame,
+        key: Sequence[str],
+        label: str | None = None,
+        combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        file_rows: int = UPSERTED_FILE_ROWS,
+    ) -> None:
+        """Let `changes` take the place of the stored rows with their `key`, rewriting only the files with such rows.
+
+        With `combine`, those files' rows and the changes become `combine(rows, changes)` instead. The changes are
+        read several times, so they should be stored.
+        """
+        if self.has(label):
+            return
+        files = self._files_with(changes.select(*key).distinct()) if self.exists else []
+        if files:
+            stored = self._load(self._schema, [f"{self.path}/{name}" for name in files])
+            unchanged = lookup(stored, changes.select(*key).distinct(), key, "anti", nulls_match=True)
+            changes = combine(stored, changes) if combine else unchanged.unionByName(changes)
+        ordered = self._fitted(changes).hint("rebalance", *key).sortWithinPartitions(*self._layout["partitionBy"], *key)
+        self._write(ordered, label, replaced=lambda written: files, maxRecordsPerFile=file_rows)
 
     @property
     def _schema(self) -> StructType:
-        return StructType.fromJson(self._log.latest["schema"])
+        return StructType.fromJson(self._notes.latest["schema"])
+
+    def _load(self, schema: StructType, paths: list[str]) -> DataFrame:
+        reader = self._spark.read.options(basePath=self.path, **self._layout["options"])
+        return reader.load(paths, self._layout["format"], schema).to(schema)
+
+    def _files_with(self, keys: DataFrame) -> list[str]:
+        """Only key columns are scanned, and only in the partitions that the keys name."""
+        partitions = self._layout["partitionBy"]
+        stored = self._load(self._schema, [self.path]).select(*keys.columns, "_metadata.file_path")
+        for column in set(partitions) & set(keys.columns):
+            stored = stored.where(F.col(column).isin(distinct_values(keys, column)) | F.isnull(column))
+        found = lookup(stored, keys, keys.columns, "semi", nulls_match=True).select("file_path").distinct()
+        return [unquote("/".join(uri.split("/")[-1 - len(partitions) :])) for (uri,) in found.collect()]
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         """The rows with their columns in the table's order. Rows of another shape are refused."""
@@ -106,25 +126,19 @@ class StoredTable:
             raise ValueError(f"the rows do not fit the table at {self.path}: {sorted(ours ^ theirs)}")
         return rows.to(self._schema)
 
-    def _write(self, rows: DataFrame, label: str | None, keep: Callable[[list[str]], list[str]]) -> None:
-        """Write the rows, then commit them together with the current folders that `keep` picks."""
+    def _write(self, rows: DataFrame, label: str | None, replaced: Callable[[list[str]], list[str]], **more) -> None:
+        """Write the rows, and publish them in place of what `replaced` picks, given the names written."""
         if self.has(label):
             return
-        root, layout = f"write=w{uuid.uuid4().hex}", self._layout
-        options = layout["options"] | WITHOUT_SUCCESS_FILE
-        rows.write.save(f"{self.path}/{root}", layout["format"], partitionBy=layout["partition_by"], **options)
-        written = [root]
-        if layout["partition_by"]:
-            written = [f"{root}/{name}" for name in self._log.folder.names(root) if "=" in name]
-        self._log.commit(
-            {
-                "layout": layout,
-                "schema": rows.schema.toNullable().jsonValue(),
-                "folders": keep(written) + written,
-                "labels": (self._log.latest["labels"] if self.exists else []) + ([label] if label else []),
-            }
-        )
+        layout = self._layout
+        writer = rows.write.format(layout["format"]).partitionBy(*layout["partitionBy"])
+        staged = self._folder.stage(writer.options(**layout["options"], **WITHOUT_SUCCESS_FILE, **more).save)
+        note = {"layout": layout, "schema": rows.schema.toNullable().jsonValue()}
+        with self._lock:
+            if note != self._notes.latest:
+                self._notes.add(note)
+            self._folder.publish(staged, replaced(self._folder.names(staged)), label)
 
 
 def _value(partition_folder: str) -> str:
-    return unquote(partition_folder.rpartition("=")[2])
+    return unquote(partition_folder.partition("=")[2])

@@ -14,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.session import materialise
 from touchline.sources.stored_table import StoredTable
-from touchline.sources.upserted_table import UpsertedTable
 
 
 @dataclass(frozen=True)
@@ -23,7 +22,7 @@ class StreamJob:
 
     stream: DataFrame
     handle: Callable[[DataFrame, str], None]
-    table: StoredTable | UpsertedTable
+    table: StoredTable
     output_mode: str = "append"
     has_state: bool = True
 

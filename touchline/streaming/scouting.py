@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from touchline.plans.backtest import Backtest
 from touchline.plans.backtest_reports import CELLS, cell_counts
 from touchline.plans.recommend import Recommender
-from touchline.session import concurrently
+from touchline.session import concurrently, materialise
 from touchline.sources.stored_table import StoredTable
-from touchline.sources.upserted_table import UpsertedTable
 from touchline.streaming.job import StreamJob
 
 RUNNING_COUNTS = ["signings", "without_starters", *CELLS]
@@ -34,8 +33,7 @@ def follow_requests(requests: DataFrame, recommender: Recommender, output_dir: s
 
 def follow_backtest(transfers: DataFrame, backtest: Backtest, output_dir: str) -> StreamJob:
     """Keep a confusion matrix per year in `running_confusion`, by adding each batch's counts to it."""
-    path = f"{output_dir}/running_confusion"
-    table = UpsertedTable(transfers.sparkSession, path, ["transfer_year"], "transfer_year", combine=_added_up)
+    table = StoredTable(transfers.sparkSession, f"{output_dir}/running_confusion", ["transfer_year"])
 
     def handle(recorded: DataFrame, label: str) -> None:
         seen = recorded.groupBy("transfer_year").agg(
@@ -43,11 +41,12 @@ def follow_backtest(transfers: DataFrame, backtest: Backtest, output_dir: str) -
         )
         outcomes = [F.expr("count_if(starter_id IS NULL) AS without_starters"), *cell_counts()]
         scored = backtest.results(recorded).groupBy("transfer_year").agg(*outcomes)
-        table.upsert(_added_up(seen.unionByName(scored, allowMissingColumns=True)), label)
+        table.upsert(materialise(_added_up(seen, scored)), ["transfer_year"], label, combine=_added_up)
 
     return StreamJob(transfers, handle, table, has_state=False)
 
 
-def _added_up(parts: DataFrame) -> DataFrame:
+def _added_up(some: DataFrame, more: DataFrame) -> DataFrame:
+    parts = some.unionByName(more, allowMissingColumns=True)
     counts = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in RUNNING_COUNTS]
     return parts.groupBy("transfer_year").agg(*counts, F.max("last_scraped").alias("last_scraped"))

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from touchline.plans.resolution import MarketNames
 from touchline.plans.stat_lines import PLAYER_SEASON, STANDARD_KIND, player_lines, rejected_lines, sound_lines
 from touchline.plans.totals import exact_total, with_rates
-from touchline.session import concurrently
+from touchline.session import concurrently, materialise
 from touchline.sources.lookups import CodeLists, RateRule, StatLayout
 from touchline.sources.stored_table import StoredTable
-from touchline.sources.upserted_table import UpsertedTable
 from touchline.streaming.job import StreamJob
 
 RUNNING_TOTALS = ("mins", "min_90", "gls", "ast")
@@ -37,12 +36,11 @@ def follow_stat_lines(stat_rows: DataFrame, layout: StatLayout, names: MarketNam
 def follow_player_totals(stat_rows: DataFrame, layout: StatLayout, codes: CodeLists, output_dir: str) -> StreamJob:
     """Keep each player's totals across clubs in `player_totals`.
 
-    Only the latest line per player and club counts. Those lines are kept in `player_club_lines`, from
-    which the totals of the players in a batch are worked out again.
+    Only the latest line per player and club counts, and the stream's state decides which that is. A player's row
+    carries those `club_lines`, so a change at one club needs nothing but that row.
     """
-    spark, player = stat_rows.sparkSession, list(PLAYER_SEASON)
-    club_lines = UpsertedTable(spark, f"{output_dir}/player_club_lines", [*player, "squad"], "season")
-    table = UpsertedTable(spark, f"{output_dir}/player_totals", player, "season")
+    player = list(PLAYER_SEASON)
+    table = StoredTable(stat_rows.sparkSession, f"{output_dir}/player_totals", ["season"])
     cells = F.struct(*[layout.cell(STANDARD_KIND, metric).alias(metric) for metric in RUNNING_TOTALS])
     latest = (
         player_lines(stat_rows, layout, codes, STANDARD_KIND)
@@ -52,10 +50,18 @@ def follow_player_totals(stat_rows: DataFrame, layout: StatLayout, codes: CodeLi
     )
 
     def handle(changed: DataFrame, label: str) -> None:
-        club_lines.upsert(changed, label)
-        sums = [exact_total(F.col(metric)).alias(metric) for metric in RUNNING_TOTALS]
-        affected = club_lines.read_for(changed.select(player))
-        totals = affected.groupBy(player).agg(F.expr("int(count(*)) AS clubs"), *sums)
-        table.upsert(with_rates(totals, RUNNING_RATES), label)
+        table.upsert(materialise(_totals(changed)), player, label, combine=_revised)
 
     return StreamJob(latest, handle, table, "update")
+
+
+def _totals(club_lines: DataFrame) -> DataFrame:
+    sums = [exact_total(F.col(metric)).alias(metric) for metric in RUNNING_TOTALS]
+    kept = F.collect_list(F.struct("squad", *RUNNING_TOTALS)).alias("club_lines")
+    totals = club_lines.groupBy(*PLAYER_SEASON).agg(F.expr("int(count(*)) AS clubs"), *sums, kept)
+    return with_rates(totals, RUNNING_RATES)
+
+
+def _revised(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    old, new = (totals.select(*PLAYER_SEASON, F.inline("club_lines")) for totals in (stored, changed))
+    return _totals(old.join(new, [*PLAYER_SEASON, "squad"], "anti").unionByName(new))
