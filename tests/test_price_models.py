@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.by_hand.players import priced
 from tests.comparing import assert_same_rows, rows_of
 from touchline.plans.linear_prices import predict_latest_season
-from touchline.plans.model_search import load_price_model
+from touchline.plans.model_search import load_price_model, search_families, search_space
 from touchline.plans.valuation import WeightedTerms, with_log_error, with_valuation
 from touchline.queries import prices
 from touchline.sources.stored_table import StoredTable
@@ -45,5 +45,26 @@ def test_the_family_search_stores_its_best_trial(spark, given, tmp_path):
     assert chosen["rmse"] == min(trial["rmse"] for trial in trials) < 0.8 * spread
     model = load_price_model(spark, f"{tmp_path}/price_model")
     errors = with_log_error(Tables(spark, given.folder)["player_seasons"], model)
-    assert model.model.recipe.family == chosen["family"]
+    assert model.model.model.recipe.family == chosen["family"]
     assert errors.selectExpr("sqrt(avg(error * error))").first()[0] < 0.8 * spread
+
+
+@pytest.fixture(scope="module")
+def many_leagues(spark):
+    """Made-up players of 600 leagues, whose values depend mostly on their league."""
+    return spark.range(24_000, numPartitions=4).selectExpr(
+        *("id AS entry_id", "if(id < 18000, 'earlier', 'latest') AS season", "'MF' AS pos", "25 AS age"),
+        *("'league ' || id % 600 AS comp", "double(pmod(hash(id), 20)) AS gls"),
+        "bigint(exp(12 + 0.02 * gls + pmod(hash(id % 600), 400) / 100 + pmod(hash(-id), 100) / 100)) AS market_value",
+    )
+
+
+def test_every_one_of_many_leagues_counts(spark, many_leagues, tmp_path):
+    def relative_error(scored) -> float:
+        error = "sqrt(avg(pow(ln(predicted_value / market_value), 2)))"
+        return scored.selectExpr(f"{error} / std(ln(market_value))").first()[0]
+
+    assert relative_error(predict_latest_season(many_leagues, tmp_path)) < 0.3
+    search_families(many_leagues, tmp_path, search_space([0.005], forest_depths=[], boosting_depths=[]))
+    for name in ("trained_model", "price_model"):
+        assert relative_error(with_valuation(many_leagues, load_price_model(spark, f"{tmp_path}/{name}"))) < 0.3

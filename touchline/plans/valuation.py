@@ -14,16 +14,19 @@ from touchline.functions.entries import ROLES, is_starter, observed_sql, role, r
 from touchline.functions.literals import constant, looked_up, quoted
 from touchline.functions.scores import error_measures, ranking_key, valuation
 from touchline.operators.frames import collect_small
+from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.operators.ranking import top_per_group
-from touchline.sources.stored_table import StoredTable
 
 INTERCEPT = "intercept"
 ROLE_TERM = "role="
 LEAGUE_TERM = "comp="
 BARGAINS_PER_LEAGUE = 10
 
-# Further leagues share one baseline, which keeps a model's size independent of the data's.
-FLAGGED_LEAGUES = 128
+# A league's offset is shrunk as if it had this many more players who need none.
+LEAGUE_SHRINKAGE = 2
+
+# A model with at most this many terms becomes part of the plan. The leagues of a larger one are joined.
+INLINED_TERMS = 256
 
 # A sum of more terms than this is taken over arrays, as compiling it would cost more than it saves.
 SPELT_OUT_TERMS = 50
@@ -61,9 +64,9 @@ class WeightedTerms:
     def of(cls, value_model: DataFrame) -> WeightedTerms:
         return cls(dict(sorted(collect_small(value_model.select("term", "weight"), "value_model"))))
 
-    def store(self, spark: SparkSession, path: str) -> None:
+    def as_table(self, spark: SparkSession) -> DataFrame:
         terms = pa.table({"term": list(self.weights), "weight": list(self.weights.values())})
-        StoredTable(spark, path).replace(spark.createDataFrame(terms).coalesce(1))
+        return spark.createDataFrame(terms).coalesce(1)
 
     @property
     def columns(self) -> list[str]:
@@ -103,10 +106,41 @@ class Bounded:
         return self.model.with_log_value(entries).withColumn("log_value", bounded)
 
 
-def largest_leagues(entries: DataFrame) -> list[str]:
-    """The leagues that get an input of their own in a learnt model."""
-    sizes = entries.where("market_value > 0 AND comp IS NOT NULL").groupBy("comp").count()
-    return sorted(row["comp"] for row in sizes.orderBy(F.desc("count"), "comp").limit(FLAGGED_LEAGUES).collect())
+class WithLeagueOffsets:
+    """A model plus a table of `comp` and `offset`, for any number of leagues. A league that it lacks gets none."""
+
+    def __init__(self, model: PriceModel, offsets: DataFrame):
+        self.model = model
+        self._offsets = broadcast_if_small(offsets.selectExpr("comp", "offset AS _league_offset"))
+
+    def with_log_value(self, entries: DataFrame) -> DataFrame:
+        joined = lookup(self.model.with_log_value(entries), self._offsets, ["comp"])
+        return joined.withColumn("log_value", F.expr("log_value + nvl(_league_offset, 0)")).drop("_league_offset")
+
+
+def linear_model(terms: DataFrame) -> PriceModel:
+    """The model that a table of `term` and `weight` states."""
+    if len(few := terms.select("term", "weight").limit(INLINED_TERMS + 1).collect()) <= INLINED_TERMS:
+        return WeightedTerms(dict(sorted(few)))
+    is_league = F.col("term").startswith(LEAGUE_TERM)
+    offsets = terms.where(is_league).selectExpr(f"substr(term, {len(LEAGUE_TERM) + 1}) AS comp", "weight AS offset")
+    return WithLeagueOffsets(WeightedTerms.of(terms.where(~is_league)), offsets)
+
+
+def league_offsets(rows: DataFrame, shortfall: Column) -> DataFrame:
+    """Each league's `offset`: the mean `shortfall` of its rows, shrunk towards 0."""
+    offset = F.sum(shortfall) / (F.count("*") + LEAGUE_SHRINKAGE)
+    return rows.where("comp IS NOT NULL").groupBy("comp").agg(offset.alias("offset"))
+
+
+def with_league_free_label(priced: DataFrame) -> DataFrame:
+    """Add `label`, the log market value less its league's level, for a model that league offsets will complete."""
+    mean = priced.agg(F.avg(F.ln("market_value"))).first()[0]
+    if mean is None:
+        raise ValueError("there are no entries with a market value to train on")
+    levels = league_offsets(priced, F.ln("market_value") - mean).withColumnRenamed("offset", "label")
+    joined = lookup(priced, broadcast_if_small(levels), ["comp"])
+    return joined.withColumn("label", F.expr("ln(market_value) - nvl(label, 0)"))
 
 
 def flags_for(category: Column, names: list[str]) -> Column:
@@ -121,6 +155,12 @@ def with_valuation(entries: DataFrame, model: PriceModel) -> DataFrame:
     return model.with_log_value(entries).withColumns(rated).drop("log_value")
 
 
+def valuations(entries: DataFrame, model: PriceModel) -> DataFrame:
+    """The predicted value and valuation of every entry that has a market value."""
+    rated = with_valuation(entries, model).where("market_value IS NOT NULL")
+    return rated.select("entry_id", "season", "player", "market_value", "predicted_value", "valuation")
+
+
 def indicator_inputs(entries: DataFrame, model: WeightedTerms) -> DataFrame:
     """Role and league of the valued entries as the model's fixed flags, and the role read back from them."""
     names = {name: f"pos_{name.lower()}" for name in ROLES}
