@@ -41,9 +41,7 @@ def _wide_rows(data: Data):
 
 def wide_stats_job(data: Data):
     for row, copies in Counter(tuple(row.items()) for row in _wide_rows(data)).items():
-        yield {name: float(value) if isinstance(value, Decimal) else value for name, value in row} | {
-            "copies": float(copies)
-        }
+        yield {name: float(value) if isinstance(value, Decimal) else value for name, value in row} | {"copies": copies}
 
 
 def season_rollup_job(data: Data):

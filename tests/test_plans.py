@@ -7,6 +7,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from touchline.plans.resolution import MarketNames
+from touchline.plans.stat_lines import sound_lines
+from touchline.plans.stat_loading import clean_stats
+from touchline.plans.wide_stats import wide_table
 from touchline.queries import prices, statistics
 from touchline.session import shared_folder
 from touchline.sources.deliveries import by_year
@@ -38,6 +42,26 @@ def test_a_delivery_is_a_time_range_in_the_scan(spark, rough, scan_of):
     assert "LessThan(scraped_at" in scan_of(delivery)["PushedFilters"]
 
 
+def test_cleaning_scans_the_statistics_at_most_four_times(spark, rough, tmp_path):
+    tables, rows_read = Tables(spark, rough.folder), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    stat_rows = tables["stat_rows"].mapInArrow(counted, tables["stat_rows"].schema)
+    clean_stats(stat_rows, tables.layout, MarketNames(tables["market_rows"], tables.codes), tmp_path)
+    assert 0 < rows_read.value <= 4 * len(rough["stat_rows"])
+
+
+def test_the_kinds_meet_in_one_shuffle(spark, rough, capsys):
+    tables = Tables(spark, rough.folder)
+    wide_table(sound_lines(tables["stat_rows"], tables.layout), tables.layout).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
