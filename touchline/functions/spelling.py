@@ -52,24 +52,6 @@ def block_ratio_of(a: Column | str, b: Column | str) -> Column:
     return ratios.asNondeterministic()(a, b)
 
 
-def edit_ratio(a: str, b: str) -> float:
-    """One minus the Levenshtein distance over the longer length (Myers' bit-vector method, 1999)."""
-    if not a or not b:
-        return float(a == b)
-    places: dict[str, int] = {}
-    for place, character in enumerate(a):
-        places[character] = places.get(character, 0) | 1 << place
-    column = (1 << len(a)) - 1
-    rises, falls = column, 0
-    for character in b:
-        equal = places.get(character, 0) | falls
-        level = ((equal & rises) + rises) ^ rises | equal
-        grew = (falls | ~(level | rises)) << 1 | 1
-        shrank = (rises & level) << 1
-        rises, falls = (shrank | ~(level | grew)) & column, grew & level & column
-    return 1 - (len(b) + rises.bit_count() - falls.bit_count()) / max(len(a), len(b))
-
-
 class Measure(NamedTuple):
     """A similarity, and its ceiling given the common subsequence's and the two texts' lengths."""
 
@@ -82,14 +64,8 @@ def _block_ceiling(common: np.ndarray, length: int, lengths: np.ndarray) -> np.n
     return np.where(total > 0, 2 * common / np.maximum(total, 1), 1.0)
 
 
-def _edit_ceiling(common: np.ndarray, length: int, lengths: np.ndarray) -> np.ndarray:
-    longer = np.maximum(length, lengths)
-    return 1 - (longer - common) / np.maximum(longer, 1)
-
-
 BLOCK_RATIO = Measure(block_ratio, _block_ceiling)
 REVERSED_BLOCK_RATIO = Measure(lambda a, b: block_ratio(b, a), _block_ceiling)
-EDIT_RATIO = Measure(edit_ratio, _edit_ceiling)
 
 
 class NameList:

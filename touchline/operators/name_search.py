@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from touchline.functions.spelling import BLOCK_RATIO, REVERSED_BLOCK_RATIO, Measure, NameList
 from touchline.operators.batches import Columns, columns_of, schema_of, to_values
 from touchline.operators.frames import stack
-from touchline.operators.ranking import top_per_group
+from touchline.operators.ranking import numbered, top_per_group
 from touchline.operators.tiles import TileGrid
 from touchline.session import materialise_as_table
 
@@ -31,6 +31,8 @@ FEW_TARGETS = 6
 # Most searches end within this many of the highest ceilings.
 FIRST_LOOK = 16
 
+PAIR_COLUMNS = "text string, match string, score double"
+
 
 def best_matches(
     sources: DataFrame, targets: DataFrame, on: Sequence[str], measure: Measure = BLOCK_RATIO, top: int = 1
@@ -104,15 +106,20 @@ def _highest_first(values: np.ndarray) -> Iterator[int]:
 def match_one_to_one(sources: DataFrame, targets: DataFrame, on: Sequence[str]) -> DataFrame:
     """Pair sources and targets greedily, most alike first, until one side of a group is used up.
 
-    Returns `on`, `text`, `match` and `score`; ties go to the first text, then the first match. While
-    some group is too large for one tile, pairs that are each other's best choice are settled across
-    the cluster. The greedy order would reach the same pairs, and what is left shrinks quickly.
+    Returns `on`, `text`, `match` and `score`; ties go to the first text, then the first match.
+
+    While some group is too large for one tile, rounds across the cluster settle pairs that the greedy order is sure
+    to reach: those that are each other's best choice, and those of the leading texts, which gets through tied scores
+    a whole block at a time. Once no two names have anything in common, the rest is paired by rank.
     """
     settled = []
     while (grid := TileGrid(sources, targets, on, SOURCE_BLOCK_ROWS, TARGET_BLOCK_ROWS)).is_split:
-        settled.append(materialise_as_table(_mutual_favourites(sources, targets, on)))
-        if settled[-1].isEmpty():
-            return stack(settled)
+        ranked = targets.selectExpr("*", "match AS rank")
+        wishes = materialise_as_table(best_matches(sources, ranked, on).where("score > 0"))
+        if wishes.isEmpty():
+            return stack([_paired_by_rank(sources, targets, on), *settled])
+        sure = _mutual_favourites(wishes, sources, targets, on).union(_leading_pairs(wishes, ranked, on))
+        settled.append(materialise_as_table(sure.distinct()))
         sources = materialise_as_table(sources.join(settled[-1], [*on, "text"], "anti"))
         targets = materialise_as_table(targets.join(settled[-1], [*on, "match"], "anti"))
 
@@ -120,11 +127,42 @@ def match_one_to_one(sources: DataFrame, targets: DataFrame, on: Sequence[str])
         texts, matches, scores = zip(*_greedy_pairs(left["text"].to_pylist(), right["match"].to_pylist()))
         yield columns_of(left.slice(0, len(texts)), on) | {"text": texts, "match": matches, "score": scores}
 
-    return stack([grid.map(pair_up, schema_of(sources, on, "text string, match string, score double")), *settled])
+    return stack([grid.map(pair_up, schema_of(sources, on, PAIR_COLUMNS)), *settled])
+
 
+def _paired_by_rank(sources: DataFrame, targets: DataFrame, on: Sequence[str]) -> DataFrame:
+    paired = numbered(sources, on, ["text"], "turn").join(numbered(targets, on, ["match"], "turn"), [*on, "turn"])
+    return paired.selectExpr(*on, "text", "match", "0D AS score")
 
-def _mutual_favourites(sources: DataFrame, targets: DataFrame, on: Sequence[str]) -> DataFrame:
-    forward = best_matches(sources, targets.selectExpr("*", "match AS rank"), on)
+
+def _leading_pairs(wishes: DataFrame, targets: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The greedy order among the block of texts with the best wishes, up to the turn of the first text behind them.
+
+    Each of those texts lists as many matches as there are texts in the block, so none can run out.
+    """
+    block = SOURCE_BLOCK_ROWS
+    queue = top_per_group(wishes.select(*on, "text", "score"), on, [F.desc("score"), "text"], block + 1)
+    queue = materialise_as_table(queue)
+    options = best_matches(queue.where(F.col("place") <= block).select(*on, "text"), targets, on, top=block)
+    options = options.unionByName(queue.where(F.col("place") > block), allowMissingColumns=True)
+
+    def take_in_turn(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("score", "descending"), ("text", "ascending"), ("match", "ascending")])
+        texts, matches, taken = set(), set(), []
+        for row, (text, match) in enumerate(zip(rows["text"].to_pylist(), rows["match"].to_pylist())):
+            if match is None:
+                break
+            if text not in texts and match not in matches:
+                texts.add(text)
+                matches.add(match)
+                taken.append(row)
+        return rows.take(taken)
+
+    by_group = options.select(*on, "text", "match", "score").groupBy(*on)
+    return by_group.applyInArrow(take_in_turn, schema_of(wishes, on, PAIR_COLUMNS))
+
+
+def _mutual_favourites(wishes: DataFrame, sources: DataFrame, targets: DataFrame, on: Sequence[str]) -> DataFrame:
     backward = best_matches(
         targets.withColumnRenamed("match", "text"),
         sources.selectExpr(*on, "text AS match", "text AS rank"),
@@ -132,7 +170,7 @@ def _mutual_favourites(sources: DataFrame, targets: DataFrame, on: Sequence[str]
         REVERSED_BLOCK_RATIO,
     )
     returned = backward.selectExpr(*on, "match AS text", "text AS match")
-    return forward.join(returned, [*on, "text", "match"], "semi").select(*on, "text", "match", "score")
+    return wishes.join(returned, [*on, "text", "match"], "semi").select(*on, "text", "match", "score")
 
 
 def _greedy_pairs(texts: list[str], names: list[str]) -> Iterator[tuple[str, str, float]]:
