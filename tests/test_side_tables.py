@@ -7,6 +7,7 @@ import numpy as np
 from tests.by_hand import grouped
 from tests.by_hand.players import metric_names, seasons_of
 from tests.comparing import assert_same_rows, rows_of
+from touchline.plans.features import metric_benchmarks
 from touchline.queries import crawl, players
 from touchline.sources.stored_table import StoredTable
 
@@ -35,3 +36,22 @@ def test_the_stored_components_reproduce_the_scores(spark, rough, tmp_path):
         [model] = models[(entries[0]["season"],)]
         scores = (vectors - model["mean"]) @ np.transpose(model["directions"])
         assert np.allclose(scores, [found[entry["entry_id"]]["scores"] for entry in entries])
+
+
+def test_the_stored_style_means_are_those_of_the_clusters(spark, rough, tmp_path):
+    clusters = players.player_style_clusters(spark, rough.folder, tmp_path)
+    found = dict(clusters.select("entry_id", "cluster_no").collect())
+    styles = grouped(rows_of(spark.read.parquet(f"{tmp_path}/style_means")), "season")
+    for entries, vectors in seasons_of(rough):
+        labels = np.array([found[entry["entry_id"]] for entry in entries])
+        assert sum(style["members"] for style in styles[(entries[0]["season"],)]) == len(entries)
+        for style in styles[(entries[0]["season"],)]:
+            assert np.allclose(style["mean"], vectors[labels == style["cluster_no"]].mean(axis=0))
+
+
+def test_percentiles_of_a_large_group_keep_their_rank_error(spark):
+    count = 2_000_000
+    entries = spark.range(count).selectExpr("'2019_2020' AS season", "'MF' AS pos", f"id * 7919D % {count} AS gls")
+    [found] = metric_benchmarks(entries).collect()
+    assert found.entries == count
+    assert all(abs(found[f"p{percent}"] / count - percent / 100) <= 0.005 for percent in (10, 50, 90, 99))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.by_hand import laws
+from tests.by_hand import Data, laws
 from tests.by_hand.players import ranked_others
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 from touchline.operators.batches import to_vectors, unit_rows
@@ -14,8 +17,8 @@ from touchline.operators.kmeans import cluster_groups
 from touchline.operators.list_places import list_places
 from touchline.operators.vector_search import Sizes, TopK
 from touchline.plans import lookalikes, replacements
-from touchline.plans.neighbour_tables import store_approximate_neighbours
 from touchline.plans.valuation import WeightedTerms
+from touchline.queries import players
 from touchline.queries.sql import statement
 from touchline.sources.stored_table import StoredTable
 from touchline.sources.tables import Tables
@@ -53,14 +56,14 @@ def test_top_k_is_exact(vectors, points, sizes):
     assert_same_rows(found.select("query_id", "id", "place", "similarity"), expected)
 
 
-@pytest.mark.parametrize("limit", [None, 6])
-def test_places_equal_positions_in_the_sorted_lists(spark, vectors, points, limit):
+@pytest.mark.parametrize(("limit", "sizes"), [(None, TILED), (6, TILED), (None, INDEXED)])
+def test_places_equal_positions_in_the_sorted_lists(spark, vectors, points, limit, sizes):
     cosines = points @ points.T
     lists = {row: ranked_others(cosines, row) for row in range(12)}
     asked = [(row, other) for row, others in lists.items() for other in (others if row < 6 else others[:40:3])]
     pairs = spark.createDataFrame([(*pair, float(cosines[pair])) for pair in asked], ["query_id", "id", "similarity"])
     expected = sorted((row, other, lists[row].index(other) + 1) for row, other in asked)
-    found = list_places(pairs, vectors, ["scope"], limit, TILED)
+    found = list_places(pairs, vectors, ["scope"], limit, sizes)
     assert sorted(found.collect()) == [pair for pair in expected if limit is None or pair[2] <= limit]
 
 
@@ -74,22 +77,25 @@ def test_lookalikes_and_shortlists_are_the_same_through_an_index(spark, rough):
 
 
 def test_approximate_neighbours_reach_and_report_their_recall(spark, given, tmp_path):
-    entries = Tables(spark, given.folder)["player_seasons"]
-    sizes = Sizes(cell_rows=40, index_from=200, index_levels=1)
-    laws.approx_player_neighbours(given, rows_of(store_approximate_neighbours(entries, tmp_path, sizes=sizes)))
+    laws.approx_player_neighbours(given, rows_of(players.approx_player_neighbours(spark, given.folder, tmp_path)))
     recalls = [row["recall"] for row in StoredTable(spark, tmp_path / "neighbour_recall").read().collect()]
     assert len(recalls) == 7 and 0.95 <= min(recalls) < 1
 
 
-def test_replaceability_from_a_sample_is_within_sampling_error(spark, given):
-    tables = Tables(spark, given.folder)
-    entries, model = tables["player_seasons"], WeightedTerms.of(tables["value_model"])
-    exact, sampled = (
-        replacements.replaceability(entries, model, sampled=size).toArrow().sort_by("entry_id") for size in (10**6, 200)
-    )
-    errors = abs(exact["relevant_share"].to_numpy() - sampled["relevant_share"].to_numpy())
-    assert exact["candidates"] == sampled["candidates"]
-    assert 0 < errors.max() < 3 * 0.5 / np.sqrt(200)
+def test_replaceability_keeps_its_bounds_in_a_season_larger_than_the_sample(spark, data_root, tmp_path):
+    entries = pq.read_table(data_root / "sf0.1" / "player_seasons.parquet").slice(0, 13_000)
+    pooled = entries.set_column(entries.column_names.index("season"), "season", pa.array(["2019_2020"] * 13_000))
+    pq.write_table(pooled, tmp_path / "player_seasons.parquet")
+    shutil.copy(data_root / "sf0.1" / "value_model.parquet", tmp_path)
+    estimates = rows_of(players.approx_replaceability(spark, tmp_path))
+    counts = np.array([row["relevant_share"] * row["candidates"] for row in estimates])
+    assert not np.allclose(counts, counts.round(), rtol=0)
+    laws.approx_replaceability(Data(tmp_path), estimates)
+
+
+def test_clusters_that_do_not_settle_are_refused(vectors):
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_groups(vectors.selectExpr("*", "id % 2 AS start"), ["scope"], 4, warm_start_rows=3, max_passes=1)
 
 
 def test_clusters_from_a_poor_sample_still_settle_and_beat_their_start(vectors, points):

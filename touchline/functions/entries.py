@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.literals import quoted
 
 DESCRIPTIVE_COLUMNS = ("season", "player", "nation", "pos", "squad", "comp", "age", "born", "market_value")
-ADDED_COLUMNS = ("entry_id", "origin", "role", "predicted_value", "valuation")
+ADDED_COLUMNS = ("entry_id", "origin", "role", "features", "predicted_value", "valuation")
 ROLES = ("GK", "DF", "MF", "FW")
 
 # A regular starter has played more than this many full matches.

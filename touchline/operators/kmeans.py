@@ -17,6 +17,8 @@ from touchline.operators.sampling import sample_groups
 from touchline.operators.summaries import Summaries, summarise_groups
 from touchline.session import materialise
 
+# The first centres come from a sample of this size. It decides which local optimum is reached, not how well
+# the clusters settle: that is always checked on all rows.
 WARM_START_ROWS = 8192
 MAX_PASSES = 100
 
@@ -59,23 +61,26 @@ class Totals(NamedTuple):
 
 
 def cluster_groups(
-    vectors: DataFrame, on: Sequence[str], k: int, warm_start_rows: int = WARM_START_ROWS
+    vectors: DataFrame, on: Sequence[str], k: int, warm_start_rows: int = WARM_START_ROWS, max_passes: int = MAX_PASSES
 ) -> tuple[DataFrame, DataFrame]:
     """Split each group of (`id`, `vector`, `start`) into at most `k` clusters.
 
     `start` is a first grouping, numbered below `k`, which the clusters are guaranteed to fit no worse
-    than. Centres found on a sample are refined on all rows until they have settled.
+    than. Centres found on a sample are refined on all rows until they have settled; it is an error if that
+    takes more than `max_passes`.
 
     Returns the members (`id`, `on`, `cluster_no`, `distance` to the mean) and the means (`on`,
     `cluster_no`, `members`, `mean`). Clusters are numbered from 0 in the order of their lowest id.
     """
     state = Summaries(_warm_start(vectors, on, k, warm_start_rows), on, BROADCAST_GROUPS)
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         state = Summaries(_reassign(vectors, state, on, k), on, BROADCAST_GROUPS)
         members = materialise(_members(vectors, state, on, k))
         misplaced = members.groupBy(*on).agg(F.expr("avg(int(misplaced)) AS share"))
         if misplaced.where(F.col("share") > SETTLED_SHARE).isEmpty():
             break
+    else:
+        raise RuntimeError(f"the clusters have not settled after {max_passes} passes")
 
     firsts = members.groupBy(*on, "cluster").agg(F.min("id").alias("first_id"))
     numbers = top_per_group(firsts, on, ["first_id"], k).selectExpr(*on, "cluster", "place - 1 AS cluster_no")

@@ -1,7 +1,7 @@
 """Where given candidates stand in their queries' similarity lists, without building the lists.
 
 A candidate's place is one more than the number of candidates ahead of it, and counts from separate
-tiles simply add up.
+tiles simply add up. Cells that hold nothing as similar as the candidate are not visited.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ from touchline.operators.batches import Columns, schema_of, to_values
 from touchline.operators.frames import largest_group
 from touchline.operators.joins import lookup, never_broadcast
 from touchline.operators.sampling import lot
-from touchline.operators.tiles import TileGrid
-from touchline.operators.vector_search import Sizes, similarity_chunks
+from touchline.operators.vector_search import Sizes, scan_above, similarity_chunks
 from touchline.session import materialise
 
 TARGETS_PER_ROW = 256
@@ -43,8 +42,8 @@ def list_places(
     for rivals in _slices(vectors, on, limit):
         standing = materialise(standing)
         queries = materialise(_with_targets(vectors, standing))
-        grid = TileGrid(queries, rivals, on, sizes.query_block, sizes.candidate_block)
-        counted = grid.map(_count_ahead, schema_of(standing, ["query_id", "id"], "ahead long"))
+        schema = schema_of(standing, ["query_id", "id"], "ahead long")
+        counted = scan_above(queries, rivals, on, F.array_min("targets.similarity"), _count_ahead, schema, sizes)
         standing = (
             standing.unionByName(counted, allowMissingColumns=True)
             .groupBy("query_id", "id")

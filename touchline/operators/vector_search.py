@@ -108,7 +108,7 @@ def scan_above(
     queries: DataFrame,
     candidates: DataFrame,
     on: Sequence[str],
-    floor: float,
+    floor: float | Column,
     kernel: Kernel,
     schema: StructType,
     sizes: Sizes = Sizes(),
@@ -116,7 +116,8 @@ def scan_above(
 ) -> DataFrame:
     """Run `kernel` on tiles that hold, exactly once, every pair whose similarity reaches `floor`.
 
-    Where the groups are large enough for an index, `thin_out` may first merge copies among the candidates.
+    The floor may be a column of the queries. Where the groups are large enough for an index, `thin_out` may first
+    merge copies among the candidates.
     """
     grid = TileGrid(queries, candidates, on, sizes.query_block, sizes.candidate_block)
     if grid.depth >= sizes.index_from:
@@ -129,8 +130,8 @@ def scan_above(
 class TopK:
     """Finds the `k` best candidates of each query. Any index it builds serves all later searches.
 
-    With an `effort`, large groups are searched approximately: queries visit only their nearest cells,
-    and cells that are still large are split again, so the work grows little faster than the data.
+    With an `effort`, groups of every size are searched approximately: queries visit only their nearest
+    cells, and cells that are still large are split again, so the work grows little faster than the data.
     Listed similarities are always the true ones.
     """
 
@@ -156,7 +157,11 @@ class TopK:
         if "k" not in queries.columns:
             queries = queries.withColumn("k", F.lit(self._k))
         unbarred = queries.withColumn("bar", F.lit(float("-inf")))
-        contenders, is_final = self._contenders(unbarred, ["query_id", "k", *keep])
+        kept = ["query_id", "k", *keep]
+        if self._effort is None:
+            contenders, is_final = self._contenders(unbarred, kept)
+        else:
+            contenders, is_final = self._through_index(unbarred, kept), False
         if not is_final:
             merged = top_per_group(contenders, ["query_id"], [ranking_key("score").desc(), "id"], self._k)
             contenders = merged.where("place <= k")

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.functions.entries import metric_array, metric_names, observed_sql, role
 from touchline.functions.literals import constant
@@ -18,6 +19,8 @@ from touchline.operators.batches import (
     columns_of,
     finite_or_zero,
     schema_of,
+    split_by_key,
+    to_batches,
     to_lists,
     to_matrix,
     to_vectors,
@@ -28,7 +31,7 @@ from touchline.operators.summaries import Summaries, summarise_groups
 from touchline.session import concurrently, materialise
 from touchline.sources.stored_table import StoredTable
 
-RANGE_MERGE = {"lowest": np.minimum, "highest": np.maximum, "missing": np.add}
+RANGE_MERGE = {"lowest": np.minimum, "highest": np.maximum}
 
 # One row of ranges per season and position is about 4 kB.
 BROADCAST_RANGES = 10_000
@@ -46,7 +49,8 @@ class FeatureSpace:
     (null first). Every component is scaled to [0, 1] over the season and is 0 if it is constant.
 
     Vectors come with the entries' columns `keep`. They may be scaled `by` other groups than seasons, or
-    built from other `inputs` than all metrics. The ranges are computed when they are first needed.
+    built from other `inputs` than all metrics. The ranges are computed when they are first needed, and not at all
+    for entries that come with their stored `features`.
     """
 
     def __init__(
@@ -60,7 +64,9 @@ class FeatureSpace:
         self.by = list(by)
         self._metrics = metric_names(entries)
         self._keys = [*by, "pos"] if position_flags else self.by
-        inputs = metric_array(self._metrics) if inputs is None else inputs
+        self._is_stored = "features" in entries.columns and inputs is None and self._keys == ["season", "pos"]
+        if inputs is None:
+            inputs = F.col("features") if self._is_stored else metric_array(self._metrics)
         self._packed = entries.select("entry_id", *self._keys, *keep, inputs.alias("inputs"))
 
     @cached_property
@@ -70,6 +76,8 @@ class FeatureSpace:
         A small table may be a single row group, which one core would have to decode for every pass. It is
         decoded once and shared out.
         """
+        if self._is_stored:
+            return materialise(self._packed)
         if splits_per_core(self._packed.select("entry_id")) > 1:
             return self._packed
         return materialise(self._packed.repartition(cores_of(self._packed), "entry_id"))
@@ -80,6 +88,10 @@ class FeatureSpace:
         ranges = summarise_groups(self.rows.select(*self._keys, "inputs"), self._keys, RANGE_MERGE, _ranges)
         return Summaries(ranges, self.by, BROADCAST_RANGES)
 
+    def prepare(self) -> None:
+        """Do now the work that all vectors share."""
+        _ = self.rows if self._is_stored else self.ranges
+
     def unit_vectors(self, rows: DataFrame | None = None) -> DataFrame:
         """The rows with their `id` and a `vector` of length 1, so that a dot product is a cosine."""
         return self._scaled(rows, "vector binary", lambda scaled: {"vector": to_vectors(unit_rows(scaled))})
@@ -99,7 +111,7 @@ class FeatureSpace:
 
     def components(self) -> DataFrame:
         """Per group, the `name` and unscaled range of the vector's component at each `place`."""
-        metrics = _per_metric(self.ranges.frame, self.by, self._metrics).drop("missing")
+        metrics = _per_metric(self.ranges.frame, self.by, self._metrics)
         positions = self.ranges.frame.groupBy(self.by).agg(F.expr("sort_array(collect_list(struct(pos))) AS seen"))
         flags = positions.selectExpr("*", "posexplode(seen) AS (flag, position)").selectExpr(
             *self.by,
@@ -117,35 +129,45 @@ class FeatureSpace:
         def scale(part: pa.RecordBatch, ranges: pa.RecordBatch) -> Iterator[Columns]:
             yield columns_of(part, kept) | finish(_scale(part, ranges))
 
-        return self.ranges.apply(rows, scale, schema_of(rows, kept, added))
+        def as_stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (part for batch in batches for _, part in split_by_key(batch, ["season"]))
+            return to_batches((columns_of(part, kept) | finish(to_matrix(part["inputs"])) for part in parts), in_arrow)
+
+        schema = schema_of(rows, kept, added)
+        in_arrow = to_arrow_schema(schema)
+        return rows.mapInArrow(as_stored, schema) if self._is_stored else self.ranges.apply(rows, scale, schema)
 
 
 def metric_ranges(entries: DataFrame) -> DataFrame:
     """Per season and metric: its range with missing values as 0, and how often it is missing."""
     metrics = metric_names(entries)
-    rows = entries.select("season", metric_array(metrics).alias("inputs"))
-    ranges = _per_metric(summarise_groups(rows, ["season"], RANGE_MERGE, _ranges), ["season"], metrics)
-    return ranges.selectExpr("season", "metric", "lowest", "highest", "lowest = highest AS is_constant", "missing")
+    value = observed_sql("value")
+    return (
+        entries.select("season", F.posexplode(metric_array(metrics)).alias("place", "value"))
+        .groupBy("season", "place")
+        .agg(
+            F.expr(f"min({value}) AS lowest"),
+            F.expr(f"max({value}) AS highest"),
+            F.expr(f"count_if({observed_sql('value', 'NULL')} IS NULL) AS missing"),
+        )
+        .withColumn("metric", F.get(constant(metrics, "array<string>"), "place"))
+        .selectExpr("season", "metric", "lowest", "highest", "lowest = highest AS is_constant", "missing")
+    )
 
 
 def _per_metric(ranges: DataFrame, by: Sequence[str], metrics: list[str]) -> DataFrame:
     """Arrays of ranges as one row per group and metric, with the metric's `place` from 0."""
     return (
-        ranges.selectExpr(*by, "posexplode(arrays_zip(lowest, highest, missing)) AS (place, range)")
+        ranges.selectExpr(*by, "posexplode(arrays_zip(lowest, highest)) AS (place, range)")
         .groupBy(*by, "place")
-        .agg(
-            F.expr("min(range.lowest) AS lowest"),
-            F.expr("max(range.highest) AS highest"),
-            F.expr("bigint(sum(range.missing)) AS missing"),
-        )
+        .agg(F.expr("min(range.lowest) AS lowest"), F.expr("max(range.highest) AS highest"))
         .withColumn("metric", F.get(constant(metrics, "array<string>"), "place"))
     )
 
 
 def _ranges(entries: pa.RecordBatch) -> dict[str, np.ndarray]:
-    raw = to_matrix(entries["inputs"])
-    values = finite_or_zero(raw)
-    return {"lowest": values.min(axis=0), "highest": values.max(axis=0), "missing": (~np.isfinite(raw)).sum(axis=0)}
+    values = finite_or_zero(to_matrix(entries["inputs"]))
+    return {"lowest": values.min(axis=0), "highest": values.max(axis=0)}
 
 
 def _scale(entries: pa.RecordBatch, ranges: pa.RecordBatch) -> np.ndarray:
