@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.by_hand import crawl as crawl_by_hand
+from tests.by_hand.names import clean_stats_job
 from tests.comparing import assert_same_rows, rows_of, sql_rows
-from tests.stopping import stopped_at
-from touchline.plans import backtest_runs
+from tests.stopping import partitions_of, stopped_at, visible_files
+from touchline.plans.backtest_runs import UnfinishedRun
 from touchline.plans.page_loading import CurrentSquads
 from touchline.plans.player_table import open_player_table, publish_seasons
 from touchline.plans.stat_loading import SeasonStore
-from touchline.queries import backtests, crawl, market
+from touchline.queries import backtests, crawl, market, statistics
 from touchline.queries.sql import statement
 from touchline.sources.stored_table import StoredTable
 from touchline.sources.tables import Tables
@@ -53,11 +54,11 @@ def test_a_delivery_rebuilds_only_its_seasons_and_only_once(spark, rough, tmp_pa
     is_late = (F.col("season") == "2021_2022") & (F.col("kind") == "Passing")
     store = SeasonStore(spark, tmp_path, tables.layout)
     store.apply(tables["stat_rows"].where(~is_late), 1)
-    before = set(store.lines.folders)
+    before = visible_files(tmp_path / "lines")
     for _ in range(2):
         store = SeasonStore(spark, tmp_path, tables.layout)
         store.apply(tables["stat_rows"].where(is_late), 2)
-    assert [name.rpartition("=")[2] for name in before - set(store.lines.folders)] == ["2021_2022"]
+    assert partitions_of(before - visible_files(tmp_path / "lines")) == {"2021_2022"}
     assert store.lines.read().count() + store.quarantine.read().count() == len(rough["stat_rows"])
 
 
@@ -80,24 +81,38 @@ def test_publishing_is_checked_whole_and_repeatable(spark, tmp_path):
         assert sorted(players.collect()) == [("new", 3, "built"), ("old", 1, "archive")]
 
 
-def test_a_stopped_backtest_keeps_its_finished_years_and_a_rerun_replaces_them(spark, rough, tmp_path, monkeypatch):
-    def folders() -> set[str]:
-        return set(StoredTable(spark, tmp_path / "backtest_results").folders)
+def test_cleaning_again_after_a_stop_doubles_nothing_for_a_plain_reader(spark, rough, tmp_path):
+    with stopped_at("cleaned/Shooting"):
+        statistics.clean_stats_job(spark, rough.folder, tmp_path)
+    expected = list(clean_stats_job(rough))
+    assert_same_rows(statistics.clean_stats_job(spark, rough.folder, tmp_path), expected)
+    for kind in ("Passing", "Shooting"):
+        plain = spark.read.parquet(f"{tmp_path}/cleaned/{kind}").select("stat_id", "season", "min_90")
+        lines = [(line["stat_id"], line["season"], line["cells"][0]) for line in expected if line["kind"] == kind]
+        assert sorted(plain.collect()) == sorted(lines)
+    rejected = sql_rows(statement("stat_row_quarantine"), rough.folder)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").select(*rejected[0]), rejected)
 
-    early_transfers = sum(row["transfer_year"] < 2019 for row in rough["transfers"])
-    monkeypatch.setattr(backtest_runs, "TRANSFERS_PER_PASS", early_transfers)
+
+def test_a_stopped_backtest_keeps_its_finished_years_and_a_rerun_replaces_them(spark, rough, tmp_path):
+    results, no_input = tmp_path / "backtest_results", tmp_path / "no input needed"
     expected = sql_rows(statement("transfer_backtest_job"), rough.folder)
-    with stopped_at("backtest_results", holding="transfer_year=2019"):
+    with stopped_at("backtest_results", holding="transfer_year=2015"):
         backtests.transfer_backtest_job(spark, rough.folder, tmp_path)
-    finished = folders()
+    finished = visible_files(results)
+    assert partitions_of(finished) == {str(row["transfer_year"]) for row in expected} - {"2015"}
+    with pytest.raises(UnfinishedRun, match="2015"):
+        backtests.backtest_metrics_job(spark, no_input, tmp_path)
     assert_same_rows(backtests.transfer_backtest_job(spark, rough.folder, tmp_path), expected)
-    assert finished and finished < folders()
+    assert finished < visible_files(results)
 
-    finished = folders()
-    assert_same_rows(backtests.transfer_backtest_job(spark, rough.folder, tmp_path, years=[2016]), expected)
-    assert [name.rpartition("=")[2] for name in finished - folders()] == ["2016"]
+    finished = visible_files(results)
+    backtests.transfer_backtest_job(spark, rough.folder, tmp_path, years=[2016])
+    assert_same_rows(spark.read.parquet(str(results)).select(*expected[0]), expected)
+    assert partitions_of(finished - visible_files(results)) == {"2016"}
 
     unscored = [row for row in sql_rows(statement("backtest_coverage"), rough.folder) if row["outcome"] != "scored"]
     assert_same_rows(StoredTable(spark, tmp_path / "backtest_unscored").read(), unscored)
-    from_stored = backtests.backtest_metrics_job(spark, tmp_path / "no input needed", tmp_path)
-    assert_same_rows(from_stored, sql_rows(statement("backtest_metrics_job"), rough.folder))
+    for name in ("metrics_job", "confusion_matrix", "classification_scores", "parameter_sweep", "auc"):
+        from_stored = getattr(backtests, f"backtest_{name}")(spark, no_input, tmp_path)
+        assert_same_rows(from_stored, sql_rows(statement(f"backtest_{name}"), rough.folder))

@@ -7,10 +7,11 @@ starter's replacement? It should have been if the two play the same role.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.entries import STARTER_MATCHES, is_starter, role
@@ -20,11 +21,12 @@ from touchline.operators.list_places import list_places
 from touchline.operators.tiles import TileGrid
 from touchline.plans import signing_search
 from touchline.plans.features import FeatureSpace
-from touchline.plans.transfers import BUYER, with_season
+from touchline.plans.transfers import with_season
 from touchline.plans.valuation import PriceModel, with_valuation
-from touchline.session import concurrently, materialise
+from touchline.session import concurrently, materialise, materialise_as_table
 
 PAIR = ["transfer_id", "starter_id"]
+TEAM = ["season", "team"]
 PAIR_BLOCK_ROWS = 1024
 
 # The length of recommendation lists where they are cut.
@@ -33,41 +35,59 @@ EVALUATION_LIST_LENGTH = 3000
 
 @dataclass(frozen=True)
 class Rules:
-    """How the back-test scores. Without a `list_length`, recommendation lists are uncut."""
+    """How the back-test scores.
+
+    Without a `list_length`, recommendation lists are uncut. With `same_role`, a signing meets only the starters
+    of its own role.
+    """
 
     blend: Blend = Blend()
     threshold: float = RELEVANCE_THRESHOLD
     starter_matches: float = STARTER_MATCHES
     list_length: int | None = None
     prefer_seller: bool = True
+    same_role: bool = False
 
 
 class Backtest:
     """A player table and price model, prepared for evaluating any transfers against."""
 
     def __init__(self, entries: DataFrame, model: PriceModel, rules: Rules = Rules()):
-        self._entries, self._rules = entries, rules
+        self._rules = rules
         self._space = FeatureSpace(with_valuation(entries, model), ["squad", "valuation"])
-        self._starters = entries.where(is_starter(rules.starter_matches) & F.isnotnull("squad"))
+        narrow = entries.select("entry_id", "season", "player", "pos", "squad", "comp", "market_value", "min_90")
+        self.entries, _ = concurrently(
+            entries.sparkSession, partial(materialise_as_table, narrow, ["season"]), self._space.prepare
+        )
+        starters = self.entries.where(is_starter(rules.starter_matches) & F.isnotnull("squad"))
+        self._starters = starters.withColumn("team", self._team("squad", role()))
+        self._rows = self._space.rows
 
     @classmethod
     def for_years(cls, years: Sequence[int], entries: DataFrame, model: PriceModel, rules: Rules = Rules()) -> Backtest:
         """Prepared for transfers of some years only, so that other seasons are not even read."""
         return cls(entries.where(F.col("season").isin([f"{year - 1}_{year}" for year in years])), model, rules)
 
+    def of_year(self, year: int) -> Backtest:
+        """The part that one year's transfers need. It shares all that has been prepared."""
+        part, in_season = copy(self), F.col("season") == f"{year - 1}_{year}"
+        part.entries, part._starters = self.entries.where(in_season), self._starters.where(in_season)
+        part._rows = self._rows.where(in_season)
+        return part
+
     def pairs(self, transfers: DataFrame) -> DataFrame:
         """One row per transfer and starter, with the truth (`relevant`) and the prediction.
 
         A signing that is not found has a null `signing_id` and a `pred_success` of 0.
         """
-        transfers, rules = with_season(transfers), self._rules
+        transfers, rules = self._placed(transfers), self._rules
         starters = self._starters.withColumn("pos_out", role()).selectExpr(
-            "season", "squad AS squad_in", "entry_id AS starter_id", "player AS player_out", "pos_out", "comp"
+            *TEAM, "entry_id AS starter_id", "player AS player_out", "pos_out", "comp"
         )
-        buying = transfers.where("squad_in IS NOT NULL")
+        buying = transfers.where("team IS NOT NULL")
         grid, signings = concurrently(
             transfers.sparkSession,
-            lambda: TileGrid(buying, starters, BUYER, PAIR_BLOCK_ROWS, PAIR_BLOCK_ROWS),
+            lambda: TileGrid(buying, starters, TEAM, PAIR_BLOCK_ROWS, PAIR_BLOCK_ROWS),
             lambda: self._signings(transfers),
         )
         success = F.coalesce(rules.blend.success(F.col("similarity"), F.col("valuation")), F.lit(0.0))
@@ -76,12 +96,11 @@ class Backtest:
             "pred_relevant": success > rules.threshold,
             "pred_success": success,
         }
-        return grid.join().join(never_broadcast(signings), PAIR, "left").withColumns(verdicts)
+        return grid.join().join(never_broadcast(signings), PAIR, "left").withColumns(verdicts).drop("team")
 
     def without_starters(self, transfers: DataFrame) -> DataFrame:
         """The transfers that have no `pairs`."""
-        buyers = self._starters.selectExpr("season", "squad AS squad_in").distinct()
-        return lookup(with_season(transfers), buyers, BUYER, "anti")
+        return lookup(self._placed(transfers), self._starters.select(TEAM).distinct(), TEAM, "anti").drop("team")
 
     def results(self, transfers: DataFrame) -> DataFrame:
         """The `pairs`, and each transfer without starters once, with nulls."""
@@ -94,12 +113,20 @@ class Backtest:
         places = list_places(found, vectors, ["season"]).toDF("starter_id", "signing_id", "signing_place")
         return lookup(pairs, never_broadcast(places), ["starter_id", "signing_id"])
 
+    def _team(self, squad: str, coarse_position: Column | str) -> Column:
+        """What a signing has in common with the starters that it meets; null if a part of that is unknown."""
+        if self._rules.same_role:
+            return F.concat(F.hex(coarse_position), F.lit(" "), squad)
+        return F.col(squad)
+
+    def _placed(self, transfers: DataFrame) -> DataFrame:
+        return with_season(transfers).withColumn("team", self._team("squad_in", "pos_in"))
+
     def _signings(self, transfers: DataFrame) -> DataFrame:
-        spark, rules, space = transfers.sparkSession, self._rules, self._space
+        rules, space = self._rules, self._space
         sold = transfers.withColumn("seller", F.when(F.lit(rules.prefer_seller), F.col("squad_out")))
-        seats = signing_search.seats(sold, self._starters, self._entries.where("market_value IS NOT NULL"))
-        seats, _ = concurrently(spark, lambda: broadcast_if_small(seats), lambda: space.ranges)
-        seated = materialise(space.unit_vectors(space.rows.join(seats, "entry_id")))
+        seats = signing_search.seats(sold, self._starters, self.entries.where("market_value IS NOT NULL"))
+        seated = materialise(space.unit_vectors(self._rows.join(broadcast_if_small(seats), "entry_id")))
         contenders = signing_search.contenders(seated, rules.blend, for_cut_lists=rules.list_length is not None)
         if rules.list_length is not None:
             contenders = signing_search.best_of(self._on_their_lists(contenders))
@@ -115,4 +142,4 @@ class Backtest:
 
     @cached_property
     def _vectors(self) -> DataFrame:
-        return materialise(self._space.unit_vectors().drop("squad", "valuation"))
+        return materialise(self._space.unit_vectors(self._rows).drop("squad", "valuation"))

@@ -30,14 +30,14 @@ HOST_BLOCK_ROWS = 2048
 def seats(transfers: DataFrame, starters: DataFrame, candidates: DataFrame) -> DataFrame:
     """Which `entry_id` is needed in which `host` circle: as a member, or as a guest for a `transfer_id`.
 
-    `transfers` have a `season` and a `seller`, whose players are preferred; it may be null.
+    Transfers meet the starters of their `season` and `team`. Players of their `seller`, if any, are preferred.
     """
-    members = starters.selectExpr("entry_id", "season", f"'{CLUB}' || squad AS circle").union(
+    members = starters.selectExpr("entry_id", "season", f"'{CLUB}' || team AS circle").union(
         candidates.selectExpr("entry_id", "season", f"'{NAME}' || player AS circle")
     )
     sizes = members.groupBy("season", "circle").count()
     sized = transfers.selectExpr(
-        "transfer_id", "season", "seller", f"'{CLUB}' || squad_in AS club", f"'{NAME}' || player_in AS name"
+        "transfer_id", "season", "seller", f"'{CLUB}' || team AS club", f"'{NAME}' || player_in AS name"
     )
     for circle in ("club", "name"):
         sized = lookup(sized, sizes.toDF("season", circle, f"{circle}_size"), ["season", circle], "inner")
