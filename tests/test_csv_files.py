@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 from touchline.plans.stat_loading import ingest_stat_files
 from touchline.queries.files import load_transfer_files
+from touchline.sources.csv_files import read_transfer_files
 from touchline.sources.lookups import StatLayout
 from touchline.sources.stored_table import StoredTable
+from touchline.sources.tables import SCHEMAS, Inputs, Tables
 
 LAYOUT = StatLayout({"Goal_keeping": ["save_pct", "pk_pct"], "Absent": ["gls"]})
 HEADER = "Rk,Player,Nation,Pos,Squad,Comp,Age,Born,Save%,Save%\n"
@@ -35,6 +37,10 @@ def test_stat_files_are_read_by_position_and_every_line_is_accounted_for(spark,
         ]
     [first] = rows_of(StoredTable(spark, tmp_path / "out/loaded/Goal_keeping").read().where("rk = '1'"))
     assert (first["player"], first["save_pct"], first["pk_pct"]) == (' Zoë, "Z"\nJr.\\', "71.5", "NaN")
+    columns = [("Goal_keeping", 1, "save_pct", ""), ("Goal_keeping", 2, "pk_pct", ""), ("Absent", 1, "gls", "")]
+    spark.createDataFrame(columns, SCHEMAS["stat_columns"]).write.parquet(f"{tmp_path}/stat_columns.parquet")
+    as_input = rows_of(Tables(spark, Inputs(tmp_path, stat_rows=tmp_path / "out/loaded"))["stat_rows"])
+    assert len({line["stat_id"] for line in as_input}) == 3 and ["71.5", "NaN"] in [line["cells"] for line in as_input]
     rejected = rows_of(StoredTable(spark, tmp_path / "out/loaded_quarantine").read())
     assert sorted(row["reason"] for row in rejected) == ["unknown_kind", "wrong_width", "wrong_width"]
     assert all(str(season) in row["path"] for row in rejected)
@@ -45,10 +51,21 @@ def test_a_folder_without_stat_files_is_refused(spark, tmp_path):
         ingest_stat_files(spark, tmp_path, LAYOUT, tmp_path / "out")
 
 
-@pytest.mark.parametrize("line_breaks", [True, False])
-def test_transfer_files_take_their_year_from_the_name(spark, tmp_path, line_breaks):
+def test_transfer_files_take_their_year_from_the_name(spark, tmp_path):
     header = "SquadIn,PlayerIn,NationIn,PosIn,Value,SquadOut,Fee\r\n"
     (tmp_path / "transfers_2018.csv").write_text(header + '"Tor, FC",A,BAL,DF,5,X,NA\r\n"Tor, FC",B,BAL,DF,7,Y,2\r\n')
     (tmp_path / "market_transfers_2019.csv").write_text(header + "NA,C,BAL,GK,,NA,NA\r\n")
-    totals = load_transfer_files(spark, tmp_path, tmp_path / "out", line_breaks)
+    totals = load_transfer_files(spark, tmp_path, tmp_path / "out")
     assert sorted(totals.collect()) == [(2018, "Tor, FC", 2, 1, 2, 12, 2), (2019, None, 1, 0, None, None, 0)]
+
+
+def test_splitting_files_changes_neither_records_nor_ids(spark, tmp_path):
+    header = "SquadIn,PlayerIn,NationIn,PosIn,Value,SquadOut,Fee\n"
+    (tmp_path / "transfers_2018.csv").write_text(header + "".join(f"Tor,A,BAL,DF,{n // 2},X,\n" for n in range(500)))
+    (tmp_path / "transfers_2019.csv").write_text(header + 'Tor,"two\nlines",BAL,DF,1,X,\n' * 500)
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    records = rows_of(read_transfer_files(splitting, tmp_path))
+    assert len({record["transfer_id"] for record in records}) == len(records) == 1000
+    assert {record["player_in"] for record in records} == {"A", "two\nlines"}
+    assert_same_rows(read_transfer_files(spark, tmp_path), records)
