@@ -5,9 +5,11 @@ from __future__ import annotations
 import numpy as np
 from numpy.testing import assert_allclose
 
-from tests.by_hand import Data, grouped
+from tests.by_hand import Data, grouped, only
 from tests.by_hand.names import sound_lines
 from tests.by_hand.players import ROLES, cosines, metric_names, predicted_values, priced, role_of, seasons_of
+from tests.comparing import assert_same_rows, sql_rows
+from touchline.queries.sql import statement
 
 
 def approx_distinct_players(data: Data, rows: list[dict]) -> None:
@@ -129,6 +131,16 @@ def value_model_training(data: Data, rows: list[dict]) -> None:
 
 
 def recommend_with_trained_model(data: Data, rows: list[dict]) -> None:
+    value_of = {entry["entry_id"]: entry["market_value"] for entry in data["player_seasons"]}
+    similar = sql_rows(statement("similar_players_topk"), data.folder)
+    valued = [row | {"market_value": value_of[row["entry_id"]]} for row in similar]
+    shown = "request_id entry_id player squad similarity market_value"
+    expected = [only(row, shown) for row in valued if row["market_value"] is not None]
+    assert_same_rows([only(row, shown) for row in rows], expected)
+    for row in rows:
+        worth = row["predicted_value"] / row["market_value"] if row["market_value"] else 1
+        assert_allclose(row["valuation"], 1 if worth >= 1 else worth - 1)
+        assert_allclose(row["success"], 0.99 * row["similarity"] + 0.01 * row["valuation"])
     per_entry = grouped(rows, "entry_id").values()
     assert all(len({row["predicted_value"] for row in listed}) == 1 for listed in per_entry)
     _beats_the_mean([listed[0] for listed in per_entry], priced(data))

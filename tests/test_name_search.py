@@ -9,14 +9,16 @@ from hypothesis import strategies as st
 from tests.by_hand import names as by_hand
 from tests.by_hand.names import edit_score, greedy_pairs, ratio
 from tests.comparing import assert_same_rows, rows_of
-from touchline.functions.spelling import BLOCK_RATIO, EDIT_RATIO, NameList
+from touchline.functions.spelling import BLOCK_RATIO, NameList
 from touchline.operators import name_search
 from touchline.operators.close_names import close_matches
 from touchline.operators.name_search import best_matches, match_one_to_one
 from touchline.plans import catalogue
-from touchline.plans.nations import suggest_codes
+from touchline.plans.club_names import cross_check_clubs
+from touchline.plans.nations import standard_codes, suggest_codes
 from touchline.queries import names, scouting
 from touchline.sources.lookups import CodeLists
+from touchline.sources.tables import Inputs, Tables
 
 TEXTS = st.text("ab cé😀", max_size=14)
 
@@ -39,10 +41,19 @@ def in_one_group(spark, texts: list[str], column: str):
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(TEXTS, st.lists(TEXTS, min_size=1, max_size=5))
-def test_measures_equal_their_definitions_and_stay_below_their_ceilings(text, others):
-    for measure, definition in ((BLOCK_RATIO, ratio), (EDIT_RATIO, edit_score)):
-        for other, ceiling in zip(others, NameList(others).ceilings(text, measure)):
-            assert measure.score(text, other) == definition(text, other) <= ceiling
+def test_the_ratio_equals_its_definition_and_stays_below_its_ceiling(text, others):
+    for other, ceiling in zip(others, NameList(others).ceilings(text, BLOCK_RATIO)):
+        assert BLOCK_RATIO.score(text, other) == ratio(text, other) <= ceiling
+
+
+def test_edit_scores_equal_their_definition(spark):
+    texts, targets = made_up_names(8, 60, "ab cé😀"), made_up_names(9, 30, "ab cé😀")
+    league = "'2020_2021' AS season", "'North' AS comp"
+    clubs = in_one_group(spark, texts, "squad").selectExpr(*league, "squad", "'' AS market_squad", "'best' AS method")
+    listed = in_one_group(spark, targets, "match").selectExpr(*league, "match", "match AS rank")
+    found = cross_check_clubs(clubs, listed).select("squad", "runner_up_score", "edit_score")
+    expected = [(text, *sorted(edit_score(text, target) for target in targets)[-2:]) for text in texts]
+    assert "" in texts and "" in targets and sorted(found.collect()) == expected
 
 
 def test_short_club_names_score_low_against_their_full_names():
@@ -69,6 +80,18 @@ def test_matching_across_tiles_follows_the_greedy_order(spark, tiny_blocks):
     assert sorted(pairs.select("text", "match").collect()) == sorted(greedy_pairs(texts, targets).items())
 
 
+@pytest.mark.parametrize("shared", ["", "FC "])
+def test_a_large_league_of_tied_names_is_matched_in_a_few_rounds(spark, monkeypatch, shared):
+    texts = sorted(shared + f"{number:03d}" for number in range(700))
+    targets = sorted(shared + f"{number:03d}".translate(dict(enumerate("abcdefghij", 48))) for number in range(700))
+    searches, grid = [], name_search.TileGrid
+    monkeypatch.setattr(name_search, "TileGrid", lambda *sides: searches.append(sides) or grid(*sides))
+    pairs = match_one_to_one(in_one_group(spark, texts, "text"), in_one_group(spark, targets, "match"), ["scope"])
+    expected = [(text, target, ratio(text, target)) for text, target in zip(texts, targets)]
+    assert sorted(pairs.select("text", "match", "score").collect()) == expected
+    assert len(searches) <= 5
+
+
 def test_close_matches_miss_no_pair_at_any_length(spark):
     dice = random.Random(5)
     targets = made_up_names(6, 90, "abcdefghijklmnoПé ", 70) + made_up_names(7, 9, longest=200)
@@ -106,8 +129,10 @@ def test_a_token_that_opens_one_countrys_name_gets_that_code(spark):
     assert sorted(found.collect()) == [("CHI", "CHL", "CHI"), ("GER", "DEU", "DEU")]
 
 
-def test_a_misspelt_country_gets_its_code_and_an_unknown_one_keeps_its_name(spark, rough):
-    found = {row["raw_text"]: row for row in rows_of(names.nation_fuzzy_search(spark, rough.folder))}
+def test_a_misspelt_country_gets_its_code_and_an_unknown_one_keeps_its_name(spark, rough, tmp_path):
+    found = {row["raw_text"]: row for row in rows_of(names.nation_fuzzy_search(spark, rough.folder, tmp_path))}
+    extended = Tables(spark, Inputs(rough.folder, code_maps=tmp_path / "code_maps")).codes["nation_name"]
+    assert extended["Balbarria"] == "BAL" and "Nowhere" not in extended
     assert (found["Balbarria"]["nation"], found["Balbarria"]["matched_text"]) == ("BAL", "Balbaria")
     assert (found["Nowhere"]["nation"], found["Nowhere"]["accepted"]) == ("Nowhere", False)
     known, fold = rough.code_list("nation_code") | rough.code_list("nation_name"), rough.folder_of_names()
@@ -116,3 +141,12 @@ def test_a_misspelt_country_gets_its_code_and_an_unknown_one_keeps_its_name(spar
     for text, row in found.items():
         assert text not in known
         assert row["ratio"] == max(ratio(fold(text).lower(), other) for other in spellings)
+
+
+def test_printed_nationalities_get_listed_or_fuzzy_codes(spark):
+    codes = CodeLists({"nation_name": {"Germany": "DEU", "Peru": "PER"}, "nation_code": {"GER": "DEU"}})
+    expected = [(text, "DEU", "listed") for text in ("Germany", "GER", "DEU")]
+    expected += [(text, "DEU", "fuzzy") for text in (" germany", "Germanny", "Germanny")]
+    expected += [(text, None, "unknown") for text in ("Atlantis", "-", "", None)]
+    texts = spark.createDataFrame([(text,) for text, *_ in expected], "nation string")
+    assert_same_rows(standard_codes(texts, codes), [dict(zip(("nation", "code", "method"), row)) for row in expected])

@@ -6,31 +6,48 @@ import argparse
 import inspect
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
-from touchline.queries import backtests, crawl, files, market, names, players, prices, scouting, statistics, streams
+from touchline.queries import (
+    backtests,
+    crawl,
+    files,
+    flows,
+    market,
+    names,
+    players,
+    prices,
+    scouting,
+    statistics,
+    streams,
+)
 from touchline.session import build_session
+from touchline.sources.tables import Inputs
 
-AREAS = (crawl, files, statistics, names, market, players, prices, scouting, backtests, streams)
+AREAS = (crawl, files, statistics, names, market, players, prices, scouting, backtests, flows, streams)
 
 
-def jobs() -> dict[str, Callable]:
-    """The public functions of `touchline.queries`, by name."""
+def jobs(areas: Sequence[ModuleType] = AREAS) -> dict[str, Callable]:
+    """The public functions of some modules, by name."""
     return {
         name: function
-        for area in AREAS
+        for area in areas
         for name, function in vars(area).items()
         if inspect.isfunction(function) and function.__module__ == area.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(areas: Sequence[ModuleType] = AREAS) -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's optional parameters."""
-    parser = argparse.ArgumentParser(prog="touchline", description="Football scouting jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="touchline", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+    for name, job in jobs(areas).items():
+        command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
         command.add_argument("data_dir", help="the folder that holds the input")
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing its start")
+        command.add_argument(
+            "--input", metavar="TABLE=PATH", action="append", default=[], help="take a table from an earlier job"
+        )
         hints = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + parameter.name.replace("_", "-")
@@ -42,14 +59,16 @@ def _reading(hint: type) -> dict:
     """How argparse should read a value of a type such as `float`, `str | None` or `list[int] | None`."""
     if hint is bool:
         return {"action": argparse.BooleanOptionalAction}
-    if typing.get_origin(hint) is list:
+    if typing.get_origin(hint) in (list, Sequence):
         return {"type": typing.get_args(hint)[0], "nargs": "+"}
     return _reading(typing.get_args(hint)[0]) if typing.get_args(hint) else {"type": hint}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    job, save = jobs()[arguments.pop("job")], arguments.pop("save")
+def main(argv: Sequence[str] | None = None, areas: Sequence[ModuleType] = AREAS) -> None:
+    arguments = vars(build_parser(areas).parse_args(argv))
+    job, save = jobs(areas)[arguments.pop("job")], arguments.pop("save")
+    if paths := dict(given.split("=", 1) for given in arguments.pop("input")):
+        arguments["data_dir"] = Inputs(arguments["data_dir"], **paths)
     result = job(build_session(), **arguments)
     if save:
         result.write.parquet(save)

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.fields import nation_token, player_name
-from touchline.functions.literals import constant
-from touchline.operators.joins import lookup
+from touchline.functions.literals import constant, looked_up
+from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.operators.name_search import best_matches
 from touchline.session import materialise
 from touchline.sources.lookups import CodeLists
@@ -45,25 +45,49 @@ def code_coverage(lines: DataFrame, market_rows: DataFrame, codes: CodeLists) ->
 
 
 def suggest_codes(stat_rows: DataFrame, market_rows: DataFrame, codes: CodeLists) -> DataFrame:
-    """A standard code for each nation text that no list has, from the most alike known spelling.
+    """A standard code for each nation text of either site that no list has, from the most alike known spelling.
 
     Case and accents play no part. A country that is in no list still resembles some other, so `nation`
     takes the suggestion only if it is `accepted`, and otherwise keeps the text.
     """
+    is_header = "nation <=> 'Nation' AND comp <=> 'Comp'"
+    tokens = stat_rows.where(f"NOT ({is_header})").select(F.lit("statistics"), nation_token("nation"))
+    return _suggestions(tokens.union(market_rows.select(F.lit("market"), "nation")).toDF("source", "raw_text"), codes)
+
+
+def extended_code_maps(code_maps: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """The code lists with the accepted suggestions added, so that cleaning with them applies those too."""
+    list_name = "if(source = 'statistics', 'nation_code', 'nation_name') AS map_name"
+    accepted = suggestions.where("accepted").selectExpr(list_name, "raw_text", "suggested_code AS mapped_text")
+    return code_maps.unionByName(accepted)
+
+
+def standard_codes(nation_texts: DataFrame, codes: CodeLists) -> DataFrame:
+    """Add each `nation` text's `code` and the `method` that gave it: `listed`, `fuzzy`, or `unknown` and no code.
+
+    Each distinct text is searched once, however many rows have it.
+    """
+    spellings = _known_spellings(codes).to_pydict()
+    listed = looked_up(dict(zip(spellings["rank"], spellings["code"])), "nation", "string")
+    suggested = _suggestions(nation_texts.selectExpr("'texts' AS source", "nation AS raw_text"), codes)
+    accepted = suggested.where("accepted").selectExpr("raw_text AS nation", "suggested_code")
+    method = F.when(listed.isNotNull(), "listed").when(F.isnotnull("suggested_code"), "fuzzy").otherwise("unknown")
+    found = {"code": F.coalesce(listed, "suggested_code"), "method": method}
+    return lookup(nation_texts, broadcast_if_small(accepted), ["nation"]).withColumns(found).drop("suggested_code")
+
+
+def _suggestions(texts: DataFrame, codes: CodeLists) -> DataFrame:
     spellings = _known_spellings(codes)
 
     def comparable(frame: DataFrame, text: str, name: str) -> DataFrame:
         return frame.withColumns({"scope": F.lit("world"), name: F.lower(F.trim(codes.folded(text)))})
 
-    # Stray header lines are the ones whose league has no space.
-    tokens = stat_rows.where("contains(comp, ' ')").select(F.lit("statistics"), nation_token("nation"))
-    texts = tokens.union(market_rows.select(F.lit("market"), "nation")).toDF("source", "raw_text")
     is_listed = F.array_contains(constant(spellings["rank"].to_pylist(), "array<string>"), F.col("raw_text"))
     unlisted = materialise(texts.groupBy("source", "raw_text").agg(F.count("*").alias("lines")).where(~is_listed))
 
     # Enough runners-up that one of them belongs to another country.
     top = 1 + max(Counter(spellings["code"].to_pylist()).values(), default=0)
-    targets = comparable(stat_rows.sparkSession.createDataFrame(spellings), "match", "match")
+    targets = comparable(texts.sparkSession.createDataFrame(spellings), "match", "match")
     accepted = f"ratio >= {ACCEPTED_RATIO} AND ratio - nvl(runner_up_ratio, 0) >= {ACCEPTED_MARGIN}"
     return (
         best_matches(comparable(unlisted, "raw_text", "text"), targets, ["scope"], top=top)

@@ -1,16 +1,43 @@
 """Every job and report as a function of a session and a data folder.
 
-Jobs that store something also take an `output_dir`. Give the same one again to rerun or resume a job;
-without one, each call writes to a new folder under `spark.checkpoint.dir`.
+In place of the folder, all take `touchline.sources.tables.Inputs`, which lets earlier jobs' outputs stand for
+input tables. Jobs that store something also take an `output_dir`. Give the same one again to rerun or resume a
+job; without one, each call writes to a new folder under `spark.checkpoint.dir`. Whatever prices players takes a
+`model_path`, and uses the table `value_model` without one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from touchline.plans.backtest import Rules
+from touchline.plans.backtest_runs import BacktestRuns
+from touchline.plans.model_search import load_price_model
+from touchline.plans.valuation import PriceModel
 from touchline.session import scratch_folder
+from touchline.sources.tables import Tables
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The given output folder, or else a new one."""
-    return str(output_dir) if output_dir else scratch_folder(spark, "output")
+    return str(output_dir).rstrip("/") if output_dir else scratch_folder(spark, "output")
+
+
+def price_model(tables: Tables, model_path: str | None) -> PriceModel:
+    """The model stored at the given path, or else the one among the tables."""
+    return load_price_model(tables.spark, str(model_path or tables.path("value_model")))
+
+
+def run_backtest(
+    tables: Tables, folder: str, model_path: str | None = None, rules: Rules = Rules(), years: list[int] | None = None
+) -> BacktestRuns:
+    """Back-test the tables' transfers into a folder."""
+    runs, inputs = BacktestRuns(tables.spark, folder), f"{tables.inputs} {model_path}"
+    runs.run(tables["transfers"], tables.searchable_players, price_model(tables, model_path), years, rules, inputs)
+    return runs
+
+
+def stored_results(tables: Tables, folder: str, model_path: str | None = None, rules: Rules = Rules()) -> DataFrame:
+    """The back-test results in a folder. It runs only if it never has there, and an unfinished run is refused."""
+    runs = BacktestRuns(tables.spark, folder)
+    return (runs if runs.progress.is_begun else run_backtest(tables, folder, model_path, rules)).results()

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import market, transfers
-from touchline.plans.valuation import WeightedTerms, with_valuation
-from touchline.queries import output_folder
+from touchline.plans.valuation import with_valuation
+from touchline.queries import output_folder, price_model
 from touchline.sources.csv_files import MarketFiles
 from touchline.sources.deliveries import by_year
 from touchline.sources.tables import Tables
@@ -39,10 +39,10 @@ def transfer_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("transfer_id", "namesakes", "at_seller", "elsewhere", "verdict", "eligible")
 
 
-def transfer_fee_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def transfer_fee_review(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Compare what each club paid in a summer with the modelled value of its signings."""
     tables = Tables(spark, data_dir)
-    scored = with_valuation(tables["player_seasons"], WeightedTerms.of(tables["value_model"]))
+    scored = with_valuation(tables["player_seasons"], price_model(tables, model_path))
     return transfers.fee_review(tables["transfers"], scored)
 
 

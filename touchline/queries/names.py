@@ -10,7 +10,9 @@ from touchline.plans import club_names, nations, resolution_reports
 from touchline.plans.player_names import spelling_suggestions
 from touchline.plans.resolution import MarketNames
 from touchline.plans.stat_lines import sound_lines
-from touchline.session import concurrently, materialise_all
+from touchline.queries import output_folder
+from touchline.session import concurrently, materialise, materialise_all
+from touchline.sources.stored_table import StoredTable
 from touchline.sources.tables import Tables
 
 
@@ -62,10 +64,23 @@ def nation_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return nations.code_coverage(_sound(tables), tables["market_rows"], tables.codes)
 
 
-def nation_fuzzy_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest standard codes for the nation tokens and country names that no code list has."""
+def nation_fuzzy_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Suggest standard codes for the nation tokens and country names that no code list has.
+
+    The lists with the accepted suggestions are stored as `code_maps`. Give that table to a job as its input of that
+    name to have them applied.
+    """
+    tables = Tables(spark, data_dir)
+    suggestions = materialise(nations.suggest_codes(tables["stat_rows"], tables["market_rows"], tables.codes))
+    extended = StoredTable(spark, f"{output_folder(spark, output_dir)}/code_maps")
+    extended.replace(nations.extended_code_maps(tables["code_maps"], suggestions))
+    return suggestions
+
+
+def nation_text_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each printed nationality its standard code, from the code lists or else by fuzzy search."""
     tables = Tables(spark, data_dir)
-    return nations.suggest_codes(tables["stat_rows"], tables["market_rows"], tables.codes)
+    return nations.standard_codes(tables["nation_texts"], tables.codes)
 
 
 def _sound(tables: Tables) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.functions.scores import Blend
 from touchline.plans import catalogue, recommend
 from touchline.plans.linear_prices import train_and_store
-from touchline.plans.model_search import load_price_model
 from touchline.plans.recommend import Recommender
-from touchline.queries import output_folder
+from touchline.queries import output_folder, price_model
 from touchline.sources.tables import Tables
 
 
@@ -33,7 +32,7 @@ def fuzzy_player_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_players_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most similar players of the same season for every request."""
     tables = Tables(spark, data_dir)
-    return recommend.most_similar(tables["scout_requests"], tables["player_seasons"])
+    return recommend.most_similar(tables["scout_requests"], tables.searchable_players)
 
 
 def role_specific_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,14 +52,13 @@ def recommend_players_job(
 ) -> DataFrame:
     """Answer every request with replacements, ranked by a blend of similarity and value for money."""
     tables = Tables(spark, data_dir)
-    model = load_price_model(spark, model_path or tables.path("value_model"))
-    recommender = Recommender(tables["player_seasons"], model, Blend(similarity_weight, valuation_weight), default_k)
+    model = price_model(tables, model_path)
+    recommender = Recommender(tables.searchable_players, model, Blend(similarity_weight, valuation_weight), default_k)
     return recommend.store_recommendations(tables["scout_requests"], recommender, output_folder(spark, output_dir))
 
 
 def recommend_with_trained_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and store a price model on all seasons, then answer every request with it."""
     tables = Tables(spark, data_dir)
-    entries = tables["player_seasons"]
-    recommender = Recommender(entries, train_and_store(entries, output_folder(spark, output_dir)))
-    return recommender.recommend(tables["scout_requests"]).drop("requested_at")
+    model = train_and_store(tables["player_seasons"], output_folder(spark, output_dir))
+    return Recommender(tables.searchable_players, model).recommend(tables["scout_requests"]).drop("requested_at")

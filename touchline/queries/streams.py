@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.plans.backtest import Backtest
 from touchline.plans.recommend import Recommender
 from touchline.plans.resolution import MarketNames
-from touchline.plans.valuation import WeightedTerms
-from touchline.queries import output_folder
+from touchline.queries import output_folder, price_model
 from touchline.sources.tables import Tables
 from touchline.streaming import market, scouting, statistics
 
@@ -52,18 +51,23 @@ def stream_clean_stats(spark: SparkSession, data_dir: str, output_dir: str | Non
 def stream_player_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each player's season totals and per-90 rates current as new, late and revised lines arrive."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
-    return statistics.follow_player_totals(tables.stream("stat_rows"), tables.layout, tables.codes, output).catch_up()
+    job = statistics.follow_player_totals(tables.stream("stat_rows"), tables.layout, tables.codes, output)
+    return job.catch_up().drop("club_lines")
 
 
-def stream_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_recommendations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Answer scouts' requests as they arrive."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
-    recommender = Recommender(tables["player_seasons"], WeightedTerms.of(tables["value_model"]))
+    recommender = Recommender(tables.searchable_players, price_model(tables, model_path))
     return scouting.follow_requests(tables.stream("scout_requests"), recommender, output).catch_up()
 
 
-def stream_backtest_confusion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_backtest_confusion(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Score signings as they are recorded, and keep a running confusion matrix per year."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
-    backtest = Backtest(tables["player_seasons"], WeightedTerms.of(tables["value_model"]))
+    backtest = Backtest(tables.searchable_players, price_model(tables, model_path))
     return scouting.follow_backtest(tables.stream("transfers"), backtest, output).catch_up()

@@ -5,8 +5,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from touchline.sources.kind_tables import KindTables
 from touchline.sources.lookups import CodeLists, RateRule, StatLayout
+from touchline.sources.stored_table import StoredTable
 
 _SEASON_PAGES = "page_id bigint, url string, season string, comp string, fetched_at timestamp, html string"
 
@@ -33,6 +37,7 @@ SCHEMAS = {
     "transfer_pages": (
         "page_id bigint, url string, transfer_year int, comp string, fetched_at timestamp, html string"
     ),
+    "nation_texts": "text_id bigint, nation string",
     "stat_columns": "kind string, cell_no int, metric string, raw_header string",
     "rate_rules": (
         "metric string, added array<string>, subtracted array<string>, divisor array<string>, factor int"
@@ -42,23 +47,56 @@ SCHEMAS = {
 }
 
 
+class Inputs:
+    """A data folder in which some tables are replaced by what earlier jobs have stored.
+
+    Every job takes one in place of its `data_dir`, as in `Inputs("data", player_seasons="out/players")`. Besides the
+    tables' own names there is `features`: stored feature vectors, which searches then use instead of building them.
+    """
+
+    def __init__(self, data_dir: str | Inputs, **paths: str | None):
+        if unknown := paths.keys() - {*SCHEMAS, "player_seasons", "features"}:
+            raise ValueError(f"no job reads the tables {sorted(unknown)}")
+        inherited = data_dir.paths if isinstance(data_dir, Inputs) else {}
+        self.folder = data_dir.folder if isinstance(data_dir, Inputs) else str(data_dir).rstrip("/")
+        self.paths = inherited | {name: str(path).rstrip("/") for name, path in paths.items() if path}
+
+    def __repr__(self) -> str:
+        return f"Inputs({self.folder!r}, **{dict(sorted(self.paths.items()))})"
+
+
 class Tables:
     """`tables["transfers"]` reads a table, and `tables.stream("transfers")` follows it."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self._spark, self._data_dir = spark, str(data_dir).rstrip("/")
+    def __init__(self, spark: SparkSession, data_dir: str | Inputs):
+        self.spark, self.inputs = spark, Inputs(data_dir)
 
     def path(self, name: str) -> str:
-        return f"{self._data_dir}/{name}.parquet"
+        return self.inputs.paths.get(name, f"{self.inputs.folder}/{name}.parquet")
 
     def __getitem__(self, name: str) -> DataFrame:
-        reader = self._spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self._spark.read
+        if name in self.inputs.paths:
+            if (table := StoredTable(self.spark, self.path(name))).exists:
+                return table.read(SCHEMAS.get(name))
+            if name == "stat_rows" and (kinds := KindTables(self.spark, self.path(name), self.layout)).exist:
+                return kinds.read().to(StructType.fromDDL(SCHEMAS[name]))
+        reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The table's files as they appear. The braces make a pattern, which may match a single file."""
-        reader = self._spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(f"{self._data_dir}/{{{name}.parquet}}")
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self.inputs.paths.get(name, f"{self.inputs.folder}/{{{name}.parquet}}"))
+
+    @cached_property
+    def searchable_players(self) -> DataFrame:
+        """The player table, with each entry's stored `features` if those are among the inputs."""
+        if "features" not in self.inputs.paths:
+            return self["player_seasons"]
+        stored = self["features"].select("entry_id", "features").dropDuplicates(["entry_id"])
+        complaint = F.raise_error(F.concat(F.lit("no features are stored for entry "), "entry_id"))
+        joined = self["player_seasons"].join(stored, "entry_id", "left")
+        return joined.withColumn("features", F.coalesce("features", complaint))
 
     @cached_property
     def layout(self) -> StatLayout:
