@@ -10,7 +10,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from tests.by_hand import Data, grouped, only, seasons
 from tests.by_hand import crawl as crawl_by_hand

@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, rows_of
 from touchline.functions.spelling import BLOCK_RATIO, NameList
 from touchline.operators import name_search
 from touchline.operators.close_names import close_matches
-from touchline.operators.name_search import best_matches, match_one_to_one
+from touchline.operators.name_search import best_match_from_floor, best_matches, match_one_to_one
 from touchline.plans import catalogue
 from touchline.plans.club_names import cross_check_clubs
 from touchline.plans.nations import standard_codes, suggest_codes
@@ -74,6 +74,15 @@ def test_best_matches_of_a_group_that_spans_many_tiles(spark, tiny_blocks):
     assert_same_rows(best_matches(sources, ranked, ["scope"], top=2).drop("scope", "rank"), expected)
 
 
+def test_a_floor_loses_no_best_match_even_if_it_is_the_best_score(spark):
+    texts, targets = made_up_names(10, 150, longest=30), made_up_names(11, 300, longest=140)
+    best = {text: max(targets, key=lambda target: ratio(text, target)) for text in texts}
+    floors = [("g", text, ratio(text, best[text]) * (place % 3) / 2) for place, text in enumerate(texts)]
+    ranked = in_one_group(spark, targets, "match").selectExpr("*", "match AS rank")
+    found = best_match_from_floor(spark.createDataFrame(floors, ["scope", "text", "floor"]), ranked, ["scope"])
+    assert dict(found.select("text", "match").collect()) == best
+
+
 def test_matching_across_tiles_follows_the_greedy_order(spark, tiny_blocks):
     texts, targets = made_up_names(3, 24), made_up_names(4, 26)
     pairs = match_one_to_one(in_one_group(spark, texts, "text"), in_one_group(spark, targets, "match"), ["scope"])

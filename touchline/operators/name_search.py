@@ -31,6 +31,10 @@ FEW_TARGETS = 6
 # Most searches end within this many of the highest ceilings.
 FIRST_LOOK = 16
 
+# Names of 127 characters or more share the last band of lengths.
+LENGTH_BANDS_PER_DOUBLING = 4
+LAST_LENGTH_BAND = 28
+
 PAIR_COLUMNS = "text string, match string, score double"
 
 
@@ -42,13 +46,14 @@ def best_matches(
     Adds the target's columns, `score`, `place` and the group's number of targets as `choices`. Ties go
     to the target with the lowest `rank`, and a source without targets appears once, with nulls. The
     result is exact: targets are scored in the order of their ceilings, until no ceiling can beat what
-    has been found.
+    has been found. Sources with a column `floor` skip the targets that cannot reach it.
     """
     source_columns = sources.columns
     target_columns = [name for name in targets.columns if name not in on]
 
     def search(batch: pa.RecordBatch, tiles: list[tuple[range, range]]) -> Iterator[Columns]:
         texts, matches, ranks = map(to_values, (batch["text"], batch["match"], pc.rank(batch["rank"])))
+        floors = to_values(batch["floor"]) if "floor" in source_columns else np.zeros(batch.num_rows)
         found = []
         for left, right in tiles:
             by_rank = sorted(right, key=ranks.__getitem__)
@@ -56,6 +61,7 @@ def best_matches(
             name_list = NameList(names) if len(names) > FEW_TARGETS else None
             for row in left:
                 ceilings = name_list.ceilings(texts[row], measure) if name_list else np.ones(len(names))
+                ceilings[ceilings < floors[row]] = -1
                 leaders = _leaders(texts[row], names, ceilings, measure, top)
                 picks = [(by_rank[index], score) for score, index in leaders] or [(None, None)]
                 found += [(row, *pick, place, len(names)) for place, pick in enumerate(picks, 1)]
@@ -80,6 +86,24 @@ def best_matches(
     return merged.where("place = 1 OR score IS NOT NULL")
 
 
+def best_match_from_floor(sources: DataFrame, targets: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each source's best `match` and `score`, given a `floor` that some target of its group is known to reach.
+
+    The ratio of two texts is at most 2 * shorter / (shorter + longer), so a source visits only the bands of
+    lengths that can reach its floor. One without any target gets no row.
+    """
+
+    def band(length: str) -> str:
+        return f"int(least({LENGTH_BANDS_PER_DOUBLING} * log2(1 + {length}), {LAST_LENGTH_BAND}))"
+
+    stretch = "((2.000001 - floor) / greatest(floor, 1e-9))"
+    reach = f"sequence({band(f'length(text) / {stretch}')}, {band(f'greatest(length(text), 1) * {stretch}')})"
+    visits = sources.withColumn("band", F.explode(F.expr(reach)))
+    found = best_matches(visits, targets.withColumn("band", F.expr(band("length(match)"))), [*on, "band"])
+    best = top_per_group(found.where("match IS NOT NULL"), [*on, "text"], [F.desc("score"), "rank"], 1)
+    return best.select(*on, "text", "match", "score")
+
+
 def _leaders(
     text: str, names: Sequence[str], ceilings: np.ndarray, measure: Measure, top: int
 ) -> list[tuple[float, int]]:
