@@ -21,12 +21,16 @@ from touchline.operators.batches import (
 from touchline.operators.joins import lookup
 from touchline.operators.sampling import sample_groups
 from touchline.operators.summaries import Summaries, summarise_groups
+from touchline.operators.tiles import Kernel
 from touchline.session import materialise
 
 MAX_CELLS = 1024
 TRAINING_ROWS_PER_CELL = 64
 TRAINING_PASSES = 10
 CHUNK_ROWS = 4096
+SKETCH_COMPONENTS = 32
+SKETCH_TRAINING_ROWS = 512
+SIFTED_ROWS = 128
 
 # A cell is described by three vectors, so this many cells are some tens of megabytes.
 BROADCAST_CELLS = 16_384
@@ -34,6 +38,8 @@ BROADCAST_CELLS = 16_384
 # Similarities this close to a floor may tie with it once they are rounded for ranking.
 FLOOR_MARGIN = 1e-7
 TIE_MARGIN = 1e-14
+# Sketches are multiplied in single precision, whose rounding error this covers as well.
+SKETCH_MARGIN = 5e-5
 
 
 class Cells:
@@ -111,6 +117,49 @@ class Cells:
         return routes.withColumn(cell, F.explode(cell))
 
 
+def sifted(kernel: Kernel) -> Kernel:
+    """The kernel, shown only those of a cell's visitors and members that may reach a visitor's `floor`.
+
+    Vectors are sketched by their leading principal components and the length of what those leave out. Two sketches
+    are never further apart than their vectors, so no answer is lost.
+    """
+
+    def sifting(visitors: pa.RecordBatch, members: pa.RecordBatch) -> Iterator[Columns]:
+        ours, theirs = _sketches(to_matrix(visitors["vector"]), to_matrix(members["vector"]))
+
+        # With these further coordinates, a pair is within reach if its product is not negative.
+        spare = 2 - 2 * (to_values(visitors["floor"]) - SKETCH_MARGIN) - (ours**2).sum(axis=1)
+        ours = np.column_stack([2 * ours, np.minimum(spare, 16), np.ones(len(ours))]).astype(np.float32)
+        theirs = np.column_stack([theirs, np.ones(len(theirs)), -(theirs**2).sum(axis=1)]).astype(np.float32)
+        for rows in _neighbourhoods(ours[:, :-2], np.arange(len(ours))):
+            in_reach = ours[rows] @ theirs.T >= 0
+            if (is_wanted := in_reach.any(axis=0)).any():
+                yield from kernel(visitors.take(rows[in_reach.any(axis=1)]), members.filter(is_wanted))
+
+    return sifting
+
+
+def _sketches(*sides: np.ndarray) -> list[np.ndarray]:
+    sample = np.vstack([side[:: 1 + len(side) // SKETCH_TRAINING_ROWS] for side in sides])
+    axes = np.linalg.eigh(sample.T @ sample).eigenvectors[:, -SKETCH_COMPONENTS:]
+
+    def sketch(vectors: np.ndarray) -> np.ndarray:
+        leading = vectors @ axes
+        left_out = np.einsum("ij,ij->i", vectors, vectors) - np.einsum("ij,ij->i", leading, leading)
+        return np.column_stack([leading, np.sqrt(np.maximum(left_out, 0))])
+
+    return list(map(sketch, sides))
+
+
+def _neighbourhoods(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Small groups of nearby rows, made by halving along the coordinate that varies most."""
+    if len(rows) <= SIFTED_ROWS:
+        yield rows
+        return
+    for half in np.array_split(rows[np.argsort(points[rows, points[rows].var(axis=0).argmax()])], 2):
+        yield from _neighbourhoods(points, half)
+
+
 def _border_distances(closeness: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """How far each query is from the plane that parts its nearest centre from each other centre.
 

@@ -5,7 +5,7 @@ the candidate with its own id. Similarities exist only as matrix products inside
 emits at most a short list or a count per query.
 
 Where both sides of a group are large, the candidates are split into cells and a query goes only to
-cells that provably may hold an answer, so results stay exact.
+cells that provably may hold an answer. There, short sketches rule out most members. Results stay exact.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from touchline.functions.scores import RANKING_SCALE, ranking_key
 from touchline.operators.batches import Columns, columns_of, schema_of, to_matrix, to_values
-from touchline.operators.cells import Cells
+from touchline.operators.cells import Cells, sifted
 from touchline.operators.joins import broadcast_if_small
 from touchline.operators.ranking import top_per_group
 from touchline.operators.summaries import Summaries
@@ -124,6 +124,7 @@ def scan_above(
         cells = Cells(candidates, on, sizes.cell_rows, thin_out)
         visits = cells.within_reach(queries.withColumn("floor", F.lit(floor)))
         grid = TileGrid(visits, cells.members, cells.on, sizes.query_block, sizes.candidate_block)
+        return grid.map(sifted(kernel), schema)
     return grid.map(kernel, schema)
 
 
@@ -177,6 +178,8 @@ class TopK:
         found = schema_of(self._candidates, self._listed, "similarity double, score double, place int")
         schema = StructType([queries.schema[name] for name in kept] + found.fields)
         kernel = _best_in_tile(preference, kept, self._listed)
+        if "floor" in queries.columns and self._effort is None:
+            kernel = sifted(kernel)
         if grid.splits_right and grid.left_count <= sizes.broadcast_queries:
             few = Summaries(queries, self._on, sizes.broadcast_queries)
             return few.apply(self._candidates, lambda candidates, asked: kernel(asked, candidates), schema), False
@@ -194,7 +197,7 @@ class TopK:
             .withColumn("bar", F.greatest("bar", "last"))
             .withColumn("floor", (bar - preference.bonus_limit) / preference.weight if preference else bar)
         )
-        visits = self._cells.within_reach(raised.drop("last"), self._effort, skip_home=True).drop("floor")
+        visits = self._cells.within_reach(raised.drop("last"), self._effort, skip_home=True)
         away, _ = self._within_cells._contenders(visits, kept)
         return at_home.unionByName(away).drop(self._cells.on[-1])
 
