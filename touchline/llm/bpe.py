@@ -35,7 +35,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The text of a special token becomes that token. A null or empty text has no ids. Rows are independent,
     so repeated rows get equal ids; other columns pass through, and an existing `token_ids` is replaced.
     """
-    return docs.withColumn("token_ids", per_text(vocabulary.encode, "array<int>", ENCODING_BLOCK_BYTES))
+    token_ids = per_text(vocabulary.encode, "array<int>", ENCODING_BLOCK_BYTES, feeds_python=True)
+    return docs.withColumn("token_ids", token_ids)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -44,7 +45,6 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives an empty text, null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD.
     """
 
-    # Unlike an iterator function, this one can share its Python worker with other functions of the ids.
     def spell(column: pa.Array) -> pa.Array:
         counts = pc.list_value_length(column).fill_null(0).to_numpy()
         blocks = portions(counts + 1, BLOCK_BYTES // 4)

@@ -12,9 +12,17 @@ from touchline.llm.labels import in_fold
 from touchline.operators.frames import spread
 from touchline.sources.tables import Tables
 
+# Each batch that is sent to Python is held several times over, outside the JVM's heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table `documents`, dealt over all cores if it has too few splits."""
+    """The table `documents`, dealt over all cores if it has too few splits.
+
+    A session that has no size of its own for Arrow batches is given one that suits texts.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return spread(Tables(spark, data_dir)["documents"], "doc_id")
 
 

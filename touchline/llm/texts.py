@@ -193,15 +193,20 @@ def text_blocks(
             yield batch[rows], Texts.of(batch["text"][rows])
 
 
-def per_text(kernel: Callable[[Texts], pa.Array], returns: str, block_bytes: int = BLOCK_BYTES) -> Column:
-    """What `kernel` makes of the column `text`, one value per text, computed block by block."""
+def per_text(
+    kernel: Callable[[Texts], pa.Array], returns: str, block_bytes: int = BLOCK_BYTES, feeds_python: bool = False
+) -> Column:
+    """What `kernel` makes of the column `text`, one value per text, computed block by block.
 
-    def by_blocks(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            for rows in row_blocks(column, block_bytes):
-                yield kernel(Texts.of(column[rows]))
+    Spark gives all such columns of a projection to one Python worker. It would repeat the work for each further
+    Python function of the result, so one that `feeds_python` is declared non-deterministic to prevent that.
+    """
 
-    return F.arrow_udf(by_blocks, returns)(F.col("text").cast("string"))
+    def by_blocks(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([kernel(Texts.of(column[rows])) for rows in row_blocks(column, block_bytes)])
+
+    function = F.arrow_udf(by_blocks, returns)
+    return (function.asNondeterministic() if feeds_python else function)(F.col("text").cast("string"))
 
 
 def whole_text() -> Column:
