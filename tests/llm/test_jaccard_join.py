@@ -53,14 +53,14 @@ def test_the_report_agrees_with_comparing_all_pairs(spark, tmp_path, corpus):
 def test_blocks_of_many_tiles_lose_no_link(spark, corpus):
     docs = with_clashes(frame(spark, corpus), "digest", "node", "n_shingles")
     found = jaccard_components(docs, width=3, percent=55, tile_shingles=12_000)
-    assert_same_rows(found.drop("digest"), joined_by_hand(corpus, 3, 55))
+    assert_same_rows(found, joined_by_hand(corpus, 3, 55))
 
 
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(7)
     text, other, nameless = prose(rng, 90), prose(rng, 90), prose(rng, 9)
-    kept = [(1, text), (2, other), (5, None), (6, None), (7, ""), (None, nameless)]
-    dropped = [(1, text), (2, text + " more"), (3, other), (None, other), (None, nameless)]
+    kept = [(1, text), (2, other), (5, None), (6, None), (7, ""), (None, nameless), (None, "x"), (1, "y")]
+    dropped = [(1, text), (2, text + " more"), (3, other), (None, other), (None, nameless), (None, "x"), (8, "Y")]
     survivors = drop_near_copies(with_clashes(frame(spark, dropped + kept), "row", "fate", "digest"))
     assert_same_rows(survivors, with_clashes(frame(spark, kept), "row", "fate", "digest"))
 

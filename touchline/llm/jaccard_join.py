@@ -34,7 +34,7 @@ SET_OVERHEAD = 400
 def jaccard_components(
     docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT, tile_shingles: int = TILE_SHINGLES
 ) -> DataFrame:
-    """Per row: `doc_id`, `n_shingles`, `component_id`, `n_links` and the `digest` of its text.
+    """Per row: `doc_id`, `n_shingles`, `component_id` and `n_links`.
 
     A document's set is its distinct runs of `width` words between white space, with A-Z in lower case; a shorter
     text is one shingle. Shingles are known by 64-bit hashes. Two rows link if their sets' intersection is at least
@@ -44,6 +44,29 @@ def jaccard_components(
     repeated rows link with each other. A row with a null id links like any other but never names a component.
     Other columns are ignored, and an empty table gives no rows.
     """
+    return _linked_rows(docs, width, percent, tile_shingles).drop("digest", "component")
+
+
+def drop_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """The unchanged rows that link with nothing, and of each component one row, that with the lowest id."""
+    linked = _linked_rows(docs, width, percent).where("n_links > 0")
+    variants = materialise_as_table(linked.groupBy("component", "doc_id", "digest").agg(F.count("*").alias("rows")))
+    precedence = "struct(doc_id IS NULL AS is_nameless, doc_id, digest)"
+    leaders = variants.groupBy("component").agg(F.expr(f"min({precedence}) AS leader"))
+    fate = f"CASE WHEN {precedence} != leader THEN 'dropped' WHEN rows > 1 THEN 'repeated' END AS fate"
+    fates = lookup(variants, leaders, ["component"]).selectExpr("doc_id", "digest", fate)
+    fates = broadcast_if_small(fates.where("fate IS NOT NULL"))
+
+    wrapped = docs.select("doc_id", text_digest().alias("digest"), F.struct("*").alias("row"))
+    judged = lookup(wrapped, fates, ["doc_id", "digest"], nulls_match=True)
+    kept = judged.where("fate IS NULL")
+    if not fates.where("fate = 'repeated'").isEmpty():
+        kept = kept.unionByName(judged.where("fate = 'repeated'").dropDuplicates(["digest"]))
+    return kept.select("row.*")
+
+
+def _linked_rows(docs: DataFrame, width: int, percent: int, tile_shingles: int = TILE_SHINGLES) -> DataFrame:
+    """Also gives each row's text `digest`, and a `component` number that is distinct even where ids are not."""
     if not 0 < percent <= 100:
         raise ValueError("percent must lie above 0 and at most at 100")
     texts = docs.select("doc_id", text_digest().alias("digest"), whole_text().alias("text"))
@@ -68,27 +91,10 @@ def jaccard_components(
         "if(n_shingles = 0, doc_id, component_id) AS component_id",
         "if(n_shingles = 0, 0, n_links) AS n_links",
         "digest",
+        "component",
     )
 
 
-def drop_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """The unchanged rows that link with nothing, and of each component one row, that with the lowest id."""
-    linked = jaccard_components(docs, width, percent).where("n_links > 0")
-    variants = linked.groupBy("component_id", "doc_id", "digest").agg(F.count("*").alias("rows"))
-    variants = materialise_as_table(variants)
-    leaders = variants.where("doc_id <=> component_id").groupBy("doc_id").agg(F.min("digest").alias("leader"))
-    fate = "CASE WHEN NOT digest <=> leader THEN 'dropped' WHEN rows > 1 THEN 'repeated' END AS fate"
-    fates = lookup(variants, leaders, ["doc_id"], nulls_match=True).selectExpr("doc_id", "digest", fate)
-    fates = broadcast_if_small(fates.where("fate IS NOT NULL"))
-
-    wrapped = docs.select("doc_id", text_digest().alias("digest"), F.struct("*").alias("row"))
-    judged = lookup(wrapped, fates, ["doc_id", "digest"], nulls_match=True)
-    kept = judged.where("fate IS NULL")
-    if not fates.where("fate = 'repeated'").isEmpty():
-        kept = kept.unionByName(judged.where("fate = 'repeated'").dropDuplicates(["digest"]))
-    return kept.select("row.*")
-
-
 def _stored_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """The `shingles` and `n_shingles` of the given nodes, each from one of its rows."""
     wanted = broadcast_if_small(nodes.withColumnRenamed("first_id", "doc_id"))

@@ -72,9 +72,10 @@ def tile_pairs(bounds: DataFrame, may_link: Callable[[Column, Column], Column])
 def link_nodes(
     nodes: DataFrame, contents: DataFrame, tiles: DataFrame, pairs: DataFrame, search: Callable[[Meeting], None]
 ) -> DataFrame:
-    """All `nodes` with `n_links`, the rows linked to each of their rows, and `component_id`, the lowest id reached.
+    """All `nodes` with `n_links`, the rows linked to each of their rows, and their `component`.
 
-    `contents` has `node`, `weight` and whatever `search` needs to fill in a meeting's links.
+    `component_id` is the lowest id in it. `contents` has `node`, `weight` and whatever `search` needs to fill in
+    a meeting's links.
     """
 
     def meet(rows: pa.Table) -> pa.Table:
@@ -96,5 +97,8 @@ def link_nodes(
     counted = reports.groupBy("node").agg(F.sum("links").alias("links"))
     linked = lookup(components, lowest, ["component"]).join(counted, "node")
     return nodes.join(linked, "node", "left").selectExpr(
-        *nodes.columns, "coalesce(links, 0) + weight - 1 AS n_links", "coalesce(lowest, first_id) AS component_id"
+        *nodes.columns,
+        "coalesce(links, 0) + weight - 1 AS n_links",
+        "coalesce(component, node) AS component",
+        "coalesce(lowest, first_id) AS component_id",
     )

@@ -69,7 +69,7 @@ def near_copy_groups(
     spark: SparkSession, data_dir: str, width: int = jaccard_join.SHINGLE_WORDS, percent: int = jaccard_join.PERCENT
 ) -> DataFrame:
     """Per document, its group of near copies by the Jaccard similarity of word shingles, and its number of links."""
-    return jaccard_join.jaccard_components(documents(spark, data_dir), width, percent).drop("digest")
+    return jaccard_join.jaccard_components(documents(spark, data_dir), width, percent)
 
 
 def benchmark_contamination(
