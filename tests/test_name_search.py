@@ -90,7 +90,7 @@ def test_matching_across_tiles_follows_the_greedy_order(spark, tiny_blocks):
 
 
 @pytest.mark.parametrize("shared", ["", "FC "])
-def test_a_large_league_of_tied_names_is_matched_in_a_few_rounds(spark, monkeypatch, shared):
+def test_a_large_league_of_tied_names_is_matched_in_a_few_passes(spark, monkeypatch, shared):
     texts = sorted(shared + f"{number:03d}" for number in range(700))
     targets = sorted(shared + f"{number:03d}".translate(dict(enumerate("abcdefghij", 48))) for number in range(700))
     searches, grid = [], name_search.TileGrid

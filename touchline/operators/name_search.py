@@ -132,7 +132,7 @@ def match_one_to_one(sources: DataFrame, targets: DataFrame, on: Sequence[str])
 
     Returns `on`, `text`, `match` and `score`; ties go to the first text, then the first match.
 
-    While some group is too large for one tile, rounds across the cluster settle pairs that the greedy order is sure
+    While some group is too large for one tile, passes across the cluster settle pairs that the greedy order is sure
     to reach: those that are each other's best choice, and those of the leading texts, which gets through tied scores
     a whole block at a time. Once no two names have anything in common, the rest is paired by rank.
     """

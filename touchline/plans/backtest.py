@@ -6,7 +6,7 @@ starter's replacement? It should have been if the two play the same role.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from copy import copy
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -68,14 +68,18 @@ class Backtest:
         """Prepared for transfers of some years only, so that other seasons are not even read."""
         return cls(entries.where(F.col("season").isin([f"{year - 1}_{year}" for year in years])), model, rules)
 
-    def of_year(self, year: int) -> Backtest:
-        """The part that one year's transfers need. It shares all that has been prepared."""
-        part, in_season = copy(self), F.col("season") == f"{year - 1}_{year}"
-        part.entries, part._starters = self.entries.where(in_season), self._starters.where(in_season)
-        part._rows = self._rows.where(in_season)
-        return part
+    def by_year(self, transfers: DataFrame) -> Callable[[int], DataFrame]:
+        """A function that gives one year's `results`. The vectors that the transfers need are fetched once for all."""
+        seated = self._seated(self._placed(transfers))
 
-    def pairs(self, transfers: DataFrame) -> DataFrame:
+        def results_of(year: int) -> DataFrame:
+            part, in_season = copy(self), F.col("season") == f"{year - 1}_{year}"
+            part._starters, part._rows = self._starters.where(in_season), self._rows.where(in_season)
+            return part.results(transfers.where(F.col("transfer_year") == year), seated.where(in_season))
+
+        return results_of
+
+    def pairs(self, transfers: DataFrame, seated: DataFrame | None = None) -> DataFrame:
         """One row per transfer and starter, with the truth (`relevant`) and the prediction.
 
         A signing that is not found has a null `signing_id` and a `pred_success` of 0.
@@ -88,7 +92,7 @@ class Backtest:
         grid, signings = concurrently(
             transfers.sparkSession,
             lambda: TileGrid(buying, starters, TEAM, PAIR_BLOCK_ROWS, PAIR_BLOCK_ROWS),
-            lambda: self._signings(transfers),
+            lambda: self._signings(self._seated(transfers) if seated is None else seated),
         )
         success = F.coalesce(rules.blend.success(F.col("similarity"), F.col("valuation")), F.lit(0.0))
         verdicts = {
@@ -102,9 +106,9 @@ class Backtest:
         """The transfers that have no `pairs`."""
         return lookup(self._placed(transfers), self._starters.select(TEAM).distinct(), TEAM, "anti").drop("team")
 
-    def results(self, transfers: DataFrame) -> DataFrame:
+    def results(self, transfers: DataFrame, seated: DataFrame | None = None) -> DataFrame:
         """The `pairs`, and each transfer without starters once, with nulls."""
-        return self.pairs(transfers).unionByName(self.without_starters(transfers), allowMissingColumns=True)
+        return self.pairs(transfers, seated).unionByName(self.without_starters(transfers), allowMissingColumns=True)
 
     def with_places(self, pairs: DataFrame) -> DataFrame:
         """Add `signing_place`: where the signing stands among all of the season, by similarity to the starter."""
@@ -122,11 +126,14 @@ class Backtest:
     def _placed(self, transfers: DataFrame) -> DataFrame:
         return with_season(transfers).withColumn("team", self._team("squad_in", "pos_in"))
 
-    def _signings(self, transfers: DataFrame) -> DataFrame:
+    def _seated(self, transfers: DataFrame) -> DataFrame:
         rules, space = self._rules, self._space
         sold = transfers.withColumn("seller", F.when(F.lit(rules.prefer_seller), F.col("squad_out")))
         seats = signing_search.seats(sold, self._starters, self.entries.where("market_value IS NOT NULL"))
-        seated = materialise(space.unit_vectors(self._rows.join(broadcast_if_small(seats), "entry_id")))
+        return materialise(space.unit_vectors(self._rows.join(broadcast_if_small(seats), "entry_id")))
+
+    def _signings(self, seated: DataFrame) -> DataFrame:
+        rules = self._rules
         contenders = signing_search.contenders(seated, rules.blend, for_cut_lists=rules.list_length is not None)
         if rules.list_length is not None:
             contenders = signing_search.best_of(self._on_their_lists(contenders))
