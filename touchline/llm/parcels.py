@@ -6,14 +6,13 @@ A row per record would cost more in framing and row handling than the record its
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
-from touchline.llm.arrays import opens_run, runs
+from touchline.llm.arrays import offsets_of, opens_run, runs
 from touchline.llm.texts import Texts
 from touchline.operators.frames import cores_of
 
@@ -30,14 +29,14 @@ def bucket_count(frame: DataFrame, total: float, per_bucket: int) -> int:
 def pack(buckets: np.ndarray, records: np.ndarray, strings: pa.Array | None = None) -> pa.RecordBatch:
     """Fixed-size records, and optionally a string for each, as parcels. Their order within a bucket is kept."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    order = np.argsort(buckets, kind="stable")
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     starts, sizes = runs(opens_run(buckets[order]))
     contents = [order[start : start + size] for start, size in zip(starts, sizes)]
     texts = [None if strings is None else compress(Texts.of(strings.take(rows)).data) for rows in contents]
     return pa.record_batch(
         {
             "bucket": buckets[order[starts]].astype(np.int32),
-            "records": pa.array([compress(records.take(rows).tobytes()) for rows in contents], pa.binary()),
+            "records": pa.array([compress(_by_field(records.take(rows))) for rows in contents], pa.binary()),
             "strings": pa.array(texts, pa.binary()),
         }
     )
@@ -48,7 +47,24 @@ def delivered(parcels: DataFrame, buckets: int) -> GroupedData:
     return parcels.repartitionById(min(buckets, MAX_TASKS), "bucket").groupBy("bucket")
 
 
-def unpacked(column: Iterable[pa.Scalar]) -> bytes:
-    """The `records` or `strings` of some parcels, end to end."""
+def records_of(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    """The `records` of some parcels, end to end."""
+    parts = contents_of(column)
+    offsets = offsets_of([len(part) // dtype.itemsize for part in parts]).tolist()
+    records = np.empty(offsets[-1], dtype)
+    for name, (field_type, place) in dtype.fields.items():
+        field = records[name]
+        for part, start, end in zip(parts, offsets, offsets[1:]):
+            field[start:end] = np.frombuffer(part, field_type, end - start, (end - start) * place)
+    return records
+
+
+def contents_of(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    """The bytes in the `records` or `strings` of some parcels."""
     decompress = zstandard.ZstdDecompressor().decompress
-    return b"".join(decompress(value.as_buffer()) for value in column)
+    return [decompress(value.as_buffer()) for value in column]
+
+
+def _by_field(records: np.ndarray) -> bytes:
+    """One field after another, which compresses better than one record after another."""
+    return b"".join(np.ascontiguousarray(records[name]) for name in records.dtype.names)

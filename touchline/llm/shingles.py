@@ -20,8 +20,10 @@ BUCKET_POSTINGS = 1_500_000
 # Only shingles with a negative hash are posted, and a word with its gap takes some six bytes.
 TEXT_BYTES_PER_POSTING = 12
 
-# A text (the halves of its digest, and its set size) with 32 bits of a shingle, or with a count of shingles.
-POSTING = np.dtype([("high", "<u8"), ("low", "<u8"), ("size", "<u4"), ("value", "<u4")])
+# The first half of a text's digest with a value: 32 bits of one of its shingles, or a count of them. One further
+# record introduces the text with the other half and its set size, which are 0 in all others.
+POSTING = np.dtype([("text", "<u8"), ("value", "<u4"), ("other_half", "<u8"), ("size", "<u4")])
+SEVERAL_TEXTS = 0
 
 
 def shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,35 +49,40 @@ def lone_texts(texts: DataFrame, total_bytes: int, width: int, percent: int) ->
     """
     buckets = parcels.bucket_count(texts, total_bytes / TEXT_BYTES_PER_POSTING, BUCKET_POSTINGS)
 
-    def postings(rows: pa.RecordBatch, block: Texts) -> tuple[np.ndarray, np.ndarray]:
+    def postings(rows: pa.RecordBatch, block: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         offsets, hashes = shingle_sets(block, width)
-        owners = np.zeros(len(block), POSTING)
-        owners["high"], owners["low"] = Texts.of(rows["digest"]).data.view("<u8").reshape(-1, 2).T
-        owners["size"] = np.diff(offsets)
-        return hashes[hashes < 0], np.repeat(owners, sums(hashes < 0, offsets))
+        introductions = np.zeros(len(block), POSTING)
+        introductions["text"], introductions["other_half"] = Texts.of(rows["digest"]).data.view("<u8").reshape(-1, 2).T
+        introductions["size"] = np.diff(offsets)
+        holders = np.repeat(introductions["text"], sums(hashes < 0, offsets))
+        return hashes[hashes < 0], holders, introductions[introductions["size"] > 0]
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (postings(rows, block) for rows, block in text_blocks(batches))
-        for buffer in gathered(found, lambda pair: len(pair[0]), BUCKET_POSTINGS):
-            hashes, records = map(np.concatenate, zip(*buffer))
+        for buffer in gathered(found, lambda arrays: len(arrays[0]) + len(arrays[2]), BUCKET_POSTINGS):
+            hashes, holders, introductions = map(np.concatenate, zip(*buffer))
             buffer.clear()
-            records["value"] = hashes
-            records, kept = _one_per_shingle(records, hashes)
-            yield parcels.pack(((hashes[kept] >> 32) % buckets).astype(np.min_scalar_type(buckets)), records)
+            hashes, holders = _sole_holders(hashes, holders)
+            yield parcels.pack((hashes >> 32) % buckets, _records(holders, hashes))
+            introductions = _distinct(introductions)
+            yield parcels.pack(introductions["text"] % buckets, introductions)
 
     def count_unique(bucket: pa.Table) -> pa.Table:
-        records = np.frombuffer(parcels.unpacked(bucket["records"]), POSTING)
-        records, _ = _one_per_shingle(records, records["value"].astype(np.int64))
-        records["value"] = records["size"] > 0
-        counts = _totals(records)
-        return pa.table(parcels.pack(counts["high"] % buckets, counts))
+        posted, introductions = _opened(bucket)
+        _, holders = _sole_holders(posted["value"].astype(np.int64), posted["text"])
+        counts = np.concatenate([_records(*np.unique(holders, return_counts=True)), introductions])
+        return pa.table(parcels.pack(counts["text"] % buckets, counts))
 
     def judge(bucket: pa.Table) -> pa.Table:
-        totals = _totals(np.frombuffer(parcels.unpacked(bucket["records"]), POSTING))
-        unique, sizes = totals["value"].astype(np.int64), totals["size"].astype(np.int64)
-        halves = np.column_stack([totals["high"], totals["low"]])
-        digests = Texts.from_parts([halves.tobytes()], 16 * np.arange(len(totals) + 1)).column().cast(pa.binary())
-        return pa.table({"digest": digests, "n_shingles": sizes}).filter(100 * (sizes - unique) < percent * sizes)
+        counts, known = _opened(bucket)
+        halves, which = np.unique(np.concatenate([known["text"], counts["text"]]), return_inverse=True)
+        of_known, of_counts = np.split(which, [len(known)])
+        unique, sizes = np.bincount(of_counts, counts["value"], len(halves))[of_known], known["size"].astype(np.int64)
+        is_unmistakable = (np.bincount(of_known)[of_known] == 1) & (known["text"] != SEVERAL_TEXTS)
+        digests = np.column_stack([known["text"], known["other_half"]]).tobytes()
+        digests = Texts.from_parts([digests], 16 * np.arange(len(known) + 1)).column().cast(pa.binary())
+        is_lone = is_unmistakable & (100 * (sizes - unique) < percent * sizes)
+        return pa.table({"digest": digests, "n_shingles": sizes}).filter(is_lone)
 
     posted = texts.select("digest", "text").mapInArrow(post, parcels.PARCELS)
     counted = parcels.delivered(posted, buckets).applyInArrow(count_unique, parcels.PARCELS)
@@ -111,25 +118,29 @@ def prefix_blocks(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(ties, []).withColumnRenamed("component", "block")
 
 
-def _one_per_shingle(records: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One record per shingle, naming no text if different texts hold it, and the places of these records."""
+def _sole_holders(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each shingle once, in the given order, with the one text that holds it or else `SEVERAL_TEXTS`."""
     order = np.argsort(shingles)
     starts, sizes = runs(opens_run(shingles[order]))
     starts, sizes = starts[sizes > 1], sizes[sizes > 1]
     firsts, others = np.repeat(order[starts], sizes - 1), order[ranges(starts + 1, sizes - 1)]
-    differs = (records["high"][firsts] != records["high"][others]) | (records["low"][firsts] != records["low"][others])
-    is_kept, is_shared = np.ones(len(records), bool), np.zeros(len(records), bool)
-    is_kept[others], is_shared[firsts[differs]] = False, True
-    kept = np.flatnonzero(is_kept)
-    records = records.take(kept)
-    records[["high", "low", "size"]][is_shared[kept]] = 0
-    return records, kept
-
-
-def _totals(records: np.ndarray) -> np.ndarray:
-    """One record per text, with the sum of its values."""
-    records = records.take(np.argsort(records["high"]))
-    starts = np.flatnonzero(opens_run(records["high"], records["low"]))
-    totals = records.take(starts)
-    totals["value"] = np.add.reduceat(records["value"], starts)
-    return totals
+    sole = holders.copy()
+    sole[firsts[holders[firsts] != holders[others]]] = SEVERAL_TEXTS
+    return np.delete(shingles, others), np.delete(sole, others)
+
+
+def _records(texts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    records = np.zeros(len(texts), POSTING)
+    records["text"], records["value"] = texts, values
+    return records
+
+
+def _opened(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A bucket's records with values, and its distinct introductions."""
+    records = parcels.records_of(bucket["records"], POSTING)
+    return records.compress(records["size"] == 0), _distinct(records.compress(records["size"] > 0))
+
+
+def _distinct(introductions: np.ndarray) -> np.ndarray:
+    ordered = introductions.take(np.lexsort([introductions["other_half"], introductions["text"]]))
+    return ordered.compress(opens_run(ordered["text"], ordered["other_half"]))

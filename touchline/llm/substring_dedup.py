@@ -170,8 +170,8 @@ class _Pieces(NamedTuple):
 
     @classmethod
     def unpacked(cls, batch: pa.RecordBatch) -> _Pieces:
-        records = np.frombuffer(parcels.unpacked(batch["records"]), PIECE)
-        strings = Texts.from_parts([parcels.unpacked(batch["strings"])], offsets_of(records["size"]))
+        records = parcels.records_of(batch["records"], PIECE)
+        strings = Texts.from_parts(parcels.contents_of(batch["strings"]), offsets_of(records["size"]))
         return cls(records, strings.column())
 
     @property
