@@ -112,7 +112,9 @@ def _repeated_spans(keyed: DataFrame, window: int, bucket_bytes: int) -> DataFra
         for pieces in held:
             yield _spans(pieces.repeated_windows(window), window)
 
-    return parcels.delivered(keyed.mapInArrow(send, parcels.PARCELS), buckets).applyInArrow(receive, SPANS)
+    # Where a copy goes depends on what else is in its buffer, so a retried task must see its rows in the same order.
+    sent = keyed.sortWithinPartitions("doc", "variant").mapInArrow(send, parcels.PARCELS)
+    return parcels.delivered(sent, buckets).applyInArrow(receive, SPANS)
 
 
 @dataclass(frozen=True)
@@ -219,15 +221,13 @@ class _Pieces(NamedTuple):
 
 
 def _earliest_and_later(strings: pa.Array, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One row at the earliest place of each distinct string, and for every row whether it is at a later place."""
+    """One row at the earliest place of each distinct string, and a mask of one row at each of its later places."""
     kinds = strings.dictionary_encode().indices.to_numpy()
     keys = [places["start"], places["variant"], places["doc"], kinds]
     order = np.lexsort(keys)
-    starts, sizes = runs(opens_run(kinds[order]))
-    place_numbers = np.cumsum(opens_run(*(key[order] for key in keys)))
-    is_later = np.empty(len(order), bool)
-    is_later[order] = place_numbers > np.repeat(place_numbers[starts], sizes)
-    return order[starts], is_later
+    is_earliest, is_later = opens_run(kinds[order]), np.empty(len(order), bool)
+    is_later[order] = opens_run(*(key[order] for key in keys)) & ~is_earliest
+    return order[is_earliest], is_later
 
 
 def _adjoined(records: np.ndarray) -> np.ndarray:
