@@ -22,8 +22,8 @@ from touchline.llm.arrays import lists, offsets_of, opens_run, owners_of, portio
 from touchline.llm.pretokens import PreTokenizer
 from touchline.llm.texts import BLOCK_BYTES, Texts, per_text
 
-# Larger blocks share more fragments.
-ENCODING_BLOCK_BYTES = 2 << 20
+# Larger blocks share more fragments, but encoding one takes about fifty times its size in memory.
+ENCODING_BLOCK_BYTES = 1 << 19
 
 # The bytes that a vocabulary file writes as themselves; the others are numbered from U+0100.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]

@@ -13,7 +13,7 @@ from touchline.operators.frames import spread
 from touchline.sources.tables import Tables
 
 # Each batch that is sent to Python is held several times over, outside the JVM's heap.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:

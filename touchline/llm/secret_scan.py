@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from touchline.llm.texts import Texts, per_text
 from touchline.llm.trigrams import TrigramIndex, query_of, trigrams_of
 
-INDEX_BLOCK_BYTES = 4 << 20
+INDEX_BLOCK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from touchline.llm import parcels
 from touchline.llm.arrays import gathered, offsets_of, opens_run, owners_of, ranges, rolling_hash, runs, sums
-from touchline.llm.texts import Texts, Words, text_blocks
+from touchline.llm.texts import Texts, Words, row_blocks, text_blocks
 from touchline.operators.components import connected_components
 from touchline.operators.joins import lookup, never_broadcast
 from touchline.session import materialise_as_table
 
 BUCKET_POSTINGS = 1_500_000
+BUFFER_POSTINGS = 500_000
 # Only shingles with a negative hash are posted, and a word with its gap takes some six bytes.
 TEXT_BYTES_PER_POSTING = 12
 
@@ -59,7 +60,7 @@ def lone_texts(texts: DataFrame, total_bytes: int, width: int, percent: int) ->
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (postings(rows, block) for rows, block in text_blocks(batches))
-        for buffer in gathered(found, lambda arrays: len(arrays[0]) + len(arrays[2]), BUCKET_POSTINGS):
+        for buffer in gathered(found, lambda arrays: len(arrays[0]) + len(arrays[2]), BUFFER_POSTINGS):
             hashes, holders, introductions = map(np.concatenate, zip(*buffer))
             buffer.clear()
             hashes, holders = _sole_holders(hashes, holders)
@@ -68,16 +69,16 @@ def lone_texts(texts: DataFrame, total_bytes: int, width: int, percent: int) ->
             yield parcels.pack(introductions["text"] % buckets, introductions)
 
     def count_unique(bucket: pa.Table) -> pa.Table:
-        posted, introductions = _opened(bucket)
-        _, holders = _sole_holders(posted["value"].astype(np.int64), posted["text"])
+        holders, shingles, introductions = _opened(bucket)
+        shingles, holders = _sole_holders(shingles, holders)
         counts = np.concatenate([_records(*np.unique(holders, return_counts=True)), introductions])
         return pa.table(parcels.pack(counts["text"] % buckets, counts))
 
-    def judge(bucket: pa.Table) -> pa.Table:
-        counts, known = _opened(bucket)
-        halves, which = np.unique(np.concatenate([known["text"], counts["text"]]), return_inverse=True)
+    def pick_lone(bucket: pa.Table) -> pa.Table:
+        holders, counts, known = _opened(bucket)
+        halves, which = np.unique(np.concatenate([known["text"], holders]), return_inverse=True)
         of_known, of_counts = np.split(which, [len(known)])
-        unique, sizes = np.bincount(of_counts, counts["value"], len(halves))[of_known], known["size"].astype(np.int64)
+        unique, sizes = np.bincount(of_counts, counts, len(halves))[of_known], known["size"].astype(np.int64)
         is_unmistakable = (np.bincount(of_known)[of_known] == 1) & (known["text"] != SEVERAL_TEXTS)
         digests = np.column_stack([known["text"], known["other_half"]]).tobytes()
         digests = Texts.from_parts([digests], 16 * np.arange(len(known) + 1)).column().cast(pa.binary())
@@ -86,7 +87,7 @@ def lone_texts(texts: DataFrame, total_bytes: int, width: int, percent: int) ->
 
     posted = texts.select("digest", "text").mapInArrow(post, parcels.PARCELS)
     counted = parcels.delivered(posted, buckets).applyInArrow(count_unique, parcels.PARCELS)
-    return parcels.delivered(counted, buckets).applyInArrow(judge, "digest binary, n_shingles long")
+    return parcels.delivered(counted, buckets).applyInArrow(pick_lone, "digest binary, n_shingles long")
 
 
 def prefix_blocks(sets: DataFrame, percent: int) -> DataFrame:
@@ -121,9 +122,9 @@ def prefix_blocks(sets: DataFrame, percent: int) -> DataFrame:
 def _sole_holders(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each shingle once, in the given order, with the one text that holds it or else `SEVERAL_TEXTS`."""
     order = np.argsort(shingles)
-    starts, sizes = runs(opens_run(shingles[order]))
-    starts, sizes = starts[sizes > 1], sizes[sizes > 1]
-    firsts, others = np.repeat(order[starts], sizes - 1), order[ranges(starts + 1, sizes - 1)]
+    repeats = np.flatnonzero(~opens_run(shingles[order]))
+    starts, sizes = runs(np.diff(repeats, prepend=-1) > 1)
+    firsts, others = np.repeat(order[repeats[starts] - 1], sizes), order[repeats]
     sole = holders.copy()
     sole[firsts[holders[firsts] != holders[others]]] = SEVERAL_TEXTS
     return np.delete(shingles, others), np.delete(sole, others)
@@ -135,10 +136,16 @@ def _records(texts: np.ndarray, values: np.ndarray) -> np.ndarray:
     return records
 
 
-def _opened(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A bucket's records with values, and its distinct introductions."""
-    records = parcels.records_of(bucket["records"], POSTING)
-    return records.compress(records["size"] == 0), _distinct(records.compress(records["size"] > 0))
+def _opened(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts and values of a bucket's records, and its distinct introductions, unpacked a part at a time."""
+    texts, values, introductions = [], [], []
+    for rows in row_blocks(bucket["records"]):
+        records = parcels.records_of(bucket["records"][rows], POSTING)
+        has_value = records["size"] == 0
+        texts.append(records["text"][has_value])
+        values.append(records["value"][has_value])
+        introductions.append(records.compress(~has_value))
+    return np.concatenate(texts), np.concatenate(values), _distinct(np.concatenate(introductions))
 
 
 def _distinct(introductions: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from touchline.llm.arrays import lists, offsets_of, owners_of, ranges, rolling_hash, structs
 from touchline.llm.labels import label_sample
 from touchline.llm.texts import Texts, Words, byte_classes, per_text, whole_text
-from touchline.operators.frames import stack
+from touchline.operators.frames import cores_of, stack
 from touchline.operators.ranking import top_per_group
 from touchline.session import materialise_as_table
 
@@ -37,6 +37,7 @@ CALIBRATION_FOLDS = 4
 # The savings per window, in bytes, among which calibration chooses its threshold.
 THRESHOLDS = (2, 3, 4, 6, 8, 12, 16)
 RIDGE = 0.1
+WORDS_PER_TASK = 100_000
 
 WORD_BYTES = byte_classes(rb"[A-Za-z0-9\x80-\xFF]")
 # Zero codes after each window. They make it always worth compressing, so zstandard never stores it raw.
@@ -155,7 +156,9 @@ def _train_dictionaries(sample: DataFrame) -> list[Dictionaries]:
     def surprise(count: str, share: float) -> Column:
         return F.expr(f"if({count} = 0, 0, {count} * ln({count} / (toxic + ordinary) / {share}d))")
 
-    uses = members.select("label", "fold", "family", F.explode("codes").alias("code")).repartition("code").distinct()
+    tasks = max(cores_of(sample), (members.agg(F.sum(F.size("codes"))).first()[0] or 0) // WORDS_PER_TASK)
+    uses = members.select("label", "fold", "family", F.explode("codes").alias("code"))
+    uses = uses.repartition(tasks, "code").distinct()
     counts = uses.groupBy("code").agg(F.array(*map(counts_without, left_out)).alias("counts"))
     toxic_rate, ordinary_rate = F.col("toxic") / all_toxic, F.col("ordinary") / all_ordinary
     evidence = surprise("toxic", prior) + surprise("ordinary", 1 - prior)
