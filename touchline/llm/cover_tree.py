@@ -97,14 +97,19 @@ class CoverTree:
         waiting = [(root, root)]
         while waiting:
             ours, theirs = waiting.pop()
-            their_centres, their_radii = other.points[other.centres[theirs]].T, other.radii[theirs]
+            ours = ours[np.argsort(self.radii[ours])]
+            their_centres, their_reach = other.points[other.centres[theirs]].T, other.radii[theirs] + reach + SLACK
             for start in range(0, len(ours), ROWS_AT_ONCE):
                 rows = ours[start : start + ROWS_AT_ONCE]
                 cosines = self.points[self.centres[rows]] @ their_centres
-                farthest = (self.radii[rows] + reach + SLACK)[:, None] + their_radii
-                i, j = np.nonzero(2 - 2 * cosines <= farthest * farthest)
-                a, b = rows[i], theirs[j]
-                is_linked = chord(cosines[i, j]) + self.radii[a] + other.radii[b] <= reach - SLACK
+
+                # A first sifting by the rows' largest radius takes a single pass over the matrix.
+                near = np.flatnonzero(cosines >= 1 - (self.radii[rows[-1]] + their_reach) ** 2 / 2)
+                i, j = np.divmod(near, len(theirs))
+                distances = chord(cosines.ravel()[near])
+                may_link = distances <= self.radii[rows[i]] + their_reach[j]
+                a, b, distances = rows[i[may_link]], theirs[j[may_link]], distances[may_link]
+                is_linked = distances + self.radii[a] + other.radii[b] <= reach - SLACK
                 are_points = (self.sizes[a] == 1) & (other.sizes[b] == 1)
                 unsure = np.flatnonzero(are_points & ~is_linked)
                 is_linked[unsure] = self._cosines(other, a[unsure], b[unsure]) >= threshold

@@ -10,6 +10,8 @@ among those, the work is a tiled matrix product that is quadratic in the size of
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,8 +44,9 @@ def embedding_components(
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")
-    is_finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    is_usable = F.expr(f"label IS NOT NULL AND {is_finite} AND exists(embedding, x -> x != 0)")
+    # NaN sorts above infinity, and `array_contains` is null for an array that holds a null but not the value.
+    largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
+    is_usable = F.isnotnull("label") & ~F.array_contains("embedding", math.inf) & (largest > 0) & (largest < math.inf)
     identity = F.struct(*[F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low")])
     nodes = fold_copies(embeddings.where(is_usable), "vec_id", "label", "embedding")
 
