@@ -1,14 +1,15 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
 from tests.comparing import assert_same_rows, sql_rows
 from tests.llm.samples import edited, frame, odd_documents, prose, with_clashes
-from touchline.llm import queries
+from touchline.llm import parcels, queries
 from touchline.llm.plain_sql import REPEATED_PASSAGES_SQL
-from touchline.llm.substring_dedup import remove_repeats
+from touchline.llm.substring_dedup import PIECE, remove_repeats
 
 
 def cut_by_hand(docs: list[tuple], window: int) -> list[dict]:
@@ -52,6 +53,25 @@ def test_tiny_buckets_with_hot_minimisers_give_the_same(spark, corpus, window):
     assert_same_rows(cut.drop("removed"), cut_by_hand(corpus, window))
 
 
+@pytest.mark.parametrize("line_words", [8, 18])
+def test_a_line_in_every_text_overloads_no_bucket(spark, monkeypatch, line_words):
+    rng, loads = random.Random(13), Counter()
+    line = prose(rng, line_words)
+    rows = [(doc_id, f"{prose(rng, 15)} {line} {prose(rng, 15)}") for doc_id in range(3000)]
+    docs = frame(spark, rows)
+    shuffle = type(docs).repartitionById
+
+    def weighed_shuffle(sent, *how):
+        seen = sent.toArrow()
+        for row, bucket in enumerate(seen["bucket"].to_pylist()):
+            loads[bucket] += parcels.records_of(seen["records"][row : row + 1], PIECE)["size"].sum()
+        return shuffle(sent, *how)
+
+    monkeypatch.setattr(type(docs), "repartitionById", weighed_shuffle)
+    assert_same_rows(remove_repeats(docs, bucket_bytes=150_000).drop("removed"), cut_by_hand(rows, 20))
+    assert 0 < max(loads.values()) < 2 * 150_000
+
+
 def test_removed_ranges_are_merged(spark):
     cut = remove_repeats(frame(spark, [(2, "a b c d x c d"), (1, "a b c d")]), window=2).orderBy("doc_id")
     assert cut.collect() == [(1, 4, 0, "a b c d", []), (2, 7, 6, "x", [(0, 4), (5, 7)])]

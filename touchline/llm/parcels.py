@@ -1,16 +1,19 @@
 """Shuffling very many small records as compressed parcels, one per buffer of a task and bucket.
 
-A row per record would cost more in framing and row handling than the record itself.
+A row per record would cost more in framing and row handling than the record itself. Parcels shrink as a larger
+corpus brings more buckets, so strings are compressed with a dictionary that senders and receivers share.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from touchline.llm.arrays import offsets_of, opens_run, runs
 from touchline.llm.texts import Texts
@@ -20,24 +23,40 @@ PARCELS = "bucket int, records binary, strings binary"
 # Beyond this many buckets, a task takes several in turn.
 MAX_TASKS = 100_000
 
+RECORD_LEVEL, STRING_LEVEL = 1, 3
+DICTIONARY_BYTES = 128 << 10
+# A dictionary is trained on at most this many strings, each of at most this many bytes.
+EXAMPLES, EXAMPLE_BYTES = 20_000, 1024
+
 
 def bucket_count(frame: DataFrame, total: float, per_bucket: int) -> int:
     """Enough buckets to give each at most `per_bucket` of the total, and one to every core."""
     return max(cores_of(frame), math.ceil(total / per_bucket))
 
 
-def pack(buckets: np.ndarray, records: np.ndarray, strings: pa.Array | None = None) -> pa.RecordBatch:
+def train_dictionary(examples: DataFrame) -> bytes:
+    """A dictionary for strings like those in the binary column `text`; an empty one if there are too few."""
+    short = examples.select("text").where(F.length("text") <= EXAMPLE_BYTES).limit(EXAMPLES)
+    strings = short.toArrow()["text"].to_pylist()
+    if sum(map(len, strings)) < DICTIONARY_BYTES:
+        return b""
+    return zstandard.train_dictionary(DICTIONARY_BYTES, strings, k=64, d=6, level=STRING_LEVEL).as_bytes()
+
+
+def pack(
+    buckets: np.ndarray, records: np.ndarray, strings: pa.Array | None = None, dictionary: bytes = b""
+) -> pa.RecordBatch:
     """Fixed-size records, and optionally a string for each, as parcels. Their order within a bucket is kept."""
-    compress = zstandard.ZstdCompressor(level=1).compress
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     starts, sizes = runs(opens_run(buckets[order]))
-    contents = [order[start : start + size] for start, size in zip(starts, sizes)]
-    texts = [None if strings is None else compress(Texts.of(strings.take(rows)).data) for rows in contents]
+    offsets, packed_strings = offsets_of(sizes), [None] * len(starts)
+    if strings is not None:
+        packed_strings = _packed_strings(Texts.of(strings.take(order)), offsets, dictionary)
     return pa.record_batch(
         {
             "bucket": buckets[order[starts]].astype(np.int32),
-            "records": pa.array([compress(_by_field(records.take(rows))) for rows in contents], pa.binary()),
-            "strings": pa.array(texts, pa.binary()),
+            "records": pa.array(_packed_records(records.take(order), offsets), pa.binary()),
+            "strings": pa.array(packed_strings, pa.binary()),
         }
     )
 
@@ -59,12 +78,20 @@ def records_of(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarra
     return records
 
 
-def contents_of(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
-    """The bytes in the `records` or `strings` of some parcels."""
-    decompress = zstandard.ZstdDecompressor().decompress
+def contents_of(column: pa.Array | pa.ChunkedArray, dictionary: bytes = b"") -> list[bytes]:
+    """The bytes in the `records` of some parcels, or in their `strings`, given the dictionary that packed them."""
+    decompress = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
     return [decompress(value.as_buffer()) for value in column]
 
 
-def _by_field(records: np.ndarray) -> bytes:
-    """One field after another, which compresses better than one record after another."""
-    return b"".join(np.ascontiguousarray(records[name]) for name in records.dtype.names)
+def _packed_records(records: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """Each parcel holds one field after another, which compresses better than one record after another."""
+    compress = zstandard.ZstdCompressor(RECORD_LEVEL).compress
+    fields = [memoryview(records[name].copy()) for name in records.dtype.names]
+    return [compress(b"".join([field[start:end] for field in fields])) for start, end in pairwise(offsets.tolist())]
+
+
+def _packed_strings(strings: Texts, offsets: np.ndarray, dictionary: bytes) -> list[bytes]:
+    compress = zstandard.ZstdCompressor(STRING_LEVEL, zstandard.ZstdCompressionDict(dictionary)).compress
+    data = memoryview(strings.padded)
+    return [compress(data[start:end]) for start, end in pairwise(strings.offsets[offsets].tolist())]

@@ -7,13 +7,15 @@ the minimiser's bucket. That moves the corpus about three times instead of once
 bucket, sorting brings equal windows together, and their bytes decide.
 
 Two measures keep buckets small under skew. Copies of a piece are settled wherever they meet, before and after the
-shuffle. And the windows of a minimiser that is too common travel one by one, to buckets of their own hash.
+shuffle. And the windows of a minimiser that is too common take a longer one; if that is too common as well, they
+travel one by one, to buckets of their own hash. As in a range partitioner, these routes are planned from probes.
+They decide only in which bucket a window is compared: every window is, and the result does not depend on them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -35,17 +37,20 @@ from touchline.llm.arrays import (
     structs,
     sums,
 )
-from touchline.llm.texts import Texts, Words, row_blocks, text_blocks, text_bytes, whole_text
+from touchline.llm.texts import Texts, Words, row_blocks, text_blocks, whole_text
+from touchline.operators.frames import largest_group
 from touchline.operators.joins import BROADCAST_ROWS, never_broadcast
 from touchline.session import materialise_as_table
 
 WINDOW_WORDS = 20
-MINIMISER_WORDS = 4
+# The widths of minimiser that a window tries in turn.
+MINIMISER_WORDS = (4, 10)
 # Unpacked bytes of pieces in a bucket, and in a sender's buffer.
 BUCKET_BYTES = 24 << 20
 MAX_PIECE_WINDOWS = 256
-# The load of minimisers is measured in this many slots per bucket.
-SLOTS_PER_BUCKET = 16
+PROBES_PER_BUCKET = 256
+# At most this many hot minimisers of each width (8 bytes each), the heaviest, are made known to the tasks.
+MAX_HOT_MINIMISERS = 1_000_000
 COMPARISONS_AT_ONCE = 100_000
 
 # Where a piece starts (document, which of its texts, word), its number of windows and the size of its string.
@@ -64,12 +69,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, bucket_bytes: in
     A null, empty or short text loses nothing. Repeated rows are one document and get one and the same result.
     Null ids come last, and different texts under one id are ordered by a hash. Other columns are ignored.
     """
-    keyed = docs.select(
-        "doc_id",
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
-        F.xxhash64(whole_text()).alias("variant"),
-        whole_text().alias("text"),
-    )
+    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    keyed = docs.select("doc_id", rank.alias("doc"), whole_text().alias("text"))
+    # Where ids are distinct, no piece has to carry a hash of its text.
+    variant = F.xxhash64("text") if largest_group(keyed, ["doc"]) > 1 else F.lit(0).cast("long")
+    keyed = keyed.withColumn("variant", variant)
     removed = materialise_as_table(_merged(_repeated_spans(keyed.drop("doc_id"), window, bucket_bytes)))
     is_small = (removed.agg(F.sum(F.size("removed"))).first()[0] or 0) <= BROADCAST_ROWS
     marked = keyed.join(F.broadcast(removed) if is_small else never_broadcast(removed), ["doc", "variant"], "left")
@@ -79,16 +83,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, bucket_bytes: in
 
 
 def _repeated_spans(keyed: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
-    cutter = _Cutter(window, min(MINIMISER_WORDS, window), slots=1, hot_slots=np.empty(0, np.uint64))
-    total = text_bytes(keyed) * cutter.growth
-    cutter = replace(cutter, slots=SLOTS_PER_BUCKET * parcels.bucket_count(keyed, total, bucket_bytes))
-
-    # A hot slot fills half a bucket, so there are at most two for each bucket.
-    loads = keyed.select("text").mapInArrow(cutter.slot_loads, "slot long, bytes long")
-    loads = loads.groupBy("slot").agg(F.sum("bytes").alias("bytes"))
-    hot = dict(loads.where(F.col("bytes") > bucket_bytes / 2).collect())
-    cutter = replace(cutter, hot_slots=np.array(sorted(hot), np.uint64))
-    buckets = parcels.bucket_count(keyed, total + sum(hot.values()) * window / cutter.growth, bucket_bytes)
+    probes = _probes(keyed, window, bucket_bytes / PROBES_PER_BUCKET)
+    cutter, total = _balanced_cutter(probes, window, bucket_bytes)
+    buckets, dictionary = parcels.bucket_count(keyed, total, bucket_bytes), parcels.train_dictionary(probes)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = (cutter.pieces(rows, texts) for rows, texts in text_blocks(batches))
@@ -97,17 +94,19 @@ def _repeated_spans(keyed: DataFrame, window: int, bucket_bytes: int) -> DataFra
             pieces = _Pieces.joined([pieces for _, pieces in buffer])
             buffer.clear()
             earliest, repeats = pieces.without_copies()
-            yield parcels.pack(keys[earliest] % buckets, pieces.records[earliest], pieces.strings.take(earliest))
+            pieces = pieces.take(earliest)
+            yield parcels.pack(keys[earliest] % buckets, *pieces, dictionary)
             yield parcels.pack((repeats.records["variant"] ^ repeats.records["doc"]) % buckets, *repeats)
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[_Pieces] = []
-        for arrivals in gathered(map(_Pieces.unpacked, batches), lambda pieces: pieces.bytes, 2 * bucket_bytes):
+        unpacked = (_Pieces.unpacked(batch, dictionary) for batch in batches)
+        for arrivals in gathered(unpacked, lambda pieces: pieces.bytes, 2 * bucket_bytes):
             pieces = _Pieces.joined(held + arrivals)
             arrivals.clear()
             earliest, repeats = pieces.without_copies()
             yield _spans(repeats.records, window)
-            pieces = _Pieces(pieces.records[earliest], pieces.strings.take(earliest))
+            pieces = pieces.take(earliest)
             held = [pieces]
         for pieces in held:
             yield _spans(pieces.repeated_windows(window), window)
@@ -117,27 +116,64 @@ def _repeated_spans(keyed: DataFrame, window: int, bucket_bytes: int) -> DataFra
     return parcels.delivered(sent, buckets).applyInArrow(receive, SPANS)
 
 
+def _probes(keyed: DataFrame, window: int, spacing: float) -> DataFrame:
+    """About one piece per `spacing` bytes, as a `text` with the number of pieces that it stands for, its `weight`.
+
+    Copies count once, since a bucket holds only one of them.
+    """
+    cutter = _Cutter(window, np.empty(0, np.uint64))
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng(0)
+        for _, texts in text_blocks(batches):
+            _, starts, ends = cutter.extents(Words.split(texts))
+            chances = np.minimum((ends - starts) / spacing, 1)
+            drawn = rng.random(len(chances)) < chances
+            strings = texts.slices(starts[drawn], ends[drawn]).cast(pa.binary())
+            yield pa.record_batch({"text": strings, "weight": 1 / chances[drawn]})
+
+    drawn = keyed.select("text").mapInArrow(probe, "text binary, weight double")
+    return materialise_as_table(drawn.distinct())
+
+
+def _balanced_cutter(probes: DataFrame, window: int, bucket_bytes: int) -> tuple[_Cutter, float]:
+    """A cutter that avoids the minimisers that would fill half a bucket, and the expected size of all its pieces."""
+    cutter = _Cutter(window, np.empty(0, np.uint64))
+    for _ in cutter.widths[1:]:
+        overloaded = cutter.loads(probes).where(F.col("bytes") > bucket_bytes / 2)
+        hot = overloaded.orderBy(F.desc("bytes")).limit(MAX_HOT_MINIMISERS).toArrow()["key"].to_numpy()
+        if not len(hot):
+            break
+        cutter = _Cutter(window, np.union1d(cutter.hot, hot.view(np.uint64)))
+    return cutter, cutter.loads(probes).agg(F.sum("bytes")).first()[0] or 0
+
+
 @dataclass(frozen=True)
 class _Cutter:
-    """Cuts texts into pieces, each with the key that decides its bucket."""
+    """Cuts texts into pieces, each with the key that decides its bucket. `hot` lists minimisers to avoid, sorted."""
 
     window: int
-    minimiser: int
-    slots: int
-    hot_slots: np.ndarray
+    hot: np.ndarray
 
     @property
-    def growth(self) -> float:
-        """How many times as large as the texts their pieces are expected to be."""
-        return 1 + 2 * (self.window - 1) / (self.window - self.minimiser + 2)
+    def widths(self) -> list[int]:
+        return [*(width for width in MINIMISER_WORDS if width < self.window), self.window]
 
-    def slot_loads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loads = np.zeros(self.slots, np.int64)
-        for _, texts in text_blocks(batches):
-            words = Words.split(texts)
-            keys, firsts, lasts = self._runs(words)
-            np.add.at(loads, keys % self.slots, words.ends[lasts] - words.starts[firsts])
-        yield pa.record_batch({"slot": np.flatnonzero(loads), "bytes": loads[loads > 0]})
+    def loads(self, probes: DataFrame) -> DataFrame:
+        """The `bytes` of pieces that each `key` can expect."""
+
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, texts in text_blocks(batches):
+                keys, starts, ends = self.extents(Words.split(texts))
+                weights = rows["weight"].to_numpy()[texts.rows_at(starts)]
+                yield pa.record_batch({"key": keys.view(np.int64), "bytes": (ends - starts + PIECE.itemsize) * weights})
+
+        return probes.mapInArrow(weigh, "key long, bytes double").groupBy("key").agg(F.sum("bytes").alias("bytes"))
+
+    def extents(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The key of each piece, and the bytes at which it starts and ends."""
+        keys, firsts, lasts = self._runs(words)
+        return keys, words.starts[firsts], words.ends[lasts]
 
     def pieces(self, rows: pa.RecordBatch, texts: Texts) -> tuple[np.ndarray, _Pieces]:
         words = Words.split(texts).single_spaced()
@@ -150,10 +186,16 @@ class _Cutter:
     def _runs(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The key, the first word and the last word of each piece."""
         hashes, firsts = words.hashes(), words.window_starts(self.window)
-        keys = rolling_min(rolling_hash(hashes, self.minimiser), self.window - self.minimiser + 1)[firsts]
-        if len(self.hot_slots):
-            is_hot = np.isin(keys % self.slots, self.hot_slots)
-            keys[is_hot] = rolling_hash(hashes, self.window)[firsts[is_hot]]
+
+        def minimisers(width: int) -> np.ndarray:
+            return rolling_min(rolling_hash(hashes, width), self.window - width + 1)
+
+        keys = minimisers(self.widths[0])[firsts]
+        for width in self.widths[1:] if len(self.hot) else ():
+            is_hot = self.hot.take(np.searchsorted(self.hot, keys), mode="clip") == keys
+            if not is_hot.any():
+                break
+            keys[is_hot] = minimisers(width)[firsts[is_hot]]
         opens = opens_run(keys, owners_of(words.window_counts(self.window)))
         starts, sizes = runs(opens)
         further = (sizes - 1) // MAX_PIECE_WINDOWS
@@ -171,15 +213,18 @@ class _Pieces(NamedTuple):
         return cls(np.concatenate([part.records for part in parts]), pa.concat_arrays([part.strings for part in parts]))
 
     @classmethod
-    def unpacked(cls, batch: pa.RecordBatch) -> _Pieces:
+    def unpacked(cls, batch: pa.RecordBatch, dictionary: bytes) -> _Pieces:
         records = parcels.records_of(batch["records"], PIECE)
-        strings = Texts.from_parts(parcels.contents_of(batch["strings"]), offsets_of(records["size"]))
+        strings = Texts.from_parts(parcels.contents_of(batch["strings"], dictionary), offsets_of(records["size"]))
         return cls(records, strings.column())
 
     @property
     def bytes(self) -> int:
         return self.records.nbytes + self.strings.nbytes
 
+    def take(self, rows: np.ndarray) -> _Pieces:
+        return _Pieces(self.records.take(rows), self.strings.take(rows))
+
     def without_copies(self) -> tuple[np.ndarray, _Pieces]:
         """Which piece is the earliest with each string; and all known repeats, stripped of their strings."""
         earliest, is_later = _earliest_and_later(self.strings, self.records)
