@@ -8,7 +8,7 @@ rows is spread over the cluster and its links are never rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +69,21 @@ def tile_pairs(bounds: DataFrame, may_link: Callable[[Column, Column], Column])
     return pairs.where(may_link(F.col("lower"), F.col("bounds"))).select("block", "left", "right")
 
 
+def merged_stars(edges: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The `connected_components` of stored edges (`a`, `b`) that mostly lead to a few low nodes.
+
+    Every node first merges into its lowest neighbour. That takes a star of any size in one step, across the
+    cluster, and leaves only the edges between stars.
+    """
+    ends = edges.where("a != b").selectExpr("explode(array(a, b)) AS node", "least(a, b) AS hub")
+    hubs = materialise_as_table(ends.groupBy("node").agg(F.min("hub").alias("hub")))
+    for end in ("a", "b"):
+        edges = lookup(edges, hubs.withColumnRenamed("node", end), [end], "inner")
+        edges = edges.drop(end).withColumnRenamed("hub", end)
+    merged = connected_components(edges, on).withColumnRenamed("node", "hub")
+    return lookup(hubs, merged, ["hub"]).selectExpr("node", "coalesce(component, hub) AS component")
+
+
 def link_nodes(
     nodes: DataFrame, contents: DataFrame, tiles: DataFrame, pairs: DataFrame, search: Callable[[Meeting], None]
 ) -> DataFrame:
@@ -92,7 +107,7 @@ def link_nodes(
     met = seated.groupBy("block", "left", "right").applyInArrow(meet, "part long, node long, links long, root long")
     reports = materialise_as_table(met)
 
-    components = connected_components(reports.selectExpr("part", "node AS a", "root AS b"), ["part"])
+    components = merged_stars(reports.selectExpr("part", "node AS a", "root AS b"), ["part"])
     lowest = components.join(nodes, "node").groupBy("component").agg(F.min("first_id").alias("lowest"))
     counted = reports.groupBy("node").agg(F.sum("links").alias("links"))
     linked = lookup(components, lowest, ["component"]).join(counted, "node")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from touchline.llm import parcels
 from touchline.llm.arrays import gathered, offsets_of, opens_run, owners_of, ranges, rolling_hash, runs, sums
+from touchline.llm.linking import merged_stars
 from touchline.llm.texts import Texts, Words, row_blocks, text_blocks
-from touchline.operators.components import connected_components
 from touchline.operators.joins import lookup, never_broadcast
 from touchline.session import materialise_as_table
 
@@ -116,7 +116,7 @@ def prefix_blocks(sets: DataFrame, percent: int) -> DataFrame:
     prefixes = materialise_as_table(prefixes.select("node", *stretch, can_be_smaller.alias("can_be_smaller")))
     leaders = prefixes.where("can_be_smaller").groupBy(*stretch).agg(F.min("node").alias("leader"))
     ties = lookup(prefixes, leaders, stretch, "inner").selectExpr("node AS a", "leader AS b")
-    return connected_components(ties, []).withColumnRenamed("component", "block")
+    return merged_stars(materialise_as_table(ties.distinct()), []).withColumnRenamed("component", "block")
 
 
 def _sole_holders(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
