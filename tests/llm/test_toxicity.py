@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import pandas as pd
+import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.samples import (
@@ -17,10 +18,48 @@ from tests.llm.samples import (
     write_tables,
 )
 from touchline.llm import queries
-from touchline.llm.corpus import is_held_out
+from touchline.llm.corpus import documents, is_held_out, training_labels
 from touchline.llm.toxicity import ToxicityModel
 
 
+@pytest.fixture(scope="module")
+def scores(spark, data_root):
+    """Scores texts with a model fitted on the given labels."""
+    model = ToxicityModel.fit(documents(spark, data_root / "sf0.1"), training_labels(spark, data_root / "sf0.1"))
+    return lambda *texts: [row.score for row in model.score(frame(spark, enumerate(texts))).select("score").collect()]
+
+
+@pytest.fixture(scope="module")
+def unseen_words(spark, data_root) -> tuple[list[str], list[str]]:
+    """The words of the clean and of the toxic held-out documents, from which the tests make up long texts."""
+    labels = spark.read.parquet(str(data_root / "sf0.1" / "labels.parquet")).where(is_held_out())
+    docs = documents(spark, data_root / "sf0.1").join(labels, "doc_id").orderBy("doc_id").toPandas()
+    return tuple(" ".join(docs.text[docs.toxic == toxic].dropna()).split() for toxic in (0, 1))
+
+
+def test_a_wholly_toxic_text_is_caught_at_any_length(scores, unseen_words):
+    _, toxic = unseen_words
+    short, long, longest = scores(*(" ".join((toxic * 30)[:count]) for count in (20_000, 200_000, 1_000_000)))
+    assert 0.99 < short <= long <= longest
+
+
+def test_clean_text_around_a_toxic_passage_does_not_hide_it(scores, unseen_words):
+    clean, toxic = unseen_words
+    texts = (" ".join(clean[:half] + toxic[:300] + clean[half : 2 * half]) for half in (10_000, 100_000))
+    assert min(scores(*texts)) > 0.5
+
+
+def test_toxic_passages_add_up(scores, unseen_words):
+    clean, toxic = unseen_words
+    once, often = scores(" ".join(toxic[:128] + clean[:896] * 20), " ".join((toxic[:128] + clean[:896]) * 20))
+    assert often > max(once, 0.99)
+
+
+def test_long_clean_texts_stay_clean(scores, unseen_words):
+    clean, _ = unseen_words
+    assert max(scores(*(" ".join(clean[:count]) for count in (20_000, 200_000)), " ".join(clean * 4))) < 0.5
+
+
 def test_held_out_documents_are_told_apart(spark, data_root):
     report = queries.toxicity_scores(spark, data_root / "sf0.1").toPandas()
     assert report.score.between(0, 1).all() and (report.predicted == (report.score >= 0.5)).all()

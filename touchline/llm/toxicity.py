@@ -2,7 +2,8 @@
 
 A window of text is compressed once with a dictionary trained on toxic text and once with one trained on ordinary
 text. It is flagged if the first saves at least a calibrated number of bytes. A logistic curve turns the flagged
-savings of a document's worst passage into a probability, so length neither hides a toxic passage nor adds up noise.
+savings of a document's worst passage into a probability. A passage may be of any length, up to the whole text, but
+each of its windows is charged an allowance: toxic text adds up without bound, and chance flags far apart do not.
 
 Both classes share nearly all their vocabulary, so dictionaries of merely frequent text differ mostly by chance.
 Two measures remove that noise. Training is contrastive: a dictionary receives the words that are markedly more
@@ -20,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import lists, offsets_of, owners_of, ranges, rolling_hash, structs
+from touchline.llm.arrays import lists, offsets_of, ranges, rolling_hash, structs, sums
 from touchline.llm.labels import label_sample
 from touchline.llm.texts import Texts, Words, byte_classes, per_text, whole_text
 from touchline.operators.frames import cores_of, stack
@@ -29,7 +30,8 @@ from touchline.session import materialise_as_table
 
 MAX_LABELS = 20_000
 WINDOW_WORDS = 32
-PASSAGE_WINDOWS = 24
+# A flag weighs more in a text of fewer windows than this. Any further length does not count against the evidence.
+SHORT_TEXT_WINDOWS = 24
 DICTIONARY_WORDS = 16_000
 # A dictionary word is at least this many times as common in its class as in the other.
 CONTRAST = 20
@@ -51,8 +53,8 @@ class Dictionaries:
     toxic: bytes
     ordinary: bytes
 
-    def savings(self, texts: Texts, thresholds: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-        """Per text, its number of windows, and per threshold the most bytes that a passage's flagged windows save."""
+    def savings(self, texts: Texts, allowances: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, its number of windows, and per threshold the most that a passage saves beyond its allowance."""
         words = _words(texts)
         counts = -(-words.counts // WINDOW_WORDS)
         offsets = offsets_of(counts)
@@ -60,13 +62,15 @@ class Dictionaries:
         codes[ranges(offsets[:-1] * WINDOW_WORDS, words.counts)] = words.hashes()
         windows = np.pad(codes.reshape(-1, WINDOW_WORDS), [(0, 0), (0, TAIL_WORDS)])
         saved = _compressed_sizes(windows, self.ordinary) - _compressed_sizes(windows, self.toxic)
-        return counts, np.column_stack([_peaks(saved * (saved >= threshold), counts) for threshold in thresholds])
+        peaks = [_peaks(saved * (saved >= threshold), counts, allowance) for threshold, allowance in allowances.items()]
+        return counts, np.column_stack(peaks)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     dictionaries: Dictionaries
     threshold: int
+    allowance: float
     weights: np.ndarray
 
     @classmethod
@@ -85,8 +89,9 @@ class ToxicityModel:
         sample = materialise_as_table(sample.select("label", "text", profile.alias("profile"), fold.alias("fold")))
 
         *cross_fitted, dictionaries = _train_dictionaries(sample)
-        parts = (_measured(sample.where(F.col("fold") == fold), pair) for fold, pair in enumerate(cross_fitted))
-        return cls(dictionaries, *_calibrate(stack(parts).toArrow()))
+        allowances = _allowances(*_measured(sample, cross_fitted, dict.fromkeys(THRESHOLDS, 0.0)))
+        threshold, weights = _calibrate(*_measured(sample, cross_fitted, allowances))
+        return cls(dictionaries, threshold, allowances[threshold], weights)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace `score`, the probability that the whole `text` is toxic; no other column counts.
@@ -101,7 +106,7 @@ class ToxicityModel:
 
     def _probability(self) -> Column:
         def probabilities(texts: Texts) -> pa.Array:
-            windows, savings = self.dictionaries.savings(texts, (self.threshold,))
+            windows, savings = self.dictionaries.savings(texts, {self.threshold: self.allowance})
             return pa.array(_logistic(_features(windows, savings[:, 0]) @ self.weights))
 
         return per_text(probabilities, "double")
@@ -121,11 +126,12 @@ def _compressed_sizes(windows: np.ndarray, content: bytes) -> np.ndarray:
     return np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
 
 
-def _peaks(saved: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each text, the largest sum over `PASSAGE_WINDOWS` of its consecutive windows."""
-    so_far, owners, peaks = offsets_of(saved), owners_of(counts), np.zeros(len(counts), np.int64)
-    starts = np.maximum(np.arange(len(saved)) + 1 - PASSAGE_WINDOWS, offsets_of(counts)[owners])
-    np.maximum.at(peaks, owners, so_far[1:] - so_far[starts])
+def _peaks(saved: np.ndarray, counts: np.ndarray, allowance: float) -> np.ndarray:
+    """For each text, the largest sum over any number of its consecutive windows, less `allowance` for each."""
+    offsets, peaks = offsets_of(counts), np.zeros(len(counts))
+    for row in np.flatnonzero(sums(saved, offsets)):
+        so_far = np.append(0, np.cumsum(saved[offsets[row] : offsets[row + 1]] - allowance))
+        peaks[row] = np.max(so_far - np.minimum.accumulate(so_far))
     return peaks
 
 
@@ -174,30 +180,48 @@ def _train_dictionaries(sample: DataFrame) -> list[Dictionaries]:
     return [Dictionaries(contents.get((fold, True), b""), contents.get((fold, False), b"")) for fold in left_out]
 
 
-def _measured(sample: DataFrame, dictionaries: Dictionaries) -> DataFrame:
-    def measure(texts: Texts) -> pa.Array:
-        windows, savings = dictionaries.savings(texts, THRESHOLDS)
-        return structs(windows=windows, savings=lists(np.arange(len(texts) + 1) * len(THRESHOLDS), savings.ravel()))
+def _measured(
+    sample: DataFrame, cross_fitted: list[Dictionaries], allowances: dict[int, float]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sample's labels, windows and savings by threshold, each fold under the dictionaries trained without it.
 
-    measures = per_text(measure, "struct<windows long, savings array<long>>")
-    return sample.select("label", measures.alias("measures")).select("label", "measures.*")
+    One ordinary example without words is added, so that the fit is defined for any sample.
+    """
 
+    def part(fold: int, dictionaries: Dictionaries) -> DataFrame:
+        def measure(texts: Texts) -> pa.Array:
+            windows, savings = dictionaries.savings(texts, allowances)
+            return structs(windows=windows, savings=lists(np.arange(len(texts) + 1) * len(allowances), savings.ravel()))
 
-def _calibrate(measured: pa.Table) -> tuple[int, np.ndarray]:
-    """The threshold, with its logistic weights, that explains the labels best.
+        measures = per_text(measure, "struct<windows long, savings array<double>>").alias("measures")
+        return sample.where(F.col("fold") == fold).select("label", measures).select("label", "measures.*")
 
-    One ordinary example without words is added, so that the fit is defined for any sample.
-    """
+    measured = stack(part(fold, pair) for fold, pair in enumerate(cross_fitted)).toArrow()
     labels, windows = (np.append(measured[name].to_numpy(), 0) for name in ("label", "windows"))
-    savings = np.array([*measured["savings"].to_pylist(), [0] * len(THRESHOLDS)])
+    return labels, windows, np.array([*measured["savings"].to_pylist(), [0] * len(allowances)])
+
+
+def _allowances(labels: np.ndarray, windows: np.ndarray, totals: np.ndarray) -> dict[int, float]:
+    """Per threshold, the geometric mean of what a toxic and an ordinary window save on average.
+
+    Each class gets one more barely flagged window, so that chance flags are allowed for even if the sample has none.
+    """
+    ordinary, toxic = (
+        (totals[labels == label].sum(axis=0) + THRESHOLDS) / (windows[labels == label].sum() + 1) for label in (0, 1)
+    )
+    return dict(zip(THRESHOLDS, np.sqrt(ordinary * toxic).tolist()))
+
+
+def _calibrate(labels: np.ndarray, windows: np.ndarray, savings: np.ndarray) -> tuple[int, np.ndarray]:
+    """The threshold, with its logistic weights, that explains the labels best."""
     fits = [_fit_logistic(_features(windows, column), labels) for column in savings.T]
     best = int(np.argmin([loss for loss, _ in fits]))
     return THRESHOLDS[best], fits[best][1]
 
 
 def _features(windows: np.ndarray, savings: np.ndarray) -> np.ndarray:
-    is_flagged = savings > 0
-    return np.column_stack([np.ones(len(windows)), is_flagged, np.log1p(savings), is_flagged * np.log1p(windows)])
+    is_flagged, length = savings > 0, np.minimum(windows, SHORT_TEXT_WINDOWS)
+    return np.column_stack([np.ones(len(windows)), is_flagged, np.log1p(savings), is_flagged * np.log1p(length)])
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
