@@ -2,7 +2,7 @@
 
 After Mahoney, "Adaptive weighing of context models for lossless data compression" (2005). Each bit is predicted
 
-1. by one predictor per order: the counts of zeros and ones in a slot hashed from the preceding bytes and bits;
+1. by one predictor per order: the counts of zeros and ones in the slot of the preceding bytes' and bits' hash;
 2. by a mixer, which adds their log odds with weights that a gate picks by how often the contexts were seen;
 3. by an adaptive probability map, which corrects the mixer where it is too bold or too timid;
 4. by a last mixer that goes on learning within each text, from the bits that it has already scored.
@@ -18,45 +18,57 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import offsets_of, scramble, structs
+from touchline.llm.arrays import offsets_of, opens_run, scramble, structs
 from touchline.llm.counting import Tallies, count_in_texts, total_by_key
 from touchline.llm.mixer import STEP_BYTES, Mixer, adaptive_bits
 from touchline.llm.texts import Texts, per_text
 from touchline.session import materialise_as_table
 
 ORDERS = (1, 2, 3, 4)
-# The predictors' table grows with the number of distinct n-grams up to this many slots of 8 bytes.
-MAX_SLOTS = 1 << 22
 SHARD_GRAMS = 100_000
 GRAMS_AT_ONCE = 4096
 SCORING_BLOCK_BYTES = 4 << 20
 
 # Two bytes that UTF-8 never uses. Filler stands before and after each text and is not predicted.
 FILLER, END = b"\xfe", b"\xff"
+# Above every context's hash. Its slot stays empty and answers for the contexts that training never met.
+UNSEEN = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
 class Contexts:
-    """How the contexts of an n-gram, whose last byte is the one predicted, are hashed to counters."""
+    """How the contexts of an n-gram, whose last byte is the one predicted, are hashed to counters.
+
+    `hashes` lists the 63-bit hashes of all contexts met in training, in order, and then `UNSEEN`. A context's place
+    in it is its slot, so the table grows with the number of contexts and each keeps its own counts.
+    """
 
     orders: tuple[int, ...]
-    slots: int
+    hashes: np.ndarray = field(default_factory=lambda: np.array([UNSEEN]))
 
     def counters(self, grams: np.ndarray) -> np.ndarray:
         """By order, n-gram and bit, the counter of the value that the bit has. The other value's is beside it."""
+        keys = self.keys(grams)
+        # Searching in order, and once for each context, is far kinder to the cache.
+        wanted, places = np.unique(keys.ravel() >> 1, return_inverse=True)
+        slots = np.searchsorted(self.hashes, wanted)
+        slots[self.hashes[slots] != wanted] = len(self.hashes) - 1
+        return 2 * slots[places].reshape(keys.shape) + (keys & 1)
+
+    def keys(self, grams: np.ndarray) -> np.ndarray:
+        """By order, n-gram and bit, twice the hash of the bit's context plus the value that the bit has."""
         longest = self.orders[-1]
         grams = grams.view(np.uint64)
         paths = ((grams >> 8 * longest).astype(np.int64)[:, None] | 256) >> np.arange(7, -1, -1)
         contexts = [(grams >> 8 * (longest - order)) & (256**order - 1) | 256**order for order in self.orders]
-        first_slots = (scramble(np.stack(contexts)) % self.slots).view(np.int64)
-        return (2 * first_slots[:, :, None] + paths) & (2 * self.slots - 1)
+        return (scramble(np.stack(contexts)) << 1).view(np.int64)[:, :, None] + paths
 
     def grams(self, texts: Texts, step: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The n-grams of the texts, each filled up to a multiple of `step`; their offsets; their true sizes."""
@@ -80,18 +92,18 @@ class ContextMixingModel:
     mixer: Mixer
 
     @classmethod
-    def fit(cls, docs: DataFrame, orders: tuple[int, ...] = ORDERS, max_slots: int = MAX_SLOTS) -> ContextMixingModel:
+    def fit(cls, docs: DataFrame, orders: tuple[int, ...] = ORDERS) -> ContextMixingModel:
         """Learn from every whole text of `docs`. The model does not depend on how they are partitioned.
 
         `orders` are two or more context lengths of 0 to 7 bytes. With nothing to learn from, every bit costs one.
+        The model takes 16 bytes per distinct context of a bit, and each task holds all of it.
         """
         orders = tuple(sorted(set(orders)))
         if len(orders) < 2 or not 0 <= orders[0] < orders[-1] <= 7:
             raise ValueError("orders must be two or more context lengths of 0 to 7 bytes")
-        grams = materialise_as_table(_count_grams(docs, Contexts(orders, 0)))
+        grams = materialise_as_table(_count_grams(docs, Contexts(orders)))
         distinct = grams.count()
-        contexts = Contexts(orders, 1 << min(max_slots, 32 * distinct + 4096).bit_length() - 1)
-        counts = _sum_predictors(grams, contexts)
+        contexts, counts = _sum_predictors(grams, orders)
         return cls(contexts, counts, _train_mixer(grams, math.ceil(distinct / SHARD_GRAMS) or 1, contexts, counts))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -127,18 +139,21 @@ def _count_grams(docs: DataFrame, contexts: Contexts) -> DataFrame:
     return count_in_texts(docs, predicted_grams)
 
 
-def _sum_predictors(grams: DataFrame, contexts: Contexts) -> np.ndarray:
-    """The counters of all predictors. At most one row per counter is collected."""
+def _sum_predictors(grams: DataFrame, orders: tuple[int, ...]) -> tuple[Contexts, np.ndarray]:
+    """The contexts that occur, and the counters of all predictors. At most one row per counter is collected."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Tallies:
         for batch in batches:
-            counters = contexts.counters(batch["key"].to_numpy())
-            yield counters.ravel(), np.broadcast_to(batch["count"].to_numpy()[:, None], counters.shape).ravel()
-
-    totals = total_by_key(grams, tally).selectExpr("key", "float(count)").toArrow()
-    counts = np.zeros(2 * contexts.slots, np.float32)
-    counts[totals["key"].to_numpy()] = totals["count"].to_numpy()
-    return counts
+            keys = Contexts(orders).keys(batch["key"].to_numpy())
+            yield keys.ravel(), np.broadcast_to(batch["count"].to_numpy()[:, None], keys.shape).ravel()
+
+    totals = total_by_key(grams, tally).selectExpr("key", "float(count)").toArrow().sort_by("key")
+    keys = totals["key"].to_numpy()
+    opens = opens_run(keys >> 1)
+    contexts = Contexts(orders, np.append(keys[opens] >> 1, UNSEEN))
+    counts = np.zeros(2 * len(contexts.hashes), np.float32)
+    counts[2 * (np.cumsum(opens) - 1) + (keys & 1)] = totals["count"].to_numpy()
+    return contexts, counts
 
 
 def _train_mixer(grams: DataFrame, shards: int, contexts: Contexts, counts: np.ndarray) -> Mixer:
