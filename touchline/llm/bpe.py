@@ -12,13 +12,13 @@ import re
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import lists, offsets_of, opens_run, owners_of, portions, ranges, runs
+from touchline.llm.arrays import lists, offsets_of, portions, ranges, sums
+from touchline.llm.merging import Merges
 from touchline.llm.pretokens import PreTokenizer
 from touchline.llm.texts import BLOCK_BYTES, Texts, per_text
 
@@ -33,7 +33,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `token_ids`, the ids that the tokenizers library gives each whole `text` without extra tokens.
 
     The text of a special token becomes that token. A null or empty text has no ids. Rows are independent,
-    so repeated rows get equal ids; other columns pass through, and an existing `token_ids` is replaced.
+    so repeated rows get equal ids and an empty table stays empty. Other columns pass through, and an existing
+    `token_ids` is replaced.
     """
     token_ids = per_text(vocabulary.encode, "array<int>", ENCODING_BLOCK_BYTES, feeds_python=True)
     return docs.withColumn("token_ids", token_ids)
@@ -54,15 +55,14 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class Vocabulary:
-    """The tokens and merges of a byte-level BPE tokenizer. Its size does not depend on the corpus."""
+    """The `spellings` and merges of a byte-level BPE tokenizer. Its size does not depend on the corpus."""
 
     def __init__(self, ids: dict[bytes, int], merges: list[tuple[bytes, bytes]], special: dict[bytes, int]):
         spellings = {number: token for token, number in (*ids.items(), *special.items())}
         self._size = max(spellings) + 1
-        self._tokens = pa.array([spellings.get(number, b"") for number in range(self._size + 1)], pa.large_binary())
+        self.spellings = pa.array([spellings.get(number, b"") for number in range(self._size + 1)], pa.large_binary())
         self._byte_ids = np.array([ids[bytes([value])] for value in range(256)])
-        self._merge_ranks = pd.Index([ids[left] * self._size + ids[right] for left, right in merges], dtype="int64")
-        self._merged_ids = np.array([ids[left + right] for left, right in merges], np.int64)
+        self._merges = Merges([(ids[a], ids[b], ids[a + b], rank) for rank, (a, b) in enumerate(merges)])
         self._special = special
         self._pre_tokenizer = PreTokenizer()
 
@@ -71,8 +71,11 @@ class Vocabulary:
         self._forces_cut[tokens.grams(2)[ranges(tokens.offsets[:-1], tokens.sizes - 1)]] = False
 
     @classmethod
-    def load(cls, path: str | Path) -> Vocabulary:
-        """Read a JSON file of the tokenizers library. Other kinds than plain byte-level BPE are refused."""
+    def load(cls, path: str | Path, special_tokens: bool = True) -> Vocabulary:
+        """Read a JSON file of the tokenizers library. Other kinds than plain byte-level BPE are refused.
+
+        Without `special_tokens`, their spellings are ordinary text.
+        """
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         if not _is_plain_byte_bpe(spec):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
@@ -83,7 +86,7 @@ class Vocabulary:
         return cls(
             {raw[token]: number for token, number in spec["model"]["vocab"].items()},
             [(raw[left], raw[right]) for left, right in merges],
-            {token["content"].encode(): token["id"] for token in spec["added_tokens"]},
+            {token["content"].encode(): token["id"] for token in spec["added_tokens"] if special_tokens},
         )
 
     def encode(self, texts: Texts) -> pa.Array:
@@ -96,7 +99,7 @@ class Vocabulary:
     def decode(self, ids: pa.Array, counts: np.ndarray) -> pa.Array:
         """The text of each sequence of ids."""
         ids = ids.fill_null(-1).to_numpy()
-        tokens = Texts.of(self._tokens.take(np.where((ids >= 0) & (ids < self._size), ids, self._size)))
+        tokens = Texts.of(self.spellings.take(np.where((ids >= 0) & (ids < self._size), ids, self._size)))
         texts = Texts(tokens.padded, tokens.offsets[offsets_of(counts)])
         return pa.array([texts[row].decode(errors="replace") for row in range(len(texts))], pa.string())
 
@@ -118,37 +121,13 @@ class Vocabulary:
 
     def _encode_fragments(self, column: pa.Array) -> pa.Array:
         fragments = Texts.of(column)
-        symbols, owner = self._byte_ids[fragments.data], owners_of(fragments.sizes)
+        symbols = self._byte_ids[fragments.data]
         for token, number in self._special.items():
             if (row := column.index(token).as_py()) >= 0:
                 start, end = fragments.offsets[row : row + 2]
                 symbols[start], symbols[start + 1 : end] = number, -1
-        symbols, owner = self._merged(symbols[symbols >= 0], owner[symbols >= 0])
-        return lists(offsets_of(np.bincount(owner, minlength=len(fragments))), symbols.astype(np.int32))
-
-    def _merged(self, symbols: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """In each pass, every fragment applies its best-ranked merge, or is finished if it has none."""
-        no_merge = len(self._merged_ids)
-        finished = [(symbols[:0], owner[:0])]
-        while len(symbols):
-            starts, sizes = runs(opens_run(owner))
-            ranks = self._merge_ranks.get_indexer(symbols * self._size + np.roll(symbols, -1))
-            ranks[ranks < 0] = no_merge
-            ranks[starts + sizes - 1] = no_merge
-            best = np.repeat(np.minimum.reduceat(ranks, starts), sizes)
-            active = best < no_merge
-            finished.append((symbols[~active], owner[~active]))
-
-            # Of overlapping pairs, as in "aaa", every second one from the left is merged.
-            pairs = np.flatnonzero(active & (ranks == best))
-            leftmost = np.maximum.accumulate(np.where(np.diff(pairs, prepend=-2) > 1, pairs, 0))
-            pairs = pairs[(pairs - leftmost) & 1 == 0]
-            symbols[pairs] = self._merged_ids[ranks[pairs]]
-            active[pairs + 1] = False
-            symbols, owner = symbols[active], owner[active]
-        symbols, owner = map(np.concatenate, zip(*finished))
-        order = np.argsort(owner, kind="stable")
-        return symbols[order], owner[order]
+        symbols, sizes = self._merges.apply(symbols[symbols >= 0], sums(symbols >= 0, fragments.offsets))
+        return lists(offsets_of(sizes), symbols.astype(np.int32))
 
 
 def _is_plain_byte_bpe(spec: dict) -> bool:

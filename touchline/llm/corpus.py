@@ -14,6 +14,7 @@ from touchline.sources.tables import Tables
 
 # Each batch that is sent to Python is held several times over, outside the JVM's heap.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+VOCABULARY_FILE, PIECE_MODEL_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +37,13 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir)["labels"].where(~is_held_out())
 
 
-def default_vocabulary() -> Vocabulary:
-    """The byte-level BPE vocabulary in the folder that `TOKENIZER_DIR` names."""
+def tokenizer_file(name: str) -> Path:
+    """A file in the folder that `TOKENIZER_DIR` names."""
     if "TOKENIZER_DIR" not in os.environ:
-        raise RuntimeError("set TOKENIZER_DIR to the folder that holds byte_bpe_50k.json")
-    return Vocabulary.load(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return Path(os.environ["TOKENIZER_DIR"], name)
+
+
+def default_vocabulary() -> Vocabulary:
+    """The default byte-level BPE vocabulary."""
+    return Vocabulary.load(tokenizer_file(VOCABULARY_FILE))

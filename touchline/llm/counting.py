@@ -28,12 +28,24 @@ def count_in_texts(docs: DataFrame, keys_of: Callable[[Texts], np.ndarray]) -> D
 
 def total_by_key(frame: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], Tallies]) -> DataFrame:
     """Each `key` with its total `count`, from the keys and counts that `tally` draws from a task's rows."""
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tallies in gathered(tally(batches), lambda pair: len(pair[0]), BUFFERED_KEYS):
-            keys, counts = map(np.concatenate, zip(*tallies))
-            order = np.argsort(keys, kind="stable")
-            starts = np.flatnonzero(opens_run(keys[order]))
-            yield pa.record_batch({"key": keys[order[starts]], "count": np.add.reduceat(counts[order], starts)})
-
-    return frame.mapInArrow(combine, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    by_task = frame.mapInArrow(lambda batches: combined(tally(batches)), "key long, count long")
+    return by_task.groupBy("key").agg(F.sum("count").alias("count"))
+
+
+def combined(tallies: Tallies) -> Iterator[pa.RecordBatch]:
+    """Rows of `key` and `count`, added up as far as a bounded buffer allows."""
+    for buffered in gathered(tallies, lambda pair: len(pair[0]), BUFFERED_KEYS):
+        keys, counts = map(np.concatenate, zip(*buffered))
+        order = np.argsort(keys, kind="stable")
+        starts = np.flatnonzero(opens_run(keys[order]))
+        yield pa.record_batch({"key": keys[order[starts]], "count": np.add.reduceat(counts[order], starts)})
+
+
+def frequent_from(counts: DataFrame, max_keys: int) -> int:
+    """The least power of two that the `count` of at most `max_keys` rows reaches; 1 if they are no more than that."""
+    keys = 0
+    for digits, rows in sorted(counts.groupBy(F.length(F.bin("count"))).count().collect(), reverse=True):
+        keys += rows
+        if keys > max_keys:
+            return 1 << digits
+    return 1

@@ -4,25 +4,42 @@ from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import (
+    alignment,
     bpe,
     decontamination,
     embedding_dedup,
     jaccard_join,
+    pieces,
+    prefix_trie,
     quality,
     secret_scan,
     substring_dedup,
     toxicity,
     url_filter,
 )
+from touchline.llm.arrays import offsets_of, portions, ranges
 from touchline.llm.context_mixing import ContextMixingModel
-from touchline.llm.corpus import default_vocabulary, documents, is_held_out, training_labels
+from touchline.llm.corpus import (
+    PIECE_MODEL_FILE,
+    VOCABULARY_FILE,
+    default_vocabulary,
+    documents,
+    is_held_out,
+    tokenizer_file,
+    training_labels,
+)
 from touchline.llm.labels import in_fold
+from touchline.llm.piece_model import PieceModel
+from touchline.llm.texts import Texts
 from touchline.llm.unigrams import UnigramModel
+from touchline.session import materialise_as_table
 from touchline.sources.tables import Tables
 
 # Verdict, host and path.
@@ -38,12 +55,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | Non
     """Per document, the number of its BPE tokens and digests of their ids and of the text decoded from them."""
     vocabulary = bpe.Vocabulary.load(tokenizer_path) if tokenizer_path else default_vocabulary()
     encoded = bpe.encode(documents(spark, data_dir), vocabulary).select("doc_id", "token_ids")
-    return bpe.decode(encoded, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    return _round_trip_report(bpe.decode(encoded, vocabulary))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +152,67 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Per document, the number of its SentencePiece ids and digests of them and of the text decoded from them."""
+    model = PieceModel.load(model_path or tokenizer_file(PIECE_MODEL_FILE))
+    encoded = pieces.encode(documents(spark, data_dir).select("doc_id", "text"), model)
+    return _round_trip_report(pieces.decode(encoded, model))
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Per document, how its BPE and SentencePiece tokens line up, and how usual their links are in the corpus."""
+    a = bpe.Vocabulary.load(tokenizer_path or tokenizer_file(VOCABULARY_FILE), special_tokens=False)
+    b = PieceModel.load(model_path or tokenizer_file(PIECE_MODEL_FILE))
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
+    aligned = alignment.align(documents(spark, data_dir), a, b).select(
+        "doc_id",
+        *[F.size(column).cast("long").alias(name) for name, column in sizes.items()],
+        F.arrow_udf(_digest_groups, "string")(*alignment.ALIGNED_COLUMNS).alias("groups_sha256"),
+        "a_ids",
+        "b_ids",
+    )
+    aligned = materialise_as_table(aligned)
+    scored = alignment.LinkCounts.fit(aligned, a, b).score(aligned)
+    return scored.select("doc_id", *sizes, *alignment.FIGURES, "groups_sha256")
+
+
+def conversation_trie(spark: SparkSession, data_dir: str, block_turns: int = prefix_trie.BLOCK_TURNS) -> DataFrame:
+    """Per distinct beginning of a conversation, who shares it and how much text sharing it saves."""
+    turns = prefix_trie.ordered_turns(Tables(spark, data_dir)["conversations"])
+    return prefix_trie.PrefixTrie.of(turns, block_turns).report()
+
+
+def _round_trip_report(decoded: DataFrame) -> DataFrame:
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.arrow_udf(_digest_ids, "string")("token_ids").alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def _digest_groups(a_lists: pa.Array, b_lists: pa.Array, a_groups: pa.Array, b_groups: pa.Array) -> pa.Array:
+    """The digest of each row's groups written as `a1,a2|b1;a3|b2,b3`; empty for a row without tokens."""
+    ids = 1 + max(pc.max(side.flatten()).as_py() or 0 for side in (a_lists, b_lists))
+    numbers = pa.array(np.arange(ids)).cast(pa.string())
+    words = pa.concat_arrays([pc.binary_join_element_wise(numbers, "", mark) for mark in ",|;"])
+    counts, digests = sum(side.value_lengths().to_numpy() for side in (a_lists, b_lists)), []
+    for rows in portions(counts, alignment.TOKENS_AT_ONCE):
+        columns = a_lists, b_lists, a_groups, b_groups
+        a_ids, b_ids, a_sizes, b_sizes = (column[rows].flatten().to_numpy() for column in columns)
+        starts = offsets_of(a_sizes + b_sizes)
+        chosen, middles = np.empty(starts[-1], np.int32), starts[:-1] + a_sizes
+        chosen[ranges(starts[:-1], a_sizes)], chosen[ranges(middles, b_sizes)] = a_ids, b_ids
+        chosen[middles - 1] += ids
+        chosen[starts[1:] - 1] += 2 * ids
+        written, offsets = Texts.of(words.take(chosen)), offsets_of(counts[rows]).tolist()
+        for listing in map(written.between, offsets, offsets[1:]):
+            digests.append(hashlib.sha256(listing[:-1]).hexdigest() if listing else "")
+    return pa.array(digests, pa.string())
+
+
 def _digest_ids(token_ids: pa.Array) -> pa.Array:
     ids, offsets = token_ids.values.to_numpy(), token_ids.offsets.to_numpy()
     digests = [hashlib.sha256(ids[start:end].astype("<u4")).hexdigest() for start, end in zip(offsets, offsets[1:])]

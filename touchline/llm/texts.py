@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import GOLDEN, lists, offsets_of, portions, ranges, rolling_hash, scramble
+from touchline.operators.frames import unused_name
 
 BLOCK_BYTES = 1 << 20
 # What a row counts for besides its text, so that a block of tiny texts is bounded too.
@@ -63,6 +64,10 @@ class Texts:
     def __getitem__(self, row: int) -> bytes:
         return self.padded[self.offsets[row] : self.offsets[row + 1]]
 
+    def between(self, start: int, end: int) -> bytes:
+        """The texts of a range of rows, end to end."""
+        return self.padded[self.offsets[start] : self.offsets[end]]
+
     @property
     def data(self) -> np.ndarray:
         return np.frombuffer(self.padded, np.uint8, self.offsets[-1])
@@ -194,9 +199,13 @@ def text_blocks(
 
 
 def per_text(
-    kernel: Callable[[Texts], pa.Array], returns: str, block_bytes: int = BLOCK_BYTES, feeds_python: bool = False
+    kernel: Callable[[Texts], pa.Array],
+    returns: str,
+    block_bytes: int = BLOCK_BYTES,
+    feeds_python: bool = False,
+    text: Column | None = None,
 ) -> Column:
-    """What `kernel` makes of the column `text`, one value per text, computed block by block.
+    """What `kernel` makes of `text`, by default the column of that name: one value per text, computed block by block.
 
     Spark gives all such columns of a projection to one Python worker. It would repeat the work for each further
     Python function of the result, so one that `feeds_python` is declared non-deterministic to prevent that.
@@ -206,7 +215,16 @@ def per_text(
         return pa.concat_arrays([kernel(Texts.of(column[rows])) for rows in row_blocks(column, block_bytes)])
 
     function = F.arrow_udf(by_blocks, returns)
-    return (function.asNondeterministic() if feeds_python else function)(F.col("text").cast("string"))
+    text = F.col("text").cast("string") if text is None else text
+    return (function.asNondeterministic() if feeds_python else function)(text)
+
+
+def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct, which is computed once, in place of any columns of their names."""
+    name = unused_name(docs, "fields")
+    extended = docs.withColumn(name, struct)
+    fields = extended.schema[name].dataType.names
+    return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
 def whole_text() -> Column:
