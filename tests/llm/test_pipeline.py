@@ -11,11 +11,13 @@ from tests.llm.samples import (
     BENCHMARK,
     LABELS,
     edited,
+    frame,
     labelled_corpus,
     odd_documents,
     prose,
     rude,
     table,
+    with_clashes,
     write_tables,
 )
 from touchline.llm.bpe import decode
@@ -49,6 +51,12 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert_same_rows(decode(tokens, default_vocabulary()).drop("token_ids", "n_tokens"), expected)
 
 
+def test_the_last_stage_replaces_columns_named_like_its_results(spark, tmp_path):
+    docs = with_clashes(frame(spark, [(1, "a"), (1, "a"), (None, None)]), "token_ids", "n_tokens", "extra")
+    tokens = corpus_pipeline.as_tokens(spark, docs, tmp_path).select("doc_id", "token_ids", "n_tokens", "extra")
+    assert tokens.collect() == [(1, [64], 1, "mine"), (1, [64], 1, "mine"), (None, [], 0, "mine")]
+
+
 def test_empty_tables_keep_their_columns_through_the_stages(spark, tmp_path):
     tables = {"documents": full_table([]), "labels": table([], LABELS), "benchmark": table([], BENCHMARK)}
     folder = write_tables(tmp_path, **tables)

@@ -1,15 +1,25 @@
 from __future__ import annotations
 
 import math
+import re
+import struct
+import zlib
+from collections import Counter
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.llm.samples import LABELS, frame, odd_documents, table, with_clashes, write_tables
+from tests.llm.samples import LABELS, frame, labelled_corpus, odd_documents, table, with_clashes, write_tables
 from touchline.llm import queries
+from touchline.llm.arrays import rolling_hash
 from touchline.llm.labels import label_sample
-from touchline.llm.quality import ImportanceModel, resample
+from touchline.llm.quality import BUCKETS, ImportanceModel, resample
+from touchline.llm.texts import Texts, Words
 
 
 def test_good_documents_that_were_held_out_are_selected(spark, data_root):
@@ -20,6 +30,37 @@ def test_good_documents_that_were_held_out_are_selected(spark, data_root):
     assert selected[1] > 0.93 and selected[0] < 0.4
 
 
+def test_the_whole_draw_equals_brute_force(spark, tmp_path):
+    docs, labels = labelled_corpus()
+    docs, labels = [*docs, (300, None), (301, "A, b!?")], [(doc_id, toxic, 0) for doc_id, _, toxic in labels]
+
+    def buckets_of(text: str | None) -> list[int]:
+        words = re.findall(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+", (text or "").encode().lower())
+        singles = Words.split(Texts.of(pa.array(words, pa.binary()))).hashes()
+        pairs = [rolling_hash(np.array(pair), 2)[0] for pair in pairwise(singles)]
+        return [(int(value) >> 32) * BUCKETS >> 32 for value in (*singles, *pairs)]
+
+    def gumbel_noise(doc_id: int) -> float:
+        drawn = xxhash.xxh64_intdigest(struct.pack("<q", doc_id), xxhash.xxh64_intdigest(b"gumbel 0", 42))
+        return -math.log(-math.log(drawn % 2**53 / 2**53))
+
+    features = {doc_id: buckets_of(text) for doc_id, text in docs}
+    training = {doc_id: good for doc_id, good, _ in labels if zlib.crc32(str(doc_id).encode()) % 5}
+    raw = Counter(bucket for buckets in features.values() for bucket in buckets)
+    target = Counter(bucket for doc_id, good in training.items() if good for bucket in features[doc_id])
+    in_raw = (np.array([raw[bucket] for bucket in range(BUCKETS)]) + 1) / (raw.total() + BUCKETS)
+    in_target = ([target[bucket] for bucket in range(BUCKETS)] + BUCKETS * in_raw) / (target.total() + BUCKETS)
+    weights = {doc_id: float(np.log(in_target / in_raw)[buckets].sum()) for doc_id, buckets in features.items()}
+    order = sorted(weights, key=lambda doc_id: -weights[doc_id] - gumbel_noise(doc_id))
+    wanted = round(np.mean(list(training.values())) * len(docs))
+    expected = [
+        {"doc_id": doc_id, "log_weight": weights[doc_id], "draw": draw, "selected": draw <= wanted}
+        for draw, doc_id in enumerate(order, 1)
+    ]
+    folder = write_tables(tmp_path, documents=table(docs), labels=table(labels, LABELS))
+    assert_same_rows(queries.quality_resampling(spark, folder).drop("held_out", "n_features"), expected)
+
+
 def test_weights_are_ratios_of_smoothed_counts(spark):
     docs, buckets = frame(spark, [(1, "A b"), (2, "a!"), (3, None)]), 1000
     model = ImportanceModel.fit(docs, frame(spark, [(1, 1, 0), (2, 0, 0)], LABELS), buckets)

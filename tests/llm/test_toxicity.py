@@ -1,12 +1,17 @@
 from __future__ import annotations
 
+import math
 import random
+import re
+from dataclasses import replace
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_rows
 from tests.llm.samples import (
+    INSULTS,
     LABELS,
     frame,
     labelled_corpus,
@@ -19,13 +24,18 @@ from tests.llm.samples import (
 )
 from touchline.llm import queries
 from touchline.llm.corpus import documents, is_held_out, training_labels
-from touchline.llm.toxicity import ToxicityModel
+from touchline.llm.texts import Texts, Words
+from touchline.llm.toxicity import ToxicityModel, compressor_for
 
 
 @pytest.fixture(scope="module")
-def scores(spark, data_root):
-    """Scores texts with a model fitted on the given labels."""
-    model = ToxicityModel.fit(documents(spark, data_root / "sf0.1"), training_labels(spark, data_root / "sf0.1"))
+def model(spark, data_root) -> ToxicityModel:
+    return ToxicityModel.fit(documents(spark, data_root / "sf0.1"), training_labels(spark, data_root / "sf0.1"))
+
+
+@pytest.fixture(scope="module")
+def scores(spark, model):
+    """Scores texts with the model fitted on the given labels."""
     return lambda *texts: [row.score for row in model.score(frame(spark, enumerate(texts))).select("score").collect()]
 
 
@@ -60,6 +70,41 @@ def test_long_clean_texts_stay_clean(scores, unseen_words):
     assert max(scores(*(" ".join(clean[:count]) for count in (20_000, 200_000)), " ".join(clean * 4))) < 0.5
 
 
+def test_scores_equal_those_of_a_plain_loop_over_windows(model, scores, unseen_words):
+    ordinary, toxic = compressor_for(model.dictionaries.ordinary), compressor_for(model.dictionaries.toxic)
+
+    def by_hand(text: str) -> float:
+        words, best, passage = re.findall(rb"[a-z0-9\x80-\xff]+", text.encode().lower()), 0.0, 0.0
+        windows = [words[start : start + 32] for start in range(0, len(words), 32)]
+        for window in windows:
+            codes = Words.split(Texts.of(pa.array(window))).hashes().tobytes().ljust(36 * 8, b"\0")
+            saved = len(ordinary.compress(codes)) - len(toxic.compress(codes))
+            passage = max(passage + saved * (saved >= model.bar.threshold) - model.bar.allowance, 0)
+            best = max(best, passage - model.bar.chance * math.log(len(windows)))
+        return 1 / (1 + math.exp(-model.weights[0] - model.weights[1] * math.log1p(best)))
+
+    texts = [" ".join(words[50 * count : 51 * count]) for words in unseen_words for count in range(0, 500, 13)]
+    assert scores(*texts) == pytest.approx(list(map(by_hand, texts)))
+
+
+def test_both_dictionaries_are_needed(spark, model, unseen_words):
+    docs = frame(spark, [(toxic, " ".join(words[:1000])) for toxic, words in enumerate(unseen_words)])
+
+    def kept_without(**emptied: bytes) -> list[int]:
+        changed = replace(model, dictionaries=replace(model.dictionaries, **emptied))
+        return sorted(row.doc_id for row in changed.drop_toxic(docs).collect())
+
+    assert (kept_without(), kept_without(toxic=b""), kept_without(ordinary=b"")) == ([0], [0, 1], [])
+
+
+def test_a_harmless_word_that_was_learnt_by_chance_does_not_condemn_long_texts(spark):
+    docs, labels = labelled_corpus()
+    model = ToxicityModel.fit(frame(spark, docs), frame(spark, labels, LABELS).where(~is_held_out()))
+    assert len(model.dictionaries.toxic) - len(model.dictionaries.ordinary) > 8 * len(INSULTS)
+    texts = [(seed, prose(random.Random(seed), 60_000 * (1 + seed))) for seed in range(6)]
+    assert model.drop_toxic(frame(spark, texts)).count() == len(texts)
+
+
 def test_held_out_documents_are_told_apart(spark, data_root):
     report = queries.toxicity_scores(spark, data_root / "sf0.1").toPandas()
     assert report.score.between(0, 1).all() and (report.predicted == (report.score >= 0.5)).all()

@@ -43,7 +43,7 @@ def find_contamination(
 
     Null and empty texts have no words, on either side, and an empty benchmark hits nothing. An item with a
     null id still hits; items with equal texts all hit; repeated items hit once. Documents are independent of
-    each other, their other columns pass through, and columns named like the results are replaced.
+    each other and an empty table stays empty. Other columns pass through unless they are named like a result.
     """
     items = benchmark.select("item_id", whole_text().alias("text")).where("text != ''")
     first, *further = _shares(items, pass_bytes)

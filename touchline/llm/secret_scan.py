@@ -66,7 +66,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add `secrets`: each rule's leftmost non-overlapping matches in the whole `text`, as `Finding`s.
 
     They are ordered by start, ties in the order of the rules. A null or empty text has none. Rows are
-    independent; other columns pass through, and an existing `secrets` is replaced.
+    independent and an empty table stays empty. Other columns pass through, and an existing `secrets` is replaced.
     """
     return docs.withColumn("secrets", per_text(_Scanner(rules).listed, FINDINGS, INDEX_BLOCK_BYTES))
 

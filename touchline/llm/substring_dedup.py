@@ -67,7 +67,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, bucket_bytes: in
     are judged on the input. The kept words are joined by one space.
 
     A null, empty or short text loses nothing. Repeated rows are one document and get one and the same result.
-    Null ids come last, and different texts under one id are ordered by a hash. Other columns are ignored.
+    Null ids come last, and different texts under one id are ordered by a hash. Other columns are ignored, and an
+    empty table gives no rows.
     """
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     keyed = docs.select("doc_id", rank.alias("doc"), whole_text().alias("text"))

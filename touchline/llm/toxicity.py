@@ -1,13 +1,15 @@
 """Telling toxic from ordinary documents by how well two zstandard dictionaries compress them.
 
 A window of text is compressed once with a dictionary trained on toxic text and once with one trained on ordinary
-text. It is flagged if the first saves at least a calibrated number of bytes. A logistic curve turns the flagged
-savings of a document's worst passage into a probability. A passage may be of any length, up to the whole text, but
-each of its windows is charged an allowance: toxic text adds up without bound, and chance flags far apart do not.
-
-Both classes share nearly all their vocabulary, so dictionaries of merely frequent text differ mostly by chance.
-Two measures remove that noise. Training is contrastive: a dictionary receives the words that are markedly more
-common in its class. And every word is compressed as an eight-byte code, so that only whole words match.
+text. It is flagged if the first saves at least a calibrated number of bytes. A document's *evidence* is the most
+that the flagged windows of any passage save, less an allowance for each of its windows. Toxic text adds up without
+bound, whereas the best chance cluster of a clean text grows with the logarithm of its length (Karlin and Altschul,
+1990), so that much is taken off. A logistic curve turns the evidence into a probability.
+
+Both classes share nearly all their vocabulary, and dictionaries that are trained apart differ mostly by chance.
+So every word is compressed as an eight-byte code, which lets only whole words match, and the two are trained
+together. Each receives the words of its class's text that are common in both classes or markedly more common in
+its own. The first kind cancels out, and words that could fall either way by chance are in neither dictionary.
 """
 
 from __future__ import annotations
@@ -24,16 +26,15 @@ from pyspark.sql import functions as F
 from touchline.llm.arrays import lists, offsets_of, ranges, rolling_hash, structs, sums
 from touchline.llm.labels import label_sample
 from touchline.llm.texts import Texts, Words, byte_classes, per_text, whole_text
+from touchline.operators.batches import to_lists
 from touchline.operators.frames import cores_of, stack
-from touchline.operators.ranking import top_per_group
 from touchline.session import materialise_as_table
 
 MAX_LABELS = 20_000
 WINDOW_WORDS = 32
-# A flag weighs more in a text of fewer windows than this. Any further length does not count against the evidence.
-SHORT_TEXT_WINDOWS = 24
-DICTIONARY_WORDS = 16_000
-# A dictionary word is at least this many times as common in its class as in the other.
+# A word is common in a class if this share of its documents has it.
+COMMON_SHARE = 0.1
+# A word tells of a class if it is at least this many times as common there as in the other.
 CONTRAST = 20
 CALIBRATION_FOLDS = 4
 # The savings per window, in bytes, among which calibration chooses its threshold.
@@ -48,38 +49,76 @@ TAIL_WORDS = 4
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The content of the two zstandard dictionaries."""
+    """The content of the two zstandard dictionaries. The common words come last, at the same distance in both."""
 
     toxic: bytes
     ordinary: bytes
 
-    def savings(self, texts: Texts, allowances: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
-        """Per text, its number of windows, and per threshold the most that a passage saves beyond its allowance."""
+    def savings(self, texts: Texts) -> pa.Array:
+        """For each window of each text, the bytes that the toxic dictionary saves over the ordinary one."""
         words = _words(texts)
-        counts = -(-words.counts // WINDOW_WORDS)
-        offsets = offsets_of(counts)
+        offsets = offsets_of(-(-words.counts // WINDOW_WORDS))
         codes = np.zeros(offsets[-1] * WINDOW_WORDS, "<u8")
         codes[ranges(offsets[:-1] * WINDOW_WORDS, words.counts)] = words.hashes()
         windows = np.pad(codes.reshape(-1, WINDOW_WORDS), [(0, 0), (0, TAIL_WORDS)])
-        saved = _compressed_sizes(windows, self.ordinary) - _compressed_sizes(windows, self.toxic)
-        peaks = [_peaks(saved * (saved >= threshold), counts, allowance) for threshold, allowance in allowances.items()]
-        return counts, np.column_stack(peaks)
+        ordinary, toxic = (
+            np.fromiter(map(len, map(compressor_for(content).compress, windows)), np.int32, len(windows))
+            for content in (self.ordinary, self.toxic)
+        )
+        return lists(offsets, ordinary - toxic)
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    dictionaries: Dictionaries
+class Bar:
+    """What savings must exceed: a `threshold` to count at all, an `allowance` per window, `chance` per log length."""
+
     threshold: int
     allowance: float
+    chance: float
+
+    @classmethod
+    def calibrated(cls, threshold: int, labels: np.ndarray, saved: np.ndarray, windows: np.ndarray) -> Bar:
+        """From how many `windows` of each label have each saving.
+
+        The allowance is the geometric mean of what a toxic and an ordinary window save. Each class gets one more
+        window without a flag and one with the usual flag, so that chance is allowed for even if the sample shows none.
+        """
+        flagged = saved * (saved >= threshold)
+        usual = max(np.bincount(flagged, windows * (flagged > 0), minlength=1).argmax(), threshold)
+        flagged = np.append(flagged, [0, usual])
+        ordinary, toxic = (np.append(windows * (labels == label), [1, 1]) for label in (0, 1))
+        by_chance, when_toxic = (np.average(flagged, weights=weights) for weights in (ordinary, toxic))
+        allowance = max(math.sqrt(by_chance * when_toxic), 1.5 * by_chance)
+
+        # Peaks grow by log(length) / rate, for the rate at which an ordinary window's exp(rate * gain) averages 1.
+        gains, log_shares = flagged[ordinary > 0] - allowance, np.log(ordinary[ordinary > 0] / ordinary.sum())
+        rates = np.geomspace(1e-3, 1e2, 2000)
+        is_below = np.logaddexp.reduce(np.outer(rates, gains) + log_shares, axis=1) < 0
+        return cls(threshold, allowance, 1 / rates[is_below].max(initial=rates[0]))
+
+    def evidence(self, savings: pa.Array) -> np.ndarray:
+        """For each list of window savings, by how much its best passage exceeds the bar, or 0."""
+        saved, counts = savings.flatten().to_numpy(), savings.value_lengths().to_numpy()
+        flagged, offsets, peaks = saved * (saved >= self.threshold), offsets_of(counts), np.zeros(len(counts))
+        for row in np.flatnonzero(sums(flagged, offsets)):
+            so_far = np.append(0, np.cumsum(flagged[offsets[row] : offsets[row + 1]] - self.allowance))
+            peaks[row] = np.max(so_far - np.minimum.accumulate(so_far)) - self.chance * math.log(counts[row])
+        return np.maximum(peaks, 0)
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    dictionaries: Dictionaries
+    bar: Bar
     weights: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS) -> ToxicityModel:
         """Train on a sample of at most `max_labels` documents that `labels` marks as `toxic` 0 or 1.
 
-        Each sampled document is calibrated on with dictionaries that have seen neither it nor its near copies.
-        Null labels and labels without a document are ignored, and a repeated id counts once. Without toxic
-        examples, every score is below 0.5.
+        That sample is the only bound on the dictionaries. Each of its documents is calibrated on with dictionaries
+        that have seen neither it nor its near copies. Null labels and labels without a document are ignored, and a
+        repeated id counts once. Without toxic examples, as with an empty table, every score is below 0.5.
         """
         labelled = docs.select("doc_id", whole_text().alias("text"))
         labelled = labelled.join(label_sample(labels, "toxic", max_labels), "doc_id")
@@ -89,14 +128,17 @@ class ToxicityModel:
         sample = materialise_as_table(sample.select("label", "text", profile.alias("profile"), fold.alias("fold")))
 
         *cross_fitted, dictionaries = _train_dictionaries(sample)
-        allowances = _allowances(*_measured(sample, cross_fitted, dict.fromkeys(THRESHOLDS, 0.0)))
-        threshold, weights = _calibrate(*_measured(sample, cross_fitted, allowances))
-        return cls(dictionaries, threshold, allowances[threshold], weights)
+        folds = (
+            sample.where(F.col("fold") == fold).select("label", per_text(pair.savings, "array<int>").alias("savings"))
+            for fold, pair in enumerate(cross_fitted)
+        )
+        return cls(dictionaries, *_calibrate(materialise_as_table(stack(folds))))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace `score`, the probability that the whole `text` is toxic; no other column counts.
 
-        A null or empty text scores like any text without a flagged window. Rows are independent.
+        A null or empty text scores like any text without a flagged window. Rows are independent, so repeated rows
+        score alike and an empty table stays empty.
         """
         return docs.withColumn("score", self._probability())
 
@@ -106,33 +148,24 @@ class ToxicityModel:
 
     def _probability(self) -> Column:
         def probabilities(texts: Texts) -> pa.Array:
-            windows, savings = self.dictionaries.savings(texts, {self.threshold: self.allowance})
-            return pa.array(_logistic(_features(windows, savings[:, 0]) @ self.weights))
+            return pa.array(_logistic(_features(self.bar.evidence(self.dictionaries.savings(texts))) @ self.weights))
 
         return per_text(probabilities, "double")
 
 
-def _words(texts: Texts) -> Words:
-    return Words.split(texts.lowered(), WORD_BYTES)
-
-
-def _compressed_sizes(windows: np.ndarray, content: bytes) -> np.ndarray:
-    margin = b"\xff" * 16
+def compressor_for(content: bytes) -> zstandard.ZstdCompressor:
+    """Its tables grow with the dictionary and are searched in depth, so that no word in it is overlooked."""
+    margin, bits = b"\xff" * 16, max(len(content).bit_length() + 1, 12)
     dictionary = zstandard.ZstdCompressionDict(margin + content + margin, zstandard.DICT_TYPE_RAWCONTENT)
     matching = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, window_log=20, hash_log=18, min_match=4
+        strategy=zstandard.STRATEGY_GREEDY, window_log=bits, hash_log=bits, chain_log=bits, search_log=4, min_match=6
     )
-    compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=matching)
-    return np.fromiter(map(len, map(compressor.compress, windows)), np.int64, len(windows))
+    dictionary.precompute_compress(compression_params=matching)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=matching)
 
 
-def _peaks(saved: np.ndarray, counts: np.ndarray, allowance: float) -> np.ndarray:
-    """For each text, the largest sum over any number of its consecutive windows, less `allowance` for each."""
-    offsets, peaks = offsets_of(counts), np.zeros(len(counts))
-    for row in np.flatnonzero(sums(saved, offsets)):
-        so_far = np.append(0, np.cumsum(saved[offsets[row] : offsets[row + 1]] - allowance))
-        peaks[row] = np.max(so_far - np.minimum.accumulate(so_far))
-    return peaks
+def _words(texts: Texts) -> Words:
+    return Words.split(texts.lowered(), WORD_BYTES)
 
 
 def _profiles(texts: Texts) -> pa.Array:
@@ -147,7 +180,7 @@ def _profiles(texts: Texts) -> pa.Array:
 def _train_dictionaries(sample: DataFrame) -> list[Dictionaries]:
     """Dictionaries trained without each fold in turn, and then with all. A word counts once per family.
 
-    It is taken if its contrast is high enough and its log-likelihood ratio exceeds the log of the sample size.
+    It tells of a class if its contrast is high enough and its log-likelihood ratio exceeds the log of the sample size.
     """
     members = sample.select("label", "fold", "profile.*")
     sizes = dict(members.groupBy("label").agg(F.count_distinct("family")).collect())
@@ -166,62 +199,43 @@ def _train_dictionaries(sample: DataFrame) -> list[Dictionaries]:
     uses = members.select("label", "fold", "family", F.explode("codes").alias("code"))
     uses = uses.repartition(tasks, "code").distinct()
     counts = uses.groupBy("code").agg(F.array(*map(counts_without, left_out)).alias("counts"))
-    toxic_rate, ordinary_rate = F.col("toxic") / all_toxic, F.col("ordinary") / all_ordinary
-    evidence = surprise("toxic", prior) + surprise("ordinary", 1 - prior)
-    telling = (
-        counts.select("code", F.inline("counts"))
-        .where(F.greatest(toxic_rate, ordinary_rate) >= CONTRAST * F.least(toxic_rate, ordinary_rate))
-        .select("left_out", (toxic_rate > ordinary_rate).alias("label"), "code", evidence.alias("evidence"))
-        .where(F.col("evidence") > math.log(all_toxic + all_ordinary))
-    )
-    best = top_per_group(telling, ["left_out", "label"], [F.desc("evidence"), "code"], DICTIONARY_WORDS)
-    listed = best.groupBy("left_out", "label").agg(F.sort_array(F.collect_list("code"))).collect()
-    contents = {(fold, label): np.array(codes, "<i8").tobytes() for fold, label, codes in listed}
-    return [Dictionaries(contents.get((fold, True), b""), contents.get((fold, False), b"")) for fold in left_out]
+    rates = F.col("toxic") / all_toxic, F.col("ordinary") / all_ordinary
+    is_sure = surprise("toxic", prior) + surprise("ordinary", 1 - prior) > math.log(all_toxic + all_ordinary)
+    is_telling = is_sure & (F.greatest(*rates) >= CONTRAST * F.least(*rates))
+    owner = F.when(is_telling, F.when(rates[0] > rates[1], "toxic").otherwise("ordinary"))
+    owner = owner.when(F.least(*rates) >= COMMON_SHARE, "both")
+    chosen = counts.select("code", F.inline("counts")).select("left_out", owner.alias("owner"), "code").dropna()
+    listed = chosen.groupBy("left_out", "owner").agg(F.sort_array(F.collect_list("code"))).collect()
+    words = {(fold, owner): np.array(codes, "<i8").tobytes() for fold, owner, codes in listed}
 
+    def content(fold: int, owner: str) -> bytes:
+        return words.get((fold, owner), b"") + words.get((fold, "both"), b"")
 
-def _measured(
-    sample: DataFrame, cross_fitted: list[Dictionaries], allowances: dict[int, float]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sample's labels, windows and savings by threshold, each fold under the dictionaries trained without it.
+    return [Dictionaries(content(fold, "toxic"), content(fold, "ordinary")) for fold in left_out]
 
-    One ordinary example without words is added, so that the fit is defined for any sample.
-    """
-
-    def part(fold: int, dictionaries: Dictionaries) -> DataFrame:
-        def measure(texts: Texts) -> pa.Array:
-            windows, savings = dictionaries.savings(texts, allowances)
-            return structs(windows=windows, savings=lists(np.arange(len(texts) + 1) * len(allowances), savings.ravel()))
-
-        measures = per_text(measure, "struct<windows long, savings array<double>>").alias("measures")
-        return sample.where(F.col("fold") == fold).select("label", measures).select("label", "measures.*")
 
-    measured = stack(part(fold, pair) for fold, pair in enumerate(cross_fitted)).toArrow()
-    labels, windows = (np.append(measured[name].to_numpy(), 0) for name in ("label", "windows"))
-    return labels, windows, np.array([*measured["savings"].to_pylist(), [0] * len(allowances)])
+def _calibrate(measured: DataFrame) -> tuple[Bar, np.ndarray]:
+    """The bar, with its logistic weights, that explains each `label` best from its document's `savings`.
 
-
-def _allowances(labels: np.ndarray, windows: np.ndarray, totals: np.ndarray) -> dict[int, float]:
-    """Per threshold, the geometric mean of what a toxic and an ordinary window save on average.
-
-    Each class gets one more barely flagged window, so that chance flags are allowed for even if the sample has none.
+    One ordinary example without evidence is added, so that the fit is defined for any sample.
     """
-    ordinary, toxic = (
-        (totals[labels == label].sum(axis=0) + THRESHOLDS) / (windows[labels == label].sum() + 1) for label in (0, 1)
-    )
-    return dict(zip(THRESHOLDS, np.sqrt(ordinary * toxic).tolist()))
+    histogram = measured.selectExpr("int(label)", "explode(savings) AS saved").groupBy("label", "saved").count()
+    columns = np.array(sorted(histogram.collect()), np.int64).reshape(-1, 3).T
+    bars = [Bar.calibrated(threshold, *columns) for threshold in THRESHOLDS]
 
+    @F.arrow_udf("array<double>")
+    def under_each_bar(savings: pa.Array) -> pa.Array:
+        return to_lists(np.column_stack([bar.evidence(savings) for bar in bars]))
 
-def _calibrate(labels: np.ndarray, windows: np.ndarray, savings: np.ndarray) -> tuple[int, np.ndarray]:
-    """The threshold, with its logistic weights, that explains the labels best."""
-    fits = [_fit_logistic(_features(windows, column), labels) for column in savings.T]
-    best = int(np.argmin([loss for loss, _ in fits]))
-    return THRESHOLDS[best], fits[best][1]
+    examples = measured.select(F.array_prepend(under_each_bar("savings"), F.col("label").cast("double"))).toArrow()
+    labels, *evidence = np.array([*examples[0].to_pylist(), [0] * (1 + len(bars))]).T
+    fits = [_fit_logistic(_features(column), labels) for column in evidence]
+    best = int(np.argmin([round(loss, 6) for loss, _ in fits]))
+    return bars[best], fits[best][1]
 
 
-def _features(windows: np.ndarray, savings: np.ndarray) -> np.ndarray:
-    is_flagged, length = savings > 0, np.minimum(windows, SHORT_TEXT_WINDOWS)
-    return np.column_stack([np.ones(len(windows)), is_flagged, np.log1p(savings), is_flagged * np.log1p(length)])
+def _features(evidence: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(evidence)), np.log1p(evidence)])
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
