@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from touchline.plans.stat_loading import ingest_stat_files
 from touchline.queries.files import load_transfer_files
+from touchline.sources import csv_records
 from touchline.sources.csv_files import read_transfer_files
 from touchline.sources.lookups import StatLayout
 from touchline.sources.stored_table import StoredTable
@@ -69,3 +75,32 @@ def test_splitting_files_changes_neither_records_nor_ids(spark, tmp_path):
     assert len({record["transfer_id"] for record in records}) == len(records) == 1000
     assert {record["player_in"] for record in records} == {"A", "two\nlines"}
     assert_same_rows(read_transfer_files(spark, tmp_path), records)
+
+
+def test_one_file_full_of_quoted_line_breaks_is_parsed_by_many_tasks(spark, tmp_path):
+    dice, text = random.Random(0), io.StringIO()
+    parts = ["a", "b c", ",", '"', '""', "\n", "\r\n", ',"', '"\n', "\n\n", "line\n" * 3]
+    text.write("SquadIn,PlayerIn,NationIn,PosIn,Value,SquadOut,Fee\r\n")
+    for number in range(1500):
+        buyer, player, seller = ("x" + "".join(dice.choices(parts, k=dice.randint(0, 4))) for _ in range(3))
+        csv.writer(text).writerow([buyer, "longer than a split\n" * 400 if number == 700 else player, "", "", number, seller, 1])
+        if number % 97 == 0:
+            text.write(f'a stray " quote,opens nothing,,,{number},x,1\n')
+    (tmp_path / "transfers_2018.csv").write_text(text.getvalue(), newline="")
+    expected = [(row[0], row[1], int(row[4]), row[5]) for row in list(csv.reader(io.StringIO(text.getvalue())))[1:]]
+
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    splitting.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    records = read_transfer_files(splitting, tmp_path).withColumn("task", F.spark_partition_id()).toPandas()
+    records = records.sort_values("transfer_id")
+    assert list(records[["squad_in", "player_in", "market_value", "squad_out"]].itertuples(False)) == expected
+    assert records.task.value_counts().max() < len(records) / 4
+    assert sorted(row.transfer_id for row in read_transfer_files(spark, tmp_path).collect()) == list(records.transfer_id)
+
+
+def test_a_quote_that_is_never_closed_is_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 10)
+    (tmp_path / "transfers_2018.csv").write_text('header\n"never closed,A\n' + "Tor,B\n" * 20)
+    with pytest.raises(Exception, match="never closed in .*transfers_2018"):
+        read_transfer_files(spark, tmp_path).collect()

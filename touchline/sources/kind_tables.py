@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.literals import quoted
 from touchline.operators.frames import stack
-from touchline.session import concurrently, materialise_as_table
+from touchline.session import concurrently
 from touchline.sources.lookups import StatLayout
 from touchline.sources.stored_table import StoredTable
 
@@ -29,9 +29,8 @@ class KindTables:
     def replace_seasons(self, lines: DataFrame, seasons: Iterable[str]) -> None:
         """Make `lines` the content of those seasons, also for kinds of which there are no lines.
 
-        They are computed once and split by kind, so that each kind's table reads only its own part.
+        The lines should be stored split by kind, so that each kind's table reads only its own part.
         """
-        lines = materialise_as_table(lines, partition_by=["kind"])
         concurrently(self._spark, *[partial(self._replace, kind, lines, seasons) for kind in self.tables])
 
     def read(self) -> DataFrame:
