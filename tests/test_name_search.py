@@ -12,7 +12,8 @@ from tests.comparing import assert_same_rows, rows_of
 from touchline.functions.spelling import BLOCK_RATIO, NameList
 from touchline.operators import name_search
 from touchline.operators.close_names import close_matches
-from touchline.operators.name_search import best_match_from_floor, best_matches, match_one_to_one
+from touchline.operators.name_index import NameIndex
+from touchline.operators.name_search import best_matches, match_one_to_one
 from touchline.plans import catalogue
 from touchline.plans.club_names import cross_check_clubs
 from touchline.plans.nations import standard_codes, suggest_codes
@@ -79,10 +80,23 @@ def test_a_floor_loses_no_best_match_even_if_it_is_the_best_score(spark):
     best = {text: max(targets, key=lambda target: ratio(text, target)) for text in texts}
     floors = [("g", text, ratio(text, best[text]) * (place % 3) / 2) for place, text in enumerate(texts)]
     ranked = in_one_group(spark, targets, "match").selectExpr("*", "match AS rank")
-    found = best_match_from_floor(spark.createDataFrame(floors, ["scope", "text", "floor"]), ranked, ["scope"])
+    found = NameIndex(ranked, ["scope"]).best_matches(spark.createDataFrame(floors, ["scope", "text", "floor"]))
     assert dict(found.select("text", "match").collect()) == best
 
 
+def test_a_misspelt_name_meets_few_names_and_still_finds_the_best(spark, given):
+    dice, targets = random.Random(5), sorted({entry["player"] for entry in given["player_seasons"]})
+    texts = {name: name for name in dice.sample(targets, 60)}
+    for name in dice.choices(list(texts), k=90):
+        place = dice.randrange(len(texts[name]))
+        texts[name] = texts[name][:place] + dice.choice(["", "e", "Z", "ø"]) + texts[name][place + dice.randint(0, 1) :]
+    floors = spark.createDataFrame([("g", text, ratio(text, name)) for name, text in texts.items()], ["scope", "text", "floor"])
+    index = NameIndex(in_one_group(spark, targets, "match").selectExpr("*", "match AS rank"), ["scope"])
+    best = {text: max(targets, key=lambda target: ratio(text, target)) for text in texts.values()}
+    assert dict(index.best_matches(floors).select("text", "match").collect()) == best
+    assert sum(visit.names for visit in index.visits(floors).collect()) < len(texts) * len(targets) / 10
+
+
 def test_matching_across_tiles_follows_the_greedy_order(spark, tiny_blocks):
     texts, targets = made_up_names(3, 24), made_up_names(4, 26)
     pairs = match_one_to_one(in_one_group(spark, texts, "text"), in_one_group(spark, targets, "match"), ["scope"])

@@ -31,10 +31,6 @@ FEW_TARGETS = 6
 # Most searches end within this many of the highest ceilings.
 FIRST_LOOK = 16
 
-# Names of 127 characters or more share the last band of lengths.
-LENGTH_BANDS_PER_DOUBLING = 4
-LAST_LENGTH_BAND = 28
-
 PAIR_COLUMNS = "text string, match string, score double"
 
 
@@ -86,24 +82,6 @@ def best_matches(
     return merged.where("place = 1 OR score IS NOT NULL")
 
 
-def best_match_from_floor(sources: DataFrame, targets: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Each source's best `match` and `score`, given a `floor` that some target of its group is known to reach.
-
-    The ratio of two texts is at most 2 * shorter / (shorter + longer), so a source visits only the bands of
-    lengths that can reach its floor. One without any target gets no row.
-    """
-
-    def band(length: str) -> str:
-        return f"int(least({LENGTH_BANDS_PER_DOUBLING} * log2(1 + {length}), {LAST_LENGTH_BAND}))"
-
-    stretch = "((2.000001 - floor) / greatest(floor, 1e-9))"
-    reach = f"sequence({band(f'length(text) / {stretch}')}, {band(f'greatest(length(text), 1) * {stretch}')})"
-    visits = sources.withColumn("band", F.explode(F.expr(reach)))
-    found = best_matches(visits, targets.withColumn("band", F.expr(band("length(match)"))), [*on, "band"])
-    best = top_per_group(found.where("match IS NOT NULL"), [*on, "text"], [F.desc("score"), "rank"], 1)
-    return best.select(*on, "text", "match", "score")
-
-
 def _leaders(
     text: str, names: Sequence[str], ceilings: np.ndarray, measure: Measure, top: int
 ) -> list[tuple[float, int]]:
