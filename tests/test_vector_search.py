@@ -12,9 +12,11 @@ import pytest
 from tests.by_hand import Data, laws
 from tests.by_hand.players import ranked_others
 from tests.comparing import assert_same_rows, rows_of, sql_rows
+from touchline.operators import quantised_search
 from touchline.operators.batches import to_vectors, unit_rows
 from touchline.operators.kmeans import cluster_groups
 from touchline.operators.list_places import list_places
+from touchline.operators.pivots import within_ranges
 from touchline.operators.vector_search import Sizes, TopK
 from touchline.plans import lookalikes, replacements
 from touchline.plans.valuation import WeightedTerms
@@ -82,6 +84,30 @@ def test_approximate_neighbours_reach_and_report_their_recall(spark, given, tmp_
     assert len(recalls) == 7 and 0.95 <= min(recalls) < 1
 
 
+def test_a_quantised_search_copes_with_levels_and_copies_and_is_exact_with_enough_effort(vectors, monkeypatch):
+    monkeypatch.setattr(quantised_search, "CELL_ROWS", 32)
+    monkeypatch.setattr(quantised_search, "LARGEST_CELL", 50)
+    index = quantised_search.QuantisedIndex(vectors, ["scope"], cells_per_level=4)
+    exact = rows_of(TopK(vectors, ["scope"], 5).search(vectors.withColumnRenamed("id", "query_id")))
+    last = {row["query_id"]: row["similarity"] for row in exact if row["place"] == 5}
+    found = rows_of(index.neighbours(5))
+    assert sum(row["similarity"] >= last[row["query_id"]] - 1e-9 for row in found) >= 0.9 * len(exact)
+    assert_same_rows(index.neighbours(5, effort=100), exact)
+
+
+def test_pivot_ranges_skip_most_pairs_and_none_within_reach():
+    dice = np.random.default_rng(3)
+    centres = dice.normal(size=(20, 12))
+    queries, candidates = (centres[dice.integers(20, size=rows)] + dice.normal(0, 0.3, (rows, 12)) for rows in (3000, 4000))
+    queries[:1000], reaches = candidates[0], dice.uniform(0, 1.5, 3000)
+    touched = np.zeros((3000, 4000), np.int8)
+    for rows, columns in within_ranges(queries, reaches, candidates):
+        touched[np.ix_(rows, columns)] += 1
+        assert len(rows) <= 256
+    squares = (queries**2).sum(axis=1)[:, None] + (candidates**2).sum(axis=1) - 2 * queries @ candidates.T
+    assert (touched[squares <= reaches[:, None] ** 2] == 1).all() and touched.mean() < 0.25
+
+
 def test_replaceability_keeps_its_bounds_in_a_season_larger_than_the_sample(spark, data_root, tmp_path):
     entries = pq.read_table(data_root / "sf0.1" / "player_seasons.parquet").slice(0, 13_000)
     pooled = entries.set_column(entries.column_names.index("season"), "season", pa.array(["2019_2020"] * 13_000))

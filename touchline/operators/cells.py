@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.batches import (
@@ -19,6 +19,7 @@ from touchline.operators.batches import (
     unit_rows,
 )
 from touchline.operators.joins import lookup
+from touchline.operators.pivots import within_ranges
 from touchline.operators.sampling import sample_groups
 from touchline.operators.summaries import Summaries, summarise_groups
 from touchline.operators.tiles import Kernel
@@ -30,7 +31,6 @@ TRAINING_PASSES = 10
 CHUNK_ROWS = 4096
 SKETCH_COMPONENTS = 32
 SKETCH_TRAINING_ROWS = 512
-SIFTED_ROWS = 128
 
 # A cell is described by three vectors, so this many cells are some tens of megabytes.
 BROADCAST_CELLS = 16_384
@@ -45,51 +45,53 @@ SKETCH_MARGIN = 5e-5
 class Cells:
     """The vectors (`id`, `vector`) of each group, each put in the cell whose centre is most alike.
 
-    `members` holds them with their cell, and `on` is the key of a cell: the group's key and one more
-    column. Cells are deterministic, as their centres are trained on a sample chosen by id. `thin_out`
-    may drop vectors that no search will need before the members are stored.
+    `members` holds them with their cell, and `outlines` each cell's `centre` and box. `on` is the key of a cell:
+    the group's key and one more column. Cells that are stored one by one come with `members_of`, which reads only
+    those that some visits name.
     """
 
     def __init__(
         self,
+        members: DataFrame,
+        outlines: DataFrame,
+        on: Sequence[str],
+        members_of: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        self.members, self.on, self.members_of, self._cell = members, list(on), members_of, on[-1]
+        self._outlines = Summaries(outlines, on[:-1], BROADCAST_CELLS)
+        self.outlines = self._outlines.frame
+
+    @classmethod
+    def of(
+        cls,
         vectors: DataFrame,
         on: Sequence[str],
         cell_rows: int,
         thin_out: Callable[[DataFrame], DataFrame] | None = None,
-    ):
-        self._cell = f"_cell_{len(on)}"
-        self.on = [*on, self._cell]
-        centres = Summaries(_train_centres(vectors, on, self._cell, cell_rows), on, BROADCAST_CELLS)
-        self.members = materialise(self._at_nearest(centres, thin_out(vectors) if thin_out else vectors))
+    ) -> Cells:
+        """Split each group into cells of about `cell_rows`. `thin_out` may drop vectors that no search will need.
+
+        Cells are deterministic, as their centres are trained on a sample chosen by id.
+        """
+        key = [*on, f"_cell_{len(on)}"]
+        centres = train_centres(vectors, on, key[-1], cell_rows)
+        members = materialise(at_nearest(centres, thin_out(vectors) if thin_out else vectors, key[-1]))
 
         def box(rows: pa.RecordBatch) -> dict[str, np.ndarray]:
-            members = to_matrix(rows["vector"])
-            return {"lowest": members.min(axis=0), "highest": members.max(axis=0)}
+            points = to_matrix(rows["vector"])
+            return {"lowest": points.min(axis=0), "highest": points.max(axis=0)}
 
-        located = self.members.select(*self.on, "vector")
-        boxes = summarise_groups(located, self.on, {"lowest": np.minimum, "highest": np.maximum}, box)
-        outlines = lookup(boxes, centres.frame, self.on, nulls_match=True)
-        self._outlines = Summaries(outlines, on, BROADCAST_CELLS)
+        boxes = summarise_groups(members.select(*key, "vector"), key, {"lowest": np.minimum, "highest": np.maximum}, box)
+        return cls(members, lookup(boxes, centres.frame, key, nulls_match=True), key)
 
     def home(self, queries: DataFrame) -> DataFrame:
         """Each query with the nearest cell that has members."""
-        return self._at_nearest(self._outlines, queries)
-
-    def _at_nearest(self, cells: Summaries, queries: DataFrame) -> DataFrame:
-        cell, kept = self._cell, queries.columns
+        return at_nearest(self._outlines, queries, self._cell)
 
-        def route(rows: pa.RecordBatch, centres: pa.RecordBatch) -> Iterator[Columns]:
-            centres = centres.sort_by(cell)
-            nearest = _nearest(to_matrix(rows["vector"]), to_matrix(centres["centre"]))
-            yield columns_of(rows, kept) | columns_of(centres, [cell], nearest)
-
-        return cells.apply(queries, route, schema_of(queries, kept, f"{cell} int"))
-
-    def within_reach(self, queries: DataFrame, effort: float | None = None, skip_home: bool = False) -> DataFrame:
+    def within_reach(self, queries: DataFrame, skip_home: bool = False) -> DataFrame:
         """One row per query and cell that may hold a vector at least as similar as the query's `floor`.
 
-        With an `effort`, a query is sent to no more than about `effort` times the square root of the
-        number of cells, nearest centres first. With `skip_home`, it is not sent to its `home` again.
+        With `skip_home`, it is not sent to its `home` again.
         """
         cell, kept = self._cell, queries.columns
 
@@ -100,9 +102,6 @@ class Cells:
             squared_reach = 2 - 2 * (to_values(rows["floor"]) - FLOOR_MARGIN)
             closeness = vectors @ centres.T
             wanted = _border_distances(closeness, centres) ** 2 <= squared_reach[:, None]
-            if effort is not None:
-                probes = min(len(centres), 1 + int(np.ceil(effort * np.sqrt(len(centres)))))
-                wanted &= closeness >= np.partition(closeness, -probes, axis=1)[:, [-probes]]
             if skip_home:
                 wanted[np.arange(len(wanted)), _first_best(closeness)] = False
             for index in range(len(centres)):
@@ -117,24 +116,38 @@ class Cells:
         return routes.withColumn(cell, F.explode(cell))
 
 
+def at_nearest(centres: Summaries, vectors: DataFrame, cell: str) -> DataFrame:
+    """Each row with the `cell` of the nearest of its group's centres."""
+    kept = vectors.columns
+
+    def route(rows: pa.RecordBatch, cells: pa.RecordBatch) -> Iterator[Columns]:
+        cells = cells.sort_by(cell)
+        nearest = _nearest(to_matrix(rows["vector"]), to_matrix(cells["centre"]))
+        yield columns_of(rows, kept) | columns_of(cells, [cell], nearest)
+
+    return centres.apply(vectors, route, schema_of(vectors, kept, f"{cell} int"))
+
+
 def sifted(kernel: Kernel) -> Kernel:
     """The kernel, shown only those of a cell's visitors and members that may reach a visitor's `floor`.
 
     Vectors are sketched by their leading principal components and the length of what those leave out. Two sketches
-    are never further apart than their vectors, so no answer is lost.
+    are never further apart than their vectors, so no answer is lost. Most members are skipped in whole ranges around
+    pivots, and only the sketches of the rest are compared pair by pair.
     """
 
     def sifting(visitors: pa.RecordBatch, members: pa.RecordBatch) -> Iterator[Columns]:
         ours, theirs = _sketches(to_matrix(visitors["vector"]), to_matrix(members["vector"]))
+        squared_reaches = np.clip(2 - 2 * (to_values(visitors["floor"]) - SKETCH_MARGIN), 0, 16)
+        ranges = within_ranges(ours, np.sqrt(squared_reaches), theirs)
 
         # With these further coordinates, a pair is within reach if its product is not negative.
-        spare = 2 - 2 * (to_values(visitors["floor"]) - SKETCH_MARGIN) - (ours**2).sum(axis=1)
-        ours = np.column_stack([2 * ours, np.minimum(spare, 16), np.ones(len(ours))]).astype(np.float32)
-        theirs = np.column_stack([theirs, np.ones(len(theirs)), -(theirs**2).sum(axis=1)]).astype(np.float32)
-        for rows in _neighbourhoods(ours[:, :-2], np.arange(len(ours))):
-            in_reach = ours[rows] @ theirs.T >= 0
+        left = np.column_stack([2 * ours, squared_reaches - (ours**2).sum(axis=1), np.ones(len(ours))]).astype(np.float32)
+        right = np.column_stack([theirs, np.ones(len(theirs)), -(theirs**2).sum(axis=1)]).astype(np.float32)
+        for rows, columns in ranges:
+            in_reach = left[rows] @ right[columns].T >= 0
             if (is_wanted := in_reach.any(axis=0)).any():
-                yield from kernel(visitors.take(rows[in_reach.any(axis=1)]), members.filter(is_wanted))
+                yield from kernel(visitors.take(rows[in_reach.any(axis=1)]), members.take(columns[is_wanted]))
 
     return sifting
 
@@ -151,15 +164,6 @@ def _sketches(*sides: np.ndarray) -> list[np.ndarray]:
     return list(map(sketch, sides))
 
 
-def _neighbourhoods(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
-    """Small groups of nearby rows, made by halving along the coordinate that varies most."""
-    if len(rows) <= SIFTED_ROWS:
-        yield rows
-        return
-    for half in np.array_split(rows[np.argsort(points[rows, points[rows].var(axis=0).argmax()])], 2):
-        yield from _neighbourhoods(points, half)
-
-
 def _border_distances(closeness: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """How far each query is from the plane that parts its nearest centre from each other centre.
 
@@ -180,10 +184,12 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([_first_best(chunk @ centres.T) for chunk in chunks])
 
 
-def _train_centres(vectors: DataFrame, on: Sequence[str], cell: str, cell_rows: int) -> DataFrame:
-    """Spherical k-means on a sample of at most `MAX_CELLS * TRAINING_ROWS_PER_CELL` rows per group."""
+def train_centres(
+    vectors: DataFrame, on: Sequence[str], cell: str, cell_rows: int | Column, sampled: int = TRAINING_ROWS_PER_CELL
+) -> Summaries:
+    """Spherical k-means per group, for at most `MAX_CELLS` cells, on about `sampled` rows for each."""
     cells = F.least(F.ceil(F.col("group_rows") / cell_rows), F.lit(MAX_CELLS))
-    sample = sample_groups(vectors.select(*on, "id", "vector"), on, "id", cells * TRAINING_ROWS_PER_CELL, cell)
+    sample = sample_groups(vectors.select(*on, "id", "vector"), on, "id", cells * sampled, cell)
 
     def train(table: pa.Table) -> pa.Table:
         points = np.unique(to_matrix(table["vector"].combine_chunks()), axis=0)
@@ -196,4 +202,4 @@ def _train_centres(vectors: DataFrame, on: Sequence[str], cell: str, cell_rows:
         return keys.append_column(cell, numbers).append_column("centre", to_vectors(centres))
 
     schema = schema_of(vectors, on, f"{cell} int, centre binary")
-    return sample.withColumn("cells", cells).groupBy(*on).applyInArrow(train, schema)
+    return Summaries(sample.withColumn("cells", cells).groupBy(*on).applyInArrow(train, schema), on, BROADCAST_CELLS)

@@ -121,7 +121,7 @@ def scan_above(
     """
     grid = TileGrid(queries, candidates, on, sizes.query_block, sizes.candidate_block)
     if grid.depth >= sizes.index_from:
-        cells = Cells(candidates, on, sizes.cell_rows, thin_out)
+        cells = Cells.of(candidates, on, sizes.cell_rows, thin_out)
         visits = cells.within_reach(queries.withColumn("floor", F.lit(floor)))
         grid = TileGrid(visits, cells.members, cells.on, sizes.query_block, sizes.candidate_block)
         return grid.map(sifted(kernel), schema)
@@ -129,12 +129,7 @@ def scan_above(
 
 
 class TopK:
-    """Finds the `k` best candidates of each query. Any index it builds serves all later searches.
-
-    With an `effort`, groups of every size are searched approximately: queries visit only their nearest
-    cells, and cells that are still large are split again, so the work grows little faster than the data.
-    Listed similarities are always the true ones.
-    """
+    """Finds the `k` best candidates of each query. Any index it builds serves all later searches."""
 
     def __init__(
         self,
@@ -142,13 +137,19 @@ class TopK:
         on: Sequence[str],
         k: int,
         preference: Preference | None = None,
-        effort: float | None = None,
         sizes: Sizes = Sizes(),
     ):
         self._candidates, self._on, self._k = candidates, list(on), k
-        self._preference, self._effort, self._sizes = preference, effort, sizes
+        self._preference, self._sizes, self._is_indexed = preference, sizes, False
         self._listed = [name for name in candidates.columns if name != "vector"]
 
+    @classmethod
+    def through(cls, cells: Cells, k: int, sizes: Sizes = Sizes()) -> TopK:
+        """A search among the members of existing cells, which goes through them however few its queries are."""
+        search = cls(cells.members.drop(cells.on[-1]), cells.on[:-1], k, sizes=sizes)
+        search._cells, search._is_indexed = cells, True
+        return search
+
     def search(self, queries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """One row per query and listed candidate, ties to the lower id.
 
@@ -159,10 +160,10 @@ class TopK:
             queries = queries.withColumn("k", F.lit(self._k))
         unbarred = queries.withColumn("bar", F.lit(float("-inf")))
         kept = ["query_id", "k", *keep]
-        if self._effort is None:
-            contenders, is_final = self._contenders(unbarred, kept)
-        else:
+        if self._is_indexed:
             contenders, is_final = self._through_index(unbarred, kept), False
+        else:
+            contenders, is_final = self._contenders(unbarred, kept)
         if not is_final:
             merged = top_per_group(contenders, ["query_id"], [ranking_key("score").desc(), "id"], self._k)
             contenders = merged.where("place <= k")
@@ -178,7 +179,7 @@ class TopK:
         found = schema_of(self._candidates, self._listed, "similarity double, score double, place int")
         schema = StructType([queries.schema[name] for name in kept] + found.fields)
         kernel = _best_in_tile(preference, kept, self._listed)
-        if "floor" in queries.columns and self._effort is None:
+        if "floor" in queries.columns:
             kernel = sifted(kernel)
         if grid.splits_right and grid.left_count <= sizes.broadcast_queries:
             few = Summaries(queries, self._on, sizes.broadcast_queries)
@@ -190,16 +191,20 @@ class TopK:
     def _through_index(self, queries: DataFrame, kept: list[str]) -> DataFrame:
         """A query's own cell is searched first. The k-th score there is the bar that rules out most others."""
         preference, bar = self._preference, F.col("bar")
-        at_home = materialise(self._within_cells._contenders(self._cells.home(queries), kept)[0])
+        at_home = materialise(self._in_cells(self._cells.home(queries), kept))
         last = at_home.where("place = k").groupBy("query_id").agg(F.max("score").alias("last"))
         raised = (
             queries.join(broadcast_if_small(last), "query_id", "left")
             .withColumn("bar", F.greatest("bar", "last"))
             .withColumn("floor", (bar - preference.bonus_limit) / preference.weight if preference else bar)
         )
-        visits = self._cells.within_reach(raised.drop("last"), self._effort, skip_home=True)
-        away, _ = self._within_cells._contenders(visits, kept)
-        return at_home.unionByName(away).drop(self._cells.on[-1])
+        visits = self._cells.within_reach(raised.drop("last"), skip_home=True)
+        return at_home.unionByName(self._in_cells(visits, kept)).drop(self._cells.on[-1])
+
+    def _in_cells(self, visits: DataFrame, kept: list[str]) -> DataFrame:
+        members_of = self._cells.members_of
+        search = self._among(members_of(visits)) if members_of else self._within_cells
+        return search._contenders(visits, kept)[0]
 
     @cached_property
     def _cells(self) -> Cells:
@@ -209,12 +214,15 @@ class TopK:
             alike = [F.xxhash64("vector"), *self._on, *ranked_by, "vector"]
             return top_per_group(candidates, alike, ["id"], self._k + 1).drop("place")
 
-        return Cells(self._candidates, self._on, self._sizes.cell_rows, thin_out)
+        return Cells.of(self._candidates, self._on, self._sizes.cell_rows, thin_out)
 
     @cached_property
     def _within_cells(self) -> TopK:
+        return self._among(self._cells.members)
+
+    def _among(self, members: DataFrame) -> TopK:
         sizes = replace(self._sizes, index_levels=self._sizes.index_levels - 1)
-        return TopK(self._cells.members, self._cells.on, self._k, self._preference, self._effort, sizes)
+        return TopK(members, self._cells.on, self._k, self._preference, sizes)
 
 
 def _best_in_tile(preference: Preference | None, kept: Sequence[str], listed: Sequence[str]) -> Kernel:

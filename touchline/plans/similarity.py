@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.operators.batches import to_matrix
 from touchline.operators.joins import never_broadcast
 from touchline.operators.ranking import top_per_group
-from touchline.operators.vector_search import Sizes, TopK
+from touchline.operators.vector_search import TopK
 from touchline.plans.features import FeatureSpace
 from touchline.session import materialise
 
@@ -28,11 +28,13 @@ def as_queries(vectors: DataFrame) -> DataFrame:
     return vectors.withColumnRenamed("id", "query_id")
 
 
-def neighbours(
-    queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS, effort: float | None = None, sizes: Sizes = Sizes()
-) -> DataFrame:
+def neighbours(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """For some of the `season_vectors`, the `k` most similar others of the same season."""
-    found = TopK(vectors, SEASON, k, effort=effort, sizes=sizes).search(as_queries(queries))
+    return as_neighbours(TopK(vectors, SEASON, k).search(as_queries(queries)))
+
+
+def as_neighbours(found: DataFrame) -> DataFrame:
+    """A search's lists, with the names that stored neighbours have."""
     return found.selectExpr("query_id AS entry_id", "season", "place", "id AS neighbour_id", "similarity")
 
 
