@@ -20,7 +20,7 @@ from touchline.plans.exports import RESULT_COLUMNS, Export
 from touchline.queries import backtests, crawl, flows, market, players, scouting
 from touchline.queries.sql import statement
 from touchline.sources.stored_table import StoredTable
-from touchline.sources.tables import Inputs
+from touchline.sources.tables import Inputs, Tables
 
 
 def with_table(data: Data, folder: Path, name: str, rows: pa.Table) -> str:
@@ -50,13 +50,22 @@ def recommended_by_hand(data: Data, k: int):
                 yield found | about | {"subject_id": subject["entry_id"], "place": place}
 
 
-def test_from_raw_statistics_to_recommendations_with_a_stop(spark, rough, tmp_path):
+def test_from_raw_statistics_to_recommendations_in_two_deliveries_with_a_stop(spark, rough, tmp_path):
+    def delivery(name: str, condition: str) -> Inputs:
+        paths = {table: f"{tmp_path}/{name}/{table}" for table in ("stat_rows", "market_rows")}
+        for table, path in paths.items():
+            Tables(spark, rough.folder)[table].where(condition).write.parquet(path)
+        return Inputs(rough.folder, **paths)
+
+    flows.build_and_recommend_job(spark, delivery("first", "season = '2020_2021'"), tmp_path, k=7)
+    *stages, lists = (tmp_path / name for name in ("cleaned_lines", "players", "features", "starter_recommendations"))
+    first_season, second = list(map(visible_files, [*stages, lists])), delivery("second", "season > '2020_2021'")
     with stopped_at("starter_recommendations"):
-        flows.build_and_recommend_job(spark, rough.folder, tmp_path, k=7)
-    stages = [tmp_path / name for name in ("cleaned", "players", "features")]
+        flows.build_and_recommend_job(spark, second, tmp_path, k=7)
     finished = list(map(visible_files, stages))
-    flows.build_and_recommend_job(spark, rough.folder, tmp_path, k=7)
+    flows.build_and_recommend_job(spark, second, tmp_path, k=7)
     assert all(finished) and finished == list(map(visible_files, stages))
+    assert all(files and files < visible_files(table) for files, table in zip(first_season, [*stages, lists]))
 
     built = Data(rough.folder)
     published = StoredTable(spark, tmp_path / "players").read()

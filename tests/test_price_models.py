@@ -1,17 +1,19 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.by_hand.players import priced
 from tests.comparing import assert_same_rows, rows_of
 from touchline.plans.linear_prices import predict_latest_season
-from touchline.plans.model_search import load_price_model, search_families, search_space
+from touchline.plans.model_search import search_families, search_space
+from touchline.plans.price_models import Recipe, UnusableModel, load_price_model, train
 from touchline.plans.valuation import WeightedTerms, with_log_error, with_valuation
-from touchline.queries import prices
+from touchline.queries import flows, prices
 from touchline.sources.stored_table import StoredTable
-from touchline.sources.tables import Tables
+from touchline.sources.tables import SCHEMAS, Tables
 
 
 def test_a_model_refuses_a_table_without_its_inputs(spark, rough):
@@ -45,7 +47,7 @@ def test_the_family_search_stores_its_best_trial(spark, given, tmp_path):
     assert chosen["rmse"] == min(trial["rmse"] for trial in trials) < 0.8 * spread
     model = load_price_model(spark, f"{tmp_path}/price_model")
     errors = with_log_error(Tables(spark, given.folder)["player_seasons"], model)
-    assert model.model.model.recipe.family == chosen["family"]
+    assert model.recipe.family == chosen["family"]
     assert errors.selectExpr("sqrt(avg(error * error))").first()[0] < 0.8 * spread
 
 
@@ -68,3 +70,66 @@ def test_every_one_of_many_leagues_counts(spark, many_leagues, tmp_path):
     search_families(many_leagues, tmp_path, search_space([0.005], forest_depths=[], boosting_depths=[]))
     for name in ("trained_model", "price_model"):
         assert relative_error(with_valuation(many_leagues, load_price_model(spark, f"{tmp_path}/{name}"))) < 0.3
+
+
+def stored_terms(spark, path, weights) -> str:
+    spark.createDataFrame(list(weights), SCHEMAS["value_model"]).write.parquet(str(path))
+    return str(path)
+
+
+@pytest.mark.parametrize(("intercept", "unlisted"), [(True, 30), (True, 0), (False, 30)])
+def test_a_refit_with_5000_leagues_is_the_least_squares_fit(spark, tmp_path, monkeypatch, intercept, unlisted):
+    """Made-up players. Their goals depend on the league, and `level` on nothing else."""
+    dice, leagues = np.random.default_rng(2), 5000
+    league = dice.integers(leagues + unlisted, size=30_000)
+    level = dice.normal(size=leagues + unlisted)[league]
+    goals = 3 * level + dice.normal(size=len(league))
+    players = pd.DataFrame({"comp": league.astype(str), "gls": goals, "level": level, "season": "only"})
+    players["pos"] = dice.choice(["GK", "DFC"], len(league))
+    players["market_value"] = np.exp(14 + level + 0.3 * goals + dice.normal(size=len(league))).astype(np.int64)
+    players.loc[league == leagues, "comp"] = None
+    shared = ["gls", "level", "role=GK", *["intercept"] * intercept]
+    terms = [(term, 1.0) for term in (*shared, *(f"comp={number}" for number in range(leagues)))]
+    entries, path = spark.createDataFrame(players), stored_terms(spark, tmp_path / "old", terms)
+
+    fetched, frame_class = [], type(entries)
+    for way in ("collect", "toArrow"):
+        fetch = getattr(frame_class, way)
+        monkeypatch.setattr(frame_class, way, lambda frame, fetch=fetch: fetched.append(fetch(frame)) or fetched[-1])
+    model = load_price_model(spark, path).refit(entries, tmp_path / "new")
+    monkeypatch.undo()
+    assert max(map(len, fetched)) < 300 and model.leagues.count() == leagues
+
+    # A fit is least squares exactly if its residuals are orthogonal to every term.
+    scored = with_log_error(entries, model).toPandas()
+    columns = scored.assign(intercept=1, **{"role=GK": scored.pos == "GK"})[shared].astype(float)
+    by_league = scored.groupby("comp").error.sum()
+    assert np.abs(scored.error @ columns).max() < 1e-5
+    assert by_league[by_league.index.astype(int) < leagues].abs().max() < 1e-8
+
+
+@pytest.mark.parametrize("terms", [None, [], [("gls", None)], [("gls", float("nan"))], [("gls", 1.0), ("gls", 2.0)]])
+def test_a_missing_empty_or_broken_model_is_refused(spark, rough, tmp_path, terms):
+    path = tmp_path / "model" if terms is None else stored_terms(spark, tmp_path / "model", terms)
+    for job in (prices.player_valuation, prices.model_input_encoding, prices.value_model_refit):
+        with pytest.raises(UnusableModel):
+            job(spark, rough.folder, model_path=path)
+
+
+def test_another_table_is_not_taken_for_a_model(spark, rough):
+    with pytest.raises(UnusableModel, match="needs a term"):
+        load_price_model(spark, f"{rough.folder}/player_seasons.parquet")
+
+
+def test_a_tree_model_can_be_encoded_refitted_and_rolled_out(spark, rough, tmp_path):
+    earlier = Tables(spark, rough.folder)["player_seasons"].where("season < '2017_2018'")
+    old = train(earlier, Recipe("random_forest", {"numTrees": 3, "maxDepth": 3, "seed": 1}), tmp_path / "old")
+    encoded = rows_of(prices.model_input_encoding(spark, rough.folder, old.path))
+    assert {len(row["comp_flags"]) for row in encoded} == {old.leagues.count()} != {0}
+    report = rows_of(flows.value_model_rollout_job(spark, rough.folder, tmp_path, old.path))
+    assert len({row["consumer"] for row in report}) == 4 and any(row["changed"] for row in report)
+    new = load_price_model(spark, tmp_path / "refitted_model")
+    assert new.recipe == old.recipe and sum(new.training.values()) == len(priced(rough)) > sum(old.training.values())
+    assert spark.read.parquet(f"{tmp_path}/rollout/valuation").agg(F.min("predicted_value")).first()[0] > 1000
+    with pytest.raises(ValueError, match="take the place"):
+        new.refit(earlier, new.path)

@@ -9,14 +9,14 @@ from tests.by_hand import crawl as crawl_by_hand
 from tests.by_hand.names import clean_stats_job
 from tests.comparing import assert_same_rows, rows_of, sql_rows
 from tests.stopping import partitions_of, stopped_at, visible_files
-from touchline.plans.backtest_runs import UnfinishedRun
 from touchline.plans.page_loading import CurrentSquads
 from touchline.plans.player_table import open_player_table, publish_seasons
 from touchline.plans.stat_loading import SeasonStore
 from touchline.queries import backtests, crawl, market, statistics
 from touchline.queries.sql import statement
+from touchline.sources.ledger import StaleOutput, UnfinishedRun
 from touchline.sources.stored_table import StoredTable
-from touchline.sources.tables import Tables
+from touchline.sources.tables import Inputs, Tables
 
 
 def test_no_club_page_is_appended_twice(spark, rough, tmp_path):
@@ -116,3 +116,33 @@ def test_a_stopped_backtest_keeps_its_finished_years_and_a_rerun_replaces_them(s
     for name in ("metrics_job", "confusion_matrix", "classification_scores", "parameter_sweep", "auc"):
         from_stored = getattr(backtests, f"backtest_{name}")(spark, no_input, tmp_path)
         assert_same_rows(from_stored, sql_rows(statement(f"backtest_{name}"), rough.folder))
+
+
+def test_a_report_refuses_results_that_lack_a_year_or_rest_on_something_else(spark, rough, tmp_path):
+    tables, expected = Tables(spark, rough.folder), sql_rows(statement("backtest_metrics_job"), rough.folder)
+    backtests.transfer_backtest_job(spark, rough.folder, tmp_path, years=[2016])
+    for data in (rough.folder, tmp_path / "no input"):
+        with pytest.raises(StaleOutput, match="lack .*2017"):
+            backtests.backtest_metrics_job(spark, data, tmp_path)
+    one_year = backtests.backtest_metrics_job(spark, rough.folder, tmp_path, years=[2016])
+    assert_same_rows(one_year, [row for row in expected if row["transfer_year"] == 2016])
+
+    changes = {"value_model": ("weight", "prices"), "player_seasons": ("gls", "entries"), "transfers": ("fee", "transfers")}
+    for table, (column, complaint) in changes.items():
+        tables[table].withColumn(column, F.col(column) * 2).write.parquet(f"{tmp_path}/other_{table}")
+        changed = Inputs(rough.folder, **{table: tmp_path / f"other_{table}"})
+        with pytest.raises(StaleOutput, match=f"other {complaint};"):
+            backtests.backtest_metrics_job(spark, changed, tmp_path, years=[2016])
+
+
+def test_unrecorded_moves_are_stored_once_and_can_be_back_tested(spark, given, tmp_path):
+    expected = sql_rows(statement("transfer_reconciliation_job"), given.folder)
+    assert len({row["outcome"] for row in expected}) == 4
+    for _ in range(2):
+        assert_same_rows(market.transfer_reconciliation_job(spark, given.folder, tmp_path), expected)
+    moves = Inputs(given.folder, transfers=tmp_path / "unrecorded_transfers")
+    covered = rows_of(backtests.backtest_coverage(spark, moves))
+    unrecorded = [row["entry_id"] for row in expected if row["outcome"] == "unrecorded"]
+    assert sorted(row["transfer_id"] for row in covered) == sorted(unrecorded) and all(row["named"] for row in covered)
+    incomplete = [row for row in given["transfers"] if None in (row["player_in"], row["nation_in"], row["squad_in"])]
+    assert spark.read.parquet(f"{tmp_path}/ignored_transfers").where("reason LIKE 'no_%'").count() == len(incomplete)

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.stopping import stopped_at, visible_files
-from touchline.sources.folders import Folder, Progress
+from touchline.sources.delivery_table import DeliveryTable
+from touchline.sources.folders import Folder
+from touchline.sources.ledger import Ledger
 from touchline.sources.stored_table import StoredTable
 
 
@@ -113,12 +115,24 @@ def test_reading_a_missing_table_says_so(table):
         table.read()
 
 
-def test_steps_left_by_a_stopped_task_stay_unfinished_through_another(spark, tmp_path):
-    progress = Progress(spark, tmp_path)
-    assert progress.begin("all", [1, 2, 3]) == [1, 2, 3]
-    progress.finish(2)
-    assert Progress(spark, tmp_path).begin("all", [1, 2, 3]) == [1, 3]
-    assert progress.begin("some", [2, 3]) == [2, 3]
-    for step in (2, 3):
-        progress.finish(step)
-    assert Progress(spark, tmp_path).unfinished == [1]
+def test_a_delivery_appears_whole_and_only_once(spark, rows, tmp_path):
+    table = DeliveryTable(spark, tmp_path, ["season"])
+    table.append(rows(), "empty")
+    assert table.read().collect() == []
+    with pytest.raises(Exception, match="stopped by the test"):
+        table.append(rows(("a", 1)).union(rows(("b", 2)).where("raise_error('stopped by the test') IS NULL")), "1/2")
+    for n in (1, 2):
+        table.append(rows(("007", n)), "1/2")
+    assert DeliveryTable(spark, tmp_path).read().collect() == [("007", 1)]
+    assert spark.read.parquet(str(tmp_path)).select("delivery", "n").collect() == [("1/2", 1)]
+
+
+def test_parts_left_by_a_stopped_task_stay_unfinished_through_another(spark, tmp_path):
+    old, new = ({part: {"rows": rows} for part in (1, 2, 3)} for rows in ("old", "new"))
+    ledger = Ledger(spark, tmp_path)
+    assert ledger.refresh(old, list) == [1, 2, 3] and ledger.refresh(old, list) == []
+    ledger.begin(new)
+    ledger.enter({2: new[2]})
+    assert Ledger(spark, tmp_path).stale(new) == [1, 3] and ledger.stale(old) == [1, 2, 3]
+    assert ledger.refresh({2: old[2], 3: old[3]}, list) == [2, 3]
+    assert Ledger(spark, tmp_path).unfinished == ["1"]

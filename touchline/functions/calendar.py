@@ -13,6 +13,11 @@ def season_ending(year: Column) -> Column:
     return F.concat_ws("_", year - 1, year)
 
 
+def season_before(year: int) -> str:
+    """The same for a year that is known beforehand."""
+    return f"{year - 1}_{year}"
+
+
 def utc_day_start(moment: Column | str) -> Column:
     """The UTC midnight at which the moment's day began."""
     return F.timestamp_seconds(_utc_day_number(moment) * SECONDS_PER_DAY)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,15 @@ class TileGrid:
     def is_split(self) -> bool:
         return self._oversized is not None
 
+    def changed(self, change: Callable[[DataFrame], DataFrame], share: float = 1.0) -> TileGrid:
+        """The same tiles, without counting again, for both sides after a change that adds no rows and keeps keys.
+
+        `share` is roughly how much of the work is left.
+        """
+        grid = copy(self)
+        grid._left, grid._right, grid._tasks = change(self._left), change(self._right), math.ceil(self._tasks * share)
+        return grid
+
     def map(self, kernel: Kernel, schema: StructType) -> DataFrame:
         """Run `kernel(left rows, right rows)` on every tile that has both."""
         left_columns, right_columns = self._left.columns, self._right.columns

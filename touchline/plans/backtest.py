@@ -6,14 +6,14 @@ starter's replacement? It should have been if the two play the same role.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from copy import copy
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.calendar import season_before
 from touchline.functions.entries import STARTER_MATCHES, is_starter, role
 from touchline.functions.scores import RELEVANCE_THRESHOLD, Blend
 from touchline.operators.joins import broadcast_if_small, lookup, never_broadcast
@@ -50,65 +50,39 @@ class Rules:
 
 
 class Backtest:
-    """A player table and price model, prepared for evaluating any transfers against."""
+    """A player table and price model, prepared for evaluating any transfers against.
 
-    def __init__(self, entries: DataFrame, model: PriceModel, rules: Rules = Rules()):
-        self._rules = rules
-        self._space = FeatureSpace(with_valuation(entries, model), ["squad", "valuation"])
-        narrow = entries.select("entry_id", "season", "player", "pos", "squad", "comp", "market_value", "min_90")
+    A `space` that has been built from the same entries for another purpose is used instead of a new one.
+    """
+
+    def __init__(self, entries: DataFrame, model: PriceModel, rules: Rules = Rules(), space: FeatureSpace | None = None):
+        self.rules, self._space = rules, space or FeatureSpace(entries)
+        narrow = with_valuation(entries, model).select(
+            "entry_id", "season", "player", "pos", "squad", "comp", "market_value", "min_90", "valuation"
+        )
         self.entries, _ = concurrently(
             entries.sparkSession, partial(materialise_as_table, narrow, ["season"]), self._space.prepare
         )
         starters = self.entries.where(is_starter(rules.starter_matches) & F.isnotnull("squad"))
         self._starters = starters.withColumn("team", self._team("squad", role()))
-        self._rows = self._space.rows
 
     @classmethod
     def for_years(cls, years: Sequence[int], entries: DataFrame, model: PriceModel, rules: Rules = Rules()) -> Backtest:
         """Prepared for transfers of some years only, so that other seasons are not even read."""
-        return cls(entries.where(F.col("season").isin([f"{year - 1}_{year}" for year in years])), model, rules)
-
-    def by_year(self, transfers: DataFrame) -> Callable[[int], DataFrame]:
-        """A function that gives one year's `results`. The vectors that the transfers need are fetched once for all."""
-        seated = self._seated(self._placed(transfers))
-
-        def results_of(year: int) -> DataFrame:
-            part, in_season = copy(self), F.col("season") == f"{year - 1}_{year}"
-            part._starters, part._rows = self._starters.where(in_season), self._rows.where(in_season)
-            return part.results(transfers.where(F.col("transfer_year") == year), seated.where(in_season))
-
-        return results_of
-
-    def pairs(self, transfers: DataFrame, seated: DataFrame | None = None) -> DataFrame:
-        """One row per transfer and starter, with the truth (`relevant`) and the prediction.
+        return cls(entries.where(F.col("season").isin(list(map(season_before, years)))), model, rules)
 
-        A signing that is not found has a null `signing_id` and a `pred_success` of 0.
-        """
-        transfers, rules = self._placed(transfers), self._rules
+    def trial(self, transfers: DataFrame) -> Trial:
+        """Fetch the vectors that some transfers need, and plan who meets whom."""
+        transfers = with_season(transfers).withColumn("team", self._team("squad_in", "pos_in"))
         starters = self._starters.withColumn("pos_out", role()).selectExpr(
             *TEAM, "entry_id AS starter_id", "player AS player_out", "pos_out", "comp"
         )
-        buying = transfers.where("team IS NOT NULL")
-        grid, signings = concurrently(
+        pairing, meetings = concurrently(
             transfers.sparkSession,
-            lambda: TileGrid(buying, starters, TEAM, PAIR_BLOCK_ROWS, PAIR_BLOCK_ROWS),
-            lambda: self._signings(self._seated(transfers) if seated is None else seated),
+            lambda: TileGrid(transfers.where("team IS NOT NULL"), starters, TEAM, PAIR_BLOCK_ROWS, PAIR_BLOCK_ROWS),
+            lambda: signing_search.meetings(self._seated(transfers)),
         )
-        success = F.coalesce(rules.blend.success(F.col("similarity"), F.col("valuation")), F.lit(0.0))
-        verdicts = {
-            "relevant": F.expr("(pos_out = pos_in) IS TRUE"),
-            "pred_relevant": success > rules.threshold,
-            "pred_success": success,
-        }
-        return grid.join().join(never_broadcast(signings), PAIR, "left").withColumns(verdicts).drop("team")
-
-    def without_starters(self, transfers: DataFrame) -> DataFrame:
-        """The transfers that have no `pairs`."""
-        return lookup(self._placed(transfers), self._starters.select(TEAM).distinct(), TEAM, "anti").drop("team")
-
-    def results(self, transfers: DataFrame, seated: DataFrame | None = None) -> DataFrame:
-        """The `pairs`, and each transfer without starters once, with nulls."""
-        return self.pairs(transfers, seated).unionByName(self.without_starters(transfers), allowMissingColumns=True)
+        return Trial(self, pairing, meetings, transfers, starters.select(TEAM))
 
     def with_places(self, pairs: DataFrame) -> DataFrame:
         """Add `signing_place`: where the signing stands among all of the season, by similarity to the starter."""
@@ -117,36 +91,74 @@ class Backtest:
         places = list_places(found, vectors, ["season"]).toDF("starter_id", "signing_id", "signing_place")
         return lookup(pairs, never_broadcast(places), ["starter_id", "signing_id"])
 
+    def on_their_lists(self, contenders: DataFrame) -> DataFrame:
+        """The contenders that make the cut of their starter's list, with their `signing_place` there."""
+        spark = contenders.sparkSession
+        contenders, vectors = concurrently(spark, partial(materialise, contenders), lambda: self._vectors)
+        listed = list_places(contenders, vectors, ["season"], self.rules.list_length)
+        places = listed.selectExpr("query_id", "id", "int(place) AS signing_place")
+        return lookup(contenders, never_broadcast(places), ["query_id", "id"], "inner")
+
     def _team(self, squad: str, coarse_position: Column | str) -> Column:
         """What a signing has in common with the starters that it meets; null if a part of that is unknown."""
-        if self._rules.same_role:
+        if self.rules.same_role:
             return F.concat(F.hex(coarse_position), F.lit(" "), squad)
         return F.col(squad)
 
-    def _placed(self, transfers: DataFrame) -> DataFrame:
-        return with_season(transfers).withColumn("team", self._team("squad_in", "pos_in"))
-
     def _seated(self, transfers: DataFrame) -> DataFrame:
-        rules, space = self._rules, self._space
-        sold = transfers.withColumn("seller", F.when(F.lit(rules.prefer_seller), F.col("squad_out")))
+        sold = transfers.withColumn("seller", F.when(F.lit(self.rules.prefer_seller), F.col("squad_out")))
         seats = signing_search.seats(sold, self._starters, self.entries.where("market_value IS NOT NULL"))
-        return materialise(space.unit_vectors(self._rows.join(broadcast_if_small(seats), "entry_id")))
-
-    def _signings(self, seated: DataFrame) -> DataFrame:
-        rules = self._rules
-        contenders = signing_search.contenders(seated, rules.blend, for_cut_lists=rules.list_length is not None)
-        if rules.list_length is not None:
-            contenders = signing_search.best_of(self._on_their_lists(contenders))
-        return contenders.drop("merit").withColumnsRenamed({"query_id": "starter_id", "id": "signing_id"})
-
-    def _on_their_lists(self, contenders: DataFrame) -> DataFrame:
-        """The contenders that make the cut of their starter's list, with their `signing_place` there."""
-        spark = contenders.sparkSession
-        contenders, vectors = concurrently(spark, partial(materialise, contenders), lambda: self._vectors)
-        listed = list_places(contenders, vectors, ["season"], self._rules.list_length)
-        places = listed.selectExpr("query_id", "id", "int(place) AS signing_place")
-        return lookup(contenders, never_broadcast(places), ["query_id", "id"], "inner")
+        return materialise(self._space.unit_vectors(self._space.rows.join(broadcast_if_small(seats), "entry_id")))
 
     @cached_property
     def _vectors(self) -> DataFrame:
-        return materialise(self._space.unit_vectors(self._rows).drop("squad", "valuation"))
+        return materialise(self._space.unit_vectors())
+
+
+@dataclass(frozen=True)
+class Trial:
+    """Some transfers, ready to be scored: as a whole or season by season, and under any prices."""
+
+    backtest: Backtest
+    pairing: TileGrid
+    meetings: TileGrid
+    transfers: DataFrame
+    teams: DataFrame
+
+    def of_season(self, season: str, share: float) -> Trial:
+        """Only the transfers that are judged by one season, which hold about `share` of the work."""
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col("season") == season)
+
+        grids = (grid.changed(narrowed, share) for grid in (self.pairing, self.meetings))
+        return Trial(self.backtest, *grids, narrowed(self.transfers), narrowed(self.teams))
+
+    def priced_by(self, prices: DataFrame) -> Trial:
+        """With each `entry_id`'s `valuation` taken from `prices` instead of the back-test's model."""
+        valuations = broadcast_if_small(prices.selectExpr("entry_id AS id", "valuation"))
+        meetings = self.meetings.changed(lambda seated: lookup(seated.drop("valuation"), valuations, ["id"]))
+        return replace(self, meetings=meetings)
+
+    def pairs(self) -> DataFrame:
+        """One row per transfer and starter, with the truth (`relevant`) and the prediction.
+
+        A signing that is not found has a null `signing_id` and a `pred_success` of 0.
+        """
+        rules = self.backtest.rules
+        found = signing_search.contenders(self.meetings, rules.blend, for_cut_lists=rules.list_length is not None)
+        if rules.list_length is not None:
+            found = signing_search.best_of(self.backtest.on_their_lists(found))
+        signings = found.drop("merit").withColumnsRenamed({"query_id": "starter_id", "id": "signing_id"})
+        success = F.coalesce(rules.blend.success(F.col("similarity"), F.col("valuation")), F.lit(0.0))
+        verdicts = {
+            "relevant": F.expr("(pos_out = pos_in) IS TRUE"),
+            "pred_relevant": success > rules.threshold,
+            "pred_success": success,
+        }
+        return self.pairing.join().join(never_broadcast(signings), PAIR, "left").withColumns(verdicts).drop("team")
+
+    def results(self) -> DataFrame:
+        """The `pairs`, and each transfer without starters once, with nulls."""
+        without_starters = lookup(self.transfers, self.teams.distinct(), TEAM, "anti").drop("team")
+        return self.pairs().unionByName(without_starters, allowMissingColumns=True)

@@ -28,9 +28,8 @@ IDS_PER_PAGE = 1_000_000
 
 
 def row_id() -> Column:
-    """An id that depends only on a row's page and place, and follows their order unless they are too large for that."""
-    ordered = f"if(row_no < {IDS_PER_PAGE}, try_add(try_multiply(page_id, {IDS_PER_PAGE}), row_no), NULL)"
-    return F.expr(f"coalesce({ordered}, xxhash64(page_id, row_no))")
+    """An id that follows the order of pages and places, which settles ties; null where they are too large for one."""
+    return F.expr(f"if(row_no < {IDS_PER_PAGE}, try_add(try_multiply(page_id, {IDS_PER_PAGE}), row_no), NULL)")
 
 
 def club_links(league_pages: DataFrame, stored_club_pages: DataFrame) -> DataFrame:

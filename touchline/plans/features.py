@@ -67,7 +67,8 @@ class FeatureSpace:
         self._is_stored = "features" in entries.columns and inputs is None and self._keys == ["season", "pos"]
         if inputs is None:
             inputs = F.col("features") if self._is_stored else metric_array(self._metrics)
-        self._packed = entries.select("entry_id", *self._keys, *keep, inputs.alias("inputs"))
+        keys = self.by if self._is_stored else self._keys
+        self._packed = entries.select("entry_id", *keys, *keep, inputs.alias("inputs"))
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -127,7 +128,7 @@ class FeatureSpace:
         kept = [name for name in rows.columns if name not in ("inputs", "pos")]
 
         def scale(part: pa.RecordBatch, ranges: pa.RecordBatch) -> Iterator[Columns]:
-            yield columns_of(part, kept) | finish(_scale(part, ranges))
+            yield columns_of(part, kept) | finish(scaled_inputs(part, ranges))
 
         def as_stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = (part for batch in batches for _, part in split_by_key(batch, ["season"]))
@@ -170,7 +171,8 @@ def _ranges(entries: pa.RecordBatch) -> dict[str, np.ndarray]:
     return {"lowest": values.min(axis=0), "highest": values.max(axis=0)}
 
 
-def _scale(entries: pa.RecordBatch, ranges: pa.RecordBatch) -> np.ndarray:
+def scaled_inputs(entries: pa.RecordBatch, ranges: pa.RecordBatch) -> np.ndarray:
+    """The vectors of some of a feature space's `rows`, given the `ranges` of their group."""
     lowest = to_matrix(ranges["lowest"]).min(axis=0)
     span = to_matrix(ranges["highest"]).max(axis=0) - lowest
     scaled = (finite_or_zero(to_matrix(entries["inputs"])) - lowest) / np.where(span > 0, span, 1.0)

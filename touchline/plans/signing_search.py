@@ -14,15 +14,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from touchline.functions.scores import Blend
-from touchline.operators.batches import Columns, schema_of, to_matrix, to_values
+from touchline.operators.batches import Columns, to_matrix, to_values
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import top_per_group
 from touchline.operators.tiles import TileGrid
 from touchline.operators.vector_search import order_keys
 
 CLUB, NAME = "club ", "name "
+SEATED = ("entry_id", "squad", "valuation")
 GUEST_BLOCK_ROWS = 512
 HOST_BLOCK_ROWS = 2048
 
@@ -32,8 +34,8 @@ def seats(transfers: DataFrame, starters: DataFrame, candidates: DataFrame) -> D
 
     Transfers meet the starters of their `season` and `team`. Players of their `seller`, if any, are preferred.
     """
-    members = starters.selectExpr("entry_id", "season", f"'{CLUB}' || team AS circle").union(
-        candidates.selectExpr("entry_id", "season", f"'{NAME}' || player AS circle")
+    members = starters.selectExpr(*SEATED, "season", f"'{CLUB}' || team AS circle").union(
+        candidates.selectExpr(*SEATED, "season", f"'{NAME}' || player AS circle")
     )
     sizes = members.groupBy("season", "circle").count()
     sized = transfers.selectExpr(
@@ -51,11 +53,17 @@ def seats(transfers: DataFrame, starters: DataFrame, candidates: DataFrame) -> D
         )
         .distinct()
     )
-    return lookup(calls, members, ["season", "circle"], "inner").select("entry_id", "host", "transfer_id", "seller")
+    return lookup(calls, members, ["season", "circle"], "inner").select(*SEATED, "host", "transfer_id", "seller")
 
 
-def contenders(seated: DataFrame, blend: Blend, for_cut_lists: bool) -> DataFrame:
-    """From the unit vectors of the `seats`, the candidate (`id`) for each transfer and starter (`query_id`).
+def meetings(seated: DataFrame) -> TileGrid:
+    """The guests and the members of each circle, from the unit vectors of the `seats`."""
+    guests, members = seated.where("transfer_id IS NOT NULL"), seated.where("transfer_id IS NULL")
+    return TileGrid(guests, members, ["season", "host"], GUEST_BLOCK_ROWS, HOST_BLOCK_ROWS)
+
+
+def contenders(grid: TileGrid, blend: Blend, for_cut_lists: bool) -> DataFrame:
+    """From the `meetings`, the candidate (`id`) for each transfer and starter (`query_id`).
 
     It is the one with the highest `merit`: at the seller if any is, and then the most successful. If lists
     are cut, the cut may remove it, so every candidate is kept that beats all those more similar.
@@ -64,7 +72,7 @@ def contenders(seated: DataFrame, blend: Blend, for_cut_lists: bool) -> DataFram
 
     def compare(rows: pa.RecordBatch, tiles: list[tuple[range, range]]) -> Iterator[Columns]:
         ids, squads, valuations = (to_values(rows[name]) for name in ("id", "squad", "valuation"))
-        for transfer_id, seller, starters, named, similarities in _meetings(rows, tiles):
+        for transfer_id, seller, starters, named, similarities in _comparisons(rows, tiles):
             at_seller = (squads[named] == seller) & (seller is not None)
             is_other = ids[starters, None] != ids[named]
             merits = order_keys(blend.success(similarities, valuations[named]) + seller_bonus * at_seller)
@@ -79,9 +87,9 @@ def contenders(seated: DataFrame, blend: Blend, for_cut_lists: bool) -> DataFram
                 "merit": np.ceil(merits[kept]),
             }
 
-    guests, members = seated.where("transfer_id IS NOT NULL"), seated.where("transfer_id IS NULL")
-    schema = schema_of(seated, ["transfer_id", "id", "valuation"], "query_id long, similarity double, merit double")
-    grid = TileGrid(guests, members, ["season", "host"], GUEST_BLOCK_ROWS, HOST_BLOCK_ROWS)
+    schema = StructType.fromDDL(
+        "transfer_id long, id long, valuation double, query_id long, similarity double, merit double"
+    )
     found = grid.map_in_bulk(compare, schema)
     return best_of(found) if grid.is_split and not for_cut_lists else found
 
@@ -91,7 +99,7 @@ def best_of(found: DataFrame) -> DataFrame:
     return top_per_group(found, ["transfer_id", "query_id"], [F.desc("merit"), "id"], 1).drop("place")
 
 
-def _meetings(rows: pa.RecordBatch, tiles: list[tuple[range, range]]) -> Iterator[tuple]:
+def _comparisons(rows: pa.RecordBatch, tiles: list[tuple[range, range]]) -> Iterator[tuple]:
     """For each transfer in each tile: its id and seller, the rows of its starters, those of its
     candidates in the order of their ids, and the similarities between the two."""
     ids, hosts, sellers = (to_values(rows[name]) for name in ("id", "host", "seller"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -13,7 +15,7 @@ from pyspark.sql.types import NumericType
 from touchline.functions.entries import ROLES, is_starter, observed_sql, role, role_flags
 from touchline.functions.literals import constant, looked_up, quoted
 from touchline.functions.scores import error_measures, ranking_key, valuation
-from touchline.operators.frames import collect_small
+from touchline.operators.frames import collect_small, distinct_values
 from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.operators.ranking import top_per_group
 
@@ -25,9 +27,6 @@ BARGAINS_PER_LEAGUE = 10
 # A league's offset is shrunk as if it had this many more players who need none.
 LEAGUE_SHRINKAGE = 2
 
-# A model with at most this many terms becomes part of the plan. The leagues of a larger one are joined.
-INLINED_TERMS = 256
-
 # A sum of more terms than this is taken over arrays, as compiling it would cost more than it saves.
 SPELT_OUT_TERMS = 50
 
@@ -62,11 +61,20 @@ class WeightedTerms:
 
     @classmethod
     def of(cls, value_model: DataFrame) -> WeightedTerms:
-        return cls(dict(sorted(collect_small(value_model.select("term", "weight"), "value_model"))))
+        return cls.checked(collect_small(value_model.select("term", "weight"), "value_model"))
+
+    @classmethod
+    def checked(cls, terms: Sequence[tuple[str | None, float | None]]) -> WeightedTerms:
+        """Anything but distinct terms with finite weights is refused, as it would price everyone wrongly."""
+        if any(term is None or weight is None or not math.isfinite(weight) for term, weight in terms):
+            raise ValueError("every row of a price model needs a term and a finite weight")
+        if len(dict(terms)) < len(terms):
+            raise ValueError("a price model may list a term only once")
+        return cls(dict(sorted(terms)))
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         terms = pa.table({"term": list(self.weights), "weight": list(self.weights.values())})
-        return spark.createDataFrame(terms).coalesce(1)
+        return spark.createDataFrame(terms, "term string, weight double").coalesce(1)
 
     @property
     def columns(self) -> list[str]:
@@ -118,15 +126,6 @@ class WithLeagueOffsets:
         return joined.withColumn("log_value", F.expr("log_value + nvl(_league_offset, 0)")).drop("_league_offset")
 
 
-def linear_model(terms: DataFrame) -> PriceModel:
-    """The model that a table of `term` and `weight` states."""
-    if len(few := terms.select("term", "weight").limit(INLINED_TERMS + 1).collect()) <= INLINED_TERMS:
-        return WeightedTerms(dict(sorted(few)))
-    is_league = F.col("term").startswith(LEAGUE_TERM)
-    offsets = terms.where(is_league).selectExpr(f"substr(term, {len(LEAGUE_TERM) + 1}) AS comp", "weight AS offset")
-    return WithLeagueOffsets(WeightedTerms.of(terms.where(~is_league)), offsets)
-
-
 def league_offsets(rows: DataFrame, shortfall: Column) -> DataFrame:
     """Each league's `offset`: the mean `shortfall` of its rows, shrunk towards 0."""
     offset = F.sum(shortfall) / (F.count("*") + LEAGUE_SHRINKAGE)
@@ -155,17 +154,17 @@ def with_valuation(entries: DataFrame, model: PriceModel) -> DataFrame:
     return model.with_log_value(entries).withColumns(rated).drop("log_value")
 
 
-def valuations(entries: DataFrame, model: PriceModel) -> DataFrame:
-    """The predicted value and valuation of every entry that has a market value."""
-    rated = with_valuation(entries, model).where("market_value IS NOT NULL")
-    return rated.select("entry_id", "season", "player", "market_value", "predicted_value", "valuation")
+def price_list(entries: DataFrame, model: PriceModel) -> DataFrame:
+    """Every entry that has a market value, with what a recommendation says about its player and price."""
+    rated = with_valuation(entries.where("market_value IS NOT NULL"), model)
+    return rated.select("entry_id", "season", "player", "squad", "market_value", "predicted_value", "valuation")
 
 
-def indicator_inputs(entries: DataFrame, model: WeightedTerms) -> DataFrame:
-    """Role and league of the valued entries as the model's fixed flags, and the role read back from them."""
+def indicator_inputs(entries: DataFrame, model_leagues: DataFrame) -> DataFrame:
+    """Role and league of the valued entries as a model's fixed flags, and the role read back from them."""
     names = {name: f"pos_{name.lower()}" for name in ROLES}
     flags = [flag.alias(column) for flag, column in zip(role_flags(), names.values())]
-    leagues = flags_for(F.col("comp"), list(model.categories(LEAGUE_TERM)))
+    leagues = flags_for(F.col("comp"), distinct_values(model_leagues, "comp"))
     decoded = F.coalesce(*[F.when(F.col(column) == 1, name) for name, column in names.items()], F.lit(""))
     encoded = entries.where("market_value IS NOT NULL").select("entry_id", *flags, leagues.alias("comp_flags"))
     return encoded.withColumn("decoded_role", decoded)

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans.backtest import Rules
-from touchline.plans.backtest_runs import BacktestRuns
-from touchline.plans.model_search import load_price_model
-from touchline.plans.valuation import PriceModel
+from touchline.plans.backtest_runs import BacktestInputs, BacktestRuns
+from touchline.plans.player_index import PlayerIndex
+from touchline.plans.price_models import StoredModel, load_price_model
 from touchline.session import scratch_folder
 from touchline.sources.tables import Tables
 
@@ -23,21 +23,36 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else scratch_folder(spark, "output")
 
 
-def price_model(tables: Tables, model_path: str | None) -> PriceModel:
+def price_model(tables: Tables, model_path: str | None) -> StoredModel:
     """The model stored at the given path, or else the one among the tables."""
     return load_price_model(tables.spark, str(model_path or tables.path("value_model")))
 
 
+def player_index(tables: Tables) -> PlayerIndex | None:
+    """The stored index among the inputs, if there is one."""
+    return PlayerIndex(tables.spark, tables.path("index")) if "index" in tables.inputs.paths else None
+
+
 def run_backtest(
     tables: Tables, folder: str, model_path: str | None = None, rules: Rules = Rules(), years: list[int] | None = None
 ) -> BacktestRuns:
     """Back-test the tables' transfers into a folder."""
-    runs, inputs = BacktestRuns(tables.spark, folder), f"{tables.inputs} {model_path}"
-    runs.run(tables["transfers"], tables.searchable_players, price_model(tables, model_path), years, rules, inputs)
+    runs, model = BacktestRuns(tables.spark, folder), price_model(tables, model_path)
+    runs.run(BacktestInputs(tables["transfers"], tables.searchable_players, model, rules), years)
     return runs
 
 
-def stored_results(tables: Tables, folder: str, model_path: str | None = None, rules: Rules = Rules()) -> DataFrame:
-    """The back-test results in a folder. It runs only if it never has there, and an unfinished run is refused."""
+def stored_results(
+    tables: Tables, folder: str, model_path: str | None = None, rules: Rules = Rules(), years: list[int] | None = None
+) -> DataFrame:
+    """The back-test results in a folder, for some or all years. It runs only if it never has there.
+
+    Otherwise the results must be whole, and agree with whichever of their inputs are among the tables.
+    """
     runs = BacktestRuns(tables.spark, folder)
-    return (runs if runs.progress.is_begun else run_backtest(tables, folder, model_path, rules)).results()
+    if not runs.are_begun:
+        return run_backtest(tables, folder, model_path, rules, years).stored()
+    transfers = tables["transfers"] if "transfers" in tables else None
+    entries = tables.searchable_players if "player_seasons" in tables else None
+    model = price_model(tables, model_path) if model_path or "value_model" in tables else None
+    return runs.results(BacktestInputs(transfers, entries, model, rules), years)

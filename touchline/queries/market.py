@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import market, transfers
+from touchline.plans.club_changes import store_reconciliation
 from touchline.plans.valuation import with_valuation
 from touchline.queries import output_folder, price_model
 from touchline.sources.csv_files import MarketFiles
@@ -39,6 +40,12 @@ def transfer_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("transfer_id", "namesakes", "at_seller", "elsewhere", "verdict", "eligible")
 
 
+def transfer_reconciliation_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Reconcile the transfers with the changes of club between seasons, and store the moves that were not recorded."""
+    tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
+    return store_reconciliation(tables["player_seasons"], tables["transfers"], tables.codes, output)
+
+
 def transfer_fee_review(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Compare what each club paid in a summer with the modelled value of its signings."""
     tables = Tables(spark, data_dir)

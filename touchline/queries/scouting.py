@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.scores import Blend
 from touchline.plans import catalogue, recommend
+from touchline.plans.explanations import explain
+from touchline.plans.features import FeatureSpace
 from touchline.plans.linear_prices import train_and_store
-from touchline.plans.recommend import Recommender
-from touchline.queries import output_folder, price_model
+from touchline.plans.recommend import Recommender, SimilarPlayers, in_requested_seasons
+from touchline.plans.valuation import price_list
+from touchline.queries import output_folder, player_index, price_model
+from touchline.session import concurrently
 from touchline.sources.tables import Tables
 
 
@@ -32,7 +36,7 @@ def fuzzy_player_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_players_topk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the most similar players of the same season for every request."""
     tables = Tables(spark, data_dir)
-    return recommend.most_similar(tables["scout_requests"], tables.searchable_players)
+    return recommend.most_similar(tables["scout_requests"], tables.searchable_players, player_index(tables))
 
 
 def role_specific_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +56,23 @@ def recommend_players_job(
 ) -> DataFrame:
     """Answer every request with replacements, ranked by a blend of similarity and value for money."""
     tables = Tables(spark, data_dir)
-    model = price_model(tables, model_path)
-    recommender = Recommender(tables.searchable_players, model, Blend(similarity_weight, valuation_weight), default_k)
-    return recommend.store_recommendations(tables["scout_requests"], recommender, output_folder(spark, output_dir))
+    requests, blend = tables["scout_requests"], Blend(similarity_weight, valuation_weight)
+    entries, model = concurrently(
+        spark, lambda: in_requested_seasons(tables.searchable_players, requests), lambda: price_model(tables, model_path)
+    )
+    recommender = Recommender(entries, model, blend, default_k, player_index(tables))
+    return recommend.store_recommendations(requests, recommender, output_folder(spark, output_dir))
+
+
+def recommendation_explanations(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Say why each player was recommended: what each kind of statistics adds, and where the two differ most."""
+    tables = Tables(spark, data_dir)
+    entries = in_requested_seasons(tables["player_seasons"], tables["scout_requests"])
+    space = FeatureSpace(entries)
+    found = SimilarPlayers(entries, space).search(tables["scout_requests"])
+    answers = recommend.ranked_by_success(*found, price_list(entries, price_model(tables, model_path)))
+    listed = answers.select("request_id", "place", "entry_id", "subject_id")
+    return explain(listed, entries, space, tables.layout).drop("subject_id")
 
 
 def recommend_with_trained_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,12 +11,12 @@ from importlib.resources import files
 USES = "-- uses:"
 
 
-def statement(name: str) -> str:
-    """The complete SQL for a result, over views that are named like the input tables."""
+def statement(name: str, **replaced: str) -> str:
+    """The complete SQL for a result, over views named like the input tables, with any statements `replaced`."""
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
-        text = (files(__name__) / f"{part}.sql").read_text(encoding="utf-8")
+        text = replaced.get(part) or (files(__name__) / f"{part}.sql").read_text(encoding="utf-8")
         if text.startswith(USES):
             for used in text.splitlines()[0].removeprefix(USES).split(","):
                 include(used.strip())

@@ -1,17 +1,10 @@
--- uses: entries, signings
-WITH folds AS (
-    SELECT text, array_to_string(list_transform(regexp_extract_all(text, '(?s).'), lambda c: coalesce(plain[c], c)), '')
-               AS folded
-    FROM (
-        SELECT text, (SELECT map(list(raw_text), list(mapped_text)) FROM code_maps WHERE map_name = 'ascii') AS plain
-        FROM (SELECT player AS text FROM entries UNION SELECT player_in FROM signings)
-    )
-), counted AS (
+-- uses: entries, signings, folded_names
+WITH counted AS (
     SELECT transfer_id, t.season, squad_in, count(entry_id) AS namesakes,
            count(*) FILTER (squad = squad_out) AS at_seller,
            count(entry_id) FILTER (NOT coalesce(squad = squad_in, false)) AS elsewhere
-    FROM (FROM signings LEFT JOIN folds ON text = player_in) t
-    LEFT JOIN (FROM entries JOIN folds ON text = player) e
+    FROM (FROM signings LEFT JOIN folded_names ON text = player_in) t
+    LEFT JOIN (FROM entries JOIN folded_names ON text = player) e
            ON e.season = t.season AND e.folded = t.folded AND nation = nation_in
     GROUP BY ALL
 ), judged AS (

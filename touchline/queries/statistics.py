@@ -1,17 +1,22 @@
-"""Checking, cleaning and storing the raw statistics, and building seasons from them."""
+"""Checking, cleaning and storing the raw statistics, and building seasons from them.
+
+Run again with the same `output_dir`, a job that builds seasons redoes only those whose own inputs have changed.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import player_table, stat_quality, totals, wide_stats
+from touchline.plans import player_table, stat_quality, totals
 from touchline.plans.market import last_clubs
 from touchline.plans.resolution import MarketNames
+from touchline.plans.season_builds import BuildSettings, SeasonBuilds, SeasonDeliveries, SeasonInputs
 from touchline.plans.stat_lines import rejected_lines, sound_lines
 from touchline.plans.stat_loading import SeasonStore, clean_stats
 from touchline.queries import output_folder
-from touchline.session import concurrently
-from touchline.sources.deliveries import by_year
+from touchline.sources.deliveries import by_year, of_year, years_of
 from touchline.sources.stored_table import StoredTable
 from touchline.sources.tables import Tables
 
@@ -84,22 +89,21 @@ def wide_stats_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, natural_join: bool = True
 ) -> DataFrame:
     """Join the cleaned kinds into `wide_stats`, with all metrics of a player at a club side by side."""
-    tables = Tables(spark, data_dir)
-    return _stored(wide_stats.wide_table(_cleaned(tables), tables.layout, natural_join), output_dir, "wide_stats")
+    return _kept_current(Tables(spark, data_dir), natural_join, SeasonInputs.wide, output_dir, "wide_stats")
 
 
 def season_rollup_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, natural_join: bool = True
 ) -> DataFrame:
     """Roll the joined statistics up into `season_totals`, with one row per player and season."""
-    return _stored(_season_totals(Tables(spark, data_dir), natural_join), output_dir, "season_totals")
+    return _kept_current(Tables(spark, data_dir), natural_join, SeasonInputs.totals, output_dir, "season_totals")
 
 
 def player_season_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, natural_join: bool = True
 ) -> DataFrame:
     """Build `built_seasons`, the recommender's player table, from raw statistics and squad lists."""
-    return _stored(_built_seasons(Tables(spark, data_dir), natural_join), output_dir, "built_seasons")
+    return _kept_current(Tables(spark, data_dir), natural_join, SeasonInputs.entries, output_dir, "built_seasons")
 
 
 def player_season_publish(
@@ -107,12 +111,29 @@ def player_season_publish(
 ) -> DataFrame:
     """Merge newly built seasons into the table `players` beside the closed ones, and summarise it."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
-    built, players = concurrently(
-        spark,
-        lambda: _built_seasons(tables, natural_join),
-        lambda: player_table.open_player_table(tables["player_seasons"], output),
-    )
-    return player_table.league_summary(player_table.publish_seasons(built, players))
+    player_table.open_player_table(tables["player_seasons"], output)
+    inputs, builds = SeasonInputs.of(tables, natural_join), SeasonBuilds(spark, output)
+    builds.publish(inputs, inputs.sources())
+    return player_table.league_summary(builds.players.read())
+
+
+def season_delivery_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply statistics and squad lists as one delivery per year, and report the stored seasons after each."""
+    tables = Tables(spark, data_dir)
+    deliveries = SeasonDeliveries(spark, output_folder(spark, output_dir), BuildSettings.of(tables))
+    dated = (tables["stat_rows"], "loaded_at"), (tables["market_rows"], "scraped_at")
+    for year in sorted({year for rows, moment in dated for year in years_of(rows, moment)}) or [0]:
+        deliveries.apply(str(year), *(of_year(rows, moment, year) for rows, moment in dated))
+    history = deliveries.history()
+    return history.selectExpr("try_cast(delivery_name AS int) AS delivery_year", "* EXCEPT (delivery_name)")
+
+
+def load_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str = "first") -> DataFrame:
+    """Take the folder's statistics, squad lists or both as one named delivery, and rebuild the seasons it touches."""
+    tables = Tables(spark, data_dir)
+    deliveries = SeasonDeliveries(spark, output_folder(spark, output_dir), BuildSettings.of(tables))
+    deliveries.apply(name, *(tables[table] if table in tables else None for table in ("stat_rows", "market_rows")))
+    return deliveries.history()
 
 
 def market_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,20 +151,18 @@ def _names(tables: Tables) -> MarketNames:
     return MarketNames(tables["market_rows"], tables.codes)
 
 
-def _cleaned(tables: Tables) -> DataFrame:
-    return _names(tables).clean(_sound(tables), spread_by=["stat_id"])
-
-
-def _season_totals(tables: Tables, natural_join: bool) -> DataFrame:
-    return wide_stats.season_totals(_cleaned(tables), tables.layout, tables.rate_rules, natural_join)
-
-
-def _built_seasons(tables: Tables, natural_join: bool) -> DataFrame:
-    return player_table.with_market_values(_season_totals(tables, natural_join), last_clubs(tables["market_rows"]))
+def _kept_current(
+    tables: Tables, natural_join: bool, build: Callable[[SeasonInputs], DataFrame], output_dir: str | None, name: str
+) -> DataFrame:
+    """Store the seasons whose inputs have changed. A new scratch folder has no later run to keep a ledger for."""
+    inputs, output = SeasonInputs.of(tables, natural_join), output_folder(tables.spark, output_dir)
+    table = StoredTable(tables.spark, f"{output}/{name}", ["season"])
 
+    def write(seasons: list[str]) -> None:
+        table.replace_partitions(build(inputs.only(seasons)), covering=seasons)
 
-def _stored(seasons: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    spark = seasons.sparkSession
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/{name}", ["season"])
-    table.replace_partitions(seasons)
+    if output_dir:
+        SeasonBuilds(tables.spark, output).stage(name, inputs.sources(), write)
+    if not table.exists:
+        table.replace_partitions(build(inputs))
     return table.read()

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans.backtest import Backtest
+from touchline.plans.player_index import PlayerIndex
 from touchline.plans.recommend import Recommender
 from touchline.plans.resolution import MarketNames
-from touchline.queries import output_folder, price_model
+from touchline.queries import output_folder, player_index, price_model
 from touchline.sources.tables import Tables
 from touchline.streaming import market, scouting, statistics
 
@@ -58,9 +59,12 @@ def stream_player_totals(spark: SparkSession, data_dir: str, output_dir: str | N
 def stream_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
 ) -> DataFrame:
-    """Answer scouts' requests as they arrive."""
+    """Answer scouts' requests as they arrive, through the given `index` or one that is kept in the output folder."""
     tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
-    recommender = Recommender(tables.searchable_players, price_model(tables, model_path))
+    if not (index := player_index(tables)):
+        index = PlayerIndex(spark, f"{output}/index")
+        index.refresh(tables.searchable_players)
+    recommender = Recommender(tables["player_seasons"], price_model(tables, model_path), index=index)
     return scouting.follow_requests(tables.stream("scout_requests"), recommender, output).catch_up()
 
 

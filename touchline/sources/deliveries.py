@@ -10,16 +10,22 @@ from touchline.operators.frames import distinct_values
 
 
 def by_year(rows: DataFrame, moment: str) -> list[tuple[int, DataFrame]]:
-    """The rows of each UTC calendar year, oldest first, as time ranges that the scan can skip files by.
+    """The rows of each UTC calendar year, oldest first.
 
     An empty table is one empty delivery, so that the job still creates its output.
     """
+    return [(year, of_year(rows, moment, year)) for year in years_of(rows, moment) or [0]]
 
-    def new_year(year: int) -> str:
-        return f"make_timestamp({year}, 1, 1, 0, 0, 0, 'UTC')"
 
-    years = distinct_values(rows, utc_year(moment)) or [0]
-    return [(year, rows.where(f"{moment} >= {new_year(year)} AND {moment} < {new_year(year + 1)}")) for year in years]
+def years_of(rows: DataFrame, moment: str) -> list[int]:
+    """The UTC calendar years in which there are rows."""
+    return distinct_values(rows, utc_year(moment))
+
+
+def of_year(rows: DataFrame, moment: str, year: int) -> DataFrame:
+    """The rows of one UTC calendar year, as a time range that the scan can skip files by."""
+    start, end = (f"make_timestamp({first}, 1, 1, 0, 0, 0, 'UTC')" for first in (year, year + 1))
+    return rows.where(f"{moment} >= {start} AND {moment} < {end}")
 
 
 def in_halves(rows: DataFrame, moment: str) -> list[DataFrame]:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import json
-import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -112,30 +111,3 @@ class Notes:
         """This fails if another job has added a note since these were opened."""
         self._folder.write_json(f"{self._number + 1:010d}.json", value)
         self._number, self.latest = self._number + 1, value
-
-
-class Progress:
-    """Which steps of a long job have been begun and not finished, so that a restart can skip the others."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._notes, self._lock = Notes(spark, path), threading.Lock()
-
-    @property
-    def is_begun(self) -> bool:
-        return self._notes.latest is not None
-
-    @property
-    def unfinished(self) -> list:
-        return self._notes.latest["unfinished"] if self.is_begun else []
-
-    def begin(self, task: str, steps: Sequence) -> list:
-        """The steps to do: the unfinished ones of a stopped run of the same task, and otherwise all."""
-        left = [step for step in steps if step in self.unfinished]
-        if left and self._notes.latest["task"] == task:
-            return left
-        self._notes.add({"task": task, "unfinished": list(dict.fromkeys([*self.unfinished, *steps]))})
-        return list(steps)
-
-    def finish(self, step: object) -> None:
-        with self._lock:
-            self._notes.add(self._notes.latest | {"unfinished": [other for other in self.unfinished if other != step]})

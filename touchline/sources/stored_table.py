@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -131,14 +132,21 @@ class StoredTable:
         if self.has(label):
             return
         layout = self._layout
-        writer = rows.write.format(layout["format"]).partitionBy(*layout["partitionBy"])
-        staged = self._folder.stage(writer.options(**layout["options"], **WITHOUT_SUCCESS_FILE, **more).save)
+        writer = self._arranged(rows).write.format(layout["format"]).partitionBy(*layout["partitionBy"])
+        writer = writer.options(**layout["options"], **WITHOUT_SUCCESS_FILE, **more)
+        staged = self._folder.stage(partial(self._save, writer))
         note = {"layout": layout, "schema": rows.schema.toNullable().jsonValue()}
         with self._lock:
             if note != self._notes.latest:
                 self._notes.add(note)
             self._folder.publish(staged, replaced(self._folder.names(staged)), label)
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        writer.save(path)
+
 
 def _value(partition_folder: str) -> str:
     return unquote(partition_folder.partition("=")[2])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.sources.folders import Folder
 from touchline.sources.kind_tables import KindTables
 from touchline.sources.lookups import CodeLists, RateRule, StatLayout
 from touchline.sources.stored_table import StoredTable
@@ -51,11 +52,12 @@ class Inputs:
     """A data folder in which some tables are replaced by what earlier jobs have stored.
 
     Every job takes one in place of its `data_dir`, as in `Inputs("data", player_seasons="out/players")`. Besides the
-    tables' own names there is `features`: stored feature vectors, which searches then use instead of building them.
+    tables' own names there are `features`, stored vectors that searches use instead of building them, and `index`,
+    a stored `PlayerIndex` through which requests are answered.
     """
 
     def __init__(self, data_dir: str | Inputs, **paths: str | None):
-        if unknown := paths.keys() - {*SCHEMAS, "player_seasons", "features"}:
+        if unknown := paths.keys() - {*SCHEMAS, "player_seasons", "features", "index"}:
             raise ValueError(f"no job reads the tables {sorted(unknown)}")
         inherited = data_dir.paths if isinstance(data_dir, Inputs) else {}
         self.folder = data_dir.folder if isinstance(data_dir, Inputs) else str(data_dir).rstrip("/")
@@ -74,10 +76,13 @@ class Tables:
     def path(self, name: str) -> str:
         return self.inputs.paths.get(name, f"{self.inputs.folder}/{name}.parquet")
 
+    def __contains__(self, name: str) -> bool:
+        return Folder(self.spark, self.path(name)).exists("")
+
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.inputs.paths:
             if (table := StoredTable(self.spark, self.path(name))).exists:
-                return table.read(SCHEMAS.get(name))
+                return _with_ids_required(table.read(SCHEMAS.get(name)), table.path)
             if name == "stat_rows" and (kinds := KindTables(self.spark, self.path(name), self.layout)).exist:
                 return kinds.read().to(StructType.fromDDL(SCHEMAS[name]))
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
@@ -93,9 +98,10 @@ class Tables:
         """The player table, with each entry's stored `features` if those are among the inputs."""
         if "features" not in self.inputs.paths:
             return self["player_seasons"]
-        stored = self["features"].select("entry_id", "features").dropDuplicates(["entry_id"])
+        key = ["entry_id", "season"]
+        stored = self["features"].select(*key, "features").dropDuplicates(key)
         complaint = F.raise_error(F.concat(F.lit("no features are stored for entry "), "entry_id"))
-        joined = self["player_seasons"].join(stored, "entry_id", "left")
+        joined = self["player_seasons"].join(stored, key, "left")
         return joined.withColumn("features", F.coalesce("features", complaint))
 
     @cached_property
@@ -109,3 +115,9 @@ class Tables:
     @cached_property
     def rate_rules(self) -> list[RateRule]:
         return RateRule.all_of(self["rate_rules"])
+
+
+def _with_ids_required(rows: DataFrame, path: str) -> DataFrame:
+    """Crawled rows have no id if their page's is too large to leave room for one. Whoever needs it then fails."""
+    complaint = F.raise_error(F.lit(f"rows at {path} have no id; their pages need ids below nine trillion"))
+    return rows.withColumns({name: F.coalesce(name, complaint) for name in {"market_id", "transfer_id"} & {*rows.columns}})

@@ -1,7 +1,8 @@
 """Writing a stream's batches to stored tables exactly once.
 
 After a restart Spark delivers the unfinished batch again under the same number. Every write carries
-that number as its label, so tables that already have the batch skip it.
+that number as its label, so tables that already have the batch skip it. A table that only grows gets
+one folder per batch, and one that is kept current is upserted.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.session import materialise
+from touchline.sources.delivery_table import DeliveryTable
 from touchline.sources.stored_table import StoredTable
 
 
@@ -22,7 +24,7 @@ class StreamJob:
 
     stream: DataFrame
     handle: Callable[[DataFrame, str], None]
-    table: StoredTable
+    table: DeliveryTable | StoredTable
     output_mode: str = "append"
     has_state: bool = True
 

@@ -12,6 +12,7 @@ from touchline.plans import crawl
 from touchline.plans.market import MARKET_PLAYER, last_clubs
 from touchline.plans.transfers import KnownPlayers
 from touchline.session import concurrently, materialise
+from touchline.sources.delivery_table import DeliveryTable
 from touchline.sources.lookups import CodeLists
 from touchline.sources.pages import parse_club_pages, read_club_pages, read_transfer_pages
 from touchline.sources.stored_table import StoredTable
@@ -24,8 +25,8 @@ SIGNING_TERMS = ["pos_in", "market_value", "fee"]
 def follow_club_pages(pages: DataFrame, codes: CodeLists, output_dir: str) -> StreamJob:
     """Append each distinct page's rows to `live_market_rows`, and its faults to that table's quarantine."""
     spark = pages.sparkSession
-    table = StoredTable(spark, f"{output_dir}/live_market_rows", ["season"])
-    quarantine = StoredTable(spark, f"{output_dir}/live_market_rows_quarantine")
+    table = DeliveryTable(spark, f"{output_dir}/live_market_rows", ["season"])
+    quarantine = DeliveryTable(spark, f"{output_dir}/live_market_rows_quarantine")
 
     def handle(parsed: DataFrame, label: str) -> None:
         rows = crawl.market_rows(parsed, codes).select(*crawl.MARKET_ROW_COLUMNS, "fetched_at")

@@ -9,6 +9,7 @@ from touchline.plans.backtest import Backtest
 from touchline.plans.backtest_reports import CELLS, cell_counts
 from touchline.plans.recommend import Recommender
 from touchline.session import concurrently, materialise
+from touchline.sources.delivery_table import DeliveryTable
 from touchline.sources.stored_table import StoredTable
 from touchline.streaming.job import StreamJob
 
@@ -18,8 +19,8 @@ RUNNING_COUNTS = ["signings", "without_starters", *CELLS]
 def follow_requests(requests: DataFrame, recommender: Recommender, output_dir: str) -> StreamJob:
     """Append each distinct request's list to `live_recommendations`, or its reason to `live_unanswered`."""
     spark = requests.sparkSession
-    table = StoredTable(spark, f"{output_dir}/live_recommendations")
-    refusals = StoredTable(spark, f"{output_dir}/live_unanswered")
+    table = DeliveryTable(spark, f"{output_dir}/live_recommendations")
+    refusals = DeliveryTable(spark, f"{output_dir}/live_unanswered")
 
     def handle(asked: DataFrame, label: str) -> None:
         concurrently(
@@ -40,7 +41,7 @@ def follow_backtest(transfers: DataFrame, backtest: Backtest, output_dir: str) -
             F.count("*").alias("signings"), F.max("scraped_at").alias("last_scraped")
         )
         outcomes = [F.expr("count_if(starter_id IS NULL) AS without_starters"), *cell_counts()]
-        scored = backtest.results(recorded).groupBy("transfer_year").agg(*outcomes)
+        scored = backtest.trial(recorded).results().groupBy("transfer_year").agg(*outcomes)
         table.upsert(materialise(_added_up(seen, scored)), ["transfer_year"], label, combine=_added_up)
 
     return StreamJob(transfers, handle, table, has_state=False)

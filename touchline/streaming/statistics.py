@@ -9,6 +9,7 @@ from touchline.plans.resolution import MarketNames
 from touchline.plans.stat_lines import PLAYER_SEASON, STANDARD_KIND, player_lines, rejected_lines, sound_lines
 from touchline.plans.totals import exact_total, with_rates
 from touchline.session import concurrently, materialise
+from touchline.sources.delivery_table import DeliveryTable
 from touchline.sources.lookups import CodeLists, RateRule, StatLayout
 from touchline.sources.stored_table import StoredTable
 from touchline.streaming.job import StreamJob
@@ -20,8 +21,8 @@ RUNNING_RATES = (RateRule("gls_90", ["gls"], [], ["min_90"], 1), RateRule("ast_9
 def follow_stat_lines(stat_rows: DataFrame, layout: StatLayout, names: MarketNames, output_dir: str) -> StreamJob:
     """Append cleaned lines to `live_stats`, and unsound ones to its quarantine. This needs no state."""
     spark, partitions = stat_rows.sparkSession, ["season", "kind"]
-    table = StoredTable(spark, f"{output_dir}/live_stats", partitions)
-    quarantine = StoredTable(spark, f"{output_dir}/live_stats_quarantine", ["season"])
+    table = DeliveryTable(spark, f"{output_dir}/live_stats", partitions)
+    quarantine = DeliveryTable(spark, f"{output_dir}/live_stats_quarantine", ["season"])
 
     def handle(lines: DataFrame, label: str) -> None:
         concurrently(
