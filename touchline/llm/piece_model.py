@@ -82,7 +82,8 @@ class PieceModel:
             for entry in entries
         ]
         names = {BEGIN_PIECE: "begin", END_PIECE: "end", UNKNOWN_TEXT: "unknown_text"}
-        return cls(pieces, **{names[field]: text.decode() for field, text in messages[TRAINER].items() if field in names})
+        texts = {names[field]: text.decode() for field, text in messages[TRAINER].items() if field in names}
+        return cls(pieces, **texts)
 
     def segment(self, words: pa.Array) -> pa.Array:
         """The ids of each marked word. A character that is in no piece falls back to its bytes."""

@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,19 +33,19 @@ from touchline.llm.piece_model import PieceModel, joined_by_position, marked_wor
 from touchline.llm.texts import BLOCK_BYTES, ROW_BYTES, Texts, Words, row_blocks, text_bytes, whole_text
 from touchline.operators.batches import schema_of
 
-# A larger block asks for fewer words per byte, but takes about ten times its size in memory.
+# A larger block asks for fewer words per byte, but takes about four times its size in memory.
 TEXT_BLOCK_BYTES = 16 << 20
 TEXT_BYTES_PER_BUCKET = 32 << 20
 # With more buckets, a block's parcels would be too small to compress.
 MAX_BUCKETS = 4096
 # A bucket whose table outgrows this many bytes of words starts a new one, and may segment a word once more.
-TABLE_BYTES = 24 << 20
+TABLE_BYTES = 16 << 20
 ASKED_BYTES_AT_ONCE = 4 << 20
 
 # A parcel holds the `sizes` and the `content` of some words, or of their ids. A block's other columns and its
-# positions make one more parcel, the only one with `rows`, which its bucket just passes on.
+# positions (each word's bucket and place) make one more, the only one with `rows`, which its bucket just passes on.
 PARCELS = "block long, bucket int, sizes binary, content binary, rows binary"
-_PARCELS = pa.schema({"block": pa.int64(), "bucket": pa.int32()} | dict.fromkeys(("sizes", "content", "rows"), "binary"))
+_PARCELS = pa.schema({"block": "int64", "bucket": "int32", "sizes": "binary", "content": "binary", "rows": "binary"})
 
 
 def encode(
@@ -68,6 +69,9 @@ def encode(
     schema = schema_of(rows, names, "token_ids array<int>")
     in_arrow, ends = to_arrow_schema(schema), (model.begin_id, model.end_id) if begin_and_end else None
 
+    def join_back(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _join_back(pa.Table.from_batches(parcels), in_arrow, ends)
+
     # In a fixed order, a task that is run again cuts the same blocks as the one whose parcels were already answered.
     in_order = rows.sortWithinPartitions(F.xxhash64("text", F.to_json(F.struct(F.lit(0), *names))))
     return (
@@ -76,7 +80,7 @@ def encode(
         .mapInArrow(lambda parcels: _answer(parcels, WordTable(model, table_bytes)), PARCELS)
         .repartition(min(bucket_count(docs, total, TEXT_BLOCK_BYTES), MAX_TASKS), "block")
         .groupBy("block")
-        .applyInArrow(lambda parcels: _join_back(parcels, in_arrow, ends), schema)
+        .applyInArrow(join_back, schema)
         .toDF(*others.columns, "token_ids")
     )
 
@@ -114,26 +118,47 @@ class WordTable:
         return self._ids.take(encoded.indices[known:])
 
 
+class _Part(NamedTuple):
+    """Some rows of a block, with each text's number of words in its place; their words; and how large they were."""
+
+    rows: pa.RecordBatch
+    words: pa.DictionaryArray
+    size: int
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> _Part:
+        words, counts = marked_words(Texts.of(rows["text"]))
+        # A mere slice would keep the whole batch of texts alive.
+        copied = [column.take(np.arange(rows.num_rows)) for column in rows.columns[:-1]]
+        return cls(pa.record_batch([*copied, counts], rows.schema.names), words, rows.nbytes + ROW_BYTES * len(counts))
+
+
 def _ask(batches: Iterator[pa.RecordBatch], buckets: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
     slices = (batch[rows] for batch in batches for rows in row_blocks(batch["text"], min(block_bytes, BLOCK_BYTES)))
-    blocks = gathered(slices, lambda rows: rows.nbytes + ROW_BYTES * rows.num_rows, block_bytes)
     task = TaskContext.get().partitionId()
-    for number, parts in enumerate(blocks):
-        rows = pa.concat_batches(parts)
-        words, counts = marked_words(Texts.of(rows["text"]))
-        positions, distinct = words.indices.to_numpy(), Texts.of(words.dictionary)
-        hashes = Words(distinct, distinct.offsets[:-1], distinct.offsets[1:], np.array([0, len(distinct)])).hashes()
-        homes, uses = (hashes % buckets).astype(np.int32), np.bincount(positions, minlength=len(distinct))
-        order = np.lexsort([-uses, homes])
-        asked = Texts.of(words.dictionary.take(order))
-        sizes, cuts = asked.sizes, [*np.flatnonzero(opens_run(homes[order])), len(order)]
-        parcels = [
-            (homes[order[start]], _packed(sizes[start:end]), zstandard.compress(asked.between(start, end), 1), None)
-            for start, end in pairwise(cuts)
-        ]
-        codes = _position_codes(homes, uses, order)[positions]
-        parcels.append(((task + number) % buckets, None, _packed(codes), _packed_rows(rows, counts)))
+    for number, parts in enumerate(gathered(map(_Part.of, slices), lambda part: part.size, block_bytes)):
+        parcels = _parcels_of(parts, buckets, own_bucket=(task + number) % buckets)
         yield pa.record_batch([[task << 32 | number] * len(parcels), *map(list, zip(*parcels))], _PARCELS)
+    pa.default_memory_pool().release_unused()
+
+
+def _parcels_of(parts: list[_Part], buckets: int, own_bucket: int) -> list[tuple]:
+    rows, words = _packed_rows([part.rows for part in parts]), pa.concat_arrays([part.words for part in parts])
+    parts.clear()
+    positions, uses = words.indices.to_numpy(), np.zeros(len(words.dictionary), np.int32)
+    np.add.at(uses, positions, np.int32(1))
+    homes = _chained([_hashes(words.dictionary[some]) % buckets for some in row_blocks(words.dictionary)], np.uint16)
+    order = np.lexsort([-uses, homes])
+    parcels = [(own_bucket, _packed(homes[positions]), _packed(_places(homes, uses, order)[positions]), rows)]
+    for start, end in pairwise([*np.flatnonzero(opens_run(homes[order])), len(order)]):
+        asked = Texts.of(words.dictionary.take(order[start:end]))
+        parcels.append((homes[order[start]], _packed(asked.sizes), zstandard.compress(asked.data, 1), None))
+    return parcels
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    texts = Texts.of(words)
+    return Words(texts, texts.offsets[:-1], texts.offsets[1:], np.array([0, len(texts)])).hashes()
 
 
 def _answer(batches: Iterator[pa.RecordBatch], table: WordTable) -> Iterator[pa.RecordBatch]:
@@ -149,42 +174,41 @@ def _answer(batches: Iterator[pa.RecordBatch], table: WordTable) -> Iterator[pa.
         yield pa.record_batch([asking["block"], asking["bucket"], sizes, content, asking["rows"]], _PARCELS)
 
 
-def _join_back(parcels: pa.Table, schema: pa.Schema, ends: tuple[int, int] | None) -> pa.Table:
+def _join_back(parcels: pa.Table, schema: pa.Schema, ends: tuple[int, int] | None) -> Iterator[pa.RecordBatch]:
     own, answers = parcels.filter(parcels["rows"].is_valid()), parcels.filter(parcels["rows"].is_null())
     sizes = _unpacked(answers["sizes"])
-    word_ids = lists(offsets_of(_chained(sizes)), _chained(_unpacked(answers["content"])).astype(np.int32))
-    positions = _positions(*_unpacked(own["content"]), answers["bucket"].to_numpy(), np.array(list(map(len, sizes))))
+    word_ids = lists(offsets_of(_chained(sizes)), _chained(_unpacked(answers["content"])))
+    buckets, parcel_words = answers["bucket"].to_numpy(), np.array(list(map(len, sizes)), np.int64)
+    positions = _positions(*_unpacked(own["sizes"]), *_unpacked(own["content"]), buckets, parcel_words)
     *others, counts = pa.ipc.open_stream(own["rows"][0].as_buffer()).read_next_batch().columns
-    counts, batches = counts.to_numpy(), []
+    counts = counts.to_numpy()
     offsets = offsets_of(counts)
     for rows in portions(counts + 1, BLOCK_BYTES // 8):
         ids = joined_by_position(word_ids, positions[offsets[rows.start] : offsets[rows.stop]], counts[rows])
-        batches.append(pa.record_batch([*(column[rows] for column in others), _enclosed(ids, ends)], schema))
-    return pa.Table.from_batches(batches, schema)
+        yield pa.record_batch([*(column[rows] for column in others), _enclosed(ids, ends)], schema)
 
 
-def _position_codes(homes: np.ndarray, uses: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Each word as its bucket and its place in that parcel, where frequent words come first and so pack best.
+def _places(homes: np.ndarray, uses: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Each word's place, from 1, in its bucket's parcel, where frequent words come first and so pack best.
 
     Words that are used once end their parcel in the order of the text. They need no place, and get 0.
     """
-    places = np.empty(len(order), np.int64)
+    places = np.empty(len(order), np.int32)
     places[order] = np.arange(len(order)) - np.searchsorted(homes[order], homes[order]) + 1
-    return np.where(uses > 1, places, 0) << 16 | homes
+    return places * (uses > 1)
 
 
-def _positions(codes: np.ndarray, buckets: np.ndarray, parcel_words: np.ndarray) -> np.ndarray:
-    """Where each coded word stands among the answers of the given buckets."""
-    homes, places = codes.astype(np.uint16), codes >> 16
-    starts, ends = np.zeros((2, MAX_BUCKETS), np.int64)
-    offsets = offsets_of(parcel_words.astype(np.int64))
+def _positions(homes: np.ndarray, places: np.ndarray, buckets: np.ndarray, parcel_words: np.ndarray) -> np.ndarray:
+    """Where each word of a block stands among the answers of the given buckets."""
+    starts, ends = np.zeros((2, MAX_BUCKETS), np.int32)
+    offsets = offsets_of(parcel_words)
     starts[buckets], ends[buckets] = offsets[:-1], offsets[1:]
     single = np.flatnonzero(places == 0)
     single = single[np.argsort(homes[single], kind="stable")]
-    positions = starts[homes] + places - 1
+    places += (starts - 1)[homes]
     still_to_come = np.searchsorted(homes[single], homes[single], "right") - np.arange(len(single))
-    positions[single] = ends[homes[single]] - still_to_come
-    return positions
+    places[single] = ends[homes[single]] - still_to_come
+    return places
 
 
 def _enclosed(ids: pa.Array, ends: tuple[int, int] | None) -> pa.Array:
@@ -195,28 +219,30 @@ def _enclosed(ids: pa.Array, ends: tuple[int, int] | None) -> pa.Array:
     return lists(offsets + 2 * np.arange(len(offsets)), values)
 
 
-def _packed_rows(rows: pa.RecordBatch, counts: np.ndarray) -> bytes:
-    """The rows, with each text's number of words in its place."""
-    rows, sink = rows.drop_columns("text").append_column("words", pa.array(counts)), pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_batch(rows)
+def _packed_rows(parts: list[pa.RecordBatch]) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(pa.concat_batches(parts))
     return sink.getvalue().to_pybytes()
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Numbers that are not negative, as their width and then all lowest bytes, all second bytes and so on."""
+    """Numbers from 0 to 2^31 as their width in bytes, and then all lowest bytes, all second bytes and so on."""
     width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
-    planes = numbers.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8).T[:width]
-    return zstandard.compress(bytes([width]) + planes.tobytes(), 1)
+    planes = ((numbers >> 8 * place).astype(np.uint8) for place in range(width))
+    return zstandard.compress(b"".join([bytes([width]), *planes]), 1)
 
 
 def _unpacked(column: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     def numbers(content: bytes) -> np.ndarray:
         planes = np.frombuffer(content, np.uint8, offset=1).reshape(content[0], -1)
-        return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))
+        in_bytes = np.zeros((planes.shape[1], 4), np.uint8)
+        for place, plane in enumerate(planes):
+            in_bytes[:, place] = plane
+        return in_bytes.view("<i4").ravel()
 
     return list(map(numbers, contents_of(column)))
 
 
-def _chained(parts: list[np.ndarray]) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.int64), *parts])
+def _chained(parts: list[np.ndarray], dtype: type = np.int32) -> np.ndarray:
+    return np.concatenate([np.empty(0, dtype), *parts], dtype=dtype)
