@@ -83,7 +83,8 @@ def test_one_file_full_of_quoted_line_breaks_is_parsed_by_many_tasks(spark, tmp_
     text.write("SquadIn,PlayerIn,NationIn,PosIn,Value,SquadOut,Fee\r\n")
     for number in range(1500):
         buyer, player, seller = ("x" + "".join(dice.choices(parts, k=dice.randint(0, 4))) for _ in range(3))
-        csv.writer(text).writerow([buyer, "longer than a split\n" * 400 if number == 700 else player, "", "", number, seller, 1])
+        player += "longer than a split\n" * 400 * (number == 700)
+        csv.writer(text).writerow([buyer, player, "", "", number, seller, 1])
         if number % 97 == 0:
             text.write(f'a stray " quote,opens nothing,,,{number},x,1\n')
     (tmp_path / "transfers_2018.csv").write_text(text.getvalue(), newline="")
@@ -96,7 +97,7 @@ def test_one_file_full_of_quoted_line_breaks_is_parsed_by_many_tasks(spark, tmp_
     records = records.sort_values("transfer_id")
     assert list(records[["squad_in", "player_in", "market_value", "squad_out"]].itertuples(False)) == expected
     assert records.task.value_counts().max() < len(records) / 4
-    assert sorted(row.transfer_id for row in read_transfer_files(spark, tmp_path).collect()) == list(records.transfer_id)
+    assert sorted(read_transfer_files(spark, tmp_path).toPandas().transfer_id) == list(records.transfer_id)
 
 
 def test_a_quote_that_is_never_closed_is_reported(spark, tmp_path, monkeypatch):

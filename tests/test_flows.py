@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tests.by_hand import Data, grouped, only, seasons
 from tests.by_hand import crawl as crawl_by_hand
@@ -174,6 +175,14 @@ def test_crawled_squad_lists_stand_in_for_the_market_table(spark, rough, tmp_pat
     assert_same_rows(found, sql_rows(statement("market_last_club"), folder))
 
 
+def test_pages_with_huge_ids_load_but_cannot_settle_ties_by_order(spark, rough, tmp_path):
+    pages = Tables(spark, rough.folder)["club_pages"].selectExpr("* EXCEPT (page_id)", f"page_id + {2**62} AS page_id")
+    pages.write.parquet(f"{tmp_path}/pages")
+    assert crawl.market_rows_job(spark, Inputs(rough.folder, club_pages=tmp_path / "pages"), tmp_path).count()
+    with pytest.raises(Exception, match="have no id"):
+        market.market_last_club(spark, Inputs(rough.folder, market_rows=tmp_path / "market_rows")).collect()
+
+
 def test_searches_give_the_same_from_stored_features(spark, rough, tmp_path):
     players.player_feature_vectors(spark, rough.folder, tmp_path)
     entries = pq.read_table(f"{rough.folder}/player_seasons.parquet")

@@ -17,7 +17,7 @@ from touchline.operators.name_search import best_matches, match_one_to_one
 from touchline.plans import catalogue
 from touchline.plans.club_names import cross_check_clubs
 from touchline.plans.nations import standard_codes, suggest_codes
-from touchline.queries import names, scouting
+from touchline.queries import names, scouting, statistics
 from touchline.sources.lookups import CodeLists
 from touchline.sources.tables import Inputs, Tables
 
@@ -90,7 +90,8 @@ def test_a_misspelt_name_meets_few_names_and_still_finds_the_best(spark, given):
     for name in dice.choices(list(texts), k=90):
         place = dice.randrange(len(texts[name]))
         texts[name] = texts[name][:place] + dice.choice(["", "e", "Z", "ø"]) + texts[name][place + dice.randint(0, 1) :]
-    floors = spark.createDataFrame([("g", text, ratio(text, name)) for name, text in texts.items()], ["scope", "text", "floor"])
+    scored = [("g", text, ratio(text, name)) for name, text in texts.items()]
+    floors = spark.createDataFrame(scored, ["scope", "text", "floor"])
     index = NameIndex(in_one_group(spark, targets, "match").selectExpr("*", "match AS rank"), ["scope"])
     best = {text: max(targets, key=lambda target: ratio(text, target)) for text in texts.values()}
     assert dict(index.best_matches(floors).select("text", "match").collect()) == best
@@ -166,6 +167,14 @@ def test_a_misspelt_country_gets_its_code_and_an_unknown_one_keeps_its_name(spar
         assert row["ratio"] == max(ratio(fold(text).lower(), other) for other in spellings)
 
 
+def test_cleaning_can_search_for_the_nations_that_no_list_has(spark, rough, tmp_path):
+    lines = Tables(spark, rough.folder)["stat_rows"].where("kind = 'Goalkeeping'")
+    lines.selectExpr("* EXCEPT (nation)", "'ba Balbarria' AS nation").write.parquet(f"{tmp_path}/misspelt")
+    inputs = Inputs(rough.folder, stat_rows=tmp_path / "misspelt")
+    cleaned = statistics.clean_stats_job(spark, inputs, search_nations=True)
+    assert {line["nation"] for line in rows_of(cleaned)} == {"BAL"}
+
+
 def test_printed_nationalities_get_listed_or_fuzzy_codes(spark):
     codes = CodeLists({"nation_name": {"Germany": "DEU", "Peru": "PER"}, "nation_code": {"GER": "DEU"}})
     expected = [(text, "DEU", "listed") for text in ("Germany", "GER", "DEU")]

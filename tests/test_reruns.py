@@ -127,8 +127,8 @@ def test_a_report_refuses_results_that_lack_a_year_or_rest_on_something_else(spa
     one_year = backtests.backtest_metrics_job(spark, rough.folder, tmp_path, years=[2016])
     assert_same_rows(one_year, [row for row in expected if row["transfer_year"] == 2016])
 
-    changes = {"value_model": ("weight", "prices"), "player_seasons": ("gls", "entries"), "transfers": ("fee", "transfers")}
-    for table, (column, complaint) in changes.items():
+    doubled = {"value_model": "weight", "player_seasons": "gls", "transfers": "fee"}
+    for (table, column), complaint in zip(doubled.items(), ("prices", "entries", "transfers")):
         tables[table].withColumn(column, F.col(column) * 2).write.parquet(f"{tmp_path}/other_{table}")
         changed = Inputs(rough.folder, **{table: tmp_path / f"other_{table}"})
         with pytest.raises(StaleOutput, match=f"other {complaint};"):

@@ -98,7 +98,7 @@ def test_a_quantised_search_copes_with_levels_and_copies_and_is_exact_with_enoug
 def test_pivot_ranges_skip_most_pairs_and_none_within_reach():
     dice = np.random.default_rng(3)
     centres = dice.normal(size=(20, 12))
-    queries, candidates = (centres[dice.integers(20, size=rows)] + dice.normal(0, 0.3, (rows, 12)) for rows in (3000, 4000))
+    queries, candidates = np.split(centres[dice.integers(20, size=7000)] + dice.normal(0, 0.3, (7000, 12)), [3000])
     queries[:1000], reaches = candidates[0], dice.uniform(0, 1.5, 3000)
     touched = np.zeros((3000, 4000), np.int8)
     for rows, columns in within_ranges(queries, reaches, candidates):

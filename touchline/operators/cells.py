@@ -81,7 +81,8 @@ class Cells:
             points = to_matrix(rows["vector"])
             return {"lowest": points.min(axis=0), "highest": points.max(axis=0)}
 
-        boxes = summarise_groups(members.select(*key, "vector"), key, {"lowest": np.minimum, "highest": np.maximum}, box)
+        located = members.select(*key, "vector")
+        boxes = summarise_groups(located, key, {"lowest": np.minimum, "highest": np.maximum}, box)
         return cls(members, lookup(boxes, centres.frame, key, nulls_match=True), key)
 
     def home(self, queries: DataFrame) -> DataFrame:
@@ -142,7 +143,8 @@ def sifted(kernel: Kernel) -> Kernel:
         ranges = within_ranges(ours, np.sqrt(squared_reaches), theirs)
 
         # With these further coordinates, a pair is within reach if its product is not negative.
-        left = np.column_stack([2 * ours, squared_reaches - (ours**2).sum(axis=1), np.ones(len(ours))]).astype(np.float32)
+        spare = squared_reaches - (ours**2).sum(axis=1)
+        left = np.column_stack([2 * ours, spare, np.ones(len(ours))]).astype(np.float32)
         right = np.column_stack([theirs, np.ones(len(theirs)), -(theirs**2).sum(axis=1)]).astype(np.float32)
         for rows, columns in ranges:
             in_reach = left[rows] @ right[columns].T >= 0

@@ -55,7 +55,9 @@ class Backtest:
     A `space` that has been built from the same entries for another purpose is used instead of a new one.
     """
 
-    def __init__(self, entries: DataFrame, model: PriceModel, rules: Rules = Rules(), space: FeatureSpace | None = None):
+    def __init__(
+        self, entries: DataFrame, model: PriceModel, rules: Rules = Rules(), space: FeatureSpace | None = None
+    ):
         self.rules, self._space = rules, space or FeatureSpace(entries)
         narrow = with_valuation(entries, model).select(
             "entry_id", "season", "player", "pos", "squad", "comp", "market_value", "min_90", "valuation"

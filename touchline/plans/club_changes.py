@@ -100,7 +100,8 @@ def store_reconciliation(entries: DataFrame, transfers: DataFrame, codes: CodeLi
     def store(name: str, rows: DataFrame) -> None:
         StoredTable(spark, f"{output_dir}/{name}", ["transfer_year"]).replace_partitions(rows, covering=years)
 
-    concurrently(spark, partial(store, "unrecorded_transfers", unrecorded), partial(store, "ignored_transfers", ignored))
+    outputs = {"unrecorded_transfers": unrecorded, "ignored_transfers": ignored}
+    concurrently(spark, *[partial(store, name, rows) for name, rows in outputs.items()])
     return reconciled.select(REPORTED)
 
 

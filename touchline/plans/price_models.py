@@ -172,7 +172,8 @@ def with_model_inputs(entries: DataFrame, metrics: list[str], name: str = "featu
     require_inputs(entries, numeric)
     observed = F.expr(f"transform({name}, x -> {observed_sql('x')})")
     derived = F.array(F.pow(F.zeroifnull("age") - PEAK_AGE, 2), *role_flags())
-    return entries.withColumn(name, metric_array(numeric)).withColumn(name, array_to_vector(F.concat(observed, derived)))
+    packed = entries.withColumn(name, metric_array(numeric))
+    return packed.withColumn(name, array_to_vector(F.concat(observed, derived)))
 
 
 def labelled_examples(entries: DataFrame, metrics: list[str]) -> DataFrame:

@@ -58,7 +58,9 @@ def recommend_players_job(
     tables = Tables(spark, data_dir)
     requests, blend = tables["scout_requests"], Blend(similarity_weight, valuation_weight)
     entries, model = concurrently(
-        spark, lambda: in_requested_seasons(tables.searchable_players, requests), lambda: price_model(tables, model_path)
+        spark,
+        lambda: in_requested_seasons(tables.searchable_players, requests),
+        lambda: price_model(tables, model_path),
     )
     recommender = Recommender(entries, model, blend, default_k, player_index(tables))
     return recommend.store_recommendations(requests, recommender, output_folder(spark, output_dir))

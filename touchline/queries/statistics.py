@@ -16,9 +16,10 @@ from touchline.plans.season_builds import BuildSettings, SeasonBuilds, SeasonDel
 from touchline.plans.stat_lines import rejected_lines, sound_lines
 from touchline.plans.stat_loading import SeasonStore, clean_stats
 from touchline.queries import output_folder
+from touchline.queries.names import nation_fuzzy_search
 from touchline.sources.deliveries import by_year, of_year, years_of
 from touchline.sources.stored_table import StoredTable
-from touchline.sources.tables import Tables
+from touchline.sources.tables import Inputs, Tables
 
 
 def stat_row_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -79,10 +80,18 @@ def season_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     return store.summary()
 
 
-def clean_stats_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean every line: standard codes, and club and player names as the market site spells them."""
-    tables = Tables(spark, data_dir)
-    return clean_stats(tables["stat_rows"], tables.layout, _names(tables), output_folder(spark, output_dir))
+def clean_stats_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, search_nations: bool = False
+) -> DataFrame:
+    """Clean every line: standard codes, and club and player names as the market site spells them.
+
+    With `search_nations`, a nation that no code list has gets the code that `nation_fuzzy_search` accepts for it.
+    """
+    tables, output = Tables(spark, data_dir), output_folder(spark, output_dir)
+    if search_nations:
+        nation_fuzzy_search(spark, data_dir, output)
+        tables = Tables(spark, Inputs(data_dir, code_maps=f"{output}/code_maps"))
+    return clean_stats(tables["stat_rows"], tables.layout, _names(tables), output)
 
 
 def wide_stats_job(

@@ -45,7 +45,8 @@ def read_records(spark: SparkSession, paths: Sequence[str], **from_path: Column)
     if not splits.where("is_broken").isEmpty():
         records = records.unionByName(_rejoined(lines.where("is_broken"), of_file))
     record = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
-    return records.withColumn("record", record).where("id != header_id AND trim(record) != ''").drop("header_id", "line")
+    records = records.where("id != header_id").withColumn("record", record).drop("header_id", "line")
+    return records.where("trim(record) != ''")
 
 
 def _ends_inside_quotes(line: Column) -> Column:
@@ -93,7 +94,8 @@ def _rejoined(lines: DataFrame, of_file: list[str]) -> DataFrame:
 
     record_id = F.coalesce(real_state["record_id"], "carried")
     complaint = F.raise_error(F.concat(F.lit("a quote is never closed in "), "path"))
-    placed = lookup(lines, beginnings, SPLIT).withColumn("is_whole", (record_id == F.col("id")) & ~real_state["is_open"])
+    is_whole = (record_id == F.col("id")) & ~real_state["is_open"]
+    placed = lookup(lines, beginnings, SPLIT).withColumn("is_whole", is_whole)
     parts = placed.where("NOT is_whole").groupBy(
         *of_file, F.when(F.col("id") - record_id < MAX_RECORD_LINES, record_id).otherwise(complaint).alias("first_id")
     )

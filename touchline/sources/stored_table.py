@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.operators.frames import distinct_values
+from touchline.operators.frames import collect_small, distinct_values
 from touchline.operators.joins import lookup
 from touchline.sources.folders import Notes, OutputFolder
 
@@ -116,7 +116,8 @@ class StoredTable:
         for column in set(partitions) & set(keys.columns):
             stored = stored.where(F.col(column).isin(distinct_values(keys, column)) | F.isnull(column))
         found = lookup(stored, keys, keys.columns, "semi", nulls_match=True).select("file_path").distinct()
-        return [unquote("/".join(uri.split("/")[-1 - len(partitions) :])) for (uri,) in found.collect()]
+        uris = collect_small(found, "the list of files that one batch changes")
+        return [unquote("/".join(uri.split("/")[-1 - len(partitions) :])) for (uri,) in uris]
 
     def _fitted(self, rows: DataFrame) -> DataFrame:
         """The rows with their columns in the table's order. Rows of another shape are refused."""

@@ -120,4 +120,5 @@ class Tables:
 def _with_ids_required(rows: DataFrame, path: str) -> DataFrame:
     """Crawled rows have no id if their page's is too large to leave room for one. Whoever needs it then fails."""
     complaint = F.raise_error(F.lit(f"rows at {path} have no id; their pages need ids below nine trillion"))
-    return rows.withColumns({name: F.coalesce(name, complaint) for name in {"market_id", "transfer_id"} & {*rows.columns}})
+    ids = {"market_id", "transfer_id"} & set(rows.columns)
+    return rows.withColumns({name: F.coalesce(name, complaint) for name in ids})
