@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tests.comparing import assert_same_rows
 from tests.llm.samples import frame, odd_documents, table, with_clashes, write_tables
 from touchline.llm import queries
-from touchline.llm.alignment import ID_BITS, ID_MASK, LinkCounts, align
+from touchline.llm.alignment import ID_BITS, ID_MASK, LinkCounts, encode_both, with_groups
 from touchline.llm.bpe import Vocabulary
 from touchline.llm.corpus import PIECE_MODEL_FILE, VOCABULARY_FILE, tokenizer_file
 from touchline.llm.piece_model import PieceModel
@@ -103,7 +103,7 @@ def test_rare_pairs_are_joined_and_no_twins_are_shuffled(spark, tokenizers):
     rng = random.Random(6)
     docs = [(number, "".join(rng.choices(PARTS, k=rng.randint(0, 14)))) for number in range(2000)]
     report, pairs = by_hand(docs)
-    aligned = materialise_as_table(align(frame(spark, docs).repartition(3), *tokenizers).drop("text"))
+    aligned = materialise_as_table(encode_both(frame(spark, docs).repartition(3), *tokenizers).drop("text"))
     counts = LinkCounts.fit(aligned, *tokenizers)
     assert_same_rows(counts.table(), pairs)
     twins = counts.token_bytes.twins
@@ -115,11 +115,13 @@ def test_rare_pairs_are_joined_and_no_twins_are_shuffled(spark, tokenizers):
 
 
 def test_clashing_columns_unseen_pairs_broken_text_and_empty_tables(spark, tokenizers):
-    nothing = align(frame(spark, []), *tokenizers)
+    nothing = encode_both(frame(spark, []), *tokenizers)
     counts = LinkCounts.fit(nothing, *tokenizers)
     assert counts.score(nothing).collect() == counts.table().collect() == []
-    aligned = align(with_clashes(frame(spark, [(1, "a 12")]), "a_ids", "n_links", "fields", "rare"), *tokenizers)
-    assert aligned.select("a_sizes", "b_sizes").collect() == [([1, 1], [1, 3])]
-    assert counts.score(aligned).collect() == [(1, "a 12", "mine", "mine", 4, 0, 0)]
-    broken = align(spark.sql("SELECT string(x'61FF') AS text"), *tokenizers)
-    assert broken.drop("text").collect() == [([], [], [], [])]
+    docs = with_clashes(frame(spark, [(1, "a 12")]), "a_ids", "n_links", "fields", "groups")
+    encoded = encode_both(docs, *tokenizers)
+    assert with_groups(encoded, *tokenizers).first().groups == [([257], [264]), ([1105], [28705, 28740, 28750])]
+    assert counts.score(encoded).collect() == [(1, "a 12", "mine", "mine", 4, 0, 0)]
+    broken = encode_both(spark.sql("SELECT string(x'61FF') AS text"), *tokenizers).drop("text")
+    without_tokens = broken.union(spark.sql("SELECT NULL, NULL"))
+    assert with_groups(without_tokens, *tokenizers).select("groups").collect() == [([],)] * 2

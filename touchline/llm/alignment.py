@@ -11,7 +11,7 @@ Only the links of the other, irregular groups are spelt out as pairs and shuffle
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,11 +19,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import lists, offsets_of, opens_run, owners_of, portions, ranges, structs, sums
-from touchline.llm.bpe import Vocabulary
+from touchline.llm.bpe import ENCODING_BLOCK_BYTES, Vocabulary
 from touchline.llm.counting import combined, frequent_from
 from touchline.llm.piece_model import PieceModel, after_a_space
 from touchline.llm.texts import Texts, per_text, with_fields
@@ -31,10 +31,9 @@ from touchline.operators.joins import lookup, never_broadcast
 from touchline.operators.summaries import summarise_groups
 from touchline.session import materialise_as_table
 
-ALIGNED_COLUMNS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
+BOTH_SIDES = "struct<a_ids array<int>, b_ids array<int>>"
 FIGURES = ("n_links", "n_best", "count_sum")
-ENCODING_BLOCK_BYTES = 1 << 20
-TOKENS_AT_ONCE = 1 << 17
+TOKENS_AT_ONCE = 1 << 16
 # At most this many of the most frequent irregular pairs (16 bytes each) travel to the texts. The others are joined.
 FREQUENT_PAIRS = 500_000
 # A pair is the A id above the B id, and a row's number stands above both.
@@ -101,29 +100,36 @@ class TokenBytes:
         return twins, others.where(~are_twins)
 
 
-def align(docs: DataFrame, a: Vocabulary, b: PieceModel) -> DataFrame:
-    """Add `a_ids` and `b_ids` for the whole `text`, and how many of them each group has as `a_sizes` and `b_sizes`.
+def encode_both(docs: DataFrame, a: Vocabulary, b: PieceModel) -> DataFrame:
+    """Add or replace `a_ids` and `b_ids`, the two encodings of the whole `text`.
 
-    All four are empty for a text that is null, empty or not spelt back exactly, which is one with broken UTF-8 or
-    with the marker U+2581. Rows are independent, so repeated rows align alike and an empty table stays empty.
-    Other columns pass through unless they are named like a result.
+    Both are empty for a text that is null, empty or not spelt back exactly, which is one with broken UTF-8 or with
+    the marker U+2581. Rows are independent, so repeated rows get equal ids and an empty table stays empty.
     """
-    token_bytes = TokenBytes(a, b)
+    b_widths = TokenBytes(a, b).b_widths
 
-    def aligned(texts: Texts) -> pa.Array:
+    def encoded(texts: Texts) -> pa.Array:
         b_lists = b.encode(texts)
-        spelt = sums(token_bytes.b_widths[b_lists.values.to_numpy()], b_lists.offsets.to_numpy())
-        if not (is_exact := spelt >= texts.sizes + (texts.sizes > 0)).all():
-            return aligned(Texts.of(pc.if_else(is_exact, texts.column(), None)))
-        a_lists = a.encode(after_a_space(texts))
-        a_sizes, b_sizes = token_bytes.group_sizes(a_lists.values.to_numpy(), b_lists.values.to_numpy())
-        groups = np.searchsorted(offsets_of(a_sizes), a_lists.offsets.to_numpy())
-        a_sizes, b_sizes = (lists(groups, sizes.astype(np.int32)) for sizes in (a_sizes, b_sizes))
-        return structs(a_ids=a_lists, b_ids=b_lists, a_sizes=a_sizes, b_sizes=b_sizes)
-
-    returns = f"struct<{', '.join(f'{name} array<int>' for name in ALIGNED_COLUMNS)}>"
+        spelt = sums(b_widths[b_lists.values.to_numpy()], b_lists.offsets.to_numpy())
+        if not (is_exact := spelt == texts.sizes + (texts.sizes > 0)).all():
+            return encoded(Texts.of(pc.if_else(is_exact, texts.column(), None)))
+        return structs(a_ids=a.encode(after_a_space(texts)), b_ids=b_lists)
+
     valid = F.try_validate_utf8(F.col("text").cast("string"))
-    return with_fields(docs, per_text(aligned, returns, ENCODING_BLOCK_BYTES, feeds_python=True, text=valid))
+    return with_fields(docs, per_text(encoded, BOTH_SIDES, ENCODING_BLOCK_BYTES, text=valid))
+
+
+def with_groups(encoded: DataFrame, a: Vocabulary, b: PieceModel) -> DataFrame:
+    """Add or replace `groups`: a row's `a_ids` and `b_ids`, cut wherever a token of each ends. Null lists have none."""
+    token_bytes = TokenBytes(a, b)
+
+    def cut(a_lists: pa.Array, b_lists: pa.Array) -> pa.Array:
+        a_ids, b_ids = a_lists.flatten(), b_lists.flatten()
+        a_cuts, b_cuts = map(offsets_of, token_bytes.group_sizes(a_ids.to_numpy(), b_ids.to_numpy()))
+        groups = structs(a_ids=lists(a_cuts, a_ids), b_ids=lists(b_cuts, b_ids))
+        return lists(np.searchsorted(a_cuts, offsets_of(_lengths(a_lists))), groups)
+
+    return encoded.withColumn("groups", _per_row(cut, f"array<{BOTH_SIDES}>"))
 
 
 @dataclass(frozen=True)
@@ -140,7 +146,7 @@ class LinkCounts:
     irregular: DataFrame
 
     @classmethod
-    def fit(cls, aligned: DataFrame, a: Vocabulary, b: PieceModel) -> LinkCounts:
+    def fit(cls, encoded: DataFrame, a: Vocabulary, b: PieceModel) -> LinkCounts:
         """Count over the `a_ids` and `b_ids` of every row. Repeated rows each count, and null lists are empty."""
         token_bytes = TokenBytes(a, b)
         size = len(token_bytes.twins)
@@ -159,7 +165,7 @@ class LinkCounts:
             nothing = pa.nulls(1, pa.int64())
             yield pa.record_batch({"key": nothing, "count": nothing, "twins": lists([0, size], twin_counts)})
 
-        ids = aligned.select("a_ids", "b_ids")
+        ids = encoded.select("a_ids", "b_ids")
         by_task = materialise_as_table(ids.mapInArrow(count, "key long, count long, twins array<long>"))
         pairs = by_task.where("key IS NOT NULL").groupBy("key").agg(F.sum("count").alias("count"))
         pairs = materialise_as_table(pairs)
@@ -179,8 +185,8 @@ class LinkCounts:
         pairs = others.join(F.broadcast(vocabulary.select("a_id", "highest")), "a_id").unionByName(vocabulary)
         return pairs.where("count > 0").selectExpr("int(a_id)", "int(b_id)", "count", "count = highest AS is_best")
 
-    def score(self, aligned: DataFrame, frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
-        """Replace the aligned columns by `n_links`, `n_best` and `count_sum`.
+    def score(self, encoded: DataFrame, frequent_pairs: int = FREQUENT_PAIRS) -> DataFrame:
+        """Replace `a_ids` and `b_ids` by `n_links`, `n_best` and `count_sum`.
 
         They are a row's links, those whose count is their A id's highest (ties included), and the sum of all their
         counts. A pair that was never counted adds to the first only. Twins and frequent pairs are looked up inside
@@ -203,14 +209,11 @@ class LinkCounts:
             by_row = lists(offsets_of(np.bincount(rare.rows, minlength=len(a_lists))), wanted)
             return structs(**dict(zip(FIGURES, totals)), rare=by_row)
 
-        def by_blocks(a_lists: pa.Array, b_lists: pa.Array) -> pa.Array:
-            return pa.concat_arrays([look_up(*block) for block in _blocks(a_lists, b_lists)])
-
         fields = [*(f"{name} long" for name in FIGURES), "rare array<struct<key long, times long, highest long>>"]
-        found = F.arrow_udf(by_blocks, f"struct<{', '.join(fields)}>")("a_ids", "b_ids")
-        others = aligned.drop(*ALIGNED_COLUMNS, *FIGURES)
+        found = _per_row(look_up, f"struct<{', '.join(fields)}>")
+        others = encoded.drop("a_ids", "b_ids", *FIGURES)
         names = [f"_{place}" for place in range(len(others.columns))]
-        lines = aligned.select(others["*"], found).toDF(*names, "found").select(*names, "found.*")
+        lines = encoded.select(others["*"], found).toDF(*names, "found").select(*names, "found.*")
         lines = self._with_rare_pairs(lines) if least > 1 else lines
         return lines.select(*names, *FIGURES).toDF(*others.columns, *FIGURES)
 
@@ -225,6 +228,15 @@ class LinkCounts:
         return lines.join(rare, "line", "left").withColumns(added)
 
 
+def _per_row(kernel: Callable[[pa.Array, pa.Array], pa.Array], returns: str) -> Column:
+    """What `kernel` makes of each row's two lists of ids, computed block by block."""
+
+    def by_blocks(a_lists: pa.Array, b_lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([kernel(*block) for block in _blocks(a_lists, b_lists)])
+
+    return F.arrow_udf(by_blocks, returns)("a_ids", "b_ids")
+
+
 def _lengths(column: pa.Array) -> np.ndarray:
     return pc.list_value_length(column).fill_null(0).to_numpy()
 

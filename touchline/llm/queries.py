@@ -24,7 +24,7 @@ from touchline.llm import (
     toxicity,
     url_filter,
 )
-from touchline.llm.arrays import offsets_of, portions, ranges
+from touchline.llm.arrays import offsets_of, portions, ranges, structs, sums
 from touchline.llm.context_mixing import ContextMixingModel
 from touchline.llm.corpus import (
     PIECE_MODEL_FILE,
@@ -165,17 +165,12 @@ def tokenizer_alignment(
     """Per document, how its BPE and SentencePiece tokens line up, and how usual their links are in the corpus."""
     a = bpe.Vocabulary.load(tokenizer_path or tokenizer_file(VOCABULARY_FILE), special_tokens=False)
     b = PieceModel.load(model_path or tokenizer_file(PIECE_MODEL_FILE))
-    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
-    aligned = alignment.align(documents(spark, data_dir), a, b).select(
-        "doc_id",
-        *[F.size(column).cast("long").alias(name) for name, column in sizes.items()],
-        F.arrow_udf(_digest_groups, "string")(*alignment.ALIGNED_COLUMNS).alias("groups_sha256"),
-        "a_ids",
-        "b_ids",
-    )
-    aligned = materialise_as_table(aligned)
-    scored = alignment.LinkCounts.fit(aligned, a, b).score(aligned)
-    return scored.select("doc_id", *sizes, *alignment.FIGURES, "groups_sha256")
+    encoded = alignment.encode_both(documents(spark, data_dir), a, b).select("doc_id", "a_ids", "b_ids")
+    encoded = materialise_as_table(encoded)
+    summary = F.arrow_udf(_summarise_groups, "struct<n_a long, n_b long, n_groups long, groups_sha256 string>")
+    summarised = alignment.with_groups(encoded, a, b).withColumn("groups", summary("groups"))
+    scored = alignment.LinkCounts.fit(encoded, a, b).score(summarised).select("*", "groups.*")
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", *alignment.FIGURES, "groups_sha256")
 
 
 def conversation_trie(spark: SparkSession, data_dir: str, block_turns: int = prefix_trie.BLOCK_TURNS) -> DataFrame:
@@ -193,24 +188,26 @@ def _round_trip_report(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _digest_groups(a_lists: pa.Array, b_lists: pa.Array, a_groups: pa.Array, b_groups: pa.Array) -> pa.Array:
-    """The digest of each row's groups written as `a1,a2|b1;a3|b2,b3`; empty for a row without tokens."""
+def _summarise_groups(column: pa.Array) -> pa.Array:
+    """Each row's sizes, and the digest of its groups written as `a1,a2|b1;a3|b2,b3`, which is empty without any."""
+    groups = offsets_of(column.value_lengths().to_numpy())
+    a_lists, b_lists = column.flatten().flatten()
+    n_a, n_b = (sums(side.value_lengths().to_numpy(), groups) for side in (a_lists, b_lists))
     ids = 1 + max(pc.max(side.flatten()).as_py() or 0 for side in (a_lists, b_lists))
-    numbers = pa.array(np.arange(ids)).cast(pa.string())
+    numbers, digests = pa.array(np.arange(ids)).cast(pa.string()), []
     words = pa.concat_arrays([pc.binary_join_element_wise(numbers, "", mark) for mark in ",|;"])
-    counts, digests = sum(side.value_lengths().to_numpy() for side in (a_lists, b_lists)), []
-    for rows in portions(counts, alignment.TOKENS_AT_ONCE):
-        columns = a_lists, b_lists, a_groups, b_groups
-        a_ids, b_ids, a_sizes, b_sizes = (column[rows].flatten().to_numpy() for column in columns)
+    for rows in portions(n_a + n_b, alignment.TOKENS_AT_ONCE):
+        ours, theirs = (side[groups[rows.start] : groups[rows.stop]] for side in (a_lists, b_lists))
+        a_sizes, b_sizes = ours.value_lengths().to_numpy(), theirs.value_lengths().to_numpy()
         starts = offsets_of(a_sizes + b_sizes)
         chosen, middles = np.empty(starts[-1], np.int32), starts[:-1] + a_sizes
-        chosen[ranges(starts[:-1], a_sizes)], chosen[ranges(middles, b_sizes)] = a_ids, b_ids
+        chosen[ranges(starts[:-1], a_sizes)], chosen[ranges(middles, b_sizes)] = ours.flatten(), theirs.flatten()
         chosen[middles - 1] += ids
         chosen[starts[1:] - 1] += 2 * ids
-        written, offsets = Texts.of(words.take(chosen)), offsets_of(counts[rows]).tolist()
+        written, offsets = Texts.of(words.take(chosen)), offsets_of(n_a[rows] + n_b[rows]).tolist()
         for listing in map(written.between, offsets, offsets[1:]):
             digests.append(hashlib.sha256(listing[:-1]).hexdigest() if listing else "")
-    return pa.array(digests, pa.string())
+    return structs(n_a=n_a, n_b=n_b, n_groups=np.diff(groups), groups_sha256=pa.array(digests, pa.string()))
 
 
 def _digest_ids(token_ids: pa.Array) -> pa.Array:
