@@ -10,7 +10,7 @@ from tests.llm.graphs import counted_components
 from tests.llm.samples import EMBEDDINGS, frame, table, with_clashes, write_tables
 from touchline.llm import queries
 from touchline.llm.cover_tree import CoverTree, chord
-from touchline.llm.embedding_dedup import embedding_components
+from touchline.llm.embedding_dedup import embedding_components, tiles_and_pairs
 
 
 def linked_by_hand(rows: list[tuple], threshold: float) -> list[dict]:
@@ -52,6 +52,15 @@ def test_labels_of_many_tiles_lose_no_link(spark, vectors):
     assert_same_rows(embedding_components(embeddings, 0.9, tile_components=15_000), linked_by_hand(vectors, 0.9))
 
 
+@pytest.mark.parametrize("clusters", [10, 40])
+def test_tiles_of_distant_clusters_are_not_paired(spark, clusters):
+    rng = np.random.default_rng(12)
+    points = np.repeat(rng.normal(size=(clusters, 32)), 200, axis=0) + 0.15 * rng.normal(size=(clusters * 200, 32))
+    nodes = frame(spark, [(number, point, 0) for number, point in enumerate(rng.permutation(points))], EMBEDDINGS)
+    tiles, pairs = tiles_and_pairs(nodes.withColumnRenamed("vec_id", "node"), chord(0.98), tile_components=30_000)
+    assert tiles.count() == len(points) and pairs.count() < 3 * tiles.select("tile").distinct().count()
+
+
 def test_an_empty_table(spark):
     assert embedding_components(frame(spark, [], EMBEDDINGS)).collect() == []
 

@@ -8,7 +8,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm.graphs import counted_components
 from tests.llm.samples import edited, frame, odd_documents, prose, table, with_clashes, write_tables
-from touchline.llm import queries
+from touchline.llm import jaccard_join, queries
 from touchline.llm.count_tree import CountTree
 from touchline.llm.jaccard_join import drop_near_copies, jaccard_components
 from touchline.llm.shingles import lone_texts, prefix_blocks
@@ -28,6 +28,10 @@ def joined_by_hand(docs: list[tuple], width: int = 5, percent: int = 75) -> list
     ]
 
 
+def without_link_counts(rows: list[dict]) -> list[dict]:
+    return [{name: value for name, value in row.items() if name != "n_links"} for row in rows]
+
+
 @pytest.fixture(scope="module")
 def corpus() -> list[tuple]:
     """A large group near the threshold, a chain, boilerplate, copies, short texts and a pair exactly at 75%."""
@@ -45,9 +49,11 @@ def corpus() -> list[tuple]:
 
 
 def test_the_report_agrees_with_comparing_all_pairs(spark, tmp_path, corpus):
-    report = queries.near_copy_groups(spark, write_tables(tmp_path, documents=table(corpus)))
+    folder, expected = write_tables(tmp_path, documents=table(corpus)), joined_by_hand(corpus)
+    report = queries.near_copy_groups(spark, folder, count_links=True)
     assert report.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
-    assert_same_rows(report, joined_by_hand(corpus))
+    assert_same_rows(report, expected)
+    assert_same_rows(queries.near_copy_groups(spark, folder), without_link_counts(expected))
 
 
 def test_blocks_of_many_tiles_lose_no_link(spark, corpus):
@@ -56,6 +62,21 @@ def test_blocks_of_many_tiles_lose_no_link(spark, corpus):
     assert_same_rows(found, joined_by_hand(corpus, 3, 55))
 
 
+def test_tiles_of_one_component_do_not_meet_and_no_component_is_split(spark, corpus, monkeypatch):
+    met, meet = [], jaccard_join.meet_in_pairs
+
+    def counting(contents, tiles, pairs, search):
+        met.append((pairs.count(), tiles.agg({"tile": "max"}).first()[0] + 1))
+        return meet(contents, tiles, pairs, search)
+
+    monkeypatch.setattr(jaccard_join, "meet_in_pairs", counting)
+    base = prose(random.Random(17), 60)
+    docs = corpus + [(10_000 + number, f"{base} {number}") for number in range(600)]
+    found = jaccard_components(frame(spark, docs), count_links=False, tile_shingles=6000)
+    assert_same_rows(found, without_link_counts(joined_by_hand(docs)))
+    assert all(tiles > 40 and pairs < 5 * tiles for pairs, tiles in met)
+
+
 def test_one_row_of_each_group_stays(spark):
     rng = random.Random(7)
     text, other, nameless = prose(rng, 90), prose(rng, 90), prose(rng, 9)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,13 +19,23 @@ BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 <<
 VOCABULARY_FILE, PIECE_MODEL_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
-def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table `documents`, dealt over all cores if it has too few splits.
+def text_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark where a job on texts starts. A session without a size of its own for Arrow batches gets a small one there.
 
-    A session that has no size of its own for Arrow batches is given one that suits texts.
+    The size has to outlast the call, since the job's result is computed later.
     """
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+    @wraps(job)
+    def started(spark: SparkSession, *arguments, **options) -> DataFrame:
+        if spark.conf.get(BATCH_SETTING, None) is None:
+            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        return job(spark, *arguments, **options)
+
+    return started
+
+
+def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table `documents`, dealt over all cores if it has too few splits."""
     return spread(Tables(spark, data_dir)["documents"], "doc_id")
 
 

@@ -7,23 +7,29 @@ their coordinate minima, and the same sum over the upper corners of two boxes bo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from touchline.llm.arrays import owners_of
+from touchline.llm.arrays import gathered, owners_of
 from touchline.llm.linking import Meeting
 
 FANOUT = 8
+# The component of a box whose rows are not known to share one.
+MIXED = -1
 MIN_GROUPS, MAX_GROUPS = 16, 256
 # Working arrays hold about this many numbers, and bit sets this many tokens, at a time.
 CELLS_AT_ONCE = 1 << 19
 TOKENS_AT_ONCE = 1 << 15
 
 
-def link_similar_sets(meeting: Meeting, percent: int) -> None:
-    """Link the rows whose `shingles` have a Jaccard similarity of at least `percent`."""
+def link_similar_sets(meeting: Meeting, percent: int, count_links: bool = True) -> None:
+    """Link the rows whose `shingles` have a Jaccard similarity of at least `percent`.
+
+    Without `count_links`, pairs are verified as they come, and boxes that are in one component by then are skipped.
+    """
     sets = meeting.rows["shingles"].chunk(0)
     sizes, tokens = sets.value_lengths().to_numpy().astype(np.int64), sets.flatten().to_numpy()
 
@@ -38,14 +44,22 @@ def link_similar_sets(meeting: Meeting, percent: int) -> None:
     height = next(height for height in range(1, 64) if FANOUT**height >= len(sizes))
     left = CountTree(points[meeting.left], sizes[meeting.left], height)
     right = left if meeting.is_single else CountTree(points[meeting.right], sizes[meeting.right], height)
-    a, b = np.hstack([np.empty((2, 0), np.int32), *left.join(right, percent)])
-    b += meeting.right.start
+    found, enough = left.join(right, percent), math.inf if count_links else 4 * len(sizes)
+    while (pairs := _taken(found, enough)).size:
+        a, b = pairs[0], pairs[1] + meeting.right.start
+        is_link = reaches(percent, _overlaps(owners, token_ids, len(sizes), a, b), sizes[a] + sizes[b])
+        a, b, enough = a[is_link], b[is_link], 2 * enough
+        np.add.at(meeting.links, a, meeting.weights[b])
+        np.add.at(meeting.links, b, meeting.weights[a])
+        meeting.connect(a, b)
+        left.label(meeting.roots[meeting.left])
+        right.label(meeting.roots[meeting.right])
 
-    is_link = reaches(percent, _overlaps(owners, token_ids, len(sizes), a, b), sizes[a] + sizes[b])
-    a, b = a[is_link], b[is_link]
-    np.add.at(meeting.links, a, meeting.weights[b])
-    np.add.at(meeting.links, b, meeting.weights[a])
-    meeting.connect(a, b)
+
+def _taken(batches: Iterator[np.ndarray], enough: float) -> np.ndarray:
+    """The next batches of pairs, up to the one that makes them `enough`."""
+    taken = next(gathered(batches, lambda pairs: pairs.shape[1], enough), [])
+    return np.hstack([np.empty((2, 0), np.int32), *taken])
 
 
 def reaches(percent: int, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
@@ -78,6 +92,15 @@ class CountTree:
             starts = np.arange(0, len(below.corners), FANOUT)
             folds = np.maximum, np.minimum, np.maximum
             self._levels.append(_Boxes(*(fold.reduceat(values, starts) for fold, values in zip(folds, below))))
+        self._components = [np.full(len(boxes.corners), MIXED) for boxes in self._levels]
+
+    def label(self, components: np.ndarray) -> None:
+        """Note each row's component. From then on, even in a running join, two boxes within one are passed over."""
+        lowest = highest = components[self._rows]
+        for labels in self._components:
+            labels[:] = np.where(lowest == highest, lowest, MIXED)
+            starts = np.arange(0, len(labels), FANOUT)
+            lowest, highest = np.minimum.reduceat(lowest, starts), np.maximum.reduceat(highest, starts)
 
     def join(self, other: CountTree, percent: int) -> Iterator[np.ndarray]:
         """Batches of the row pairs that the bounds cannot rule out; with itself, each pair of two rows once."""
@@ -98,6 +121,9 @@ class CountTree:
             if other is self:
                 exists &= x <= y if level else x < y
             x, y = x[exists], y[exists]
+            component = self._components[level][x]
+            is_open = (component == MIXED) | (component != other._components[level][y])
+            x, y = x[is_open], y[is_open]
             minima = np.minimum(ours.corners.take(x, axis=0), theirs.corners.take(y, axis=0))
             bound = np.minimum(minima.sum(axis=1, dtype=np.uint32), np.minimum(ours.largest[x], theirs.largest[y]))
             survives = reaches(percent, bound, ours.smallest[x] + theirs.smallest[y])

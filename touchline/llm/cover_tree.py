@@ -78,6 +78,13 @@ class CoverTree:
         """The children of all these nodes; a single point stands for itself."""
         return ranges(self._first_child[nodes], self._child_count[nodes])
 
+    def level(self, radius: float) -> np.ndarray:
+        """The highest nodes whose points lie within `radius` of their centre, with siblings and cousins in a row."""
+        nodes = np.zeros(1, np.int64)
+        while (is_wide := (self.radii[nodes] > radius) & (self.sizes[nodes] > 1)).any():
+            nodes = np.concatenate([nodes[~is_wide], self.children(nodes[is_wide])])
+        return nodes[np.argsort(self._starts[nodes])]
+
     def members(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each of the nodes beside each of its points."""
         return np.repeat(nodes, self.sizes[nodes]), self._order[ranges(self._starts[nodes], self.sizes[nodes])]

@@ -1,8 +1,9 @@
 """Exact near-duplicate detection among embeddings by dual cover-tree traversal.
 
-Equal vectors are folded into one node. Each label's nodes are sorted so that neighbours tend to stay together, and
-cut into tiles. A tile's covering ball is the top of its tree: two tiles meet only if their balls come close
-enough, and then their cover trees are traversed together (`cover_tree`).
+Equal vectors are folded into one node. A label that is too large for one task gets the upper levels of a cover tree,
+built on a sample. Every vector goes to the nearest of its lowest nodes, the *anchors*, and is cut into tiles in the
+tree's order. Two tiles meet only if the covering radii of their anchors let them hold a link, and then their own
+cover trees are traversed together (`cover_tree`). The sample only routes; the radii cover every vector.
 
 Clusters are pruned or taken whole. Vectors that are spread evenly over many dimensions defeat every exact bound;
 among those, the work is a tiled matrix product that is quadratic in the size of the label.
@@ -11,23 +12,31 @@ among those, the work is a tiled matrix product that is quadratic in the size of
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.cover_tree import SLACK, chord, link_close_vectors
-from touchline.llm.linking import Meeting, cut_into_tiles, fold_copies, link_nodes, tile_pairs
-from touchline.operators.batches import to_matrix, unit_rows
-from touchline.operators.joins import lookup, never_broadcast
+from touchline.llm.cover_tree import SLACK, CoverTree, chord, link_close_vectors
+from touchline.llm.linking import Meeting, cut_into_tiles, fold_copies, link_nodes, meet_in_pairs
+from touchline.operators.batches import Columns, columns_of, schema_of, to_matrix, to_values, to_vectors, unit_rows
+from touchline.operators.joins import lookup
+from touchline.operators.sampling import sample_groups
+from touchline.operators.summaries import Summaries
 from touchline.session import materialise_as_table
 
 THRESHOLD = 0.98
 # A tile holds at most this many components, and each vector counts for some more, which bounds the vectors per tile.
 TILE_COMPONENTS = 2_000_000
 VECTOR_OVERHEAD = 200
-SORTING_SIGNS = 48
+SAMPLED_PER_TILE, MOST_SAMPLED = 32, 2048
+BROADCAST_ANCHORS = 8192
+# An anchor covers this many times the distance at which two vectors link.
+ANCHOR_REACHES = 2
+ROWS_AT_ONCE = 1024
 
 
 def embedding_components(
@@ -49,26 +58,14 @@ def embedding_components(
     is_usable = F.isnotnull("label") & ~F.array_contains("embedding", math.inf) & (largest > 0) & (largest < math.inf)
     identity = F.struct(*[F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("high", "low")])
     nodes = fold_copies(embeddings.where(is_usable), "vec_id", "label", "embedding")
-
-    signs = f"aggregate(slice(embedding, 1, {SORTING_SIGNS}), 0L, (bits, x) -> 2 * bits + int(x > 0))"
-    blocks = nodes.selectExpr(
-        "node", "size(embedding) AS size", "concat_ws(':', size(embedding), label) AS block", f"{signs} AS signs"
-    )
-    tiles = cut_into_tiles(blocks, "signs", F.col("size") + VECTOR_OVERHEAD, tile_components)
+    tiles, pairs = tiles_and_pairs(nodes, float(chord(threshold)) + SLACK, tile_components)
     contents = nodes.select("node", "weight", "embedding")
-    by_tile = tiles.join(never_broadcast(contents), "node").groupBy("block", "tile")
-    balls = by_tile.applyInArrow(_ball, "block string, tile long, bounds struct<centre array<double>, radius double>")
-
-    def may_link(left: Column, right: Column) -> Column:
-        squares = F.zip_with(left["centre"], right["centre"], lambda x, y: (x - y) ** 2)
-        apart = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-        return apart <= left["radius"] + right["radius"] + float(chord(threshold)) + SLACK
 
     def search(meeting: Meeting) -> None:
         link_close_vectors(meeting, _vectors(meeting.rows), threshold)
 
     named = nodes.select("node", "weight", "first_id", identity.alias("identity"))
-    linked = link_nodes(named, contents, tiles, tile_pairs(materialise_as_table(balls), may_link), search)
+    linked = link_nodes(named, meet_in_pairs(contents, tiles, pairs, search))
     rows = embeddings.select("vec_id", F.when(is_usable, identity).alias("identity"))
     component = "bigint(coalesce(component_id, vec_id))"
     return lookup(rows, linked, ["identity"]).selectExpr(
@@ -76,14 +73,79 @@ def embedding_components(
     )
 
 
+def tiles_and_pairs(nodes: DataFrame, reach: float, tile_components: int) -> tuple[DataFrame, DataFrame]:
+    """Each `node`'s `block` and `tile`, and the tiles `left` <= `right` that may hold two vectors within `reach`."""
+    blocks = nodes.selectExpr(
+        "node", "embedding", "size(embedding) AS size", "concat_ws(':', size(embedding), label) AS block"
+    )
+    cost = F.col("size") + VECTOR_OVERHEAD
+    sizes = materialise_as_table(blocks.groupBy("block").agg(F.ceil(F.sum(cost) / tile_components).alias("tiles")))
+    large = sizes.where("tiles > 1")
+    whole = lookup(blocks, large, ["block"], "anti").selectExpr("node", "block", "0L AS tile")
+    on_their_own = sizes.where("tiles = 1").selectExpr("block", "0L AS left", "0L AS right")
+    if large.isEmpty():
+        return whole, on_their_own
+
+    crowd = lookup(blocks, large, ["block"], "inner")
+    anchors = _anchors(crowd, ANCHOR_REACHES * reach)
+    anchored = _anchored(crowd, anchors, ANCHOR_REACHES * reach)
+    tiles = cut_into_tiles(anchored, ["ring", "distance"], cost, tile_components)
+    return whole.union(tiles.select(whole.columns)), on_their_own.union(_pairs_within(tiles, anchors.frame, reach))
+
+
+def _anchors(crowd: DataFrame, radius: float) -> Summaries:
+    def upper_tree(sample: pa.Table) -> pa.Table:
+        tree = CoverTree(_vectors(sample.sort_by("node")))
+        centres = tree.points[tree.centres[tree.level(radius)]]
+        numbers = np.arange(len(centres))
+        return pa.table({"block": sample["block"][: len(centres)], "anchor": numbers, "centre": to_vectors(centres)})
+
+    size = F.least(F.col("tiles") * SAMPLED_PER_TILE, F.lit(MOST_SAMPLED))
+    samples = sample_groups(crowd, ["block"], "node", size, "anchors").groupBy("block")
+    anchors = samples.applyInArrow(upper_tree, "block string, anchor long, centre binary")
+    return Summaries(anchors, ["block"], BROADCAST_ANCHORS)
+
+
+def _anchored(crowd: DataFrame, anchors: Summaries, radius: float) -> DataFrame:
+    """Each node with its nearest `anchor`, its `distance` from that, and its `ring`.
+
+    An anchor's far nodes form a ring that comes after all the near ones, so that strays do not widen tight tiles.
+    """
+
+    def place(rows: pa.RecordBatch, known: pa.RecordBatch) -> Iterator[Columns]:
+        for part in (rows.slice(start, ROWS_AT_ONCE) for start in range(0, rows.num_rows, ROWS_AT_ONCE)):
+            cosines = unit_rows(_vectors(pa.table(part))) @ to_matrix(known["centre"]).T
+            anchor, distance = to_values(known["anchor"])[cosines.argmax(axis=1)], chord(cosines.max(axis=1))
+            ring = anchor + known.num_rows * (distance > radius)
+            yield columns_of(part, kept) | {"anchor": anchor, "ring": ring, "distance": distance}
+
+    kept = ["node", "block", "size"]
+    schema = schema_of(crowd, kept, "anchor long, ring long, distance double")
+    return materialise_as_table(anchors.apply(crowd, place, schema))
+
+
+def _pairs_within(tiles: DataFrame, anchors: DataFrame, reach: float) -> DataFrame:
+    """Each tile's part of a ring is held against whole rings, so pairs of tiles that are ruled out are never listed."""
+    parts = tiles.groupBy("block", "anchor", "ring", "tile").agg(F.max("distance").alias("radius"))
+    rings = parts.groupBy("block", "anchor", "ring").agg(
+        F.max("radius").alias("radius"), F.min("tile").alias("first"), F.max("tile").alias("last")
+    )
+
+    def partners(own: pa.RecordBatch, known: pa.RecordBatch) -> Iterator[Columns]:
+        radii, first, last = (to_values(known[name]) for name in ("radius", "first", "last"))
+        centres, places = to_matrix(known["centre"]), to_values(pc.index_in(own["ring"], known["ring"]))
+        for place, radius, tile in zip(places, to_values(own["radius"]), to_values(own["tile"])):
+            is_near = (chord(centres @ centres[place]) <= radius + radii + reach) & (last >= tile)
+            spans = np.unique(np.column_stack([np.maximum(first, tile), last])[is_near], axis=0)
+            left = {"block": pa.repeat(own["block"][0], len(spans)), "left": np.full(len(spans), tile)}
+            yield left | {"first": spans[:, 0], "last": spans[:, 1]}
+
+    outlines = Summaries(lookup(rings, anchors, ["block", "anchor"]), ["block"], 2 * BROADCAST_ANCHORS)
+    spans = outlines.apply(parts, partners, schema_of(parts, ["block"], "left long, first long, last long")).distinct()
+    return materialise_as_table(spans.selectExpr("block", "left", "explode(sequence(first, last)) AS right").distinct())
+
+
 def _vectors(rows: pa.Table) -> np.ndarray:
     """The embeddings as doubles, each scaled by a power of two so that squares neither overflow nor vanish."""
     vectors = to_matrix(rows["embedding"].combine_chunks()).astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-
-
-def _ball(tile: pa.Table) -> pa.Table:
-    points = unit_rows(_vectors(tile))
-    centre = points.mean(axis=0)
-    bounds = {"centre": centre, "radius": np.linalg.norm(points - centre, axis=1).max()}
-    return tile.select(["block", "tile"]).slice(0, 1).append_column("bounds", pa.array([bounds]))

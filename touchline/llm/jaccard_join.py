@@ -4,23 +4,26 @@
 2. Two lossless filters (`shingles`) set aside the texts that cannot link, and split the rest into blocks that no
    link crosses. They only partition the work: they produce no pairs.
 3. Within a block, R-trees over count vectors (`count_tree`) find the pairs, which are then verified.
-4. Link counts are added up and the tiles' spanning forests are merged (`linking`).
+4. The tiles' spanning forests are merged (`linking`).
 
-The work is linear in the corpus, and quadratic only in the number of different texts in one block.
+Components do not need every link. In a large block, neighbouring tiles meet first; that connects a group of near
+copies, whose tiles then need not meet each other. The work is linear in the corpus and in such groups. It is
+quadratic only in the texts of one block that do not link, or if every link is to be counted.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.arrays import lists
 from touchline.llm.count_tree import link_similar_sets
-from touchline.llm.linking import cut_into_tiles, fold_copies, link_nodes, tile_pairs
+from touchline.llm.linking import components_of, cut_into_tiles, fold_copies, link_nodes, meet_in_pairs, tile_pairs
 from touchline.llm.shingles import lone_texts, prefix_blocks, shingle_sets
 from touchline.llm.texts import per_text, text_digest, whole_text
+from touchline.operators.frames import stack
 from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.session import materialise_as_table
 
@@ -29,12 +32,18 @@ PERCENT = 75
 # A tile holds at most this many shingles, and each set counts for some more, which bounds the sets per tile.
 TILE_SHINGLES = 600_000
 SET_OVERHEAD = 400
+# In a block of up to this many tiles, all simply meet each other.
+FEW_TILES = 4
 
 
 def jaccard_components(
-    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT, tile_shingles: int = TILE_SHINGLES
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    percent: int = PERCENT,
+    count_links: bool = True,
+    tile_shingles: int = TILE_SHINGLES,
 ) -> DataFrame:
-    """Per row: `doc_id`, `n_shingles`, `component_id` and `n_links`.
+    """Per row: `doc_id`, `n_shingles`, `component_id` and, with `count_links`, `n_links`.
 
     A document's set is its distinct runs of `width` words between white space, with A-Z in lower case; a shorter
     text is one shingle. Shingles are known by 64-bit hashes. Two rows link if their sets' intersection is at least
@@ -44,12 +53,13 @@ def jaccard_components(
     repeated rows link with each other. A row with a null id links like any other but never names a component.
     Other columns are ignored, and an empty table gives no rows.
     """
-    return _linked_rows(docs, width, percent, tile_shingles).drop("digest", "component")
+    linked = _linked_rows(docs, width, percent, count_links, tile_shingles).drop("digest", "component")
+    return linked if count_links else linked.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The unchanged rows that link with nothing, and of each component one row, that with the lowest id."""
-    linked = _linked_rows(docs, width, percent).where("n_links > 0")
+    linked = _linked_rows(docs, width, percent, count_links=False).where("n_links > 0")
     variants = materialise_as_table(linked.groupBy("component", "doc_id", "digest").agg(F.count("*").alias("rows")))
     precedence = "struct(doc_id IS NULL AS is_nameless, doc_id, digest)"
     leaders = variants.groupBy("component").agg(F.expr(f"min({precedence}) AS leader"))
@@ -65,8 +75,13 @@ def drop_near_copies(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int =
     return kept.select("row.*")
 
 
-def _linked_rows(docs: DataFrame, width: int, percent: int, tile_shingles: int = TILE_SHINGLES) -> DataFrame:
-    """Also gives each row's text `digest`, and a `component` number that is distinct even where ids are not."""
+def _linked_rows(
+    docs: DataFrame, width: int, percent: int, count_links: bool, tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
+    """Also gives each row's text `digest`, and a `component` number that is distinct even where ids are not.
+
+    Without `count_links`, `n_links` only tells whether there are any.
+    """
     if not 0 < percent <= 100:
         raise ValueError("percent must lie above 0 and at most at 100")
     texts = docs.select("doc_id", text_digest().alias("digest"), whole_text().alias("text"))
@@ -76,15 +91,8 @@ def _linked_rows(docs: DataFrame, width: int, percent: int, tile_shingles: int =
     sets = _stored_sets(texts, nodes.join(lone, "digest", "anti"), width)
 
     blocks = prefix_blocks(sets, percent).join(sets.select("node", "n_shingles"), "node")
-    tiles = cut_into_tiles(blocks, "n_shingles", F.col("n_shingles") + SET_OVERHEAD, tile_shingles)
-    size_range = F.struct(F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"))
-    pairs = tile_pairs(
-        tiles.groupBy("block", "tile").agg(size_range.alias("bounds")),
-        lambda left, right: 100 * left["largest"] >= percent * right["smallest"],
-    )
     sizes = lone.unionByName(sets.select("digest", "n_shingles"))
-    contents, search = sets.select("node", "weight", "shingles"), partial(link_similar_sets, percent=percent)
-    linked = link_nodes(nodes, contents, tiles, pairs, search).join(sizes, "digest")
+    linked = link_nodes(nodes, _search_blocks(blocks, sets, percent, count_links, tile_shingles)).join(sizes, "digest")
     return lookup(rows, linked, ["digest"]).selectExpr(
         "doc_id",
         "n_shingles",
@@ -95,6 +103,34 @@ def _linked_rows(docs: DataFrame, width: int, percent: int, tile_shingles: int =
     )
 
 
+def _search_blocks(blocks: DataFrame, sets: DataFrame, percent: int, count_links: bool, tile_cost: int) -> DataFrame:
+    """The reports of all meetings of tiles that the blocks need."""
+    cost = F.col("n_shingles") + SET_OVERHEAD
+    search = partial(link_similar_sets, percent=percent, count_links=count_links)
+    meet = partial(meet_in_pairs, sets.select("node", "weight", "shingles"), search=search)
+    tiles, reports = cut_into_tiles(blocks, ["n_shingles"], cost, tile_cost), []
+    large = tiles.where(F.col("tile") >= FEW_TILES).select("block").distinct()
+    if count_links or large.isEmpty():
+        tiles = tiles.withColumn("known", F.lit(None).cast("long"))
+    else:
+        in_row = lookup(tiles.select("block", "tile").distinct(), large, ["block"], "semi").where("tile > 0")
+        reports.append(meet(tiles, in_row.selectExpr("block", "tile - 1 AS left", "tile AS right")))
+        joined = materialise_as_table(blocks.join(components_of(reports[0]), "node", "left"))
+        groups = joined.groupBy("component").agg(F.when(F.sum(cost) > tile_cost, F.col("component")).alias("known"))
+        marked = lookup(joined, groups.dropna(), ["component"]).drop("component")
+        tiles = cut_into_tiles(marked, ["known", "n_shingles"], cost, tile_cost)
+
+    def may_link(left: Column, right: Column) -> Column:
+        at_most, at_least = F.least(left["largest"], right["largest"]), F.greatest(left["smallest"], right["smallest"])
+        return 100 * at_most >= percent * at_least
+
+    bounds = tiles.groupBy("block", "tile").agg(
+        F.struct(F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")).alias("bounds"),
+        F.expr("if(count(known) = count(*) AND min(known) = max(known), min(known), NULL) AS known"),
+    )
+    return stack([*reports, meet(tiles, tile_pairs(bounds, may_link))])
+
+
 def _stored_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """The `shingles` and `n_shingles` of the given nodes, each from one of its rows."""
     wanted = broadcast_if_small(nodes.withColumnRenamed("first_id", "doc_id"))

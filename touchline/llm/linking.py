@@ -35,15 +35,15 @@ class Meeting:
         self.left, self.right = slice(0, split), slice(0 if self.is_single else split, rows.num_rows)
         self.weights = self.rows["weight"].to_numpy()
         self.links = np.zeros(rows.num_rows, np.int64)
-        self._roots = np.arange(rows.num_rows)
+        self.roots = np.arange(rows.num_rows)
 
     def connect(self, a: np.ndarray, b: np.ndarray) -> None:
         """Put the rows of each pair into one component."""
-        self._roots = united(self._roots, a, b)
+        self.roots = united(self.roots, a, b)
 
     def report(self) -> pa.Table:
         nodes = self.rows["node"].to_numpy()
-        found = {"part": self.rows["part"], "node": nodes, "links": self.links, "root": nodes[self._roots]}
+        found = {"part": self.rows["part"], "node": nodes, "links": self.links, "root": nodes[self.roots]}
         return pa.table(found).filter(self.links > 0)
 
 
@@ -53,18 +53,23 @@ def fold_copies(rows: DataFrame, id_column: str, *same: str) -> DataFrame:
     return materialise_as_table(folded.withColumn("node", F.monotonically_increasing_id()))
 
 
-def cut_into_tiles(nodes: DataFrame, order: str, cost: Column, tile_cost: int) -> DataFrame:
+def cut_into_tiles(nodes: DataFrame, order: Sequence[str], cost: Column, tile_cost: int) -> DataFrame:
     """Add `tile`: each block is sorted by `order` and cut whenever its nodes' `cost` passes `tile_cost`."""
     priced = nodes.withColumn("cost", F.least(cost, F.lit(tile_cost)))
-    placed = running_total(priced, ["block"], [order, "node"], "cost", "end")
+    placed = running_total(priced, ["block"], [*order, "node"], "cost", "end")
     return materialise_as_table(placed.selectExpr(*nodes.columns, f"(end - cost) div {tile_cost} AS tile"))
 
 
 def tile_pairs(bounds: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
-    """The tiles `left` <= `right` of each block that must meet, judged by one value of `bounds` per tile."""
+    """The tiles `left` <= `right` of each block that must meet, judged by one value of `bounds` per tile.
+
+    Tiles that share a value of `known` lie in a row and are known to be one component. Their pairs are not even listed.
+    """
+    first = F.nvl2("known", F.max("tile").over(Window.partitionBy("block", "known")) + 1, "tile")
     last = F.max("tile").over(Window.partitionBy("block"))
-    lefts = bounds.select("block", F.col("tile").alias("left"), F.col("bounds").alias("lower"), last.alias("last"))
-    lefts = lefts.repartition("block", "left").withColumn("right", F.explode(F.sequence("left", "last")))
+    lefts = bounds.select("block", "tile", "bounds", first, last).toDF("block", "left", "lower", "first", "last")
+    lefts = lefts.where("first <= last").repartition("block", "left")
+    lefts = lefts.withColumn("right", F.explode(F.sequence("first", "last")))
     pairs = lefts.join(bounds.withColumnRenamed("tile", "right"), ["block", "right"])
     return pairs.where(may_link(F.col("lower"), F.col("bounds"))).select("block", "left", "right")
 
@@ -84,13 +89,12 @@ def merged_stars(edges: DataFrame, on: Sequence[str]) -> DataFrame:
     return lookup(hubs, merged, ["hub"]).selectExpr("node", "coalesce(component, hub) AS component")
 
 
-def link_nodes(
-    nodes: DataFrame, contents: DataFrame, tiles: DataFrame, pairs: DataFrame, search: Callable[[Meeting], None]
+def meet_in_pairs(
+    contents: DataFrame, tiles: DataFrame, pairs: DataFrame, search: Callable[[Meeting], None]
 ) -> DataFrame:
-    """All `nodes` with `n_links`, the rows linked to each of their rows, and their `component`.
+    """The stored reports of the pairs' meetings: for each linked `node`, its `links` and the `root` of its tree.
 
-    `component_id` is the lowest id in it. `contents` has `node`, `weight` and whatever `search` needs to fill in
-    a meeting's links.
+    `contents` has `node`, `weight` and whatever `search` needs to fill in a meeting's links.
     """
 
     def meet(rows: pa.Table) -> pa.Table:
@@ -98,16 +102,27 @@ def link_nodes(
         search(meeting)
         return meeting.report()
 
-    tasks = max(cores_of(nodes), int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(cores_of(tiles), int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     invited = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("left", "right"))))
     seats = lookup(tiles, invited, ["block", "tile"], "inner").selectExpr(
         "node", "block", "left", "right", "tile != left AS is_right", f"pmod(xxhash64(block), {tasks}) AS part"
     )
     seated = seats.join(never_broadcast(contents), "node").repartition(tasks, "block", "left", "right")
     met = seated.groupBy("block", "left", "right").applyInArrow(meet, "part long, node long, links long, root long")
-    reports = materialise_as_table(met)
+    return materialise_as_table(met)
+
+
+def components_of(reports: DataFrame) -> DataFrame:
+    """Each reported `node` with its `component`."""
+    return merged_stars(reports.selectExpr("part", "node AS a", "root AS b"), ["part"])
 
-    components = merged_stars(reports.selectExpr("part", "node AS a", "root AS b"), ["part"])
+
+def link_nodes(nodes: DataFrame, reports: DataFrame) -> DataFrame:
+    """All `nodes` with `n_links`, the rows reported as linked to each of their rows, and their `component`.
+
+    `component_id` is the lowest id in it.
+    """
+    components = components_of(reports)
     lowest = components.join(nodes, "node").groupBy("component").agg(F.min("first_id").alias("lowest"))
     counted = reports.groupBy("node").agg(F.sum("links").alias("links"))
     linked = lookup(components, lowest, ["component"]).join(counted, "node")

@@ -15,7 +15,7 @@ added up before its shuffle, and a very long conversation is cut into spans.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -114,7 +114,7 @@ class PrefixTrie:
         return self.nodes.join(digests, NODE, "left").fillna(hashlib.sha256().hexdigest(), ["ends_sha256"])
 
 
-def _with_totals_before(rows: DataFrame, order: Sequence[str], how: str, totals: dict[str, str], span: int) -> DataFrame:
+def _with_totals_before(rows: DataFrame, order: list[str], how: str, totals: dict[str, str], span: int) -> DataFrame:
     """Add each of the `totals` over the earlier rows of the conversation, whose `order` starts with a number.
 
     Each span of that number is totalled on its own, and takes over a carry from the spans before it.

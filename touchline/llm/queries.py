@@ -32,6 +32,7 @@ from touchline.llm.corpus import (
     default_vocabulary,
     documents,
     is_held_out,
+    text_job,
     tokenizer_file,
     training_labels,
 )
@@ -51,6 +52,7 @@ URL_RULES = (
 )
 
 
+@text_job
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Per document, the number of its BPE tokens and digests of their ids and of the text decoded from them."""
     vocabulary = bpe.Vocabulary.load(tokenizer_path) if tokenizer_path else default_vocabulary()
@@ -58,6 +60,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | Non
     return _round_trip_report(bpe.decode(encoded, vocabulary))
 
 
+@text_job
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the secrets found: counts and a digest for the base rules, and the spans of all rules."""
     kinds = [rule.kind for rule in secret_scan.BASE_RULES]
@@ -77,13 +80,22 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@text_job
 def near_copy_groups(
-    spark: SparkSession, data_dir: str, width: int = jaccard_join.SHINGLE_WORDS, percent: int = jaccard_join.PERCENT
+    spark: SparkSession,
+    data_dir: str,
+    width: int = jaccard_join.SHINGLE_WORDS,
+    percent: int = jaccard_join.PERCENT,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Per document, its group of near copies by the Jaccard similarity of word shingles, and its number of links."""
-    return jaccard_join.jaccard_components(documents(spark, data_dir), width, percent)
+    """Per document, its group of near copies by the Jaccard similarity of word shingles.
+
+    `count_links` adds its number of links, for which every pair within a group has to be verified.
+    """
+    return jaccard_join.jaccard_components(documents(spark, data_dir), width, percent, count_links)
 
 
+@text_job
 def benchmark_contamination(
     spark: SparkSession, data_dir: str, window: int = decontamination.WINDOW_WORDS
 ) -> DataFrame:
@@ -100,6 +112,7 @@ def benchmark_contamination(
     )
 
 
+@text_job
 def repeated_passages(spark: SparkSession, data_dir: str, window: int = substring_dedup.WINDOW_WORDS) -> DataFrame:
     """Per document, how many of its words repeat an earlier passage, and a digest of the words that are kept."""
     cut = substring_dedup.remove_repeats(documents(spark, data_dir), window)
@@ -122,6 +135,7 @@ def url_verdicts(spark: SparkSession, data_dir: str, rules_path: str | None = No
     return url_filter.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+@text_job
 def quality_resampling(spark: SparkSession, data_dir: str, share: float | None = None, seed: int = 0) -> DataFrame:
     """Per document, its weight for resembling the good labelled ones, and whether a draw by weight selects it.
 
@@ -135,6 +149,7 @@ def quality_resampling(spark: SparkSession, data_dir: str, share: float | None =
     return quality.resample(report, share, seed)
 
 
+@text_job
 def toxicity_scores(spark: SparkSession, data_dir: str, max_labels: int = toxicity.MAX_LABELS) -> DataFrame:
     """Per document, the probability that it is toxic, learnt with a fifth of the labels held out."""
     docs = documents(spark, data_dir)
@@ -142,6 +157,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str, max_labels: int = toxici
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
 
 
+@text_job
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its log probability by context mixing and by word counts, with a seventh of them held out."""
     docs = documents(spark, data_dir).select("doc_id", in_fold(7, 2).alias("held_out"), "text")
@@ -152,6 +168,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@text_job
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Per document, the number of its SentencePiece ids and digests of them and of the text decoded from them."""
     model = PieceModel.load(model_path or tokenizer_file(PIECE_MODEL_FILE))
@@ -159,6 +176,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None
     return _round_trip_report(pieces.decode(encoded, model))
 
 
+@text_job
 def tokenizer_alignment(
     spark: SparkSession, data_dir: str, tokenizer_path: str | None = None, model_path: str | None = None
 ) -> DataFrame:
