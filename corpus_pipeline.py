@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.bpe import encode
-from touchline.llm.corpus import default_vocabulary, documents, training_labels
+from touchline.llm.corpus import default_vocabulary, documents, text_job, training_labels
 from touchline.llm.decontamination import drop_contaminated
 from touchline.llm.jaccard_join import drop_near_copies
 from touchline.llm.secret_scan import redact_secrets
@@ -21,21 +21,25 @@ from touchline.session import materialise_as_table
 from touchline.sources.tables import Tables
 
 
+@text_job
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the folder's labelled documents takes for toxic; copies share one fate."""
     return ToxicityModel.fit(documents(spark, sf_dir), training_labels(spark, sf_dir)).drop_toxic(docs)
 
 
+@text_job
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact or near copies, repeated rows included, keep one row with the lowest id."""
     return drop_near_copies(docs)
 
 
+@text_job
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds ten consecutive words of a benchmark item, or all of a shorter one."""
     return drop_contaminated(docs, Tables(spark, sf_dir)["benchmark"])
 
 
+@text_job
 def with_secrets_redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with a placeholder for each secret; a changed text gets a new `n_chars`."""
     if "n_chars" not in docs.columns:
@@ -45,6 +49,7 @@ def with_secrets_redacted(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return redacted.withColumn("n_chars", F.coalesce(F.nullif(F.length("text"), F.col(before)), "n_chars")).drop(before)
 
 
+@text_job
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with `token_ids` and `n_tokens` in place of its text and of any columns of those names."""
     encoded = encode(docs, default_vocabulary()).drop("text")
