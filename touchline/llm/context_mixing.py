@@ -11,6 +11,9 @@ A single adaptive pass over a corpus cannot be distributed. But everything that
 in the counts of its byte n-grams, so Spark counts those over all texts. The predictors are summed from that table,
 and the mixer and the map are trained online on shards of it and averaged.
 
+The counts stay in tables, however many there are. To score texts, steps 1 to 3 are worked out once for each distinct
+n-gram. The results for a bounded number of frequent ones travel to every task; the others are joined to the texts.
+
 The text modelled is the words between white space, A-Z in lower case, joined by one space, and an end mark.
 """
 
@@ -18,57 +21,50 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import offsets_of, opens_run, scramble, structs
-from touchline.llm.counting import Tallies, count_in_texts, total_by_key
+from touchline.llm.arrays import offsets_of, opens_run, runs
+from touchline.llm.counting import count_in_texts, frequent_from
 from touchline.llm.mixer import STEP_BYTES, Mixer, adaptive_bits
-from touchline.llm.texts import Texts, per_text
+from touchline.llm.parcels import MAX_TASKS, bucket_count
+from touchline.llm.texts import Texts, text_blocks, text_bytes, whole_text
+from touchline.operators.batches import schema_of, split_by_key
+from touchline.operators.joins import lookup, never_broadcast
 from touchline.session import materialise_as_table
 
 ORDERS = (1, 2, 3, 4)
 SHARD_GRAMS = 100_000
-GRAMS_AT_ONCE = 4096
-SCORING_BLOCK_BYTES = 4 << 20
+# At most this many of the most frequent n-grams (72 bytes each) travel to the texts.
+FREQUENT_GRAMS = 200_000
+# If none of a block's n-grams is frequent, what is joined to it is 72 times its size.
+JOINED_BLOCK_BYTES = 1 << 20
+BLOCKS_PER_TASK = 24
 
 # Two bytes that UTF-8 never uses. Filler stands before and after each text and is not predicted.
 FILLER, END = b"\xfe", b"\xff"
-# Above every context's hash. Its slot stays empty and answers for the contexts that training never met.
-UNSEEN = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
 class Contexts:
-    """How the contexts of an n-gram, whose last byte is the one predicted, are hashed to counters.
-
-    `hashes` lists the 63-bit hashes of all contexts met in training, in order, and then `UNSEEN`. A context's place
-    in it is its slot, so the table grows with the number of contexts and each keeps its own counts.
-    """
+    """How texts become n-grams, each a little-endian `key` whose last byte is the one predicted, and their contexts."""
 
     orders: tuple[int, ...]
-    hashes: np.ndarray = field(default_factory=lambda: np.array([UNSEEN]))
-
-    def counters(self, grams: np.ndarray) -> np.ndarray:
-        """By order, n-gram and bit, the counter of the value that the bit has. The other value's is beside it."""
-        keys = self.keys(grams)
-        # Searching in order, and once for each context, is far kinder to the cache.
-        wanted, places = np.unique(keys.ravel() >> 1, return_inverse=True)
-        slots = np.searchsorted(self.hashes, wanted)
-        slots[self.hashes[slots] != wanted] = len(self.hashes) - 1
-        return 2 * slots[places].reshape(keys.shape) + (keys & 1)
-
-    def keys(self, grams: np.ndarray) -> np.ndarray:
-        """By order, n-gram and bit, twice the hash of the bit's context plus the value that the bit has."""
-        longest = self.orders[-1]
-        grams = grams.view(np.uint64)
-        paths = ((grams >> 8 * longest).astype(np.int64)[:, None] | 256) >> np.arange(7, -1, -1)
-        contexts = [(grams >> 8 * (longest - order)) & (256**order - 1) | 256**order for order in self.orders]
-        return (scramble(np.stack(contexts)) << 1).view(np.int64)[:, :, None] + paths
+
+    def hashed(self, order: int) -> Column:
+        """The 64-bit hash of an n-gram's context of one order. Every hash keeps counts of its own."""
+        preceding = F.shiftrightunsigned("key", 8 * (self.orders[-1] - order)).bitwiseAND(256**order - 1)
+        return F.xxhash64(F.lit(order), preceding)
+
+    def predicted_byte(self) -> Column:
+        return F.shiftrightunsigned("key", 8 * self.orders[-1]).cast("int")
 
     def grams(self, texts: Texts, step: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The n-grams of the texts, each filled up to a multiple of `step`; their offsets; their true sizes."""
@@ -79,16 +75,18 @@ class Contexts:
         offsets = offsets_of(filled)
         parts = (body.ljust(size, FILLER) for body, size in zip(bodies, filled))
         laid_out = Texts.from_parts([FILLER * longest, *parts], offsets)
-        return laid_out.grams(8)[: offsets[-1]] & (256 ** (longest + 1) - 1), offsets, sizes
+        return (laid_out.grams(8)[: offsets[-1]] & (256 ** (longest + 1) - 1)).view(np.int64), offsets, sizes
 
     def is_predicted(self, grams: np.ndarray) -> np.ndarray:
-        return grams >> 8 * self.orders[-1] != ord(FILLER)
+        return grams >> 8 * self.orders[-1] & 0xFF != ord(FILLER)
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
+    """The stored table of each training n-gram's `key` and `count`, and the trained mixer."""
+
     contexts: Contexts
-    counts: np.ndarray
+    grams: DataFrame
     mixer: Mixer
 
     @classmethod
@@ -96,80 +94,172 @@ class ContextMixingModel:
         """Learn from every whole text of `docs`. The model does not depend on how they are partitioned.
 
         `orders` are two or more context lengths of 0 to 7 bytes. With nothing to learn from, every bit costs one.
-        The model takes 16 bytes per distinct context of a bit, and each task holds all of it.
         """
-        orders = tuple(sorted(set(orders)))
-        if len(orders) < 2 or not 0 <= orders[0] < orders[-1] <= 7:
+        contexts = Contexts(tuple(sorted(set(orders))))
+        if len(contexts.orders) < 2 or not 0 <= contexts.orders[0] < contexts.orders[-1] <= 7:
             raise ValueError("orders must be two or more context lengths of 0 to 7 bytes")
-        grams = materialise_as_table(_count_grams(docs, Contexts(orders)))
-        distinct = grams.count()
-        contexts, counts = _sum_predictors(grams, orders)
-        return cls(contexts, counts, _train_mixer(grams, math.ceil(distinct / SHARD_GRAMS) or 1, contexts, counts))
 
-    def score(self, docs: DataFrame) -> DataFrame:
+        def predicted_grams(texts: Texts) -> np.ndarray:
+            keys, *_ = contexts.grams(texts)
+            return keys[contexts.is_predicted(keys)]
+
+        grams = materialise_as_table(count_in_texts(docs, predicted_grams))
+        return cls(contexts, grams, _train_mixer(grams, contexts))
+
+    def score(
+        self, docs: DataFrame, frequent_grams: int = FREQUENT_GRAMS, block_bytes: int = JOINED_BLOCK_BYTES
+    ) -> DataFrame:
         """Add or replace `score`, the log10 probability of the whole `text`, and `bits_per_byte`.
 
         The end mark counts as a byte, and a null or empty text is only that. What the last mixer learns stays
-        within one text, so a score depends on no other row and repeated rows score alike.
+        within one text, so a score depends on no other row, repeated rows score alike and an empty table stays
+        empty. The two sizes change no result.
         """
-        cost = per_text(self._costs, "struct<bits double, bytes long>", SCORING_BLOCK_BYTES)
-        return docs.withColumns({"score": cost["bits"] * -math.log10(2), "bits_per_byte": cost["bits"] / cost["bytes"]})
-
-    def _costs(self, texts: Texts) -> pa.Array:
-        """Steps 1 to 3 are worked out once for each distinct n-gram of the block."""
-        grams, offsets, sizes = self.contexts.grams(texts, STEP_BYTES)
-        encoded = pa.array(grams).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy()
-        opinions = np.empty((2, len(distinct), 8), np.float32)
-        for start in range(0, len(distinct), GRAMS_AT_ONCE):
-            part = slice(start, start + GRAMS_AT_ONCE)
-            counters = self.contexts.counters(distinct[part])
-            opinions[:, part] = self.mixer.opinions(self.counts[counters], self.counts[counters ^ 1])
-        opinions[:, ~self.contexts.is_predicted(distinct)] = 0
-        bits = adaptive_bits(opinions, encoded.indices.to_numpy(), offsets)
-        filler_bits = 8 * (np.diff(offsets) - sizes)
-        return structs(bits=np.maximum(bits - filler_bits, 0), bytes=sizes)
-
-
-def _count_grams(docs: DataFrame, contexts: Contexts) -> DataFrame:
-    def predicted_grams(texts: Texts) -> np.ndarray:
-        grams, *_ = contexts.grams(texts)
-        return grams[contexts.is_predicted(grams)]
-
-    return count_in_texts(docs, predicted_grams)
-
-
-def _sum_predictors(grams: DataFrame, orders: tuple[int, ...]) -> tuple[Contexts, np.ndarray]:
-    """The contexts that occur, and the counters of all predictors. At most one row per counter is collected."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Tallies:
-        for batch in batches:
-            keys = Contexts(orders).keys(batch["key"].to_numpy())
-            yield keys.ravel(), np.broadcast_to(batch["count"].to_numpy()[:, None], keys.shape).ravel()
-
-    totals = total_by_key(grams, tally).selectExpr("key", "float(count)").toArrow().sort_by("key")
-    keys = totals["key"].to_numpy()
-    opens = opens_run(keys >> 1)
-    contexts = Contexts(orders, np.append(keys[opens] >> 1, UNSEEN))
-    counts = np.zeros(2 * len(contexts.hashes), np.float32)
-    counts[2 * (np.cumsum(opens) - 1) + (keys & 1)] = totals["count"].to_numpy()
-    return contexts, counts
-
-
-def _train_mixer(grams: DataFrame, shards: int, contexts: Contexts, counts: np.ndarray) -> Mixer:
+        others, blocks = docs.drop("score", "bits_per_byte"), bucket_count(docs, text_bytes(docs), block_bytes)
+        names = [name if name == "text" else f"_{place}" for place, name in enumerate(others.columns)]
+        rest = F.to_json(F.struct(F.lit(0), *(name for name in names if name != "text")))
+        rows = others.toDF(*names).withColumn("block", F.pmod(F.xxhash64("text", rest), F.lit(blocks)))
+
+        frequent = self.grams.where(F.col("count") >= frequent_from(self.grams, frequent_grams)).select("key")
+        asked = materialise_as_table(self._rare_grams(rows, frequent))
+        opinions = materialise_as_table(self.opinions_on(frequent.union(asked.select("key"))))
+        shipped = docs.sparkSession.sparkContext.broadcast(_by_key([opinions.join(frequent, "key", "semi").toArrow()]))
+        contexts = self.contexts
+
+        def score_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (keyed for batch in batches for keyed in split_by_key(batch, ["block"]))
+            for _, block in groupby(parts, itemgetter(0)):
+                joined = []
+                for _, part in block:
+                    first_text = part.num_rows - part["key"].null_count
+                    joined += [pa.table(part[:first_text].select(["key", "opinions"]))] if first_text else []
+                    if first_text < part.num_rows:
+                        known = [shipped.value, _by_key(joined)] if joined else [shipped.value]
+                        yield from _scored(part[first_text:].select(names), contexts, known)
+
+        answers = lookup(asked.distinct(), never_broadcast(opinions), ["key"], "inner")
+        return (
+            rows.unionByName(answers, allowMissingColumns=True)
+            .repartition(min(bucket_count(docs, blocks, BLOCKS_PER_TASK), MAX_TASKS), "block")
+            .sortWithinPartitions("block", F.isnull("key"))
+            .mapInArrow(score_blocks, schema_of(rows, names, "score double, bits_per_byte double"))
+            .toDF(*others.columns, "score", "bits_per_byte")
+        )
+
+    def evidence_on(self, keys: DataFrame) -> DataFrame:
+        """Each distinct `key` with the `evidence` of the training texts on it, as `_with_evidence` packs it."""
+        merged = self.grams.unionByName(keys.selectExpr("key", "0L AS count", "true AS is_wanted"), True).groupBy("key")
+        grams = materialise_as_table(merged.agg(F.sum("count").alias("count"), F.max("is_wanted").alias("is_wanted")))
+        return _with_evidence(grams.where("is_wanted"), grams, self.contexts).select("key", "evidence")
+
+    def opinions_on(self, keys: DataFrame) -> DataFrame:
+        """Each distinct `key` with the mixer's two `opinions` on each of its eight bits, as packed floats."""
+        mixer, orders = self.mixer, len(self.contexts.orders)
+
+        @F.arrow_udf("binary")
+        def mixed(evidence: pa.Array) -> pa.Array:
+            return _packed(np.stack(mixer.opinions(*unpacked_counts(evidence, orders)), axis=1))
+
+        return self.evidence_on(keys).select("key", mixed("evidence").alias("opinions"))
+
+    def _rare_grams(self, rows: DataFrame, frequent: DataFrame) -> DataFrame:
+        """Each `block` with the `key` of every n-gram of its texts that is not frequent."""
+        contexts, index = self.contexts, pd.Index(frequent.toArrow()["key"].to_numpy())
+
+        def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part, texts in text_blocks(batches):
+                keys, offsets, _ = contexts.grams(texts)
+                places = np.flatnonzero((index.get_indexer(keys) < 0) & contexts.is_predicted(keys))
+                blocks = part["block"].take(np.searchsorted(offsets, places, "right") - 1)
+                found = pa.table({"block": blocks, "key": keys[places]})
+                yield from found.group_by(["block", "key"], use_threads=False).aggregate([]).to_batches()
+
+        return rows.select("block", whole_text().alias("text")).mapInArrow(rare, "block long, key long")
+
+
+def unpacked_counts(evidence: pa.Array | pa.ChunkedArray, orders: int) -> np.ndarray:
+    """The counts of the same and of the other value, each by order, n-gram and bit."""
+    return Texts.of(evidence).data.view(np.float32).reshape(-1, orders, 2, 8).transpose(2, 1, 0, 3)
+
+
+def _with_evidence(wanted: DataFrame, grams: DataFrame, contexts: Contexts) -> DataFrame:
+    """Some of the stored `grams` with their `evidence`.
+
+    By order, that is how often each bit had the same value in its context, and how often the other. A context has
+    at most 256 rows, one per following byte, so its bits are counted in one task without any skew.
+    """
+    byte, hashes = contexts.predicted_byte().alias("byte"), [contexts.hashed(order) for order in contexts.orders]
+    shards = bucket_count(grams, grams.count() * len(hashes), SHARD_GRAMS)
+    followers = (
+        grams.select(F.explode(F.array(*hashes)).alias("context"), byte, "count")
+        .groupBy("context", "byte")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("shard", F.pmod("context", F.lit(shards)))
+    )
+    predictors = followers.groupBy("shard").applyInArrow(_count_bits, "context long, byte int, counts binary")
+    predictors = never_broadcast(materialise_as_table(predictors))
+    slots = wanted.select("key", "count", byte, F.posexplode(F.array(*hashes)).alias("place", "context"))
+    by_order = [F.max(F.when(F.col("place") == place, F.col("counts"))) for place in range(len(hashes))]
+    found = lookup(slots, predictors, ["context", "byte"], "inner")
+    return found.groupBy("key", "count").agg(F.concat(*by_order).alias("evidence"))
+
+
+def _count_bits(followers: pa.Table) -> pa.Table:
+    followers = followers.sort_by([("context", "ascending"), ("byte", "ascending")])
+    context, byte, count = (followers[name].to_numpy() for name in ("context", "byte", "count"))
+
+    def agreeing_in(bits: int) -> np.ndarray:
+        starts, sizes = runs(opens_run(context, byte >> 8 - bits))
+        return np.repeat(np.add.reduceat(count, starts), sizes)
+
+    agreeing = np.column_stack([agreeing_in(bits) for bits in range(9)])
+    counts = _packed(np.hstack([agreeing[:, 1:], -np.diff(agreeing)]))
+    return followers.select(["context", "byte"]).append_column("counts", counts)
+
+
+def _train_mixer(grams: DataFrame, contexts: Contexts) -> Mixer:
     """The mean of the mixers that the shards train. Each n-gram is predicted without its own occurrence."""
 
     def train(shard: pa.Table) -> pa.Table:
         shard, mixer = shard.sort_by("key"), Mixer(len(contexts.orders))
-        keys = shard["key"].to_numpy()
+        same, other = unpacked_counts(shard["evidence"], len(contexts.orders))
         for rows, weights in mixer.lessons(shard["count"].to_numpy()):
-            counters = contexts.counters(keys[rows])
-            mixer.learn(counts[counters] - 1, counts[counters ^ 1], weights)
+            mixer.learn(same[:, rows] - 1, other[:, rows], weights)
         return pa.table({"place": np.arange(len(mixer.parameters)), "value": mixer.parameters})
 
-    by_shard = grams.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int"))
-    trained = by_shard.repartitionById(shards, "shard").groupBy("shard").applyInArrow(train, "place long, value float")
+    shards = math.ceil(grams.count() / SHARD_GRAMS) or 1
+    shard = F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
+    by_shard = _with_evidence(grams, grams, contexts).withColumn("shard", shard)
+    by_shard = by_shard.repartitionById(min(shards, MAX_TASKS), "shard").groupBy("shard")
     mixer = Mixer(len(contexts.orders))
-    for place, value in trained.groupBy("place").avg("value").collect():
+    for place, value in by_shard.applyInArrow(train, "place long, value float").groupBy("place").avg("value").collect():
         mixer.parameters[place] = value
     return mixer
+
+
+def _scored(
+    rows: pa.RecordBatch, contexts: Contexts, known: list[tuple[pd.Index, np.ndarray]]
+) -> Iterator[pa.RecordBatch]:
+    for part, texts in text_blocks([rows], 2 * JOINED_BLOCK_BYTES):
+        grams, offsets, sizes = contexts.grams(texts, STEP_BYTES)
+        encoded = pa.array(grams).dictionary_encode()
+        # Filler is in neither table. Without an opinion, each of its bits costs exactly one.
+        opinions = np.zeros((len(encoded.dictionary), 2, 8), np.float32)
+        for keys, values in known:
+            places = keys.get_indexer(encoded.dictionary.to_numpy())
+            opinions[places >= 0] = values[places[places >= 0]]
+        bits = adaptive_bits(opinions.transpose(1, 0, 2).copy(), encoded.indices.to_numpy(), offsets)
+        bits = np.maximum(bits - 8 * (np.diff(offsets) - sizes), 0)
+        scores = {"score": bits * -math.log10(2), "bits_per_byte": bits / sizes}
+        yield pa.record_batch([*part.columns, *scores.values()], [*part.column_names, *scores])
+
+
+def _by_key(parts: list[pa.Table]) -> tuple[pd.Index, np.ndarray]:
+    table = pa.concat_tables(parts)
+    return pd.Index(table["key"].to_numpy()), Texts.of(table["opinions"]).data.view(np.float32).reshape(-1, 2, 8)
+
+
+def _packed(values: np.ndarray) -> pa.Array:
+    """Each row of an array as the bytes of its values in single precision."""
+    width = 4 * math.prod(values.shape[1:])
+    return Texts(values.astype(np.float32).tobytes(), np.arange(len(values) + 1) * width).column().cast(pa.binary())
