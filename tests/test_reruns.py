@@ -81,6 +81,12 @@ def test_publishing_is_checked_whole_and_repeatable(spark, tmp_path):
         assert sorted(players.collect()) == [("new", 3, "built"), ("old", 1, "archive")]
 
 
+def test_an_archive_that_comes_later_leaves_built_seasons_alone(spark, tmp_path):
+    archive = spark.createDataFrame([("old", 1.0), ("new", 2.0)], "season string, gls double")
+    publish_seasons(archive.where("season = 'new'"), StoredTable(spark, tmp_path / "players", ["season"]))
+    assert sorted(open_player_table(archive, tmp_path).read().collect()) == [("new", 2, "built"), ("old", 1, "archive")]
+
+
 def test_cleaning_again_after_a_stop_doubles_nothing_for_a_plain_reader(spark, rough, tmp_path):
     with stopped_at("cleaned/Shooting"):
         statistics.clean_stats_job(spark, rough.folder, tmp_path)

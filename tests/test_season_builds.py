@@ -14,6 +14,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.samples import TABLES, write_table
 from tests.stopping import partitions_of, stopped_at, visible_files
 from touchline.operators.fingerprints import fingerprint_of_union, fingerprints
+from touchline.plans.player_index import PlayerIndex
 from touchline.plans.season_builds import BuildSettings, SeasonBuilds, SeasonDeliveries, SeasonInputs
 from touchline.queries import statistics
 from touchline.sources.tables import Inputs, Tables
@@ -64,7 +65,8 @@ def test_deliveries_rebuild_only_their_seasons_and_end_like_one_build(spark, dat
     assert statistics.load_delivery(spark, first, tmp_path, "2021").collect() == []
     deliveries = SeasonDeliveries(spark, tmp_path, BuildSettings.of(tables))
     assert len(deliveries.apply("2022", tables["stat_rows"], market[2022])) == 4
-    outputs = [tmp_path / name for name in ("cleaned_lines", "players", "features")]
+    PlayerIndex(spark, tmp_path / "index").refresh(deliveries.builds.players.read())
+    outputs = [tmp_path / name for name in ("cleaned_lines", "players", "features", "index/members")]
     before = list(map(visible_files, outputs))
     with stopped_at("players"):
         deliveries.apply("2023", market_rows=market[2023])
@@ -73,7 +75,7 @@ def test_deliveries_rebuild_only_their_seasons_and_end_like_one_build(spark, dat
     expected = [row for year in market for row in figures_by_hand(dated, year)]
     assert_same_rows(statistics.season_delivery_job(spark, dated.folder, tmp_path), expected)
     after = list(map(visible_files, outputs))
-    assert [partitions_of(old ^ new) for old, new in zip(before, after)] == [{"2021_2022"}] * 3
+    assert [partitions_of(old ^ new) for old, new in zip(before, after)] == [{"2021_2022"}] * 4
 
     builds, published = SeasonBuilds(spark, tmp_path), Data(dated.folder)
     published["player_seasons"] = rows_of(builds.players.read().drop("origin"))
@@ -94,6 +96,16 @@ def test_deliveries_rebuild_only_their_seasons_and_end_like_one_build(spark, dat
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("touchline_")]
 
 
+def test_a_rerun_builds_only_the_season_whose_market_rows_changed(spark, rough, tmp_path):
+    incomplete = Tables(spark, rough.folder)["market_rows"].where("season != '2022_2023' OR market_id % 2 = 0")
+    incomplete.write.parquet(f"{tmp_path}/incomplete")
+    statistics.player_season_job(spark, Inputs(rough.folder, market_rows=tmp_path / "incomplete"), tmp_path)
+    before = visible_files(tmp_path / "built_seasons")
+    built = statistics.player_season_job(spark, rough.folder, tmp_path)
+    assert_same_rows(built.drop("entry_id"), seasons.player_season_job(rough))
+    assert partitions_of(before ^ visible_files(tmp_path / "built_seasons")) == {"2022_2023"}
+
+
 def test_a_season_is_stale_when_its_rows_or_the_settings_change(spark, rough, tmp_path):
     tables, builds = Tables(spark, rough.folder), SeasonBuilds(spark, tmp_path)
     inputs = SeasonInputs.of(tables)
