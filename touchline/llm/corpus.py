@@ -14,21 +14,26 @@ from touchline.llm.labels import in_fold
 from touchline.operators.frames import spread
 from touchline.sources.tables import Tables
 
-# Each batch that is sent to Python is held several times over, outside the JVM's heap.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+# Each batch that is sent to Python is held several times over, outside the JVM's heap. A batch of Parquet rows has
+# no bound in bytes, and a document's token ids take several times the memory of its text.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20,
+    "spark.sql.parquet.columnarReaderBatchSize": 256,
+}
 VOCABULARY_FILE, PIECE_MODEL_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def text_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Mark where a job on texts starts. A session without a size of its own for Arrow batches gets a small one there.
+    """Mark where a job on texts starts. A session without batch sizes of its own gets `SMALL_BATCHES` there.
 
-    The size has to outlast the call, since the job's result is computed later.
+    They have to outlast the call, since the job's result is computed later.
     """
 
     @wraps(job)
     def started(spark: SparkSession, *arguments, **options) -> DataFrame:
-        if spark.conf.get(BATCH_SETTING, None) is None:
-            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        for setting, size in SMALL_BATCHES.items():
+            if spark.conf.get(setting, None) is None:
+                spark.conf.set(setting, size)
         return job(spark, *arguments, **options)
 
     return started
