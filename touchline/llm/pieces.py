@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from touchline.llm.arrays import gathered, lists, offsets_of, opens_run, portions, sums
+from touchline.llm.arrays import gathered, lists, offsets_of, opens_run, portions
 from touchline.llm.parcels import MAX_TASKS, bucket_count, contents_of
 from touchline.llm.piece_model import PieceModel, joined_by_position, marked_words
 from touchline.llm.texts import BLOCK_BYTES, ROW_BYTES, Texts, Words, row_blocks, text_bytes, whole_text
