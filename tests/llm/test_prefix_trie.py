@@ -25,6 +25,23 @@ def test_block_length_spans_and_other_columns_change_nothing(spark, block_turns,
     assert_same_rows(trie.report(), trie_by_hand(in_order(rows)))
 
 
+def test_the_nodes_texts_give_every_conversation_back_and_save_what_the_root_says(spark):
+    rows = made_up_turns(4)
+    conversations = with_clashes(frame(spark, rows, CONVERSATIONS), "depth", "digest")
+    turns, chats = ordered_turns(conversations), in_order(rows)
+    trie = PrefixTrie.of(turns)
+    nodes = {(node.conv_id, node.depth): node for node in trie.node_texts(turns, conversations).collect()}
+
+    def path_to(conv_id: int, depth: int) -> list[tuple[str, str]]:
+        node = nodes[conv_id, depth]
+        return [*path_to(node.parent_conv_id, depth - 1), (node.role, node.text)] if depth else []
+
+    assert {member: path_to(*node) for member, *node in trie.ends.collect()} == chats
+    root = nodes.pop((min(chats), 0))
+    said = sum(len(text.encode()) for chat in chats.values() for _, text in chat)
+    assert root.text is None and said - sum(len(node.text.encode()) for node in nodes.values()) == root.saved_tokens
+
+
 def test_copies_make_one_chain_and_end_together(spark):
     rows = [(conv_id, turn, "user", "same") for conv_id in (7, 8, 9) for turn in range(5)]
     trie = PrefixTrie.of(ordered_turns(frame(spark, rows, CONVERSATIONS)))

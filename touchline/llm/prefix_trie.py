@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.arrays import gathered
 from touchline.llm.texts import whole_text
-from touchline.operators.joins import broadcast_if_small, lookup
+from touchline.operators.joins import broadcast_if_small, lookup, never_broadcast
 from touchline.session import materialise_as_table
 
 BLOCK_TURNS = 4
@@ -44,15 +44,12 @@ def ordered_turns(conversations: DataFrame, span: int = SPAN_TURNS) -> DataFrame
     A null turn comes first, and ties go by role and then text. Repeated rows are turns of their own. A null role
     or text is empty, rows with a null `conv_id` are left out, and other columns are ignored.
     """
-    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
-    said = conversations.where("conv_id IS NOT NULL").select(
-        F.col("conv_id").cast("long"), F.col("turn").cast("long"), role.alias("role"), whole_text().alias("text")
-    )
+    said = _said(conversations)
     ties = broadcast_if_small(said.groupBy("conv_id", "turn").count().where("count > 1"))
     digested = lookup(said, ties, ["conv_id", "turn"], nulls_match=True).selectExpr(
         "conv_id",
         "turn",
-        "struct(xxhash64(1, role, text) AS high, xxhash64(2, role, text) AS low) AS digest",
+        "digest",
         "bigint(octet_length(text)) AS bytes",
         "if(count > 1, struct(role, text), NULL) AS tie",
     )
@@ -102,6 +99,16 @@ class PrefixTrie:
             ends.selectExpr("conv_id AS member", "nvl(host, conv_id) AS conv_id", "depth"),
         )
 
+    def node_texts(self, turns: DataFrame, conversations: DataFrame) -> DataFrame:
+        """The `nodes` with the `role` and `text` of their last turn, which are null for the root.
+
+        Together with `ends`, this holds all the conversations with every shared beginning only once. `turns` are
+        those that the trie was built from, and `conversations` the rows that `ordered_turns` made them of.
+        """
+        texts = _said(conversations).drop("turn").distinct()
+        digested = self.nodes.join(turns.where("depth > 0").select(*NODE, "digest"), NODE, "left")
+        return lookup(digested, never_broadcast(texts), ["conv_id", "digest"]).drop("digest")
+
     def report(self) -> DataFrame:
         """The `nodes` with `ends_sha256`: a digest of the ids that end there, ascending and joined by commas.
 
@@ -114,6 +121,14 @@ class PrefixTrie:
         return self.nodes.join(digests, NODE, "left").fillna(hashlib.sha256().hexdigest(), ["ends_sha256"])
 
 
+def _said(conversations: DataFrame) -> DataFrame:
+    role = F.coalesce(F.col("role").cast("string"), F.lit(""))
+    said = conversations.where("conv_id IS NOT NULL").select(
+        F.col("conv_id").cast("long"), F.col("turn").cast("long"), role.alias("role"), whole_text().alias("text")
+    )
+    return said.selectExpr("*", "struct(xxhash64(1, role, text) AS high, xxhash64(2, role, text) AS low) AS digest")
+
+
 def _with_totals_before(rows: DataFrame, order: list[str], how: str, totals: dict[str, str], span: int) -> DataFrame:
     """Add each of the `totals` over the earlier rows of the conversation, whose `order` starts with a number.
 
