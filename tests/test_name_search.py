@@ -12,7 +12,7 @@ from tests.comparing import assert_same_rows, rows_of
 from touchline.functions.spelling import BLOCK_RATIO, NameList
 from touchline.operators import name_search
 from touchline.operators.close_names import close_matches
-from touchline.operators.name_index import NameIndex
+from touchline.operators.name_index import FIRST_BAR, NameIndex
 from touchline.operators.name_search import best_matches, match_one_to_one
 from touchline.plans import catalogue
 from touchline.plans.club_names import cross_check_clubs
@@ -97,6 +97,12 @@ def test_a_misspelt_name_meets_few_names_and_still_finds_the_best(spark, given):
     assert dict(index.best_matches(floors).select("text", "match").collect()) == best
     assert sum(visit.names for visit in index.visits(floors).collect()) < len(texts) * len(targets) / 10
 
+    unguessed = floors.selectExpr("scope", "text", "0D AS floor")
+    assert dict(index.best_matches(unguessed).select("text", "match").collect()) == best
+    passes = floors.selectExpr("scope", "text", f"{FIRST_BAR}D AS floor"), index.with_raised_floors(unguessed)
+    met = sum(visit.names for asked in passes for visit in index.visits(asked).collect())
+    assert met < len(texts) * len(targets) / 3
+
 
 def test_matching_across_tiles_follows_the_greedy_order(spark, tiny_blocks):
     texts, targets = made_up_names(3, 24), made_up_names(4, 26)

@@ -25,6 +25,8 @@ from touchline.session import materialise
 RANKED_TOKENS = 10_000
 # Every name is also listed under this token, for the texts that are better off reading all names of some lengths.
 ANY_NAME = -1
+# A text with a lower floor first reads only the lists that could reach this score.
+FIRST_BAR = 0.8
 LIST = ["token", "length", "left"]
 
 
@@ -57,6 +59,21 @@ class NameIndex:
 
         Ties go to the lowest rank, and a source without any target gets no row.
         """
+        return self._best_in_reach(self.with_raised_floors(sources))
+
+    def with_raised_floors(self, sources: DataFrame) -> DataFrame:
+        """The sources with each low floor raised to the best score among the few names that might reach `FIRST_BAR`.
+
+        A floor is often low only because the first guess was poor, as for a slip of the finger under a wrong club.
+        """
+        source, sources = [*self._on, "text"], materialise(sources)
+        hopeful = sources.where(F.col("floor") < FIRST_BAR).withColumn("floor", F.lit(FIRST_BAR))
+        if hopeful.isEmpty():
+            return sources
+        tried = lookup(sources, self._best_in_reach(hopeful), source)
+        return tried.select(*source, F.greatest("floor", "score").alias("floor"))
+
+    def _best_in_reach(self, sources: DataFrame) -> DataFrame:
         key, visits = [*self._on, *LIST], materialise(self.visits(sources).drop("names"))
         visited = materialise(self._postings.join(broadcast_if_small(visits.select(key).distinct()), key, "semi"))
         found = best_matches(visits, visited, key).where("match IS NOT NULL")
