@@ -8,21 +8,30 @@ from pathlib import Path
 
 import pytest
 
-from touchline.sources.folders import OutputFolder
+from touchline.sources.folders import Folder, OutputFolder
 
 
 @contextmanager
 def stopped_at(table: str, holding: str = "") -> Iterator[None]:
     """The enclosed job must fail, because no write to `table` that mentions `holding` is published."""
-    publish = OutputFolder.publish
+    publish, move = OutputFolder.publish, Folder.move
 
-    def unreliable(folder: OutputFolder, staged: str, replaced=(), label=None) -> None:
-        if folder.path.endswith(f"/{table}") and holding in f"{label} {folder.names(staged)}":
+    def stop_if_meant(folder: Folder, mention: str) -> None:
+        if folder.path.endswith(f"/{table}") and holding in mention:
             raise RuntimeError("stopped by the test")
+
+    def unreliable_publish(folder: OutputFolder, staged: str, replaced=(), label=None) -> None:
+        stop_if_meant(folder, f"{label} {folder.names(staged)}")
         publish(folder, staged, replaced, label)
 
+    def unreliable_move(folder: Folder, source: str, target: str) -> None:
+        if "delivery=" in target:
+            stop_if_meant(folder, target)
+        move(folder, source, target)
+
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(OutputFolder, "publish", unreliable)
+        patch.setattr(OutputFolder, "publish", unreliable_publish)
+        patch.setattr(Folder, "move", unreliable_move)
         yield
 
 

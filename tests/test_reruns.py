@@ -14,6 +14,7 @@ from touchline.plans.player_table import open_player_table, publish_seasons
 from touchline.plans.stat_loading import SeasonStore
 from touchline.queries import backtests, crawl, market, statistics
 from touchline.queries.sql import statement
+from touchline.sources.delivery_table import DeliveryTable
 from touchline.sources.ledger import StaleOutput, UnfinishedRun
 from touchline.sources.stored_table import StoredTable
 from touchline.sources.tables import Inputs, Tables
@@ -22,10 +23,10 @@ from touchline.sources.tables import Inputs, Tables
 def test_no_club_page_is_appended_twice(spark, rough, tmp_path):
     with stopped_at("market_rows_loaded_pages"):
         crawl.market_rows_job(spark, rough.folder, tmp_path, seasons=["2024_2025"])
-    assert {row["season"] for row in rows_of(StoredTable(spark, tmp_path / "market_rows").read())} == {"2024_2025"}
+    assert {row["season"] for row in rows_of(DeliveryTable(spark, tmp_path / "market_rows").read())} == {"2024_2025"}
     for _ in range(2):
         assert_same_rows(crawl.market_rows_job(spark, rough.folder, tmp_path), crawl_by_hand.market_rows_job(rough))
-    quarantine = StoredTable(spark, tmp_path / "market_rows_quarantine").read()
+    quarantine = DeliveryTable(spark, tmp_path / "market_rows_quarantine").read()
     assert_same_rows(quarantine, crawl_by_hand.club_page_rejects(rough))
 
 
@@ -33,7 +34,7 @@ def test_no_transfer_page_is_appended_twice(spark, rough, tmp_path):
     with stopped_at("transfers_quarantine"):
         crawl.transfer_rows_job(spark, rough.folder, tmp_path, years=[2018])
     assert_same_rows(crawl.transfer_rows_job(spark, rough.folder, tmp_path), crawl_by_hand.transfer_rows_job(rough))
-    reasons = {row["reason"] for row in rows_of(StoredTable(spark, tmp_path / "transfers_quarantine").read())}
+    reasons = {row["reason"] for row in rows_of(DeliveryTable(spark, tmp_path / "transfers_quarantine").read())}
     assert reasons >= {"no_html", "no_buyer", "incomplete", "bad_money", "unknown_buyer", "ambiguous"}
 
 
@@ -63,8 +64,9 @@ def test_a_delivery_rebuilds_only_its_seasons_and_only_once(spark, rough, tmp_pa
 
 
 def test_a_repeated_delivery_of_squad_lists_is_not_appended_again(spark, rough, tmp_path):
-    with stopped_at("market_files", holding="scraped-2023"):
-        market.market_files_append(spark, rough.folder, tmp_path)
+    for point in ("season=2021_2022", "scraped-2023"):
+        with stopped_at("market_files", holding=point):
+            market.market_files_append(spark, rough.folder, tmp_path)
     totals = market.market_files_append(spark, rough.folder, tmp_path)
     assert_same_rows(totals, sql_rows(statement("market_files_append"), rough.folder))
     headers = {path.read_text().partition("\n")[0] for path in tmp_path.rglob("*.csv")}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.stopping import stopped_at, visible_files
 from touchline.sources.delivery_table import DeliveryTable
 from touchline.sources.folders import Folder
+from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.ledger import Ledger
 from touchline.sources.stored_table import StoredTable
 
@@ -22,20 +23,20 @@ def table(spark, tmp_path):
 
 def content(spark, table) -> list:
     """What another job would read, which must be what a plain Parquet reader sees."""
-    found = sorted(map(tuple, StoredTable(spark, table.path).read().collect()))
+    found = sorted(map(tuple, StoredTable(spark, table.path).read().drop("shard").collect()))
     plain = spark.read.schema("season string, n int").parquet(table.path).select("season", "n")
     assert sorted(map(tuple, plain.collect())) == found
     return found
 
 
 def test_a_label_is_written_once(spark, table, rows):
-    for label in ("first", "first", "second/half"):
-        table.append(rows(("007", 1)), label)
-    assert content(spark, table) == [("007", 1), ("007", 1)]
+    for label, row in ("first", ("007", 1)), ("first", ("007", 2)), ("second/half", ("008", 3)):
+        table.replace_partitions(rows(row), label)
+    assert content(spark, table) == [("007", 1), ("008", 3)]
 
 
 def test_replacing_leaves_other_partitions_and_can_empty_one(spark, table, rows):
-    table.append(rows(("a", 1), ("b/=c", 2), ("d [1]", 3)))
+    table.replace_partitions(rows(("a", 1), ("b/=c", 2), ("d [1]", 3)))
     table.replace_partitions(rows(("a", 4)), covering=["b/=c"])
     assert content(spark, table) == [("a", 4), ("d [1]", 3)]
     table.replace(rows())
@@ -43,7 +44,7 @@ def test_replacing_leaves_other_partitions_and_can_empty_one(spark, table, rows)
 
 
 def test_a_table_opened_by_its_path_keeps_its_partitions(spark, table, rows):
-    table.append(rows(("a", 1), ("b", 2)))
+    table.replace_partitions(rows(("a", 1), ("b", 2)))
     reopened = StoredTable(spark, table.path)
     reopened.replace(reopened.read())
     reopened.replace_partitions(rows(("a", 3)))
@@ -51,7 +52,7 @@ def test_a_table_opened_by_its_path_keeps_its_partitions(spark, table, rows):
 
 
 def test_files_that_were_never_published_stay_invisible(spark, table, rows):
-    table.append(rows(("a", 1)))
+    table.replace_partitions(rows(("a", 1)))
     with stopped_at("table"):
         table.replace_partitions(rows(("a", 2)))
     assert content(spark, table) == [("a", 1)]
@@ -59,7 +60,7 @@ def test_files_that_were_never_published_stay_invisible(spark, table, rows):
 
 @pytest.mark.parametrize("renames", range(1, 6))
 def test_a_stop_between_renames_is_made_good_by_the_next_job(spark, table, rows, renames):
-    table.append(rows(("a", 1), ("b", 1)))
+    table.replace_partitions(rows(("a", 1), ("b", 1)))
     move, allowed = Folder.move, iter(range(renames))
 
     def unreliable(folder: Folder, source: str, target: str) -> None:
@@ -74,40 +75,51 @@ def test_a_stop_between_renames_is_made_good_by_the_next_job(spark, table, rows,
 
 
 def test_rows_of_another_shape_are_refused(spark, table, rows):
-    table.append(rows(("a", 1)))
+    table.replace_partitions(rows(("a", 1)))
     with pytest.raises(ValueError, match="do not fit"):
-        table.append(rows(("a", 2)).withColumnRenamed("n", "m"))
+        table.replace_partitions(rows(("a", 2)).withColumnRenamed("n", "m"))
     assert content(spark, table) == [("a", 1)]
 
 
 def test_a_second_creator_cannot_undo_the_first(spark, table, rows):
     rival = StoredTable(spark, table.path, ["season"])
-    table.append(rows(("a", 1)))
+    table.replace_partitions(rows(("a", 1)))
     with pytest.raises(FileExistsError):
-        rival.append(rows(("a", 2)))
+        rival.replace_partitions(rows(("a", 2)))
     assert content(spark, table) == [("a", 1)]
 
 
 @pytest.mark.parametrize("adding_up", [False, True])
-def test_upserts_leave_one_row_per_key(spark, table, rows, adding_up):
+def test_upserts_leave_one_row_per_key(spark, rows, tmp_path, adding_up):
     def added(stored, changes):
         return stored.union(changes).groupBy("season").agg(F.expr("int(sum(n)) AS n"))
 
-    table.upsert(rows(("a %/+", 10), ("b", 7)), ["season"], "first")
+    table = KeyedTable(spark, tmp_path, ["season"], ["season"])
+    table.upsert(rows(("a %/+", 10), ("b", 7)), "first")
     for n, total in ((1, 11), (2, 13), (2, 13), (3, 16)):
-        table.upsert(rows(("a %/+", n)), ["season"], f"change {n}", added if adding_up else None)
+        table.upsert(rows(("a %/+", n)), f"change {n}", added if adding_up else None)
         assert content(spark, table) == [("a %/+", total if adding_up else n), ("b", 7)]
 
 
-def test_an_upsert_rewrites_only_the_files_of_its_keys_and_its_marker_does_not_grow(spark, table, rows, tmp_path):
-    everything = [("a", n) for n in range(100)]
-    table.upsert(rows(*everything), ["n"], file_rows=10)
+def test_an_upsert_rewrites_only_the_files_of_its_keys_and_its_marker_does_not_grow(spark, rows, tmp_path):
+    everything = [(season, n) for season in "ab" for n in range(100)]
+    KeyedTable(spark, tmp_path, ["season", "n"], ["season"], buckets=5).upsert(rows(*everything))
+    table = KeyedTable(spark, tmp_path, ["season", "n"], ["season"])
     for n in range(0, 40, 10):
-        before = visible_files(tmp_path / "table")
-        table.upsert(rows(("a", n)), ["n"], f"batch-{n:02d}", file_rows=10)
-        assert len(before) == 10 and len(before - visible_files(tmp_path / "table")) == 1
+        before = visible_files(tmp_path)
+        table.upsert(rows(("a", n)), f"batch-{n:02d}")
+        assert len(before) == 10 and len(before - visible_files(tmp_path)) == 1
     assert content(spark, table) == everything
-    assert len({path.stat().st_size for path in (tmp_path / "table/_published").glob("batch-*")}) == 1
+    assert len({path.stat().st_size for path in (tmp_path / "_published").glob("batch-*")}) == 1
+
+
+def test_a_key_may_be_null_and_may_move_to_another_partition(spark, rows, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["n"], ["season"])
+    for changes in [], [("a", 1), ("a", 2), ("a", None)], [], [("b", 1), ("c", None)]:
+        table.upsert(rows(*changes))
+    assert content(spark, table) == sorted(table.read().collect()) == [("a", 2), ("b", 1), ("c", None)]
+    with pytest.raises(ValueError, match="not keyed by"):
+        KeyedTable(spark, tmp_path, ["season"], ["season"])
 
 
 def test_reading_a_missing_table_says_so(table):
@@ -127,6 +139,14 @@ def test_a_delivery_appears_whole_and_only_once(spark, rows, tmp_path):
     assert spark.read.parquet(str(tmp_path)).select("delivery", "n").collect() == [("1/2", 1)]
 
 
+def test_runs_without_a_name_are_numbered_and_leave_earlier_files_alone(spark, rows, tmp_path):
+    DeliveryTable(spark, tmp_path, ["season"]).append(rows(("a", 1)))
+    first = visible_files(tmp_path)
+    DeliveryTable(spark, tmp_path, ["season"]).append(rows(("a", 2)))
+    assert first < visible_files(tmp_path)
+    assert sorted(spark.read.parquet(str(tmp_path)).select("delivery", "n").collect()) == [("run-1", 1), ("run-2", 2)]
+
+
 def test_parts_left_by_a_stopped_task_stay_unfinished_through_another(spark, tmp_path):
     old, new = ({part: {"rows": rows} for part in (1, 2, 3)} for rows in ("old", "new"))
     ledger = Ledger(spark, tmp_path)

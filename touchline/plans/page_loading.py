@@ -13,9 +13,10 @@ from touchline.operators.joins import broadcast_if_small, lookup
 from touchline.plans import crawl
 from touchline.plans.transfers import KnownPlayers
 from touchline.session import concurrently, materialise
+from touchline.sources.delivery_table import DeliveryTable
+from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.lookups import CodeLists
 from touchline.sources.pages import read_club_pages, read_transfer_pages
-from touchline.sources.stored_table import UPSERTED_FILE_ROWS, StoredTable
 
 
 def load_market_rows(
@@ -74,9 +75,9 @@ class _PageLedger:
 
     def __init__(self, spark: SparkSession, folder: str, name: str, partition: str):
         self._spark = spark
-        self._rows = StoredTable(spark, f"{folder}/{name}", [partition])
-        self._quarantine = StoredTable(spark, f"{folder}/{name}_quarantine")
-        self._loaded = StoredTable(spark, f"{folder}/{name}_loaded_pages")
+        self._rows = DeliveryTable(spark, f"{folder}/{name}", [partition])
+        self._quarantine = DeliveryTable(spark, f"{folder}/{name}_quarantine")
+        self._loaded = DeliveryTable(spark, f"{folder}/{name}_loaded_pages")
 
     def new_pages(self, pages: DataFrame) -> DataFrame:
         """The ids are compared first, so that the markup of loaded pages is not shuffled for a few new ones."""
@@ -90,31 +91,31 @@ class _PageLedger:
         self._loaded.append(pages.select("page_id"))
         return self._rows.read()
 
-    def _add(self, table: StoredTable, rows: DataFrame) -> None:
+    def _add(self, table: DeliveryTable, rows: DataFrame) -> None:
         table.append(self._absent_from(table, rows))
 
     @staticmethod
-    def _absent_from(table: StoredTable, rows: DataFrame) -> DataFrame:
+    def _absent_from(table: DeliveryTable, rows: DataFrame) -> DataFrame:
         if not table.exists:
             return rows
         return lookup(rows, table.read().select("page_id").distinct(), ["page_id"], "anti")
 
 
 class CurrentSquads:
-    """The rows of each club url's latest usable fetch, stored by season in files that are sorted by url."""
+    """The rows of each club url's latest usable fetch, stored in shards by url and there by season."""
 
-    def __init__(self, spark: SparkSession, path: str, codes: CodeLists, file_rows: int = UPSERTED_FILE_ROWS):
-        self._codes, self._file_rows = codes, file_rows
-        self.table = StoredTable(spark, path, ["season"])
+    def __init__(self, spark: SparkSession, path: str, codes: CodeLists, buckets: int = 0):
+        self._codes = codes
+        self.table = KeyedTable(spark, path, ["url"], ["season"], buckets)
 
     def merge(self, pages: DataFrame) -> None:
-        """Apply a batch of pages, rewriting only the files that hold one of its urls.
+        """Apply a batch of pages, rewriting only the shards of its urls.
 
         A failed or empty fetch has no rows and so displaces nothing. The outcome does not depend on
         the order of batches, and a page that is stored already wins against its own copy.
         """
         fetched = materialise(_latest_fetches(crawl.market_rows(read_club_pages(pages), self._codes)))
-        self.table.upsert(fetched, ["url"], combine=_latest_fetches, file_rows=self._file_rows)
+        self.table.upsert(fetched, combine=_latest_fetches)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -1,8 +1,7 @@
-"""Tables that only grow, by one folder for each delivery or batch of a stream."""
+"""Tables that only grow, by one folder for each delivery, run of a job or batch of a stream."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from urllib.parse import quote
 
@@ -25,23 +24,29 @@ class DeliveryTable:
         self._spark, self._folder, self._partition_by = spark, Folder(spark, path), list(partition_by)
         self.path = self._folder.path
 
+    @property
+    def exists(self) -> bool:
+        return self._folder.exists(SCHEMA_FILE)
+
     def has(self, delivery: object) -> bool:
-        return self._folder.exists(_folder_of(delivery))
+        return self._folder.exists(delivery_folder(delivery))
 
-    def append(self, rows: DataFrame, delivery: object) -> None:
-        if self.has(delivery):
+    def append(self, rows: DataFrame, delivery: object | None = None) -> None:
+        """Add rows, creating the table if it is missing. A delivery without a name is numbered as the next run."""
+        if delivery is None:
+            delivery = f"run-{len(self._folder.names()) + 1}"
+        elif self.has(delivery):
             return
-        if not self._folder.exists(SCHEMA_FILE):
+        if not self.exists:
             self._folder.write_json(SCHEMA_FILE, rows.schema.toNullable().jsonValue())
-        draft = f"_drafts/{uuid.uuid4().hex}"
-        rows.select(self._schema.names).write.parquet(f"{self.path}/{draft}", partitionBy=self._partition_by)
-        self._folder.move(draft, _folder_of(delivery))
+        writer = rows.to(self._schema).write.partitionBy(*self._partition_by)
+        self._folder.move(self._folder.stage(writer.parquet), delivery_folder(delivery))
 
-    def read(self) -> DataFrame:
-        """The rows of all deliveries, with the columns and types that they were written with."""
-        if not self._folder.exists(SCHEMA_FILE):
+    def read(self, declared: str | None = None) -> DataFrame:
+        """All deliveries with a `declared` schema, or else with the columns and types that they were written with."""
+        if not self.exists:
             raise FileNotFoundError(f"nothing has been delivered to {self.path}")
-        schema = self._schema
+        schema = StructType.fromDDL(declared) if declared else self._schema
         return self._spark.read.schema(schema).parquet(self.path).to(schema)
 
     @property
@@ -49,5 +54,5 @@ class DeliveryTable:
         return StructType.fromJson(self._folder.read_json(SCHEMA_FILE))
 
 
-def _folder_of(delivery: object) -> str:
+def delivery_folder(delivery: object) -> str:
     return f"delivery={quote(str(delivery), safe='')}"

@@ -43,6 +43,12 @@ class Folder:
             stream.close()
         self.move(draft, relative)
 
+    def stage(self, write: Callable[[str], None]) -> str:
+        """Have `write` fill a new hidden subfolder, given by its full path, and return its relative one."""
+        staged = f"_staged/{uuid.uuid4().hex}"
+        write(f"{self.path}/{staged}")
+        return staged
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or subfolder. An existing target is never replaced."""
         destination = self._at(target)
@@ -58,10 +64,10 @@ class Folder:
 
 
 class OutputFolder(Folder):
-    """A folder whose visible content is always finished output, so that any reader can be pointed at it.
+    """A folder whose entries are replaced as a whole, as by Spark's partition overwrite, but without deleting them.
 
-    New files are written under `_staged` and then renamed into place. What they replace is kept under `_replaced`.
-    A small marker stands while the renaming lasts; if a job stops there, the next one to open the folder finishes it.
+    What is replaced is kept under `_replaced`. A small marker stands while the renaming lasts; if a job stops there,
+    the next one to open the folder finishes it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -73,30 +79,20 @@ class OutputFolder(Folder):
         """Whether a write with this label has been published."""
         return self.exists(f"_published/{quote(label, safe='')}")
 
-    def stage(self, write: Callable[[str], None]) -> str:
-        """Have `write` fill a new hidden subfolder, given by its full path, and return its relative one."""
-        staged = f"_staged/{uuid.uuid4().hex}"
-        write(f"{self.path}/{staged}")
-        return staged
-
     def publish(self, staged: str, replaced: Iterable[str] = (), label: str | None = None) -> None:
-        """Put the content of a staged subfolder in place of the `replaced` files and subfolders."""
+        """Put the entries of a staged subfolder in place of the `replaced` ones."""
         write = staged.removeprefix("_staged/")
         marker = {"replaced": list(replaced), "label": label or write}
         self.write_json(f"_pending/{write}", marker)
         self._finish(write, **marker)
 
     def _finish(self, write: str, replaced: list[str], label: str) -> None:
-        for name in replaced:
-            if not self.exists(kept := f"_replaced/{write}/{name}"):
-                self.move(name, kept)
-        self._merge(f"_staged/{write}", "")
+        for name in set(replaced) - set(self.names(f"_replaced/{write}")):
+            self.move(name, f"_replaced/{write}/{name}")
+        for name in self.names(f"_staged/{write}"):
+            self.move(f"_staged/{write}/{name}", name)
         self.move(f"_pending/{write}", f"_published/{quote(label, safe='')}")
 
-    def _merge(self, source: str, target: str) -> None:
-        for name in self.names(source):
-            (self._merge if self.exists(f"{target}/{name}") else self.move)(f"{source}/{name}", f"{target}/{name}")
-
 
 class Notes:
     """A small JSON value, kept as numbered files of which the last one counts."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from urllib.parse import unquote
 
@@ -12,35 +12,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.operators.frames import collect_small, distinct_values
-from touchline.operators.joins import lookup
 from touchline.sources.folders import Notes, OutputFolder
 
 WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-# An upsert rewrites the files that hold a changed key, so their size bounds the cost of a change.
-UPSERTED_FILE_ROWS = 100_000
-
 
 class StoredTable:
     """An ordinary folder of partitioned files, which `spark.read.parquet(path)` reads as well as `read()` does.
 
     A write may carry a `label`, such as a delivery or batch name; repeating a label does nothing. The partition
-    columns and file format are fixed by the first write, so a table can be opened by its path alone.
+    columns are fixed by the first write, so a table can be opened by its path alone.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self._spark, self._folder, self._lock = spark, OutputFolder(spark, path), threading.Lock()
         self.path = self._folder.path
         self._notes = Notes(spark, f"{self.path}/_schema")
-        wanted = {"partitionBy": list(partition_by), "format": file_format, "options": dict(options or {})}
-        self._layout = self._notes.latest["layout"] if self.exists else wanted
+        self._layout = self._notes.latest["layout"] if self.exists else {"partitionBy": list(partition_by)}
 
     @property
     def exists(self) -> bool:
@@ -54,17 +42,13 @@ class StoredTable:
         if not self.exists:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = StructType.fromDDL(declared) if declared else self._schema
-        return self._load(schema, [self.path])
+        return self._spark.read.schema(schema).parquet(self.path).to(schema)
 
     def read_touched_by(self, rows: DataFrame) -> DataFrame:
         """Only the partitions, by the first partition column, for which `rows` has rows."""
         column = self._layout["partitionBy"][0]
         return self.read().where(F.col(column).isin(distinct_values(rows, column)))
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows, creating the table if it is missing."""
-        self._write(self._fitted(rows), label, replaced=lambda written: [])
-
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make `rows` the whole table."""
         self._write(rows, label, replaced=lambda written: self._folder.names())
@@ -73,52 +57,15 @@ class StoredTable:
         """Replace the values of the first partition column that occur in `rows` or in `covering`."""
 
         def partitions(written: list[str]) -> list[str]:
-            values = {*map(str, covering), *map(_value, written)}
-            return [name for name in self._folder.names() if _value(name) in values]
+            values = {*map(str, covering), *map(partition_value, written)}
+            return [name for name in self._folder.names() if partition_value(name) in values]
 
         self._write(self._fitted(rows), label, replaced=partitions)
 
-    def upsert(
-        self,
-        changes: DataFrame,
-        key: Sequence[str],
-        label: str | None = None,
-        combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-        file_rows: int = UPSERTED_FILE_ROWS,
-    ) -> None:
-        """Let `changes` take the place of the stored rows with their `key`, rewriting only the files with such rows.
-
-        With `combine`, those files' rows and the changes become `combine(rows, changes)` instead. The changes are
-        read several times, so they should be stored.
-        """
-        if self.has(label):
-            return
-        files = self._files_with(changes.select(*key).distinct()) if self.exists else []
-        if files:
-            stored = self._load(self._schema, [f"{self.path}/{name}" for name in files])
-            unchanged = lookup(stored, changes.select(*key).distinct(), key, "anti", nulls_match=True)
-            changes = combine(stored, changes) if combine else unchanged.unionByName(changes)
-        ordered = self._fitted(changes).hint("rebalance", *key).sortWithinPartitions(*self._layout["partitionBy"], *key)
-        self._write(ordered, label, replaced=lambda written: files, maxRecordsPerFile=file_rows)
-
     @property
     def _schema(self) -> StructType:
         return StructType.fromJson(self._notes.latest["schema"])
 
-    def _load(self, schema: StructType, paths: list[str]) -> DataFrame:
-        reader = self._spark.read.options(basePath=self.path, **self._layout["options"])
-        return reader.load(paths, self._layout["format"], schema).to(schema)
-
-    def _files_with(self, keys: DataFrame) -> list[str]:
-        """Only key columns are scanned, and only in the partitions that the keys name."""
-        partitions = self._layout["partitionBy"]
-        stored = self._load(self._schema, [self.path]).select(*keys.columns, "_metadata.file_path")
-        for column in set(partitions) & set(keys.columns):
-            stored = stored.where(F.col(column).isin(distinct_values(keys, column)) | F.isnull(column))
-        found = lookup(stored, keys, keys.columns, "semi", nulls_match=True).select("file_path").distinct()
-        uris = collect_small(found, "the list of files that one batch changes")
-        return [unquote("/".join(uri.split("/")[-1 - len(partitions) :])) for (uri,) in uris]
-
     def _fitted(self, rows: DataFrame) -> DataFrame:
         """The rows with their columns in the table's order. Rows of another shape are refused."""
         if not self.exists:
@@ -128,15 +75,13 @@ class StoredTable:
             raise ValueError(f"the rows do not fit the table at {self.path}: {sorted(ours ^ theirs)}")
         return rows.to(self._schema)
 
-    def _write(self, rows: DataFrame, label: str | None, replaced: Callable[[list[str]], list[str]], **more) -> None:
+    def _write(self, rows: DataFrame, label: str | None, replaced: Callable[[list[str]], list[str]]) -> None:
         """Write the rows, and publish them in place of what `replaced` picks, given the names written."""
         if self.has(label):
             return
-        layout = self._layout
-        writer = self._arranged(rows).write.format(layout["format"]).partitionBy(*layout["partitionBy"])
-        writer = writer.options(**layout["options"], **WITHOUT_SUCCESS_FILE, **more)
-        staged = self._folder.stage(partial(self._save, writer))
-        note = {"layout": layout, "schema": rows.schema.toNullable().jsonValue()}
+        writer = self._arranged(rows).write.format("parquet").options(**WITHOUT_SUCCESS_FILE)
+        staged = self._folder.stage(partial(self._save, writer.partitionBy(*self._layout["partitionBy"])))
+        note = {"layout": self._layout, "schema": rows.schema.toNullable().jsonValue()}
         with self._lock:
             if note != self._notes.latest:
                 self._notes.add(note)
@@ -149,5 +94,5 @@ class StoredTable:
         writer.save(path)
 
 
-def _value(partition_folder: str) -> str:
+def partition_value(partition_folder: str) -> str:
     return unquote(partition_folder.partition("=")[2])

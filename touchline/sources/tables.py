@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.sources.delivery_table import DeliveryTable
 from touchline.sources.folders import Folder
 from touchline.sources.kind_tables import KindTables
 from touchline.sources.lookups import CodeLists, RateRule, StatLayout
@@ -81,8 +82,9 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.inputs.paths:
-            if (table := StoredTable(self.spark, self.path(name))).exists:
-                return _with_ids_required(table.read(SCHEMAS.get(name)), table.path)
+            for kind_of_table in (StoredTable, DeliveryTable):
+                if (table := kind_of_table(self.spark, self.path(name))).exists:
+                    return _with_ids_required(table.read(SCHEMAS.get(name)), table.path)
             if name == "stat_rows" and (kinds := KindTables(self.spark, self.path(name), self.layout)).exist:
                 return kinds.read().to(StructType.fromDDL(SCHEMAS[name]))
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read

@@ -13,9 +13,9 @@ from touchline.plans.market import MARKET_PLAYER, last_clubs
 from touchline.plans.transfers import KnownPlayers
 from touchline.session import concurrently, materialise
 from touchline.sources.delivery_table import DeliveryTable
+from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.lookups import CodeLists
 from touchline.sources.pages import parse_club_pages, read_club_pages, read_transfer_pages
-from touchline.sources.stored_table import StoredTable
 from touchline.streaming.job import StreamJob
 
 SIGNING = ["transfer_year", "squad_in", "player_in", "nation_in", "squad_out"]
@@ -38,16 +38,16 @@ def follow_club_pages(pages: DataFrame, codes: CodeLists, output_dir: str) -> St
 
 def follow_crawl_progress(pages: DataFrame, output_dir: str) -> StreamJob:
     """Keep the crawl's daily figures in `crawl_progress`. A late page corrects the day it belongs to."""
-    table = StoredTable(pages.sparkSession, f"{output_dir}/crawl_progress", ["season"])
+    table = KeyedTable(pages.sparkSession, f"{output_dir}/crawl_progress", crawl.CRAWL_DAY, ["season"])
     days = crawl.daily_progress(parse_club_pages(spread(pages)))
-    return StreamJob(days, lambda changed, label: table.upsert(changed, crawl.CRAWL_DAY, label), table, "update")
+    return StreamJob(days, table.upsert, table, "update")
 
 
 def follow_last_clubs(market_rows: DataFrame, output_dir: str) -> StreamJob:
     """Keep each player's owning club and value in `last_clubs`."""
-    table = StoredTable(market_rows.sparkSession, f"{output_dir}/last_clubs", ["season"])
+    table = KeyedTable(market_rows.sparkSession, f"{output_dir}/last_clubs", MARKET_PLAYER, ["season"])
     latest = last_clubs(market_rows)
-    return StreamJob(latest, lambda changed, label: table.upsert(changed, MARKET_PLAYER, label), table, "update")
+    return StreamJob(latest, table.upsert, table, "update")
 
 
 def follow_transfer_pages(pages: DataFrame, entries: DataFrame, codes: CodeLists, output_dir: str) -> StreamJob:
@@ -55,7 +55,7 @@ def follow_transfer_pages(pages: DataFrame, entries: DataFrame, codes: CodeLists
 
     The table also notes that sighting's `page_id` and `row_no`, which decide between equally late ones.
     """
-    table = StoredTable(pages.sparkSession, f"{output_dir}/signings", ["transfer_year"])
+    table = KeyedTable(pages.sparkSession, f"{output_dir}/signings", SIGNING, ["transfer_year"])
     known = KnownPlayers(entries, codes)
 
     def across_batches(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def follow_transfer_pages(pages: DataFrame, entries: DataFrame, codes: CodeLists
         accepted = crawl.checked_arrivals(parsed, known, codes).where("reason IS NULL")
         seen = accepted.selectExpr("*", "fetched_at AS first_seen", "fetched_at AS last_seen")
         signings = materialise(_latest_sightings(seen, sightings="count(DISTINCT page_id)"))
-        table.upsert(signings, SIGNING, label, across_batches)
+        table.upsert(signings, label, across_batches)
 
     return StreamJob(read_transfer_pages(spread(pages)), handle, table)
 

@@ -10,9 +10,10 @@ from touchline.plans.backtest_reports import CELLS, cell_counts
 from touchline.plans.recommend import Recommender
 from touchline.session import concurrently, materialise
 from touchline.sources.delivery_table import DeliveryTable
-from touchline.sources.stored_table import StoredTable
+from touchline.sources.keyed_table import KeyedTable
 from touchline.streaming.job import StreamJob
 
+YEAR = ["transfer_year"]
 RUNNING_COUNTS = ["signings", "without_starters", *CELLS]
 
 
@@ -34,7 +35,7 @@ def follow_requests(requests: DataFrame, recommender: Recommender, output_dir: s
 
 def follow_backtest(transfers: DataFrame, backtest: Backtest, output_dir: str) -> StreamJob:
     """Keep a confusion matrix per year in `running_confusion`, by adding each batch's counts to it."""
-    table = StoredTable(transfers.sparkSession, f"{output_dir}/running_confusion", ["transfer_year"])
+    table = KeyedTable(transfers.sparkSession, f"{output_dir}/running_confusion", YEAR, YEAR, buckets=1)
 
     def handle(recorded: DataFrame, label: str) -> None:
         seen = recorded.groupBy("transfer_year").agg(
@@ -42,7 +43,7 @@ def follow_backtest(transfers: DataFrame, backtest: Backtest, output_dir: str) -
         )
         outcomes = [F.expr("count_if(starter_id IS NULL) AS without_starters"), *cell_counts()]
         scored = backtest.trial(recorded).results().groupBy("transfer_year").agg(*outcomes)
-        table.upsert(materialise(_added_up(seen, scored)), ["transfer_year"], label, combine=_added_up)
+        table.upsert(materialise(_added_up(seen, scored)), label, combine=_added_up)
 
     return StreamJob(transfers, handle, table, has_state=False)
 

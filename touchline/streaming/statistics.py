@@ -10,8 +10,8 @@ from touchline.plans.stat_lines import PLAYER_SEASON, STANDARD_KIND, player_line
 from touchline.plans.totals import exact_total, with_rates
 from touchline.session import concurrently, materialise
 from touchline.sources.delivery_table import DeliveryTable
+from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.lookups import CodeLists, RateRule, StatLayout
-from touchline.sources.stored_table import StoredTable
 from touchline.streaming.job import StreamJob
 
 RUNNING_TOTALS = ("mins", "min_90", "gls", "ast")
@@ -41,7 +41,7 @@ def follow_player_totals(stat_rows: DataFrame, layout: StatLayout, codes: CodeLi
     carries those `club_lines`, so a change at one club needs nothing but that row.
     """
     player = list(PLAYER_SEASON)
-    table = StoredTable(stat_rows.sparkSession, f"{output_dir}/player_totals", ["season"])
+    table = KeyedTable(stat_rows.sparkSession, f"{output_dir}/player_totals", player, ["season"])
     cells = F.struct(*[layout.cell(STANDARD_KIND, metric).alias(metric) for metric in RUNNING_TOTALS])
     latest = (
         player_lines(stat_rows, layout, codes, STANDARD_KIND)
@@ -51,7 +51,7 @@ def follow_player_totals(stat_rows: DataFrame, layout: StatLayout, codes: CodeLi
     )
 
     def handle(changed: DataFrame, label: str) -> None:
-        table.upsert(materialise(_totals(changed)), player, label, combine=_revised)
+        table.upsert(materialise(_totals(changed)), label, combine=_revised)
 
     return StreamJob(latest, handle, table, "update")
 
