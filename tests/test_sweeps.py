@@ -83,3 +83,17 @@ def test_swept_lists_are_exact(vectors, points, sizes, asked):
         for place, other in enumerate(ranked_others(cosines, row)[: 3 + row % 3], 1)
     ]
     assert_same_rows(found.select("query_id", "id", "place", "similarity"), expected)
+
+
+def test_only_shortlists_that_can_reach_the_recall_are_rescored(spark, given, tmp_path, monkeypatch):
+    calls, rescored = [], QuantisedIndex.rescored
+
+    def in_parts(*arguments):
+        calls.append(arguments)
+        return rescored(*arguments, sizes=Sizes(sweep_block=16))
+
+    monkeypatch.setattr(QuantisedIndex, "rescored", in_parts)
+    entries = Tables(spark, given.folder)["player_seasons"].where("season = '2013_2014'")
+    found = neighbour_tables.store_approximate_neighbours(entries, tmp_path, effort=0.125)
+    assert len(calls) == 1 and StoredTable(spark, tmp_path / "neighbour_recall").read().first()["recall"] >= 0.95
+    assert_same_rows(found, similarity.as_neighbours(rescored(*calls[0])))
