@@ -97,3 +97,10 @@ def test_only_shortlists_that_can_reach_the_recall_are_rescored(spark, given, tm
     found = neighbour_tables.store_approximate_neighbours(entries, tmp_path, effort=0.125)
     assert len(calls) == 1 and StoredTable(spark, tmp_path / "neighbour_recall").read().first()["recall"] >= 0.95
     assert_same_rows(found, similarity.as_neighbours(rescored(*calls[0])))
+
+
+def test_swept_shortlists_are_the_same(tables, season):
+    shortlists = partial(replacements.cheaper_shortlists, season, WeightedTerms.of(tables["value_model"]))
+    expected = rows_of(shortlists())
+    assert expected
+    assert_same_rows(shortlists(sizes=IN_PARTS), expected)
