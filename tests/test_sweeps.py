@@ -104,3 +104,9 @@ def test_swept_shortlists_are_the_same(tables, season):
     expected = rows_of(shortlists())
     assert expected
     assert_same_rows(shortlists(sizes=IN_PARTS), expected)
+
+
+def test_swept_lookalike_counts_are_the_same(season):
+    expected = rows_of(lookalikes.count_lookalikes(season))
+    assert max(row["lookalikes"] for row in expected) > 2
+    assert_same_rows(lookalikes.count_lookalikes(season, sizes=IN_PARTS), expected)

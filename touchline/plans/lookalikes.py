@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from touchline.operators.batches import Columns, columns_of, schema_of, to_value
 from touchline.operators.components import connected_components
 from touchline.operators.joins import lookup, never_broadcast
 from touchline.operators.ranking import top_per_group
-from touchline.operators.vector_search import Sizes, own_places, products, scan_above
+from touchline.operators.vector_search import Sizes, own_places, products, scan_above, thin_copies
 from touchline.plans.features import FeatureSpace
 from touchline.plans.similarity import SEASON, as_queries, neighbours, season_vectors
 from touchline.session import materialise, materialise_as_table
@@ -72,8 +73,9 @@ def count_lookalikes(entries: DataFrame, at_least: float = LOOKALIKE_SIMILARITY,
             yield {"entry_id": chunk["query_id"], "alike": counts} | columns_of(others, ["id", "price"], cheapest)
 
     schema = schema_of(starters, ["id", "price"], "entry_id long, alike long")
+    thin_out = partial(thin_copies, on=SEASON, most=2, thin=_without_surplus_copies)
     counts = (
-        scan_above(as_queries(starters), starters, SEASON, cutoff, count, schema, sizes, _without_surplus_copies)
+        scan_above(as_queries(starters), starters, SEASON, cutoff, count, schema, sizes, thin_out)
         .groupBy("entry_id")
         .agg(
             F.expr("sum(alike) - 1 AS others"),
