@@ -110,3 +110,9 @@ def test_swept_lookalike_counts_are_the_same(season):
     expected = rows_of(lookalikes.count_lookalikes(season))
     assert max(row["lookalikes"] for row in expected) > 2
     assert_same_rows(lookalikes.count_lookalikes(season, sizes=IN_PARTS), expected)
+
+
+def test_swept_lookalike_pools_are_the_same(season, monkeypatch):
+    expected = rows_of(lookalikes.lookalike_pools(season))
+    monkeypatch.setattr(similarity, "TopK", partial(TopK, sizes=IN_PARTS))
+    assert_same_rows(lookalikes.lookalike_pools(season), expected)
