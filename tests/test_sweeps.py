@@ -116,3 +116,11 @@ def test_swept_lookalike_pools_are_the_same(season, monkeypatch):
     expected = rows_of(lookalikes.lookalike_pools(season))
     monkeypatch.setattr(similarity, "TopK", partial(TopK, sizes=IN_PARTS))
     assert_same_rows(lookalikes.lookalike_pools(season), expected)
+
+
+def test_a_rollouts_shortlists_join_no_unit_vectors(tables, season, monkeypatch):
+    model = WeightedTerms.of(tables["value_model"])
+    unpriced = pricing.Unpriced(season, tables["scout_requests"], tables["transfers"])
+    monkeypatch.setattr(pricing.SimilarPlayers, "vectors", property(lambda self: pytest.fail("vectors were joined")))
+    found = unpriced.shortlists(price_list(season, model))
+    assert_same_rows(found.drop("season"), replacements.cheaper_shortlists(season, model))
