@@ -124,3 +124,13 @@ def test_a_rollouts_shortlists_join_no_unit_vectors(tables, season, monkeypatch)
     monkeypatch.setattr(pricing.SimilarPlayers, "vectors", property(lambda self: pytest.fail("vectors were joined")))
     found = unpriced.shortlists(price_list(season, model))
     assert_same_rows(found.drop("season"), replacements.cheaper_shortlists(season, model))
+
+
+@pytest.mark.parametrize("broadcast_rows", [10_000, 0], ids=["pairs broadcast", "pairs shuffled"])
+def test_swept_places_equal_positions_in_the_sorted_lists(spark, vectors, points, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(list_places, "BROADCAST_ROWS", broadcast_rows)
+    cosines = points @ points.T
+    placed = [(row, other, place) for row in range(8) for place, other in enumerate(ranked_others(cosines, row), 1)]
+    asked = [(row, other, float(cosines[row, other])) for row, other, _ in placed[::50]]
+    pairs = spark.createDataFrame(asked, ["query_id", "id", "similarity"])
+    assert sorted(list_places.list_places(pairs, vectors, ["scope"], sizes=SWEPT).collect()) == sorted(placed[::50])
