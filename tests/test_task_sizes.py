@@ -31,3 +31,16 @@ def test_more_examples_make_training_tasks_larger_before_they_make_more(spark):
     examples = labelled_examples(entries.withColumn("market_value", F.col("entry_id") + 1), [])
     assert (examples.count(), examples.rdd.getNumPartitions()) == (100_000, 12)
     assert [training_tasks(count) for count in (0, 12_000, 2_400_000, 14_000_000)] == [1, 3, 12, 70]
+
+
+def test_each_years_cut_lists_are_searched_among_its_own_season(spark, rough, monkeypatch):
+    searched, list_places = [], backtest.list_places
+
+    def noting_seasons(pairs, vectors, *arguments):
+        searched.append(distinct_values(vectors, "season"))
+        return list_places(pairs, vectors, *arguments)
+
+    monkeypatch.setattr(backtest, "list_places", noting_seasons)
+    first, second, *_ = sorted({entry["season"] for entry in rough["player_seasons"]})
+    backtests.transfer_backtest_top_k(spark, rough.folder, years=[int(first[-4:]), int(second[-4:])])
+    assert sorted(searched) == [[first], [second]]
