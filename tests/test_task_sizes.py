@@ -44,3 +44,23 @@ def test_each_years_cut_lists_are_searched_among_its_own_season(spark, rough, mo
     first, second, *_ = sorted({entry["season"] for entry in rough["player_seasons"]})
     backtests.transfer_backtest_top_k(spark, rough.folder, years=[int(first[-4:]), int(second[-4:])])
     assert sorted(searched) == [[first], [second]]
+
+
+def test_the_centres_of_a_large_group_are_trained_on_a_bounded_sample(spark, monkeypatch):
+    samples = []
+
+    def noting_sample(*arguments):
+        samples.append(sample_groups(*arguments))
+        return samples[-1]
+
+    monkeypatch.setattr(cells, "sample_groups", noting_sample)
+    points = unit_rows(np.random.default_rng(0).random((40_000, 3)))
+    table = pa.table({"id": np.arange(40_000), "scope": ["g"] * 40_000, "vector": to_vectors(points)})
+    centres = cells.train_centres(spark.createDataFrame(table), ["scope"], "cell", cell_rows=50)
+    assert samples[0].count() < 26_000 and centres.frame.count() > 750
+
+
+def test_vectors_reach_python_in_small_batches(spark):
+    session = spark.newSession()
+    FeatureSpace(session.range(1).selectExpr("id AS entry_id", "'2020_2021' AS season", "'MF' AS pos", "1D AS gls"))
+    assert largest_batch(session) < 5_000_000

@@ -28,7 +28,7 @@ from touchline.operators.batches import (
 )
 from touchline.operators.frames import cores_of, splits_per_core
 from touchline.operators.summaries import Summaries, summarise_groups
-from touchline.session import concurrently, materialise
+from touchline.session import concurrently, limit_arrow_batches, materialise
 from touchline.sources.stored_table import StoredTable
 
 RANGE_MERGE = {"lowest": np.minimum, "highest": np.maximum}
@@ -61,6 +61,7 @@ class FeatureSpace:
         inputs: Column | None = None,
         position_flags: bool = True,
     ):
+        limit_arrow_batches(entries.sparkSession)
         self.by = list(by)
         self._metrics = metric_names(entries)
         self._keys = [*by, "pos"] if position_flags else self.by

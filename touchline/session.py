@@ -28,6 +28,7 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 MAX_CONCURRENT_ACTIONS = 10
+ARROW_BATCH_BYTES = 4 << 20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -36,6 +37,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have wide rows reach Python a few megabytes at a time from now on, unless the session has a limit of its own.
+
+    Under Spark's limit a batch grows with its partition to tens of megabytes, and a worker holds several copies.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, ARROW_BATCH_BYTES)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
