@@ -64,3 +64,12 @@ def test_vectors_reach_python_in_small_batches(spark):
     session = spark.newSession()
     FeatureSpace(session.range(1).selectExpr("id AS entry_id", "'2020_2021' AS season", "'MF' AS pos", "1D AS gls"))
     assert largest_batch(session) < 5_000_000
+
+
+def test_a_sample_is_drawn_without_shuffling_whole_groups(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    sample = sample_groups(session.range(9000).selectExpr("id", "nullif(id % 3, 0) AS key"), ["key"], "id", 100, "test")
+    sample.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert [60 < row["count"] < 140 for row in sample.groupBy("key").count().collect()] == [True] * 3

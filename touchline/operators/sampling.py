@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import lookup
+from touchline.operators.joins import broadcast_if_small, lookup
 
 LOTS = 2**53
 
@@ -20,9 +20,9 @@ def lot(key: str, purpose: str) -> Column:
 def sample_groups(frame: DataFrame, on: Sequence[str], key: str, size: int | Column, purpose: str) -> DataFrame:
     """About `size` rows of each group, or all of a smaller one, with the group's size as `group_rows`.
 
-    `size` may itself depend on `group_rows`.
+    `size` may itself depend on `group_rows`. Unless there are very many groups, rows are drawn where they are.
     """
-    sizes = frame.groupBy(*on).agg(F.count("*").alias("group_rows"))
+    sizes = broadcast_if_small(frame.groupBy(*on).agg(F.count("*").alias("group_rows")))
     # A filter that lets nulls pass keeps the join an outer one, in which `frame` is never broadcast.
     is_drawn = F.coalesce(lot(key, purpose) * F.col("group_rows") < size, F.lit(True))
     return lookup(frame, sizes, on, nulls_match=True).where(is_drawn)

@@ -20,7 +20,7 @@ NEIGHBOURS = 50
 
 def season_vectors(entries: DataFrame) -> DataFrame:
     """Every entry's unit vector, computed once."""
-    return materialise(FeatureSpace(entries).unit_vectors())
+    return FeatureSpace(entries).all_unit_vectors()
 
 
 def as_queries(vectors: DataFrame) -> DataFrame:
