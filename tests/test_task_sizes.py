@@ -73,3 +73,10 @@ def test_a_sample_is_drawn_without_shuffling_whole_groups(spark, capsys):
     sample.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
     assert [60 < row["count"] < 140 for row in sample.groupBy("key").count().collect()] == [True] * 3
+
+
+def test_a_task_sorts_only_a_few_blocks(spark):
+    rows = spark.range(3000 * cores_of(spark.range(1))).selectExpr("id", "id div 10 AS key")
+    grid = TileGrid(rows.toDF("a", "key"), rows, ["key"], 100, 100)
+    seen = grid.map(lambda ours, theirs: [{"id": theirs["id"]}], StructType.fromDDL("id long"))
+    assert largest_group(seen.withColumn("task", F.spark_partition_id()), ["task"]) < 1000

@@ -33,7 +33,8 @@ BROADCAST_GROUPS = 200_000
 
 # The number of tasks follows from the measured work; adaptive execution would only see its bytes.
 MIN_BLOCKS_PER_TASK = 0.25
-MAX_BLOCKS_PER_TASK = 64
+# A task sorts all its blocks, and a block of vectors is some tens of megabytes.
+MAX_BLOCKS_PER_TASK = 8
 MAX_TASKS = 200_000
 
 # The block size for a side that must never be cut.
