@@ -80,3 +80,11 @@ def test_a_task_sorts_only_a_few_blocks(spark):
     grid = TileGrid(rows.toDF("a", "key"), rows, ["key"], 100, 100)
     seen = grid.map(lambda ours, theirs: [{"id": theirs["id"]}], StructType.fromDDL("id long"))
     assert largest_group(seen.withColumn("task", F.spark_partition_id()), ["task"]) < 1000
+
+
+def test_pages_reach_python_in_small_batches_unless_the_session_says_otherwise(spark):
+    plain, generous = spark.newSession(), spark.newSession()
+    generous.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "20m")
+    for session in (plain, generous):
+        parse_club_pages(session.range(1).selectExpr("id AS page_id", "'' AS html"))
+    assert largest_batch(plain) < 5_000_000 < largest_batch(generous)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchline.operators.batches import Columns, columns_of, schema_of, to_batches, to_values
+from touchline.session import limit_arrow_batches
 from touchline.sources.markup import TreeReader, attribute_of, lines_of, text_of
 
 PAGE = ["page_id"]
@@ -70,6 +71,7 @@ def _parse(pages: DataFrame, pick: Callable[[Element], tuple], picked: str) -> D
     Copies of a page within a batch are parsed once. The others are best dropped afterwards, when only
     the small findings have to be shuffled and not the markup.
     """
+    limit_arrow_batches(pages.sparkSession)
     kept = [name for name in pages.columns if name != "html"]
     schema = schema_of(pages, kept, f"has_html boolean, {picked}")
     arrow_schema, names = to_arrow_schema(schema), schema.names[len(kept) + 1 :]
