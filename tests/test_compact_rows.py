@@ -46,3 +46,10 @@ def test_shortlists_are_the_same_wherever_the_vectors_are_scaled(entries, monkey
     assert len(expected) > 4 * ENTRIES
     for found in scaled_late:
         assert_same_rows(found, expected)
+
+
+def test_pools_shuffle_both_sides_in_less_than_the_size_of_the_unit_vectors(entries, monkeypatch):
+    links = shuffles.noting_frames(monkeypatch, lookalikes, "materialise_as_table")
+    monkeypatch.setattr(similarity, "TopK", partial(TopK, sizes=SWEPT))
+    assert lookalikes.lookalike_pools(entries).count() == ENTRIES
+    assert shuffles.shuffled_bytes(links[0]) < 0.7 * UNIT_VECTOR_BYTES

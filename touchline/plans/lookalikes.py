@@ -18,7 +18,7 @@ from touchline.operators.joins import lookup, never_broadcast
 from touchline.operators.ranking import top_per_group
 from touchline.operators.vector_search import Sizes, own_places, products, scan_above, thin_copies
 from touchline.plans.features import FeatureSpace
-from touchline.plans.similarity import SEASON, as_queries, neighbours, season_vectors
+from touchline.plans.similarity import SEASON, all_neighbours, as_queries
 from touchline.session import materialise, materialise_as_table
 
 LOOKALIKE_SIMILARITY = 0.95
@@ -27,9 +27,8 @@ MUTUAL_NEIGHBOURS = 3
 
 def lookalike_pools(entries: DataFrame, k: int = MUTUAL_NEIGHBOURS) -> DataFrame:
     """Groups of entries chained together by being among each other's first `k` neighbours."""
-    vectors = season_vectors(entries)
     links = materialise_as_table(
-        neighbours(vectors, vectors, k)
+        all_neighbours(entries, k)
         .selectExpr("season", "least(entry_id, neighbour_id) AS a", "greatest(entry_id, neighbour_id) AS b")
         .groupBy("season", "a", "b")
         .count()
