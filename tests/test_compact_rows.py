@@ -53,3 +53,14 @@ def test_pools_shuffle_both_sides_in_less_than_the_size_of_the_unit_vectors(entr
     monkeypatch.setattr(similarity, "TopK", partial(TopK, sizes=SWEPT))
     assert lookalikes.lookalike_pools(entries).count() == ENTRIES
     assert shuffles.shuffled_bytes(links[0]) < 0.7 * UNIT_VECTOR_BYTES
+
+
+def test_examples_reach_the_places_of_a_plain_shuffle_in_fewer_bytes(entries, monkeypatch):
+    planned = shuffles.noting_frames(monkeypatch, price_models, "materialise")
+    monkeypatch.setattr(price_models, "EXAMPLES_PER_TASK", ENTRIES // 3)
+    metrics = [f"m{n}" for n in range(METRICS)]
+    examples = price_models.labelled_examples(entries, metrics)
+    plain = price_models.with_model_inputs(entries, metrics).select("entry_id", "features").repartition(3, "entry_id")
+    placed = "entry_id", "features", F.monotonically_increasing_id()
+    assert examples.select(*placed).collect() == plain.sortWithinPartitions("entry_id").select(*placed).collect()
+    assert shuffles.shuffled_bytes(planned[0]) < 0.7 * shuffles.shuffled_bytes(plain)
