@@ -64,3 +64,17 @@ def test_examples_reach_the_places_of_a_plain_shuffle_in_fewer_bytes(entries, mo
     placed = "entry_id", "features", F.monotonically_increasing_id()
     assert examples.select(*placed).collect() == plain.sortWithinPartitions("entry_id").select(*placed).collect()
     assert shuffles.shuffled_bytes(planned[0]) < 0.7 * shuffles.shuffled_bytes(plain)
+
+
+def requests_for(entries):
+    asked = "entry_id AS request_id", "season", "squad", "player", "3 AS top_k", "timestamp(0) AS requested_at"
+    return entries.where("entry_id < 10").selectExpr(*asked)
+
+
+def test_requests_are_answered_without_shuffling_unit_vectors(entries, monkeypatch):
+    monkeypatch.setattr(recommend, "TopK", partial(TopK, sizes=Sizes(candidate_block=10)))
+    expected = rows_of(recommend.Recommender(entries, MODEL).recommend(requests_for(entries)))
+    monkeypatch.setattr(recommend, "TopK", partial(TopK, sizes=SWEPT))
+    swept = recommend.Recommender(entries, MODEL).recommend(requests_for(entries))
+    assert len(expected) == 30 and shuffles.shuffled_bytes(swept) < UNIT_VECTOR_BYTES / 3
+    assert_same_rows(swept, expected)
