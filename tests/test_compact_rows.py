@@ -78,3 +78,9 @@ def test_requests_are_answered_without_shuffling_unit_vectors(entries, monkeypat
     swept = recommend.Recommender(entries, MODEL).recommend(requests_for(entries))
     assert len(expected) == 30 and shuffles.shuffled_bytes(swept) < UNIT_VECTOR_BYTES / 3
     assert_same_rows(swept, expected)
+
+
+def test_explanations_shuffle_only_subjects_as_subjects(entries):
+    answers = entries.where("entry_id > 1").selectExpr("entry_id % 2 AS subject_id", "entry_id")
+    explained = explanations.explain(answers, entries, features.FeatureSpace(entries), StatLayout({}))
+    assert shuffles.rows_shuffled_with(explained, "subject_inputs") == 2

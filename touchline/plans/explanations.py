@@ -50,6 +50,7 @@ def explain(answers: DataFrame, entries: DataFrame, space: FeatureSpace, layout:
     involved = broadcast_if_small(pairs.select(F.explode(F.array(*PAIR)).alias("entry_id")).distinct())
     rows = materialise(space.rows.join(involved, "entry_id", "semi").select("entry_id", "season", "pos", "inputs"))
     subjects = rows.selectExpr("entry_id AS subject_id", "pos AS subject_pos", "inputs AS subject_inputs")
+    subjects = subjects.join(broadcast_if_small(answers.select("subject_id").distinct()), "subject_id", "semi")
     pairs = lookup(pairs, never_broadcast(rows), ["entry_id"], "inner")
     pairs = lookup(pairs, never_broadcast(subjects), ["subject_id"], "inner")
 
