@@ -39,3 +39,7 @@ def test_a_lookup_in_a_large_table_of_rare_keys_leaves_most_rows_in_place(spark,
     joined = joins.lookup_rare(rows, table, ["key"])
     assert_same_rows(joined, joins.lookup(rows, table, ["key"], nulls_match=True))
     assert 150 <= shuffles.rows_shuffled_with(joined, "id") < most_shuffled
+
+
+def test_totals_get_their_market_values_and_ids_without_being_shuffled(inputs):
+    assert shuffles.rows_shuffled_with(inputs.entries(), "gls") == 0
