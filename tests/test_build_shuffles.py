@@ -43,3 +43,13 @@ def test_a_lookup_in_a_large_table_of_rare_keys_leaves_most_rows_in_place(spark,
 
 def test_totals_get_their_market_values_and_ids_without_being_shuffled(inputs):
     assert shuffles.rows_shuffled_with(inputs.entries(), "gls") == 0
+
+
+def test_cells_reach_their_buckets_as_one_text(inputs, tmp_path, monkeypatch):
+    written, arranged = [], BucketedTable._arranged
+    monkeypatch.setattr(BucketedTable, "_arranged", lambda *given: written.append(arranged(*given)) or written[-1])
+    builds = SeasonBuilds(inputs.stat_rows.sparkSession, tmp_path)
+    builds.publish(inputs, inputs.sources())
+    as_written = written[0].sortWithinPartitions("season")
+    assert ["cell_text" in shuffle.columns for shuffle in shuffles.shuffles_of(as_written)] == [True]
+    assert "cell_text" not in builds.lines.read().columns
