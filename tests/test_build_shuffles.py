@@ -53,3 +53,11 @@ def test_cells_reach_their_buckets_as_one_text(inputs, tmp_path, monkeypatch):
     as_written = written[0].sortWithinPartitions("season")
     assert ["cell_text" in shuffle.columns for shuffle in shuffles.shuffles_of(as_written)] == [True]
     assert "cell_text" not in builds.lines.read().columns
+
+
+def test_delivered_and_rebuilt_tables_are_compressed_with_zstandard(spark, tmp_path):
+    rows = spark.range(100, numPartitions=1)
+    DeliveryTable(spark, f"{tmp_path}/delivered").append(rows)
+    StoredTable(spark, f"{tmp_path}/rebuilt").replace(rows)
+    codecs = [pq.read_metadata(path).row_group(0).column(0).compression for path in tmp_path.rglob("*.parquet")]
+    assert codecs == ["ZSTD"] * 2

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from touchline.sources.folders import Folder
+from touchline.sources.stored_table import PARQUET_CODEC
 
 SCHEMA_FILE = "_schema.json"
 
@@ -39,7 +40,7 @@ class DeliveryTable:
             return
         if not self.exists:
             self._folder.write_json(SCHEMA_FILE, rows.schema.toNullable().jsonValue())
-        writer = rows.to(self._schema).write.partitionBy(*self._partition_by)
+        writer = rows.to(self._schema).write.options(**PARQUET_CODEC).partitionBy(*self._partition_by)
         self._folder.move(self._folder.stage(writer.parquet), delivery_folder(delivery))
 
     def read(self, declared: str | None = None) -> DataFrame:

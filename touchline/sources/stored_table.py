@@ -15,6 +15,7 @@ from touchline.operators.frames import collect_small, distinct_values
 from touchline.sources.folders import Notes, OutputFolder
 
 WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+PARQUET_CODEC = {"compression": "zstd"}
 
 
 class StoredTable:
@@ -79,7 +80,7 @@ class StoredTable:
         """Write the rows, and publish them in place of what `replaced` picks, given the names written."""
         if self.has(label):
             return
-        writer = self._arranged(rows).write.format("parquet").options(**WITHOUT_SUCCESS_FILE)
+        writer = self._arranged(rows).write.format("parquet").options(**WITHOUT_SUCCESS_FILE, **PARQUET_CODEC)
         staged = self._folder.stage(partial(self._save, writer.partitionBy(*self._layout["partitionBy"])))
         note = {"layout": self._layout, "schema": rows.schema.toNullable().jsonValue()}
         with self._lock:
