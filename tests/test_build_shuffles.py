@@ -46,12 +46,16 @@ def test_totals_get_their_market_values_and_ids_without_being_shuffled(inputs):
 
 
 def test_cells_reach_their_buckets_as_one_text(inputs, tmp_path, monkeypatch):
-    written, arranged = [], BucketedTable._arranged
-    monkeypatch.setattr(BucketedTable, "_arranged", lambda *given: written.append(arranged(*given)) or written[-1])
+    written, write = [], BucketedTable.replace_partitions
+
+    def noting_rows(table, rows, **options):
+        written.append(table._arranged(rows))
+        write(table, rows, **options)
+
+    monkeypatch.setattr(BucketedTable, "replace_partitions", noting_rows)
     builds = SeasonBuilds(inputs.stat_rows.sparkSession, tmp_path)
     builds.publish(inputs, inputs.sources())
-    as_written = written[0].sortWithinPartitions("season")
-    assert ["cell_text" in shuffle.columns for shuffle in shuffles.shuffles_of(as_written)] == [True]
+    assert ["cell_text" in shuffle.columns for shuffle in shuffles.shuffles_of(written[0])] == [True]
     assert "cell_text" not in builds.lines.read().columns
 
 
